@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from atrium.functions.text import null_if_token, snake_case
 from atrium.functions.times import moment, parse_time
-from atrium.operators.frames import union_all, use_all_cores, with_costly_column
+from atrium.operators.frames import union_all, use_all_cores, with_costly_columns
 from atrium.runs import RunReport, failures, reported, run_isolated
 from atrium.scratch import materialize
 from atrium.sinks.warehouse import Table, Transaction, Warehouse
@@ -70,7 +70,7 @@ def with_verdict(files: DataFrame) -> DataFrame:
     repeated column), ``bad_width`` and ``bad_value``. The last two come with ``first_bad_record``.
     """
     parsed = with_records(with_text(files), F.col("text")).drop("text")
-    named = with_costly_column(parsed, "columns", F.transform("header", snake_case))
+    named = with_costly_columns(parsed, columns=F.transform("header", snake_case))
     columns = F.col("columns")
     allowed = F.coalesce(
         *(F.when(F.col("stream") == stream, F.lit(list(names))) for stream, names in STREAM_COLUMNS.items())
@@ -96,7 +96,7 @@ def with_verdict(files: DataFrame) -> DataFrame:
     )
     in_a_record = F.col("verdict").isin("bad_width", "bad_value")
     return (
-        with_costly_column(named, "faults", faults)
+        with_costly_columns(named, faults=faults)
         .withColumn("verdict", verdict)
         .withColumn("n_records", F.when(~F.col("unclosed_quote"), F.size("records").cast("bigint")))
         .withColumn("first_bad_record", F.when(in_a_record, F.coalesce("faults.width", "faults.value")))

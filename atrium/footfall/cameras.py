@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atrium.functions.json_values import parse_document
+from atrium.functions.json_values import as_list, as_object, as_written, mark_strings, open_document
 from atrium.functions.text import trimmed_or_null
 from atrium.functions.times import since_epoch
-from atrium.operators.frames import with_costly_column
+from atrium.operators.frames import with_costly_columns
 from atrium.operators.joins import anchor, anchors_in
 from atrium.operators.latest import first_per_key, last_per_key
 from atrium.runs import RunReport, reported, run_together
@@ -19,12 +19,8 @@ from atrium.scratch import cached
 from atrium.sinks.warehouse import Table, Warehouse
 from atrium.sources.tables import of_runs
 
-# The field that each endpoint's answer is asked for, and its declared type.
-PAYLOADS = {
-    "units": ("items", "array<struct<id: string, name: string>>"),
-    "unit": ("videos", "array<struct<id: string>>"),
-    "video": ("name", "string"),
-}
+# The field that each endpoint is asked for, and the fields of the objects that it lists, if it is a list.
+PAYLOADS = {"units": ("items", ("id", "name")), "unit": ("videos", ("id",)), "video": ("name", None)}
 
 CAMERAS = Table(
     "dim_camera",
@@ -36,12 +32,23 @@ CAMERAS = Table(
 
 def answers(responses: DataFrame, endpoint: str) -> DataFrame:
     """An endpoint's responses that are JSON objects with a value for its field, which is the ``payload``."""
-    field, declared_type = PAYLOADS[endpoint]
-    value = F.try_variant_get(parse_document(F.col("body_json")), f"$.{field}", "variant")
-    parsed = with_costly_column(responses.where(F.col("endpoint") == endpoint), "value", value)
-    return parsed.where(F.col("value").isNotNull() & ~F.is_variant_null("value")).select(
-        "run_at", "object_id", "response_id", F.col("value").try_cast(declared_type).alias("payload")
+    field, listed_fields = PAYLOADS[endpoint]
+
+    def texts(element: Column) -> Column:
+        return F.struct(*(as_written(element[name]).alias(name) for name in listed_fields))
+
+    value = F.col("value")
+    if listed_fields:
+        payload = F.transform(F.transform(as_list(value), lambda element: as_object(element, listed_fields)), texts)
+    else:
+        payload = as_written(value)
+    opened = with_costly_columns(
+        responses.where(F.col("endpoint") == endpoint),
+        marked=mark_strings(F.col("body_json")),
+        value=open_document(F.col("marked"), [field])[field],
+        payload=payload,
     )
+    return opened.where(value.isNotNull()).select("run_at", "object_id", "response_id", "payload")
 
 
 def listed_units(responses: DataFrame) -> DataFrame:

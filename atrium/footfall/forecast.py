@@ -9,15 +9,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from atrium.operators.regression import fitted_score
 from atrium.scratch import materialize
 
 MIN_TRAINING_DAYS = 14
-RAINY_DAY_MM = 5.0
+RAINY_DAY_MM, WETTEST_DAY_MM = 5.0, 200.0
 # How many weeks' worth of trust the common pattern gets against a camera's own.
 PRIOR_WEEKS = 8.0
 RIDGE_PENALTY = 1e-4
@@ -30,17 +30,16 @@ def forecast_entries(mall_flow: DataFrame, daily_rain: DataFrame, start: date) -
     """
     days = materialize(_camera_days(mall_flow, daily_rain, start), "camera-days")
     is_training = F.col("day") < start
-    days = days.withColumns({"features": _features(), "factor": F.try_divide("entries", "baseline")})
+    factor = F.try_divide("entries", "baseline")
 
     training = days.where(is_training & (F.col("baseline") > 0))
-    if training.isEmpty():
-        scored = days.withColumn("prediction", F.lit(1.0))
-    else:
-        regression = LinearRegression(labelCol="factor", solver="normal", regParam=RIDGE_PENALTY)
-        scored = regression.fit(training).transform(days)
+    regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY)
+    has_variety = training.agg(F.stddev_pop(factor) > 0).first()[0]
+    common = fitted_score(regression, training, factor, _features()) if has_variety else F.lit(1.0)
+    scored = days.withColumn("prediction", common)
 
     same_weekday = Window.partitionBy("id_camera", F.weekday("day"))
-    surprise = F.when(is_training, F.col("factor") - F.col("prediction"))
+    surprise = F.when(is_training, factor - F.col("prediction"))
     habit = F.zeroifnull(F.sum(surprise).over(same_weekday)) / (F.count(surprise).over(same_weekday) + PRIOR_WEEKS)
     predicted = F.greatest(F.col("baseline") * (F.col("prediction") + habit), F.lit(0.0))
     return scored.select(
@@ -65,7 +64,7 @@ def _camera_days(mall_flow: DataFrame, daily_rain: DataFrame, start: date) -> Da
     )
 
 
-def _features() -> Column:
-    rain = F.least(F.greatest("nr_chuva_mm", F.lit(0.0)), F.lit(1000.0))
-    flags = [*(F.weekday("day") == weekday for weekday in range(1, 7)), rain > RAINY_DAY_MM]
-    return array_to_vector(F.array(*(flag.cast("double") for flag in flags), F.log1p(rain)))
+def _features() -> list[Column]:
+    """Unknown rain counts as none, and an absurd amount as a very wet day."""
+    rain = F.least(F.greatest("nr_chuva_mm", F.lit(0.0)), F.lit(WETTEST_DAY_MM))
+    return [*(F.weekday("day") == weekday for weekday in range(1, 7)), rain > RAINY_DAY_MM, F.log1p(rain)]

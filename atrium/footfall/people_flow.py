@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atrium.functions.times import parse_iso_utc, to_local
-from atrium.operators.frames import use_all_cores, with_costly_column
+from atrium.operators.frames import use_all_cores, with_costly_columns
 from atrium.operators.latest import last_per_key
 from atrium.runs import RunReport, reported, run_together
 from atrium.sinks.warehouse import Table, Transaction, Warehouse
@@ -43,7 +43,7 @@ def items(pages: DataFrame) -> DataFrame:
     listed = use_all_cores(pages, "page_id").select(
         "page_id", "id_camera", "run_at", "days_back", F.posexplode("report_items").alias("place", "item")
     )
-    timed = with_costly_column(listed, "dt_fluxo", to_local(parse_iso_utc(F.col("item.created_at"))))
+    timed = with_costly_columns(listed, dt_fluxo=to_local(parse_iso_utc(F.col("item.created_at"))))
     reason = (
         F.when(F.col("id_camera").isNull() | (F.col("id_camera") == ""), "no_camera")
         .when(F.col("dt_fluxo").isNull(), "bad_time")

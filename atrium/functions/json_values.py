@@ -1,7 +1,9 @@
-"""Strict reading of JSON values.
+"""Strict reading of JSON documents.
 
-``from_json`` turns the number 5 into the text "5" and the text "5" into null, so it cannot tell a
-well-typed document from a badly typed one. Variants keep the type of every value as it was sent.
+Given a typed schema, ``from_json`` turns the number 5 into the text "5" and the text "5" into null,
+and cannot tell a wrongly typed field from a broken document. So a document's strings are marked
+first, and it is then opened one level at a time with every value read as text. The ``as_*`` functions
+take such a value and give null unless it is of their kind.
 """
 
 from __future__ import annotations
@@ -13,45 +15,84 @@ from pyspark.sql import functions as F
 
 from atrium.functions.text import matches
 
-_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_MARK = "~"
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
-def parse_document(text: Column) -> Column:
-    """The text as a variant if it is exactly one well-formed JSON value, else null.
+def mark_strings(text: Column) -> Column:
+    """JSON text in which every string that is a value, not a key, starts with a mark."""
+    up_to_next_value = rf'\G((?:[^"]++|"{_STRING_BODY}"\s*+:)*+")({_STRING_BODY}")'
+    return F.regexp_replace(text, up_to_next_value, f"$1{_MARK}$2")
+
+
+def quote_numbers(text: Column, fields: Iterable[str]) -> Column:
+    """JSON text in which the named fields' numbers are strings, so that they stay as written (``1.50``)."""
+    return F.regexp_replace(text, rf'("(?:{"|".join(fields)})"\s*:\s*)({_NUMBER})', '$1"$2"')
+
+
+def open_document(marked: Column, fields: Iterable[str]) -> Column:
+    """The values of ``fields`` if the text is exactly one well-formed JSON object, else null.
 
     Spark's parser stops after the first value and would overlook whatever follows it. The text is
-    therefore parsed as the first element of a list whose second element must be the text's own hash.
+    therefore parsed as the first element of a list whose second element must hold the text's own hash.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    seal = F.xxhash64(marked).cast("string")
+    sealed = F.concat(F.lit('{"pair":['), marked, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    parsed = F.from_json(sealed, f"pair array<{_texts([*fields, '_seal'])}>, broken string", _STRICT)
 
-    def unsealed(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "string") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
+    def is_intact(result: Column) -> Column:
+        return result["broken"].isNull() & (F.get(result["pair"], 1)["_seal"] == seal)
 
-    return F.transform(F.array(sealed), unsealed)[0]
+    return F.get(F.get(F.filter(F.array(parsed), is_intact), 0)["pair"], 0)
 
 
-def quote_numbers(text: Column, fields: Iterable[str]) -> Column:
-    """JSON text in which the named fields' numbers are strings, so that they stay as written (``1.50``)."""
-    return F.regexp_replace(text, rf'("(?:{"|".join(fields)})"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')
+def as_object(value: Column, fields: Iterable[str]) -> Column:
+    return F.when(value.startswith("{"), F.from_json(value, _texts(fields)))
+
+
+def as_list(value: Column) -> Column:
+    return F.when(is_list(value), F.from_json(value, "array<string>"))
+
+
+def as_objects(value: Column, fields: Iterable[str]) -> Column:
+    """A list whose elements are all objects or null; faster than opening them one by one."""
+    return F.when(is_list(value), F.from_json(value, f"array<{_texts(fields)}>"))
+
+
+def is_list(value: Column) -> Column:
+    return value.startswith("[").eqNullSafe(True)
+
+
+def is_true(value: Column) -> Column:
+    return value.eqNullSafe("true")
 
 
 def as_text(value: Column) -> Column:
-    """The value of a JSON string; null for any other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(value.startswith(_MARK), _unmarked(value))
+
+
+def as_written(value: Column) -> Column:
+    """The text of a string, and the JSON of any other value."""
+    return F.coalesce(as_text(value), value)
 
 
 def as_number(value: Column) -> Column:
-    """A JSON number, or a string of digits with optional sign and fraction, as a double; else null."""
-    kind = F.schema_of_variant(value)
-    numeric = F.when(kind == "STRING", matches(value.try_cast("string"), r"-?\d+(?:\.\d+)?")).otherwise(
-        kind != "BOOLEAN"
-    )
-    return F.when(numeric, value.try_cast("double"))
+    """A JSON number, or a string of digits with optional sign and fraction, as a double."""
+    spelled = value.startswith(_MARK) & matches(value, rf"{_MARK}-?\d+(?:\.\d+)?")
+    return F.when(spelled, _unmarked(value)).otherwise(value).try_cast("double")
 
 
 def as_integer(value: Column) -> Column:
-    """A whole number that fits 32 bits, be it written ``25``, ``25.0`` or ``"25"``; else null."""
-    truncated = value.try_cast("double").try_cast("int")
-    return F.when(as_number(value) == truncated, truncated)
+    """A whole number that fits 32 bits, be it written ``25``, ``25.0`` or ``"25"``."""
+    number = as_number(value)
+    return F.coalesce(value.try_cast("int"), F.when(number % 1 == 0, number.try_cast("int")))
+
+
+def _unmarked(value: Column) -> Column:
+    return F.substr(value, F.lit(len(_MARK) + 1))
+
+
+def _texts(fields: Iterable[str]) -> str:
+    return "struct<" + ", ".join(f"`{name}`: string" for name in fields) + ">"

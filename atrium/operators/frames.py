@@ -51,13 +51,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is computed once per row.
+def with_costly_columns(rows: DataFrame, **values: Column) -> DataFrame:
+    """Add columns that are computed once per row; each may use those before it.
 
     The optimizer copies an ordinary column's expression into every filter that uses it, which for a
     parser means parsing again. It leaves the output of a generator alone.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    for name, value in values.items():
+        rows = rows.withColumn(name, F.explode(F.array(value)))
+    return rows
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -71,7 +73,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
-def use_all_cores(rows: DataFrame, unique_column: str, source: DataFrame | None = None) -> DataFrame:
+def use_all_cores(rows: DataFrame, spread_by: str, source: DataFrame | None = None) -> DataFrame:
     """Spread an input that is too small to be split over all cores, ahead of costly parsing.
 
     A large input already has enough partitions and is returned as it is, without a shuffle. Spark
@@ -80,4 +82,4 @@ def use_all_cores(rows: DataFrame, unique_column: str, source: DataFrame | None
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if estimated_bytes(rows if source is None else source) >= cores * _SMALLEST_SPLIT_BYTES:
         return rows
-    return rows.repartition(cores, unique_column)
+    return rows.repartition(cores, spread_by)

@@ -44,12 +44,8 @@ def anchors_in(text: Column) -> Column:
     A text that contains a word also contains the word's :func:`anchor`. Exploding these keys turns a
     join on ``contains`` into an equi-join that loses no match and finds each pair at most once.
     """
-
-    def pieces(length: int) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
-        return F.transform(starts, lambda start: F.substring(text, start, length))
-
-    return F.array_distinct(F.concat(*(pieces(length) for length in range(1, ANCHOR_LENGTH + 1))))
+    pieces = (F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in range(1, ANCHOR_LENGTH + 1))
+    return F.array_distinct(F.concat(*pieces))
 
 
 def as_of_join(
@@ -67,11 +63,10 @@ def as_of_join(
     it is the current one, so events join on key and slice and a busy key is spread over time.
     """
     taken, at = F.col(reading_time), F.col(event_time)
-    expires, replaced = taken + duration(max_age), F.col("_next")[reading_time]
+    expires, replaced = taken + duration(max_age), F.col("_next")
     slices = F.sequence(time_slice(taken, resolution), time_slice(F.least(expires, replaced), resolution))
-    current = with_next(
-        readings, "_next", [reading_time], key, order=[reading_time], slice_no=time_slice(taken, max_age)
-    ).withColumn("_slice", F.explode(slices))
+    succeeded = with_next(readings, "_next", taken, key, [reading_time], slice_no=time_slice(taken, max_age))
+    current = succeeded.withColumn("_slice", F.explode(slices))
 
     same_key = [F.col(name) == F.col(f"_key_{name}") for name in key]
     in_force = at.between(taken, expires) & (replaced.isNull() | (at < replaced))

@@ -14,51 +14,21 @@ from pyspark.sql import functions as F
 from atrium.scratch import materialize
 
 
-def with_previous(
-    rows: DataFrame,
-    name: str,
-    values: Sequence[str],
-    group: Sequence[str],
-    order: Sequence[str],
-    slice_no: Column,
+def with_next(
+    rows: DataFrame, name: str, value: Column, group: Sequence[str], order: Sequence[str], slice_no: Column
 ) -> DataFrame:
-    """``lag``: add the struct ``name`` with the ``values`` of the group's preceding row, or null.
+    """``lead``: add as ``name`` the non-null ``value`` of the group's following row; null for its last row.
 
     ``order`` must be unique within a group, and ``slice_no`` must be non-null and never fall along it.
     """
-    return _with_neighbour(rows, name, values, group, order, slice_no, step=-1)
-
-
-def with_next(
-    rows: DataFrame,
-    name: str,
-    values: Sequence[str],
-    group: Sequence[str],
-    order: Sequence[str],
-    slice_no: Column,
-) -> DataFrame:
-    """``lead``: like :func:`with_previous`, for the following row."""
-    return _with_neighbour(rows, name, values, group, order, slice_no, step=1)
-
-
-def _with_neighbour(
-    rows: DataFrame,
-    name: str,
-    values: Sequence[str],
-    group: Sequence[str],
-    order: Sequence[str],
-    slice_no: Column,
-    step: int,
-) -> DataFrame:
-    value = F.struct(*values)
     in_slice = Window.partitionBy(*group, "_slice").orderBy(*order)
     is_inner = F.lag("_slice").over(in_slice).isNotNull() & F.lead("_slice").over(in_slice).isNotNull()
     sliced = rows.withColumn("_slice", slice_no).withColumns(
-        {name: F.lead(value, step).over(in_slice), "_inner_of": F.when(is_inner, F.col("_slice"))}
+        {name: F.lead(value).over(in_slice), "_inner_of": F.when(is_inner, F.col("_slice"))}
     )
     # The first and last rows of all slices meet in one window; inner rows already have their neighbour.
     at_seams = Window.partitionBy(*group, "_inner_of").orderBy(*order)
-    settled = sliced.withColumn(name, F.coalesce(F.col(name), F.lead(value, step).over(at_seams)))
+    settled = sliced.withColumn(name, F.coalesce(F.col(name), F.lead(value).over(at_seams)))
     return settled.drop("_slice", "_inner_of")
 
 

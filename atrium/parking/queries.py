@@ -10,7 +10,7 @@ from atrium.parking.traffic import traffic_counts
 from atrium.parking.visits import visits
 from atrium.sources.tables import read_table
 from atrium.vehicles.fact import plate_values
-from atrium.vehicles.queries import vehicle_fact_refresh
+from atrium.vehicles.queries import unstored_fact
 
 
 def gate_traffic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def mall_visitor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visitor_vehicle_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of the cars that visit each mall each day."""
-    values = plate_values(vehicle_fact_refresh(spark, data_dir))
+    values = plate_values(unstored_fact(spark, data_dir))
     return visitors.daily_car_values(read_table(spark, data_dir, "gate_reads"), values)
 
 
@@ -56,5 +56,5 @@ def approx_frequent_plates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vehicle_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of car values over all entries at each mall."""
-    values = plate_values(vehicle_fact_refresh(spark, data_dir))
+    values = plate_values(unstored_fact(spark, data_dir))
     return estimates.entry_value_quantiles(read_table(spark, data_dir, "gate_reads"), values)

@@ -1,20 +1,24 @@
-"""Visits: an entry paired with the exit that follows it."""
+"""Visits: an entry paired with the exit that follows it.
+
+A barrier's default plate is read all day long, so a plate's reads are never sorted in one piece.
+They are settled within short slices of time first. Only the reads at the seams, four per slice at
+most, then meet to settle what a slice could not know.
+"""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from atrium.functions.times import duration, time_slice
-from atrium.operators.ordered import with_next, with_previous
 from atrium.parking.reads import ENTRY, EXIT, car_reads, entries, timed, without_copies
 
 DOUBLE_READ_GAP = timedelta(seconds=60)
 LONGEST_STAY = timedelta(hours=24)
 
-# A barrier's default plate is read all day long, so no plate's reads are ever sorted in one piece.
+_CAR = ("ds_placa", "ds_sigla")
 _SLICE_WIDTH = timedelta(minutes=5)
 
 
@@ -25,21 +29,18 @@ def visits(reads: DataFrame) -> DataFrame:
     within a minute is such a double, and is dropped before entries and exits are paired.
     """
     passages = timed(car_reads(reads)).where(F.col("direction").isin(ENTRY, EXIT))
-    read = ["read_id", "read_at", "direction"]
-    sequence = {
-        "group": ["ds_sigla", "ds_placa"],
-        "order": ["read_at", "read_id"],
-        "slice_no": time_slice(F.col("read_at"), _SLICE_WIDTH),
-    }
-    distinct = without_copies(passages, "ds_sigla", "ds_placa", "read_at", "direction")
-    is_double = (F.col("before.direction") == F.col("direction")) & (
-        F.col("read_at") - F.col("before.read_at") <= duration(DOUBLE_READ_GAP)
+    sliced = without_copies(passages, *_CAR, "read_at", "direction").withColumns(
+        {
+            "part": time_slice(F.col("read_at"), _SLICE_WIDTH),
+            "is_double": F.lit(None).cast("boolean"),
+            "after": F.lit(None),
+        }
     )
-    single = with_previous(distinct, "before", read, **sequence).where(F.col("before").isNull() | ~is_double)
+    settled = _settle(_seams_together(_settle(sliced)))
 
     stay = F.col("after.read_at") - F.col("read_at")
     has_left = (F.col("after.direction") == EXIT) & (stay <= duration(LONGEST_STAY))
-    return entries(with_next(single.drop("before"), "after", read, **sequence)).select(
+    return entries(settled.where(~F.col("is_double").eqNullSafe(True))).select(
         F.col("read_id").alias("entry_read_id"),
         "ds_sigla",
         "ds_placa",
@@ -48,3 +49,26 @@ def visits(reads: DataFrame) -> DataFrame:
         F.when(has_left, F.col("after.read_at")).alias("left_at"),
         F.when(has_left, stay.cast("bigint")).alias("stay_seconds"),
     )
+
+
+def _in_part() -> WindowSpec:
+    return Window.partitionBy(*_CAR, "part").orderBy("read_at", "read_id")
+
+
+def _settle(reads: DataFrame) -> DataFrame:
+    """Fill in, as far as each part can tell, whether a read ``is_double`` and the single read ``after`` it."""
+    direction, read_at, part = F.col("direction"), F.col("read_at"), _in_part()
+    soon = read_at - F.lag(read_at).over(part) <= duration(DOUBLE_READ_GAP)
+    return (
+        reads.withColumn("is_double", F.coalesce("is_double", (F.lag(direction).over(part) == direction) & soon))
+        .withColumn("single", F.when(~F.col("is_double"), F.struct("read_id", "read_at", "direction")))
+        .withColumn("after", F.coalesce("after", F.expr("lead(single) IGNORE NULLS").over(part)))
+    )
+
+
+def _seams_together(reads: DataFrame) -> DataFrame:
+    """Move each slice's first and last read, and its first and last single read, into one common part."""
+    part = _in_part()
+    is_outer_read = F.col("is_double").isNull() | F.lead("read_id").over(part).isNull()
+    is_outer_single = ~F.col("is_double") & (F.col("after").isNull() | (F.count("single").over(part) == 1))
+    return reads.withColumn("part", F.when(~(is_outer_read | is_outer_single), F.col("part")))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atrium.functions.text import matches
-from atrium.operators.frames import with_costly_column
+from atrium.operators.frames import with_costly_columns
 
 # All repetition is possessive: matching never backtracks and needs no stack, however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -38,7 +38,7 @@ def with_records(files: DataFrame, text: Column) -> DataFrame:
         "records": F.slice(lines, 2, F.array_size(lines)),
         "unclosed_quote": (F.array_size(lines) > 0) & left_open,
     }
-    return with_costly_column(files, "_lines", found).withColumns(parts).drop("_lines")
+    return with_costly_columns(files, _lines=found).withColumns(parts).drop("_lines")
 
 
 def fields(record: Column) -> Column:
@@ -50,7 +50,7 @@ def fields(record: Column) -> Column:
 def explode_records(files: DataFrame, *keep: str) -> DataFrame:
     """One row per data record, with the ``keep`` columns, its ``row_no`` from 1 and its ``fields``."""
     numbered = files.select(*keep, F.posexplode("records").alias("place", "record"))
-    split = with_costly_column(numbered, "fields", fields(F.col("record")))
+    split = with_costly_columns(numbered, fields=fields(F.col("record")))
     return split.withColumn("row_no", F.col("place").cast("bigint") + 1).drop("place")
 
 

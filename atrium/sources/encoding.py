@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atrium.functions.text import matches
-from atrium.operators.frames import with_costly_column
+from atrium.operators.frames import with_costly_columns
 
 BYTE_ORDER_MARKS = {"utf-16le": b"\xff\xfe", "utf-16be": b"\xfe\xff", "utf-8-sig": b"\xef\xbb\xbf"}
 
@@ -56,8 +56,8 @@ def decode(content: Column, encoding: Column) -> Column:
 def with_text(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` with its ``encoding`` and its ``text``, which is null if undecodable."""
     content = F.col("file_bytes")
-    detected = with_costly_column(files, "encoding", detect_encoding(content))
-    return with_costly_column(detected, "text", decode(content, F.col("encoding"))).drop("file_bytes")
+    decoded = with_costly_columns(files, encoding=detect_encoding(content), text=decode(content, F.col("encoding")))
+    return decoded.drop("file_bytes")
 
 
 def _latin1(content: Column) -> Column:

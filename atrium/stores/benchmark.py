@@ -24,7 +24,8 @@ def segment_ranks(occupied: DataFrame) -> DataFrame:
 
     peers = ["shopping", "segmento"]
     values = stores.withColumn("shopping", F.explode(F.array("shopping", F.lit(None)))).groupBy(*peers, "venda_m2")
-    placed = with_position(values.count(), peers, ["venda_m2"], weight=F.col("count"))
+    best_first = values.count().withColumn("shortfall", -F.col("venda_m2"))
+    placed = with_position(best_first, peers, ["shortfall"], weight=F.col("count"))
 
     # As structs the keys also match where the segment is null.
     value_key, segment_key = F.struct(*peers, "venda_m2").alias("value"), F.struct("segmento").alias("segment")

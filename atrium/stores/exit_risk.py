@@ -7,13 +7,13 @@ was, and whether it was gone three months later. A logistic regression learns fr
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atrium.functions.periods import ReportingSpan, month_number, period_start
 from atrium.operators.frames import union_all
 from atrium.operators.joins import lookup
+from atrium.operators.regression import fitted_score
 from atrium.scratch import materialize
 from atrium.stores.estate import CONTRACT, Estate
 from atrium.stores.ledger import SALES
@@ -71,15 +71,16 @@ def exit_risk(estate: Estate, known: ReportingSpan) -> DataFrame:
     """The ``risk`` of each contract that is leased in the last period of ``known``."""
     examples = materialize(contract_months(estate, known), "contract-months")
     seasons = examples.groupBy("month").agg(*(F.avg(_log_trend(name)).alias(f"usual_{name}") for name in TRENDS))
-    described = lookup(examples, seasons, ["month"], spread_by=CONTRACT).withColumn("features", _features())
+    described = lookup(examples, seasons, ["month"], spread_by=CONTRACT)
     current = described.where(F.col("month") == month_number(known.last_month))
 
     exit_rate = examples.agg(F.avg("label")).first()[0]
     if exit_rate in (None, 0.0, 1.0):
         return current.select(*CONTRACT, F.lit(exit_rate or 0.0).alias("risk"))
     regression = LogisticRegression(regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS, tol=1e-4)
-    model = regression.fit(described.where(F.col("label").isNotNull()))
-    return model.transform(current).select(*CONTRACT, vector_to_array(F.col("probability"))[1].alias("risk"))
+    label = F.col("label")
+    log_odds = fitted_score(regression, described.where(label.isNotNull()), label, _features())
+    return current.select(*CONTRACT, (1 / (1 + F.exp(-log_odds))).alias("risk"))
 
 
 def backtest_exit_risk(estate: Estate, span: ReportingSpan) -> DataFrame:
@@ -96,9 +97,9 @@ def _log_trend(name: str) -> Column:
     return F.when(F.col(name).isNotNull(), F.log(bounded))
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     """Trends count against those of all tenants in the same month, so that a weak season alarms nobody."""
     trends = [F.zeroifnull(_log_trend(name) - F.col(f"usual_{name}")) for name in TRENDS]
     months_left = F.col("months_left")
     flags = [F.col("short_trend").isNull(), months_left.between(0, HORIZON_MONTHS - 1), months_left < 0]
-    return array_to_vector(F.array(*trends, *(F.when(flag, 1.0).otherwise(0.0) for flag in flags)))
+    return [*trends, *(flag.eqNullSafe(True) for flag in flags)]

@@ -14,7 +14,7 @@ from atrium.operators.latest import first_per_key
 from atrium.parking.reads import entries, with_plate, without_copies
 from atrium.parking.traffic import COUNTS, GATE, hourly_counts
 from atrium.runs import run_together
-from atrium.scratch import cached
+from atrium.scratch import cached, materialize
 from atrium.sinks.warehouse import Table, Transaction
 from atrium.sources.tables import SCHEMAS
 from atrium.streaming.runner import StreamJob
@@ -93,7 +93,8 @@ def enriched_entries(reads: DataFrame, vehicle_fact: DataFrame) -> StreamJob:
 
     A copy has the time of its original, so it is sought only in the stored weeks that the batch touches.
     """
-    vehicles = vehicle_fact.select("ds_placa", "ds_marca", "ds_modelo", "nr_ano_modelo", "vl_numerico")
+    tags = vehicle_fact.select("ds_placa", "ds_marca", "ds_modelo", "nr_ano_modelo", "vl_numerico")
+    vehicles = materialize(tags, "entry-tags")
     plate = F.col("ds_placa")
     arrivals = with_plate(entries(reads)).withColumn("ds_placa", F.when(is_valid_plate(plate), plate))
 

@@ -9,7 +9,7 @@ from atrium.sinks.warehouse import Warehouse
 from atrium.sources.tables import read_table, stream_table
 from atrium.streaming import drops, gates, loads, queue_state
 from atrium.streaming.runner import StreamJob
-from atrium.vehicles.queries import vehicle_fact_refresh
+from atrium.vehicles.queries import unstored_fact
 from atrium.weather.load import history_and_forecast
 
 
@@ -31,7 +31,7 @@ def stream_new_plates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gate_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry with the brand, model and value of its car."""
-    job = gates.enriched_entries(stream_table(spark, data_dir, "gate_reads"), vehicle_fact_refresh(spark, data_dir))
+    job = gates.enriched_entries(stream_table(spark, data_dir, "gate_reads"), unstored_fact(spark, data_dir))
     return _caught_up(job).read(gates.ENTRIES)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from atrium.functions.numbers import parse_reais
 from atrium.functions.periods import parse_month_text
 from atrium.functions.text import match_key, null_if_empty, title_case, words
+from atrium.operators.frames import use_all_cores
 from atrium.operators.joins import anchor, anchors_in, lookup
 from atrium.vehicles.tables import MODEL, VEHICLE
 
@@ -36,7 +37,7 @@ def candidates(vehicles: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     labels = catalog.select("brand_code", "model_pos", "model_code", F.upper("model_label").alias("label"))
     index = labels.withColumn("anchor", F.explode(anchors_in(F.col("label"))))
-    coded = lookup(vehicles, brand_codes(catalog), ["ds_marca"], spread_by=["ds_modelo"])
+    coded = lookup(use_all_cores(vehicles, "ds_modelo"), brand_codes(catalog), ["ds_marca"], spread_by=["ds_modelo"])
     sought = coded.withColumn("words", words(F.col("ds_modelo")))
 
     label, first_word = F.col("label"), F.get("words", 0)

@@ -128,18 +128,24 @@ def vehicle_price_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of plates, vehicles and prices, as rebuilt today."""
-    return _refreshed_fact(materialize(vehicle_details_clean(spark, data_dir), "details"), data_dir)
+    warehouse = Warehouse.temporary(spark)
+    fact.refresh_fact(warehouse, *_details_and_prices(spark, data_dir), FACT_RUN)
+    return warehouse.read(FACT)
 
 
 def vehicle_fact_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct plates, brands and models of the fact table, per brand and in total."""
-    return fact.statistics(vehicle_fact_refresh(spark, data_dir))
+    return fact.statistics(unstored_fact(spark, data_dir))
 
 
 def vehicle_value_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned value for every car with a model year, also for those the catalogue leaves unpriced."""
-    details = materialize(vehicle_details_clean(spark, data_dir), "details")
-    return estimate_values(details, fact.plate_values(_refreshed_fact(details, data_dir)))
+    return estimate_values(*_details_and_prices(spark, data_dir))
+
+
+def unstored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of today's fact table, for queries that need only a few of its columns."""
+    return fact.fact_rows(*_details_and_prices(spark, data_dir), FACT_RUN)
 
 
 def warehouse_with_queue(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -153,9 +159,7 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "price_catalog")
 
 
-def _refreshed_fact(details: DataFrame, data_dir: str) -> DataFrame:
-    spark = details.sparkSession
+def _details_and_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    details = materialize(vehicle_details_clean(spark, data_dir), "details")
     priced = pricing.price_vehicles(pricing.complete_vehicles(details), _catalog(spark, data_dir), PRICE_RUN)
-    warehouse = Warehouse.temporary(spark)
-    fact.refresh_fact(warehouse, details, pricing.found_prices(priced), FACT_RUN)
-    return warehouse.read(FACT)
+    return details, materialize(pricing.found_prices(priced), "prices")

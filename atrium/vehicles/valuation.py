@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atrium.functions.text import match_key, words
+from atrium.functions.text import words
 from atrium.operators.joins import lookup
 from atrium.scratch import materialize
+from atrium.vehicles.pricing import with_match_keys
+from atrium.vehicles.tables import VEHICLE
 
 # Model years divisible by this are held out, to measure the error on years that were never seen.
 HELD_OUT_EVERY = 5
@@ -26,17 +28,17 @@ _FAMILY = ["brand", "family"]
 _SUMS = ("n", "x", "y", "xx", "xy")
 
 
-def estimate_values(details: DataFrame, plate_values: DataFrame) -> DataFrame:
+def estimate_values(details: DataFrame, prices: DataFrame) -> DataFrame:
     """Every car with a model year: its ``data_role``, ``known_value`` and ``estimated_value``."""
     year, known = F.col("nr_ano_modelo"), F.col("vl_numerico")
     role = F.when(known.isNull(), "unpriced").when(year % HELD_OUT_EVERY == 0, "test").otherwise("train")
-    cars = details.where(year.isNotNull()).join(plate_values, "ds_placa", "left")
-    cars = cars.select(
+    values = prices.where(known > 0).select(*VEHICLE, known)
+    cars = lookup(with_match_keys(details.where(year.isNotNull())), values, VEHICLE, spread_by=["ds_placa"]).select(
         "ds_placa",
         role.alias("data_role"),
         known.alias("known_value"),
-        match_key("ds_marca").alias("brand"),
-        F.get(words(match_key("ds_modelo")), 0).alias("family"),
+        F.col("ds_marca").alias("brand"),
+        F.get(words(F.col("ds_modelo")), 0).alias("family"),
         (year - _BASE_YEAR).cast("double").alias("year"),
     )
     families = materialize(_family_sums(cars.where(F.col("data_role") == "train")), "value-model")

@@ -5,55 +5,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atrium.functions.json_values import as_integer, as_number, as_text, parse_document, quote_numbers
+from atrium.functions import json_values
+from atrium.functions.json_values import as_integer, as_number, as_text
 from atrium.functions.times import parse_day_first_date
-from atrium.operators.frames import use_all_cores, with_costly_column
+from atrium.operators.frames import use_all_cores, with_costly_columns
 from atrium.operators.latest import last_per_key
 
-# The required fields of the current reading and of a forecast day: JSON name, column name, kind.
-READING_FIELDS = (
-    ("city", "ds_cidade", as_text),
-    ("temp", "nr_temperatura_atual", as_number),
-    ("humidity", "nr_umidade_atual", as_integer),
-)
-DAY_FIELDS = (
-    ("date", "ds_data_formatada", as_text),
-    ("full_date", "ds_data_completa", as_text),
-    ("weekday", "ds_dia_semana", as_text),
-    ("max", "nr_temp_maxima", as_integer),
-    ("min", "nr_temp_minima", as_integer),
-    ("humidity", "nr_umidade", as_integer),
-    ("cloudiness", "nr_nebulosidade", as_integer),
-    ("rain", "nr_chuva_mm", as_number),
-    ("rain_probability", "nr_prob_chuva", as_integer),
-    ("wind_speedy", "ds_vento_velocidade", as_text),
-    ("sunrise", "ds_horario_nascer_sol", as_text),
-    ("sunset", "ds_horario_por_sol", as_text),
-    ("moon_phase", "ds_fase_lua", as_text),
-    ("description", "ds_descricao_tempo", as_text),
-    ("condition", "ds_condicao_tempo", as_text),
-)
+# The required fields of the current reading and of a forecast day: JSON name, column name and kind.
+READING_FIELDS = {
+    "city": ("ds_cidade", as_text),
+    "temp": ("nr_temperatura_atual", as_number),
+    "humidity": ("nr_umidade_atual", as_integer),
+}
+DAY_FIELDS = {
+    "date": ("ds_data_formatada", as_text),
+    "full_date": ("ds_data_completa", as_text),
+    "weekday": ("ds_dia_semana", as_text),
+    "max": ("nr_temp_maxima", as_integer),
+    "min": ("nr_temp_minima", as_integer),
+    "humidity": ("nr_umidade", as_integer),
+    "cloudiness": ("nr_nebulosidade", as_integer),
+    "rain": ("nr_chuva_mm", as_number),
+    "rain_probability": ("nr_prob_chuva", as_integer),
+    "wind_speedy": ("ds_vento_velocidade", as_text),
+    "sunrise": ("ds_horario_nascer_sol", as_text),
+    "sunset": ("ds_horario_por_sol", as_text),
+    "moon_phase": ("ds_fase_lua", as_text),
+    "description": ("ds_descricao_tempo", as_text),
+    "condition": ("ds_condicao_tempo", as_text),
+}
 # Optional, and kept as they were written.
 COORDINATES = {"latitude": "nr_latitude", "longitude": "nr_longitude"}
 
 
-def _variants(names) -> str:
-    return ", ".join(f"`{name}`: variant" for name in names)
+def _typed(raw: Column, fields: dict) -> Column:
+    return F.struct(*(kind(raw[name]).alias(column) for name, (column, kind) in fields.items()))
 
 
-_DOCUMENT = f"""struct<
-    valid_key: variant,
-    results: struct<
-        {_variants(name for name, _, _ in READING_FIELDS)}, {_variants(COORDINATES)},
-        forecast: array<struct<{_variants(name for name, _, _ in DAY_FIELDS)}>>>>"""
-
-
-def _typed(raw: Column, fields) -> Column:
-    return F.struct(*(kind(raw[name]).alias(column) for name, column, kind in fields))
-
-
-def _lacks_a_field(typed: Column, fields) -> Column:
-    return F.greatest(*(typed[column].isNull() for _, column, _ in fields))
+def _lacks_a_field(typed: Column, fields: dict) -> Column:
+    return F.greatest(*(typed[column].isNull() for column, _ in fields.values()))
 
 
 def validated(responses: DataFrame) -> DataFrame:
@@ -61,30 +51,32 @@ def validated(responses: DataFrame) -> DataFrame:
 
     The verdict is the first fault found, or ``ok``. Only a rejected document keeps its ``body_json``.
     """
+    body = json_values.mark_strings(json_values.quote_numbers(F.col("body_json"), COORDINATES))
+    document, results, days = F.col("document"), F.col("results"), F.col("days")
+    forecast = results["forecast"]
+    steps = {
+        "document": json_values.open_document(F.col("marked"), ["valid_key", "results"]),
+        "results": json_values.as_object(document["results"], [*READING_FIELDS, *COORDINATES, "forecast"]),
+        "reading": _typed(results, READING_FIELDS),
+        "days": F.transform(json_values.as_objects(forecast, DAY_FIELDS), lambda day: _typed(day, DAY_FIELDS)),
+        "verdict": (
+            F.when(F.col("id_cidade").isNull(), "no_city")
+            .when(document.isNull(), "bad_json")
+            .when(~json_values.is_true(document["valid_key"]), "invalid_key")
+            .when(~json_values.is_list(forecast) | _lacks_a_field(F.col("reading"), READING_FIELDS), "bad_results")
+            .when(days.isNull() | F.exists(days, lambda day: _lacks_a_field(day, DAY_FIELDS)), "bad_day")
+            .when(F.exists(days, lambda day: parse_day_first_date(day["ds_data_completa"]).isNull()), "bad_date")
+            .otherwise("ok")
+        ),
+    }
     weather = use_all_cores(responses.where(F.col("endpoint") == "weather"), "response_id")
-    parsed = parse_document(quote_numbers(F.col("body_json"), COORDINATES))
-    documents = with_costly_column(weather, "document", F.try_variant_get(parsed, "$", _DOCUMENT))
-    results = F.col("document.results")
-    typed = with_costly_column(
-        documents, "days", F.transform(results["forecast"], lambda day: _typed(day, DAY_FIELDS))
-    ).withColumn("reading", _typed(results, READING_FIELDS))
-
-    verdict = (
-        F.when(F.col("id_cidade").isNull(), "no_city")
-        .when(F.col("document").isNull(), "bad_json")
-        .when(~F.to_json("document.valid_key").eqNullSafe("true"), "invalid_key")
-        .when(F.col("days").isNull() | _lacks_a_field(F.col("reading"), READING_FIELDS), "bad_results")
-        .when(F.exists("days", lambda day: _lacks_a_field(day, DAY_FIELDS)), "bad_day")
-        .when(F.exists("days", lambda day: parse_day_first_date(day["ds_data_completa"]).isNull()), "bad_date")
-        .otherwise("ok")
-    )
-    return with_costly_column(typed, "verdict", verdict).select(
+    return with_costly_columns(weather, marked=body, **steps).select(
         "response_id",
         "id_cidade",
         "run_at",
         "verdict",
         F.when(~is_valid(), F.col("body_json")).alias("body_json"),
-        *(results[name].try_cast("string").alias(column) for name, column in COORDINATES.items()),
+        *(json_values.as_written(results[name]).alias(column) for name, column in COORDINATES.items()),
         "reading.nr_temperatura_atual",
         "reading.nr_umidade_atual",
         "days",
