@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atrium.business_day import today_at
+from atrium.business_day import DROP_RUN, EARLIER_DROP_RUN, EARLIER_LIST_RUN, LIST_RUN
 from atrium.files import drop_audits, drop_files, drop_ingest, inspection, mailing_lists, receipts
 from atrium.files.audience import audience
 from atrium.scratch import materialize
 from atrium.sinks.warehouse import Warehouse
 from atrium.sources.uploads import uploads_in_table
 
-LIST_RUN = today_at(6, 10)
-EARLIER_LIST_RUN = LIST_RUN - timedelta(days=7)
-DROP_RUN = today_at(6)
-EARLIER_DROP_RUN = DROP_RUN - timedelta(days=10)
-
 
 def latest_file_per_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each folder's newest CSV file, and whether it is fit to load."""

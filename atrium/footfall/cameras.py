@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atrium.functions.json_values import as_list, as_object, as_written, mark_strings, open_document
@@ -96,14 +96,35 @@ def run_units(responses: DataFrame, malls: DataFrame) -> DataFrame:
     return with_mall(units.select("run_at", "id_unit", "ds_shopping"), malls)
 
 
-def camera_rows(responses: DataFrame, units: DataFrame) -> DataFrame:
-    """The dimension that applying all runs in order gives: each unit's camera as its last run saw it."""
+def run_cameras(responses: DataFrame, units: DataFrame) -> DataFrame:
+    """The dimension rows that each run offers, with its time as ``dt_criacao``."""
     names = last_per_key(answers(responses, "video"), ["run_at", "object_id"], ["response_id"]).select(
         "run_at", F.col("object_id").alias("id_camera"), trimmed_or_null(F.col("payload")).alias("ds_camera")
     )
     seen = unit_cameras(responses).join(units, ["run_at", "id_unit"]).join(names, ["run_at", "id_camera"], "left")
-    rows = seen.withColumnRenamed("run_at", "dt_criacao").select(*CAMERAS.schema.names)
-    return last_per_key(rows, CAMERAS.key, ["dt_criacao"])
+    return seen.withColumnRenamed("run_at", "dt_criacao").select(*CAMERAS.schema.names)
+
+
+def camera_rows(responses: DataFrame, units: DataFrame) -> DataFrame:
+    """The dimension that applying all runs in order gives: each unit's camera as its last run saw it."""
+    return last_per_key(run_cameras(responses, units), CAMERAS.key, ["dt_criacao"])
+
+
+def merge_counts(offered: DataFrame) -> DataFrame:
+    """What each run of :func:`run_cameras` inserts, updates and really changes, and what lacks a mall."""
+    described, stored = F.struct("ds_camera", "ds_sigla", "ds_shopping"), F.col("stored")
+    # A unit's camera has one row per run.
+    before = F.lag(described).over(Window.partitionBy(*CAMERAS.key).orderBy("dt_criacao"))
+    return (
+        offered.withColumn("stored", before)
+        .groupBy(F.col("dt_criacao").alias("run_at"))
+        .agg(
+            F.count_if(stored.isNull()).alias("rows_inserted"),
+            F.count(stored).alias("rows_updated"),
+            F.count_if(stored != described).alias("rows_changed"),
+            F.count_if(F.col("ds_sigla").isNull()).alias("rows_unmapped"),
+        )
+    )
 
 
 def camera_malls(dimension: DataFrame) -> DataFrame:

@@ -29,6 +29,12 @@ def camera_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(cameras.CAMERAS)
 
 
+def camera_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cameras that each directory run inserted, updated, really changed, or could not give a mall."""
+    responses, mall_list = read_tables(spark, data_dir, "api_responses", "malls")
+    return cameras.merge_counts(cameras.run_cameras(responses, cameras.run_units(responses, mall_list)))
+
+
 def people_flow_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly people counts after loading all runs."""
     warehouse = Warehouse.temporary(spark)

@@ -13,6 +13,8 @@ from atrium.operators.frames import fits_broadcast
 from atrium.operators.ordered import with_next
 
 ANCHOR_LENGTH = 2
+# Parts land on partitions at random, so it takes many per partition for the load to even out.
+PARTS_PER_PARTITION = 16
 
 
 def lookup(
@@ -22,12 +24,12 @@ def lookup(
 
     A dimension of known small size is broadcast. Otherwise the rows of each key are spread over the
     shuffle partitions by a hash of ``spread_by``, and a dimension row is copied only to the parts that
-    ask for it: once for a rare key, once per partition for a hot one. ``how`` is ``left`` or ``inner``.
+    ask for it, so a rare key costs no more than usual. ``how`` is ``left`` or ``inner``.
     """
     key = list(key)
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), key, how)
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(parts)))
     copies = salted.select(*key, "_salt").distinct().join(dimension, key)
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from atrium.parking import estimates, visitors
 from atrium.parking.misreads import misread_groups
-from atrium.parking.traffic import traffic_counts
+from atrium.parking.traffic import lateness, traffic_counts
 from atrium.parking.visits import visits
 from atrium.sources.tables import read_table
 from atrium.vehicles.fact import plate_values
-from atrium.vehicles.queries import unstored_fact
+from atrium.vehicles.today import unstored_fact
 
 
 def gate_traffic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +18,11 @@ def gate_traffic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_counts(read_table(spark, data_dir, "gate_reads"))
 
 
+def gate_read_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each source's reads take to arrive, to judge how much lateness the stream must allow."""
+    return lateness(read_table(spark, data_dir, "gate_reads"))
+
+
 def parking_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry with its exit and length of stay, double reads ignored."""
     return visits(read_table(spark, data_dir, "gate_reads"))

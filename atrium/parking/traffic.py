@@ -1,8 +1,10 @@
-"""Entries and exits per gate."""
+"""Entries and exits per gate, and how late the reads arrive."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atrium.functions.times import day_start, hour_start
@@ -29,3 +31,15 @@ def traffic_counts(reads: DataFrame) -> DataFrame:
         .groupBy("grain", *GATE, "period_start")
         .agg(*(F.sum(name).alias(name) for name in COUNTS))
     )
+
+
+def lateness(reads: DataFrame) -> DataFrame:
+    """Each source's reads by the started days they took to arrive, and the share that had arrived by then."""
+    delay = (F.col("received_at") - F.col("read_at")).cast("decimal(18,6)")
+    days_late = F.greatest(F.ceil(delay / timedelta(days=1).total_seconds()), F.lit(0)).cast("int")
+    counts = timed(reads).groupBy("source_db", days_late.alias("days_late")).agg(
+        F.count_distinct("read_id").alias("n_reads")
+    )
+    source = Window.partitionBy("source_db")
+    arrived = F.sum("n_reads").over(source.orderBy("days_late")) / F.sum("n_reads").over(source)
+    return counts.withColumn("share_arrived", arrived)

@@ -13,11 +13,12 @@ from atrium.footfall.cameras import listed_units, unit_cameras
 from atrium.footfall.people_flow import look_back
 from atrium.functions.plates import clean_plate, display_plate, is_valid_plate
 from atrium.functions.times import moment
-from atrium.operators.frames import union_all
+from atrium.operators.frames import as_struct_type, conform, union_all
 from atrium.runs import RunReport, failures, reported, run_isolated, successes
 from atrium.scratch import materialize
 from atrium.sinks.warehouse import Table, Warehouse
-from atrium.sources.services import Service, fetch
+from atrium.sources.services import SERVER_ERROR, TOO_MANY_REQUESTS, Service, fetch
+from atrium.sources.tables import SCHEMAS
 from atrium.vehicles.work_queue import is_pending
 
 ENDPOINTS = ("weather", "units", "unit", "video", "counts", "registry", "prices")
@@ -36,18 +37,42 @@ def landing_table(endpoint: str) -> Table:
 
 
 def as_responses(landed: DataFrame) -> DataFrame:
-    """Landed answers in the shape of the raw table ``api_responses``, which the loads read."""
-    is_weather = F.col("endpoint") == "weather"
-    # Within one request, a later page gets the higher id.
-    request_id = F.shiftrightunsigned(F.xxhash64("endpoint", "run_at", "object_id"), 2)
-    return landed.select(
-        (request_id + F.col("skip_n")).alias("response_id"),
-        "endpoint",
-        "run_at",
-        F.when(is_weather, F.col("object_id").try_cast("bigint")).alias("id_cidade"),
-        F.when(~is_weather, F.col("object_id")).alias("object_id"),
-        "body_json",
-    )
+    """Landed weather and directory answers in the shape of the raw table ``api_responses``."""
+    is_weather, asked_for = F.col("endpoint") == "weather", F.col("object_id")
+    columns = {
+        "response_id": _answer_id(),
+        "id_cidade": F.when(is_weather, asked_for.try_cast("bigint")),
+        "object_id": F.when(~is_weather, asked_for),
+    }
+    return conform(landed.withColumns(columns), SCHEMAS["api_responses"])
+
+
+def as_flow_pages(landed: DataFrame, days_back: int = DAYS_BACK) -> DataFrame:
+    """Landed people counts in the shape of the raw table ``flow_pages``."""
+    items = as_struct_type(SCHEMAS["flow_pages"])["report_items"].dataType.simpleString()
+    page = F.from_json("body_json", f"items {items}, has_more boolean, total int")
+    columns = {
+        "page_id": _answer_id(),
+        "id_camera": F.col("object_id"),
+        "days_back": F.lit(days_back),
+        "has_more": page["has_more"],
+        "total_items": page["total"],
+        "report_items": page["items"],
+    }
+    return conform(landed.where(F.col("http_status") == 200).withColumns(columns), SCHEMAS["flow_pages"])
+
+
+def as_lookups(landed: DataFrame) -> DataFrame:
+    """Landed registry answers in the shape of the raw table ``plate_lookups``."""
+    vehicle = "encontrado boolean, marca string, modelo string, ano_fabricacao string, ano_modelo string, cor string"
+    columns = {"lookup_id": _answer_id(), "ds_placa": F.col("object_id"), "fetched_at": F.col("run_at")}
+    answers = landed.withColumns({**columns, "vehicle": F.from_json("body_json", vehicle)})
+    return conform(answers.select("*", "vehicle.*"), SCHEMAS["plate_lookups"])
+
+
+def _answer_id() -> Column:
+    """An id that stays the same when a run is read again, and rises from page to page of a request."""
+    return F.shiftrightunsigned(F.xxhash64("endpoint", "run_at", "object_id"), 2) + F.col("skip_n")
 
 
 def _requests(rows: DataFrame, object_id: Column) -> DataFrame:
@@ -74,8 +99,10 @@ class FetchRun:
         """Fetch and store answers. Requests that this run already had fully answered aren't made again."""
         if endpoint not in self.services:
             return {}
-        answered = self.landed(endpoint).groupBy("object_id").agg(F.every(F.col("http_status").eqNullSafe(200)).alias("ok"))
-        open_requests = requests.join(answered.where("ok"), "object_id", "left_anti")
+        status = F.col("http_status")
+        is_final = status.isNotNull() & (status != TOO_MANY_REQUESTS) & (status < SERVER_ERROR)
+        answered = self.landed(endpoint).groupBy("object_id").agg(F.every(is_final).alias("fully"))
+        open_requests = requests.join(answered.where("fully"), "object_id", "left_anti")
         answers = fetch(open_requests, self.services[endpoint])
         with self.warehouse.transaction() as transaction:
             stamped = answers.withColumns({"endpoint": F.lit(endpoint), "run_at": moment(self.run_at)})

@@ -52,6 +52,7 @@ class Setup:
     batch_size: int | None = None
     mall_codes: Collection[str] | None = None
     organization_id: int = 1
+    report_sql: str | None = None
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.warehouse.spark, self.data_dir, name)
@@ -164,36 +165,44 @@ def vehicle_chain(setup: Setup, run_at: datetime) -> RunReport:
 @_job("stores", publishing.REPORT_TABLE)
 def store_report(setup: Setup, run_at: datetime) -> RunReport:
     estate = Estate.read(setup.warehouse.spark, setup.data_dir)
-    return publishing.publish_store_report(setup.warehouse, estate, run_at, setup.organization_id, setup.mall_codes)
+    return publishing.publish_store_report(
+        setup.warehouse, estate, run_at, setup.organization_id, setup.mall_codes, setup.report_sql
+    )
 
 
 def run_loads(
     setup: Setup,
     runs: Mapping[str, Sequence[datetime]],
     metrics: Mapping[str, Mapping[str, Column]] | None = None,
+    store_breakdowns: bool = True,
 ) -> DataFrame:
     """Run each named job at its run times; returns one summary row per job, which is also stored.
 
     Families run side by side, and a job that fails stops no other. ``metrics`` adds, per job, named
-    aggregates over its result to the figures that it reports itself.
+    aggregates over its result to the figures that it reports itself. A job's rows per folder, mall or
+    source are kept as the table ``report_JOB``.
     """
     if unknown := runs.keys() - JOBS.keys():
         raise ValueError(f"unknown jobs {sorted(unknown)}; the jobs are {', '.join(JOBS)}")
+    warehouse = setup.warehouse
 
     def run_job(name: str) -> tuple[RunReport, dict]:
-        *_, report = (JOBS[name].run(setup, run_at) for run_at in runs[name])
+        for run_at in runs[name]:
+            report = JOBS[name].run(setup, run_at)
+        if store_breakdowns and report.breakdown is not None:
+            with warehouse.transaction() as transaction:
+                transaction.replace(Table(f"report_{name}", report.breakdown.schema), report.breakdown)
         extras = [value.alias(metric) for metric, value in (metrics or {}).get(name, {}).items()]
-        return report, JOBS[name].result(setup.warehouse).agg(F.count("*").alias("_rows"), *extras).first().asDict()
+        return report, JOBS[name].result(warehouse).agg(F.count("*").alias("_rows"), *extras).first().asDict()
 
     def run_family(family: str) -> list[tuple]:
         names = [name for name, job in JOBS.items() if job.family == family and name in runs]
         return [_summary_row(name, runs[name][-1], attempt(partial(run_job, name))) for name in names]
 
-    spark = setup.warehouse.spark
     families = dict.fromkeys(JOBS[name].family for name in runs)
-    finished = run_together(spark, *(partial(run_family, family) for family in families))
-    summary = literal_frame(spark, [row for rows in finished for row in rows], RUN_SUMMARY.columns)
-    with setup.warehouse.transaction() as transaction:
+    finished = run_together(warehouse.spark, *(partial(run_family, family) for family in families))
+    summary = literal_frame(warehouse.spark, [row for rows in finished for row in rows], RUN_SUMMARY.columns)
+    with warehouse.transaction() as transaction:
         transaction.append(RUN_SUMMARY, summary.coalesce(1))
     return summary.withColumn("duration_text", duration_text(F.col("duration_seconds")))
 

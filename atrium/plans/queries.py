@@ -4,22 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from atrium.business_day import today_at
-from atrium.files.queries import DROP_RUN, EARLIER_DROP_RUN, EARLIER_LIST_RUN, LIST_RUN
+from atrium import business_day as day
 from atrium.plans.loads import Setup, run_loads
 from atrium.plans.vehicle_chain import plate_progress, run_vehicle_chain
 from atrium.sources.tables import read_tables
-from atrium.stores.queries import REPORT_RUN
 from atrium.vehicles.plates import table_source
-from atrium.vehicles.queries import PLATE_RUN, warehouse_with_queue
+from atrium.vehicles.today import warehouse_with_queue
 
 DAILY_RUNS = {
-    "camera_dimension_upsert": [today_at(0, 1)],
-    "people_flow_upsert": [today_at(0, 1)],
-    "plate_consolidation": [PLATE_RUN],
-    "file_drop_ingest": [EARLIER_DROP_RUN, DROP_RUN],
-    "marketing_list_sync": [EARLIER_LIST_RUN, LIST_RUN],
-    "store_report": [REPORT_RUN],
+    "camera_dimension_upsert": [day.COUNTER_RUN],
+    "people_flow_upsert": [day.COUNTER_RUN],
+    "plate_consolidation": [day.PLATE_RUN],
+    "file_drop_ingest": [day.EARLIER_DROP_RUN, day.DROP_RUN],
+    "marketing_list_sync": [day.EARLIER_LIST_RUN, day.LIST_RUN],
+    "store_report": [day.REPORT_RUN],
 }
 
 
@@ -27,11 +25,11 @@ def vehicle_chain_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each plate gets when the five vehicle jobs run once, from gate reads to the fact table."""
     queue, lookups, catalog = read_tables(spark, data_dir, "plate_queue", "plate_lookups", "price_catalog")
     warehouse = warehouse_with_queue(spark, data_dir)
-    run_vehicle_chain(warehouse, table_source(spark, data_dir), lookups, catalog, PLATE_RUN)
+    run_vehicle_chain(warehouse, table_source(spark, data_dir), lookups, catalog, day.PLATE_RUN)
     return plate_progress(warehouse, queue)
 
 
 def daily_loads_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each of the day's scheduled loads."""
-    summary = run_loads(Setup(warehouse_with_queue(spark, data_dir), data_dir), DAILY_RUNS)
+    summary = run_loads(Setup(warehouse_with_queue(spark, data_dir), data_dir), DAILY_RUNS, store_breakdowns=False)
     return summary.select("job", "status", "result_rows", "error_text", "duration_seconds")

@@ -61,7 +61,8 @@ class JsonExports:
         return self._opened(header)
 
     def versions(self) -> list[str]:
-        return self._folder.names("[0-9]*")
+        """The complete exports, oldest first."""
+        return [name for name in self._folder.names("[0-9]*") if self._folder.names(f"{name}/header.json")]
 
     def read(self, version: str) -> Export:
         return self._opened(json.loads(self._folder.read_text(f"{version}/header.json")))

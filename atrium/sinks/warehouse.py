@@ -238,9 +238,9 @@ class Transaction:
 
     def _record(self, table: Table, added: dict[str, str], dropped: Collection[str]) -> None:
         partitions = {name: kept for name, kept in self._folders(table.name).items() if name not in dropped}
+        # Rows that stay keep their columns; a table that is replaced whole takes the declared ones.
+        stored = StructType.fromJson(self._entry(table.name)["schema"]) if partitions else StructType()
+        schema = StructType([*stored, *(field for field in table.schema if field.name not in stored.names)])
         for name, folder in added.items():
             partitions[name] = [*partitions.get(name, []), folder]
-        entry = self._entry(table.name)
-        stored = StructType.fromJson(entry["schema"]) if entry else StructType()
-        schema = StructType([*stored, *(field for field in table.schema if field.name not in stored.names)])
         self._changes["tables"][table.name] = {"schema": schema.jsonValue(), "partitions": partitions}

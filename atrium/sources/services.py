@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 # The tasks' code travels with them, so the executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TOO_MANY_REQUESTS = 429
+TOO_MANY_REQUESTS, SERVER_ERROR = 429, 500
 ANSWERS = pa.schema(
     {
         "object_id": pa.string(),
@@ -110,7 +110,7 @@ class Lane:
                 self._clock.sleep(wait)
             self._free_at = self._clock.monotonic() + self._spacing
             answer = self._transport(address, skip)
-            if answer.status is not None and answer.status != TOO_MANY_REQUESTS and answer.status < 500:
+            if answer.status is not None and answer.status != TOO_MANY_REQUESTS and answer.status < SERVER_ERROR:
                 break
             self._free_at += self._limits.first_backoff_seconds * 2 ** (attempt - 1)
         return answer, attempt

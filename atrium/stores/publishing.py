@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from datetime import date, datetime
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from atrium.functions.periods import ReportingSpan
 from atrium.operators.frames import union_all
@@ -16,7 +17,7 @@ from atrium.scratch import materialize
 from atrium.sinks.json_export import JsonExports
 from atrium.sinks.warehouse import Table, Warehouse
 from atrium.stores.estate import Estate
-from atrium.stores.report import report_rows
+from atrium.stores.report import mall_summary, report_rows
 from atrium.stores.user_sql import run_report
 
 REPORT_TABLE = "store_report"
@@ -27,30 +28,44 @@ def store_exports(warehouse: Warehouse, organization_id: int) -> JsonExports:
     return JsonExports(warehouse.spark, warehouse.folder.child("exports/stores"), organization_id, SCHEMA_NAME)
 
 
+def span_parameters(spark: SparkSession, as_of: date) -> dict[str, Any]:
+    """The parameters that a published SQL report may use besides ``:malls``."""
+    span = ReportingSpan.as_of(as_of)
+    parts = {"period": span.period, "first_date": span.first_day, "last_date": span.last_day}
+    return {"as_of": as_of, **spark.sql("VALUES (0)").withColumns(parts).select(*parts).first().asDict()}
+
+
 def publish_store_report(
     warehouse: Warehouse,
     estate: Estate,
     run_at: datetime,
     organization_id: int,
     mall_codes: Collection[str] | None = None,
+    sql: str | None = None,
 ) -> RunReport:
-    """Store and export the report as of the run's date, for the given malls or all listed ones.
+    """Store and export the report, or the result of ``sql``, as of the run's date.
 
-    All malls are computed in one plan. Only if that fails are they computed one by one, to find the
-    malls at fault and publish the others. If none works, the previous report stays.
+    The given malls, by default all listed ones, are computed in one plan. Only if that fails are they
+    computed one by one, to find those at fault and publish the others. If none works, the previous
+    report stays.
     """
-    codes, span = estate.listed_codes(mall_codes), ReportingSpan.as_of(run_at.date())
+    spark, codes = warehouse.spark, estate.listed_codes(mall_codes)
+
+    def rows_of(some_codes: list[str]) -> DataFrame:
+        if sql is None:
+            return report_rows(estate.only(some_codes), ReportingSpan.as_of(run_at.date()))
+        return run_report(estate, sql, some_codes, span_parameters(spark, run_at.date()))
 
     def store(rows: DataFrame) -> None:
         with warehouse.transaction() as transaction:
             transaction.replace(Table(REPORT_TABLE, rows.schema), rows)
 
     def one_mall(code: str) -> DataFrame:
-        return materialize(report_rows(estate.only([code]), span), "mall-report")
+        return materialize(rows_of([code]), "mall-report")
 
     failed = {}
-    if error := attempt(lambda: store(report_rows(estate.only(codes), span))).error:
-        outcomes = run_isolated(warehouse.spark, {code: partial(one_mall, code) for code in codes})
+    if error := attempt(partial(store, rows_of(codes))).error:
+        outcomes = run_isolated(spark, {code: partial(one_mall, code) for code in codes})
         if not successes(outcomes):
             raise RuntimeError(f"the store report failed for every mall: {error}")
         store(union_all(successes(outcomes).values()))
@@ -59,27 +74,5 @@ def publish_store_report(
     rows = warehouse.read(REPORT_TABLE)
     export = store_exports(warehouse, organization_id).publish(rows, run_at)
     figures = {"malls": len(codes) - len(failed), "rows": export.header["items"]["count"]}
-    return reported("store report", RunReport(figures, failed, rows.groupBy("shopping").count()))
-
-
-def span_parameters(spark: SparkSession, as_of: date) -> dict[str, Any]:
-    """The parameters that every published SQL report may use besides ``:malls``."""
-    span = ReportingSpan.as_of(as_of)
-    parts = {"period": span.period, "first_date": span.first_day, "last_date": span.last_day}
-    return {"as_of": as_of, **spark.sql("VALUES (0)").withColumns(parts).select(*parts).first().asDict()}
-
-
-def publish_user_report(
-    warehouse: Warehouse,
-    estate: Estate,
-    sql: str,
-    run_at: datetime,
-    organization_id: int,
-    mall_codes: Collection[str] | None = None,
-    parameters: Mapping[str, Any] | None = None,
-) -> RunReport:
-    """Export the result of a user's SQL where the default report would go."""
-    values = {**span_parameters(warehouse.spark, run_at.date()), **(parameters or {})}
-    rows = run_report(estate, sql, mall_codes, values)
-    export = store_exports(warehouse, organization_id).publish(rows, run_at)
-    return reported("user report", RunReport({"rows": export.header["items"]["count"]}))
+    per_mall = mall_summary(rows, estate.malls.where(F.col("ds_sigla").isin(codes))) if sql is None else None
+    return reported("store report", RunReport(figures, failed, per_mall))

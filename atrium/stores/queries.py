@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atrium.business_day import TODAY, today_at
+from atrium.business_day import EARLIER_REPORT_RUN, REPORT_RUN, TODAY
 from atrium.functions.periods import ReportingSpan, period_label
 from atrium.sinks.warehouse import Warehouse
 from atrium.sources.tables import read_table
@@ -17,8 +15,6 @@ from atrium.stores.estate import Estate, contract_areas
 from atrium.stores.exit_risk import backtest_exit_risk
 from atrium.stores.linked_units import unit_groups
 
-REPORT_RUN = today_at(8)
-EARLIER_REPORT_RUN = REPORT_RUN - timedelta(days=7)
 ORGANIZATION_ID = 1
 
 
@@ -87,6 +83,12 @@ def store_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(publishing.REPORT_TABLE)
 
 
+def store_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's store report in a row per listed mall: its stores of each kind."""
+    estate = Estate.read(spark, data_dir)
+    return report.mall_summary(report.report_rows(estate, ReportingSpan.as_of(TODAY)), estate.malls)
+
+
 def store_report_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of the latest export, after last week's report and today's were published."""
     warehouse, estate = Warehouse.temporary(spark), Estate.read(spark, data_dir)
@@ -108,7 +110,7 @@ def sql_template_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_sql_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported items of a user's own report, here each tenant's sales in the last twelve months."""
     warehouse, estate = Warehouse.temporary(spark), Estate.read(spark, data_dir)
-    publishing.publish_user_report(warehouse, estate, user_sql.TENANT_SALES_REPORT, REPORT_RUN, ORGANIZATION_ID)
+    publishing.publish_store_report(warehouse, estate, REPORT_RUN, ORGANIZATION_ID, sql=user_sql.TENANT_SALES_REPORT)
     return publishing.store_exports(warehouse, ORGANIZATION_ID).latest().items
 
 

@@ -33,6 +33,8 @@ REPORT_COLUMNS = (
 )
 CHARGES_PER_SQUARE_METRE = ("amm", "condominio", "fundo_promocao")
 
+_SPACE = ("luc", "qt_metragem", "vitrine", "ds_subtipo_luc", "ds_nivel")
+
 
 def occupied(estate: Estate, span: ReportingSpan) -> DataFrame:
     """The main units leased in the span's last period and billed within it.
@@ -101,9 +103,6 @@ def never_leased(estate: Estate) -> DataFrame:
     return _offers(estate, estate.active_units().join(estate.occupancy.select(*UNIT).distinct(), UNIT, "left_anti"))
 
 
-_SPACE = ("luc", "qt_metragem", "vitrine", "ds_subtipo_luc", "ds_nivel")
-
-
 def _offers(estate: Estate, spaces: DataFrame, told_apart_by: Sequence[Column] = (), *more: Column) -> DataFrame:
     """Empty spaces added up by label and asking price."""
     return (
@@ -125,3 +124,12 @@ def report_rows(estate: Estate, span: ReportingSpan) -> DataFrame:
     kinds = {LEASED: occupied(estate, span), VACANT: vacant(estate, span), NEVER_LEASED: never_leased(estate)}
     rows = union_all(stores.withColumn("status", F.lit(status)) for status, stores in kinds.items())
     return rows.select(*REPORT_COLUMNS)
+
+
+def mall_summary(rows: DataFrame, malls: DataFrame) -> DataFrame:
+    """Each mall's report rows, in all and by kind. A mall without any shows zeros instead of going missing."""
+    kinds = {"leased": LEASED, "vacant": VACANT, "never_leased": NEVER_LEASED}
+    counts = rows.groupBy("shopping").agg(
+        F.count("*").alias("n_rows"), *(F.count_if(F.col("status") == kind).alias(name) for name, kind in kinds.items())
+    )
+    return malls.select(F.col("ds_sigla").alias("shopping")).join(counts, "shopping", "left").fillna(0)

@@ -9,7 +9,7 @@ from atrium.sinks.warehouse import Warehouse
 from atrium.sources.tables import read_table, stream_table
 from atrium.streaming import drops, gates, loads, queue_state
 from atrium.streaming.runner import StreamJob
-from atrium.vehicles.queries import unstored_fact
+from atrium.vehicles.today import unstored_fact
 from atrium.weather.load import history_and_forecast
 
 

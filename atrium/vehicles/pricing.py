@@ -72,6 +72,19 @@ def found_prices(priced: DataFrame) -> DataFrame:
     return priced.where(F.col("outcome") == SUCCESS).select(*PRICES.schema.names)
 
 
+def outcome_summary(plate_vehicles: DataFrame, priced: DataFrame) -> DataFrame:
+    """Vehicles, their plates and the prices taken from a variant, per outcome and reason."""
+    return (
+        priced.join(plate_vehicles.groupBy(*VEHICLE).count(), list(VEHICLE))
+        .groupBy(F.col("outcome").alias("ds_status"), F.col("reason").alias("ds_motivo_erro"))
+        .agg(
+            F.count("*").alias("n_vehicles"),
+            F.sum("count").alias("n_plates"),
+            F.count_if((F.col("outcome") == SUCCESS) & F.col("fl_busca_alternativa")).alias("n_alternatives"),
+        )
+    )
+
+
 def run_price_cycle(
     warehouse: Warehouse, catalog: DataFrame, run_at: datetime, batch_size: int | None = None
 ) -> RunReport:

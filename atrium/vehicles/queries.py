@@ -2,29 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atrium.business_day import today_at
+from atrium.business_day import DETAILS_RUN, EARLIER_VEHICLE_RUN, FACT_RUN, PLATE_RUN, PRICE_RUN, VEHICLE_RUN
 from atrium.functions.times import moment
-from atrium.scratch import materialize, scratch_path
+from atrium.scratch import scratch_path
 from atrium.sinks.pipe_csv import hand_over
 from atrium.sinks.warehouse import Warehouse
 from atrium.sources.tables import read_table
 from atrium.vehicles import catalog, fact, plate_cycle, plates, pricing
 from atrium.vehicles.lookups import latest_details, with_outcome
 from atrium.vehicles.tables import DETAILS, FACT, PLATES, PRICES, VEHICLE, VEHICLES
+from atrium.vehicles.today import details_and_prices, unstored_fact, warehouse_with_queue
 from atrium.vehicles.valuation import estimate_values
 
-PLATE_RUN = today_at(1)
-DETAILS_RUN = today_at(2)
-VEHICLE_RUN = today_at(3)
-EARLIER_VEHICLE_RUN = datetime(2025, 11, 1)
-PRICE_RUN = today_at(4)
-FACT_RUN = today_at(6)
-
 
 def plate_format_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plate spelling read at the gates, checked against the old and the new format."""
@@ -126,10 +118,16 @@ def vehicle_price_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.vehicle_states(warehouse).join(warehouse.read(PRICES), list(VEHICLE), "left")
 
 
+def vehicle_pricing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's pricing cycle by outcome and reason, in vehicles and in the plates that wait for them."""
+    vehicles = pricing.complete_vehicles(vehicle_details_clean(spark, data_dir))
+    return pricing.outcome_summary(vehicles, pricing.price_vehicles(vehicles, _catalog(spark, data_dir), PRICE_RUN))
+
+
 def vehicle_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of plates, vehicles and prices, as rebuilt today."""
     warehouse = Warehouse.temporary(spark)
-    fact.refresh_fact(warehouse, *_details_and_prices(spark, data_dir), FACT_RUN)
+    fact.refresh_fact(warehouse, *details_and_prices(spark, data_dir), FACT_RUN)
     return warehouse.read(FACT)
 
 
@@ -140,26 +138,8 @@ def vehicle_fact_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_value_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned value for every car with a model year, also for those the catalogue leaves unpriced."""
-    return estimate_values(*_details_and_prices(spark, data_dir))
-
-
-def unstored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of today's fact table, for queries that need only a few of its columns."""
-    return fact.fact_rows(*_details_and_prices(spark, data_dir), FACT_RUN)
-
-
-def warehouse_with_queue(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A temporary warehouse that holds the plate queue as it stood before today's runs."""
-    warehouse = Warehouse.temporary(spark)
-    plates.import_queue(warehouse, read_table(spark, data_dir, "plate_queue"))
-    return warehouse
+    return estimate_values(*details_and_prices(spark, data_dir))
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "price_catalog")
-
-
-def _details_and_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    details = materialize(vehicle_details_clean(spark, data_dir), "details")
-    priced = pricing.price_vehicles(pricing.complete_vehicles(details), _catalog(spark, data_dir), PRICE_RUN)
-    return details, materialize(pricing.found_prices(priced), "prices")

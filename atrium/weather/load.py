@@ -48,15 +48,30 @@ def quarantine(transaction: Transaction, validated: DataFrame) -> int:
     return transaction.append_new(REJECTS, validated.where(~documents.is_valid()))["inserted"]
 
 
+def run_summary(validated: DataFrame) -> DataFrame:
+    """Per run: its documents, the cities asked for and those with a valid answer. Without any, it failed."""
+    cities = validated.groupBy("run_at", "id_cidade").agg(
+        F.count("*").alias("documents"), F.count_if(documents.is_valid()).alias("valid")
+    )
+    loaded = F.count_if(F.col("valid") > 0)
+    return cities.groupBy("run_at").agg(
+        F.sum("documents").alias("n_documents"),
+        F.sum(F.col("documents") - F.col("valid")).alias("n_rejected"),
+        F.count("id_cidade").alias("cities_asked"),
+        loaded.alias("cities_loaded"),
+        F.when(loaded > 0, "success").otherwise("failed").alias("status"),
+    )
+
+
 def apply_responses(transaction: Transaction, responses: DataFrame) -> RunReport:
     """Bring all weather tables up to date. A run without a valid document changes neither and is a failure."""
     with cached(documents.validated(responses)) as validated:
-        runs = validated.groupBy(F.col("run_at").cast("string")).agg(F.bool_or(documents.is_valid()).alias("ok"))
+        failed = run_summary(validated).where(F.col("status") == "failed").select(F.col("run_at").cast("string"))
         merged, quarantined, failed_runs = run_together(
             responses.sparkSession,
             lambda: transaction.upsert(READINGS, documents.readings(validated), newer_by=["response_id"]),
             lambda: quarantine(transaction, validated),
-            runs.where(~F.col("ok")).collect,
+            failed.collect,
         )
     figures = {**merged, "quarantined": quarantined}
     if weeks := transaction.changed_partitions(READINGS):

@@ -29,6 +29,11 @@ def weather_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.history_and_forecast(warehouse)
 
 
+def weather_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every weather run with its rejected documents and the cities it could load."""
+    return load.run_summary(documents.validated(read_table(spark, data_dir, "api_responses")))
+
+
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of heat and rain forecasts, by city and days ahead."""
     readings = documents.readings(documents.validated(read_table(spark, data_dir, "api_responses")))

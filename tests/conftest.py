@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 from atrium.session import build_session
 from atrium.sinks.warehouse import Warehouse
-from tests.support import session_settings
+from tests.awkward_data import AwkwardData
+from tests.support import session_settings, write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +44,11 @@ def medium_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("awkward"), **AwkwardData(seed=7).tables())
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

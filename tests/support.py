@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -18,8 +20,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from atrium.operators.frames import literal_frame
+from atrium.sinks.warehouse import Transaction
 from atrium.sources.tables import SCHEMAS
 from atrium.sql_checks import check_sql
+from atrium.weather.documents import DAY_FIELDS
 
 at = datetime.fromisoformat
 
@@ -41,6 +45,13 @@ def write_data_dir(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def weather_response(response_id: int, run_at: datetime, n_days: int) -> dict:
+    """A valid answer about city 1."""
+    day = dict.fromkeys(DAY_FIELDS, "1") | {"full_date": f"{run_at:%d/%m/%Y}"}
+    body = {"valid_key": True, "results": {"city": "Vila", "temp": 20, "humidity": 50, "forecast": [day] * n_days}}
+    return {"response_id": response_id, "endpoint": "weather", "run_at": run_at, "id_cidade": 1, "body_json": json.dumps(body)}
+
+
 def records_of(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -98,6 +109,20 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+@contextmanager
+def fail_writes_to(table_name: str) -> Iterator[None]:
+    """Make a job stop at the point where it writes one table."""
+    replace = Transaction.replace
+
+    def replace_or_fail(transaction, table, *arguments, **figures):
+        if table.name == table_name:
+            raise OSError(f"cannot write {table_name}")
+        return replace(transaction, table, *arguments, **figures)
+
+    with mock.patch.object(Transaction, "replace", replace_or_fail):
+        yield
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
