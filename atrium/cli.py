@@ -87,7 +87,7 @@ def _show(arguments: argparse.Namespace) -> None:
     if arguments.table:
         warehouse.read(arguments.table).show()
     else:
-        print(*warehouse.table_names(), sep="\n")
+        print(*(warehouse.unused_folders() if arguments.unused else warehouse.table_names()), sep="\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -125,4 +125,5 @@ def _parser() -> argparse.ArgumentParser:
     show = commands.add_parser("show", parents=[warehouse], help="show a stored table, or list them")
     show.set_defaults(command=_show)
     show.add_argument("table", nargs="?")
+    show.add_argument("--unused", action="store_true", help="list the folders of superseded versions instead")
     return parser

@@ -22,7 +22,7 @@ from atrium.operators.frames import conform, empty_frame
 from atrium.operators.merge import ACTION, merge
 from atrium.operators.ordered import with_position
 from atrium.operators.totals import with_grand_total
-from atrium.runs import RunReport, failures, reported, run_isolated, run_together
+from atrium.runs import RunReport, failures, reported, run_isolated, run_together, successes
 from atrium.scratch import materialize
 from atrium.sinks.warehouse import Table, Transaction, Warehouse
 from atrium.sources.uploads import newest, seen_at
@@ -126,13 +126,15 @@ def ingest_drops(
     """Load the recent files that are new or failed before. Changed content of a loaded path is not read."""
     with warehouse.transaction() as transaction:
         staged = stage(read_due_files(uploads, transaction.read(MANIFEST), run_at, look_back_days))
-        (rows_loaded, failed), quarantined = run_together(
+        (rows_loaded, failed), quarantined, noted = run_together(
             warehouse.spark,
             partial(append_by_category, transaction, staged),
             partial(drop_files.quarantine, transaction, staged),
+            partial(transaction.upsert, MANIFEST, manifest_rows(staged, run_at)),
         )
-        tries = manifest_rows(with_load_failures(staged, failed), run_at)
-        noted = transaction.upsert(MANIFEST, tries)
+        tries = manifest_rows(_with_load_failures(staged, failed), run_at)
+        if failed:
+            transaction.upsert(MANIFEST, tries)
     figures = {
         "files_new": noted["inserted"],
         "files_retried": noted["updated"],
@@ -149,29 +151,34 @@ def stage(parsed: DataFrame) -> DataFrame:
 
 def append_by_category(transaction: Transaction, staged: DataFrame) -> tuple[int, dict[str, str]]:
     """Append the staged files' records to their tables; returns the rows loaded and the failed tables."""
-    # Only the tables' layouts leave the cluster: one short row per table and column.
-    layouts = (
+    filled = staged.where(F.col("rows_kept") > 0)
+    records = drop_files.kept_records(filled, "table_name", "file_path")
+
+    def append(name: str, columns: list[str]) -> int:
+        schema = StructType([*(StructField(column or UNNAMED_COLUMN, StringType()) for column in columns), *LINEAGE])
+        rows = records.where(F.col("table_name") == name).select(*map(drop_files.cell, columns), "file_path", "row_no")
+        return transaction.append(Table(name, schema), rows.toDF(*schema.names))["rows"]
+
+    loads = {name: partial(append, name, columns) for name, columns in _layouts(filled).items()}
+    outcomes = run_isolated(staged.sparkSession, loads)
+    return sum(successes(outcomes).values()), failures(outcomes)
+
+
+def _layouts(staged: DataFrame) -> dict[str, list[str]]:
+    """Each table's columns in header order. Only these names leave the cluster."""
+    columns = (
         staged.select("table_name", F.posexplode("columns").alias("place", "name"))
         .where(F.col("name").isNotNull())
         .groupBy("table_name", "name")
         .agg(F.min("place").alias("place"))
     )
-    columns = defaultdict(list)
-    for column in sorted(layouts.collect(), key=lambda column: (column.place, column.name)):
-        columns[column.table_name].append(column.name)
-    loads = {name: partial(_append, transaction, staged, name, names) for name, names in columns.items()}
-    outcomes = run_isolated(staged.sparkSession, loads)
-    return sum(outcome.value or 0 for outcome in outcomes.values()), failures(outcomes)
+    layouts = defaultdict(list)
+    for column in sorted(columns.collect(), key=lambda column: (column.place, column.name)):
+        layouts[column.table_name].append(column.name)
+    return layouts
 
 
-def with_load_failures(staged: DataFrame, failed_tables: Iterable[str]) -> DataFrame:
+def _with_load_failures(staged: DataFrame, failed_tables: Iterable[str]) -> DataFrame:
     """Give the files of tables that could not be written a fault, so that they are tried again."""
     load_failed = F.when(F.col("table_name").isin(*failed_tables), "load_failed")
     return staged.withColumn("fault", F.coalesce("fault", load_failed))
-
-
-def _append(transaction: Transaction, staged: DataFrame, name: str, columns: list[str]) -> int:
-    schema = StructType([*(StructField(column or UNNAMED_COLUMN, StringType()) for column in columns), *LINEAGE])
-    records = drop_files.kept_records(staged.where(F.col("table_name") == name), "file_path")
-    rows = records.select(*map(drop_files.cell, columns), "file_path", "row_no").toDF(*schema.names)
-    return transaction.append(Table(name, schema), rows)["rows"]

@@ -5,6 +5,8 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +16,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> str:
@@ -52,15 +54,25 @@ class Folder:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             self._fs.delete(draft, False)
-            raise FileExistsError(self.child(name))
+            error = FileExistsError if self._fs.exists(target) else OSError
+            raise error(f"could not create {self.child(name)}")
 
-    def make_temporary_child(self, prefix: str) -> str:
+    def child_until_exit(self, prefix: str) -> str:
         """Make a subfolder with a fresh name, which goes away again when the application ends."""
         path = self.child(f"{prefix}-{uuid.uuid4().hex}")
         self._fs.mkdirs(self._hadoop_path(path))
         self._fs.deleteOnExit(self._hadoop_path(path))
         return path
 
+    @contextmanager
+    def child_for_now(self, prefix: str) -> Iterator[str]:
+        """A subfolder with a fresh name, which goes away again when the block ends."""
+        path = self.child(f"{prefix}-{uuid.uuid4().hex}")
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._hadoop_path(path), True)
+
     def _glob(self, pattern: str):
         literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
         entries = self._fs.globStatus(self._hadoop_path(f"{literal_path}/{pattern}"))

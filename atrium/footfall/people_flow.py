@@ -12,7 +12,7 @@ from atrium.functions.times import parse_iso_utc, to_local
 from atrium.operators.frames import use_all_cores, with_costly_columns
 from atrium.operators.latest import last_per_key
 from atrium.runs import RunReport, reported, run_together
-from atrium.sinks.warehouse import Table, Transaction, Warehouse
+from atrium.sinks.warehouse import Table, Transaction, Warehouse, by_week
 from atrium.sources.tables import of_runs
 
 # Of two counts for one camera and hour, the later in this order wins.
@@ -23,7 +23,7 @@ FLOW = Table(
     """id_camera string, dt_fluxo timestamp_ntz, nr_entrada int, nr_saida int, dt_criacao timestamp_ntz,
     page_id bigint, item_no int""",
     key=("id_camera", "dt_fluxo"),
-    partition_by="trunc(CAST(dt_fluxo AS DATE), 'week')",
+    partition_by=by_week("dt_fluxo"),
 )
 REJECTS = Table(
     "quarantine_people_flow",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atrium.functions.times import day_start, hour_start
@@ -14,10 +14,10 @@ GATE = ("ds_sigla", "gate_code")
 COUNTS = ("nr_entrada", "nr_saida", "nr_outros")
 
 
-def hourly_counts(distinct_reads: DataFrame) -> DataFrame:
+def hourly_counts(distinct_reads: DataFrame, *also_by: Column) -> DataFrame:
     """Entries, exits and other reads per gate and ``hour_start``."""
     entered, left = (F.count_if(F.col("direction") == direction) for direction in (ENTRY, EXIT))
-    return distinct_reads.groupBy(*GATE, hour_start(F.col("read_at")).alias("hour_start")).agg(
+    return distinct_reads.groupBy(*GATE, hour_start(F.col("read_at")).alias("hour_start"), *also_by).agg(
         entered.alias("nr_entrada"), left.alias("nr_saida"), (F.count("*") - entered - left).alias("nr_outros")
     )
 

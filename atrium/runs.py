@@ -6,6 +6,7 @@ import logging
 import time
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -46,7 +47,7 @@ def reported(job: str, report: RunReport) -> RunReport:
 def run_together(spark: SparkSession, *parts: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time. Once all have ended, the first error is raised."""
     with ThreadPoolExecutor(MAX_PARALLEL_PARTS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(part)) for part in parts]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(part)) for part in parts]
     return [future.result() for future in futures]
 
 

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from atrium.filesystem import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[str, str] = {}
+_innermost_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 @cache
@@ -36,11 +38,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's own part of the shared folder."""
+    """An unused path in the shared folder. It lasts to the end of the application or :func:`scratch_scope`."""
     shared = shared_folder(spark)
     if shared not in _own_folders:
-        _own_folders[shared] = Folder(spark, shared).make_temporary_child("atrium")
-    return f"{_own_folders[shared]}/{label}-{uuid.uuid4().hex}"
+        _own_folders[shared] = Folder(spark, shared).child_until_exit("atrium")
+    return f"{_innermost_scope.get() or _own_folders[shared]}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Let the intermediate results of a block go when it ends, so that a long-lived stream piles none up."""
+    with Folder(spark, shared_folder(spark)).child_for_now("atrium") as path:
+        outer = _innermost_scope.set(path)
+        try:
+            yield
+        finally:
+            _innermost_scope.reset(outer)
 
 
 def materialize(rows: DataFrame, label: str = "rows", partition_by: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ from atrium.filesystem import Folder
 from atrium.operators.frames import as_struct_type, conform, empty_frame
 from atrium.operators.merge import ACTION, merge
 from atrium.quality.names import require_identifier
-from atrium.scratch import scratch_path
+from atrium.scratch import materialize, scratch_path, scratch_scope
 
 _PARTITION = "_partition"
 _UNPARTITIONED = ""
@@ -42,8 +42,8 @@ class ConcurrentChange(RuntimeError):
 class Table:
     """The declaration of a stored table; it exists, empty, until something is written to it.
 
-    ``partition_by`` is a SQL expression over the columns. Keyed writes read and rewrite only the
-    partitions that incoming rows fall into, so for them a key must always fall into the same one.
+    ``partition_by`` is a SQL expression that gives a date or a plain word. Keyed writes read and
+    rewrite only the partitions that incoming rows fall into, so for them a key must never change its.
     """
 
     name: str
@@ -58,6 +58,14 @@ class Table:
     def schema(self) -> StructType:
         return as_struct_type(self.columns)
 
+    def partition(self) -> Column:
+        return F.expr(f"coalesce(CAST({self.partition_by} AS STRING), 'none')")
+
+
+def by_week(time_column: str) -> str:
+    """A ``partition_by`` for tables whose changes concern the last few days."""
+    return f"trunc(CAST({time_column} AS DATE), 'week')"
+
 
 class Warehouse:
     """The tables under one folder."""
@@ -75,13 +83,6 @@ class Warehouse:
         """The rows as last committed; see :meth:`Transaction.read`."""
         return Transaction(self).read(table, partitions)
 
-    def table_names(self) -> list[str]:
-        return sorted(self.last_commit()["tables"])
-
-    def has_completed(self, job: str, run: object) -> bool:
-        """Whether ``run`` is the last run of ``job`` that was committed; see :meth:`transaction`."""
-        return self.last_commit()["runs"].get(job) == str(run)
-
     @contextmanager
     def transaction(self, completes: tuple[str, object] | None = None) -> Iterator[Transaction]:
         """Publish the writes of a block when it ends without an error.
@@ -93,6 +94,21 @@ class Warehouse:
         yield transaction
         transaction.commit()
 
+    def has_completed(self, job: str, run: object) -> bool:
+        """Whether ``run`` is the last run of ``job`` that was committed."""
+        return self.last_commit()["runs"].get(job) == str(run)
+
+    def table_names(self) -> list[str]:
+        return sorted(self.last_commit()["tables"])
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that the last commit doesn't name. While no job runs, they are safe to remove."""
+        unused = []
+        for name, entry in self.last_commit()["tables"].items():
+            used = {folder.split("/")[1] for folders in entry["partitions"].values() for folder in folders}
+            unused += [f"{name}/{write}" for write in self.folder.names(f"{name}/*") if write not in used]
+        return sorted(map(self.folder.child, unused))
+
     def last_commit(self) -> dict[str, Any]:
         name = self.folder.last_name("_commits/*.json")
         if name is None:
@@ -118,35 +134,51 @@ class Transaction:
 
     def read(self, table: Table | str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table's rows, or only those of some partitions. A table given by name must have been written."""
-        name = table if isinstance(table, str) else table.name
-        entry = self._entry(name)
+        spark, name = self._warehouse.spark, table if isinstance(table, str) else table.name
+        entry, stored = self._entry(name), self._folders(name)
         if entry is None and isinstance(table, str):
             raise KeyError(f"no table named {name!r}")
         schema = StructType.fromJson(entry["schema"]) if entry else table.schema
-        stored = self._folders(name)
         chosen = stored if partitions is None else partitions
-        return self._scan(schema, [folder for partition in chosen for folder in stored.get(partition, [])])
+        paths = [self._warehouse.folder.child(folder) for value in chosen for folder in stored.get(value, [])]
+        return spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema)
 
-    def append(self, table: Table, rows: DataFrame, **figures: Column) -> Figures:
-        """Add rows. Declared columns that the stored table lacks are added to it, null for its old rows."""
-        return self.replace(table, rows, partitions=(), **figures)
+    def partitions(self, table: Table) -> list[str]:
+        """The values, as text and in order, of the partitions that hold rows."""
+        return sorted(self._folders(table.name))
+
+    def changed_partitions(self, table: Table) -> list[str]:
+        """The partitions that this transaction has written rows to."""
+        before = self._base["tables"].get(table.name, {}).get("partitions", {})
+        return [value for value, folders in self._folders(table.name).items() if folders != before.get(value)]
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None, **figures: Column
     ) -> Figures:
         """Put ``rows`` in the place of the whole table, or of the named partitions."""
-        folders, measured = self._write(table, rows, figures)
-        self._record(table, folders, dropped=self._folders(table.name) if partitions is None else partitions)
+        written, measured = self._write(table, rows, figures)
+        stored = {} if partitions is None else self._folders(table.name)
+        folders = {value: kept for value, kept in stored.items() if value not in partitions}
+        # Rows that stay keep their columns; a table that is replaced whole takes the declared ones.
+        old = StructType.fromJson(self._entry(table.name)["schema"]) if folders else StructType()
+        schema = StructType([*old, *(field for field in table.schema if field.name not in old.names)])
+        for value, folder in written.items():
+            folders[value] = [*folders.get(value, []), folder]
+        self._changes["tables"][table.name] = {"schema": schema.jsonValue(), "partitions": folders}
         return measured
 
+    def append(self, table: Table, rows: DataFrame, **figures: Column) -> Figures:
+        """Add rows. Declared columns that the stored table lacks are added to it, null for its old rows."""
+        return self.replace(table, rows, partitions=(), **figures)
+
     def append_new(self, table: Table, rows: DataFrame) -> Figures:
         """Add the rows, one per key, whose key is not stored yet; returns how many were ``inserted``."""
-        if self._folders(table.name):
-            rows, touched = self._locate(table, rows)
+        if not self.partitions(table):
+            return {"inserted": self.append(table, rows)["rows"]}
+        with self._located(table, rows) as (incoming, touched):
             known = self.read(table, touched).select(F.struct(*table.key).alias("_known"))
-            rows = rows.join(known, F.struct(*table.key) == F.col("_known"), "left_anti")
-        inserted = self.append(table, self._clustered(table, rows))["rows"]
-        return {"inserted": inserted}
+            unseen = incoming.join(known, F.struct(*table.key) == F.col("_known"), "left_anti")
+            return {"inserted": self.append(table, unseen)["rows"]}
 
     def upsert(
         self, table: Table, rows: DataFrame, newer_by: Sequence[str] = (), add_up: Sequence[str] = ()
@@ -155,24 +187,14 @@ class Transaction:
 
         See :func:`atrium.operators.merge.merge` for the rules.
         """
-        if not self._folders(table.name):
-            return {**self.append_new(table, rows), "updated": 0}
-        rows, touched = self._locate(table, rows)
-        stored = conform(self.read(table, touched), table.schema, fill_missing=True)
-        merged = merge(stored, rows, table.key, newer_by, add_up)
+        if not self.partitions(table):
+            return {"inserted": self.append(table, rows)["rows"], "updated": 0}
         counts = {action: F.count_if(F.col(ACTION) == action) for action in ("inserted", "updated")}
-        measured = self.replace(table, self._clustered(table, merged), touched, **counts)
+        with self._located(table, rows) as (incoming, touched):
+            stored = conform(self.read(table, touched), table.schema, fill_missing=True)
+            measured = self.replace(table, merge(stored, incoming, table.key, newer_by, add_up), touched, **counts)
         return {action: measured[action] for action in counts}
 
-    def partitions(self, table: Table) -> list[str]:
-        """The values, as text and in order, of the partitions that hold rows."""
-        return sorted(self._folders(table.name))
-
-    def changed_partitions(self, table: Table) -> list[str]:
-        """The partitions that this transaction has written rows to."""
-        before = self._base["tables"].get(table.name, {}).get("partitions", {})
-        return [name for name, folders in self._folders(table.name).items() if folders != before.get(name)]
-
     def commit(self) -> None:
         """Publish the changes on top of whatever other runs have committed to other tables meanwhile."""
         while any(self._changes.values()):
@@ -201,46 +223,26 @@ class Transaction:
         entry = self._entry(name)
         return entry["partitions"] if entry else {}
 
-    def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
-        spark = self._warehouse.spark
-        if not folders:
-            return empty_frame(spark, schema)
-        return spark.read.schema(schema).parquet(*map(self._warehouse.folder.child, folders))
-
-    def _locate(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The rows and the partitions they fall into, which writing them out once reveals."""
-        if not table.partition_by:
-            return conform(rows, table.schema), [_UNPARTITIONED]
-        folders, _ = self._write(table, self._clustered(table, rows), {})
-        return self._scan(table.schema, folders.values()), list(folders)
-
-    @staticmethod
-    def _clustered(table: Table, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows so that files are few; Spark splits a partition that is too large."""
+    @contextmanager
+    def _located(self, table: Table, rows: DataFrame) -> Iterator[tuple[DataFrame, list[str] | None]]:
+        """The rows, computed only once, and the partitions they fall into."""
+        rows = conform(rows, table.schema)
         if not table.partition_by:
-            return rows
-        return rows.withColumn(_PARTITION, F.expr(table.partition_by)).hint("rebalance", _PARTITION)
-
-    def _write(self, table: Table, rows: DataFrame, figures: dict[str, Column]) -> tuple[dict, Figures]:
+            yield rows, None
+            return
+        with scratch_scope(self._warehouse.spark):
+            seen = Observation()
+            staged = materialize(rows.observe(seen, F.collect_set(table.partition()).alias("partitions")))
+            yield staged, list(seen.get["partitions"])
+
+    def _write(self, table: Table, rows: DataFrame, figures: dict[str, Column]) -> tuple[dict[str, str], Figures]:
         """Write rows to a new folder; returns the folder of each partition, and the measured figures."""
-        folder, root = f"{table.name}/{uuid.uuid4().hex}", self._warehouse.folder
-        observation = Observation()
+        folder, root, seen = f"{table.name}/{uuid.uuid4().hex}", self._warehouse.folder, Observation()
         aggregates = [value.alias(name) for name, value in {"rows": F.count("*"), **figures}.items()]
-        rows = conform(rows.observe(observation, *aggregates), table.schema)
-        if table.partition_by:
-            rows = rows.withColumn(_PARTITION, F.expr(table.partition_by))
-            rows.write.parquet(root.child(folder), partitionBy=_PARTITION)
-            written = root.names(f"{folder}/{_PARTITION}=*")
-            return {name.partition("=")[2]: f"{folder}/{name}" for name in written}, observation.get
-        rows.write.parquet(root.child(folder))
-        measured = observation.get
-        return ({_UNPARTITIONED: folder} if measured["rows"] else {}), measured
-
-    def _record(self, table: Table, added: dict[str, str], dropped: Collection[str]) -> None:
-        partitions = {name: kept for name, kept in self._folders(table.name).items() if name not in dropped}
-        # Rows that stay keep their columns; a table that is replaced whole takes the declared ones.
-        stored = StructType.fromJson(self._entry(table.name)["schema"]) if partitions else StructType()
-        schema = StructType([*stored, *(field for field in table.schema if field.name not in stored.names)])
-        for name, folder in added.items():
-            partitions[name] = [*partitions.get(name, []), folder]
-        self._changes["tables"][table.name] = {"schema": schema.jsonValue(), "partitions": partitions}
+        rows = conform(rows.observe(seen, *aggregates), table.schema)
+        if not table.partition_by:
+            rows.write.parquet(root.child(folder))
+            return ({_UNPARTITIONED: folder} if seen.get["rows"] else {}), seen.get
+        rows.withColumn(_PARTITION, table.partition()).write.parquet(root.child(folder), partitionBy=_PARTITION)
+        written = root.names(f"{folder}/{_PARTITION}=*")
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in written}, seen.get

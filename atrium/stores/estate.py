@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atrium.functions.numbers import TOTAL
+from atrium.operators.joins import lookup
 from atrium.sources.tables import read_tables
 
 TABLE_NAMES = ("store_units", "store_contracts", "store_occupancy", "store_ledger", "malls")
@@ -67,7 +68,8 @@ class Estate:
             & F.col("dt_desativacao").isNull()
             & (F.col("ds_tipo_luc") != KIOSK_TYPE)
         )
-        listed = self.units.where(is_active).join(self.malls, F.col("id_shopping") == F.col("ds_sigla"), "left_semi")
+        codes = self.malls.select(F.col("ds_sigla").alias("id_shopping"))
+        listed = lookup(self.units.where(is_active), codes, ["id_shopping"], spread_by=["id_luc"], how="inner")
         return listed.withColumn("luc", F.trim(F.coalesce("id_luc_planta", "id_luc")))
 
     def with_price_bands(self, units: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from atrium.operators.latest import first_per_key
 from atrium.parking.reads import entries, with_plate, without_copies
 from atrium.parking.traffic import COUNTS, GATE, hourly_counts
 from atrium.runs import run_together
-from atrium.scratch import cached, materialize
-from atrium.sinks.warehouse import Table, Transaction
+from atrium.scratch import materialize
+from atrium.sinks.warehouse import Table, Transaction, by_week
 from atrium.sources.tables import SCHEMAS
 from atrium.streaming.runner import StreamJob
 from atrium.vehicles.plates import fits_queue, read_plate
@@ -28,7 +28,7 @@ GATE_COUNTS = Table(
     """ds_sigla string, gate_code string, hour_start timestamp_ntz, nr_entrada bigint, nr_saida bigint,
     nr_outros bigint""",
     key=(*GATE, "hour_start"),
-    partition_by="trunc(CAST(hour_start AS DATE), 'week')",
+    partition_by=by_week("hour_start"),
 )
 SET_ASIDE = Table("gate_reads_set_aside", f"{SCHEMAS['gate_reads']}, reason string", key=("read_id",))
 NEW_PLATES = Table(
@@ -41,7 +41,7 @@ ENTRIES = Table(
     """read_id bigint, ds_sigla string, read_at timestamp_ntz, ds_placa string, ds_marca string,
     ds_modelo string, nr_ano_modelo int, vl_numerico decimal(15,2)""",
     key=("read_id",),
-    partition_by="trunc(CAST(read_at AS DATE), 'week')",
+    partition_by=by_week("read_at"),
 )
 
 
@@ -61,14 +61,15 @@ def gate_counts(reads: DataFrame, max_lateness: timedelta = MAX_LATENESS, disord
     reason = F.when(F.col("read_at").isNull(), "no_time").when(lateness > duration(max_lateness), "too_late")
 
     def count(transaction: Transaction, batch: DataFrame) -> None:
-        with cached(batch):
-            if batch.count():
-                counts = hourly_counts(batch.where(F.col("reason").isNull()))
-                run_together(
-                    batch.sparkSession,
-                    lambda: transaction.upsert(GATE_COUNTS, counts, add_up=COUNTS),
-                    lambda: transaction.append(SET_ASIDE, batch.where(F.col("reason").isNotNull())),
-                )
+        # A batch may pass through the state only once, so the reads set aside ride along as groups of their own.
+        whole_read = F.when(F.col("reason").isNotNull(), F.struct(*SET_ASIDE.schema.names)).alias("set_aside")
+        groups, is_counted = materialize(hourly_counts(batch, whole_read), "gate-counts"), F.isnull("set_aside")
+        if not groups.isEmpty():
+            run_together(
+                batch.sparkSession,
+                lambda: transaction.upsert(GATE_COUNTS, groups.where(is_counted), add_up=COUNTS),
+                lambda: transaction.append(SET_ASIDE, groups.where(~is_counted).select("set_aside.*")),
+            )
 
     return StreamJob("gate_counts_stream", distinct.withColumn("reason", reason), count)
 

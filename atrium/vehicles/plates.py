@@ -124,9 +124,9 @@ def consolidate_plates(warehouse: Warehouse, sources: Sources, run_at: datetime)
     plates = seen.where(fits_queue()).select("ds_placa").distinct().withColumn("nr_tentativas", F.lit(0))
     with warehouse.transaction(completes=(JOB, run_at)) as transaction:
         summary = run_summary(seen, transaction.read(PLATES))
-        inserted, overlong = run_together(
+        queued, overlong = run_together(
             warehouse.spark,
             lambda: PLATE_QUEUE.enqueue(transaction, plates, run_at),
             lambda: transaction.append_new(OVERLONG, seen.where(~fits_queue())),
         )
-    return reported(JOB, RunReport({"inserted": inserted, "quarantined": overlong["inserted"]}, failed, summary))
+    return reported(JOB, RunReport({**queued, "quarantined": overlong["inserted"]}, failed, summary))

@@ -37,14 +37,9 @@ def complete_vehicles(details: DataFrame) -> DataFrame:
 
 def consolidate_vehicles(warehouse: Warehouse, details: DataFrame, run_at: datetime) -> RunReport:
     """Queue the vehicles among the details that were never queued."""
-    with (
-        warehouse.transaction(completes=(CONSOLIDATION_JOB, run_at)) as transaction,
-        cached(complete_vehicles(details).distinct()) as vehicles,
-    ):
-        distinct, new = run_together(
-            warehouse.spark, vehicles.count, lambda: VEHICLE_QUEUE.enqueue(transaction, vehicles, run_at)
-        )
-    return reported(CONSOLIDATION_JOB, RunReport({"distinct": distinct, "new": new, "existing": distinct - new}))
+    with warehouse.transaction(completes=(CONSOLIDATION_JOB, run_at)) as transaction:
+        figures = VEHICLE_QUEUE.enqueue(transaction, complete_vehicles(details).distinct(), run_at)
+    return reported(CONSOLIDATION_JOB, RunReport(figures))
 
 
 def price_vehicles(vehicles: DataFrame, catalog: DataFrame, run_at: datetime) -> DataFrame:

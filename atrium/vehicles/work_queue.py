@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from atrium.functions.times import moment
 from atrium.operators.frames import conform
 from atrium.operators.merge import update
-from atrium.sinks.warehouse import Table, Transaction, Warehouse
+from atrium.sinks.warehouse import Figures, Table, Transaction, Warehouse
 
 NEW, PICKED, SUCCESS, RETRY, INVALID = "N", "P", "S", "E", "I"
 
@@ -54,12 +54,14 @@ class WorkQueue:
     table: Table
     item: tuple[str, ...]
 
-    def enqueue(self, transaction: Transaction, rows: DataFrame, run_at: datetime) -> int:
-        """Append as new those of the distinct ``rows`` that were never queued; returns how many."""
-        key = list(self.table.key)
-        unseen = rows.join(transaction.read(self.table).select(*key), key, "left_anti")
+    def enqueue(self, transaction: Transaction, rows: DataFrame, run_at: datetime) -> Figures:
+        """Append those of the distinct ``rows`` that were never queued; counts them and the others."""
+        key, offered = list(self.table.key), Observation()
+        looked_up = rows.join(transaction.read(self.table).select(*key, "ds_status"), key, "left")
+        unseen = looked_up.observe(offered, F.count("*").alias("rows")).where(F.col("ds_status").isNull())
         fresh = unseen.withColumns({"ds_status": F.lit(NEW), "dt_insercao": moment(run_at)})
-        return transaction.append(self.table, conform(fresh, self.table.schema, fill_missing=True))["rows"]
+        new = transaction.append(self.table, conform(fresh, self.table.schema, fill_missing=True))["rows"]
+        return {"distinct": offered.get["rows"], "new": new, "existing": offered.get["rows"] - new}
 
     def claim(self, warehouse: Warehouse, batch_size: int | None, **assignments: Column) -> DataFrame:
         """Commit the next batch, or all that is pending, as picked; returns its distinct items."""

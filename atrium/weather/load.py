@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from atrium.runs import RunReport, reported, run_together
 from atrium.scratch import cached
-from atrium.sinks.warehouse import Table, Transaction, Warehouse
+from atrium.sinks.warehouse import Table, Transaction, Warehouse, by_week
 from atrium.sources.tables import of_runs
 from atrium.weather import documents
 
@@ -26,15 +26,14 @@ _DAY = """
     ds_vento_velocidade string, ds_horario_nascer_sol string, ds_horario_por_sol string, ds_fase_lua string,
     ds_descricao_tempo string, ds_condicao_tempo string"""
 _DAY_ROW = f"{_READING_KEY}, day_no int, {_READING}, dt_previsao date, {_DAY}"
-_BY_WEEK = "trunc(CAST(dt_coleta_api AS DATE), 'week')"
 
 READINGS = Table(
     "weather_readings",
     f"{_READING_KEY}, response_id bigint, {_READING}, days array<struct<{_DAY}>>",
     key=("id_cidade", "dt_coleta_api"),
-    partition_by=_BY_WEEK,
+    partition_by=by_week("dt_coleta_api"),
 )
-HISTORY = Table("weather_history", _DAY_ROW, key=READINGS.key, partition_by=_BY_WEEK)
+HISTORY = Table("weather_history", _DAY_ROW, key=READINGS.key, partition_by=READINGS.partition_by)
 FORECAST = Table("weather_forecast", _DAY_ROW, key=("id_cidade", "day_no"))
 REJECTS = Table(
     "quarantine_weather",

@@ -37,9 +37,10 @@ def test_failed_sources_are_reported_and_the_others_are_queued(spark, warehouse)
     }
     report = plates.consolidate_plates(warehouse, sources, NOW)
     assert sorted(report.failures) == ["breaks off", "unreachable"]
-    assert report.figures == {"inserted": 1, "quarantined": 1}
+    assert report.figures == {"distinct": 1, "new": 1, "existing": 0, "quarantined": 1}
     assert dict(tuples(report.breakdown))["new_rate"] == "100.0%"
-    assert plates.consolidate_plates(warehouse, sources, LATER).figures == {"inserted": 0, "quarantined": 0}
+    again = plates.consolidate_plates(warehouse, sources, LATER)
+    assert again.figures == {"distinct": 1, "new": 0, "existing": 1, "quarantined": 0}
     assert tuples(warehouse.read(PLATES)) == [("ABC1234", "N", None, 0, None, NOW)]
 
 

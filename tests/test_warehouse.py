@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from atrium import scratch
 from atrium.operators.frames import literal_frame
+from atrium.runs import run_together
 from atrium.sinks.warehouse import ConcurrentChange, Table, Warehouse
 from tests.support import tuples
 
@@ -71,6 +72,8 @@ def test_appending_adds_columns_and_replacing_resets_them(spark, warehouse):
     with warehouse.transaction() as transaction:
         transaction.replace(NOTES, notes(spark, "y"))
     assert tuples(warehouse.read("notes")) == [("y",)]
+    unused = warehouse.unused_folders()
+    assert len(unused) == 2 and not any(folder in warehouse.read("notes").inputFiles()[0] for folder in unused)
 
 
 def test_runs_conflict_only_over_the_same_table(spark, warehouse):
@@ -98,6 +101,16 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(file.startswith(shared.as_uri()) for file in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        (passing,) = run_together(spark, lambda: scratch.materialize(spark.range(3)))
+        files = [Path(file.removeprefix("file://")) for file in passing.inputFiles()]
+        assert all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))
+    assert lasting.count() == 3
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.not.set")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
