@@ -86,6 +86,10 @@ def _show(arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(_session(), arguments.warehouse)
     if arguments.table:
         warehouse.read(arguments.table).show()
+    elif arguments.sql:
+        warehouse.query(arguments.sql).show()
+    elif arguments.keys:
+        warehouse.audit_keys().show(len(warehouse.table_names()), truncate=False)
     else:
         print(*(warehouse.unused_folders() if arguments.unused else warehouse.table_names()), sep="\n")
 
@@ -124,6 +128,9 @@ def _parser() -> argparse.ArgumentParser:
 
     show = commands.add_parser("show", parents=[warehouse], help="show a stored table, or list them")
     show.set_defaults(command=_show)
-    show.add_argument("table", nargs="?")
-    show.add_argument("--unused", action="store_true", help="list the folders of superseded versions instead")
+    what = show.add_mutually_exclusive_group()
+    what.add_argument("table", nargs="?")
+    what.add_argument("--sql", help="show the result of a query over the stored tables")
+    what.add_argument("--keys", action="store_true", help="check the stored tables' keys")
+    what.add_argument("--unused", action="store_true", help="list the folders of superseded versions")
     return parser

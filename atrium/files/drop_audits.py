@@ -23,7 +23,8 @@ def unloaded_content(uploads: DataFrame, manifest: DataFrame) -> DataFrame:
         .when(F.col("status") == "failed", "failed")
         .when(F.sha2("file_bytes", 256) != F.col("loaded_sha256"), "changed")
     )
-    return drop_files.parse(current.withColumn("finding", finding).where(finding.isNotNull())).select(
+    parsed = drop_files.parse(current.withColumn("finding", finding).where(finding.isNotNull()))
+    return drop_files.whole_files(parsed).select(
         "file_path",
         "finding",
         "upload_id",
@@ -37,16 +38,19 @@ def column_drift(parsed: DataFrame) -> DataFrame:
 
     ``in_sample`` says whether a table laid out after the category's first file would have the column.
     """
-    # An empty record in front stands for the file itself, so one pass counts both files and cells.
+    # An empty record in front makes a file without records show its columns too.
     led = parsed.withColumn("records", F.array_prepend("records", ""))
-    about_file = ["categoria", "file_path", "modified_at", "rows_kept"]
+    about_file = ["categoria", "file_path", "modified_at"]
     placed = drop_files.kept_records(led, *about_file).select(
-        *about_file, "row_no", "fields", F.posexplode("columns").alias("place", "column_name")
+        *about_file, "record", "fields", F.posexplode("columns").alias("place", "column_name")
     )
     in_file = (
         placed.where(F.col("column_name").isNotNull())
         .groupBy(*about_file, "column_name", "place")
-        .agg(F.count_if(F.trim(F.get("fields", "place")) != "").alias("filled_cells"))
+        .agg(
+            F.count_if(F.trim(F.get("fields", "place")) != "").alias("filled_cells"),
+            F.bool_or(F.col("record") != "").alias("has_records"),
+        )
     )
     columns = in_file.groupBy("categoria", "column_name").agg(
         F.count("*").alias("files_with"),
@@ -55,7 +59,7 @@ def column_drift(parsed: DataFrame) -> DataFrame:
         F.min("modified_at").alias("first_seen"),
         F.max("modified_at").alias("last_seen"),
         F.sum("filled_cells").alias("filled_cells"),
-        F.min(F.when(F.col("rows_kept") > 0, F.col("file_path"))).alias("first_file"),
+        F.min(F.when(F.col("has_records"), F.col("file_path"))).alias("first_file"),
     )
     # Every file starts with exactly one column, and a category has only a header's worth of rows here.
     category = Window.partitionBy("categoria")

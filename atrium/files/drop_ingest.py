@@ -81,7 +81,7 @@ def read_due_files(
 def manifest_rows(parsed: DataFrame, run_at: datetime) -> DataFrame:
     """What the manifest notes about parsed files. A readable file is a success even without records."""
     readable = F.col("fault").isNull()
-    tries = parsed.withColumns(
+    tries = drop_files.whole_files(parsed).withColumns(
         {
             "last_modified": F.col("modified_at"),
             "rows_read": F.when(readable, F.col("rows_kept")).otherwise(0),

@@ -10,16 +10,17 @@ from collections.abc import Callable, Collection
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from atrium.functions.text import null_if_token, snake_case
 from atrium.functions.times import moment, parse_time
 from atrium.operators.frames import union_all, use_all_cores, with_costly_columns
-from atrium.runs import RunReport, failures, reported, run_isolated
+from atrium.operators.joins import lookup
+from atrium.runs import RunReport, failures, reported, run_isolated, successes
 from atrium.scratch import materialize
 from atrium.sinks.warehouse import Table, Transaction, Warehouse
-from atrium.sources.csv_text import explode_records, field_named, fields, with_records
+from atrium.sources.csv_text import explode_records, field_named, fields, in_blocks, per_file, with_records
 from atrium.sources.encoding import with_text
 from atrium.sources.uploads import MAX_FILE_BYTES, is_csv, is_visible_csv, newest, seen_at, with_content
 
@@ -58,68 +59,77 @@ def list_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def check_uploads(uploads: DataFrame) -> DataFrame:
-    """The verdict on every CSV upload of a known stream; see :func:`with_verdict`."""
+    """The :func:`verdicts` on all CSV uploads of the known streams."""
     files = list_uploads(uploads).where(is_csv() & F.col("stream").isin(*STREAMS))
-    return with_verdict(use_all_cores(files, "upload_id"))
+    return verdicts(parse(use_all_cores(files, "upload_id")))
 
 
-def with_verdict(files: DataFrame) -> DataFrame:
-    """Parse list files and name each one's first fault, or ``ok``.
-
-    The faults, in order: ``undecodable``, ``unclosed_quote``, ``empty``, ``bad_header`` (an unknown or
-    repeated column), ``bad_width`` and ``bad_value``. The last two come with ``first_bad_record``.
-    """
-    parsed = with_records(with_text(files), F.col("text")).drop("text")
-    named = with_costly_columns(parsed, columns=F.transform("header", snake_case))
+def parse(files: DataFrame, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
+    """List files as blocks of records, with the ``file_fault``, if any, and each block's first bad records."""
+    fits = F.col("size_bytes") <= max_bytes
+    decoded = with_text(files.withColumn("file_bytes", F.when(fits, F.col("file_bytes"))))
     columns = F.col("columns")
     allowed = F.coalesce(
         *(F.when(F.col("stream") == stream, F.lit(list(names))) for stream, names in STREAM_COLUMNS.items())
     )
-    time_place = F.array_position(columns, TIME_COLUMN).cast("int")
-
-    def has_bad_time(record: Column) -> Column:
-        value = null_if_token(F.get(fields(record), time_place - 1))
-        return F.exists(F.array(value), lambda text: text.isNotNull() & parse_time(text).isNull())
-
-    faults = F.struct(
-        _first_record(lambda record: F.size(fields(record)) != F.size(columns)).alias("width"),
-        F.when(time_place > 0, _first_record(has_bad_time)).alias("value"),
-    )
-    verdict = (
-        F.when(F.col("records").isNull(), "undecodable")
+    file_fault = (
+        F.when(~fits, "too_large")
+        .when(F.col("records").isNull(), "undecodable")
         .when(F.col("unclosed_quote"), "unclosed_quote")
         .when(F.size("records") == 0, "empty")
         .when(F.size(F.array_intersect(columns, allowed)) < F.size(columns), "bad_header")
-        .when(F.col("faults.width").isNotNull(), "bad_width")
-        .when(F.col("faults.value").isNotNull(), "bad_value")
-        .otherwise("ok")
     )
-    in_a_record = F.col("verdict").isin("bad_width", "bad_value")
-    return (
-        with_costly_columns(named, faults=faults)
-        .withColumn("verdict", verdict)
-        .withColumn("n_records", F.when(~F.col("unclosed_quote"), F.size("records").cast("bigint")))
-        .withColumn("first_bad_record", F.when(in_a_record, F.coalesce("faults.width", "faults.value")))
-        .drop("faults")
+    split = with_records(decoded, F.col("text"))
+    described = with_costly_columns(split, columns=F.transform("header", snake_case), file_fault=file_fault)
+    counted = described.withColumn("n_records", F.when(~F.col("unclosed_quote"), F.size("records").cast("bigint")))
+
+    time_place = F.array_position(columns, TIME_COLUMN).cast("int")
+
+    def has_bad_time(record: Column) -> Column:
+        value = F.slice(fields(record), time_place, 1)
+        return F.exists(value, lambda text: null_if_token(text).isNotNull() & parse_time(text).isNull())
+
+    return in_blocks(counted.drop("text", "header", "unclosed_quote")).withColumns(
+        {
+            "first_bad_width": _first_record(lambda record: F.size(fields(record)) != F.size(columns)),
+            "first_bad_value": F.when(time_place > 0, _first_record(has_bad_time)),
+        }
     )
 
 
 def _first_record(is_faulty: Callable[[Column], Column]) -> Column:
-    numbers = F.transform("records", lambda record, place: F.when(is_faulty(record), place + 1))
-    return F.array_min(numbers).cast("bigint")
+    places = F.transform("records", lambda record, place: F.when(is_faulty(record), place))
+    return F.when(F.col("file_fault").isNull(), F.col("rows_before").cast("bigint") + F.array_min(places) + 1)
+
+
+def verdicts(parsed: DataFrame) -> DataFrame:
+    """One row per parsed file, with its first fault or ``ok`` as ``verdict``, and the ``status`` of loading it.
+
+    The faults, in order: ``too_large``, ``undecodable``, ``unclosed_quote``, ``empty``, ``bad_header`` (an
+    unknown or repeated column), ``bad_width`` and ``bad_value``. The last two have a ``first_bad_record``.
+    """
+    files = per_file(parsed, first_bad_width=F.min("first_bad_width"), first_bad_value=F.min("first_bad_value"))
+    verdict = F.coalesce(
+        "file_fault",
+        F.when(F.col("first_bad_width").isNotNull(), "bad_width"),
+        F.when(F.col("first_bad_value").isNotNull(), "bad_value"),
+        F.lit("ok"),
+    )
+    return files.withColumns(
+        {
+            "verdict": verdict,
+            "first_bad_record": F.coalesce("first_bad_width", "first_bad_value"),
+            "status": F.when(verdict == "ok", "success").when(verdict == "empty", "empty").otherwise("failed"),
+        }
+    )
 
 
-def chosen_snapshots(
+def newest_snapshots(
     uploads: DataFrame, run_at: datetime, streams: Collection[str] = STREAMS, max_bytes: int = MAX_FILE_BYTES
 ) -> DataFrame:
-    """Each folder's newest visible CSV file at the run time, parsed, with the ``status`` of loading it."""
+    """Each folder's newest visible CSV file at the run time, parsed."""
     visible = list_uploads(seen_at(uploads, run_at)).where(is_visible_csv() & F.col("stream").isin(*streams))
-    fits = F.col("size_bytes") <= max_bytes
-    chosen = with_content(newest(visible, per=("account", "stream")), visible)
-    checked = with_verdict(chosen.withColumn("file_bytes", F.when(fits, F.col("file_bytes"))))
-    verdict = F.when(fits, F.col("verdict")).otherwise("too_large")
-    status = F.when(verdict == "ok", "success").when(verdict == "empty", "empty").otherwise("failed")
-    return checked.withColumns({"verdict": verdict, "status": status})
+    return parse(with_content(newest(visible, per=("account", "stream")), visible), max_bytes)
 
 
 def folder_summary(
@@ -150,36 +160,43 @@ def sync_lists(
     """Replace the rows of every folder whose newest snapshot is sound; report on all folders."""
     if unknown := set(streams) - set(STREAMS):
         raise ValueError(f"unknown streams {sorted(unknown)}; the streams are {', '.join(STREAMS)}")
-    snapshots = materialize(chosen_snapshots(uploads, run_at, streams, max_bytes), "snapshots", "stream")
+    blocks = materialize(newest_snapshots(uploads, run_at, streams, max_bytes), "snapshots", "stream")
+    found = Observation()
+    counts = (F.count_if(F.col("status") == kind).alias(f"folders_{kind}") for kind in ("success", "empty", "failed"))
+    size = F.zeroifnull(F.sum(F.when(F.col("status") == "success", F.col("size_bytes")))).alias("bytes_processed")
+    snapshots = materialize(verdicts(blocks).observe(found, *counts, size), "verdicts")
     with warehouse.transaction() as transaction:
-        loads = {stream: partial(_replace_folders, transaction, snapshots, stream, run_at) for stream in streams}
-        failed = failures(run_isolated(warehouse.spark, loads))
+        loads = {
+            stream: partial(_replace_folders, transaction, stream, blocks, snapshots, run_at) for stream in streams
+        }
+        outcomes = run_isolated(warehouse.spark, loads)
 
+    failed = failures(outcomes)
     status = F.when(F.col("stream").isin(*failed), "failed").otherwise(F.col("status"))
-    outcome = snapshots.withColumn("status", status)
-    loaded = F.col("status") == "success"
-    figures = outcome.agg(
-        F.count_if(loaded).alias("folders_loaded"),
-        F.count_if(F.col("status") == "failed").alias("folders_failed"),
-        F.zeroifnull(F.sum(F.when(loaded, F.col("n_records")))).alias("rows_loaded"),
-        F.zeroifnull(F.sum(F.when(loaded, F.col("size_bytes")))).alias("bytes_processed"),
-    ).first()
-    summary = folder_summary(outcome, uploads, run_at, streams)
-    return reported("mailing lists", RunReport(figures.asDict(), failed, summary))
+    summary = folder_summary(snapshots.withColumn("status", status), uploads, run_at, streams)
+    figures = {**found.get, "rows_loaded": sum(successes(outcomes).values())}
+    return reported("mailing lists", RunReport(figures, failed, summary))
+
 
+def _replace_folders(
+    transaction: Transaction, stream: str, blocks: DataFrame, snapshots: DataFrame, run_at: datetime
+) -> int:
+    """Put a stream's sound snapshots in the place of their accounts' rows; returns the rows loaded."""
 
-def _replace_folders(transaction: Transaction, snapshots: DataFrame, stream: str, run_at: datetime) -> None:
     def value(name: str) -> Column:
         text = null_if_token(field_named(name))
         return (parse_time(text) if name == TIME_COLUMN else text).alias(name)
 
-    table = list_table(stream)
-    sound = snapshots.where((F.col("stream") == stream) & (F.col("status") == "success"))
+    table, in_stream = list_table(stream), F.col("stream") == stream
+    accounts = snapshots.where(in_stream & (F.col("status") == "success")).select("account")
+    sound = lookup(blocks.where(in_stream), accounts, ["account"], spread_by=["rows_before"], how="inner")
     fresh = explode_records(sound, "account", "file_path", "columns").select(
         "account", "row_no", "file_path", *map(value, STREAM_COLUMNS[stream]), moment(run_at).alias("loaded_at")
     )
-    untouched = transaction.read(table).join(sound.select("account"), "account", "left_anti")
-    transaction.replace(table, untouched.unionByName(fresh))
+    is_replaced = accounts.withColumn("is_replaced", F.lit(True))
+    untouched = lookup(transaction.read(table), is_replaced, ["account"], ["row_no"]).where(F.isnull("is_replaced"))
+    rows = union_all([untouched, fresh.withColumn("is_fresh", F.lit(True))])
+    return transaction.replace(table, rows, loaded=F.count("is_fresh"))["loaded"]
 
 
 def all_list_rows(warehouse: Warehouse) -> DataFrame:

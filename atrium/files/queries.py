@@ -42,7 +42,7 @@ def marketing_list_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def marketing_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status, rows and bytes of every account and stream in today's sync."""
     uploads = uploads_in_table(spark, data_dir)
-    snapshots = mailing_lists.chosen_snapshots(uploads, LIST_RUN)
+    snapshots = mailing_lists.verdicts(mailing_lists.newest_snapshots(uploads, LIST_RUN))
     return mailing_lists.folder_summary(snapshots, uploads, LIST_RUN).drop("verdict")
 
 

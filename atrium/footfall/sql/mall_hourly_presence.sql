@@ -11,6 +11,7 @@ WITH RECURSIVE hours AS (
     SELECT *, greatest(nr_entrada - nr_saida, 0) AS people_inside FROM hours WHERE nth = 1
     UNION ALL
     SELECT h.*, greatest(people_inside + h.nr_entrada - h.nr_saida, 0)
-    FROM presence p JOIN hours h ON h.ds_sigla = p.ds_sigla AND h.hour_start::DATE = p.hour_start::DATE AND h.nth = p.nth + 1
+    FROM presence p JOIN hours h ON h.ds_sigla = p.ds_sigla AND h.hour_start::DATE = p.hour_start::DATE
+        AND h.nth = p.nth + 1
 )
 SELECT * EXCLUDE (nth) FROM presence

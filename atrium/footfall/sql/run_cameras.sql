@@ -5,7 +5,8 @@ WITH units AS (
     SELECT * FROM ${directory_documents}
     QUALIFY row_number() OVER (PARTITION BY endpoint, run_at, object_id ORDER BY response_id DESC) = 1
 ), cameras AS (
-    SELECT run_at, object_id AS id_unit, unnest(doc ->> '$.videos[*].id') AS id_camera FROM answers WHERE endpoint = 'unit'
+    SELECT run_at, object_id AS id_unit, unnest(doc ->> '$.videos[*].id') AS id_camera FROM answers
+    WHERE endpoint = 'unit'
 ), names AS (
     SELECT run_at, object_id AS id_camera, nullif(trim(doc ->> 'name', ' '), '') AS ds_camera
     FROM answers WHERE endpoint = 'video'

@@ -131,7 +131,9 @@ class FetchRun:
         """Ask about every pending, well-formed plate. The requests have it as ``display_plate`` too."""
         plate = F.col("object_id")
         plates = _requests(plate_queue.where(is_pending()), clean_plate(F.col("ds_placa")))
-        return self.land("registry", plates.where(is_valid_plate(plate)).withColumn("display_plate", display_plate(plate)))
+        return self.land(
+            "registry", plates.where(is_valid_plate(plate)).withColumn("display_plate", display_plate(plate))
+        )
 
     def prices(self, catalog: DataFrame) -> dict[str, int]:
         """Ask for the current price list of every brand in the catalogue."""

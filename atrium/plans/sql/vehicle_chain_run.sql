@@ -9,13 +9,15 @@ WITH queue AS (
 ), plates AS (
     SELECT q.ds_placa, upper(trim(ds_marca, ' ')) AS ds_marca, upper(trim(ds_modelo, ' ')) AS ds_modelo,
            nr_ano_fabricacao, CASE WHEN outcome = 'S' THEN nr_ano_modelo END AS nr_ano_modelo,
-           CASE WHEN NOT is_pending THEN ds_status WHEN NOT is_valid THEN 'I' ELSE coalesce(outcome, 'E') END AS plate_status
+           CASE WHEN NOT is_pending THEN ds_status WHEN NOT is_valid THEN 'I'
+               ELSE coalesce(outcome, 'E') END AS plate_status
     FROM queue q LEFT JOIN answers a ON a.ds_placa = CASE WHEN is_pending AND is_valid THEN asked END
 ), prices AS (
     -- The pricing statement sees only the answers that the chain has used.
     WITH plate_lookups AS (
         SELECT * FROM main.plate_lookups
-        WHERE lookup_id IN (SELECT lookup_id FROM answers JOIN queue ON answers.ds_placa = asked AND is_pending AND is_valid)
+        WHERE lookup_id IN (SELECT lookup_id FROM answers JOIN queue ON answers.ds_placa = asked AND is_pending
+            AND is_valid)
     )
     SELECT * FROM ${vehicle_price_cycle}
 )

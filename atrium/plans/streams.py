@@ -32,4 +32,6 @@ STREAMS = {
 def open_stream(name: str, warehouse: Warehouse, data_dir: str, files_per_batch: int | None = None) -> StreamJob:
     """The named stream over its raw table. It sees stored tables as they are now, until it is restarted."""
     build, raw_table, stored_tables = STREAMS[name]
-    return build(stream_table(warehouse.spark, data_dir, raw_table, files_per_batch), *map(warehouse.read, stored_tables))
+    return build(
+        stream_table(warehouse.spark, data_dir, raw_table, files_per_batch), *map(warehouse.read, stored_tables)
+    )

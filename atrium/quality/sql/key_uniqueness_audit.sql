@@ -9,7 +9,8 @@ WITH keyed AS (
 ), counted AS (
     SELECT table_name, list_count(parts) = len(parts) AS is_whole, count(*) AS n FROM keyed GROUP BY table_name, parts
 )
-SELECT table_name, coalesce(sum(n), 0)::BIGINT AS n_rows, coalesce(sum(n) FILTER (NOT is_whole), 0)::BIGINT AS null_key_rows,
+SELECT table_name, coalesce(sum(n), 0)::BIGINT AS n_rows,
+       coalesce(sum(n) FILTER (NOT is_whole), 0)::BIGINT AS null_key_rows,
        count(*) FILTER (is_whole) AS n_keys, count(*) FILTER (is_whole AND n > 1) AS repeated_keys,
        coalesce(max(n) FILTER (is_whole), 0) AS max_rows_per_key, null_key_rows + repeated_keys = 0 AS passed
 FROM (

@@ -24,8 +24,10 @@ from pyspark.sql.types import StructType
 from atrium.filesystem import Folder
 from atrium.operators.frames import as_struct_type, conform, empty_frame
 from atrium.operators.merge import ACTION, merge
+from atrium.quality.keys import key_audits
 from atrium.quality.names import require_identifier
 from atrium.scratch import materialize, scratch_path, scratch_scope
+from atrium.sources.sql import query_frames
 
 _PARTITION = "_partition"
 _UNPARTITIONED = ""
@@ -43,7 +45,7 @@ class Table:
     """The declaration of a stored table; it exists, empty, until something is written to it.
 
     ``partition_by`` is a SQL expression that gives a date or a plain word. Keyed writes read and
-    rewrite only the partitions that incoming rows fall into, so for them a key must never change its.
+    rewrite only the partitions that incoming rows fall into, so a key must always fall into the same.
     """
 
     name: str
@@ -83,6 +85,12 @@ class Warehouse:
         """The rows as last committed; see :meth:`Transaction.read`."""
         return Transaction(self).read(table, partitions)
 
+    def query(self, sql: str, **parameters: Any) -> DataFrame:
+        """Run a SQL query with ``:name`` parameters over one version of the stored tables."""
+        version = Transaction(self)
+        mentioned = {name: version.read(name) for name in self.table_names() if name in sql.lower()}
+        return query_frames(self.spark, sql, mentioned, parameters)
+
     @contextmanager
     def transaction(self, completes: tuple[str, object] | None = None) -> Iterator[Transaction]:
         """Publish the writes of a block when it ends without an error.
@@ -101,6 +109,11 @@ class Warehouse:
     def table_names(self) -> list[str]:
         return sorted(self.last_commit()["tables"])
 
+    def audit_keys(self) -> DataFrame:
+        """Whether every stored table that declares a key keeps it unique."""
+        keys = {name: entry["key"] for name, entry in self.last_commit()["tables"].items()}
+        return key_audits({name: (self.read(name), key) for name, key in keys.items() if key})
+
     def unused_folders(self) -> list[str]:
         """The data folders that the last commit doesn't name. While no job runs, they are safe to remove."""
         unused = []
@@ -164,7 +177,8 @@ class Transaction:
         schema = StructType([*old, *(field for field in table.schema if field.name not in old.names)])
         for value, folder in written.items():
             folders[value] = [*folders.get(value, []), folder]
-        self._changes["tables"][table.name] = {"schema": schema.jsonValue(), "partitions": folders}
+        entry = {"schema": schema.jsonValue(), "key": list(table.key), "partitions": folders}
+        self._changes["tables"][table.name] = entry
         return measured
 
     def append(self, table: Table, rows: DataFrame, **figures: Column) -> Figures:

@@ -2,7 +2,8 @@
 
 ``spark.read.csv`` applies one header and one encoding to all files, cannot number a file's records
 and cannot tell a short record from empty fields. Delivered files differ from one another in all of
-these, so each is split on its own, thousands of them side by side in one job.
+these, so each is cut into records on its own, thousands of them side by side in one job. The records
+then travel in blocks, so that the work on their fields is shared even if one file holds most of them.
 
 Commas separate fields and LF or CRLF ends a record; empty lines are not records. A field that starts
 with a quote runs to its closing quote and may hold commas, line breaks and doubled quotes; text after
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 from atrium.functions.text import matches
 from atrium.operators.frames import with_costly_columns
 
+RECORDS_PER_BLOCK = 10_000
+BLOCK_COLUMNS = ("rows_before", "records")
+
 # All repetition is possessive: matching never backtracks and needs no stack, however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -41,17 +45,35 @@ def with_records(files: DataFrame, text: Column) -> DataFrame:
     return with_costly_columns(files, _lines=found).withColumns(parts).drop("_lines")
 
 
+def in_blocks(files: DataFrame) -> DataFrame:
+    """Cut each file's ``records`` into blocks, with the number of ``rows_before`` each, and deal them out.
+
+    Every file has at least one block, and all its other columns are repeated on each.
+    """
+    last_place = F.greatest(F.array_size("records") - 1, F.lit(0))
+    starts = F.sequence(F.lit(0), last_place, F.lit(RECORDS_PER_BLOCK))
+    blocks = F.transform(starts, lambda start: F.struct(start, F.slice("records", start + 1, RECORDS_PER_BLOCK)))
+    others = [name for name in files.columns if name != "records"]
+    return files.select(*others, F.inline(blocks).alias(*BLOCK_COLUMNS)).repartition("upload_id", "rows_before")
+
+
+def per_file(blocks: DataFrame, **totals: Column) -> DataFrame:
+    """One row per file again, without its content; ``totals`` take the place of the blocks' own figures."""
+    about_file = [name for name in blocks.columns if name not in (*BLOCK_COLUMNS, "columns", *totals)]
+    return blocks.groupBy(*about_file).agg(*(total.alias(name) for name, total in totals.items()))
+
+
 def fields(record: Column) -> Column:
     """A record's fields, unquoted and untrimmed."""
     as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(record.contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(record, ","))
 
 
-def explode_records(files: DataFrame, *keep: str) -> DataFrame:
-    """One row per data record, with the ``keep`` columns, its ``row_no`` from 1 and its ``fields``."""
-    numbered = files.select(*keep, F.posexplode("records").alias("place", "record"))
-    split = with_costly_columns(numbered, fields=fields(F.col("record")))
-    return split.withColumn("row_no", F.col("place").cast("bigint") + 1).drop("place")
+def explode_records(blocks: DataFrame, *keep: str) -> DataFrame:
+    """One row per ``record``, with the ``keep`` columns, its ``row_no`` in the file from 1 and its ``fields``."""
+    placed = blocks.select(*keep, "rows_before", F.posexplode("records").alias("place", "record"))
+    row_no = (F.col("rows_before").cast("bigint") + F.col("place") + 1).alias("row_no")
+    return with_costly_columns(placed.select(*keep, row_no, "record"), fields=fields(F.col("record")))
 
 
 def field_named(name: str) -> Column:

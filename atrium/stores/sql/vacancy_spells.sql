@@ -8,7 +8,8 @@ SELECT id_shopping, id_luc, strftime(held_in + INTERVAL 1 MONTH, '%Y%m') AS firs
        strftime(held_again - INTERVAL 1 MONTH, '%Y%m') AS last_period,
        (datediff('month', held_in, held_again) - 1)::INT AS n_months, contract AS previous_contract, next_contract
 FROM (
-    SELECT *, lead(held_in, 1, TIMESTAMP '2025-11-01') OVER unit AS held_again, lead(contract) OVER unit AS next_contract
+    SELECT *, lead(held_in, 1, TIMESTAMP '2025-11-01') OVER unit AS held_again,
+           lead(contract) OVER unit AS next_contract
     FROM held
     WINDOW unit AS (PARTITION BY id_shopping, id_luc ORDER BY held_in)
 )

@@ -1,7 +1,4 @@
-"""Editable SQL reports over the store tables.
-
-Values reach a statement only through Spark's parameter markers, never through its text.
-"""
+"""Editable SQL reports over the store tables."""
 
 from __future__ import annotations
 
@@ -11,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from atrium.quality.names import require_identifier
+from atrium.sources.sql import query_frames
 from atrium.stores.estate import Estate
 
 LEDGER_SUMMARY_REPORT = """
@@ -47,13 +45,8 @@ def run_report(
 
     The query sees the tables under their names, already limited to those malls, whose codes are also
     the parameter ``:malls``. ``tables`` are parameters that name a table, for ``IDENTIFIER(:name)``.
-    The text runs as a subquery, so it cannot be a statement that changes anything.
     """
     names = {marker: require_identifier(name) for marker, name in (tables or {}).items()}
     codes = estate.listed_codes(mall_codes)
-    frames = estate.only(codes).by_name()
-    visible = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in frames)
-    query = sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    return estate.malls.sparkSession.sql(
-        f"WITH {visible} SELECT * FROM (\n{query}\n)", {**(parameters or {}), **names, "malls": codes}, **frames
-    )
+    values = {**(parameters or {}), **names, "malls": codes}
+    return query_frames(estate.malls.sparkSession, sql, estate.only(codes).by_name(), values)

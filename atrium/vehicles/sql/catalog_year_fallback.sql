@@ -1,5 +1,6 @@
 WITH vehicles AS ${distinct_vehicles}, candidates AS (
-    SELECT *, row_number() OVER (PARTITION BY ds_marca, ds_modelo ORDER BY model_pos DESC, model_code DESC) = 1 AS is_chosen
+    SELECT *, row_number() OVER (PARTITION BY ds_marca, ds_modelo ORDER BY model_pos DESC, model_code DESC) = 1
+           AS is_chosen
     FROM ${catalog_candidates}
 ), entries AS ${catalog_entries}, fits AS (
     SELECT ds_marca, ds_modelo, nr_ano_modelo, model_code, entry_no, year_code, is_chosen

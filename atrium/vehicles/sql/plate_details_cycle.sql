@@ -3,7 +3,8 @@ WITH answers AS (
     QUALIFY row_number() OVER (PARTITION BY ds_placa ORDER BY fetched_at DESC, lookup_id DESC) = 1
 )
 SELECT q.ds_placa,
-       CASE WHEN NOT is_pending THEN ds_status WHEN NOT is_valid THEN 'I' ELSE coalesce(a.outcome, 'E') END AS ds_status,
+       CASE WHEN NOT is_pending THEN ds_status WHEN NOT is_valid THEN 'I'
+           ELSE coalesce(a.outcome, 'E') END AS ds_status,
        CASE WHEN is_pending AND NOT is_valid THEN 'INVALID_PLATE_FORMAT'
             WHEN a.outcome = 'I' THEN a.reason ELSE ds_motivo_erro END AS ds_motivo_erro,
        nr_tentativas + is_pending::INT AS nr_tentativas,

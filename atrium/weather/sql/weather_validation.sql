@@ -1,5 +1,6 @@
 WITH docs AS (
-    SELECT *, CASE WHEN json_valid(body_json) THEN body_json END::JSON AS doc FROM api_responses WHERE endpoint = 'weather'
+    SELECT *, CASE WHEN json_valid(body_json) THEN body_json END::JSON AS doc FROM api_responses
+    WHERE endpoint = 'weather'
 ), days AS (
     SELECT response_id, unnest(doc -> '$.results.forecast[*]') AS part FROM docs
 ), required AS (

@@ -83,7 +83,22 @@ class AwkwardData:
             odd = (None, "****", "2020.0", " 2019 ", "1899", "2101", "02020", "2019/2020", "9" * 30, "2020\n", "+2020")
             return self.mostly(self.any("2018", "2019", "2020"), *odd, odds=0.2)
 
-        models = ("sol", " SOL ", "SOL  1.0", "SOL\tGT", "SOL ZZ", "S", "O 1", "LUA|X", "LUA", "%", "\t", "", None, "ÉL")
+        models = (
+            "sol",
+            " SOL ",
+            "SOL  1.0",
+            "SOL\tGT",
+            "SOL ZZ",
+            "S",
+            "O 1",
+            "LUA|X",
+            "LUA",
+            "%",
+            "\t",
+            "",
+            None,
+            "ÉL",
+        )
         for lookup_id in range(500):
             yield {
                 "lookup_id": lookup_id,
@@ -95,7 +110,9 @@ class AwkwardData:
                 "modelo": self.any(*models),
                 "ano_fabricacao": year(),
                 "ano_modelo": year(),
-                "cor": self.any(None, "", " ", " azul ", 'a"b|c\\', "x\ny", "x\r\ny", "\r", '"', '""', "007", "\tç\t", "#"),
+                "cor": self.any(
+                    None, "", " ", " azul ", 'a"b|c\\', "x\ny", "x\r\ny", "\r", '"', '""', "007", "\tç\t", "#"
+                ),
             }
 
     def price_catalog(self):
@@ -160,8 +177,13 @@ class AwkwardData:
             written = f"{run_at + timedelta(days=self.mostly(ahead, 0, -1)):%d/%m/%Y}"
             texts = ("date", "weekday", "wind_speedy", "sunrise", "sunset", "moon_phase", "description", "condition")
             fields = {name: self.any("", "céu:", 'a": "b', "~5", "\\", "{}") for name in texts}
-            fields |= {n: self.random.randrange(40) for n in ("max", "min", "humidity", "cloudiness", "rain_probability")}
-            fields |= {"rain": self.any(0, 0.25, 12.5), "full_date": self.mostly(written, "31/11/2025", "1/1/2025", odds=0.03)}
+            fields |= {
+                n: self.random.randrange(40) for n in ("max", "min", "humidity", "cloudiness", "rain_probability")
+            }
+            fields |= {
+                "rain": self.any(0, 0.25, 12.5),
+                "full_date": self.mostly(written, "31/11/2025", "1/1/2025", odds=0.03),
+            }
             return self.mostly(spoiled(fields), None, 5, "", [fields], json.dumps(fields), odds=0.03)
 
         results = {
@@ -171,7 +193,10 @@ class AwkwardData:
             "latitude": self.any(-21.5, "-21.50", None),
             "forecast": [day(ahead) for ahead in range(self.any(0, 1, 2, 3, 3))],
         }
-        return {"valid_key": self.mostly(True, False, "true", 1, None), "results": self.mostly(spoiled(results), [], None, "")}
+        return {
+            "valid_key": self.mostly(True, False, "true", 1, None),
+            "results": self.mostly(spoiled(results), [], None, ""),
+        }
 
     def api_responses(self):
         units, cameras = ("u1", "u2", "u3", "u4", "u5", "", None), ("c1", "c2", "c3", "c4", "", None)
@@ -202,9 +227,21 @@ class AwkwardData:
         def item(run_at: datetime):
             time = run_at - timedelta(days=self.any(0, 1, 1, 2, 4, 5)) + timedelta(hours=self.any(2, 3, 7, 7.5, 15))
             text = time.isoformat() + self.any(".000Z", "Z", "", ".999999999Z")
-            faults = (None, "", "ontem", "2025-11-31T10:00:00Z", "2025-10-05T24:00:00", text + "\n", text.replace("T", " "))
+            faults = (
+                None,
+                "",
+                "ontem",
+                "2025-11-31T10:00:00Z",
+                "2025-10-05T24:00:00",
+                text + "\n",
+                text.replace("T", " "),
+            )
             totals = [self.mostly({"total": self.any(0, 5, 5, 9, -2, 2**31 - 1)}, None, {"total": None}) for _ in "io"]
-            return self.mostly({"created_at": self.mostly(text, *faults), "direction_in": totals[0], "direction_out": totals[1]}, None, odds=0.02)
+            return self.mostly(
+                {"created_at": self.mostly(text, *faults), "direction_in": totals[0], "direction_out": totals[1]},
+                None,
+                odds=0.02,
+            )
 
         for page_id in range(110):
             run_at = datetime(2025, 10, self.any(4, 5, 6, 9, 20, 28))
@@ -264,7 +301,9 @@ class AwkwardData:
                 timed = f"{category}_2025_{day}_00_00_00_2025_{day}_{self.any('05_59_59', '06_00_00')}.csv"
                 name = self.mostly(timed, "x.csv", ".csv", "p_q_r.csv.csv", "a_b_2025_11_01.csv", "x.json", odds=0.2)
                 path = self.mostly(f"drop/site {self.random.randrange(3)}/{name}", name, odds=0.03)
-                content = self._csv(receipts, 0.15).encode(self.mostly("utf-8", "utf-8-sig", "utf-16", "iso-8859-1", odds=0.3))
+                content = self._csv(receipts, 0.15).encode(
+                    self.mostly("utf-8", "utf-8-sig", "utf-16", "iso-8859-1", odds=0.3)
+                )
             yield {
                 "upload_id": upload_id,
                 "file_path": path,
@@ -303,7 +342,11 @@ class AwkwardData:
     def _store(self) -> dict:
         unit = self.random.randrange(48)
         contract = self.mostly(unit // 2, unit // 2 + 1, odds=0.15)
-        return {"id_shopping": self.any(*MALLS), "id_contrato": f"C{contract}", "id_luc": self.mostly(f"L{unit}", "L?", odds=0.01)}
+        return {
+            "id_shopping": self.any(*MALLS),
+            "id_contrato": f"C{contract}",
+            "id_luc": self.mostly(f"L{unit}", "L?", odds=0.01),
+        }
 
     def store_occupancy(self):
         for _ in range(1300):
@@ -326,7 +369,9 @@ class AwkwardData:
                 **self.mostly({}, {"id_luc": None}, {"id_contrato": None}),
                 "entry_kind": self.mostly(self.any("venda", "faturamento"), "VENDA"),
                 "dt_competencia": self.mostly(self.any(*PERIODS), *BAD_PERIODS, None, None, odds=0.3),
-                "dt_movimento": self.mostly(date.fromisoformat(self.any(*days)), None, date(2025, 1, 10), date(2025, 1, 11)),
+                "dt_movimento": self.mostly(
+                    date.fromisoformat(self.any(*days)), None, date(2025, 1, 10), date(2025, 1, 11)
+                ),
                 "id_conta": self.any(*accounts),
                 "vl_valor": self.any(None, *map(Decimal, ("0", "0.01", "-0.05", "100", "100", "1234.55", "-300"))),
             }

@@ -342,5 +342,12 @@ def stream_file_ingest(uploads):
         if path not in manifest or manifest[path][2] == "failed":
             status = "success" if _read(upload) else "failed"
             failed[path] += status == "failed"
-            manifest[path] = (path, _name_parts(path)[1], status, upload["upload_id"], _n_kept(upload) or 0, failed[path])
+            manifest[path] = (
+                path,
+                _name_parts(path)[1],
+                status,
+                upload["upload_id"],
+                _n_kept(upload) or 0,
+                failed[path],
+            )
     return manifest.values()

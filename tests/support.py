@@ -49,7 +49,13 @@ def weather_response(response_id: int, run_at: datetime, n_days: int) -> dict:
     """A valid answer about city 1."""
     day = dict.fromkeys(DAY_FIELDS, "1") | {"full_date": f"{run_at:%d/%m/%Y}"}
     body = {"valid_key": True, "results": {"city": "Vila", "temp": 20, "humidity": 50, "forecast": [day] * n_days}}
-    return {"response_id": response_id, "endpoint": "weather", "run_at": run_at, "id_cidade": 1, "body_json": json.dumps(body)}
+    return {
+        "response_id": response_id,
+        "endpoint": "weather",
+        "run_at": run_at,
+        "id_cidade": 1,
+        "body_json": json.dumps(body),
+    }
 
 
 def records_of(data_dir: str, name: str) -> list[dict]:
@@ -72,6 +78,12 @@ def evaluate(spark: SparkSession, function, values: Iterable, kind: str = "strin
     return [row["result"] for row in dicts(rows.orderBy("place").select(result.alias("result")))]
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task has."""
+    sizes = [part["count"] for part in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

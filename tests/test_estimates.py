@@ -88,7 +88,9 @@ def test_the_footfall_forecast_beats_the_mean(spark, medium_dir):
               FROM ({check_sql("people_flow_upsert")}) GROUP BY 1, 2)
         WINDOW camera AS (PARTITION BY id_camera)
         QUALIFY known IS NULL AND count(known) OVER camera >= 14"""
-    assert_same_rows(days.drop("predicted_entrada"), (tuple(row.values()) for row in run_sql(medium_dir, exact).to_pylist()))
+    assert_same_rows(
+        days.drop("predicted_entrada"), (tuple(row.values()) for row in run_sql(medium_dir, exact).to_pylist())
+    )
     actual, baseline, predicted = np.array(tuples(days, "actual_entrada", "baseline", "predicted_entrada")).T
     assert len(actual) >= 50 and predicted.min() >= 0
     assert abs(predicted - actual).sum() <= 0.75 * abs(baseline - actual).sum()

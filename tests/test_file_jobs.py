@@ -39,12 +39,13 @@ def test_a_damaged_snapshot_leaves_the_old_rows_and_stops_no_other_folder(spark,
 
     stored = tuples(warehouse.read(UNSUBSCRIBES), "account", "subscriber_id", "date_unsubscribed", "loaded_at")
     assert stored == [("a", "é", None, MONDAY), ("b", "3", None, TUESDAY)]
-    assert tuples(report.breakdown, "account", "status", "verdict", "rows_loaded") == [
-        ("a", "failed", "bad_width", 0),
-        ("b", "success", "ok", 1),
-        ("c", "failed", "too_large", 0),
+    assert tuples(report.breakdown, "account", "status", "verdict", "rows_loaded", "bytes_processed") == [
+        ("a", "failed", "bad_width", 0, 0),
+        ("b", "success", "ok", 1, 37),
+        ("c", "failed", "too_large", 0, 0),
     ]
-    assert report.figures == {"folders_loaded": 1, "folders_failed": 2, "rows_loaded": 1, "bytes_processed": 37}
+    folders = {"folders_success": 1, "folders_empty": 0, "folders_failed": 2}
+    assert report.figures == {**folders, "rows_loaded": 1, "bytes_processed": 37}
 
 
 def test_unknown_streams_are_refused(spark, warehouse):
@@ -95,15 +96,19 @@ def test_a_category_that_cannot_be_written_is_retried_alone(spark, warehouse):
     with fail_writes_to("drop_bad"):
         report = drop_ingest.ingest_drops(warehouse, delivered, MONDAY)
     assert list(report.failures) == ["drop_bad"]
-    assert tuples(report.breakdown, "categoria", "files_failed", "rows_loaded") == [(None, 1, 1), ("bad", 1, 0), ("good", 0, 1)]
+    assert tuples(report.breakdown, "categoria", "files_failed", "rows_loaded") == [
+        (None, 1, 1),
+        ("bad", 1, 0),
+        ("good", 0, 1),
+    ]
     drop_ingest.ingest_drops(warehouse, delivered, TUESDAY)
     assert [warehouse.read(name).count() for name in ("drop_bad", "drop_good")] == [1, 1]
 
 
 def test_each_category_table_holds_the_rows_that_the_manifest_claims(spark, warehouse, awkward_dir):
     drop_ingest.ingest_drops(warehouse, uploads_in_table(spark, awkward_dir), TUESDAY)
-    claimed = warehouse.read(drop_ingest.MANIFEST).groupBy("categoria").agg(F.sum("rows_read").alias("n")).where("n > 0")
-    tables = tuples(claimed.select(drop_ingest.table_name(F.col("categoria")), "n"))
+    claimed = warehouse.read(drop_ingest.MANIFEST).groupBy("categoria").agg(F.sum("rows_read").alias("n"))
+    tables = tuples(claimed.where("n > 0").select(drop_ingest.table_name(F.col("categoria")), "n"))
     assert len(tables) > 3
     assert tables == [(name, warehouse.read(name).count()) for name, _ in tables]
 
@@ -112,11 +117,22 @@ def test_receipts_are_upserted_and_bad_ones_set_aside_once(spark, warehouse):
     header = "Id Nota,Valor.Total,Data Emissão\n"
     first = ("drop/s/notas_fiscais_2025_11_09.csv", MONDAY, f"{header}1,1.005,\n,2,\n2,1;5,\n3,3,ontem\n".encode())
     second = ("drop/s/notas_fiscais_2025_11_10.csv", TUESDAY, f"{header}1,,\n4,4,\n".encode())
-    assert receipts.load_receipts(warehouse, uploads(spark, first)).figures == {"inserted": 1, "updated": 0, "quarantined": 3}
+    assert receipts.load_receipts(warehouse, uploads(spark, first)).figures == {
+        "inserted": 1,
+        "updated": 0,
+        "quarantined": 3,
+    }
     report = receipts.load_receipts(warehouse, uploads(spark, first, second))
     assert report.figures == {"inserted": 1, "updated": 1, "quarantined": 0}
-    assert tuples(warehouse.read(receipts.RECEIPTS), "id_nota", "valor_total", "n_versions") == [("1", None, 2), ("4", 4, 1)]
-    assert tuples(warehouse.read(receipts.REJECTS), "row_no", "reason") == [(2, "missing_id"), (3, "bad_amount"), (4, "bad_time")]
+    assert tuples(warehouse.read(receipts.RECEIPTS), "id_nota", "valor_total", "n_versions") == [
+        ("1", None, 2),
+        ("4", 4, 1),
+    ]
+    assert tuples(warehouse.read(receipts.REJECTS), "row_no", "reason") == [
+        (2, "missing_id"),
+        (3, "bad_amount"),
+        (4, "bad_time"),
+    ]
 
 
 def test_files_in_a_folder_load_like_those_in_a_table(spark, warehouse, tmp_path):

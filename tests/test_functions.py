@@ -52,7 +52,9 @@ def test_quotients_are_rounded_once_and_away_from_zero(spark):
 
 
 def test_iso_times_shift_by_three_hours_even_in_a_daylight_saving_gap(spark):
-    unreal = dict.fromkeys(["2025-11-31T10:00:00Z", "2025-11-14T24:00:00", "2025-11-14 03:00:00", "0000-01-01T00:00:00"])
+    unreal = dict.fromkeys(
+        ["2025-11-31T10:00:00Z", "2025-11-14T24:00:00", "2025-11-14 03:00:00", "0000-01-01T00:00:00"]
+    )
     cases = {"2025-11-14T03:00:00.999Z": at("2025-11-14 00:00"), "2025-09-28T05:30:00": at("2025-09-28 02:30")}
     check(spark, lambda value: times.to_local(times.parse_iso_utc(value)), cases | unreal)
 
@@ -85,19 +87,34 @@ def test_the_period_closes_after_the_tenth(spark):
 
 
 def test_month_texts(spark):
-    cases = {"MARÇO de 2025 ": [3, 2025], "marco de 2025": [None, 2025], "maio de 20x5": [5, None], "nov/25": [None] * 2}
+    cases = {
+        "MARÇO de 2025 ": [3, 2025],
+        "marco de 2025": [None, 2025],
+        "maio de 20x5": [5, None],
+        "nov/25": [None] * 2,
+    }
     check(spark, lambda value: F.array(*periods.parse_month_text(value)), cases)
 
 
 def test_plate_spellings(spark):
     check(spark, plates.queue_plate, {" abc-1234 ": "ABC1234", "abc 1234": "ABC 1234", "- a": "A"})
     check(spark, plates.clean_plate, {"\t abc - 1d23\r\n": "ABC1D23", "AB\tC": "AB\tC"})
-    check(spark, plates.plate_format, {"ABC1234": "old", "ABC1D23": "new", "ABC1234\n": "invalid", "ÁBC1234": "invalid"})
+    check(
+        spark, plates.plate_format, {"ABC1234": "old", "ABC1D23": "new", "ABC1234\n": "invalid", "ÁBC1234": "invalid"}
+    )
     check(spark, plates.display_plate, {"ABC1D23": "ABC-1D23", "???????": None})
 
 
 def test_readable_figures(spark):
-    sizes = {0: "0 B", 1023: "1023 B", 2560: "2 kB", 3584: "4 kB", 2**20 - 1: "1024 kB", 5 * 2**18: "1.2 MB", 2**40: "1024.0 GB"}
+    sizes = {
+        0: "0 B",
+        1023: "1023 B",
+        2560: "2 kB",
+        3584: "4 kB",
+        2**20 - 1: "1024 kB",
+        5 * 2**18: "1.2 MB",
+        2**40: "1024.0 GB",
+    }
     check(spark, readable.size_text, sizes, "bigint")
     check(spark, readable.count_text, {999: "999", 1234567: "1.234.567"}, "bigint")
     check(spark, readable.duration_text, {45.9: "45 sec", 99.0: "1 min 39 sec", 7500.0: "2h 5min"}, "double")
@@ -128,7 +145,9 @@ def test_only_one_whole_object_is_a_document(spark):
     ],
 )
 def test_json_values_keep_their_kind(spark, kind, cases):
-    check(spark, lambda document: kind(value_of(document)), {f'{{"v" : {value}}}': want for value, want in cases.items()})
+    check(
+        spark, lambda document: kind(value_of(document)), {f'{{"v" : {value}}}': want for value, want in cases.items()}
+    )
 
 
 def test_quoted_numbers_stay_as_written(spark):

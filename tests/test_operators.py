@@ -12,7 +12,7 @@ from atrium.operators.latest import first_per_key, last_per_key
 from atrium.operators.merge import merge, update
 from atrium.operators.ordered import with_next, with_position
 from atrium.operators.totals import with_grand_total
-from tests.support import assert_same_rows, at, evaluate, session_settings, tuples
+from tests.support import assert_same_rows, at, evaluate, largest_share, session_settings, tuples
 
 
 def skewed(spark, n_rows: int):
@@ -21,13 +21,10 @@ def skewed(spark, n_rows: int):
     return spark.range(n_rows).withColumn("key", key)
 
 
-def largest_share(rows) -> float:
-    sizes = [part["count"] for part in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def test_one_row_per_key_keeps_its_nulls(spark):
-    rows = literal_frame(spark, [("a", 1, "old"), ("a", 2, None), (None, 1, "x")], "key string, version int, value string")
+    rows = literal_frame(
+        spark, [("a", 1, "old"), ("a", 2, None), (None, 1, "x")], "key string, version int, value string"
+    )
     assert tuples(last_per_key(rows, ["key"], ["version"], n=F.count("*"))) == [(None, 1, "x", 1), ("a", 2, None, 2)]
     assert tuples(first_per_key(rows, ["key"], ["version"]), "value") == [("old",), ("x",)]
 
@@ -105,7 +102,9 @@ def test_positions_equal_a_plain_window_across_many_slices(spark):
 def test_merge_overwrites_with_nulls_and_matches_null_keys(spark):
     schema = "key string, version int, value string, n bigint"
     stored = literal_frame(spark, [("a", 1, "x", 1), ("b", 5, "x", 1), ("c", 1, "x", 1), (None, 1, "x", 1)], schema)
-    incoming = literal_frame(spark, [("a", 1, None, 2), ("b", 4, "late", 2), ("d", 1, "y", 2), (None, 2, "y", 2)], schema)
+    incoming = literal_frame(
+        spark, [("a", 1, None, 2), ("b", 4, "late", 2), ("d", 1, "y", 2), (None, 2, "y", 2)], schema
+    )
     assert tuples(merge(stored, incoming, ["key"], newer_by=["version"], add_up=["n"])) == [
         (None, 2, "y", 3, "updated"),
         ("a", 1, None, 3, "updated"),

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from unittest import mock
 
 import pytest
 
 from atrium.cli import ready_made_queries
+from atrium.sources import csv_text
 from atrium.sql_checks import check_sql
 from tests import file_model
 from tests.support import assert_matches_sql, assert_same_rows, records_of, run_sql, session_settings
@@ -26,12 +28,13 @@ EXACT = [name for name in QUERIES if name not in TESTED_BY_BOUNDS and name != "d
 
 @pytest.fixture(scope="module", params=["delivered", "awkward"])
 def data_dir(request, spark, medium_dir, awkward_dir) -> Iterator[str]:
-    """The delivered tables, then awkward ones on which no join may broadcast."""
+    """The delivered tables; then awkward ones, on which no join may broadcast and files fill several blocks."""
     if request.param == "delivered":
         yield medium_dir
-    else:
-        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "3"}):
-            yield awkward_dir
+        return
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "3"}
+    with session_settings(spark, settings), mock.patch.object(csv_text, "RECORDS_PER_BLOCK", 3):
+        yield awkward_dir
 
 
 @pytest.fixture(scope="module")

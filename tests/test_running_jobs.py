@@ -18,7 +18,11 @@ def test_a_failed_job_is_recorded_and_the_others_run(warehouse, small_dir):
     with fail_writes_to("fact_people_flow"):
         run_loads(Setup(warehouse, small_dir), {"people_flow_upsert": [NOW], "plate_consolidation": [NOW]}, metrics)
     flow, plates = dicts(warehouse.read(RUN_SUMMARY).orderBy("job"))
-    assert (flow["status"], flow["result_rows"], flow["error_text"]) == ("failed", None, "OSError: cannot write fact_people_flow")
+    assert (flow["status"], flow["result_rows"], flow["error_text"]) == (
+        "failed",
+        None,
+        "OSError: cannot write fact_people_flow",
+    )
     assert (plates["status"], plates["run_at"]) == ("success", NOW)
     assert dict(plates["metrics"])["most_attempts"] == "0"
     assert dict(tuples(warehouse.read("report_plate_consolidation")))["inserted"] == str(plates["result_rows"])
@@ -30,7 +34,13 @@ def test_unknown_jobs_are_refused(warehouse, small_dir):
 
 
 def test_the_vehicle_jobs_run_in_their_own_order(spark, warehouse, small_dir, capsys):
-    jobs = ["vehicle_fact_refresh", "vehicle_price_cycle", "vehicle_consolidation", "plate_details_cycle", "plate_queue_import"]
+    jobs = [
+        "vehicle_fact_refresh",
+        "vehicle_price_cycle",
+        "vehicle_consolidation",
+        "plate_details_cycle",
+        "plate_queue_import",
+    ]
     places = ["--data", small_dir, "--warehouse", warehouse.folder.path]
     assert main(["run", *jobs, *places, "--batch-size", "100"]) == 0
     assert not warehouse.read(FACT).isEmpty()
@@ -44,7 +54,8 @@ def test_the_vehicle_jobs_run_in_their_own_order(spark, warehouse, small_dir, ca
 
 
 def test_a_failed_job_fails_the_command(spark, warehouse, small_dir):
-    assert main(["run", "store_report", "--data", small_dir, "--warehouse", warehouse.folder.path, "--malls", "??"]) == 1
+    places = ["--data", small_dir, "--warehouse", warehouse.folder.path]
+    assert main(["run", "store_report", *places, "--malls", "??"]) == 1
 
 
 @pytest.mark.parametrize("name", STREAMS)

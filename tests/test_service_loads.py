@@ -54,7 +54,9 @@ def test_a_weather_run_loads_once_and_one_without_a_valid_document_changes_nothi
     responses = raw_frame(spark, "api_responses", [weather_response(1, good, n_days=2), cut_off])
     for _ in range(2):
         assert not weather.load_weather(warehouse, responses, [good]).failures
-    assert weather.load_weather(warehouse, responses, [bad]).failures == {"run 2025-11-02 00:00:00": "no valid document"}
+    assert weather.load_weather(warehouse, responses, [bad]).failures == {
+        "run 2025-11-02 00:00:00": "no valid document"
+    }
     assert tuples(weather.history_and_forecast(warehouse), "target", "dt_coleta_api", "day_no") == [
         ("forecast", good, 1),
         ("forecast", good, 2),

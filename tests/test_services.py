@@ -53,13 +53,17 @@ def test_a_lane_keeps_to_its_share_of_the_rate():
 
 
 def test_only_passing_faults_are_retried_and_with_growing_pauses():
-    lane, calls = scripted_lane(Limits(None, retries=3), Answer(None), Answer(429), Answer(503), Answer(404), Answer(403))
+    lane, calls = scripted_lane(
+        Limits(None, retries=3), Answer(None), Answer(429), Answer(503), Answer(404), Answer(403)
+    )
     assert [lane.ask("x", None), lane.ask("y", None)] == [(Answer(404), 4), (Answer(403), 1)]
     assert [time for time, _ in calls] == [0, 5, 15, 35, 35]
 
 
 def test_paging_stops_at_an_empty_page_that_promises_more():
-    lane, calls = scripted_lane(QUICK, ok(items=[1, 2], has_more=True), ok(items=[3], has_more=True), ok(items=[], has_more=True))
+    lane, calls = scripted_lane(
+        QUICK, ok(items=[1, 2], has_more=True), ok(items=[3], has_more=True), ok(items=[], has_more=True)
+    )
     assert len(list(lane.pages("x"))) == 3
     assert [skip for _, skip in calls] == [0, 2, 3]
 
@@ -87,10 +91,14 @@ def service(transport, paged: bool = False, address: str = "object_id") -> Servi
 def test_the_directory_is_walked_and_what_lands_can_be_loaded(spark, warehouse):
     def counts(time_range, skip):
         assert time_range == "2025-11-13T00:00:00-03:00 2025-11-16T23:59:59-03:00"
-        return ok(items=[{"created_at": f"2025-11-15T1{skip}:00:00Z", "direction_in": {"total": 5}}], has_more=skip == 0)
+        return ok(
+            items=[{"created_at": f"2025-11-15T1{skip}:00:00Z", "direction_in": {"total": 5}}], has_more=skip == 0
+        )
 
     services = {
-        "units": service(lambda _, skip: ok(items=[{"id": f"u{skip}", "name": "Boto"}], has_more=skip == 0), paged=True),
+        "units": service(
+            lambda _, skip: ok(items=[{"id": f"u{skip}", "name": "Boto"}], has_more=skip == 0), paged=True
+        ),
         "unit": service(lambda unit, _: ok(videos=[{"id": f"{unit}-cam"}]) if unit == "u1" else Answer(500)),
         "video": service(lambda camera, _: ok(name=camera.upper())),
         "counts": service(counts, paged=True, address="start_time || ' ' || end_time"),
@@ -101,7 +109,8 @@ def test_the_directory_is_walked_and_what_lands_can_be_loaded(spark, warehouse):
     malls = raw_frame(spark, "malls", [{"ds_sigla": "BB", "mall_no": 1, "name_keys": ["boto"]}])
     cameras.load_cameras(warehouse, as_responses(run.all_landed()), malls)
     assert tuples(warehouse.read(cameras.CAMERAS), "id_unit", "ds_camera", "ds_sigla") == [("u1", "U1-CAM", "BB")]
-    assert tuples(people_flow.latest_counts(as_flow_pages(run.landed("counts"))), "id_camera", "dt_fluxo", "nr_entrada") == [
+    flow = people_flow.latest_counts(as_flow_pages(run.landed("counts")))
+    assert tuples(flow, "id_camera", "dt_fluxo", "nr_entrada") == [
         ("u1-cam", at("2025-11-15 07:00"), 5),
         ("u1-cam", at("2025-11-15 08:00"), 5),
     ]
@@ -109,7 +118,9 @@ def test_the_directory_is_walked_and_what_lands_can_be_loaded(spark, warehouse):
 
 def test_a_resumed_run_asks_only_for_what_is_still_open(spark, warehouse):
     statuses = {"abc 1234": "N", "ABC1235": "E", "ABC1236": "S", "ABC1237": "N", "junk": "N"}
-    queue = raw_frame(spark, "plate_queue", ({"ds_placa": plate, "ds_status": status} for plate, status in statuses.items()))
+    queue = raw_frame(
+        spark, "plate_queue", ({"ds_placa": plate, "ds_status": status} for plate, status in statuses.items())
+    )
     first_answers = {"ABC-1234": ok(encontrado=True), "ABC-1235": Answer(429), "ABC-1237": Answer(404)}
     first = service(lambda plate, _: first_answers[plate], address="display_plate")
     assert FetchRun(warehouse, {"registry": first}, NOW).registry(queue) == {"registry": 3}

@@ -13,7 +13,8 @@ NOW, LATER = at("2025-11-17 02:00"), at("2025-11-17 03:00")
 
 
 def queue_of(spark, **statuses):
-    rows = [{"ds_placa": plate, "ds_status": status, "nr_tentativas": 0, "dt_insercao": NOW} for plate, status in statuses.items()]
+    untried = {"nr_tentativas": 0, "dt_insercao": NOW}
+    rows = [{"ds_placa": plate, "ds_status": status, **untried} for plate, status in statuses.items()]
     return raw_frame(spark, "plate_queue", rows)
 
 
@@ -29,7 +30,9 @@ def one_model_catalog(spark):
 
 
 def test_failed_sources_are_reported_and_the_others_are_queued(spark, warehouse):
-    reads = raw_frame(spark, "gate_reads", ({"source_db": "a", "placa": p} for p in ("abc-1234", "ABC1234", "X" * 11, "AB")))
+    reads = raw_frame(
+        spark, "gate_reads", ({"source_db": "a", "placa": p} for p in ("abc-1234", "ABC1234", "X" * 11, "AB"))
+    )
     sources = {
         "sound": lambda: reads,
         "unreachable": lambda: spark.read.parquet(warehouse.folder.child("nowhere")),

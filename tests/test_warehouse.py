@@ -52,7 +52,14 @@ def test_upsert_rewrites_only_the_touched_partitions(spark, warehouse):
     with warehouse.transaction() as transaction:
         figures = transaction.upsert(COUNTS, counts(spark, (2, "a", None), (2, "c", 2), (3, "a", 2), (None, "a", 2)))
     assert figures == {"inserted": 2, "updated": 2}
-    assert tuples(warehouse.read(COUNTS)) == [(None, "a", 2), (1, "a", 1), (2, "a", None), (2, "b", 1), (2, "c", 2), (3, "a", 2)]
+    assert tuples(warehouse.read(COUNTS)) == [
+        (None, "a", 2),
+        (1, "a", 1),
+        (2, "a", None),
+        (2, "b", 1),
+        (2, "c", 2),
+        (3, "a", 2),
+    ]
     assert warehouse.read(COUNTS, ["1"]).inputFiles() == untouched
     assert before.count() == 4
 
@@ -76,6 +83,17 @@ def test_appending_adds_columns_and_replacing_resets_them(spark, warehouse):
     assert len(unused) == 2 and not any(folder in warehouse.read("notes").inputFiles()[0] for folder in unused)
 
 
+def test_stored_tables_can_be_queried_and_audited(spark, warehouse):
+    with warehouse.transaction() as transaction:
+        transaction.append(COUNTS, counts(spark, (1, "a", 5), (2, "a", 7)))
+        transaction.append(NOTES, notes(spark, "a", "a"))
+    assert tuples(warehouse.query("SELECT sum(n) FROM Counts JOIN notes USING (key) WHERE day > :day", day=1)) == [
+        (14,)
+    ]
+    assert tuples(warehouse.query("SELECT '{}'")) == [("{}",)]
+    assert tuples(warehouse.audit_keys(), "table_name", "passed") == [("counts", True), ("notes", False)]
+
+
 def test_runs_conflict_only_over_the_same_table(spark, warehouse):
     with warehouse.transaction() as slow:
         slow.append(COUNTS, counts(spark, (1, "a", 1)))
