@@ -24,7 +24,7 @@ def latest_files(uploads: DataFrame, max_bytes: int = MAX_FILE_BYTES) -> DataFra
     """Each folder's newest visible CSV file, and a ``guard`` that says whether it may be loaded."""
     visible = F.when(is_visible_csv(), F.struct(*UPLOAD_ORDER, file_name().alias("filename"), "size_bytes"))
     folders = (
-        newest(uploads)
+        newest(uploads, sized=True)
         .groupBy(folder_name().alias("folder"))
         .agg(F.count_if(is_visible_csv()).alias("csv_files"), F.max(visible).alias("latest"))
     )

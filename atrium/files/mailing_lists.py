@@ -66,14 +66,14 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
 
 def parse(files: DataFrame, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
     """List files as blocks of records, with the ``file_fault``, if any, and each block's first bad records."""
-    fits = F.col("size_bytes") <= max_bytes
-    decoded = with_text(files.withColumn("file_bytes", F.when(fits, F.col("file_bytes"))))
+    content = F.when(F.col("size_bytes") <= max_bytes, F.col("file_bytes"))
+    decoded = with_text(files.withColumns({"file_bytes": content, "is_too_large": content.isNull()}))
     columns = F.col("columns")
     allowed = F.coalesce(
         *(F.when(F.col("stream") == stream, F.lit(list(names))) for stream, names in STREAM_COLUMNS.items())
     )
     file_fault = (
-        F.when(~fits, "too_large")
+        F.when(F.col("is_too_large"), "too_large")
         .when(F.col("records").isNull(), "undecodable")
         .when(F.col("unclosed_quote"), "unclosed_quote")
         .when(F.size("records") == 0, "empty")
@@ -89,7 +89,7 @@ def parse(files: DataFrame, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
         value = F.slice(fields(record), time_place, 1)
         return F.exists(value, lambda text: null_if_token(text).isNotNull() & parse_time(text).isNull())
 
-    return in_blocks(counted.drop("text", "header", "unclosed_quote")).withColumns(
+    return in_blocks(counted.drop("text", "header", "unclosed_quote", "is_too_large")).withColumns(
         {
             "first_bad_width": _first_record(lambda record: F.size(fields(record)) != F.size(columns)),
             "first_bad_value": F.when(time_place > 0, _first_record(has_bad_time)),

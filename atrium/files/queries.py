@@ -65,7 +65,7 @@ def _synced_lists(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def file_name_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dropped CSV files with size, fingerprint, and the category and time range in their names."""
-    return drop_files.listing(uploads_in_table(spark, data_dir)).select(
+    return drop_files.listing(uploads_in_table(spark, data_dir), sized=True).select(
         "file_path",
         "filename",
         "categoria",

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 # Spark gives a scan task at least this many bytes of files.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_BYTES_WORTH_A_TASK = 32 * 1024
 
 
 def quoted(name: str) -> str:
@@ -80,6 +81,6 @@ def use_all_cores(rows: DataFrame, spread_by: str, source: DataFrame | None = No
     cannot estimate the size of a join, so for one name the ``source`` that bounds it.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows if source is None else source) >= cores * _SMALLEST_SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores, spread_by)
+    size = estimated_bytes(rows if source is None else source)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks, spread_by) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows

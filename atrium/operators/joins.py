@@ -13,6 +13,8 @@ from atrium.operators.frames import fits_broadcast
 from atrium.operators.ordered import with_next
 
 ANCHOR_LENGTH = 2
+# A key is split into parts of at least this many rows.
+ROWS_PER_PART = 100
 # Parts land on partitions at random, so it takes many per partition for the load to even out.
 PARTS_PER_PARTITION = 16
 
@@ -22,17 +24,30 @@ def lookup(
 ) -> DataFrame:
     """Join many rows to a dimension with one row per key, even if one key holds most of the rows.
 
-    A dimension of known small size is broadcast. Otherwise the rows of each key are spread over the
-    shuffle partitions by a hash of ``spread_by``, and a dimension row is copied only to the parts that
-    ask for it, so a rare key costs no more than usual. ``how`` is ``left`` or ``inner``.
+    A dimension of known small size is broadcast. Otherwise the busiest keys' rows are split into parts
+    by a hash of ``spread_by``, and their dimension rows are copied to each part. ``how`` is ``left``
+    or ``inner``.
     """
-    key = list(key)
     if fits_broadcast(dimension):
-        return rows.join(F.broadcast(dimension), key, how)
-    parts = PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(parts)))
-    copies = salted.select(*key, "_salt").distinct().join(dimension, key)
-    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(dimension), list(key), how)
+    busiest, parts = F.broadcast(_busiest_keys(rows, key)), F.coalesce("_parts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        split = side.join(busiest, F.struct(*key) == F.col("_key"), "left")
+        return split.withColumn("_salt", salt).drop("_key", "_parts")
+
+    spread = salted(rows, F.pmod(F.xxhash64(*spread_by), parts))
+    copies = salted(dimension, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return spread.join(copies, [*key, "_salt"], how).drop("_salt")
+
+
+def _busiest_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """As many keys, null among them, as there are partitions: no other key has enough rows to fill one."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(*key).count().where(F.col("count") > ROWS_PER_PART)
+    parts = F.least(F.floor(F.col("count") / ROWS_PER_PART), F.lit(partitions * PARTS_PER_PARTITION))
+    top = counts.orderBy(F.desc("count"), *key).limit(partitions)
+    return top.select(F.struct(*key).alias("_key"), parts.alias("_parts"))
 
 
 def anchor(needle: Column) -> Column:

@@ -1,7 +1,7 @@
 """Delivered files as rows: ``upload_id, file_path, modified_at, etag, size_bytes, file_bytes``.
 
 A path may be uploaded several times. Jobs choose among uploads by their metadata alone and fetch the
-content of the chosen ones afterwards, so that old versions are never shuffled or parsed.
+content of the chosen ones afterwards, so that old versions are never parsed.
 """
 
 from __future__ import annotations
@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from atrium.filesystem import Folder
 from atrium.functions.times import moment
-from atrium.operators.frames import use_all_cores
+from atrium.operators.frames import fits_broadcast, use_all_cores
 from atrium.operators.latest import last_per_key
+from atrium.scratch import materialize
 from atrium.sources.tables import read_table
 
 UPLOAD_ORDER = ("modified_at", "upload_id")
 MAX_FILE_BYTES = 5000 * 1024 * 1024
+# A file is read into one value, which must stay below 2 GB together with its text and records.
+MAX_VALUE_BYTES = 500 * 1024 * 1024
 
 
 def uploads_in_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +53,7 @@ def uploads_in_folder(spark: SparkSession, base_folder: str) -> DataFrame:
         size.alias("size_bytes"),
         F.col("content").alias("file_bytes"),
     )
-    fits = F.col("size_bytes") <= int(spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
+    fits = F.col("size_bytes") <= MAX_VALUE_BYTES
     return uploads.where(fits).unionByName(uploads.where(~fits).drop("file_bytes"), allowMissingColumns=True)
 
 
@@ -76,12 +79,19 @@ def seen_at(uploads: DataFrame, run_at: datetime) -> DataFrame:
     return uploads.where(F.col("modified_at") <= moment(run_at))
 
 
-def newest(uploads: DataFrame, per: Sequence[str] = ("file_path",)) -> DataFrame:
-    """The newest upload of each path, or of each other group, without its content."""
-    return last_per_key(uploads.drop("file_bytes"), per, UPLOAD_ORDER)
+def newest(uploads: DataFrame, per: Sequence[str] = ("file_path",), sized: bool = False) -> DataFrame:
+    """The newest upload of each path, or of each other group, without its content.
+
+    In a table, sizes are known only by reading the content, so ``size_bytes`` has to be asked for.
+    """
+    described = uploads.drop("file_bytes") if sized else uploads.drop("file_bytes", "size_bytes")
+    return last_per_key(described, per, UPLOAD_ORDER)
 
 
 def with_content(chosen: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Add ``file_bytes`` to the chosen uploads."""
-    joined = uploads.select("upload_id", "file_bytes").join(chosen, "upload_id")
+    """Add ``size_bytes`` and ``file_bytes`` to the chosen uploads."""
+    if not fits_broadcast(chosen):
+        # Spark judges the choice by the size of the files. Once it knows better, it leaves them unshuffled.
+        chosen = materialize(chosen, "chosen-uploads")
+    joined = uploads.select("upload_id", "size_bytes", "file_bytes").join(chosen, "upload_id")
     return use_all_cores(joined, "upload_id", source=uploads)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -84,6 +85,16 @@ def largest_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def plan_of(rows: DataFrame) -> str:
+    with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def unbounded_broadcasts(plan: str) -> int:
+    """How many broadcasts are of anything but a fixed number of rows."""
+    return len(re.findall(r"BroadcastExchange.*\n(?!.*TakeOrderedAndProject)", plan))
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -11,7 +11,7 @@ from atrium.files.inspection import latest_files
 from atrium.operators.frames import literal_frame
 from atrium.sinks.pipe_csv import hand_over
 from atrium.sources.uploads import uploads_in_folder, uploads_in_table, with_size
-from tests.support import at, dicts, fail_writes_to, raw_frame, tuples
+from tests.support import at, dicts, fail_writes_to, raw_frame, session_settings, tuples
 
 MONDAY, TUESDAY = at("2025-11-10 06:00"), at("2025-11-11 06:00")
 UNSUBSCRIBES = mailing_lists.list_table("UNSUBSCRIBES")
@@ -151,6 +151,21 @@ def test_files_in_a_folder_load_like_those_in_a_table(spark, warehouse, tmp_path
     ]
 
 
+def test_old_and_oversized_files_in_a_folder_are_never_opened(spark, warehouse, tmp_path, monkeypatch):
+    folder = tmp_path / "in/drop/s"
+    folder.mkdir(parents=True)
+    sizes = {"a_2020_01_01_00_00_00_2020_01_01_23_59_59.csv": 60, "huge.csv": 200, "fine.csv": 4}
+    for name, size in sizes.items():
+        (folder / name).write_text("1\n" * (size // 2))
+        os.utime(folder / name, (0, MONDAY.replace(tzinfo=UTC).timestamp()))
+    monkeypatch.setattr("atrium.sources.uploads.MAX_VALUE_BYTES", 100)
+    # Spark fails on opening any file above this length.
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "50"}):
+        drop_ingest.ingest_drops(warehouse, uploads_in_folder(spark, str(tmp_path / "in")), MONDAY)
+    assert tuples(warehouse.read(drop_ingest.MANIFEST), "filename", "rows_read") == [("fine.csv", 1), ("huge.csv", 0)]
+    assert tuples(warehouse.read(drop_files.REJECTS), "reason") == [("too_large",)]
+
+
 def test_the_hand_over_quotes_every_field_and_loses_nothing(spark, tmp_path):
     rows = literal_frame(spark, [(1, ' a"b|c\\\n é', None)], "id int, note string, nothing string").coalesce(1)
     assert dicts(hand_over(rows, str(tmp_path / "out"))) == [{"id": 1, "note": 'a"b|c\\\n é', "nothing": None}]

@@ -12,7 +12,16 @@ from atrium.operators.latest import first_per_key, last_per_key
 from atrium.operators.merge import merge, update
 from atrium.operators.ordered import with_next, with_position
 from atrium.operators.totals import with_grand_total
-from tests.support import assert_same_rows, at, evaluate, largest_share, session_settings, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    evaluate,
+    largest_share,
+    plan_of,
+    session_settings,
+    tuples,
+    unbounded_broadcasts,
+)
 
 
 def skewed(spark, n_rows: int):
@@ -32,7 +41,7 @@ def test_one_row_per_key_keeps_its_nulls(spark):
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_salted_lookup_equals_a_plain_join(spark, no_broadcast, how):
     rows = skewed(spark, 5000)
-    dimension = spark.range(0, 997, 2).select(F.col("id").alias("key"), (F.col("id") * 7).alias("value"))
+    dimension = spark.range(0, 997, 2).selectExpr("CAST(id AS INT) AS key", "id * 7 AS value")
     assert_same_rows(lookup(rows, dimension, ["key"], ["id"], how), tuples(rows.join(dimension, "key", how)))
 
 
@@ -44,11 +53,11 @@ def test_salted_lookup_spreads_a_hot_key(spark, no_broadcast):
 
 
 def test_lookup_broadcasts_only_what_is_known_to_be_small(spark):
-    def plan(dimension_rows: int) -> str:
+    def broadcasts(dimension_rows: int) -> int:
         dimension = spark.range(dimension_rows).select(F.col("id").alias("key"))
-        return lookup(skewed(spark, 10**9), dimension, ["key"], ["id"])._jdf.queryExecution().executedPlan().toString()
+        return unbounded_broadcasts(plan_of(lookup(skewed(spark, 10**9), dimension, ["key"], ["id"])))
 
-    assert "Broadcast" in plan(100) and "Broadcast" not in plan(10**9)
+    assert (broadcasts(100), broadcasts(10**9)) == (1, 0)
 
 
 def test_a_large_input_is_not_shuffled_to_use_all_cores(spark):

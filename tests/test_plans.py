@@ -9,23 +9,19 @@ from atrium.parking.misreads import misread_links
 from atrium.parking.visits import visits
 from atrium.sources.tables import read_tables
 from atrium.vehicles.plate_cycle import drained
-from tests.support import largest_share, session_settings
+from tests.support import largest_share, plan_of, session_settings, unbounded_broadcasts
 
 QUERIES = ready_made_queries()
 
 
-def plan_of(rows: DataFrame) -> str:
-    with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
-        return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize(
     "name",
     ["unit_mall_match", "catalog_year_fallback", "unit_price_bands", "footfall_with_weather", "csv_strict_check"],
 )
-def test_matching_and_parsing_need_no_loops_broadcasts_or_python(spark, small_dir, no_broadcast, name):
+def test_matching_and_parsing_need_no_loops_unbounded_broadcasts_or_python(spark, small_dir, no_broadcast, name):
     plan = plan_of(QUERIES[name](spark, small_dir))
-    assert not [word for word in ("Cartesian", "NestedLoop", "Broadcast", "Python", "SinglePartition") if word in plan]
+    assert not [word for word in ("Cartesian", "NestedLoop", "Python", "SinglePartition") if word in plan]
+    assert unbounded_broadcasts(plan) == 0
 
 
 def test_the_span_and_the_columns_reach_the_ledger_scan(spark, small_dir):

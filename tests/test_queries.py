@@ -9,6 +9,7 @@ from unittest import mock
 import pytest
 
 from atrium.cli import ready_made_queries
+from atrium.operators import joins
 from atrium.sources import csv_text
 from atrium.sql_checks import check_sql
 from tests import file_model
@@ -28,12 +29,16 @@ EXACT = [name for name in QUERIES if name not in TESTED_BY_BOUNDS and name != "d
 
 @pytest.fixture(scope="module", params=["delivered", "awkward"])
 def data_dir(request, spark, medium_dir, awkward_dir) -> Iterator[str]:
-    """The delivered tables; then awkward ones, on which no join may broadcast and files fill several blocks."""
+    """The delivered tables; then awkward ones, treated as if large: joins are salted and files cut up."""
     if request.param == "delivered":
         yield medium_dir
         return
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "3"}
-    with session_settings(spark, settings), mock.patch.object(csv_text, "RECORDS_PER_BLOCK", 3):
+    with (
+        session_settings(spark, settings),
+        mock.patch.object(joins, "ROWS_PER_PART", 2),
+        mock.patch.object(csv_text, "RECORDS_PER_BLOCK", 3),
+    ):
         yield awkward_dir
 
 
