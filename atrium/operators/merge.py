@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from atrium.operators.frames import fits_broadcast
+
 ACTION = "merge_action"
 
 
@@ -38,8 +40,31 @@ def merge(
 
     row = F.when(old.isNull(), new).when(overwrites, updated).otherwise(old)
     action = F.when(old.isNull(), "inserted").when(overwrites, "updated").otherwise("kept")
-    paired = packed(stored, "_old").join(packed(incoming, "_new"), "_key", "full_outer")
-    return paired.select(row.alias("_row"), action.alias(ACTION)).select("_row.*", ACTION)
+    affected, unaffected = split_by_keys(stored, incoming, key)
+    paired = packed(affected, "_old").join(packed(incoming, "_new"), "_key", "full_outer")
+    merged = paired.select(row.alias("_row"), action.alias(ACTION)).select("_row.*", ACTION)
+    return merged.union(unaffected.withColumn(ACTION, F.lit("kept")))
+
+
+def unseen(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The incoming rows whose key is not stored; a null in a key is a value like any other."""
+    affected, _ = split_by_keys(stored.select(*key), incoming, key)
+    return _join_keys(incoming, affected, key, "left_anti")
+
+
+def split_by_keys(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that incoming keys may match, and those they cannot.
+
+    A small change picks its rows out of a large table by broadcast, so that the table itself is never
+    shuffled. Otherwise all stored rows count as affected.
+    """
+    if fits_broadcast(stored) or not fits_broadcast(incoming):
+        return stored, stored.limit(0)
+    return _join_keys(stored, incoming, key, "left_semi"), _join_keys(stored, incoming, key, "left_anti")
+
+
+def _join_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    return rows.join(others.select(F.struct(*key).alias("_key")), F.struct(*key) == F.col("_key"), how)
 
 
 def update(

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from atrium.filesystem import Folder
-from atrium.operators.frames import as_struct_type, conform, empty_frame
-from atrium.operators.merge import ACTION, merge
+from atrium.operators.frames import as_struct_type, conform, empty_frame, fits_broadcast
+from atrium.operators.merge import ACTION, merge, unseen
 from atrium.quality.keys import key_audits
 from atrium.quality.names import require_identifier
 from atrium.scratch import materialize, scratch_path, scratch_scope
@@ -190,9 +190,7 @@ class Transaction:
         if not self.partitions(table):
             return {"inserted": self.append(table, rows)["rows"]}
         with self._located(table, rows) as (incoming, touched):
-            known = self.read(table, touched).select(F.struct(*table.key).alias("_known"))
-            unseen = incoming.join(known, F.struct(*table.key) == F.col("_known"), "left_anti")
-            return {"inserted": self.append(table, unseen)["rows"]}
+            return {"inserted": self.append(table, unseen(self.read(table, touched), incoming, table.key))["rows"]}
 
     def upsert(
         self, table: Table, rows: DataFrame, newer_by: Sequence[str] = (), add_up: Sequence[str] = ()
@@ -239,15 +237,15 @@ class Transaction:
 
     @contextmanager
     def _located(self, table: Table, rows: DataFrame) -> Iterator[tuple[DataFrame, list[str] | None]]:
-        """The rows, computed only once, and the partitions they fall into."""
+        """The rows, written down so that their size is known, and the partitions they fall into."""
         rows = conform(rows, table.schema)
-        if not table.partition_by:
-            yield rows, None
-            return
         with scratch_scope(self._warehouse.spark):
-            seen = Observation()
-            staged = materialize(rows.observe(seen, F.collect_set(table.partition()).alias("partitions")))
-            yield staged, list(seen.get["partitions"])
+            if table.partition_by:
+                seen = Observation()
+                staged = materialize(rows.observe(seen, F.collect_set(table.partition()).alias("partitions")))
+                yield staged, list(seen.get["partitions"])
+            else:
+                yield (rows if fits_broadcast(self.read(table)) else materialize(rows)), None
 
     def _write(self, table: Table, rows: DataFrame, figures: dict[str, Column]) -> tuple[dict[str, str], Figures]:
         """Write rows to a new folder; returns the folder of each partition, and the measured figures."""

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atrium.operators.joins import lookup
+from atrium.operators.merge import split_by_keys
+from atrium.scratch import materialize
 from atrium.sinks.warehouse import Table, Transaction
 from atrium.streaming.runner import StreamJob
 from atrium.vehicles.lookups import LOOKUP_ORDER, with_outcome
@@ -28,13 +30,15 @@ def plate_states(lookups: DataFrame, queue: DataFrame) -> StreamJob:
     """Keep the state of every answered plate. Batches must follow the order of the answers."""
 
     def apply_answers(transaction: Transaction, batch: DataFrame) -> None:
-        transaction.upsert(STATES, advance(batch, transaction.read(STATES), queue))
+        digest = materialize(_digest(batch), "answers")
+        states, queued = (split_by_keys(rows, digest, STATES.key)[0] for rows in (transaction.read(STATES), queue))
+        transaction.upsert(STATES, _advance(digest, states, queued))
 
     answers = with_outcome(lookups).select("ds_placa", *LOOKUP_ORDER, "outcome", "reason")
     return StreamJob("plate_states_stream", answers, apply_answers)
 
 
-def advance(answers: DataFrame, states: DataFrame, queue: DataFrame) -> DataFrame:
+def _advance(digest: DataFrame, states: DataFrame, queue: DataFrame) -> DataFrame:
     """The new state of each answered plate, starting from ``states``, else from ``queue``, else as new."""
     fields = STATES.schema.names[1:]
     stored = states.select("ds_placa", F.struct(*fields).alias("stored"))
@@ -42,8 +46,7 @@ def advance(answers: DataFrame, states: DataFrame, queue: DataFrame) -> DataFram
         "ds_placa", F.struct(*fields).alias("queued")
     )
     plates = (
-        _digest(answers)
-        .join(stored, "ds_placa", "left")
+        digest.join(stored, "ds_placa", "left")
         .join(queued, "ds_placa", "left")
         .withColumn("state", F.coalesce("stored", "queued"))
         .select("*", "state.*")

@@ -9,7 +9,7 @@ from atrium.operators.components import connected_components
 from atrium.operators.frames import empty_frame, literal_frame, use_all_cores
 from atrium.operators.joins import anchor, anchors_in, as_of_join, lookup
 from atrium.operators.latest import first_per_key, last_per_key
-from atrium.operators.merge import merge, update
+from atrium.operators.merge import merge, split_by_keys, unseen, update
 from atrium.operators.ordered import with_next, with_position
 from atrium.operators.totals import with_grand_total
 from tests.support import (
@@ -123,6 +123,16 @@ def test_merge_overwrites_with_nulls_and_matches_null_keys(spark):
     ]
 
 
+def test_a_small_change_to_a_large_table_shuffles_only_its_own_rows(spark):
+    stored = spark.range(2_000_000).withColumn("n", F.lit(0))
+    incoming = literal_frame(spark, [(5, 1), (-5, 1)], "id bigint, n int")
+    affected, unaffected = split_by_keys(stored, incoming, ["id"])
+    assert tuples(affected) == [(5, 0)] and "Exchange hashpartitioning" not in plan_of(unaffected)
+    actions = merge(stored, incoming, ["id"]).groupBy("merge_action", "n").count()
+    assert tuples(actions) == [("inserted", 1, 1), ("kept", 0, 1_999_999), ("updated", 1, 1)]
+    assert tuples(unseen(stored, incoming, ["id"])) == [(-5, 1)]
+
+
 def test_update_touches_only_matched_rows(spark):
     rows = literal_frame(spark, [("a", 1), ("a", 2), ("b", 3)], "key string, n int")
     changes = literal_frame(spark, [("a", 10), ("z", 20)], "key string, step int")
