@@ -1,4 +1,4 @@
-"""The command line: run jobs, streams and queries, and look at stored tables."""
+"""The command line: fetch answers, run jobs, streams and queries, and look at stored tables."""
 
 from __future__ import annotations
 
@@ -15,11 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from atrium.files.drop_ingest import LOOK_BACK_DAYS
 from atrium.files.mailing_lists import STREAMS as LIST_STREAMS
+from atrium.functions.times import local_now
+from atrium.plans.fetching import DAYS_BACK, FetchRun
 from atrium.plans.loads import JOBS, Setup, run_loads
 from atrium.plans.streams import STREAMS, open_stream
 from atrium.session import build_session
 from atrium.sinks.warehouse import Warehouse
 from atrium.sources.jdbc import DatabaseSource
+from atrium.sources.services import configured_service
+from atrium.sources.tables import read_tables
+from atrium.vehicles.tables import PLATES
+from atrium.vehicles.work_queue import next_batch
 
 QUERY_PACKAGES = ("files", "vehicles", "parking", "footfall", "weather", "stores", "quality", "streaming", "plans")
 
@@ -53,6 +59,7 @@ def _run(arguments: argparse.Namespace) -> int:
         arguments.data,
         files_folder=arguments.files,
         databases={name: DatabaseSource(**settings) for name, settings in databases.items()},
+        fetched=arguments.fetched,
         fetch_runs=arguments.fetch_runs,
         list_streams=arguments.list_streams,
         look_back_days=arguments.look_back_days,
@@ -66,6 +73,18 @@ def _run(arguments: argparse.Namespace) -> int:
     return 0 if summary.where("status = 'failed'").isEmpty() else 1
 
 
+def _fetch(arguments: argparse.Namespace) -> int:
+    warehouse = Warehouse(_session(), arguments.warehouse)
+    settings = json.loads(arguments.services.read_text("utf-8"))
+    services = {endpoint: configured_service(**service) for endpoint, service in settings.items()}
+    malls, catalog = read_tables(warehouse.spark, arguments.data, "malls", "price_catalog")
+    queue = warehouse.read(PLATES)
+    if arguments.batch_size:
+        queue = next_batch(queue, PLATES.key, arguments.batch_size)
+    run = FetchRun(warehouse, services, arguments.at or local_now(), arguments.days_back)
+    return 1 if run.everything(malls, queue, catalog).failures else 0
+
+
 def _stream(arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(_session(), arguments.warehouse)
     job = open_stream(arguments.name, warehouse, arguments.data, arguments.files_per_batch)
@@ -107,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--at", type=datetime.fromisoformat, help="the run time; by default now")
     run.add_argument("--files", help="folder with lists/ and drop/, in place of the table landed_files")
     run.add_argument("--databases", type=Path, help="JSON file of parking databases, in place of gate_reads")
+    run.add_argument("--fetched", action="store_true", help="load the answers that the fetch command has landed")
     run.add_argument("--fetch-runs", type=datetime.fromisoformat, nargs="+", help="load only these runs' answers")
     run.add_argument("--list-streams", nargs="+", choices=LIST_STREAMS, default=LIST_STREAMS)
     run.add_argument("--look-back-days", type=int, default=LOOK_BACK_DAYS, help="how old a dropped file may be")
@@ -115,6 +135,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--organization-id", type=int, default=1, help="written into the JSON export")
     run.add_argument("--sql", type=Path, help="file with a query to export in place of the store report")
 
+    fetch = commands.add_parser("fetch", parents=[data, warehouse], help="ask the services and land their answers")
+    fetch.set_defaults(command=_fetch)
+    fetch.add_argument("services", type=Path, help="JSON file with the URL and limits of each endpoint")
+    fetch.add_argument("--at", type=datetime.fromisoformat, help="the run time; give an earlier one to resume it")
+    fetch.add_argument("--days-back", type=int, default=DAYS_BACK, help="days before yesterday to count again")
+    fetch.add_argument("--batch-size", type=int, help="plates to ask about; by default all that are pending")
+
     stream = commands.add_parser("stream", parents=[data, warehouse], help="run a stream")
     stream.set_defaults(command=_stream)
     stream.add_argument("name", choices=STREAMS)

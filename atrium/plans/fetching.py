@@ -30,7 +30,7 @@ def landing_table(endpoint: str) -> Table:
     return Table(
         f"landed_{endpoint}",
         """endpoint string, run_at timestamp_ntz, object_id string, skip_n int, http_status int, attempts int,
-        body_json string""",
+        body_json string, days_back int""",
         key=("run_at", "object_id", "skip_n"),
         partition_by="CAST(run_at AS DATE)",
     )
@@ -47,14 +47,13 @@ def as_responses(landed: DataFrame) -> DataFrame:
     return conform(landed.withColumns(columns), SCHEMAS["api_responses"])
 
 
-def as_flow_pages(landed: DataFrame, days_back: int = DAYS_BACK) -> DataFrame:
+def as_flow_pages(landed: DataFrame) -> DataFrame:
     """Landed people counts in the shape of the raw table ``flow_pages``."""
     items = as_struct_type(SCHEMAS["flow_pages"])["report_items"].dataType.simpleString()
     page = F.from_json("body_json", f"items {items}, has_more boolean, total int")
     columns = {
         "page_id": _answer_id(),
         "id_camera": F.col("object_id"),
-        "days_back": F.lit(days_back),
         "has_more": page["has_more"],
         "total_items": page["total"],
         "report_items": page["items"],
@@ -70,6 +69,19 @@ def as_lookups(landed: DataFrame) -> DataFrame:
     return conform(answers.select("*", "vehicle.*"), SCHEMAS["plate_lookups"])
 
 
+FETCHED_TABLES = {
+    "api_responses": (as_responses, ("weather", "units", "unit", "video")),
+    "flow_pages": (as_flow_pages, ("counts",)),
+    "plate_lookups": (as_lookups, ("registry",)),
+}
+
+
+def landed_raw_table(warehouse: Warehouse, name: str) -> DataFrame:
+    """All that has ever landed for one of the ``FETCHED_TABLES``, in that raw table's shape."""
+    reshape, endpoints = FETCHED_TABLES[name]
+    return reshape(union_all(warehouse.read(landing_table(endpoint)) for endpoint in endpoints))
+
+
 def _answer_id() -> Column:
     """An id that stays the same when a run is read again, and rises from page to page of a request."""
     return F.shiftrightunsigned(F.xxhash64("endpoint", "run_at", "object_id"), 2) + F.col("skip_n")
@@ -86,6 +98,11 @@ class FetchRun:
     warehouse: Warehouse
     services: Mapping[str, Service]
     run_at: datetime
+    days_back: int = DAYS_BACK
+
+    def __post_init__(self) -> None:
+        if unknown := self.services.keys() - set(ENDPOINTS):
+            raise ValueError(f"unknown endpoints {sorted(unknown)}; the endpoints are {', '.join(ENDPOINTS)}")
 
     def landed(self, endpoint: str) -> DataFrame:
         """What this run has been answered so far."""
@@ -103,16 +120,17 @@ class FetchRun:
         is_final = status.isNotNull() & (status != TOO_MANY_REQUESTS) & (status < SERVER_ERROR)
         answered = self.landed(endpoint).groupBy("object_id").agg(F.every(is_final).alias("fully"))
         open_requests = requests.join(answered.where("fully"), "object_id", "left_anti")
-        answers = fetch(open_requests, self.services[endpoint])
+        answers = fetch(open_requests, self.services[endpoint]).withColumns(
+            {"endpoint": F.lit(endpoint), "run_at": moment(self.run_at), "days_back": F.lit(self.days_back)}
+        )
         with self.warehouse.transaction() as transaction:
-            stamped = answers.withColumns({"endpoint": F.lit(endpoint), "run_at": moment(self.run_at)})
-            return {endpoint: sum(transaction.upsert(landing_table(endpoint), stamped).values())}
+            return {endpoint: sum(transaction.upsert(landing_table(endpoint), answers).values())}
 
     def weather(self, malls: DataFrame) -> dict[str, int]:
         """Ask for the weather in every mall's city."""
         return self.land("weather", _requests(malls, F.col("id_cidade")))
 
-    def people_counters(self, days_back: int = DAYS_BACK) -> dict[str, int]:
+    def people_counters(self) -> dict[str, int]:
         """Walk the directory from unit pages to cameras, then ask each for its name and recent counts.
 
         The requests for counts have the columns ``start_time`` and ``end_time``.
@@ -120,7 +138,7 @@ class FetchRun:
         landed = self.land("units", _requests(self.warehouse.spark.range(1), F.lit("all")))
         landed |= self.land("unit", _requests(listed_units(as_responses(self.landed("units"))), F.col("id_unit")))
         cameras = materialize(_requests(unit_cameras(as_responses(self.landed("unit"))), F.col("id_camera")), "cameras")
-        first_day, last_day = look_back(moment(self.run_at), F.lit(days_back))
+        first_day, last_day = look_back(moment(self.run_at), F.lit(self.days_back))
         time_range = {
             "start_time": F.concat(first_day.cast("string"), F.lit(f"T00:00:00{UTC_OFFSET_TEXT}")),
             "end_time": F.concat(last_day.cast("string"), F.lit(f"T23:59:59{UTC_OFFSET_TEXT}")),
@@ -136,8 +154,8 @@ class FetchRun:
         )
 
     def prices(self, catalog: DataFrame) -> dict[str, int]:
-        """Ask for the current price list of every brand in the catalogue."""
-        return self.land("prices", _requests(catalog, F.col("brand_code")))
+        """Ask for the current years and prices of every model in the catalogue."""
+        return self.land("prices", _requests(catalog, F.col("model_code")))
 
     def everything(self, malls: DataFrame, plate_queue: DataFrame, catalog: DataFrame) -> RunReport:
         """Ask all services side by side; one that fails doesn't hold up the others."""

@@ -15,6 +15,7 @@ from atrium.footfall import cameras, people_flow
 from atrium.functions.readable import duration_text
 from atrium.functions.times import local_now, utc_now
 from atrium.operators.frames import literal_frame
+from atrium.plans.fetching import FETCHED_TABLES, landed_raw_table
 from atrium.plans.vehicle_chain import run_vehicle_chain
 from atrium.runs import Outcome, RunReport, attempt, run_together
 from atrium.sinks.warehouse import Table, Warehouse
@@ -38,14 +39,15 @@ RUN_SUMMARY = Table(
 class Setup:
     """Where the jobs read and write, and the settings they take.
 
-    Files come from ``files_folder`` and plates from ``databases`` if those are given, and like all
-    other input from the raw tables in ``data_dir`` if not.
+    Input comes from the raw tables in ``data_dir``. Files may come from ``files_folder`` instead, plates
+    from ``databases``, and with ``fetched`` the services' answers from what has landed in the warehouse.
     """
 
     warehouse: Warehouse
     data_dir: str
     files_folder: str | None = None
     databases: Mapping[str, DatabaseSource] = field(default_factory=dict)
+    fetched: bool = False
     fetch_runs: Collection[datetime] | None = None
     list_streams: Collection[str] = mailing_lists.STREAMS
     look_back_days: int = drop_ingest.LOOK_BACK_DAYS
@@ -55,6 +57,8 @@ class Setup:
     report_sql: str | None = None
 
     def raw(self, name: str) -> DataFrame:
+        if self.fetched and name in FETCHED_TABLES:
+            return landed_raw_table(self.warehouse, name)
         return read_table(self.warehouse.spark, self.data_dir, name)
 
     def uploads(self) -> DataFrame:

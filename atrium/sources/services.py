@@ -7,6 +7,7 @@ its share of the limit. Answers come back raw; making sense of them is the busin
 from __future__ import annotations
 
 import json
+import string
 import sys
 import time
 import urllib.error
@@ -20,6 +21,7 @@ from typing import Any, NamedTuple
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 # The tasks' code travels with them, so the executors don't need this package installed.
@@ -82,6 +84,14 @@ def http_service(
     return Service(lambda requests: requests.withColumn("address", url), transport, limits, page_size is not None)
 
 
+def configured_service(url: str, limits: Mapping[str, Any], **options: Any) -> Service:
+    """An :func:`http_service` from plain settings; ``{column}`` in the URL stands for a request's value."""
+    pieces = []
+    for text, column, *_ in string.Formatter().parse(url):
+        pieces += [F.lit(text), F.url_encode(column)] if column else [F.lit(text)]
+    return http_service(F.concat(*pieces), Limits(**limits), **options)
+
+
 def http_get(url: str, skip: int | None, headers: dict[str, str], page_size: int | None, timeout: float) -> Answer:
     if skip is not None:
         url += f"{'&' if '?' in url else '?'}skip={skip}&limit={page_size}"

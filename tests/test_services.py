@@ -9,11 +9,12 @@ import urllib.request
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from atrium.cli import main
 from atrium.footfall import cameras, people_flow
 from atrium.plans.fetching import FetchRun, as_flow_pages, as_lookups, as_responses
 from atrium.sources.services import Answer, Lane, Limits, Service, http_service
 from atrium.vehicles.lookups import with_outcome
-from tests.support import at, raw_frame, tuples
+from tests.support import at, raw_frame, tuples, weather_response
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -84,6 +85,21 @@ def test_http_requests_and_their_failures(spark, monkeypatch):
     assert asked[0] == ("https://counter.example/a?b=1&skip=100&limit=50", "application/json")
 
 
+def test_fetched_answers_are_loaded_from_the_command_line(spark, warehouse, small_dir, tmp_path, monkeypatch):
+    body = weather_response(1, NOW, n_days=2)["body_json"]
+
+    def only_city_one(url, skip, **options):
+        return Answer(200, body) if url == "https://weather.example/?city=1" else Answer(404)
+
+    monkeypatch.setattr("atrium.sources.services.http_get", only_city_one)
+    weather = {"url": "https://weather.example/?city={object_id}", "limits": {"requests_per_minute": 6000}}
+    (tmp_path / "services.json").write_text(json.dumps({"weather": weather}))
+    places = ["--data", small_dir, "--warehouse", warehouse.folder.path]
+    assert main(["fetch", str(tmp_path / "services.json"), *places]) == 0
+    assert main(["run", "weather_load", "--fetched", *places]) == 0
+    assert tuples(warehouse.read("weather_forecast"), "id_cidade", "day_no") == [(1, 1), (1, 2)]
+
+
 def service(transport, paged: bool = False, address: str = "object_id") -> Service:
     return Service(lambda requests: requests.withColumn("address", F.expr(address)), transport, QUICK, paged)
 
