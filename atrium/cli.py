@@ -20,6 +20,7 @@ from atrium.plans.fetching import DAYS_BACK, FetchRun
 from atrium.plans.loads import JOBS, Setup, run_loads
 from atrium.plans.streams import STREAMS, open_stream
 from atrium.session import build_session
+from atrium.sinks import upkeep
 from atrium.sinks.warehouse import Warehouse
 from atrium.sources.jdbc import DatabaseSource
 from atrium.sources.services import configured_service
@@ -108,9 +109,13 @@ def _show(arguments: argparse.Namespace) -> None:
     elif arguments.sql:
         warehouse.query(arguments.sql).show()
     elif arguments.keys:
-        warehouse.audit_keys().show(len(warehouse.table_names()), truncate=False)
+        upkeep.audit_keys(warehouse).show(len(warehouse.table_names()), truncate=False)
     else:
-        print(*(warehouse.unused_folders() if arguments.unused else warehouse.table_names()), sep="\n")
+        print(*(upkeep.unused_paths(warehouse) if arguments.unused else warehouse.table_names()), sep="\n")
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    print(*upkeep.compact(Warehouse(_session(), arguments.warehouse)), sep="\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -159,5 +164,8 @@ def _parser() -> argparse.ArgumentParser:
     what.add_argument("table", nargs="?")
     what.add_argument("--sql", help="show the result of a query over the stored tables")
     what.add_argument("--keys", action="store_true", help="check the stored tables' keys")
-    what.add_argument("--unused", action="store_true", help="list the folders of superseded versions")
+    what.add_argument("--unused", action="store_true", help="list what superseded versions have left behind")
+
+    compact = commands.add_parser("compact", parents=[warehouse], help="gather tables that appends have scattered")
+    compact.set_defaults(command=_compact)
     return parser

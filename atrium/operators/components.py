@@ -25,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     edges = materialize(oriented.distinct(), "edges")
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        for step in (_large_star, _small_star):
+            edges = materialize(step(edges), "edges")
     members = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return members.union(edges.select("low", "low").distinct())
 

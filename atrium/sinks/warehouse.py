@@ -24,7 +24,6 @@ from pyspark.sql.types import StructType
 from atrium.filesystem import Folder
 from atrium.operators.frames import as_struct_type, conform, empty_frame, fits_broadcast
 from atrium.operators.merge import ACTION, merge, unseen
-from atrium.quality.keys import key_audits
 from atrium.quality.names import require_identifier
 from atrium.scratch import materialize, scratch_path, scratch_scope
 from atrium.sources.sql import query_frames
@@ -109,19 +108,6 @@ class Warehouse:
     def table_names(self) -> list[str]:
         return sorted(self.last_commit()["tables"])
 
-    def audit_keys(self) -> DataFrame:
-        """Whether every stored table that declares a key keeps it unique."""
-        keys = {name: entry["key"] for name, entry in self.last_commit()["tables"].items()}
-        return key_audits({name: (self.read(name), key) for name, key in keys.items() if key})
-
-    def unused_folders(self) -> list[str]:
-        """The data folders that the last commit doesn't name. While no job runs, they are safe to remove."""
-        unused = []
-        for name, entry in self.last_commit()["tables"].items():
-            used = {folder.split("/")[1] for folders in entry["partitions"].values() for folder in folders}
-            unused += [f"{name}/{write}" for write in self.folder.names(f"{name}/*") if write not in used]
-        return sorted(map(self.folder.child, unused))
-
     def last_commit(self) -> dict[str, Any]:
         name = self.folder.last_name("_commits/*.json")
         if name is None:
@@ -177,8 +163,12 @@ class Transaction:
         schema = StructType([*old, *(field for field in table.schema if field.name not in old.names)])
         for value, folder in written.items():
             folders[value] = [*folders.get(value, []), folder]
-        entry = {"schema": schema.jsonValue(), "key": list(table.key), "partitions": folders}
-        self._changes["tables"][table.name] = entry
+        self._changes["tables"][table.name] = {
+            "schema": schema.jsonValue(),
+            "key": list(table.key),
+            "partition_by": table.partition_by,
+            "partitions": folders,
+        }
         return measured
 
     def append(self, table: Table, rows: DataFrame, **figures: Column) -> Figures:

@@ -156,7 +156,8 @@ def fetch(requests: DataFrame, service: Service) -> DataFrame:
                     rows = []
         yield pa.RecordBatch.from_pylist(rows, ANSWERS)
 
-    lanes = service.address(requests).select("object_id", "address").repartition(limits.lanes, "object_id")
+    # Dealt out by the id itself, the lanes could be merged with an earlier shuffle and change in number.
+    lanes = service.address(requests).select("object_id", "address").repartition(limits.lanes, F.xxhash64("object_id"))
     return lanes.mapInArrow(work_off, from_arrow_schema(ANSWERS))
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +56,8 @@ def gate_counts(reads: DataFrame, max_lateness: timedelta = MAX_LATENESS, disord
     ``disorder`` is how far the stream may depart from that order, and how long read ids are remembered.
     """
     distinct = (
-        reads.withColumn("arrival", F.col("received_at").cast("timestamp"))
+        _with_fewer_copies(reads)
+        .withColumn("arrival", F.col("received_at").cast("timestamp"))
         .withWatermark("arrival", disorder)
         .dropDuplicates(["read_id", "arrival"])
     )
@@ -74,6 +78,20 @@ def gate_counts(reads: DataFrame, max_lateness: timedelta = MAX_LATENESS, disord
     return StreamJob("gate_counts_stream", distinct.withColumn("reason", reason), count)
 
 
+def _with_fewer_copies(reads: DataFrame) -> DataFrame:
+    """Drop copies within each task's batches of rows.
+
+    Unlike DISTINCT, a stream's deduplication combines nothing before its shuffle, so a source that
+    repeats one read without end would send all of that to one task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch["read_id"]), batch["read_id"]))
+
+    return reads.mapInArrow(first_copies, reads.schema)
+
+
 def new_plates(reads: DataFrame, queue: DataFrame) -> StreamJob:
     """Note each plate that ``queue`` lacks at its first read.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from atrium.functions.plates import clean_plate, is_valid_plate
 from atrium.functions.times import moment
+from atrium.operators.joins import lookup
 from atrium.operators.latest import first_per_key, last_per_key
 from atrium.runs import RunReport, reported, run_together
 from atrium.scratch import cached
@@ -56,8 +57,7 @@ def _with_answers(plates: DataFrame, answers: DataFrame) -> DataFrame:
     usable = answers.where(is_valid_plate(F.col("ds_placa"))).withColumnRenamed("ds_placa", "asked")
     malformed = ~is_valid_plate(F.col("asked"))
     return (
-        plates.withColumn("asked", asked)
-        .join(usable, "asked", "left")
+        lookup(plates.withColumn("asked", asked), usable, ["asked"], spread_by=["ds_placa"])
         .withColumn("outcome", F.when(malformed, INVALID).otherwise(F.coalesce("outcome", F.lit(RETRY))))
         .withColumn("reason", F.when(malformed, BAD_FORMAT_REASON).otherwise(F.col("reason")))
         .drop("asked")

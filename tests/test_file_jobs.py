@@ -78,7 +78,7 @@ def test_drops_load_by_column_name_once_and_failures_are_retried(spark, warehous
     assert second.figures == {"files_new": 0, "files_retried": 1, "rows_loaded": 1, "quarantined": 0}
     assert not any(third.figures.values())
     assert tuples(warehouse.read(drop_files.REJECTS), "row_no", "record", "reason") == [
-        (None, None, "unclosed_quote"),
+        (0, None, "unclosed_quote"),
         (3, "9,2,too wide", "too_many_fields"),
     ]
 

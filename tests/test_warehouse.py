@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from atrium import scratch
 from atrium.operators.frames import literal_frame
 from atrium.runs import run_together
+from atrium.sinks import upkeep
 from atrium.sinks.warehouse import ConcurrentChange, Table, Warehouse
 from tests.support import tuples
 
@@ -79,8 +80,18 @@ def test_appending_adds_columns_and_replacing_resets_them(spark, warehouse):
     with warehouse.transaction() as transaction:
         transaction.replace(NOTES, notes(spark, "y"))
     assert tuples(warehouse.read("notes")) == [("y",)]
-    unused = warehouse.unused_folders()
-    assert len(unused) == 2 and not any(folder in warehouse.read("notes").inputFiles()[0] for folder in unused)
+
+
+def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, warehouse):
+    for day, key in ((1, "a"), (2, "a"), (2, "b"), (2, "c")):
+        with warehouse.transaction() as transaction:
+            transaction.append(COUNTS, counts(spark, (day, key, 1)))
+    before = tuples(warehouse.read(COUNTS))
+    assert [upkeep.compact(warehouse, max_folders=2) for _ in range(2)] == [["counts"], []]
+    assert tuples(warehouse.read(COUNTS)) == before
+    unused = upkeep.unused_paths(warehouse)
+    assert [Path(path).parent.name for path in unused] == ["_commits"] * 4 + ["counts"] * 3
+    assert not any(path in file for path in unused for file in warehouse.read(COUNTS).inputFiles())
 
 
 def test_stored_tables_can_be_queried_and_audited(spark, warehouse):
@@ -91,7 +102,7 @@ def test_stored_tables_can_be_queried_and_audited(spark, warehouse):
         (14,)
     ]
     assert tuples(warehouse.query("SELECT '{}'")) == [("{}",)]
-    assert tuples(warehouse.audit_keys(), "table_name", "passed") == [("counts", True), ("notes", False)]
+    assert tuples(upkeep.audit_keys(warehouse), "table_name", "passed") == [("counts", True), ("notes", False)]
 
 
 def test_runs_conflict_only_over_the_same_table(spark, warehouse):
