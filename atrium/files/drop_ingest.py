@@ -126,14 +126,15 @@ def ingest_drops(
     """Load the recent files that are new or failed before. Changed content of a loaded path is not read."""
     with warehouse.transaction() as transaction:
         staged = stage(read_due_files(uploads, transaction.read(MANIFEST), run_at, look_back_days))
+        tries = manifest_rows(staged, run_at)
         (rows_loaded, failed), quarantined, noted = run_together(
             warehouse.spark,
             partial(append_by_category, transaction, staged),
             partial(drop_files.quarantine, transaction, staged),
-            partial(transaction.upsert, MANIFEST, manifest_rows(staged, run_at)),
+            partial(transaction.upsert, MANIFEST, tries),
         )
-        tries = manifest_rows(_with_load_failures(staged, failed), run_at)
         if failed:
+            tries = manifest_rows(_with_load_failures(staged, failed), run_at)
             transaction.upsert(MANIFEST, tries)
     figures = {
         "files_new": noted["inserted"],
@@ -141,7 +142,7 @@ def ingest_drops(
         "rows_loaded": rows_loaded,
         "quarantined": quarantined,
     }
-    return reported("file drop", RunReport(figures, failed, category_summary(uploads, tries, run_at)))
+    return reported("file drop", RunReport(figures, failed, partial(category_summary, uploads, tries, run_at)))
 
 
 def stage(parsed: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from atrium.functions.reuse import built_once
 from atrium.functions.text import null_if_token, snake_case
 from atrium.functions.times import moment, parse_time
 from atrium.operators.frames import union_all, use_all_cores, with_costly_columns
@@ -68,7 +69,13 @@ def parse(files: DataFrame, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
     """List files as blocks of records, with the ``file_fault``, if any, and each block's first bad records."""
     content = F.when(F.col("size_bytes") <= max_bytes, F.col("file_bytes"))
     decoded = with_text(files.withColumns({"file_bytes": content, "is_too_large": content.isNull()}))
-    columns = F.col("columns")
+    described = with_costly_columns(with_records(decoded, F.col("text")), **_file_checks())
+    counted = described.withColumn("n_records", F.when(~F.col("unclosed_quote"), F.size("records").cast("bigint")))
+    return in_blocks(counted.drop("text", "header", "unclosed_quote", "is_too_large")).withColumns(_record_checks())
+
+
+@built_once
+def _file_checks() -> dict[str, Column]:
     allowed = F.coalesce(
         *(F.when(F.col("stream") == stream, F.lit(list(names))) for stream, names in STREAM_COLUMNS.items())
     )
@@ -77,24 +84,23 @@ def parse(files: DataFrame, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
         .when(F.col("records").isNull(), "undecodable")
         .when(F.col("unclosed_quote"), "unclosed_quote")
         .when(F.size("records") == 0, "empty")
-        .when(F.size(F.array_intersect(columns, allowed)) < F.size(columns), "bad_header")
+        .when(F.size(F.array_intersect("columns", allowed)) < F.size("columns"), "bad_header")
     )
-    split = with_records(decoded, F.col("text"))
-    described = with_costly_columns(split, columns=F.transform("header", snake_case), file_fault=file_fault)
-    counted = described.withColumn("n_records", F.when(~F.col("unclosed_quote"), F.size("records").cast("bigint")))
+    return {"columns": F.transform("header", snake_case), "file_fault": file_fault}
+
 
-    time_place = F.array_position(columns, TIME_COLUMN).cast("int")
+@built_once
+def _record_checks() -> dict[str, Column]:
+    time_place = F.array_position("columns", TIME_COLUMN).cast("int")
 
     def has_bad_time(record: Column) -> Column:
         value = F.slice(fields(record), time_place, 1)
         return F.exists(value, lambda text: null_if_token(text).isNotNull() & parse_time(text).isNull())
 
-    return in_blocks(counted.drop("text", "header", "unclosed_quote", "is_too_large")).withColumns(
-        {
-            "first_bad_width": _first_record(lambda record: F.size(fields(record)) != F.size(columns)),
-            "first_bad_value": F.when(time_place > 0, _first_record(has_bad_time)),
-        }
-    )
+    return {
+        "first_bad_width": _first_record(lambda record: F.size(fields(record)) != F.size("columns")),
+        "first_bad_value": F.when(time_place > 0, _first_record(has_bad_time)),
+    }
 
 
 def _first_record(is_faulty: Callable[[Column], Column]) -> Column:
@@ -173,7 +179,7 @@ def sync_lists(
 
     failed = failures(outcomes)
     status = F.when(F.col("stream").isin(*failed), "failed").otherwise(F.col("status"))
-    summary = folder_summary(snapshots.withColumn("status", status), uploads, run_at, streams)
+    summary = partial(folder_summary, snapshots.withColumn("status", status), uploads, run_at, streams)
     figures = {**found.get, "rows_loaded": sum(successes(outcomes).values())}
     return reported("mailing lists", RunReport(figures, failed, summary))
 
@@ -182,16 +188,11 @@ def _replace_folders(
     transaction: Transaction, stream: str, blocks: DataFrame, snapshots: DataFrame, run_at: datetime
 ) -> int:
     """Put a stream's sound snapshots in the place of their accounts' rows; returns the rows loaded."""
-
-    def value(name: str) -> Column:
-        text = null_if_token(field_named(name))
-        return (parse_time(text) if name == TIME_COLUMN else text).alias(name)
-
     table, in_stream = list_table(stream), F.col("stream") == stream
     accounts = snapshots.where(in_stream & (F.col("status") == "success")).select("account")
     sound = lookup(blocks.where(in_stream), accounts, ["account"], spread_by=["rows_before"], how="inner")
     fresh = explode_records(sound, "account", "file_path", "columns").select(
-        "account", "row_no", "file_path", *map(value, STREAM_COLUMNS[stream]), moment(run_at).alias("loaded_at")
+        "account", "row_no", "file_path", *_values(stream), moment(run_at).alias("loaded_at")
     )
     is_replaced = accounts.withColumn("is_replaced", F.lit(True))
     untouched = lookup(transaction.read(table), is_replaced, ["account"], ["row_no"]).where(F.isnull("is_replaced"))
@@ -199,6 +200,12 @@ def _replace_folders(
     return transaction.replace(table, rows, loaded=F.count("is_fresh"))["loaded"]
 
 
+@built_once
+def _values(stream: str) -> list[Column]:
+    texts = {name: null_if_token(field_named(name)) for name in STREAM_COLUMNS[stream]}
+    return [(parse_time(text) if name == TIME_COLUMN else text).alias(name) for name, text in texts.items()]
+
+
 def all_list_rows(warehouse: Warehouse) -> DataFrame:
     """The rows of all three tables side by side, with their ``stream``."""
     rows = union_all(warehouse.read(list_table(stream)).withColumn("stream", F.lit(stream)) for stream in STREAMS)

@@ -146,5 +146,5 @@ def load_cameras(
             lambda: transaction.upsert(CAMERAS, camera_rows(responses, units), newer_by=["dt_criacao"]),
             unmapped.select("id_unit").distinct().count,
         )
-    breakdown = unmapped.select("id_unit", "ds_shopping").distinct()
+    breakdown = unmapped.select("id_unit", "ds_shopping").distinct
     return reported("cameras", RunReport({**merged, "unmapped_units": n_unmapped}, breakdown=breakdown))

@@ -193,9 +193,10 @@ def run_loads(
     def run_job(name: str) -> tuple[RunReport, dict]:
         for run_at in runs[name]:
             report = JOBS[name].run(setup, run_at)
-        if store_breakdowns and report.breakdown is not None:
+        if store_breakdowns and report.breakdown:
+            rows = report.breakdown()
             with warehouse.transaction() as transaction:
-                transaction.replace(Table(f"report_{name}", report.breakdown.schema), report.breakdown)
+                transaction.replace(Table(f"report_{name}", rows.schema), rows)
         extras = [value.alias(metric) for metric, value in (metrics or {}).get(name, {}).items()]
         return report, JOBS[name].result(warehouse).agg(F.count("*").alias("_rows"), *extras).first().asDict()
 

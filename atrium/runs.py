@@ -20,11 +20,11 @@ MAX_PARALLEL_PARTS = 8
 
 @dataclass(frozen=True)
 class RunReport:
-    """How a run went: headline figures, the parts that failed, and rows per folder, mall or source."""
+    """How a run went: headline figures, the parts that failed, and on demand rows per folder, mall or source."""
 
     figures: Mapping[str, Any]
     failures: Mapping[str, str] = field(default_factory=dict)
-    breakdown: DataFrame | None = None
+    breakdown: Callable[[], DataFrame] | None = None
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from atrium.functions.reuse import built_once
 from atrium.functions.text import matches
 from atrium.operators.frames import with_costly_columns
 
@@ -35,14 +36,17 @@ def with_records(files: DataFrame, text: Column) -> DataFrame:
     ``header`` is null for a file without any record; all three are null if the text is.
     """
     found = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
+    return with_costly_columns(files, _lines=found).withColumns(_parts_of_lines()).drop("_lines")
+
+
+@built_once
+def _parts_of_lines() -> dict[str, Column]:
     lines = F.col("_lines")
-    left_open = matches(F.try_element_at(lines, F.lit(-1)), _RECORD_LEFT_OPEN)
-    parts = {
+    return {
         "header": fields(F.get(lines, 0)),
         "records": F.slice(lines, 2, F.array_size(lines)),
-        "unclosed_quote": (F.array_size(lines) > 0) & left_open,
+        "unclosed_quote": (F.array_size(lines) > 0) & matches(F.try_element_at(lines, F.lit(-1)), _RECORD_LEFT_OPEN),
     }
-    return with_costly_columns(files, _lines=found).withColumns(parts).drop("_lines")
 
 
 def in_blocks(files: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from atrium.functions.reuse import built_once
 from atrium.functions.text import matches
 from atrium.operators.frames import with_costly_columns
 
@@ -55,9 +56,13 @@ def decode(content: Column, encoding: Column) -> Column:
 
 def with_text(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` with its ``encoding`` and its ``text``, which is null if undecodable."""
+    return with_costly_columns(files, **_decoding()).drop("file_bytes")
+
+
+@built_once
+def _decoding() -> dict[str, Column]:
     content = F.col("file_bytes")
-    decoded = with_costly_columns(files, encoding=detect_encoding(content), text=decode(content, F.col("encoding")))
-    return decoded.drop("file_bytes")
+    return {"encoding": detect_encoding(content), "text": decode(content, F.col("encoding"))}
 
 
 def _latin1(content: Column) -> Column:

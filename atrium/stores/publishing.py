@@ -74,5 +74,5 @@ def publish_store_report(
     rows = warehouse.read(REPORT_TABLE)
     export = store_exports(warehouse, organization_id).publish(rows, run_at)
     figures = {"malls": len(codes) - len(failed), "rows": export.header["items"]["count"]}
-    per_mall = mall_summary(rows, estate.malls.where(F.col("ds_sigla").isin(codes))) if sql is None else None
+    per_mall = partial(mall_summary, rows, estate.malls.where(F.col("ds_sigla").isin(codes))) if sql is None else None
     return reported("store report", RunReport(figures, failed, per_mall))

@@ -52,4 +52,5 @@ def refresh_fact(warehouse: Warehouse, details: DataFrame, prices: DataFrame, ru
     """Rebuild the fact table. Readers see the old rows until the new ones are complete."""
     with warehouse.transaction(completes=(JOB, run_at)) as transaction:
         figures = transaction.replace(FACT, fact_rows(details, prices, run_at))
-    return reported(JOB, RunReport(figures, breakdown=statistics(warehouse.read(FACT))))
+        written = transaction.read(FACT)
+    return reported(JOB, RunReport(figures, breakdown=lambda: statistics(written)))

@@ -131,4 +131,4 @@ def drain_queue(warehouse: Warehouse, lookups: DataFrame, max_tries: int = MAX_T
         figures = transaction.replace(
             PLATES, tried, [PENDING_PARTITION], still_pending=F.count_if(F.col("ds_status") == RETRY)
         )
-    return reported("plate_queue_drain", RunReport(figures, breakdown=outcomes_per_try(tried)))
+    return reported("plate_queue_drain", RunReport(figures, breakdown=lambda: outcomes_per_try(tried)))

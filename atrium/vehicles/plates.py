@@ -123,7 +123,7 @@ def consolidate_plates(warehouse: Warehouse, sources: Sources, run_at: datetime)
     seen, failed = extract(warehouse.spark, sources, sightings)
     plates = seen.where(fits_queue()).select("ds_placa").distinct().withColumn("nr_tentativas", F.lit(0))
     with warehouse.transaction(completes=(JOB, run_at)) as transaction:
-        summary = run_summary(seen, transaction.read(PLATES))
+        summary = partial(run_summary, seen, transaction.read(PLATES))
         queued, overlong = run_together(
             warehouse.spark,
             lambda: PLATE_QUEUE.enqueue(transaction, plates, run_at),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from atrium.functions import json_values
 from atrium.functions.json_values import as_integer, as_number, as_text
+from atrium.functions.reuse import built_once
 from atrium.functions.times import parse_day_first_date
 from atrium.operators.frames import use_all_cores, with_costly_columns
 from atrium.operators.latest import last_per_key
@@ -46,15 +47,12 @@ def _lacks_a_field(typed: Column, fields: dict) -> Column:
     return F.greatest(*(typed[column].isNull() for column, _ in fields.values()))
 
 
-def validated(responses: DataFrame) -> DataFrame:
-    """Every weather response with its ``verdict``, its typed reading and its typed ``days``.
-
-    The verdict is the first fault found, or ``ok``. Only a rejected document keeps its ``body_json``.
-    """
-    body = json_values.mark_strings(json_values.quote_numbers(F.col("body_json"), COORDINATES))
+@built_once
+def _reading_steps() -> dict[str, Column]:
     document, results, days = F.col("document"), F.col("results"), F.col("days")
     forecast = results["forecast"]
-    steps = {
+    return {
+        "marked": json_values.mark_strings(json_values.quote_numbers(F.col("body_json"), COORDINATES)),
         "document": json_values.open_document(F.col("marked"), ["valid_key", "results"]),
         "results": json_values.as_object(document["results"], [*READING_FIELDS, *COORDINATES, "forecast"]),
         "reading": _typed(results, READING_FIELDS),
@@ -69,14 +67,21 @@ def validated(responses: DataFrame) -> DataFrame:
             .otherwise("ok")
         ),
     }
+
+
+def validated(responses: DataFrame) -> DataFrame:
+    """Every weather response with its ``verdict``, its typed reading and its typed ``days``.
+
+    The verdict is the first fault found, or ``ok``. Only a rejected document keeps its ``body_json``.
+    """
     weather = use_all_cores(responses.where(F.col("endpoint") == "weather"), "response_id")
-    return with_costly_columns(weather, marked=body, **steps).select(
+    return with_costly_columns(weather, **_reading_steps()).select(
         "response_id",
         "id_cidade",
         "run_at",
         "verdict",
         F.when(~is_valid(), F.col("body_json")).alias("body_json"),
-        *(json_values.as_written(results[name]).alias(column) for name, column in COORDINATES.items()),
+        *(json_values.as_written(F.col("results")[name]).alias(column) for name, column in COORDINATES.items()),
         "reading.nr_temperatura_atual",
         "reading.nr_umidade_atual",
         "days",

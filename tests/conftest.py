@@ -23,7 +23,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # A zone far from UTC and with daylight saving shows up any result that depends on it.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("atrium-tests", "local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("atrium-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

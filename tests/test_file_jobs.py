@@ -39,7 +39,7 @@ def test_a_damaged_snapshot_leaves_the_old_rows_and_stops_no_other_folder(spark,
 
     stored = tuples(warehouse.read(UNSUBSCRIBES), "account", "subscriber_id", "date_unsubscribed", "loaded_at")
     assert stored == [("a", "é", None, MONDAY), ("b", "3", None, TUESDAY)]
-    assert tuples(report.breakdown, "account", "status", "verdict", "rows_loaded", "bytes_processed") == [
+    assert tuples(report.breakdown(), "account", "status", "verdict", "rows_loaded", "bytes_processed") == [
         ("a", "failed", "bad_width", 0, 0),
         ("b", "success", "ok", 1, 37),
         ("c", "failed", "too_large", 0, 0),
@@ -96,7 +96,7 @@ def test_a_category_that_cannot_be_written_is_retried_alone(spark, warehouse):
     with fail_writes_to("drop_bad"):
         report = drop_ingest.ingest_drops(warehouse, delivered, MONDAY)
     assert list(report.failures) == ["drop_bad"]
-    assert tuples(report.breakdown, "categoria", "files_failed", "rows_loaded") == [
+    assert tuples(report.breakdown(), "categoria", "files_failed", "rows_loaded") == [
         (None, 1, 1),
         ("bad", 1, 0),
         ("good", 0, 1),

@@ -44,7 +44,7 @@ def test_units_without_a_mall_are_reported(spark, warehouse):
     malls = raw_frame(spark, "malls", [{"ds_sigla": "BB", "mall_no": 1, "name_keys": ["boto"]}])
     report = cameras.load_cameras(warehouse, raw_frame(spark, "api_responses", [response]), malls)
     assert report.figures["unmapped_units"] == 1
-    assert tuples(report.breakdown) == [("u2", "Galpão")]
+    assert tuples(report.breakdown()) == [("u2", "Galpão")]
 
 
 def test_a_weather_run_loads_once_and_one_without_a_valid_document_changes_nothing(spark, warehouse):

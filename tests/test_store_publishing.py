@@ -37,7 +37,7 @@ def test_a_failing_mall_is_reported_and_the_others_are_published_unchanged(wareh
     report = publishing.publish_store_report(warehouse, damaged, NOW, 1, ["AA", "BB"])
     assert list(report.failures) == ["BB"]
     assert tuples(warehouse.read(publishing.REPORT_TABLE)) == alone
-    assert tuples(report.breakdown, "shopping", "n_rows") == [("AA", len(alone)), ("BB", 0)]
+    assert tuples(report.breakdown(), "shopping", "n_rows") == [("AA", len(alone)), ("BB", 0)]
 
 
 def test_exports_keep_their_versions_and_a_failed_one_is_never_the_latest(spark, tmp_path: Path):

@@ -41,7 +41,7 @@ def test_failed_sources_are_reported_and_the_others_are_queued(spark, warehouse)
     report = plates.consolidate_plates(warehouse, sources, NOW)
     assert sorted(report.failures) == ["breaks off", "unreachable"]
     assert report.figures == {"distinct": 1, "new": 1, "existing": 0, "quarantined": 1}
-    assert dict(tuples(report.breakdown))["new_rate"] == "100.0%"
+    assert dict(tuples(report.breakdown()))["new_rate"] == "100.0%"
     again = plates.consolidate_plates(warehouse, sources, LATER)
     assert again.figures == {"distinct": 1, "new": 0, "existing": 1, "quarantined": 0}
     assert tuples(warehouse.read(PLATES)) == [("ABC1234", "N", None, 0, None, NOW)]
@@ -91,7 +91,7 @@ def test_draining_reports_every_try(spark, warehouse):
     plates.import_queue(warehouse, queue_of(spark, AAA0001="N", AAA0002="N", BAD="E"))
     lookups = answers(spark, {"ds_placa": "AAA0001", "http_status": 429}, {"ds_placa": "AAA0001"})
     report = plate_cycle.drain_queue(warehouse, lookups, max_tries=3)
-    assert tuples(report.breakdown) == [(1, "E", 2), (1, "I", 1), (2, "E", 1), (2, "S", 1), (3, "E", 1)]
+    assert tuples(report.breakdown()) == [(1, "E", 2), (1, "I", 1), (2, "E", 1), (2, "S", 1), (3, "E", 1)]
 
 
 def test_a_vehicle_is_priced_once_for_all_its_fabrication_years(spark, warehouse):
@@ -110,7 +110,7 @@ def test_a_vehicle_is_priced_once_for_all_its_fabrication_years(spark, warehouse
     fact.refresh_fact(warehouse, details, warehouse.read(PRICES), NOW)
     report = fact.refresh_fact(warehouse, details.where("ds_placa <> 'AAA2018'"), warehouse.read(PRICES), LATER)
     assert tuples(warehouse.read(FACT), "ds_placa") == [("AAA2019",), ("AAA2020",)]
-    assert tuples(report.breakdown)[0] == (None, 2, 2, 1, 1, 0)
+    assert tuples(report.breakdown())[0] == (None, 2, 2, 1, 1, 0)
 
 
 def test_the_chain_resumes_after_its_last_finished_job(spark, warehouse, small_dir):

@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from atrium import scratch
@@ -46,6 +47,19 @@ def test_a_failed_write_publishes_nothing_of_its_transaction(spark, warehouse):
     assert not warehouse.has_completed("job", 1)
 
 
+def test_a_task_that_dies_half_way_is_neither_written_nor_counted_twice(spark, warehouse):
+    def die_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("executor lost")
+            yield batch
+
+    rows = spark.range(100_000, numPartitions=2).selectExpr("id % 3 AS day", "CAST(id AS STRING) AS key", "1 AS n")
+    with warehouse.transaction() as transaction:
+        assert transaction.append(COUNTS, rows.mapInArrow(die_once, rows.schema)) == {"rows": 100_000}
+    assert tuples(upkeep.audit_keys(warehouse), "n_rows", "passed") == [(100_000, True)]
+
+
 def test_upsert_rewrites_only_the_touched_partitions(spark, warehouse):
     with warehouse.transaction() as transaction:
         transaction.upsert(COUNTS, counts(spark, (1, "a", 1), (2, "a", 1), (2, "b", 1), (None, "a", 1)))
