@@ -30,6 +30,8 @@ def key_audit(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def key_audits(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """:func:`key_audit` for several tables, given by name with their rows and key."""
+    if not tables:
+        raise ValueError("there is no table with a key to audit")
     return union_all(
         key_audit(rows, key).select(F.lit(name).alias("table_name"), "*") for name, (rows, key) in tables.items()
     )
