@@ -63,6 +63,10 @@ def with_costly_columns(rows: DataFrame, **values: Column) -> DataFrame:
     return rows
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the frame's size. It comes from file sizes and starts no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

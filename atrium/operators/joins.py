@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atrium.functions.times import duration, time_slice
-from atrium.operators.frames import fits_broadcast
+from atrium.operators.frames import fits_broadcast, shuffle_partitions
 from atrium.operators.ordered import with_next
 
 ANCHOR_LENGTH = 2
@@ -43,7 +43,7 @@ def lookup(
 
 def _busiest_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """As many keys, null among them, as there are partitions: no other key has enough rows to fill one."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(*key).count().where(F.col("count") > ROWS_PER_PART)
     parts = F.least(F.floor(F.col("count") / ROWS_PER_PART), F.lit(partitions * PARTS_PER_PARTITION))
     top = counts.orderBy(F.desc("count"), *key).limit(partitions)

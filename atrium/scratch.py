@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -14,9 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from atrium.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _own_folders: dict[str, str] = {}
 _innermost_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_cleanup_lock = threading.Lock()
+_cleanup_users: Counter[SparkSession] = Counter()
+_cleanup_before: dict[SparkSession, str] = {}
 
 
 @cache
@@ -32,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return _single_machine_folder()
 
@@ -62,10 +69,38 @@ def materialize(rows: DataFrame, label: str = "rows", partition_by: str | None =
     Like a checkpoint this cuts the lineage; as Parquet, the copy also has a known size and lets
     later steps prune columns and partitions.
     """
-    spark = rows.sparkSession
+    return written(rows, scratch_path(rows.sparkSession, label), partition_by)
+
+
+def written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``rows`` to a path that doesn't exist yet, and read them from there."""
+    rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame], label: str = "rows") -> DataFrame:
+    """Run a job of several steps and keep only its result: what the steps wrote or shuffled goes again."""
     path = scratch_path(spark, label)
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(spark), short_lived_shuffles(spark):
+        return written(steps(), path)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, so that a job needs disk for one step at a time."""
+    with _cleanup_lock:
+        if not _cleanup_users[spark]:
+            _cleanup_before[spark] = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        _cleanup_users[spark] += 1
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            _cleanup_users[spark] -= 1
+            if not _cleanup_users[spark]:
+                del _cleanup_users[spark]
+                spark.conf.set(SHUFFLE_CLEANUP_SETTING, _cleanup_before.pop(spark))
 
 
 @contextmanager
