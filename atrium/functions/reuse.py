@@ -1,4 +1,4 @@
-"""Building a large expression takes thousands of calls into the JVM, too many to repeat for every batch."""
+"""Building an expression once, and evaluating it once."""
 
 from __future__ import annotations
 
@@ -6,10 +6,20 @@ from collections.abc import Callable
 from functools import lru_cache, wraps
 
 from pyspark import SparkContext
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row, however often ``use`` refers to it, also from inside other lambdas."""
+    return F.transform(F.array(value), use)[0]
 
 
 def built_once(build: Callable) -> Callable:
-    """Keep the columns that a function returns for each of its arguments, while Spark keeps running."""
+    """Keep the columns that a function returns for each of its arguments, while Spark keeps running.
+
+    Building a large expression takes thousands of calls into the JVM, too many to repeat for every batch.
+    """
     kept = lru_cache(lambda context, *arguments: build(*arguments))
 
     @wraps(build)
