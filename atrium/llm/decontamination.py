@@ -8,7 +8,7 @@ Texts are compared as sequences of word shingles, ignoring case and ASCII punctu
 2. Fingerprints are cut into four blocks. Two that differ in at most ``radius`` bits differ in at most
    a quarter of that in one block, so looking up each block finds every one of them (multi-index
    hashing; Norouzi, Punjani and Fleet, 2012). A word-for-word copy has distance 0 and is always found.
-3. Each candidate passage, of exactly the item's length, is verified by its weighted Jaccard similarity.
+3. Each candidate passage, as long as the item unless the text ends, is verified by weighted Jaccard similarity.
    A shingle that ``n`` different items have weighs ``1 / (1 + ln n)``, so that shared instructions count for less.
 
 The index is broadcast and documents are never shuffled.

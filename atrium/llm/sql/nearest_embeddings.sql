@@ -1,12 +1,12 @@
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)::BIGINT) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)::BIGINT) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scores AS (
     SELECT
         asking.vec_id AS query_id,
         offered.vec_id,
-        coalesce(list_sum(list_transform(list_zip(asking.vector, offered.vector), p -> p[1] * p[2])), 0)::BIGINT AS score
+        coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(asking.vector, offered.vector)]), 0)::BIGINT AS score
     FROM vectors AS asking
     JOIN vectors AS offered ON asking.vec_id <> offered.vec_id
     WHERE asking.vec_id % 50 = 0
