@@ -8,8 +8,8 @@ unknown words, of which there are taken to be one more than known ones.
 Tokens are the runs without ASCII white space, A-Z lower-cased, and then an end mark; a word is known
 by its 64-bit hash. There is one table per order, partitioned by a hash of the whole n-gram, so the
 continuations of a frequent word spread over all partitions. Nothing is pruned, broadcast or collected:
-each block of documents sends its different n-grams to their partitions, gets the entries back, and
-evaluates the recursion for every token.
+each block of documents sends its different n-grams to their partitions, gets the counts back, and
+follows the recursion for every token. Weights are then fetched only for the contexts that backed off.
 """
 
 from __future__ import annotations
@@ -34,15 +34,16 @@ from atrium.scratch import materialize, materialize_steps, scratch_path, scratch
 
 # Higher counts are reliable as they are.
 MAX_DISCOUNTED = 5
-TOKENS_PER_PARTITION = 750_000
-BLOCK_BYTES = 4 << 20
+# The tables get a partition for this much training text.
+BYTES_PER_PARTITION = 5 << 20
+BLOCK_BYTES = 8 << 20
 # Discounted counts are whole multiples of 1 / UNIT, so their sums are exact in any order.
 UNIT = 1 << 16
 
 # The hashes that stand for the marks before and after a text.
 _START, _END = 0, 1
 _TYPES = {"word": np.uint64, "backoff": np.float64}
-_BLOCK = "doc_ids array<long>, sizes binary, tokens binary, words binary, n_tokens long"
+_BLOCK = "doc_ids array<long>, sizes binary, tokens binary, words binary, word_parts binary, n_bytes long"
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
 Columns = dict[str, np.ndarray]
@@ -87,7 +88,11 @@ class Summary:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """``tables[n - 1]`` holds the n-grams, with their count, and as contexts their total and backoff weight."""
+    """``tables[n - 1]`` holds the n-grams with their ``count``.
+
+    As contexts, all but the longest also have a log10 ``backoff`` weight, and the ``surplus`` of their
+    total over their count, which is nearly always 0.
+    """
 
     summary: Summary
     tables: Sequence[DataFrame]
@@ -103,14 +108,14 @@ class KatzModel:
             raise ValueError("order must be positive")
         spark = docs.sparkSession
         folder = Folder(spark, path or scratch_path(spark, "katz"))
+        n_bytes = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 0
+        model = cls(Summary(max(shuffle_partitions(spark), n_bytes // BYTES_PER_PARTITION)), [])
         with scratch_scope(spark), short_lived_shuffles(spark):
-            corpus = _tokenized(docs.select(F.lit(None).alias("doc_id"), "text"))
-            n_tokens = corpus.agg(F.sum("n_tokens")).first()[0] or 0
-            model = cls(Summary(max(shuffle_partitions(spark), n_tokens // TOKENS_PER_PARTITION), n_tokens), [])
+            corpus = model._tokenized(docs.select(F.lit(None).alias("doc_id"), "text"))
             for _ in range(order):
                 model = model._extended(corpus)
             tables = [
-                written(table.select("part", *_key(n), *_values(n, order)), folder.child(f"order-{n}"))
+                written(table.select("part", *_stored(n, order)), folder.child(f"order-{n}"))
                 for n, table in enumerate(model.tables, 1)
             ]
         folder.publish_text("summary.json", json.dumps(asdict(model.summary)))
@@ -128,37 +133,56 @@ class KatzModel:
         ``unigram_score`` is the same under add-half unigrams, as a baseline. A null or empty text is an
         end mark alone. ``doc_id`` may be null or repeat, and other columns are not read.
         """
+        spark, summary = docs.sparkSession, self.summary
+
+        def evaluated() -> DataFrame:
+            corpus = self._with_counts(lambda: self._tokenized(docs), summary.order)
+            backed_off = (f"contexts_{n} array<binary>, uses_{n} array<binary>" for n in range(1, summary.order))
+            schema = ", ".join([f"block long, n_bytes long, scores array<struct<{_SCORES}>>", *backed_off])
+            return map_batches(corpus, partial(_evaluate, summary), schema)
 
-        def scores() -> DataFrame:
-            corpus = self._with_entries(lambda: _tokenized(docs), self.summary.order)
-            return map_batches(corpus, partial(_score_blocks, self.summary), _SCORES)
+        def weighted() -> DataFrame:
+            rows = materialize_steps(spark, evaluated, "evaluated")
+            for n in range(1, summary.order):
+                rows = self._look_up(rows, partial(_ask_for_weights, summary, n), n, _context_key(n), ["backoff"])
+            return map_batches(rows, partial(_add_weights, summary), _SCORES)
 
-        return materialize_steps(docs.sparkSession, scores, "scores")
+        return materialize_steps(spark, weighted, "scores")
 
-    def _with_entries(self, tokenized: Callable[[], DataFrame], order: int) -> DataFrame:
-        """The blocks that ``tokenized()`` gives, with the tables' entries for their n-grams up to ``order``."""
+    def _tokenized(self, docs: DataFrame) -> DataFrame:
+        texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+        corpus = map_batches(texts, partial(_tokenize, BLOCK_BYTES, self.summary.n_parts), _BLOCK)
+        return materialize(corpus.withColumn("block", F.monotonically_increasing_id()), "blocks")
+
+    def _with_counts(self, tokenized: Callable[[], DataFrame], order: int) -> DataFrame:
+        """The blocks that ``tokenized()`` gives, with the counts of their n-grams up to ``order``."""
         if order == 0:
             return tokenized()
-        table, values = self.tables[order - 1], _values(order, self.summary.order)
-        shorter = partial(self._with_entries, tokenized, order - 1)
-        corpus = materialize_steps(table.sparkSession, shorter, "blocks") if order > 1 else shorter()
-
+        shorter = partial(self._with_counts, tokenized, order - 1)
+        corpus = materialize_steps(self.tables[0].sparkSession, shorter, "blocks") if order > 1 else shorter()
+        ask = partial(_ask_for_counts, self.summary, order)
+        # Once the words have their ids, their long hashes need travel no further.
+        return self._look_up(corpus, ask, order, _key(order), _counts(order, self.summary.order)).drop("words")
+
+    def _look_up(
+        self, rows: DataFrame, ask: Callable[[Batches], Batches], order: int, key: list[str], values: list[str]
+    ) -> DataFrame:
+        """Add to each block, as ``entries_ORDER``, what the table holds for the keys that it asks for."""
         # A corpus larger than the training text asks several copies of each partition, so that groups stay small.
-        n_tokens = corpus.agg(F.sum("n_tokens")).first()[0] or 0
-        n_copies = max(1, n_tokens // (self.summary.n_parts * TOKENS_PER_PARTITION))
+        n_bytes = rows.agg(F.sum("n_bytes")).first()[0] or 0
+        n_copies = max(1, n_bytes // (self.summary.n_parts * BYTES_PER_PARTITION))
         first_copy = F.col("part").cast("long") * n_copies
-        copies = table.select(F.explode(F.sequence(first_copy, first_copy + n_copies - 1)).alias("copy"), "*")
-        schema = f"{parcel_schema(_key(order))}, block long, size long"
-        asked = map_batches(corpus, partial(_ask, self.summary, order), schema)
+        each_copy = F.explode(F.sequence(first_copy, first_copy + n_copies - 1)).alias("copy")
+        asked = map_batches(rows, ask, f"{parcel_schema(key)}, block long, size long")
         answers = map_group_pairs(
             asked.withColumn("copy", first_copy + F.pmod(F.xxhash64("block"), F.lit(n_copies))),
-            copies.select("copy", *_key(order), *values),
+            self.tables[order - 1].select(each_copy, *key, *values),
             "copy",
-            partial(_answer, order, values),
+            partial(_answer, key, values),
             f"{parcel_schema(values)}, block long",
         )
         in_order = F.sort_array(F.collect_list(F.struct("part", *values))).alias(f"entries_{order}")
-        return corpus.join(materialize(answers, "entries").repartition("block").groupBy("block").agg(in_order), "block")
+        return rows.join(materialize(answers).repartition("block").groupBy("block").agg(in_order), "block", "left")
 
     def _extended(self, corpus: DataFrame) -> KatzModel:
         """The model of the next order: the new n-grams are counted, and their contexts get backoff weights."""
@@ -166,23 +190,23 @@ class KatzModel:
         counted = [*_key(order), "count", *_shorter_gram(order)]
 
         def merged() -> DataFrame:
-            entries = self._with_entries(lambda: corpus, order - 1)
+            entries = self._with_counts(lambda: corpus, order - 1)
             parcels = map_batches(entries, partial(_count, self.summary, order), parcel_schema(counted))
-            schema = f"{parcel_schema(counted + ['id'] * (order == 1))}, counts_of_counts array<long>"
+            schema = f"{parcel_schema(counted + ['id'] * (order == 1))}, n_tokens long, counts_of_counts array<long>"
             return map_groups(parcels, "part", partial(_merge_counts, self.summary, order), schema)
 
         table = materialize_steps(corpus.sparkSession, merged, "counts")
-        sums = table.agg(*(F.sum(F.col("counts_of_counts")[count]) for count in range(MAX_DISCOUNTED + 3))).first()
-        counts_of_counts = [n or 0 for n in sums]
+        histogram = (F.col("counts_of_counts")[count] for count in range(MAX_DISCOUNTED + 3))
+        n_tokens, *counts_of_counts = (n or 0 for n in table.agg(*map(F.sum, ["n_tokens", *histogram])).first())
         losses = good_turing_losses(counts_of_counts)
-        summary = replace(self.summary, losses=[*self.summary.losses, losses])
+        summary = replace(self.summary, n_tokens=n_tokens, losses=[*self.summary.losses, losses])
         if order == 1:
             lost = sum(loss * n for loss, n in zip(losses, counts_of_counts, strict=False))
             return KatzModel(replace(summary, n_words=sum(counts_of_counts[1:]), unigram_loss=lost), [table])
 
         summed = [*_ids(order - 1), "total", "lost", "shorter_kept", *_shorter_gram(order)[1:]]
         by_context = map_batches(table, partial(_sum_by_context, summary), parcel_schema(summed))
-        schema = parcel_schema([*_key(order - 1), *_values(order - 1, order)])
+        schema = parcel_schema(_stored(order - 1, order))
         contexts = map_group_pairs(by_context, self.tables[-1], "part", partial(_weigh_contexts, summary), schema)
         return KatzModel(summary, [*self.tables[:-1], materialize(contexts, "contexts"), table])
 
@@ -196,8 +220,16 @@ def _key(order: int) -> list[str]:
     return ["word"] if order == 1 else _ids(order)
 
 
-def _values(order: int, highest_order: int) -> list[str]:
-    return ["id"] * (order == 1) + ["count"] + ["total", "backoff"] * (order < highest_order)
+def _context_key(order: int) -> list[str]:
+    return ["id"] if order == 1 else _ids(order)
+
+
+def _counts(order: int, highest_order: int) -> list[str]:
+    return ["id"] * (order == 1) + ["count"] + ["surplus"] * (order < highest_order)
+
+
+def _stored(order: int, highest_order: int) -> list[str]:
+    return _key(order) + _counts(order, highest_order) + ["backoff"] * (order < highest_order)
 
 
 def _shorter_gram(order: int) -> list[str]:
@@ -214,8 +246,8 @@ def _unpacked(rows: pa.Table | pa.RecordBatch, names: Sequence[str]) -> Columns:
     return {name: unpack(rows[name], _TYPES.get(name, np.int64)) for name in names}
 
 
-def _partition_row(part: pa.ChunkedArray, columns: Mapping[str, np.ndarray]) -> pa.Table:
-    return pa.table({"part": part[:1], **{name: pack(values) for name, values in columns.items()}})
+def _partition_row(part: pa.ChunkedArray, columns: Mapping[str, np.ndarray], **figures: list) -> pa.Table:
+    return pa.table({"part": part[:1], **{name: pack(values) for name, values in columns.items()}, **figures})
 
 
 def _part_of(key: Sequence[np.ndarray], n_parts: int) -> np.ndarray:
@@ -263,6 +295,27 @@ def _rows_of(wanted: Sequence[np.ndarray], stored: Sequence[np.ndarray]) -> np.n
     return np.where(stored_codes[rows] == wanted_codes, rows, -1)
 
 
+def _each_row(batches: Batches) -> Batches:
+    return (batch.slice(i, 1) for batch in batches for i in range(len(batch)))
+
+
+def _answered(row: pa.RecordBatch, order: int, name: str, asked_in_order: np.ndarray) -> np.ndarray:
+    """One of the values that a block has looked up, for each of its keys; 0 where the table lacks the key."""
+    answers = unpack(row[f"entries_{order}"].flatten().field(name), _TYPES.get(name, np.int64))
+    values = np.empty_like(answers)
+    values[asked_in_order] = answers
+    return values
+
+
+@dataclass
+class _Grams:
+    """A block's different n-grams: their keys, their partitions, and which of them ends in each slot."""
+
+    key: list[np.ndarray]
+    parts: np.ndarray
+    in_slot: np.ndarray
+
+
 class _Block:
     """Some documents as one run of slots: for each a start mark, its words and the end mark."""
 
@@ -270,12 +323,12 @@ class _Block:
         self.row, self._summary = row, summary
         self.sizes = unpack(row["sizes"])
         self.starts = offsets_of(self.sizes)[:-1]
-        self._grams = {1: ([unpack(row["words"], np.uint64)], unpack(row["tokens"]))}
-        self._asked_in_order: dict[int, np.ndarray] = {}
+        words = [unpack(row["words"], np.uint64)] if "words" in row.column_names else []
+        self._grams = {1: _Grams(words, unpack(row["word_parts"]), unpack(row["tokens"]))}
 
     @classmethod
     def each(cls, batches: Batches, summary: Summary) -> Iterator[_Block]:
-        return (cls(batch.slice(i, 1), summary) for batch in batches for i in range(len(batch)))
+        return (cls(row, summary) for row in _each_row(batches))
 
     @cached_property
     def is_token(self) -> np.ndarray:
@@ -284,53 +337,53 @@ class _Block:
         is_token[self.starts] = False
         return is_token
 
-    def grams(self, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-        """The keys of the different n-grams, and which of them ends in each slot. Start marks fill short ones."""
+    def ids(self, order: int) -> list[np.ndarray]:
+        """The word ids of the n-gram that ends in each slot. Start marks fill those at a document's start."""
+        ids = [self.entry(1, "id")]
+        for _ in range(order - 1):
+            ids.insert(0, np.where(self.is_token, np.roll(ids[0], 1), ids[0]))
+        return ids
+
+    def grams(self, order: int) -> _Grams:
         if order not in self._grams:
-            ids = [self.entry(1, "id")]
-            for _ in range(order - 1):
-                ids.insert(0, np.where(self.is_token, np.roll(ids[0], 1), ids[0]))
+            ids = self.ids(order)
             firsts, groups = _grouped(ids)
-            self._grams[order] = [column[firsts] for column in ids], groups
+            key = [column[firsts] for column in ids]
+            self._grams[order] = _Grams(key, _part_of(key, self._summary.n_parts), groups)
         return self._grams[order]
 
     def entry(self, order: int, name: str) -> np.ndarray:
-        """A stored value of the n-gram that ends in each slot; 0 where the table lacks it."""
-        key, in_slot = self.grams(order)
-        if order not in self._asked_in_order:
-            self._asked_in_order[order] = by_part(_part_of(key, self._summary.n_parts))
-        answers = unpack(self.row[f"entries_{order}"].flatten().field(name), _TYPES.get(name, np.int64))
-        values = np.empty_like(answers)
-        values[self._asked_in_order[order]] = answers
-        return values[in_slot]
-
-    def context_entry(self, order: int, name: str) -> np.ndarray:
-        """A stored value of the context of each slot's n-gram: the shorter one that ends a slot before."""
-        return np.roll(self.entry(order - 1, name), 1)
-
-    def log_probabilities(self, order: int) -> np.ndarray:
-        """Katz's recursion for all tokens at once."""
+        """A stored value of the n-gram that ends in each slot."""
+        grams = self.grams(order)
+        return _answered(self.row, order, name, by_part(grams.parts))[grams.in_slot]
+
+    def context_total(self, order: int) -> np.ndarray:
+        """The total of the context of each slot's n-gram, which is the shorter one that ends a slot before."""
+        return np.roll(self.entry(order - 1, "count") + self.entry(order - 1, "surplus"), 1)
+
+    def evaluate(self, order: int, slots: np.ndarray) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+        """Katz's recursion for some slots' tokens.
+
+        Returns their log10 probabilities before weights, and by length of context the slots that backed off.
+        """
         summary = self._summary
+        kept = summary.kept(order, self.entry(order, "count")[slots])
+        seen, result = kept > 0, np.empty(len(slots))
         if order == 1:
             total, lost = _with_room(summary.n_tokens, summary.unigram_loss)
-            unseen = np.log10(lost / UNIT / total / (summary.n_words + 1))
+            result[~seen], backed_off = np.log10(lost / UNIT / total / (summary.n_words + 1)), {}
         else:
-            total = np.maximum(self.context_entry(order, "total"), 1)
-            unseen = self.context_entry(order, "backoff") + self.log_probabilities(order - 1)
-        kept = summary.kept(order, self.entry(order, "count"))
-        return np.where(kept > 0, np.log10(np.maximum(kept, 1) / UNIT / total), unseen)
-
-    def sum_by_document(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(np.where(self.is_token, values, 0), self.starts)
+            total = self.context_total(order)[slots[seen]]
+            result[~seen], backed_off = self.evaluate(order - 1, slots[~seen])
+            backed_off[order - 1] = slots[~seen]
+        result[seen] = np.log10(kept[seen] / UNIT / total)
+        return result, backed_off
 
+    def sum_by_document(self, token_values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(token_values, offsets_of(self.sizes - 1)[:-1])
 
-def _tokenized(docs: DataFrame) -> DataFrame:
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    corpus = map_batches(texts, partial(_tokenize, BLOCK_BYTES), _BLOCK)
-    return materialize(corpus.withColumn("block", F.monotonically_increasing_id()), "blocks")
 
-
-def _tokenize(block_bytes: int, batches: Batches) -> Batches:
+def _tokenize(block_bytes: int, n_parts: int, batches: Batches) -> Batches:
     for block in blocks(batches, block_bytes):
         words = Words.of(block["text"], NON_SPACES)
         sizes = words.counts + 2
@@ -340,27 +393,28 @@ def _tokenize(block_bytes: int, batches: Batches) -> Batches:
         encoded = pa.array(slots).dictionary_encode()
         yield pa.record_batch(
             {
-                "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
+                "doc_ids": _as_one_list(block["doc_id"]),
                 "sizes": pack(sizes),
                 "tokens": pack(encoded.indices.to_numpy().astype(np.int64)),
                 "words": pack(encoded.dictionary.to_numpy()),
-                "n_tokens": [len(slots) - len(block)],
+                "word_parts": pack(_part_of([encoded.dictionary.to_numpy()], n_parts).astype(np.int64)),
+                "n_bytes": [len(words.data) + len(block)],
             }
         )
 
 
 def _count(summary: Summary, order: int, batches: Batches) -> Batches:
     for block in _Block.each(batches, summary):
-        key, in_slot = block.grams(order)
-        columns = dict(zip(_key(order), key, strict=True))
-        columns["count"] = np.bincount(in_slot[block.is_token], minlength=len(key[0]))
-        slot_of = np.empty(len(key[0]), np.int64)
-        slot_of[in_slot] = np.arange(len(in_slot))
+        grams = block.grams(order)
+        columns = dict(zip(_key(order), grams.key, strict=True))
+        columns["count"] = np.bincount(grams.in_slot[block.is_token], minlength=len(grams.parts))
+        slot_of = np.empty(len(grams.parts), np.int64)
+        slot_of[grams.in_slot] = np.arange(len(grams.in_slot))
         if order > 1:
             columns["shorter_count"] = block.entry(order - 1, "count")[slot_of]
         if order > 2:
-            columns["shorter_total"] = block.context_entry(order - 1, "total")[slot_of]
-        yield deal(_part_of(key, summary.n_parts), columns)
+            columns["shorter_total"] = block.context_total(order - 1)[slot_of]
+        yield deal(grams.parts, columns)
 
 
 def _merge_counts(summary: Summary, order: int, parcels: pa.Table) -> pa.Table:
@@ -370,13 +424,13 @@ def _merge_counts(summary: Summary, order: int, parcels: pa.Table) -> pa.Table:
         ranks = np.argsort(np.argsort(-grams["count"], kind="stable"))
         grams["id"] = (ranks + 1) * summary.n_parts + parcels["part"][0].as_py()
     counts_of_counts = np.bincount(np.minimum(grams["count"], MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3)
-    return _partition_row(parcels["part"], grams).append_column("counts_of_counts", pa.array([counts_of_counts]))
+    return _partition_row(parcels["part"], grams, n_tokens=[grams["count"].sum()], counts_of_counts=[counts_of_counts])
 
 
 def _sum_by_context(summary: Summary, batches: Batches) -> Batches:
     """Each partition's share of the sums over its contexts' continuations, for the partitions of the contexts."""
     order, context = summary.order, _ids(summary.order - 1)
-    for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
+    for row in _each_row(batches):
         grams = _unpacked(row, [*context, "count", *_shorter_gram(order)])
         grams = {name: values[grams["count"] > 0] for name, values in grams.items()}
         shares = {
@@ -390,51 +444,90 @@ def _sum_by_context(summary: Summary, batches: Batches) -> Batches:
 
 
 def _weigh_contexts(summary: Summary, parcels: pa.Table, partition: pa.Table) -> pa.Table:
-    """A partition of the second-highest order, with each n-gram's total and log10 backoff weight as a context.
+    """A partition of the second-highest order, with each n-gram's surplus and backoff weight as a context.
 
     The weight is the probability that the discount frees, over the probability that the shorter context
     gives to the tokens not seen after this one.
     """
     order, shares = summary.order - 1, ["total", "lost", "shorter_kept"]
-    grams = _unpacked(partition, [*_key(order), *_values(order, order)])
+    grams = _unpacked(partition, _stored(order, order))
     sums = _summed(_unpacked(parcels, [*_ids(order), *shares, *_shorter_gram(order + 1)[1:]]), _ids(order), shares)
     total, lost = _with_room(sums["total"], sums["lost"])
     shorter_total = sums["shorter_total"] if order > 1 else _with_room(summary.n_tokens, summary.unigram_loss)[0]
     weight = (lost / total) / ((shorter_total * UNIT - sums["shorter_kept"]) / shorter_total)
 
-    stored = [grams["id"]] if order == 1 else [grams[name] for name in _ids(order)]
-    rows = _rows_of([sums[name] for name in _ids(order)], stored)
-    grams["total"], grams["backoff"] = np.zeros(len(stored[0]), np.int64), np.zeros(len(stored[0]))
-    grams["total"][rows], grams["backoff"][rows] = total, np.log10(weight)
+    rows = _rows_of([sums[name] for name in _ids(order)], [grams[name] for name in _context_key(order)])
+    grams["surplus"], grams["backoff"] = np.zeros_like(grams["count"]), np.zeros(len(grams["count"]))
+    grams["surplus"][rows], grams["backoff"][rows] = total - grams["count"][rows], np.log10(weight)
     return _partition_row(partition["part"], grams)
 
 
-def _ask(summary: Summary, order: int, batches: Batches) -> Batches:
+def _requests(row: pa.RecordBatch, parts: np.ndarray, names: list[str], key: list[np.ndarray]) -> pa.RecordBatch:
+    parcels, sizes = deal(parts, dict(zip(names, key, strict=True))), np.bincount(parts.astype(np.int64))
+    return parcels.append_column("block", pa.repeat(row["block"][0], len(parcels))).append_column(
+        "size", pa.array(sizes[sizes > 0])
+    )
+
+
+def _ask_for_counts(summary: Summary, order: int, batches: Batches) -> Batches:
     for block in _Block.each(batches, summary):
-        key, _ = block.grams(order)
-        parts = _part_of(key, summary.n_parts)
-        parcels = deal(parts, dict(zip(_key(order), key, strict=True)))
-        parcels = parcels.append_column("block", pa.repeat(block.row["block"][0], len(parcels)))
-        yield parcels.append_column("size", pa.array(np.unique(parts, return_counts=True)[1]))
+        grams = block.grams(order)
+        yield _requests(block.row, grams.parts, _key(order), grams.key)
 
 
-def _answer(order: int, values: Sequence[str], parcels: pa.Table, partition: pa.Table) -> pa.Table:
-    wanted, stored = (list(_unpacked(rows, _key(order)).values()) for rows in (parcels, partition))
+def _answer(key: Sequence[str], values: Sequence[str], parcels: pa.Table, partition: pa.Table) -> pa.Table:
+    wanted, stored = (list(_unpacked(rows, key).values()) for rows in (parcels, partition))
     rows, offsets = _rows_of(wanted, stored), offsets_of(parcels["size"].to_numpy())
     answers = {name: pack(np.append(each, 0)[rows], offsets) for name, each in _unpacked(partition, values).items()}
     return pa.table({"part": parcels["part"], **answers, "block": parcels["block"]})
 
 
-def _score_blocks(summary: Summary, batches: Batches) -> Batches:
+def _as_one_list(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
+def _unpacked_list(packed: pa.Array) -> list[np.ndarray]:
+    values = packed.flatten()
+    return [unpack(values[i : i + 1]) for i in range(len(values))]
+
+
+def _evaluate(summary: Summary, batches: Batches) -> Batches:
+    """Each block's scores before weights, the contexts that backed off, and each use's context and document."""
     for block in _Block.each(batches, summary):
-        counts = block.entry(1, "count")
+        slots = np.flatnonzero(block.is_token)
+        log_probabilities, backed_off = block.evaluate(summary.order, slots)
+        counts = block.entry(1, "count")[slots]
         add_half = np.log10((counts + 0.5) / (summary.n_tokens + 0.5 * (summary.n_words + 1)))
-        yield pa.record_batch(
-            {
-                "doc_id": block.row["doc_ids"].flatten(),
-                "n_tokens": block.sizes - 1,
-                "n_known": block.sum_by_document(np.sign(counts)),
-                "unigram_score": block.sum_by_document(add_half),
-                "score": block.sum_by_document(block.log_probabilities(summary.order)),
-            }
-        )
+        scores = {
+            "doc_id": block.row["doc_ids"].flatten(),
+            "n_tokens": block.sizes - 1,
+            "n_known": block.sum_by_document(np.sign(counts)),
+            "unigram_score": block.sum_by_document(add_half),
+            "score": block.sum_by_document(log_probabilities),
+        }
+        columns = {name: block.row[name] for name in ("block", "n_bytes")}
+        columns["scores"] = _as_one_list(pa.record_batch(scores).to_struct_array())
+        for order, missed in backed_off.items():
+            contexts = [ids[missed - 1] for ids in block.ids(order)]
+            firsts, groups = _grouped(contexts)
+            documents = np.searchsorted(block.starts, missed) - 1
+            columns[f"contexts_{order}"] = _as_one_list(pa.concat_arrays([pack(ids[firsts]) for ids in contexts]))
+            columns[f"uses_{order}"] = _as_one_list(pa.concat_arrays([pack(groups), pack(documents)]))
+        yield pa.record_batch(columns)
+
+
+def _ask_for_weights(summary: Summary, order: int, batches: Batches) -> Batches:
+    for row in _each_row(batches):
+        contexts = _unpacked_list(row[f"contexts_{order}"])
+        yield _requests(row, _part_of(contexts, summary.n_parts), _context_key(order), contexts)
+
+
+def _add_weights(summary: Summary, batches: Batches) -> Batches:
+    for row in _each_row(batches):
+        scores = pa.RecordBatch.from_struct_array(row["scores"].flatten())
+        score = scores["score"].to_numpy()
+        for order in range(1, summary.order):
+            parts = _part_of(_unpacked_list(row[f"contexts_{order}"]), summary.n_parts)
+            used, documents = _unpacked_list(row[f"uses_{order}"])
+            score = score + np.bincount(documents, _answered(row, order, "backoff", by_part(parts))[used], len(score))
+        yield scores.drop_columns("score").append_column("score", pa.array(score))

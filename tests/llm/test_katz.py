@@ -90,7 +90,7 @@ def test_a_stored_model_scores_like_the_plain_recursion_and_is_normalised(spark,
         assert math.fsum(plain.probability(context, token) for token in vocabulary) + unknown == pytest.approx(1, 1e-12)
 
     rows = [*enumerate([*training[:30], *zipf_texts(2, 100, 900), "always W0 together"]), *odd_documents()]
-    with mock.patch.multiple(katz, BLOCK_BYTES=4000, TOKENS_PER_PARTITION=1000):
+    with mock.patch.multiple(katz, BLOCK_BYTES=4000, BYTES_PER_PARTITION=6000):
         KatzModel.fit(with_clashing_columns(documents(spark, enumerate(training))), order, str(tmp_path / "model"))
         scores = KatzModel.load(spark, str(tmp_path / "model")).score(with_clashing_columns(documents(spark, rows)))
     assert_same_rows(scores, [(doc_id, *plain.row(text)) for doc_id, text in rows])
