@@ -12,6 +12,7 @@ def _today_at(hour: int, minute: int = 0) -> datetime:
     return datetime.combine(TODAY, time(hour, minute))
 
 
+MONTH_START = _today_at(0).replace(day=1)
 COUNTER_RUN = _today_at(0, 1)
 PLATE_RUN = _today_at(1)
 DETAILS_RUN = _today_at(2)
@@ -20,10 +21,11 @@ PRICE_RUN = _today_at(4)
 FACT_RUN = _today_at(6)
 DROP_RUN = _today_at(6)
 LIST_RUN = _today_at(6, 10)
+REBUILD_RUN = _today_at(7)
 REPORT_RUN = _today_at(8)
 
 # The incremental jobs are shown on top of one earlier run.
-EARLIER_VEHICLE_RUN = _today_at(0).replace(day=1)
+EARLIER_VEHICLE_RUN = MONTH_START
 EARLIER_DROP_RUN = DROP_RUN - timedelta(days=10)
 EARLIER_LIST_RUN = LIST_RUN - timedelta(days=7)
 EARLIER_REPORT_RUN = REPORT_RUN - timedelta(days=7)

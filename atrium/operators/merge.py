@@ -16,7 +16,7 @@ def merge(
     stored: DataFrame,
     incoming: DataFrame,
     key: Sequence[str],
-    newer_by: Sequence[str] = (),
+    newer_by: Sequence[str | Column] = (),
     add_up: Sequence[str] = (),
 ) -> DataFrame:
     """Upsert ``incoming`` into ``stored``; both have the same columns and one row per key.
@@ -28,12 +28,13 @@ def merge(
     """
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.struct(*key).alias("_key"), F.struct(*stored.columns).alias(name))
+        version = F.struct(*newer_by).alias(f"{name}_version")
+        return rows.select(F.struct(*key).alias("_key"), F.struct(*stored.columns).alias(name), version)
 
     old, new = F.col("_old"), F.col("_new")
     overwrites = new.isNotNull()
     if newer_by:
-        overwrites &= F.struct(*(new[n] for n in newer_by)) >= F.struct(*(old[n] for n in newer_by))
+        overwrites &= F.col("_new_version") >= F.col("_old_version")
     updated = new
     for name in add_up:
         updated = updated.withField(name, old[name] + new[name])

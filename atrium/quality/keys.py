@@ -4,16 +4,47 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atrium.operators.frames import union_all
+from atrium.operators.frames import estimated_bytes, union_all
+from atrium.operators.merge import split_by_keys
+
+# Keys that take less room than this are counted by one task, which is quicker than any shuffle.
+_BYTES_FOR_ONE_TASK = 512 * 1024
+
+
+class KeyViolation(ValueError):
+    """A write would break its table's key, and is not published."""
+
+
+def key_faults(offered: DataFrame, stored: DataFrame, key: Sequence[str], nullable: bool = False) -> dict[str, int]:
+    """The offered rows with a null in their key, and of the other keys those offered twice or stored already.
+
+    With ``nullable``, a null is a value like any other.
+    """
+    offered = offered.select(*key)
+    near, _ = split_by_keys(stored.select(*key), offered, key)
+    keys = offered.withColumn("_offered", F.lit(1)).union(near.withColumn("_offered", F.lit(0)))
+    if estimated_bytes(keys) <= _BYTES_FOR_ONE_TASK:
+        keys = keys.coalesce(1)
+    n, whole = F.col("_n"), F.lit(True) if nullable else _is_whole(key)
+    counted = keys.groupBy(*key).agg(F.sum("_offered").alias("_n"), (F.min("_offered") == 0).alias("_stored"))
+    faults = counted.agg(
+        F.zeroifnull(F.sum(F.when(~whole, n))).alias("null_key_rows"),
+        F.count_if(whole & (n > 1)).alias("repeated_keys"),
+        F.count_if(whole & (n > 0) & F.col("_stored")).alias("stored_keys"),
+    )
+    return faults.first().asDict()
+
+
+def _is_whole(key: Sequence[str]) -> Column:
+    return F.least(F.lit(True), *(F.col(name).isNotNull() for name in key))
 
 
 def key_audit(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that counts null and repeated keys, and says whether the table ``passed`` without any."""
-    n = F.col("count")
-    whole = F.least(F.lit(True), *(F.col(name).isNotNull() for name in key))
+    n, whole = F.col("count"), _is_whole(key)
     audit = (
         rows.groupBy(*key)
         .count()

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from atrium.business_day import MONTH_START
+from atrium.functions.times import moment
 from atrium.quality.keys import key_audits
+from atrium.sinks.checked_writes import Write, try_writes
+from atrium.sinks.warehouse import Table, Transaction, Warehouse, by_week
 from atrium.sources.tables import read_table
 
 # The columns that one would expect to identify a row of each raw table.
@@ -22,3 +27,20 @@ NATURAL_KEYS = {
 def key_uniqueness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and repeated keys in the raw tables, which a merge on those keys would trip over."""
     return key_audits({name: (read_table(spark, data_dir, name), key) for name, key in NATURAL_KEYS.items()})
+
+
+def keyed_table_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ways of loading the raw reads and leases into keyed tables are published, and why the others aren't."""
+    reads = read_table(spark, data_dir, "gate_reads")
+    leases = read_table(spark, data_dir, "store_occupancy").select(NATURAL_KEYS["store_occupancy"])
+    read_log = Table("gate_reads", reads.schema, key=("read_id",), partition_by=by_week("received_at"))
+    lease_months = Table("lease_months", leases.schema, key=tuple(leases.columns))
+    writes = [
+        Write(Transaction.append, read_log, reads.where(F.col("received_at") < moment(MONTH_START)).distinct()),
+        Write(Transaction.append, read_log, reads.distinct()),
+        Write(Transaction.upsert, read_log, reads),
+        Write(Transaction.upsert, read_log, reads.distinct()),
+        Write(Transaction.replace, lease_months, leases.dropna().distinct()),
+        Write(Transaction.replace, lease_months, leases),
+    ]
+    return try_writes(Warehouse.temporary(spark), writes).drop("cause")

@@ -19,6 +19,9 @@ from atrium.filesystem import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Rows may be blocks of a megabyte or more, and a reader holds a row group of them at once.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 4}
+
 _own_folders: dict[str, str] = {}
 _innermost_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _cleanup_lock = threading.Lock()
@@ -74,7 +77,7 @@ def materialize(rows: DataFrame, label: str = "rows", partition_by: str | None =
 
 def written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to a path that doesn't exist yet, and read them from there."""
-    rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
+    rows.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
+from atrium.operators.frames import quoted, union_all
 from atrium.quality.keys import key_audits
 from atrium.sinks.warehouse import Table, Warehouse
 
@@ -17,12 +20,34 @@ def audit_keys(warehouse: Warehouse) -> DataFrame:
     return key_audits({name: (warehouse.read(name), entry["key"]) for name, entry in tables.items() if entry["key"]})
 
 
+def data_dictionary(warehouse: Warehouse, tables: Mapping[str, str]) -> DataFrame:
+    """A row per column of some stored tables, given by the name to show: type, key, nulls and descriptions."""
+
+    def describe(shown_name: str, table: Table) -> DataFrame:
+        columns = (
+            F.struct(
+                F.lit(shown_name).alias("table_name"),
+                F.lit(column.name).alias("column_name"),
+                F.lit(column.dataType.simpleString()).alias("data_type"),
+                F.lit(column.name in table.key).alias("in_key"),
+                F.count("*").alias("n_rows"),
+                F.count_if(F.isnull(quoted(column.name))).alias("n_nulls"),
+                F.lit(table.description).cast("string").alias("table_description"),
+                F.lit(column.metadata.get("comment")).cast("string").alias("column_description"),
+            )
+            for column in table.schema
+        )
+        return warehouse.read(table).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+    return union_all(describe(shown_name, warehouse.declaration(name)) for shown_name, name in tables.items())
+
+
 def compact(warehouse: Warehouse, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> list[str]:
     """Rewrite the partitions that many appends have scattered; returns the tables that had any."""
     compacted = []
     for name, entry in warehouse.last_commit()["tables"].items():
         if scattered := [value for value, folders in entry["partitions"].items() if len(folders) > max_folders]:
-            table = Table(name, StructType.fromJson(entry["schema"]), tuple(entry["key"]), entry["partition_by"])
+            table = Table.stored_as(name, entry)
             with warehouse.transaction() as transaction:
                 transaction.replace(table, transaction.read(table, scattered), scattered)
             compacted.append(name)

@@ -11,28 +11,35 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from atrium.filesystem import Folder
 from atrium.operators.frames import as_struct_type, conform, empty_frame, fits_broadcast
 from atrium.operators.merge import ACTION, merge, unseen
+from atrium.quality.keys import KeyViolation, key_faults
 from atrium.quality.names import require_identifier
 from atrium.scratch import materialize, scratch_path, scratch_scope
 from atrium.sources.sql import query_frames
 
+# A table gets more buckets once they hold twice this many rows each.
+ROWS_PER_BUCKET = 2_000_000
+
 _PARTITION = "_partition"
 _UNPARTITIONED = ""
+_SETTINGS = ("key", "partition_by", "bucket_by", "nullable_key", "rows_move", "description")
 _COMMIT_LOCK = threading.Lock()
 
 Figures = dict[str, Any]
+# The folders of each partition.
+Folders = dict[str, list[str]]
 
 
 class ConcurrentChange(RuntimeError):
@@ -43,24 +50,52 @@ class ConcurrentChange(RuntimeError):
 class Table:
     """The declaration of a stored table; it exists, empty, until something is written to it.
 
-    ``partition_by`` is a SQL expression that gives a date or a plain word. Keyed writes read and
-    rewrite only the partitions that incoming rows fall into, so a key must always fall into the same.
+    Every write is refused if it would repeat a ``key`` or, unless ``nullable_key``, put a null into one.
+
+    Keyed writes and their checks touch only the partitions that incoming rows fall into. These are given
+    by ``partition_by``, a SQL expression for a date or a plain word, and by a hash of ``bucket_by``, whose
+    number of buckets grows with the table. A key must always fall into the same partition, or with
+    ``rows_move`` at least into the same bucket.
+
+    The ``description`` and the columns' ``comments`` are stored with the table.
     """
 
     name: str
     columns: str | StructType
     key: tuple[str, ...] = ()
     partition_by: str | None = None
+    bucket_by: tuple[str, ...] = ()
+    nullable_key: bool = False
+    rows_move: bool = False
+    description: str | None = None
+    comments: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     def __post_init__(self) -> None:
         require_identifier(self.name)
 
+    @classmethod
+    def stored_as(cls, name: str, entry: Mapping[str, Any]) -> Table:
+        settings = {setting: entry[setting] for setting in _SETTINGS if setting in entry}
+        tuples = {setting: tuple(value) for setting, value in settings.items() if isinstance(value, list)}
+        return cls(name, StructType.fromJson(entry["schema"]), **settings | tuples)
+
     @cached_property
     def schema(self) -> StructType:
-        return as_struct_type(self.columns)
+        def commented(column: StructField) -> StructField:
+            comment = {"comment": self.comments[column.name]} if column.name in self.comments else {}
+            return StructField(column.name, column.dataType, metadata=column.metadata | comment)
 
-    def partition(self) -> Column:
-        return F.expr(f"coalesce(CAST({self.partition_by} AS STRING), 'none')")
+        return StructType(list(map(commented, as_struct_type(self.columns))))
+
+    def partition(self, n_buckets: int) -> Column | None:
+        """The name of each row's partition, such as ``2025-11-10`` or ``pending.7``; ``None`` if there is only one."""
+        if not self.partition_by and n_buckets == 1:
+            return None
+        value = F.expr(f"coalesce(CAST({self.partition_by} AS STRING), 'none')" if self.partition_by else "'bucket'")
+        if n_buckets == 1:
+            return value
+        hashed = F.xxhash64(*(F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by))
+        return F.concat_ws(".", value, F.pmod(hashed, F.lit(n_buckets)))
 
 
 def by_week(time_column: str) -> str:
@@ -105,6 +140,10 @@ class Warehouse:
         """Whether ``run`` is the last run of ``job`` that was committed."""
         return self.last_commit()["runs"].get(job) == str(run)
 
+    def declaration(self, name: str) -> Table:
+        """A table as it was declared when last written."""
+        return Table.stored_as(name, self.last_commit()["tables"][name])
+
     def table_names(self) -> list[str]:
         return sorted(self.last_commit()["tables"])
 
@@ -132,15 +171,34 @@ class Transaction:
             self._changes["runs"][job] = str(run)
 
     def read(self, table: Table | str, partitions: Collection[str] | None = None) -> DataFrame:
-        """A table's rows, or only those of some partitions. A table given by name must have been written."""
-        spark, name = self._warehouse.spark, table if isinstance(table, str) else table.name
-        entry, stored = self._entry(name), self._folders(name)
+        """A table's rows, or only those of some partitions, whose buckets need not be named.
+
+        A table given by name must have been written.
+        """
+        name = table if isinstance(table, str) else table.name
+        entry = self._entry(name)
         if entry is None and isinstance(table, str):
             raise KeyError(f"no table named {name!r}")
-        schema = StructType.fromJson(entry["schema"]) if entry else table.schema
-        chosen = stored if partitions is None else partitions
-        paths = [self._warehouse.folder.child(folder) for value in chosen for folder in stored.get(value, [])]
-        return spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema)
+        chosen = (folders for value, folders in self._folders(name).items() if _is_among(value, partitions))
+        return self._open(StructType.fromJson(entry["schema"]) if entry else table.schema, chosen)
+
+    def matching(self, table: Table, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The stored rows that equal any of ``rows`` in the columns ``on``, sought only in their partitions."""
+        stored = self.read(table, self.partitions_of(table, rows))
+        return stored.join(rows.select(*on).distinct(), list(on), "left_semi").select(stored.columns)
+
+    def unstored(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Those of ``rows``, with all their columns and written down, whose key the table lacks."""
+        rows = materialize(rows)
+        if not self.partitions(table):
+            return rows
+        return materialize(unseen(self.read(table, self.partitions_of(table, rows)), rows, table.key))
+
+    def partitions_of(self, table: Table, rows: DataFrame) -> list[str] | None:
+        """The partitions that rows fall into; ``None``, which stands for all, if the table has only one."""
+        if (partition := table.partition(self._buckets(table))) is None:
+            return None
+        return rows.agg(F.collect_set(partition)).first()[0]
 
     def partitions(self, table: Table) -> list[str]:
         """The values, as text and in order, of the partitions that hold rows."""
@@ -155,20 +213,13 @@ class Transaction:
         self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None, **figures: Column
     ) -> Figures:
         """Put ``rows`` in the place of the whole table, or of the named partitions."""
-        written, measured = self._write(table, rows, figures)
-        stored = {} if partitions is None else self._folders(table.name)
-        folders = {value: kept for value, kept in stored.items() if value not in partitions}
-        # Rows that stay keep their columns; a table that is replaced whole takes the declared ones.
-        old = StructType.fromJson(self._entry(table.name)["schema"]) if folders else StructType()
-        schema = StructType([*old, *(field for field in table.schema if field.name not in old.names)])
-        for value, folder in written.items():
-            folders[value] = [*folders.get(value, []), folder]
-        self._changes["tables"][table.name] = {
-            "schema": schema.jsonValue(),
-            "key": list(table.key),
-            "partition_by": table.partition_by,
-            "partitions": folders,
-        }
+        kept = {value: each for value, each in self._folders(table.name).items() if not _is_among(value, partitions)}
+        n_buckets = self._buckets(table)
+        written, measured = self._write(table, rows, n_buckets, figures)
+        self._check_key(table, written, kept)
+        self._note(table, written, kept, n_buckets)
+        if table.bucket_by and measured["rows"] > 2 * ROWS_PER_BUCKET * len(written):
+            self._add_buckets(table)
         return measured
 
     def append(self, table: Table, rows: DataFrame, **figures: Column) -> Figures:
@@ -183,7 +234,7 @@ class Transaction:
             return {"inserted": self.append(table, unseen(self.read(table, touched), incoming, table.key))["rows"]}
 
     def upsert(
-        self, table: Table, rows: DataFrame, newer_by: Sequence[str] = (), add_up: Sequence[str] = ()
+        self, table: Table, rows: DataFrame, newer_by: Sequence[str | Column] = (), add_up: Sequence[str] = ()
     ) -> Figures:
         """Merge rows, one per key, into the table; returns how many were ``inserted`` and ``updated``.
 
@@ -225,26 +276,74 @@ class Transaction:
         entry = self._entry(name)
         return entry["partitions"] if entry else {}
 
+    def _buckets(self, table: Table) -> int:
+        return (self._entry(table.name) or {}).get("buckets", 1)
+
+    def _open(self, schema: StructType, folders: Iterable[list[str]]) -> DataFrame:
+        spark = self._warehouse.spark
+        paths = [self._warehouse.folder.child(folder) for some in folders for folder in some]
+        return spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema)
+
+    def _check_key(self, table: Table, written: Folders, kept: Folders) -> None:
+        """Compare the written keys with each other, and with the stored ones that could equal them."""
+        if not table.key or not written:
+            return
+
+        def place(partition: str) -> str:
+            return partition.partition(".")[2] if table.rows_move else partition
+
+        touched = set(map(place, written))
+        stored = self._open(table.schema, (folders for value, folders in kept.items() if place(value) in touched))
+        faults = key_faults(self._open(table.schema, written.values()), stored, table.key, table.nullable_key)
+        if causes := ", ".join(f"{fault.replace('_', ' ')}: {n}" for fault, n in faults.items() if n):
+            raise KeyViolation(f"the write to {table.name} breaks its key ({', '.join(table.key)}); {causes}")
+
+    def _note(self, table: Table, written: Folders, kept: Folders, n_buckets: int) -> None:
+        # Rows that stay keep their columns; a table that is replaced whole takes the declared ones.
+        old = StructType.fromJson(self._entry(table.name)["schema"]) if kept else StructType()
+        schema = StructType([*old, *(column for column in table.schema if column.name not in old.names)])
+        self._changes["tables"][table.name] = {
+            "schema": schema.jsonValue(),
+            **json.loads(json.dumps({setting: getattr(table, setting) for setting in _SETTINGS})),
+            "buckets": n_buckets,
+            "partitions": {value: kept.get(value, []) + written.get(value, []) for value in kept | written},
+        }
+
+    def _add_buckets(self, table: Table) -> None:
+        """Deal out a table that has doubled, so that the cost of a change doesn't grow with it."""
+        rows = self.read(table)
+        n_buckets = rows.count() // ROWS_PER_BUCKET
+        if n_buckets >= 2 * self._buckets(table):
+            self._note(table, self._write(table, rows, n_buckets, {})[0], {}, n_buckets)
+
     @contextmanager
     def _located(self, table: Table, rows: DataFrame) -> Iterator[tuple[DataFrame, list[str] | None]]:
         """The rows, written down so that their size is known, and the partitions they fall into."""
         rows = conform(rows, table.schema)
         with scratch_scope(self._warehouse.spark):
-            if table.partition_by:
+            if (partition := table.partition(self._buckets(table))) is not None:
                 seen = Observation()
-                staged = materialize(rows.observe(seen, F.collect_set(table.partition()).alias("partitions")))
+                staged = materialize(rows.observe(seen, F.collect_set(partition).alias("partitions")))
                 yield staged, list(seen.get["partitions"])
             else:
                 yield (rows if fits_broadcast(self.read(table)) else materialize(rows)), None
 
-    def _write(self, table: Table, rows: DataFrame, figures: dict[str, Column]) -> tuple[dict[str, str], Figures]:
+    def _write(
+        self, table: Table, rows: DataFrame, n_buckets: int, figures: dict[str, Column]
+    ) -> tuple[Folders, Figures]:
         """Write rows to a new folder; returns the folder of each partition, and the measured figures."""
         folder, root, seen = f"{table.name}/{uuid.uuid4().hex}", self._warehouse.folder, Observation()
         aggregates = [value.alias(name) for name, value in {"rows": F.count("*"), **figures}.items()]
-        rows = conform(rows.observe(seen, *aggregates), table.schema)
-        if not table.partition_by:
-            rows.write.parquet(root.child(folder))
-            return ({_UNPARTITIONED: folder} if seen.get["rows"] else {}), seen.get
-        rows.withColumn(_PARTITION, table.partition()).write.parquet(root.child(folder), partitionBy=_PARTITION)
+        if (partition := table.partition(n_buckets)) is None:
+            conform(rows.observe(seen, *aggregates), table.schema).write.parquet(root.child(folder))
+            return ({_UNPARTITIONED: [folder]} if seen.get["rows"] else {}), seen.get
+        # Without this, every task would write a file to every partition. A heavy partition is still split.
+        clustered = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION).observe(seen, *aggregates)
+        schema = StructType([*table.schema, clustered.schema[_PARTITION]])
+        conform(clustered, schema).write.parquet(root.child(folder), partitionBy=_PARTITION)
         written = root.names(f"{folder}/{_PARTITION}=*")
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in written}, seen.get
+        return {name.partition("=")[2]: [f"{folder}/{name}"] for name in written}, seen.get
+
+
+def _is_among(partition: str, names: Collection[str] | None) -> bool:
+    return names is None or partition in names or partition.partition(".")[0] in names

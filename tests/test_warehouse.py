@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 
 from atrium import scratch
 from atrium.operators.frames import literal_frame
+from atrium.quality.keys import KeyViolation
 from atrium.runs import run_together
 from atrium.sinks import upkeep
 from atrium.sinks.warehouse import ConcurrentChange, Table, Warehouse
 from tests.support import tuples
 
-COUNTS = Table("counts", "day int, key string, n int", key=("day", "key"), partition_by="day")
+COUNTS = Table("counts", "day int, key string, n int", key=("day", "key"), partition_by="day", nullable_key=True)
 NOTES = Table("notes", "key string", key=("key",))
 
 
@@ -79,6 +80,57 @@ def test_upsert_rewrites_only_the_touched_partitions(spark, warehouse):
     assert before.count() == 4
 
 
+@pytest.mark.parametrize(
+    ("how", "keys", "cause"),
+    [
+        ("append", ["a"], "stored keys: 1"),
+        ("append", ["b", None], "null key rows: 1"),
+        ("append_new", ["b", "b"], "repeated keys: 1"),
+        ("upsert", ["a", "a", "b"], "repeated keys: 1"),
+        ("replace", ["c", "c"], "repeated keys: 1"),
+    ],
+)
+def test_a_write_that_breaks_the_key_publishes_nothing(spark, warehouse, how, keys, cause):
+    with warehouse.transaction() as transaction:
+        transaction.append(NOTES, notes(spark, "a"))
+    with pytest.raises(KeyViolation, match=cause), warehouse.transaction() as transaction:
+        transaction.append(COUNTS, counts(spark, (1, "a", 1)))
+        getattr(transaction, how)(NOTES, notes(spark, *keys))
+    assert tuples(warehouse.read(NOTES)) == [("a",)] and warehouse.read(COUNTS).isEmpty()
+
+
+def test_the_key_check_reads_only_the_touched_partitions(spark, warehouse):
+    with warehouse.transaction() as transaction:
+        transaction.append(COUNTS, counts(spark, (1, "a", 1), (2, "a", 1)))
+        # The damage is made up for the test: whatever opened this file would fail.
+        (damaged,) = transaction.read(COUNTS, ["1"]).inputFiles()
+        Path(damaged.removeprefix("file://")).write_text("not Parquet")
+        transaction.append(COUNTS, counts(spark, (2, "b", 1)))
+        with pytest.raises(KeyViolation):
+            transaction.append(COUNTS, counts(spark, (2, "a", 1)))
+
+
+def test_many_tasks_write_one_file_to_each_small_partition(spark, warehouse):
+    rows = spark.range(900, numPartitions=8).selectExpr("id % 3 AS day", "id AS key", "1 AS n")
+    with warehouse.transaction() as transaction:
+        transaction.append(COUNTS, rows)
+    assert len(warehouse.read(COUNTS).inputFiles()) == 3
+
+
+def test_a_growing_table_gets_buckets_and_a_small_change_rewrites_only_its_own(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("atrium.sinks.warehouse.ROWS_PER_BUCKET", 50)
+    table = Table("scores", "id bigint, n int", key=("id",), bucket_by=("id",))
+    with warehouse.transaction() as transaction:
+        for n_rows, n_files in [(200, 4), (250, 4), (1500, 30)]:
+            transaction.upsert(table, spark.range(n_rows).withColumn("n", F.lit(0)))
+            before = set(transaction.read(table).inputFiles())
+            assert len(before) == n_files
+        changes = literal_frame(spark, [(7, 1), (-7, 1)], "id int, n int")
+        assert transaction.upsert(table, changes) == {"inserted": 1, "updated": 1}
+    assert len(before - set(warehouse.read(table).inputFiles())) <= 2
+    assert tuples(warehouse.read(table).groupBy("n").count()) == [(0, 1499), (1, 2)]
+
+
 def test_append_new_is_idempotent(spark, warehouse):
     for expected in (2, 0):
         with warehouse.transaction() as transaction:
@@ -111,12 +163,12 @@ def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, warehouse):
 def test_stored_tables_can_be_queried_and_audited(spark, warehouse):
     with warehouse.transaction() as transaction:
         transaction.append(COUNTS, counts(spark, (1, "a", 5), (2, "a", 7)))
-        transaction.append(NOTES, notes(spark, "a", "a"))
+        transaction.append(NOTES, notes(spark, "a", "b"))
     assert tuples(warehouse.query("SELECT sum(n) FROM Counts JOIN notes USING (key) WHERE day > :day", day=1)) == [
-        (14,)
+        (7,)
     ]
     assert tuples(warehouse.query("SELECT '{}'")) == [("{}",)]
-    assert tuples(upkeep.audit_keys(warehouse), "table_name", "passed") == [("counts", True), ("notes", False)]
+    assert tuples(upkeep.audit_keys(warehouse), "table_name", "passed") == [("counts", True), ("notes", True)]
 
 
 def test_runs_conflict_only_over_the_same_table(spark, warehouse):
@@ -154,9 +206,10 @@ def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
     assert lasting.count() == 3
 
 
-def test_a_cluster_without_a_checkpoint_folder_is_refused(spark, monkeypatch):
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_checkpoint_folder_is_refused(spark, monkeypatch, master):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.not.set")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "master", master)
     with pytest.raises(RuntimeError, match="all executors share"):
         scratch.shared_folder(spark)
