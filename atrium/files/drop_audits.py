@@ -6,25 +6,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atrium.files import drop_files
-from atrium.sources.uploads import newest, with_content
+from atrium.sources.uploads import with_content
 
 
 def unloaded_content(uploads: DataFrame, manifest: DataFrame) -> DataFrame:
     """Paths whose newest upload is not in the warehouse: ``missed``, ``failed`` or ``changed``.
 
-    Contents are compared by digest, because a store may give the same bytes another etag. Only the
-    files with a finding are parsed.
+    Contents are compared by digest, because a store may give the same bytes another etag.
     """
     dropped = drop_files.dropped(uploads)
     noted = manifest.select("file_path", "status", "rows_read", F.col("content_sha256").alias("loaded_sha256"))
-    current = with_content(newest(dropped).join(noted, "file_path", "left"), dropped)
+    current = with_content(drop_files.listing(uploads).join(noted, "file_path", "left"), dropped)
     finding = (
         F.when(F.col("status").isNull(), "missed")
         .when(F.col("status") == "failed", "failed")
-        .when(F.sha2("file_bytes", 256) != F.col("loaded_sha256"), "changed")
+        .when(~F.col("content_sha256").eqNullSafe(F.col("loaded_sha256")), "changed")
     )
-    parsed = drop_files.parse(current.withColumn("finding", finding).where(finding.isNotNull()))
+    parsed = drop_files.parse(current).withColumn("finding", finding).where(finding.isNotNull())
     return drop_files.whole_files(parsed).select(
+        "categoria",
         "file_path",
         "finding",
         "upload_id",

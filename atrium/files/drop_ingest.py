@@ -6,25 +6,25 @@ run that stops anywhere has either loaded a file and noted it, or done neither.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from atrium.files import drop_files
+from atrium.files import category_tables, drop_files
+from atrium.files.drop_audits import unloaded_content
 from atrium.functions.readable import count_text, size_text
 from atrium.functions.times import moment
 from atrium.operators.frames import conform, empty_frame
+from atrium.operators.joins import lookup
 from atrium.operators.merge import ACTION, merge
 from atrium.operators.ordered import with_position
 from atrium.operators.totals import with_grand_total
-from atrium.runs import RunReport, failures, reported, run_isolated, run_together, successes
+from atrium.runs import RunReport, reported, run_together
 from atrium.scratch import materialize
-from atrium.sinks.warehouse import Table, Transaction, Warehouse
+from atrium.sinks.warehouse import Table, Warehouse
 from atrium.sources.uploads import newest, seen_at
 
 LOOK_BACK_DAYS = 15
@@ -36,25 +36,19 @@ MANIFEST = Table(
     file_end_ts timestamp_ntz, last_modified timestamp_ntz, rows_read bigint, status string,
     processed_at timestamp_ntz, size_bytes bigint, content_sha256 string""",
     key=("categoria", "file_path"),
+    bucket_by=("file_path",),
 )
 
-# Header names lose their dashes, so these two cannot collide with a delivered column.
-LINEAGE = (StructField("source-path", StringType()), StructField("source-row", LongType()))
-UNNAMED_COLUMN = "no-name"
-_LONGEST_TABLE_SUFFIX = 64
 
-
-def table_name(categoria: Column) -> Column:
-    """A safe table name. A category that had to be altered for it gets a hash, so no two share a table."""
-    plain = F.substring(F.regexp_replace(F.lower(categoria), "[^a-z0-9_]", "_"), 1, _LONGEST_TABLE_SUFFIX)
-    return F.concat_ws("_", F.lit("drop"), plain, F.when(plain != categoria, F.left(F.md5(categoria), F.lit(8))))
+def _dated(files: DataFrame) -> DataFrame:
+    """Without a time in its name, a file ends at the time of its upload."""
+    return files.withColumn("file_end_ts", F.coalesce("file_end_ts", "modified_at"))
 
 
 def recent_uploads(uploads: DataFrame, run_at: datetime, look_back_days: int = LOOK_BACK_DAYS) -> DataFrame:
-    """The dropped uploads that end within the look-back; without a time in the name, the upload time counts."""
+    """The dropped uploads that end within the look-back."""
     files = drop_files.with_name_parts(drop_files.dropped(seen_at(uploads, run_at)))
-    dated = files.withColumn("file_end_ts", F.coalesce("file_end_ts", "modified_at"))
-    return dated.where(F.col("file_end_ts") >= moment(run_at - timedelta(days=look_back_days)))
+    return _dated(files).where(F.col("file_end_ts") >= moment(run_at - timedelta(days=look_back_days)))
 
 
 def due_files(recent: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -125,11 +119,11 @@ def ingest_drops(
 ) -> RunReport:
     """Load the recent files that are new or failed before. Changed content of a loaded path is not read."""
     with warehouse.transaction() as transaction:
-        staged = stage(read_due_files(uploads, transaction.read(MANIFEST), run_at, look_back_days))
+        staged = materialize(read_due_files(uploads, transaction.read(MANIFEST), run_at, look_back_days), "drops")
         tries = manifest_rows(staged, run_at)
         (rows_loaded, failed), quarantined, noted = run_together(
             warehouse.spark,
-            partial(append_by_category, transaction, staged),
+            partial(category_tables.load, transaction, staged),
             partial(drop_files.quarantine, transaction, staged),
             partial(transaction.upsert, MANIFEST, tries),
         )
@@ -145,41 +139,38 @@ def ingest_drops(
     return reported("file drop", RunReport(figures, failed, partial(category_summary, uploads, tries, run_at)))
 
 
-def stage(parsed: DataFrame) -> DataFrame:
-    """Write parsed files down by ``table_name``, so that each table's load reads only its own share."""
-    return materialize(parsed.withColumn("table_name", table_name(F.col("categoria"))), "drops", "table_name")
-
-
-def append_by_category(transaction: Transaction, staged: DataFrame) -> tuple[int, dict[str, str]]:
-    """Append the staged files' records to their tables; returns the rows loaded and the failed tables."""
-    filled = staged.where(F.col("rows_kept") > 0)
-    records = drop_files.kept_records(filled, "table_name", "file_path")
-
-    def append(name: str, columns: list[str]) -> int:
-        schema = StructType([*(StructField(column or UNNAMED_COLUMN, StringType()) for column in columns), *LINEAGE])
-        rows = records.where(F.col("table_name") == name).select(*map(drop_files.cell, columns), "file_path", "row_no")
-        return transaction.append(Table(name, schema), rows.toDF(*schema.names))["rows"]
-
-    loads = {name: partial(append, name, columns) for name, columns in _layouts(filled).items()}
-    outcomes = run_isolated(staged.sparkSession, loads)
-    return sum(successes(outcomes).values()), failures(outcomes)
-
+def rebuild_categories(
+    warehouse: Warehouse, uploads: DataFrame, run_at: datetime, categories: Collection[str] | None = None
+) -> RunReport:
+    """Replace the tables of the given categories, by default of those that lack current content.
 
-def _layouts(staged: DataFrame) -> dict[str, list[str]]:
-    """Each table's columns in header order. Only these names leave the cluster."""
-    columns = (
-        staged.select("table_name", F.posexplode("columns").alias("place", "name"))
-        .where(F.col("name").isNotNull())
-        .groupBy("table_name", "name")
-        .agg(F.min("place").alias("place"))
-    )
-    layouts = defaultdict(list)
-    for column in sorted(columns.collect(), key=lambda column: (column.place, column.name)):
-        layouts[column.table_name].append(column.name)
-    return layouts
+    Each path's newest upload is read, however old it is. A category whose files hold no record, or whose
+    table cannot be written, keeps its table and its rows in the manifest.
+    """
+    with warehouse.transaction() as transaction:
+        files = _dated(drop_files.listing(uploads))
+        if categories is None:
+            outdated = unloaded_content(uploads, transaction.read(MANIFEST)).select("categoria").distinct()
+            files = lookup(files, materialize(outdated), ["categoria"], ["file_path"], "inner")
+        else:
+            files = files.where(F.col("categoria").isin(*categories))
+        parsed = materialize(drop_files.read_files(files, uploads), "drops")
+        filled = materialize(parsed.where(F.col("rows_kept") > 0).select("categoria").distinct())
+        staged = lookup(parsed, filled, ["categoria"], ["upload_id", "block_no"], "inner")
+
+        rows_loaded, failed = category_tables.load(transaction, staged, replacing=True)
+        rebuilt = staged.where(~category_tables.table_name(F.col("categoria")).isin(*failed))
+        tries = manifest_rows(rebuilt, run_at)
+        noted, quarantined = run_together(
+            warehouse.spark,
+            partial(transaction.upsert, MANIFEST, tries),
+            partial(drop_files.quarantine, transaction, parsed),
+        )
+    figures = {"files_read": sum(noted.values()), "rows_loaded": rows_loaded, "quarantined": quarantined}
+    return reported("file drop rebuild", RunReport(figures, failed, partial(category_summary, uploads, tries, run_at)))
 
 
 def _with_load_failures(staged: DataFrame, failed_tables: Iterable[str]) -> DataFrame:
     """Give the files of tables that could not be written a fault, so that they are tried again."""
-    load_failed = F.when(F.col("table_name").isin(*failed_tables), "load_failed")
+    load_failed = F.when(category_tables.table_name(F.col("categoria")).isin(*failed_tables), "load_failed")
     return staged.withColumn("fault", F.coalesce("fault", load_failed))

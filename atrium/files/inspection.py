@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from atrium.functions.text import safe_name, snake_case
 from atrium.operators.frames import use_all_cores
-from atrium.sources.csv_text import with_records
+from atrium.sources.csv_text import read_blocks
 from atrium.sources.encoding import with_text
 from atrium.sources.uploads import (
     MAX_FILE_BYTES,
@@ -41,7 +41,10 @@ def latest_files(uploads: DataFrame, max_bytes: int = MAX_FILE_BYTES) -> DataFra
 
 
 def encodings(uploads: DataFrame) -> DataFrame:
-    """Each upload's encoding, and a digest of its text that is the same in every encoding."""
+    """Each upload's encoding, and a digest of its text that is the same in every encoding.
+
+    A digest is sequential, so this works on the uploads of a table, each of which is one value anyway.
+    """
     return with_text(use_all_cores(uploads, "upload_id")).select(
         "upload_id",
         "encoding",
@@ -53,7 +56,7 @@ def encodings(uploads: DataFrame) -> DataFrame:
 
 def header_names(uploads: DataFrame) -> DataFrame:
     """Every header field of every readable CSV upload, with the two column names it can be given."""
-    files = with_records(with_text(use_all_cores(uploads.where(is_csv()), "upload_id")), F.col("text"))
+    files = read_blocks(use_all_cores(uploads.where(is_csv()), "upload_id")).where(F.col("block_no") == 0)
     names = files.where(~F.col("unclosed_quote")).select(
         "upload_id", F.posexplode("header").alias("place", "raw_name")
     )

@@ -6,6 +6,7 @@ a whole first, and a folder whose newest file fails keeps its old rows.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Collection
 from datetime import datetime
 from functools import partial
@@ -21,8 +22,7 @@ from atrium.operators.joins import lookup
 from atrium.runs import RunReport, failures, reported, run_isolated, successes
 from atrium.scratch import materialize
 from atrium.sinks.warehouse import Table, Transaction, Warehouse
-from atrium.sources.csv_text import explode_records, field_named, fields, in_blocks, per_file, with_records
-from atrium.sources.encoding import with_text
+from atrium.sources.csv_text import explode_records, field_named, fields, n_fields, per_file, read_blocks
 from atrium.sources.uploads import MAX_FILE_BYTES, is_csv, is_visible_csv, newest, seen_at, with_content
 
 # The columns of each stream. All are text except the time of a resubscription.
@@ -48,6 +48,7 @@ def list_table(stream: str) -> Table:
         f"list_{stream.lower()}",
         f"account string, row_no bigint, file_path string, {declared}, loaded_at timestamp_ntz",
         key=("account", "row_no"),
+        bucket_by=("account",),
     )
 
 
@@ -67,11 +68,10 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
 
 def parse(files: DataFrame, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
     """List files as blocks of records, with the ``file_fault``, if any, and each block's first bad records."""
-    content = F.when(F.col("size_bytes") <= max_bytes, F.col("file_bytes"))
-    decoded = with_text(files.withColumns({"file_bytes": content, "is_too_large": content.isNull()}))
-    described = with_costly_columns(with_records(decoded, F.col("text")), **_file_checks())
-    counted = described.withColumn("n_records", F.when(~F.col("unclosed_quote"), F.size("records").cast("bigint")))
-    return in_blocks(counted.drop("text", "header", "unclosed_quote", "is_too_large")).withColumns(_record_checks())
+    blocks = read_blocks(files, max_bytes=max_bytes).withColumn("is_too_large", F.col("size_bytes") > max_bytes)
+    described = with_costly_columns(blocks, **_file_checks())
+    counted = described.withColumn("n_records", F.when(~F.col("unclosed_quote"), F.col("n_records")))
+    return counted.drop("header", "unclosed_quote", "is_too_large", "content_sha256").withColumns(_record_checks())
 
 
 @built_once
@@ -81,9 +81,10 @@ def _file_checks() -> dict[str, Column]:
     )
     file_fault = (
         F.when(F.col("is_too_large"), "too_large")
+        .when(F.col("content_sha256").isNull(), "unreadable")
         .when(F.col("records").isNull(), "undecodable")
         .when(F.col("unclosed_quote"), "unclosed_quote")
-        .when(F.size("records") == 0, "empty")
+        .when(F.col("n_records") == 0, "empty")
         .when(F.size(F.array_intersect("columns", allowed)) < F.size("columns"), "bad_header")
     )
     return {"columns": F.transform("header", snake_case), "file_fault": file_fault}
@@ -98,21 +99,22 @@ def _record_checks() -> dict[str, Column]:
         return F.exists(value, lambda text: null_if_token(text).isNotNull() & parse_time(text).isNull())
 
     return {
-        "first_bad_width": _first_record(lambda record: F.size(fields(record)) != F.size("columns")),
+        "first_bad_width": _first_record(lambda record: n_fields(record) != F.size("columns")),
         "first_bad_value": F.when(time_place > 0, _first_record(has_bad_time)),
     }
 
 
 def _first_record(is_faulty: Callable[[Column], Column]) -> Column:
     places = F.transform("records", lambda record, place: F.when(is_faulty(record), place))
-    return F.when(F.col("file_fault").isNull(), F.col("rows_before").cast("bigint") + F.array_min(places) + 1)
+    return F.when(F.col("file_fault").isNull(), F.col("rows_before") + F.array_min(places) + 1)
 
 
 def verdicts(parsed: DataFrame) -> DataFrame:
     """One row per parsed file, with its first fault or ``ok`` as ``verdict``, and the ``status`` of loading it.
 
-    The faults, in order: ``too_large``, ``undecodable``, ``unclosed_quote``, ``empty``, ``bad_header`` (an
-    unknown or repeated column), ``bad_width`` and ``bad_value``. The last two have a ``first_bad_record``.
+    The faults, in order: ``too_large``, ``unreadable``, ``undecodable``, ``unclosed_quote``, ``empty``,
+    ``bad_header`` (an unknown or repeated column), ``bad_width`` and ``bad_value``. The last two have a
+    ``first_bad_record``.
     """
     files = per_file(parsed, first_bad_width=F.min("first_bad_width"), first_bad_value=F.min("first_bad_value"))
     verdict = F.coalesce(
@@ -166,6 +168,7 @@ def sync_lists(
     """Replace the rows of every folder whose newest snapshot is sound; report on all folders."""
     if unknown := set(streams) - set(STREAMS):
         raise ValueError(f"unknown streams {sorted(unknown)}; the streams are {', '.join(STREAMS)}")
+    started = time.monotonic()
     blocks = materialize(newest_snapshots(uploads, run_at, streams, max_bytes), "snapshots", "stream")
     found = Observation()
     counts = (F.count_if(F.col("status") == kind).alias(f"folders_{kind}") for kind in ("success", "empty", "failed"))
@@ -180,7 +183,9 @@ def sync_lists(
     failed = failures(outcomes)
     status = F.when(F.col("stream").isin(*failed), "failed").otherwise(F.col("status"))
     summary = partial(folder_summary, snapshots.withColumn("status", status), uploads, run_at, streams)
-    figures = {**found.get, "rows_loaded": sum(successes(outcomes).values())}
+    n_rows, seconds = sum(successes(outcomes).values()), time.monotonic() - started
+    speed = {"duration_seconds": seconds, "rows_per_second": n_rows / seconds if seconds else 0.0}
+    figures = {**found.get, "rows_loaded": n_rows, **speed}
     return reported("mailing lists", RunReport(figures, failed, summary))
 
 
@@ -192,16 +197,18 @@ def _replace_folders(
     accounts = snapshots.where(in_stream & (F.col("status") == "success")).select("account")
     sound = lookup(blocks.where(in_stream), accounts, ["account"], spread_by=["rows_before"], how="inner")
     fresh = explode_records(sound, "account", "file_path", "columns").select(
-        "account", "row_no", "file_path", *_values(stream), moment(run_at).alias("loaded_at")
+        "account", "row_no", "file_path", *values(stream), moment(run_at).alias("loaded_at")
     )
     is_replaced = accounts.withColumn("is_replaced", F.lit(True))
-    untouched = lookup(transaction.read(table), is_replaced, ["account"], ["row_no"]).where(F.isnull("is_replaced"))
-    rows = union_all([untouched, fresh.withColumn("is_fresh", F.lit(True))])
-    return transaction.replace(table, rows, loaded=F.count("is_fresh"))["loaded"]
+    touched = transaction.partitions_of(table, accounts)
+    stored = lookup(transaction.read(table, touched), is_replaced, ["account"], ["row_no"])
+    rows = union_all([stored.where(F.isnull("is_replaced")), fresh.withColumn("is_fresh", F.lit(True))])
+    return transaction.replace(table, rows, touched, loaded=F.count("is_fresh"))["loaded"]
 
 
 @built_once
-def _values(stream: str) -> list[Column]:
+def values(stream: str) -> list[Column]:
+    """A record's values in the stream's columns."""
     texts = {name: null_if_token(field_named(name)) for name in STREAM_COLUMNS[stream]}
     return [(parse_time(text) if name == TIME_COLUMN else text).alias(name) for name, text in texts.items()]
 

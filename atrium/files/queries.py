@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atrium.business_day import DROP_RUN, EARLIER_DROP_RUN, EARLIER_LIST_RUN, LIST_RUN
-from atrium.files import drop_audits, drop_files, drop_ingest, inspection, mailing_lists, receipts
+from atrium.business_day import DROP_RUN, EARLIER_DROP_RUN, EARLIER_LIST_RUN, LIST_RUN, REBUILD_RUN
+from atrium.files import category_tables, drop_audits, drop_files, drop_ingest, inspection, mailing_lists, receipts
 from atrium.files.audience import audience
+from atrium.files.subscriber_changes import CHANGES, log_changes
+from atrium.functions.readable import count_text, duration_text
+from atrium.operators.frames import literal_frame
 from atrium.scratch import materialize
 from atrium.sinks.warehouse import Warehouse
-from atrium.sources.uploads import uploads_in_table
+from atrium.sources.uploads import newest, seen_at, uploads_in_table
 
 
 def latest_file_per_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +49,27 @@ def marketing_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return mailing_lists.folder_summary(snapshots, uploads, LIST_RUN).drop("verdict")
 
 
+def marketing_sync_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, bytes, duration and speed of last week's sync and today's, as each reported them."""
+    warehouse, uploads = Warehouse.temporary(spark), uploads_in_table(spark, data_dir)
+    types = {"rows_loaded": "long", "bytes_processed": "long", "duration_seconds": "double", "rows_per_second": "double"}
+    runs = [
+        (run_at, *map(mailing_lists.sync_lists(warehouse, uploads, run_at).figures.get, types))
+        for run_at in (EARLIER_LIST_RUN, LIST_RUN)
+    ]
+    return literal_frame(spark, runs, ", ".join(["run_at timestamp_ntz", *map(" ".join, types.items())])).withColumns(
+        {"rate_text": count_text(F.bround("rows_per_second")), "duration_text": duration_text(F.col("duration_seconds"))}
+    )
+
+
+def subscriber_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who was added, removed or changed from each subscriber snapshot to the next, logged in two runs."""
+    warehouse, uploads = Warehouse.temporary(spark), uploads_in_table(spark, data_dir)
+    for arrived in (seen_at(uploads, EARLIER_LIST_RUN), uploads):
+        log_changes(warehouse, arrived)
+    return warehouse.read(CHANGES)
+
+
 def mailable_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subscriber's state after today's sync, and whether they may be mailed."""
     warehouse = _synced_lists(spark, data_dir)
@@ -87,9 +111,11 @@ def csv_robust_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_tolerant_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed receipts table: the last accepted version of every receipt."""
-    warehouse = Warehouse.temporary(spark)
-    receipts.load_receipts(warehouse, uploads_in_table(spark, data_dir))
+    """The typed receipts table: the last accepted version of every receipt in the current files."""
+    warehouse, uploads = Warehouse.temporary(spark), uploads_in_table(spark, data_dir)
+    current = uploads.join(materialize(newest(drop_files.dropped(uploads)).select("upload_id")), "upload_id")
+    for arrived in (seen_at(current, EARLIER_DROP_RUN), uploads):
+        receipts.load_receipts(warehouse, arrived)
     return warehouse.read(receipts.RECEIPTS).drop(*receipts.VERSION)
 
 
@@ -101,10 +127,30 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_drop_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest after loading the dropped files ten days ago and again today."""
+    return _ingested_drops(spark, data_dir).read(drop_ingest.MANIFEST).drop("size_bytes", "content_sha256")
+
+
+def file_drop_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest after rebuilding the outdated categories, with what each file had and has in its table."""
+    warehouse = _ingested_drops(spark, data_dir)
+    before = warehouse.read(drop_ingest.MANIFEST).select("file_path", F.col("rows_read").alias("rows_before"))
+    drop_ingest.rebuild_categories(warehouse, uploads_in_table(spark, data_dir), REBUILD_RUN)
+    return (
+        warehouse.read(drop_ingest.MANIFEST)
+        .join(before, "file_path", "left")
+        .join(category_tables.stored_per_file(warehouse), "file_path", "left")
+        .select(
+            *("categoria", "file_path", "status", "etag", "last_modified", "processed_at", "rows_before"),
+            *(F.zeroifnull(name).alias(name) for name in ("rows_stored", "filled_cells")),
+        )
+    )
+
+
+def _ingested_drops(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse, uploads = Warehouse.temporary(spark), uploads_in_table(spark, data_dir)
     for run_at in (EARLIER_DROP_RUN, DROP_RUN):
         drop_ingest.ingest_drops(warehouse, uploads, run_at)
-    return warehouse.read(drop_ingest.MANIFEST).drop("size_bytes", "content_sha256")
+    return warehouse
 
 
 def manifest_todo(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,4 +171,5 @@ def file_drop_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dropped files whose current content is still not loaded after today's run."""
     uploads = uploads_in_table(spark, data_dir)
-    return drop_audits.unloaded_content(uploads, drop_ingest.dry_run(uploads, [EARLIER_DROP_RUN, DROP_RUN]))
+    manifest = drop_ingest.dry_run(uploads, [EARLIER_DROP_RUN, DROP_RUN])
+    return drop_audits.unloaded_content(uploads, manifest).drop("categoria")

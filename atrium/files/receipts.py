@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atrium.files import drop_files
 from atrium.functions.numbers import parse_amount
 from atrium.functions.times import parse_time
+from atrium.operators.frames import union_all
 from atrium.operators.latest import last_per_key
 from atrium.runs import RunReport, reported, run_together
-from atrium.scratch import cached
+from atrium.scratch import cached, materialize
 from atrium.sinks.warehouse import Table, Warehouse
 from atrium.sources.uploads import UPLOAD_ORDER
 
@@ -31,14 +34,15 @@ RECEIPTS = Table(
     """id_nota string, id_cliente string, loja string, valor_total decimal(15,2), data_emissao timestamp_ntz,
     n_versions bigint, modified_at timestamp_ntz, upload_id bigint, row_no bigint""",
     key=("id_nota",),
+    bucket_by=("id_nota",),
 )
-REJECTS = Table("quarantine_receipts", drop_files.REJECTS.columns, key=drop_files.REJECTS.key)
+LOADED = Table("receipt_uploads", "upload_id bigint", key=("upload_id",))
+REJECTS = replace(drop_files.REJECTS, name="quarantine_receipts")
 
 
-def typed_receipts(uploads: DataFrame) -> DataFrame:
+def typed_receipts(parsed: DataFrame) -> DataFrame:
     """Every receipt record in its types. A rejected one has a ``reason`` and keeps its raw ``record``."""
-    files = drop_files.listing(uploads).where(F.col("categoria") == CATEGORY)
-    records = drop_files.kept_records(drop_files.read_files(files, uploads), "file_path", *UPLOAD_ORDER)
+    records = drop_files.kept_records(parsed, "file_path", *UPLOAD_ORDER)
     texts = records.withColumns({name: drop_files.cell(source) for name, source in SOURCE_COLUMNS.items()})
     amount, issued = parse_amount(F.col("valor_total")), parse_time(F.col("data_emissao"))
     reason = (
@@ -51,13 +55,25 @@ def typed_receipts(uploads: DataFrame) -> DataFrame:
 
 
 def load_receipts(warehouse: Warehouse, uploads: DataFrame) -> RunReport:
-    """Upsert the last delivered version of each receipt; ``n_versions`` counts those among ``uploads``."""
-    with warehouse.transaction() as transaction, cached(typed_receipts(uploads)) as receipts:
-        accepted = receipts.where(F.col("reason").isNull()).select(*SOURCE_COLUMNS, *VERSION)
-        latest = last_per_key(accepted, RECEIPTS.key, VERSION, n_versions=F.count("*"))
-        merged, rejected = run_together(
-            warehouse.spark,
-            lambda: transaction.upsert(RECEIPTS, latest, newer_by=VERSION),
-            lambda: transaction.append_new(REJECTS, receipts.where(F.col("reason").isNotNull())),
-        )
+    """Load each path's newest upload unless it was loaded before, keeping the last version of each receipt.
+
+    ``n_versions`` counts a receipt's accepted records in all uploads loaded so far. Unreadable files and
+    records are quarantined, and such files tried again by the next run.
+    """
+    with warehouse.transaction() as transaction:
+        files = drop_files.listing(uploads).where(F.col("categoria") == CATEGORY)
+        due = files.join(transaction.read(LOADED), "upload_id", "left_anti")
+        parsed = materialize(drop_files.read_files(due, uploads), "receipts")
+        with cached(typed_receipts(parsed)) as receipts:
+            accepted = receipts.where(F.col("reason").isNull()).withColumn("n_versions", F.lit(1))
+            stored = transaction.matching(RECEIPTS, accepted, RECEIPTS.key)
+            versions = stored.unionByName(accepted.select(stored.columns)).withColumnRenamed("n_versions", "n")
+            latest = last_per_key(versions, RECEIPTS.key, VERSION, n_versions=F.sum("n"))
+            rejects = union_all([drop_files.rejects(parsed), receipts.where(F.col("reason").isNotNull())])
+            merged, rejected, _ = run_together(
+                warehouse.spark,
+                lambda: transaction.upsert(RECEIPTS, latest),
+                lambda: transaction.append_new(REJECTS, rejects),
+                lambda: transaction.append(LOADED, parsed.where(F.isnull("fault") & (F.col("block_no") == 0))),
+            )
     return reported("receipts", RunReport({**merged, "quarantined": rejected["inserted"]}))

@@ -1,9 +1,12 @@
-"""CSV files held in a column, split into records and fields by Spark expressions.
+"""Delivered CSV files, split into records and fields by Spark expressions.
 
 ``spark.read.csv`` applies one header and one encoding to all files, cannot number a file's records
 and cannot tell a short record from empty fields. Delivered files differ from one another in all of
-these, so each is cut into records on its own, thousands of them side by side in one job. The records
-then travel in blocks, so that the work on their fields is shared even if one file holds most of them.
+these, so each is cut into records on its own, thousands of them side by side in one job.
+
+A large file comes in ranges, which many tasks read. Whether a line break ends a record depends on all
+quotes before it, so each range is scanned once for each state it could start in. Chaining those few
+numbers gives the true states, and each range hands the rest of the record before it back.
 
 Commas separate fields and LF or CRLF ends a record; empty lines are not records. A field that starts
 with a quote runs to its closing quote and may hold commas, line breaks and doubled quotes; text after
@@ -12,15 +15,16 @@ the closing quote joins the field. Any other quote, a backslash and a lone CR ar
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from atrium.functions.reuse import built_once
+from atrium.functions.reuse import built_once, let
 from atrium.functions.text import matches
 from atrium.operators.frames import with_costly_columns
+from atrium.scratch import materialize
+from atrium.sources.ranges import read_texts
 
-RECORDS_PER_BLOCK = 10_000
-BLOCK_COLUMNS = ("rows_before", "records")
+BLOCK_COLUMNS = ("block_no", "rows_before", "records")
 
 # All repetition is possessive: matching never backtracks and needs no stack, however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -29,14 +33,36 @@ _LINE_WITHOUT_QUOTES = r'[^"\r\n]*+'
 _RECORD = rf"({_LINE_WITHOUT_QUOTES}|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _RECORD_LEFT_OPEN = rf'(?:{_FIELD},)*+"{_INSIDE_QUOTES}'
 
+# The states of the reader, each as a text that leads to it: where a quote opens, in plain text, inside quotes.
+_STATES = ("", "x", '"')
+_QUOTE_OPENS, _PLAIN, _QUOTED = range(3)
+# To find where fields and records end, a CR may pass for text.
+_ROUGH_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\n]*+'
+
+
+def read_blocks(files: DataFrame, utf8_only: bool = False, max_bytes: int | None = None) -> DataFrame:
+    """The uploads as blocks of ``records``, with the ``block_no`` from 0 and the number of ``rows_before``.
+
+    Every block repeats its file's other columns, what :func:`with_records` and
+    :func:`atrium.sources.ranges.read_texts` say about the file, and its ``n_records``. A file that is
+    not decoded or leaves a quote open is one block.
+    """
+    whole, ranges = read_texts(files, utf8_only, max_bytes)
+    if ranges is None:
+        return _as_one_block(whole)
+    placed = ranges.join(materialize(_seams(ranges), "seams"), ["upload_id", "range_no"])
+    stand_in = F.when(F.col("decodable"), _STATES[_QUOTED])
+    broken = placed.where(~F.col("is_sound") & (F.col("range_no") == 0)).withColumn("text", stand_in)
+    sound = _blocks_of_ranges(placed.where("is_sound"), whole.drop("text").columns)
+    return _as_one_block(whole.union(broken.select(whole.columns))).unionByName(sound)
+
 
 def with_records(files: DataFrame, text: Column) -> DataFrame:
     """Add ``header`` (its fields), ``records`` (the data records, still unsplit) and ``unclosed_quote``.
 
     ``header`` is null for a file without any record; all three are null if the text is.
     """
-    found = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
-    return with_costly_columns(files, _lines=found).withColumns(_parts_of_lines()).drop("_lines")
+    return with_costly_columns(files, _lines=_lines(text)).withColumns(_parts_of_lines()).drop("_lines")
 
 
 @built_once
@@ -49,16 +75,85 @@ def _parts_of_lines() -> dict[str, Column]:
     }
 
 
-def in_blocks(files: DataFrame) -> DataFrame:
-    """Cut each file's ``records`` into blocks, with the number of ``rows_before`` each, and deal them out.
-
-    Every file has at least one block, and all its other columns are repeated on each.
-    """
-    last_place = F.greatest(F.array_size("records") - 1, F.lit(0))
-    starts = F.sequence(F.lit(0), last_place, F.lit(RECORDS_PER_BLOCK))
-    blocks = F.transform(starts, lambda start: F.struct(start, F.slice("records", start + 1, RECORDS_PER_BLOCK)))
-    others = [name for name in files.columns if name != "records"]
-    return files.select(*others, F.inline(blocks).alias(*BLOCK_COLUMNS)).repartition("upload_id", "rows_before")
+def _as_one_block(files: DataFrame) -> DataFrame:
+    zero = F.lit(0).cast("bigint")
+    counts = {"n_records": F.array_size("records").cast("bigint"), "block_no": zero, "rows_before": zero}
+    return with_records(files, F.col("text")).drop("text").withColumns(counts)
+
+
+def _seams(ranges: DataFrame) -> DataFrame:
+    """For each range: its ``head``, the characters up to its first record's end if any, and the block they join."""
+
+    def scan(state: str) -> Column:
+        text = F.concat(F.lit(state), F.coalesce("text", F.lit("")))
+        last_field = F.regexp_extract(text, rf"(?s)\A(?:{_ROUGH_FIELD}[,\n])*+(.*)", 1)
+        head = F.length(F.regexp_substr(text, F.lit(rf"\A{_ROUGH_FIELD}(?:,{_ROUGH_FIELD})*+\n"))) - len(state)
+        return F.struct(let(last_field, state_after).alias("next_state"), head.alias("head"))
+
+    def state_after(field: Column) -> Column:
+        closed, still_open = matches(field, f'(?:"{_INSIDE_QUOTES}")?'), matches(field, f'"{_INSIDE_QUOTES}')
+        return F.when(closed, _QUOTE_OPENS).when(still_open, _QUOTED).otherwise(_PLAIN).cast("string")
+
+    def in_state(scans: Column, digit: Column) -> Column:
+        return F.get(scans, digit.cast("int"))
+
+    # One digit for each range's starting state and one for the end, built from the back.
+    backwards = F.aggregate(
+        "scans",
+        F.lit(str(_QUOTE_OPENS)),
+        lambda states, scans: F.concat(in_state(scans, F.substring(states, 1, 1))["next_state"], states),
+    )
+    scanned = F.struct("range_no", F.array(*map(scan, _STATES)).alias("scans"))
+    files = (
+        ranges.select("upload_id", scanned.alias("scanned"), F.col("text").isNotNull().alias("decodable"))
+        .groupBy("upload_id")
+        .agg(F.sort_array(F.collect_list("scanned"))["scans"].alias("scans"), F.every("decodable").alias("decodable"))
+    )
+    heads = F.transform("scans", lambda scans, place: in_state(scans, F.get("states", place))["head"])
+    placed = with_costly_columns(files, states=F.split(F.reverse(backwards), "")).select(
+        "upload_id",
+        "decodable",
+        (F.col("decodable") & (F.element_at("states", -1) != str(_QUOTED))).alias("is_sound"),
+        F.posexplode(heads).alias("range_no", "head"),
+    )
+    earlier = Window.partitionBy("upload_id").orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    return placed.withColumn("block_no", F.count("head").over(earlier))
+
+
+def _blocks_of_ranges(placed: DataFrame, about_file: list[str]) -> DataFrame:
+    """Put the ranges together again at record ends, and give every block its file's header and counts."""
+    head = F.coalesce("head", F.length("text"))
+    parts = F.array(
+        F.struct("block_no", F.left("text", head).alias("text")),
+        F.struct((F.col("block_no") + 1).alias("block_no"), F.substr("text", head + 1).alias("text")),
+    )
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("range_no", "text")))["text"], "")
+    joined = placed.select(*about_file, "range_no", F.inline(parts)).groupBy(*about_file, "block_no")
+    split = joined.agg(_lines(text).alias("lines"))
+    blocks = materialize(split.withColumns({"n_lines": F.size("lines"), "first_line": F.get("lines", 0)}), "lines")
+
+    so_far = Window.partitionBy("upload_id").orderBy("block_no")
+    in_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = blocks.select(
+        "upload_id",
+        "block_no",
+        (F.sum("n_lines").over(so_far) - F.col("n_lines")).alias("lines_before"),
+        F.greatest(F.sum("n_lines").over(in_file) - 1, F.lit(0)).alias("n_records"),
+        F.first("first_line", ignorenulls=True).over(in_file).alias("header"),
+    )
+    return blocks.join(materialize(counts, "line-counts"), ["upload_id", "block_no"]).select(
+        *about_file,
+        fields(F.col("header")).alias("header"),
+        F.slice("lines", F.when(F.col("lines_before") == 0, 2).otherwise(1), F.col("n_lines")).alias("records"),
+        F.lit(False).alias("unclosed_quote"),
+        "n_records",
+        "block_no",
+        F.greatest(F.col("lines_before") - 1, F.lit(0)).alias("rows_before"),
+    )
+
+
+def _lines(text: Column) -> Column:
+    return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
 
 
 def per_file(blocks: DataFrame, **totals: Column) -> DataFrame:
@@ -73,10 +168,17 @@ def fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(record, ","))
 
 
+def n_fields(record: Column) -> Column:
+    """How many fields a record has. One without quotes isn't split for it."""
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    with_quotes = F.regexp_count(F.concat(record, F.lit(",")), F.lit(f"{_FIELD},"))
+    return F.when(record.contains('"'), with_quotes).otherwise(commas + 1)
+
+
 def explode_records(blocks: DataFrame, *keep: str) -> DataFrame:
     """One row per ``record``, with the ``keep`` columns, its ``row_no`` in the file from 1 and its ``fields``."""
     placed = blocks.select(*keep, "rows_before", F.posexplode("records").alias("place", "record"))
-    row_no = (F.col("rows_before").cast("bigint") + F.col("place") + 1).alias("row_no")
+    row_no = (F.col("rows_before") + F.col("place") + 1).alias("row_no")
     return with_costly_columns(placed.select(*keep, row_no, "record"), fields=fields(F.col("record")))
 
 

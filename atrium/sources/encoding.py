@@ -10,6 +10,7 @@ from atrium.functions.text import matches
 from atrium.operators.frames import with_costly_columns
 
 BYTE_ORDER_MARKS = {"utf-16le": b"\xff\xfe", "utf-16be": b"\xfe\xff", "utf-8-sig": b"\xef\xbb\xbf"}
+BYTE_FACTS = ("not_utf8", "has_signs", "has_undefined")
 
 # windows-1252 is ISO-8859-1 with signs in place of the control codes 80 to 9F, except for five of them.
 _UNDEFINED_IN_1252 = b"\x81\x8d\x8f\x90\x9d"
@@ -22,47 +23,72 @@ _WELL_FORMED_UTF16 = {
 }
 
 
-def detect_encoding(content: Column) -> Column:
-    """The encoding that fits the whole content.
+def byte_facts(content: Column) -> Column:
+    """What decides between the encodings without a mark. Each fact holds of a file if it holds of any part."""
+    not_utf8 = ~F.is_valid_utf8(content.cast("string"))
+    facts = not_utf8, _has_any(content, _SIGNS_IN_1252), _has_any(content, _UNDEFINED_IN_1252)
+    return F.struct(*(fact.alias(name) for name, fact in zip(BYTE_FACTS, facts, strict=True)))
+
+
+def choose_encoding(head: Column, facts: Column) -> Column:
+    """The encoding that fits a file with these first bytes and :func:`byte_facts`.
 
     UTF-16 needs its byte order mark: almost any text of even length would pass for it otherwise.
     """
-    marked = (F.when(_has_mark(content, name), name) for name in BYTE_ORDER_MARKS)
+    marked = (F.when(_has_mark(head, name), name) for name in BYTE_ORDER_MARKS)
     unmarked = (
-        F.when(F.is_valid_utf8(content.cast("string")), "utf-8")
-        .when(_has_any(content, _SIGNS_IN_1252) & ~_has_any(content, _UNDEFINED_IN_1252), "windows-1252")
+        F.when(~facts["not_utf8"], "utf-8")
+        .when(facts["has_signs"] & ~facts["has_undefined"], "windows-1252")
         .otherwise("iso-8859-1")
     )
     return F.coalesce(*marked, unmarked)
 
 
-def decode_utf8(content: Column) -> Column:
-    """The text without a leading byte order mark; null if the bytes are not valid UTF-8."""
-    body = F.when(_has_mark(content, "utf-8-sig"), _after_mark(content, "utf-8-sig")).otherwise(content)
-    return F.try_validate_utf8(body.cast("string"))
+def utf8_variant(head: Column) -> Column:
+    """The encoding of a file with these first bytes that has to be UTF-8."""
+    return F.when(_has_mark(head, "utf-8-sig"), "utf-8-sig").otherwise("utf-8")
+
 
+def bytes_to_next_character(content: Column, place: int, head: Column) -> Column:
+    """How many bytes from the even ``place`` on still belong to the character before, in a file with this head."""
+
+    def byte_between(distance: int, low: bytes, high: bytes) -> Column:
+        return F.substring(content, place + distance + 1, 1).between(F.lit(low), F.lit(high))
+
+    in_utf8 = F.coalesce(*(F.when(~byte_between(n, b"\x80", b"\xbf"), n) for n in range(3)), F.lit(3))
+    return (
+        F.when(_has_mark(head, "utf-16le"), 2 * byte_between(1, b"\xdc", b"\xdf").cast("int"))
+        .when(_has_mark(head, "utf-16be"), 2 * byte_between(0, b"\xdc", b"\xdf").cast("int"))
+        .otherwise(in_utf8)
+    )
 
-def decode(content: Column, encoding: Column) -> Column:
-    """The text without its byte order mark; null if the bytes are not valid in the encoding."""
+
+def without_mark(content: Column, encoding: Column) -> Column:
+    lengths = (F.when(encoding == name, len(mark)) for name, mark in BYTE_ORDER_MARKS.items())
+    return F.substr(content, F.coalesce(*lengths, F.lit(0)) + 1)
+
+
+def decode(body: Column, encoding: Column) -> Column:
+    """The text of bytes without a byte order mark; null if they are not valid in the encoding."""
     controls, signs = _SIGNS_IN_1252.decode("iso-8859-1"), _SIGNS_IN_1252.decode("windows-1252")
-    text = F.when(encoding == "iso-8859-1", _latin1(content)).when(
-        encoding == "windows-1252", F.translate(_latin1(content), controls, signs)
+    text = F.when(encoding == "iso-8859-1", _latin1(body)).when(
+        encoding == "windows-1252", F.translate(_latin1(body), controls, signs)
     )
     for name, well_formed in _WELL_FORMED_UTF16.items():
-        body = _after_mark(content, name)
         text = text.when(encoding == name, F.when(matches(_latin1(body), well_formed), F.decode(body, name)))
-    return text.otherwise(decode_utf8(content))
+    return text.otherwise(F.try_validate_utf8(body.cast("string")))
 
 
-def with_text(files: DataFrame) -> DataFrame:
+def with_text(files: DataFrame, utf8_only: bool = False) -> DataFrame:
     """Replace ``file_bytes`` with its ``encoding`` and its ``text``, which is null if undecodable."""
-    return with_costly_columns(files, **_decoding()).drop("file_bytes")
+    return with_costly_columns(files, **_decoding(utf8_only)).drop("file_bytes")
 
 
 @built_once
-def _decoding() -> dict[str, Column]:
-    content = F.col("file_bytes")
-    return {"encoding": detect_encoding(content), "text": decode(content, F.col("encoding"))}
+def _decoding(utf8_only: bool) -> dict[str, Column]:
+    content, encoding = F.col("file_bytes"), F.col("encoding")
+    chosen = utf8_variant(content) if utf8_only else choose_encoding(content, byte_facts(content))
+    return {"encoding": chosen, "text": decode(without_mark(content, encoding), encoding)}
 
 
 def _latin1(content: Column) -> Column:
@@ -76,7 +102,3 @@ def _has_any(content: Column, codes: bytes) -> Column:
 def _has_mark(content: Column, encoding: str) -> Column:
     mark = BYTE_ORDER_MARKS[encoding]
     return F.substring(content, 1, len(mark)) == F.lit(mark)
-
-
-def _after_mark(content: Column, encoding: str) -> Column:
-    return F.substr(content, F.lit(len(BYTE_ORDER_MARKS[encoding]) + 1))

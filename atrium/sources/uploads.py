@@ -1,7 +1,8 @@
-"""Delivered files as rows: ``upload_id, file_path, modified_at, etag, size_bytes, file_bytes``.
+"""Delivered files as rows: ``upload_id, file_path, modified_at, etag, size_bytes`` and where the content is.
 
+That is ``file_bytes`` in a table, and the ``folder_uri`` that paths are relative to in a folder.
 A path may be uploaded several times. Jobs choose among uploads by their metadata alone and fetch the
-content of the chosen ones afterwards, so that old versions are never parsed.
+content of the chosen ones afterwards, so that old versions are never opened.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ from atrium.functions.times import moment
 from atrium.operators.frames import fits_broadcast, use_all_cores
 from atrium.operators.latest import last_per_key
 from atrium.scratch import materialize
+from atrium.sources.folders import list_files
 from atrium.sources.tables import read_table
 
 UPLOAD_ORDER = ("modified_at", "upload_id")
 MAX_FILE_BYTES = 5000 * 1024 * 1024
-# A file is read into one value, which must stay below 2 GB together with its text and records.
-MAX_VALUE_BYTES = 500 * 1024 * 1024
+_CONTENT = ("file_bytes", "folder_uri")
 
 
 def uploads_in_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,26 +36,16 @@ def with_size(landed: DataFrame) -> DataFrame:
 
 
 def uploads_in_folder(spark: SparkSession, base_folder: str) -> DataFrame:
-    """The files below a folder on any file system Spark can read, with paths relative to it.
-
-    Filters on path, time and size skip files before they are opened. Spark lists neither files of
-    zero bytes nor names that start with ``.`` or ``_``. A file too long for one value has null content.
-    """
-    base = Folder(spark, base_folder).uri()
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(base_folder)
-    uri, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
-    modified = F.col("_metadata.file_modification_time")
-    relative = F.regexp_replace(uri, rf"\A\Q{base}\E/", "")
-    uploads = files.select(
-        F.xxhash64(relative, modified).alias("upload_id"),
-        F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_path"),
+    """All files below a folder, empty and hidden ones too, with paths relative to it. None is opened yet."""
+    uri, modified = Folder(spark, base_folder).uri(), F.timestamp_micros("modified_micros")
+    return list_files(spark, uri).select(
+        F.xxhash64("file_path", modified).alias("upload_id"),
+        "file_path",
         F.convert_timezone(None, F.lit("UTC"), modified).alias("modified_at"),
-        F.hex(F.xxhash64(size, modified)).alias("etag"),
-        size.alias("size_bytes"),
-        F.col("content").alias("file_bytes"),
+        F.hex(F.xxhash64("size_bytes", modified)).alias("etag"),
+        "size_bytes",
+        F.lit(uri).alias("folder_uri"),
     )
-    fits = F.col("size_bytes") <= MAX_VALUE_BYTES
-    return uploads.where(fits).unionByName(uploads.where(~fits).drop("file_bytes"), allowMissingColumns=True)
 
 
 def file_name() -> Column:
@@ -84,14 +75,18 @@ def newest(uploads: DataFrame, per: Sequence[str] = ("file_path",), sized: bool
 
     In a table, sizes are known only by reading the content, so ``size_bytes`` has to be asked for.
     """
-    described = uploads.drop("file_bytes") if sized else uploads.drop("file_bytes", "size_bytes")
-    return last_per_key(described, per, UPLOAD_ORDER)
+    return last_per_key(uploads.drop(*_CONTENT) if sized else without_content(uploads), per, UPLOAD_ORDER)
+
+
+def without_content(uploads: DataFrame) -> DataFrame:
+    return uploads.drop("size_bytes", *_CONTENT)
 
 
 def with_content(chosen: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Add ``size_bytes`` and ``file_bytes`` to the chosen uploads."""
+    """Add ``size_bytes`` and the content, or its place, to the chosen uploads."""
     if not fits_broadcast(chosen):
         # Spark judges the choice by the size of the files. Once it knows better, it leaves them unshuffled.
         chosen = materialize(chosen, "chosen-uploads")
-    joined = uploads.select("upload_id", "size_bytes", "file_bytes").join(chosen, "upload_id")
+    content = (name for name in _CONTENT if name in uploads.columns)
+    joined = uploads.select("upload_id", "size_bytes", *content).join(chosen, "upload_id")
     return use_all_cores(joined, "upload_id", source=uploads)

@@ -16,6 +16,7 @@ from atrium.files.mailing_lists import STREAM_COLUMNS
 
 LIST_RUNS = (datetime(2025, 11, 10, 6, 10), datetime(2025, 11, 17, 6, 10))
 DROP_RUNS = (datetime(2025, 11, 7, 6), datetime(2025, 11, 17, 6))
+REBUILD_RUN = datetime(2025, 11, 17, 7)
 LIST_VALUES = (*STREAM_COLUMNS["SUBSCRIBERS"], "id_lead", "dt_registro")
 
 
@@ -186,6 +187,29 @@ def marketing_run_summary(uploads):
             yield *folder, upload["file_path"], "empty" if verdict == "empty" else "failed", 0, 0
 
 
+def subscriber_change_log(uploads):
+    snapshots = defaultdict(dict)
+    for upload in sorted(_list_files(uploads), key=_order):
+        (account, stream), (verdict, _, _, rows) = _list_folder(upload), _checked(upload)
+        if stream == "SUBSCRIBERS" and verdict == "ok" and not upload["file_path"].split("/")[-1].startswith("."):
+            people = {row["subscriber_id"]: row for row in rows if "subscriber_id" in row}
+            snapshots[account][upload["modified_at"]] = people
+    for account, in_order in snapshots.items():
+        for before, (time, after) in zip([{}, *in_order.values()], in_order.items(), strict=False):
+            for number in before | after:
+                old, new = before.get(number, {}), after.get(number, {})
+                if names := sorted(name for name in old | new if old.get(name) != new.get(name)):
+                    kind = ("changed", ",".join(names)) if old and new else ("added" if new else "removed", None)
+                    yield account, time, number, *kind, old.get("status"), new.get("status")
+
+
+def sync_totals(uploads):
+    """Each run's time, with the records and bytes of the snapshots that it loads."""
+    for run_at in LIST_RUNS:
+        sound = [upload for upload in _chosen_snapshots(uploads, run_at).values() if _checked(upload)[0] == "ok"]
+        yield run_at, sum(_checked(upload)[1] for upload in sound), sum(len(upload["file_bytes"]) for upload in sound)
+
+
 def mailable_audience(uploads):
     rows = defaultdict(list, {folder: loaded[1] for folder, loaded in _synced(uploads).items()})
     for account in {account for account, _ in rows}:
@@ -335,6 +359,19 @@ def file_drop_audit(uploads):
             yield path, "changed", upload["upload_id"], _n_kept(tried[path]), _n_kept(upload)
 
 
+def file_drop_rebuild(uploads):
+    runs = zip(DROP_RUNS, _drop_runs(uploads), strict=True)
+    ingested = {path: (upload, run_at) for run_at, due in runs for path, upload in due.items()}
+    outdated = {_name_parts(path)[1] for path, *_ in file_drop_audit(uploads)}
+    filled = {_name_parts(path)[1] for path, upload in _newest(uploads).items() if _n_kept(upload)}
+    rebuilt = {path: (u, REBUILD_RUN) for path, u in _newest(uploads).items() if _name_parts(path)[1] in outdated & filled}
+    for path, (upload, run_at) in (ingested | rebuilt).items():
+        status, kept = ("success", _read(upload)[1]) if _read(upload) else ("failed", {})
+        before = _n_kept(ingested[path][0]) or 0 if path in ingested else None
+        about = status, upload["etag"], upload["modified_at"], run_at
+        yield _name_parts(path)[1], path, *about, before, len(kept), sum(map(len, kept.values()))
+
+
 def stream_file_ingest(uploads):
     manifest, failed = {}, defaultdict(int)
     for upload in _dropped(uploads):

@@ -2,16 +2,21 @@
 
 import os
 from datetime import UTC
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from atrium.files import drop_files, drop_ingest, mailing_lists, receipts
+from atrium.files import category_tables, drop_files, drop_ingest, mailing_lists, receipts, subscriber_changes
+from atrium.files.category_tables import read_category
 from atrium.files.inspection import latest_files
 from atrium.operators.frames import literal_frame
 from atrium.sinks.pipe_csv import hand_over
+from atrium.sinks.warehouse import Warehouse
+from atrium.sources import ranges
 from atrium.sources.uploads import uploads_in_folder, uploads_in_table, with_size
-from tests.support import at, dicts, fail_writes_to, raw_frame, session_settings, tuples
+from tests import file_model
+from tests.support import assert_same_rows, at, dicts, fail_writes_to, raw_frame, records_of, tuples
 
 MONDAY, TUESDAY = at("2025-11-10 06:00"), at("2025-11-11 06:00")
 UNSUBSCRIBES = mailing_lists.list_table("UNSUBSCRIBES")
@@ -25,6 +30,35 @@ def uploads(spark, *files):
     return with_size(raw_frame(spark, "landed_files", records))
 
 
+def folder_uploads(spark, base, *files):
+    for name, time, content in files:
+        (base / name).parent.mkdir(parents=True, exist_ok=True)
+        (base / name).write_bytes(content)
+        os.utime(base / name, (0, time.replace(tzinfo=UTC).timestamp()))
+    return uploads_in_folder(spark, str(base))
+
+
+@pytest.fixture
+def opened(monkeypatch) -> list[tuple[str, int]]:
+    """The name of the file and the number of the task for every part of a file that is read from a folder."""
+    parts, read_parts = [], ranges.read_parts
+
+    def read_and_note(wanted):
+        read = read_parts(wanted)
+        names = read.where("content IS NOT NULL").select(F.substring_index("file_path", "/", -1), F.spark_partition_id())
+        parts.extend(tuples(names))
+        return read
+
+    monkeypatch.setattr(ranges, "read_parts", read_and_note)
+    return parts
+
+
+def unwritable_category(name):
+    as_records = category_tables.as_records
+    row_no = F.when(F.col("table_name") == name, F.raise_error("disk full")).otherwise(F.col("row_no"))
+    return mock.patch.object(category_tables, "as_records", lambda rows: as_records(rows).withColumn("row_no", row_no))
+
+
 def test_a_damaged_snapshot_leaves_the_old_rows_and_stops_no_other_folder(spark, warehouse):
     delivered = uploads(
         spark,
@@ -45,7 +79,9 @@ def test_a_damaged_snapshot_leaves_the_old_rows_and_stops_no_other_folder(spark,
         ("c", "failed", "too_large", 0, 0),
     ]
     folders = {"folders_success": 1, "folders_empty": 0, "folders_failed": 2}
-    assert report.figures == {**folders, "rows_loaded": 1, "bytes_processed": 37}
+    seconds = report.figures["duration_seconds"]
+    speed = {"duration_seconds": seconds, "rows_per_second": 1 / seconds}
+    assert report.figures == {**folders, "rows_loaded": 1, "bytes_processed": 37, **speed}
 
 
 def test_unknown_streams_are_refused(spark, warehouse):
@@ -70,7 +106,7 @@ def test_drops_load_by_column_name_once_and_failures_are_retried(spark, warehous
     second = drop_ingest.ingest_drops(warehouse, delivered, TUESDAY)
     third = drop_ingest.ingest_drops(warehouse, delivered, TUESDAY)
 
-    assert tuples(warehouse.read("drop_cupons"), "ID", "QTD_TOTAL", "CANAL", "`no-name`") == [
+    assert tuples(read_category(warehouse, "drop_cupons"), "ID", "QTD_TOTAL", "CANAL", "`no-name`") == [
         ("007", "1", None, None),
         ("10", None, "app", "x"),
         ("8", None, None, None),
@@ -88,12 +124,12 @@ def test_a_stop_before_the_manifest_loads_nothing_twice(spark, warehouse):
     with fail_writes_to(drop_ingest.MANIFEST.name), pytest.raises(OSError):
         drop_ingest.ingest_drops(warehouse, delivered, MONDAY)
     drop_ingest.ingest_drops(warehouse, delivered, MONDAY)
-    assert warehouse.read("drop_cupons").count() == 1
+    assert read_category(warehouse, "drop_cupons").count() == 1
 
 
 def test_a_category_that_cannot_be_written_is_retried_alone(spark, warehouse):
     delivered = uploads(spark, *((f"drop/s/{name}_2025_11_09.csv", MONDAY, b"Id\n1\n") for name in ("bad", "good")))
-    with fail_writes_to("drop_bad"):
+    with unwritable_category("drop_bad"):
         report = drop_ingest.ingest_drops(warehouse, delivered, MONDAY)
     assert list(report.failures) == ["drop_bad"]
     assert tuples(report.breakdown(), "categoria", "files_failed", "rows_loaded") == [
@@ -102,15 +138,15 @@ def test_a_category_that_cannot_be_written_is_retried_alone(spark, warehouse):
         ("good", 0, 1),
     ]
     drop_ingest.ingest_drops(warehouse, delivered, TUESDAY)
-    assert [warehouse.read(name).count() for name in ("drop_bad", "drop_good")] == [1, 1]
+    assert [read_category(warehouse, name).count() for name in ("drop_bad", "drop_good")] == [1, 1]
 
 
 def test_each_category_table_holds_the_rows_that_the_manifest_claims(spark, warehouse, awkward_dir):
     drop_ingest.ingest_drops(warehouse, uploads_in_table(spark, awkward_dir), TUESDAY)
     claimed = warehouse.read(drop_ingest.MANIFEST).groupBy("categoria").agg(F.sum("rows_read").alias("n"))
-    tables = tuples(claimed.where("n > 0").select(drop_ingest.table_name(F.col("categoria")), "n"))
+    tables = tuples(claimed.where("n > 0").select(category_tables.table_name(F.col("categoria")), "n"))
     assert len(tables) > 3
-    assert tables == [(name, warehouse.read(name).count()) for name, _ in tables]
+    assert tables == [(name, read_category(warehouse, name).count()) for name, _ in tables]
 
 
 def test_receipts_are_upserted_and_bad_ones_set_aside_once(spark, warehouse):
@@ -151,19 +187,80 @@ def test_files_in_a_folder_load_like_those_in_a_table(spark, warehouse, tmp_path
     ]
 
 
-def test_old_and_oversized_files_in_a_folder_are_never_opened(spark, warehouse, tmp_path, monkeypatch):
-    folder = tmp_path / "in/drop/s"
-    folder.mkdir(parents=True)
-    sizes = {"a_2020_01_01_00_00_00_2020_01_01_23_59_59.csv": 60, "huge.csv": 200, "fine.csv": 4}
-    for name, size in sizes.items():
-        (folder / name).write_text("1\n" * (size // 2))
-        os.utime(folder / name, (0, MONDAY.replace(tzinfo=UTC).timestamp()))
-    monkeypatch.setattr("atrium.sources.uploads.MAX_VALUE_BYTES", 100)
-    # Spark fails on opening any file above this length.
-    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "50"}):
-        drop_ingest.ingest_drops(warehouse, uploads_in_folder(spark, str(tmp_path / "in")), MONDAY)
-    assert tuples(warehouse.read(drop_ingest.MANIFEST), "filename", "rows_read") == [("fine.csv", 1), ("huge.csv", 0)]
-    assert tuples(warehouse.read(drop_files.REJECTS), "reason") == [("too_large",)]
+def test_a_folder_and_a_table_agree_on_empty_and_hidden_files(spark, tmp_path):
+    files = [
+        (f"lists/{account}/UNSUBSCRIBES/{name}", time, content)
+        for account, newest in enumerate([("new.csv", b""), ("_new.csv", b"SubscriberID\n2"), (".new.csv", b"x")])
+        for time, (name, content) in [(MONDAY, ("old.csv", b"SubscriberID\n1")), (TUESDAY, newest)]
+    ]
+    files += [(f"drop/_s/{name}", MONDAY, text) for name, text in [("a.csv", b""), ("_a.csv", b"A"), (".a.csv", b"A\n1")]]
+    for delivered in (folder_uploads(spark, tmp_path, *files), uploads(spark, *files)):
+        chosen = mailing_lists.verdicts(mailing_lists.newest_snapshots(delivered, TUESDAY))
+        assert tuples(chosen, "file_path", "verdict") == [(files[1][0], "empty"), (files[3][0], "ok"), (files[4][0], "ok")]
+        manifest = tuples(drop_ingest.dry_run(delivered, [TUESDAY]), "filename", "status", "rows_read")
+        assert manifest == [(".a.csv", "success", 1), ("_a.csv", "success", 0), ("a.csv", "failed", 0)]
+
+
+def test_a_large_file_is_read_by_many_tasks_and_old_or_loaded_ones_not_at_all(
+    spark, warehouse, tmp_path, monkeypatch, opened
+):
+    monkeypatch.setattr(ranges, "RANGE_BYTES", 16)
+    large = "Id,Note\r\n" + "".join(f'{n},"line\r\n{n} é"\r\n' for n in range(1, 101))
+    contents = {"a_2020_01_01_00_00_00_2020_01_01_23_59_59.csv": "Id\n1", "large.csv": large, "gone.csv": "Id\n0"}
+    files = ((f"drop/s/{name}", MONDAY, text.encode()) for name, text in contents.items())
+    delivered = folder_uploads(spark, tmp_path / "in", *files)
+    (tmp_path / "in/drop/s/gone.csv").write_bytes(b"")
+    drop_ingest.ingest_drops(warehouse, delivered, MONDAY)
+
+    assert {name for name, _ in opened} == {"large.csv"} and len(set(opened)) > 4
+    rows = tuples(read_category(warehouse, "drop_outros"), "source-row", "ID", "NOTE")
+    assert rows == [(n, str(n), f"line\r\n{n} é") for n in range(1, 101)]
+    assert tuples(warehouse.read(drop_files.REJECTS), "file_path", "reason") == [("drop/s/gone.csv", "unreadable")]
+
+    opened.clear()
+    (tmp_path / "in/drop/s/gone.csv").write_text(contents["gone.csv"])
+    assert drop_ingest.ingest_drops(warehouse, delivered, TUESDAY).figures["rows_loaded"] == 1
+    assert [name for name, _ in opened] == ["gone.csv"]
+
+
+def test_old_and_oversized_snapshots_are_never_opened(spark, warehouse, tmp_path, opened):
+    sizes = [("a", "old", MONDAY, 1), ("a", "new", TUESDAY, 1), ("b", "huge", TUESDAY, 99)]
+    files = ((f"lists/{who}/UNSUBSCRIBES/{name}.csv", time, b"SubscriberID" + b"\n1" * n) for who, name, time, n in sizes)
+    mailing_lists.sync_lists(warehouse, folder_uploads(spark, tmp_path / "in", *files), TUESDAY, max_bytes=100)
+    assert [name for name, _ in opened] == ["new.csv"]
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_categories(spark, tmp_path):
+    def n_jobs(n_categories: int) -> int:
+        delivered = uploads(spark, *((f"drop/{n}/export_{n % n_categories}.csv", MONDAY, b"Id\n1") for n in range(40)))
+        spark.sparkContext.setJobGroup(f"{n_categories} categories", "ingest")
+        drop_ingest.ingest_drops(Warehouse(spark, str(tmp_path / str(n_categories))), delivered, MONDAY)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{n_categories} categories"))
+
+    assert 0 < n_jobs(40) <= n_jobs(1) + 2
+
+
+def test_a_rebuild_replaces_rows_and_columns_except_where_it_fails(spark, warehouse):
+    def delivery(time, content):
+        return [(f"drop/s/{name}_2025_11_09.csv", time, content) for name in ("bad", "good")]
+
+    delivered = uploads(spark, *delivery(MONDAY, b"Old\n1\n2"), *delivery(TUESDAY, b"New\n3"))
+    drop_ingest.ingest_drops(warehouse, delivered, MONDAY)
+    with unwritable_category("drop_bad"):
+        assert list(drop_ingest.rebuild_categories(warehouse, delivered, TUESDAY).failures) == ["drop_bad"]
+    assert drop_ingest.ingest_drops(warehouse, delivered, TUESDAY).figures["rows_loaded"] == 0
+    assert tuples(warehouse.read(drop_ingest.MANIFEST), "categoria", "rows_read") == [("bad", 2), ("good", 1)]
+    assert dicts(read_category(warehouse, "drop_good").drop(*category_tables.LINEAGE.values())) == [{"NEW": "3"}]
+    assert tuples(read_category(warehouse, "drop_bad"), "OLD") == [("1",), ("2",)]
+
+
+def test_subscriber_snapshots_may_arrive_in_any_order(spark, warehouse, awkward_dir):
+    delivered = uploads_in_table(spark, awkward_dir)
+    for arrived in (delivered.where("upload_id % 2 = 0"), delivered):
+        subscriber_changes.log_changes(warehouse, arrived)
+    assert not any(subscriber_changes.log_changes(warehouse, delivered).figures.values())
+    expected = file_model.subscriber_change_log(records_of(awkward_dir, "landed_files"))
+    assert_same_rows(warehouse.read(subscriber_changes.CHANGES), expected)
 
 
 def test_the_hand_over_quotes_every_field_and_loses_nothing(spark, tmp_path):

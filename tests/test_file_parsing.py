@@ -2,11 +2,14 @@
 
 import itertools
 import random
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from atrium.operators.frames import literal_frame
-from atrium.sources.csv_text import fields, with_records
+from atrium.sources import ranges
+from atrium.sources.csv_text import fields, n_fields, read_blocks, with_records
 from atrium.sources.encoding import with_text
 from tests.file_model import detect, split_csv
 from tests.support import dicts
@@ -48,3 +51,35 @@ def test_random_bytes_decode_as_the_model_does(spark):
     files = literal_frame(spark, enumerate(contents), "place int, file_bytes binary")
     decoded = [(file["encoding"], file["text"]) for file in dicts(with_text(files).orderBy("place"))]
     assert decoded == [detect(content) for content in contents]
+
+
+@pytest.mark.parametrize("range_bytes", [4, 6, 32])
+def test_ranges_may_cut_through_quotes_line_ends_and_characters(spark, monkeypatch, range_bytes):
+    draw = random.Random(range_bytes)
+    fragments = ["a", "é", "€", "🙂", ",", '"', '""', ',"x\r\n,y"', "\r\n", "\n", "\r", "long plain text"]
+    codecs = ["utf-8", "utf-8-sig", "utf-16", "utf-16be", "windows-1252", "iso-8859-1"]
+    contents = []
+    for codec in codecs * 150:
+        text = "\ufeff" * (codec == "utf-16be") + "".join(draw.choices(fragments, k=draw.randrange(25)))
+        contents.append(text.encode(codec, "replace") + draw.choice([b""] * 9 + [b"\x80" * 5, b"\xdc\xdc"]))
+
+    monkeypatch.setattr(ranges, "RANGE_BYTES", range_bytes)
+    blocks = read_blocks(literal_frame(spark, enumerate(contents), "upload_id long, file_bytes binary").repartition(4))
+    split = blocks.withColumns({"widths": F.transform("records", n_fields), "records": F.transform("records", fields)})
+    by_file = defaultdict(list)
+    for block in sorted(dicts(split), key=lambda block: block["block_no"]):
+        by_file[block["upload_id"]].append(block)
+    assert max(map(len, by_file.values())) > 2
+
+    for number, (_, text) in enumerate(map(detect, contents)):
+        first, *others = by_file[number]
+        if text is None or (expected := split_csv(text)) is None:
+            assert not others and (first["records"] is None if text is None else first["unclosed_quote"])
+            continue
+        records = []
+        for block in by_file[number]:
+            assert [block["header"]] == (expected[:1] or [None]) and block["unclosed_quote"] is False
+            assert (block["rows_before"], block["n_records"]) == (len(records), len(expected[1:]))
+            assert block["widths"] == list(map(len, block["records"]))
+            records += block["records"]
+        assert records == expected[1:]
