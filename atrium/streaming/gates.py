@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atrium.functions.plates import is_valid_plate
-from atrium.functions.times import duration
+from atrium.functions.times import duration, since_epoch
 from atrium.operators.joins import lookup
 from atrium.operators.latest import first_per_key
 from atrium.parking.reads import entries, with_plate, without_copies
@@ -32,12 +29,25 @@ GATE_COUNTS = Table(
     nr_outros bigint""",
     key=(*GATE, "hour_start"),
     partition_by=by_week("hour_start"),
+    nullable_key=True,
+)
+SEEN_READS = Table(
+    "gate_reads_seen",
+    "read_id bigint, received_at timestamp_ntz",
+    key=("read_id",),
+    partition_by="CAST(received_at AS DATE)",
+)
+SET_ASIDE = Table(
+    "gate_reads_set_aside",
+    f"{SCHEMAS['gate_reads']}, reason string",
+    key=("read_id",),
+    partition_by=by_week("received_at"),
 )
-SET_ASIDE = Table("gate_reads_set_aside", f"{SCHEMAS['gate_reads']}, reason string", key=("read_id",))
 NEW_PLATES = Table(
     "new_plates",
     "ds_placa string, ds_status string, read_id bigint, source_db string, dt_insercao timestamp_ntz",
     key=("ds_placa",),
+    bucket_by=("ds_placa",),
 )
 ENTRIES = Table(
     "gate_entries",
@@ -48,61 +58,40 @@ ENTRIES = Table(
 )
 
 
-def gate_counts(reads: DataFrame, max_lateness: timedelta = MAX_LATENESS, disorder: str = "1 day") -> StreamJob:
+def gate_counts(reads: DataFrame, max_lateness: timedelta = MAX_LATENESS) -> StreamJob:
     """Keep hourly counts per gate up to date; reads without a time or later than allowed are set aside.
 
-    Copies of a read share their ``received_at``, which is also the order of the stream, so the
-    watermark goes by that time: a barrier's wrong clock can then never push other reads out.
-    ``disorder`` is how far the stream may depart from that order, and how long read ids are remembered.
+    Every read is counted or set aside once, in whatever order the batches come. There is no watermark:
+    copies share their ``received_at``, so one is sought only among the stored ids of its day of arrival.
     """
-    distinct = (
-        _with_fewer_copies(reads)
-        .withColumn("arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("arrival", disorder)
-        .dropDuplicates(["read_id", "arrival"])
-    )
     lateness = F.col("received_at") - F.col("read_at")
     reason = F.when(F.col("read_at").isNull(), "no_time").when(lateness > duration(max_lateness), "too_late")
 
     def count(transaction: Transaction, batch: DataFrame) -> None:
-        # A batch may pass through the state only once, so the reads set aside ride along as groups of their own.
-        whole_read = F.when(F.col("reason").isNotNull(), F.struct(*SET_ASIDE.schema.names)).alias("set_aside")
-        groups, is_counted = materialize(hourly_counts(batch, whole_read), "gate-counts"), F.isnull("set_aside")
-        if not groups.isEmpty():
-            run_together(
-                batch.sparkSession,
-                lambda: transaction.upsert(GATE_COUNTS, groups.where(is_counted), add_up=COUNTS),
-                lambda: transaction.append(SET_ASIDE, groups.where(~is_counted).select("set_aside.*")),
-            )
-
-    return StreamJob("gate_counts_stream", distinct.withColumn("reason", reason), count)
-
-
-def _with_fewer_copies(reads: DataFrame) -> DataFrame:
-    """Drop copies within each task's batches of rows.
-
-    Unlike DISTINCT, a stream's deduplication combines nothing before its shuffle, so a source that
-    repeats one read without end would send all of that to one task.
-    """
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch["read_id"]), batch["read_id"]))
+        fresh = transaction.unstored(SEEN_READS, batch.distinct()).withColumn("reason", reason)
+        run_together(
+            batch.sparkSession,
+            lambda: transaction.append(SEEN_READS, fresh),
+            lambda: transaction.upsert(GATE_COUNTS, hourly_counts(fresh.where(F.isnull("reason"))), add_up=COUNTS),
+            lambda: transaction.append(SET_ASIDE, fresh.where(F.isnotnull("reason"))),
+        )
 
-    return reads.mapInArrow(first_copies, reads.schema)
+    return StreamJob("gate_counts_stream", reads, count)
 
 
 def new_plates(reads: DataFrame, queue: DataFrame) -> StreamJob:
     """Note each plate that ``queue`` lacks at its first read.
 
     Plates must be remembered for ever, so the stored table is the memory and the stream keeps no state.
+    If an earlier read comes in a later batch, it takes the place of the one noted.
     """
     sightings = reads.select(read_plate(), "read_id", "source_db", F.col("received_at").alias("dt_insercao"))
 
     def note(transaction: Transaction, batch: DataFrame) -> None:
         first_reads = first_per_key(batch, ["ds_placa"], ["dt_insercao", "read_id"])
         unqueued = first_reads.join(queue.select("ds_placa"), "ds_placa", "left_anti")
-        transaction.append_new(NEW_PLATES, unqueued.withColumn("ds_status", F.lit(NEW)))
+        earliness = [-since_epoch(F.col("dt_insercao")), F.bitwise_not("read_id")]
+        transaction.upsert(NEW_PLATES, unqueued.withColumn("ds_status", F.lit(NEW)), newer_by=earliness)
 
     return StreamJob("new_plates_stream", sightings.where(fits_queue()), note)
 

@@ -38,7 +38,7 @@ def stream_gate_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_queue_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answered plate's status and attempts after all of the registry's answers."""
     lookups, queue = stream_table(spark, data_dir, "plate_lookups"), read_table(spark, data_dir, "plate_queue")
-    return _caught_up(queue_state.plate_states(lookups, queue)).read(queue_state.STATES)
+    return _caught_up(queue_state.plate_states(lookups, queue)).read(queue_state.STATES).drop("start")
 
 
 def stream_flow_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

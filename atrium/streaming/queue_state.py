@@ -1,8 +1,9 @@
 """Each plate's queue status, advanced as the registry's answers stream in.
 
 A pending plate stays pending until its first answer that isn't a retry, and ignores all later ones.
-So a batch comes down to that answer and two counts per plate, which are aggregates: no plate's
-answers have to pass through one task in order.
+So its state comes down to that answer and two counts, which are aggregates: no plate's answers have to
+pass through one task in order. The answers are kept, and a batch works out its plates' states afresh
+from them, so one that comes late still takes its proper place.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from atrium.operators.joins import lookup
 from atrium.operators.merge import split_by_keys
+from atrium.runs import run_together
 from atrium.scratch import materialize
 from atrium.sinks.warehouse import Table, Transaction
 from atrium.streaming.runner import StreamJob
@@ -21,36 +23,45 @@ from atrium.vehicles.work_queue import NEW, RETRY, is_pending
 STATES = Table(
     "plate_states",
     """ds_placa string, ds_status string, ds_motivo_erro string, nr_tentativas int, dt_coleta timestamp_ntz,
-    ignored_answers bigint""",
+    ignored_answers bigint,
+    start struct<ds_status: string, ds_motivo_erro: string, nr_tentativas: int, dt_coleta: timestamp_ntz>""",
     key=("ds_placa",),
+    bucket_by=("ds_placa",),
+)
+ANSWERS = Table(
+    "plate_answers",
+    "ds_placa string, fetched_at timestamp_ntz, lookup_id bigint, outcome string, reason string",
+    key=("lookup_id",),
+    bucket_by=("ds_placa",),
 )
 
 
 def plate_states(lookups: DataFrame, queue: DataFrame) -> StreamJob:
-    """Keep the state of every answered plate. Batches must follow the order of the answers."""
+    """Keep the state of every answered plate, and as ``start`` what ``queue`` said before its first answer."""
 
     def apply_answers(transaction: Transaction, batch: DataFrame) -> None:
-        digest = materialize(_digest(batch), "answers")
-        states, queued = (split_by_keys(rows, digest, STATES.key)[0] for rows in (transaction.read(STATES), queue))
-        transaction.upsert(STATES, _advance(digest, states, queued))
+        fresh = transaction.unstored(ANSWERS, batch.distinct())
+        digest = materialize(_digest(fresh.union(transaction.matching(ANSWERS, fresh, STATES.key))), "answers")
+        states, (queued, _) = transaction.matching(STATES, digest, STATES.key), split_by_keys(queue, digest, STATES.key)
+        run_together(
+            batch.sparkSession,
+            lambda: transaction.append(ANSWERS, fresh),
+            lambda: transaction.upsert(STATES, _advance(digest, states, queued)),
+        )
 
     answers = with_outcome(lookups).select("ds_placa", *LOOKUP_ORDER, "outcome", "reason")
     return StreamJob("plate_states_stream", answers, apply_answers)
 
 
 def _advance(digest: DataFrame, states: DataFrame, queue: DataFrame) -> DataFrame:
-    """The new state of each answered plate, starting from ``states``, else from ``queue``, else as new."""
-    fields = STATES.schema.names[1:]
-    stored = states.select("ds_placa", F.struct(*fields).alias("stored"))
-    queued = queue.withColumn("ignored_answers", F.lit(0).cast("bigint")).select(
-        "ds_placa", F.struct(*fields).alias("queued")
-    )
+    """Each answered plate's state, from its start in ``states``, else its row in ``queue``, else as new."""
+    queued = queue.select("ds_placa", F.struct(*STATES.schema["start"].dataType.names).alias("queued"))
     plates = (
-        digest.join(stored, "ds_placa", "left")
+        digest.join(states.select("ds_placa", "start", F.lit(True).alias("is_known")), "ds_placa", "left")
         .join(queued, "ds_placa", "left")
-        .withColumn("state", F.coalesce("stored", "queued"))
-        .select("*", "state.*")
-        .fillna({"ds_status": NEW, "nr_tentativas": 0, "ignored_answers": 0})
+        .withColumn("start", F.when(F.col("is_known"), F.col("start")).otherwise(F.col("queued")))
+        .select("*", "start.*")
+        .fillna({"ds_status": NEW, "nr_tentativas": 0})
     )
     heeded = F.when(is_pending(), F.col("n_until_decided")).otherwise(0)
     if_pending = {
@@ -62,7 +73,8 @@ def _advance(digest: DataFrame, states: DataFrame, queue: DataFrame) -> DataFram
         "ds_placa",
         *(F.when(is_pending(), value).otherwise(F.col(name)).alias(name) for name, value in if_pending.items()),
         (F.col("nr_tentativas") + heeded).alias("nr_tentativas"),
-        (F.col("ignored_answers") + F.col("n_answers") - heeded).alias("ignored_answers"),
+        (F.col("n_answers") - heeded).alias("ignored_answers"),
+        "start",
     )
 
 
