@@ -17,14 +17,14 @@ from atrium.functions.text import matches
 
 _MARK = "~"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_UP_TO_NEXT_STRING = rf'\G((?:[^"]++|"{_STRING_BODY}"\s*+:)*+")'
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
 def mark_strings(text: Column) -> Column:
     """JSON text in which every string that is a value, not a key, starts with a mark."""
-    up_to_next_value = rf'\G((?:[^"]++|"{_STRING_BODY}"\s*+:)*+")({_STRING_BODY}")'
-    return F.regexp_replace(text, up_to_next_value, f"$1{_MARK}$2")
+    return F.regexp_replace(text, f'{_UP_TO_NEXT_STRING}({_STRING_BODY}")', f"$1{_MARK}$2")
 
 
 def quote_numbers(text: Column, fields: Iterable[str]) -> Column:
@@ -75,7 +75,7 @@ def as_text(value: Column) -> Column:
 
 def as_written(value: Column) -> Column:
     """The text of a string, and the JSON of any other value."""
-    return F.coalesce(as_text(value), value)
+    return F.coalesce(as_text(value), F.regexp_replace(value, f'{_UP_TO_NEXT_STRING}{_MARK}?({_STRING_BODY}")', "$1$2"))
 
 
 def as_number(value: Column) -> Column:

@@ -2,23 +2,52 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from atrium.operators.frames import quoted
 from atrium.quality.names import require_identifier
 
+# The ends of a plan that read nothing: literal rows, ranges and the query's own named subqueries.
+_HARMLESS_LEAVES = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "Range", "CTERelationRef", "UnionLoopRef"}
+# What reaches past the given tables: the session's views, calls into the JVM, and scripts.
+_FORBIDDEN = {"View", "CallMethodViaReflection", "TryReflect", "ScriptTransformation"}
+
 
 def query_frames(
     spark: SparkSession, sql: str, frames: Mapping[str, DataFrame], parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
     """Run a query that sees the frames as tables, without leaving views behind in the session.
 
-    The text runs as a subquery, so a command such as ``DROP`` or ``INSERT`` is a syntax error.
+    The text runs as a subquery, so a command such as ``DROP`` or ``INSERT`` is a syntax error. A query
+    that reads anything but the frames, be it a table, a view or a path, or that calls outside code, is refused.
     """
-    tables = ", ".join(f"{require_identifier(name)} AS (SELECT * FROM {{{name}}})" for name in frames)
-    query = sql.strip().removesuffix(";")
+    query, values = sql.strip().removesuffix(";"), dict(parameters or {})
+    # Tried on rows of nulls in place of the frames, a query must turn out to read nothing at all.
+    _refuse_outside_access(spark.sql(_over({name: _null_row(rows) for name, rows in frames.items()}, query), values))
     if frames:
-        query = f"WITH {tables} SELECT * FROM (\n" + query.replace("{", "{{").replace("}", "}}") + "\n)"
-    return spark.sql(f"SELECT * FROM (\n{query}\n)", dict(parameters or {}), **frames)
+        query = query.replace("{", "{{").replace("}", "}}")
+    return spark.sql(_over({name: f"SELECT * FROM {{{name}}}" for name in frames}, query), values, **frames)
+
+
+def _over(tables: Mapping[str, str], query: str) -> str:
+    named = ", ".join(f"{require_identifier(name)} AS ({rows})" for name, rows in tables.items())
+    return f"SELECT * FROM ({'WITH ' if tables else ''}{named} SELECT * FROM (\n{query}\n))"
+
+
+def _null_row(rows: DataFrame) -> str:
+    nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}" for column in rows.schema)
+    return f"SELECT {', '.join(nulls)}"
+
+
+def _refuse_outside_access(rows: DataFrame) -> None:
+    def check(node: dict[str, Any]) -> None:
+        package, _, kind = node.get("class", "").rpartition(".")
+        is_source = node.get("num-children") == 0 and ".expressions" not in package
+        if kind in _FORBIDDEN or (is_source and kind not in _HARMLESS_LEAVES):
+            raise ValueError(f"a query may use only the tables it is given, and this one has a {kind}")
+
+    json.loads(rows._jdf.queryExecution().analyzed().toJSON(), object_hook=check)

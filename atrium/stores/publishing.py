@@ -64,7 +64,9 @@ def publish_store_report(
         return materialize(rows_of([code]), "mall-report")
 
     failed = {}
-    if error := attempt(partial(store, rows_of(codes))).error:
+    # A statement that is refused would fail for every mall alike, so it is planned outside the attempt.
+    planned = None if sql is None else rows_of(codes)
+    if error := attempt(lambda: store(rows_of(codes) if planned is None else planned)).error:
         outcomes = run_isolated(spark, {code: partial(one_mall, code) for code in codes})
         if not successes(outcomes):
             raise RuntimeError(f"the store report failed for every mall: {error}")

@@ -153,3 +153,9 @@ def test_json_values_keep_their_kind(spark, kind, cases):
 def test_quoted_numbers_stay_as_written(spark):
     cases = {'{"v": -21.7950}': "-21.7950", '{"v":1E2}': "1E2", '{"v":"x"}': "x", "{}": None}
     check(spark, lambda document: json_values.as_written(value_of(json_values.quote_numbers(document, ["v"]))), cases)
+
+
+def test_lists_and_objects_stay_as_written(spark):
+    values = ['{"pt":"Porta"}', '["~",{"~a":["b:","\\":\\"~"]},1]', "[]"]
+    cases = {f'{{"v":{value}}}': value for value in values}
+    check(spark, lambda document: json_values.as_written(value_of(document)), cases)

@@ -75,3 +75,24 @@ def test_unsafe_table_names_and_commands_are_refused(estate):
         run_report(estate, "SELECT * FROM IDENTIFIER(:table)", tables={"table": "parquet.`/elsewhere`"})
     with pytest.raises(ParseException):
         run_report(estate, "DROP TABLE store_units")
+
+
+# The escape attempts are made up for the test.
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "SELECT id_shopping FROM parquet.`PATH`",
+        "SELECT (SELECT max(id_shopping) FROM parquet.`PATH`) FROM malls",
+        "WITH store_units AS (SELECT * FROM parquet.`PATH`) SELECT * FROM store_units",
+        "SELECT * FROM IDENTIFIER('parquet.`' || 'PATH`')",
+        "SELECT * FROM left_in_session",
+        "SELECT reflect('java.lang.System', 'getProperty', 'user.dir')",
+        "SELECT * FROM malls WHERE EXISTS (SELECT java_method('java.lang.Math', 'abs', 1))",
+        "SELECT transform(array(1), x -> try_reflect('java.lang.Math', 'abs', x))",
+        "SELECT TRANSFORM(ds_sigla) USING 'cat' FROM malls",
+    ],
+)
+def test_a_report_cannot_reach_past_its_tables(spark, estate, awkward_dir, sql):
+    spark.range(3).createOrReplaceTempView("left_in_session")
+    with pytest.raises(ValueError, match="only the tables it is given"):
+        run_report(estate, sql.replace("PATH", f"{awkward_dir}/store_ledger.parquet"), ["AA"])
