@@ -27,6 +27,7 @@ CAMERAS = Table(
     """id_unit string, id_camera string, ds_camera string, id_shopping bigint, ds_sigla string,
     ds_shopping string, dt_criacao timestamp_ntz""",
     key=("id_unit", "id_camera"),
+    bucket_by=("id_camera",),
 )
 
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from atrium.functions.numbers import TOTAL
 from atrium.functions.times import hour_start
 from atrium.operators.frames import union_all
-from atrium.operators.joins import as_of_join, lookup
+from atrium.operators.joins import as_of_join
 from atrium.parking.reads import entries, timed
+from atrium.runs import run_together
+from atrium.scratch import materialize
 from atrium.stores.ledger import SALES
 
 WEATHER_MAX_AGE = timedelta(hours=24)
@@ -57,13 +59,19 @@ def hourly_presence(mall_flow: DataFrame) -> DataFrame:
     return balanced.select(*hours.columns, inside.alias("people_inside"))
 
 
-def with_weather(mall_flow: DataFrame, malls: DataFrame, weather_history: DataFrame) -> DataFrame:
-    """Every hourly count with the latest reading, at most a day old, from its mall's city."""
-    counts = mall_flow.select("id_camera", "dt_fluxo", "ds_sigla", "nr_entrada")
-    placed = lookup(counts, malls.select("ds_sigla", "id_cidade"), ["ds_sigla"], spread_by=["dt_fluxo"])
-    readings = weather_history.select("id_cidade", *WEATHER_COLUMNS)
-    joined = as_of_join(placed, readings, ["id_cidade"], "dt_fluxo", "dt_coleta_api", WEATHER_MAX_AGE)
-    return joined.select(*counts.columns, *WEATHER_COLUMNS)
+def with_weather(flow: DataFrame, camera_malls: DataFrame, malls: DataFrame, weather_history: DataFrame) -> DataFrame:
+    """Every hourly count with its mall, and the latest reading, at most a day old, from that mall's city.
+
+    Cameras get their city, and the readings are parsed, before either meets the counts.
+    """
+    cities = camera_malls.join(malls.select("ds_sigla", "id_cidade"), "ds_sigla", "left")
+    cities, readings = run_together(
+        flow.sparkSession,
+        lambda: materialize(cities, "camera-cities"),
+        lambda: materialize(weather_history.select("id_cidade", *WEATHER_COLUMNS), "readings"),
+    )
+    joined = as_of_join(with_mall(flow, cities), readings, ["id_cidade"], "dt_fluxo", "dt_coleta_api", WEATHER_MAX_AGE)
+    return joined.select("id_camera", "dt_fluxo", "ds_sigla", "nr_entrada", *WEATHER_COLUMNS)
 
 
 def daily_rain(malls: DataFrame, weather_history: DataFrame) -> DataFrame:

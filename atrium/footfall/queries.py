@@ -5,12 +5,13 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from atrium.business_day import TODAY
-from atrium.footfall import audits, cameras, malls, people_flow
+from atrium.footfall import audits, camera_history, cameras, malls, people_flow
 from atrium.footfall.forecast import forecast_entries
 from atrium.sinks.warehouse import Warehouse
-from atrium.sources.tables import read_table, read_tables
+from atrium.sources.tables import earlier_and_last_run, read_table, read_tables
 from atrium.weather.documents import history
 
 FORECAST_START = TODAY - timedelta(days=14)
@@ -23,12 +24,26 @@ def unit_mall_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def camera_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The camera dimension after loading all runs."""
+    """The camera dimension after loading the earlier runs and merging in the last."""
     warehouse = Warehouse.temporary(spark)
-    cameras.load_cameras(warehouse, *read_tables(spark, data_dir, "api_responses", "malls"))
+    for runs in _directory_runs(spark, data_dir):
+        cameras.load_cameras(warehouse, runs, read_table(spark, data_dir, "malls"))
     return warehouse.read(cameras.CAMERAS)
 
 
+def camera_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each camera's name, unit and mall, with the time in which it held."""
+    warehouse = Warehouse.temporary(spark)
+    for runs in _directory_runs(spark, data_dir):
+        camera_history.load_history(warehouse, runs, read_table(spark, data_dir, "malls"))
+    return warehouse.read(camera_history.VERSIONS)
+
+
+def _directory_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    responses = read_table(spark, data_dir, "api_responses")
+    return earlier_and_last_run(responses.where(F.col("endpoint").isin(*cameras.PAYLOADS)))
+
+
 def camera_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cameras that each directory run inserted, updated, really changed, or could not give a mall."""
     responses, mall_list = read_tables(spark, data_dir, "api_responses", "malls")
@@ -36,9 +51,10 @@ def camera_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def people_flow_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly people counts after loading all runs."""
+    """The hourly people counts after loading the earlier runs and merging in the last."""
     warehouse = Warehouse.temporary(spark)
-    people_flow.load_people_flow(warehouse, read_table(spark, data_dir, "flow_pages"))
+    for runs in earlier_and_last_run(read_table(spark, data_dir, "flow_pages")):
+        people_flow.load_people_flow(warehouse, runs)
     return warehouse.read(people_flow.FLOW).drop("page_id", "item_no")
 
 
@@ -77,8 +93,9 @@ def mall_hourly_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def footfall_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hourly count with the latest weather reading of its mall's city."""
-    responses, mall_list = read_tables(spark, data_dir, "api_responses", "malls")
-    return malls.with_weather(_mall_flow(spark, data_dir), mall_list, history(responses))
+    pages, responses, mall_list = read_tables(spark, data_dir, "flow_pages", "api_responses", "malls")
+    flow = people_flow.latest_counts(pages)
+    return malls.with_weather(flow, _camera_malls(spark, data_dir), mall_list, history(responses))
 
 
 def mall_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +113,11 @@ def footfall_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_entries(_mall_flow(spark, data_dir), rain, FORECAST_START)
 
 
+def _camera_malls(spark: SparkSession, data_dir: str) -> DataFrame:
+    responses, mall_list = read_tables(spark, data_dir, "api_responses", "malls")
+    return cameras.camera_malls(cameras.run_cameras(responses, cameras.run_units(responses, mall_list)))
+
+
 def _mall_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages, responses, mall_list = read_tables(spark, data_dir, "flow_pages", "api_responses", "malls")
-    dimension = cameras.camera_rows(responses, cameras.run_units(responses, mall_list))
-    return malls.with_mall(people_flow.latest_counts(pages), cameras.camera_malls(dimension))
+    flow = people_flow.latest_counts(read_table(spark, data_dir, "flow_pages"))
+    return malls.with_mall(flow, _camera_malls(spark, data_dir))

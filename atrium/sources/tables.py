@@ -20,6 +20,9 @@ SCHEMAS = {
     "plate_lookups": """
         lookup_id bigint, ds_placa string, fetched_at timestamp_ntz, http_status int, encontrado boolean,
         marca string, modelo string, ano_fabricacao string, ano_modelo string, cor string""",
+    "vehicle_queue": """
+        queue_id bigint, ds_marca string, ds_modelo string, nr_ano_fabricacao int, nr_ano_modelo int,
+        ds_status string, ds_motivo_erro string, dt_insercao timestamp_ntz""",
     "price_catalog": """
         model_code string, brand_code string, brand_names array<string>, model_label string, model_pos int,
         model_years array<struct<
@@ -77,3 +80,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 def of_runs(rows: DataFrame, runs: Collection[datetime] | None) -> DataFrame:
     """The responses or pages that were fetched by the given runs; all of them for ``None``."""
     return rows if runs is None else rows.where(F.col("run_at").isin(*map(moment, runs)))
+
+
+def earlier_and_last_run(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The responses or pages of all runs but the latest, and those of the latest."""
+    last = F.lit(rows.agg(F.max("run_at").cast("string")).first()[0]).cast("timestamp_ntz")
+    return rows.where(F.col("run_at") < last), rows.where(F.col("run_at") == last)

@@ -9,6 +9,7 @@ from atrium.functions.numbers import TOTAL
 from atrium.functions.periods import ReportingSpan
 from atrium.operators.frames import union_all
 from atrium.operators.joins import lookup
+from atrium.scratch import materialize
 from atrium.stores.estate import CONTRACT, MAIN_UNIT, STORE, UNIT, Estate
 from atrium.stores.ledger import BILLING, SALES
 
@@ -44,7 +45,8 @@ def orphans(estate: Estate) -> DataFrame:
         .count()
     )
     known = F.lit(True)
-    stores = lookup(stores, estate.units.select(*UNIT, known.alias("unit")), UNIT, spread_by=["id_contrato"])
+    units = estate.units.select(*UNIT, known.alias("unit"))
+    stores = materialize(lookup(stores, units, UNIT, spread_by=["id_contrato"]), "stores")
     stores = lookup(stores, estate.contracts.select(*CONTRACT, known.alias("contract")), CONTRACT, spread_by=["id_luc"])
 
     no_unit, no_contract = F.col("unit").isNull(), F.col("contract").isNull()

@@ -25,16 +25,17 @@ def segment_ranks(occupied: DataFrame) -> DataFrame:
     peers = ["shopping", "segmento"]
     values = stores.withColumn("shopping", F.explode(F.array("shopping", F.lit(None)))).groupBy(*peers, "venda_m2")
     best_first = values.count().withColumn("shortfall", -F.col("venda_m2"))
-    placed = with_position(best_first, peers, ["shortfall"], weight=F.col("count"))
+    placed = materialize(with_position(best_first, peers, ["shortfall"], weight=F.col("count")), "positions")
 
     # As structs the keys also match where the segment is null.
     value_key, segment_key = F.struct(*peers, "venda_m2").alias("value"), F.struct("segmento").alias("segment")
-    ranks = placed.where(F.col("shopping").isNotNull()).select(value_key, (F.col("n_before") + 1).alias("sales_rank"))
+    rank = (F.col("n_before") + 1).alias("sales_rank")
+    ranks = placed.where(F.col("shopping").isNotNull()).select(value_key, segment_key, rank)
     half = F.col("n_in_group") / 2
     medians = (
         placed.where(F.col("shopping").isNull() & half.between(F.col("n_before"), F.col("n_before") + F.col("count")))
         .groupBy(segment_key)
         .agg(F.avg("venda_m2").cast("double").alias("segment_median"))
     )
-    ranked = lookup(stores.select("*", value_key, segment_key), ranks, ["value"], spread_by=STORE_KEY)
-    return lookup(ranked, medians, ["segment"], spread_by=STORE_KEY).drop("value", "segment")
+    standings = lookup(ranks, medians, ["segment"], spread_by=["value"]).drop("segment")
+    return lookup(stores.select("*", value_key), standings, ["value"], spread_by=STORE_KEY).drop("value")

@@ -24,9 +24,6 @@ MAIN_UNIT = "P"
 KIOSK_TYPE = "QUIOSQUE"
 CONCOURSE_SUBTYPE = "MALL"
 
-# The mall list is a settings table; one longer than this is a mistake and is not read into memory.
-MAX_MALLS = 10_000
-
 
 @dataclass(frozen=True)
 class Estate:
@@ -46,12 +43,11 @@ class Estate:
 
     def listed_codes(self, wanted: Collection[str] | None = None) -> list[str]:
         """The wanted mall codes, by default all listed ones. A code that isn't listed is refused."""
-        listed = {mall.ds_sigla for mall in self.malls.select("ds_sigla").take(MAX_MALLS + 1)}
-        if len(listed) > MAX_MALLS:
-            raise ValueError(f"the mall list has more than {MAX_MALLS} rows")
+        malls = self.malls if wanted is None else self.malls.where(F.col("ds_sigla").isin(list(wanted)))
+        listed = {mall.ds_sigla for mall in malls.select("ds_sigla").collect()}
         if unknown := set(wanted or ()) - listed:
-            raise ValueError(f"mall codes {sorted(unknown)} are not listed; use any of {sorted(listed)}")
-        return sorted(listed if wanted is None else set(wanted))
+            raise ValueError(f"mall codes {sorted(unknown)} are not listed in the table malls")
+        return sorted(listed)
 
     def only(self, codes: Collection[str]) -> Estate:
         """The same tables for some malls; the filter reaches every scan."""

@@ -41,8 +41,9 @@ def estimate_values(details: DataFrame, prices: DataFrame) -> DataFrame:
         F.get(words(F.col("ds_modelo")), 0).alias("family"),
         (year - _BASE_YEAR).cast("double").alias("year"),
     )
-    families = materialize(_family_sums(cars.where(F.col("data_role") == "train")), "value-model")
-    brands = families.groupBy("brand").agg(
+    cars = materialize(cars, "cars")
+    families = materialize(_family_sums(cars), "value-model")
+    brands = families.where(F.col("n") > 0).groupBy("brand").agg(
         *(F.sum(name).alias(name) for name in _SUMS), F.min("low").alias("low"), F.max("high").alias("high")
     )
 
@@ -63,24 +64,19 @@ def estimate_values(details: DataFrame, prices: DataFrame) -> DataFrame:
         return (y - overall.slope * x + PRIOR_WEIGHT * prior) / (n + PRIOR_WEIGHT)
 
     brand_levels = brands.select("brand", level_near(overall.level).alias("brand_level"))
-    family_levels = lookup(families, brand_levels, ["brand"], spread_by=["family"]).select(
-        *_FAMILY, level_near(F.col("brand_level")).alias("family_level")
-    )
-    cars = lookup(cars, brand_levels, ["brand"], spread_by=["ds_placa"])
-    cars = lookup(cars, family_levels, _FAMILY, spread_by=["ds_placa"])
-    log_value = F.coalesce("family_level", "brand_level", F.lit(overall.level)) + overall.slope * F.col("year")
+    # Every family gets its level here, also one without a priced car, so that the cars are joined only once.
+    wider, family = F.coalesce("brand_level", F.lit(overall.level)), F.struct(*_FAMILY).alias("key")
+    levels = lookup(families, brand_levels, ["brand"], ["family"]).select(family, level_near(wider).alias("level"))
+    cars = lookup(cars.select("*", family), materialize(levels, "value-levels"), ["key"], spread_by=["ds_placa"])
+    log_value = F.col("level") + overall.slope * F.col("year")
     bounded = F.least(F.greatest(log_value, F.lit(overall.low)), F.lit(overall.high))
     return cars.select(*result, F.exp(bounded).alias("estimated_value"))
 
 
-def _family_sums(training: DataFrame) -> DataFrame:
-    x, y = F.col("year"), F.log("known_value")
-    return training.groupBy(*_FAMILY).agg(
-        F.count("*").alias("n"),
-        F.sum(x).alias("x"),
-        F.sum(y).alias("y"),
-        F.sum(x * x).alias("xx"),
-        F.sum(x * y).alias("xy"),
-        F.min(y).alias("low"),
-        F.max(y).alias("high"),
-    )
+def _family_sums(cars: DataFrame) -> DataFrame:
+    """Every family, with sums over its training cars."""
+    trains = F.col("data_role") == "train"
+    x, y = F.when(trains, F.col("year")), F.when(trains, F.log("known_value"))
+    terms = dict(zip(_SUMS, (trains.cast("int"), x, y, x * x, x * y), strict=True))
+    sums = (F.zeroifnull(F.sum(term)).alias(name) for name, term in terms.items())
+    return cars.groupBy(*_FAMILY).agg(*sums, F.min(y).alias("low"), F.max(y).alias("high"))

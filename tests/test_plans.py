@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atrium import scratch
 from atrium.cli import ready_made_queries
 from atrium.parking.misreads import misread_links
 from atrium.parking.visits import visits
@@ -34,6 +35,32 @@ def test_leased_stores_scan_the_ledger_once(spark, small_dir):
     assert plan_of(QUERIES["occupied_stores"](spark, small_dir)).count("store_ledger.parquet") == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "most_scans", "most_shuffles"),
+    [
+        ("occupied_stores", {"store_occupancy": 2, "store_ledger": 1}, 20),
+        ("footfall_with_weather", {"flow_pages": 1, "api_responses": 4}, 20),
+        ("vehicle_value_estimate", {"plate_lookups": 1, "/details-": 6, "/cars-": 4}, 20),
+    ],
+)
+def test_lookups_without_broadcasts_do_not_multiply_the_plan(
+    spark, small_dir, no_broadcast, monkeypatch, name, most_scans, most_shuffles
+):
+    plans, written = [], scratch.written
+
+    def note_and_write(rows, *place):
+        plans.append(plan_of(rows))
+        return written(rows, *place)
+
+    monkeypatch.setattr(scratch, "written", note_and_write)
+    plans.append(plan_of(QUERIES[name](spark, small_dir)))
+    steps = "\n".join(plans).split("\n")
+    scans = {table: sum("FileScan" in step and table in step for step in steps) for table in most_scans}
+    shuffles = sum("Exchange hashpartitioning" in step for step in steps)
+    assert all(0 < scans[table] <= most for table, most in most_scans.items()), (scans, shuffles)
+    assert shuffles <= most_shuffles
+
+
 def test_a_batch_is_picked_without_sorting_the_queue(spark, small_dir):
     assert "TakeOrderedAndProject" in plan_of(QUERIES["plate_queue_pick"](spark, small_dir))
 
