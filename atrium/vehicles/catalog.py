@@ -15,6 +15,9 @@ from atrium.vehicles.tables import MODEL, VEHICLE
 ALL_WORDS_TIER, FIRST_WORD_TIER = 1, 2
 DEFAULT_FUEL_CODE = "1"
 LISTED_YEARS = 10
+# What the price service says about a catalogue entry.
+QUOTED = "ano_modelo int, combustivel string, cd_tabela string, valor string, mes_referencia string, autenticacao string"
+QUOTED_NAMES = [column.split()[0] for column in QUOTED.split(",")]
 
 
 def brand_codes(catalog: DataFrame) -> DataFrame:
@@ -33,12 +36,14 @@ def brand_coverage(details: DataFrame, catalog: DataFrame) -> DataFrame:
 def candidates(vehicles: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each vehicle with every model of its brand whose label contains its first word, and their ``tier``.
 
-    A vehicle without any keeps one row with nulls. Only the best tier of a vehicle counts.
+    Names are trimmed and upper-cased for this only. A vehicle without any candidate keeps one row with nulls.
+    Only the best tier of a vehicle counts.
     """
     labels = catalog.select("brand_code", "model_pos", "model_code", F.upper("model_label").alias("label"))
     index = labels.withColumn("anchor", F.explode(anchors_in(F.col("label"))))
-    coded = lookup(use_all_cores(vehicles, "ds_modelo"), brand_codes(catalog), ["ds_marca"], spread_by=["ds_modelo"])
-    sought = coded.withColumn("words", words(F.col("ds_modelo")))
+    spelled = use_all_cores(vehicles, "ds_modelo").withColumn("brand", match_key("ds_marca"))
+    coded = lookup(spelled, brand_codes(catalog).withColumnRenamed("ds_marca", "brand"), ["brand"], ["ds_modelo"])
+    sought = coded.withColumn("words", words(match_key("ds_modelo")))
 
     label, first_word = F.col("label"), F.get("words", 0)
     paired = sought.join(
@@ -84,6 +89,15 @@ def year_entries(catalog: DataFrame) -> DataFrame:
     return listed.select("*", (F.col("place") + 1).alias("entry_no"), "entry.*").drop("place", "entry")
 
 
+def entry_id() -> Column:
+    """The name of a year entry. It holds the year's code, so no quote passes to another entry if the list shifts."""
+    return F.to_json(F.array("model_code", F.col("entry_no").cast("string"), "year_code"))
+
+
+def price_requests(catalog: DataFrame) -> DataFrame:
+    return year_entries(catalog).select(entry_id().alias("object_id"), "brand_code", "model_code", "year_code")
+
+
 def match_years(vehicles: DataFrame, catalog: DataFrame) -> DataFrame:
     """The catalogue entry for each distinct brand, model name and model year.
 
@@ -123,9 +137,14 @@ def match_years(vehicles: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def parsed_prices(catalog: DataFrame) -> DataFrame:
-    """Every catalogue entry that has a price text, with its money, month and fuel texts typed."""
+def parsed_prices(catalog: DataFrame, quotes: DataFrame | None = None) -> DataFrame:
+    """Every catalogue entry that has a price text, with its money, month and fuel texts typed.
+
+    With ``quotes``, by ``entry_id``, these texts come from them alone and not from the catalogue.
+    """
     entries = year_entries(catalog.withColumn("ds_modelo_api", title_case(F.col("model_label"))))
+    if quotes is not None:
+        entries = entries.drop(*QUOTED_NAMES).withColumn("entry_id", entry_id()).join(quotes, "entry_id")
     month, year = parse_month_text(F.col("mes_referencia"))
     return entries.where(F.col("valor").isNotNull()).select(
         F.col("model_code").alias("cd_modelo"),

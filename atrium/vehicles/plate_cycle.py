@@ -11,20 +11,13 @@ from atrium.functions.plates import clean_plate, is_valid_plate
 from atrium.functions.times import moment
 from atrium.operators.joins import lookup
 from atrium.operators.latest import first_per_key, last_per_key
+from atrium.operators.merge import split_by_keys
 from atrium.runs import RunReport, reported, run_together
 from atrium.scratch import cached
 from atrium.sinks.warehouse import Table, Warehouse
 from atrium.vehicles.lookups import BAD_FORMAT_REASON, LOOKUP_ORDER, detail_columns, with_outcome
 from atrium.vehicles.tables import DETAILS, PLATE_QUEUE, PLATES
-from atrium.vehicles.work_queue import (
-    INVALID,
-    PENDING_PARTITION,
-    RETRY,
-    SUCCESS,
-    next_batch,
-    outcome_counts,
-    pick_order,
-)
+from atrium.vehicles.work_queue import INVALID, PENDING_PARTITION, RETRY, SUCCESS, outcome_counts
 
 JOB = "plate_details_cycle"
 BATCH_SIZE = 10
@@ -33,12 +26,6 @@ MAX_TRIES = 5
 LAST_DRAIN = Table("plate_last_drain", f"{PLATES.columns}, n_rounds int, lookup_id bigint", key=PLATES.key)
 
 
-def numbered_batch(queue: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """The next batch with each row's ``pick_no``. The window sees no more rows than one batch."""
-    pick_no = F.row_number().over(Window.orderBy(*pick_order(PLATES.key)))
-    return next_batch(queue, PLATES.key, batch_size).select(pick_no.alias("pick_no"), *queue.columns)
-
-
 def backlog(queue: DataFrame) -> DataFrame:
     """The queue by status and reason, with attempts and age: plates retried for ever stand out."""
     return queue.groupBy("ds_status", "ds_motivo_erro").agg(
@@ -66,7 +53,9 @@ def _with_answers(plates: DataFrame, answers: DataFrame) -> DataFrame:
 
 def resolve(plates: DataFrame, lookups: DataFrame, run_at: datetime) -> DataFrame:
     """Each plate's ``outcome``, ``reason`` and details according to its latest answer."""
-    answered = _with_answers(plates, with_outcome(last_per_key(lookups, ["ds_placa"], LOOKUP_ORDER)))
+    # A small batch picks its answers out of the history before they are aggregated.
+    relevant, _ = split_by_keys(lookups, plates.select(clean_plate(F.col("ds_placa")).alias("ds_placa")), PLATES.key)
+    answered = _with_answers(plates, with_outcome(last_per_key(relevant, ["ds_placa"], LOOKUP_ORDER)))
     return answered.select("ds_placa", "outcome", "reason", *detail_columns(), moment(run_at).alias("dt_coleta_api"))
 
 

@@ -113,14 +113,17 @@ def run_summary(seen: DataFrame, queue: DataFrame) -> DataFrame:
 
 def import_queue(warehouse: Warehouse, queue: DataFrame) -> RunReport:
     """Take over a queue that was kept elsewhere. Plates that the warehouse has already keep their state."""
-    with warehouse.transaction() as transaction:
-        figures = transaction.append(PLATES, queue.join(transaction.read(PLATES), "ds_placa", "left_anti"))
-    return reported("plate queue import", RunReport(figures))
+    return reported("plate queue import", RunReport(PLATE_QUEUE.take_over(warehouse, queue)))
 
 
 def consolidate_plates(warehouse: Warehouse, sources: Sources, run_at: datetime) -> RunReport:
-    """Queue every plate that any source has read and the queue lacks. Over-long ones are quarantined."""
+    """Queue every plate that any source has read and the queue lacks. Over-long ones are quarantined.
+
+    If no source can be read, the job fails and is not noted as done.
+    """
     seen, failed = extract(warehouse.spark, sources, sightings)
+    if failed and len(failed) == len(sources):
+        raise RuntimeError(f"no source of plates could be read: {failed}")
     plates = seen.where(fits_queue()).select("ds_placa").distinct().withColumn("nr_tentativas", F.lit(0))
     with warehouse.transaction(completes=(JOB, run_at)) as transaction:
         summary = partial(run_summary, seen, transaction.read(PLATES))

@@ -12,14 +12,15 @@ from atrium.functions.times import moment
 from atrium.operators.joins import lookup
 from atrium.operators.latest import first_per_key
 from atrium.runs import RunReport, reported, run_together
-from atrium.scratch import cached
+from atrium.scratch import cached, materialize
 from atrium.sinks.warehouse import Warehouse
 from atrium.vehicles.catalog import match_years, parsed_prices
 from atrium.vehicles.tables import MODEL, PRICES, VEHICLE, VEHICLE_QUEUE, VEHICLES
-from atrium.vehicles.work_queue import INVALID, RETRY, SUCCESS, outcome_counts
+from atrium.vehicles.work_queue import INVALID, RETRY, SUCCESS, WorkQueue, outcome_counts
 
 CONSOLIDATION_JOB = "vehicle_consolidation"
 PRICE_JOB = "vehicle_price_cycle"
+BATCH_SIZE = 50
 
 # The catalogue's code for cars, as opposed to motorcycles and trucks.
 CAR_TYPE = 1
@@ -42,13 +43,16 @@ def consolidate_vehicles(warehouse: Warehouse, details: DataFrame, run_at: datet
     return reported(CONSOLIDATION_JOB, RunReport(figures))
 
 
-def price_vehicles(vehicles: DataFrame, catalog: DataFrame, run_at: datetime) -> DataFrame:
+def price_vehicles(
+    vehicles: DataFrame, catalog: DataFrame, run_at: datetime, quotes: DataFrame | None = None
+) -> DataFrame:
     """Each distinct vehicle's ``outcome`` and ``reason``, and the price columns that hold on success.
 
     A vehicle without any candidate is invalid. A missing year or price is a retry, because next
-    month's catalogue may have it.
+    month's catalogue may have it. With ``quotes``, the catalogue only names the entry and they give its price.
     """
-    priced = lookup(match_years(vehicles, catalog), parsed_prices(catalog), ["cd_modelo", "entry_no"], VEHICLE)
+    prices = parsed_prices(catalog) if quotes is None else materialize(parsed_prices(catalog, quotes), "quotes")
+    priced = lookup(match_years(vehicles, catalog), prices, ["cd_modelo", "entry_no"], VEHICLE)
     no_entry = F.col("entry_no").isNull()
     no_candidate = no_entry & F.col("original_label").isNull()
     no_price = F.col("vl_texto").isNull()
@@ -81,19 +85,24 @@ def outcome_summary(plate_vehicles: DataFrame, priced: DataFrame) -> DataFrame:
 
 
 def run_price_cycle(
-    warehouse: Warehouse, catalog: DataFrame, run_at: datetime, batch_size: int | None = None
+    warehouse: Warehouse,
+    catalog: DataFrame,
+    run_at: datetime,
+    batch_size: int | None = None,
+    quotes: DataFrame | None = None,
+    queue: WorkQueue = VEHICLE_QUEUE,
 ) -> RunReport:
     """Price a batch of vehicles, by default all that are pending; prices and statuses are one commit."""
-    batch = VEHICLE_QUEUE.claim(warehouse, batch_size)
+    batch = queue.claim(warehouse, batch_size)
     with (
-        warehouse.transaction(completes=(PRICE_JOB, run_at)) as transaction,
-        cached(price_vehicles(batch, catalog, run_at)) as priced,
+        warehouse.transaction(completes=(PRICE_JOB, run_at) if queue is VEHICLE_QUEUE else None) as transaction,
+        cached(price_vehicles(batch, catalog, run_at, quotes)) as priced,
     ):
         counts, *_ = run_together(
             warehouse.spark,
             priced.agg(*outcome_counts()).first,
             lambda: transaction.append_new(PRICES, found_prices(priced)),
-            lambda: VEHICLE_QUEUE.settle(transaction, priced, F.col("reason")),
+            lambda: queue.settle(transaction, priced, F.col("reason")),
         )
     return reported(PRICE_JOB, RunReport(counts.asDict()))
 

@@ -13,9 +13,10 @@ from atrium.sinks.warehouse import Warehouse
 from atrium.sources.tables import read_table
 from atrium.vehicles import catalog, fact, plate_cycle, plates, pricing
 from atrium.vehicles.lookups import latest_details, with_outcome
-from atrium.vehicles.tables import DETAILS, FACT, PLATES, PRICES, VEHICLE, VEHICLES
+from atrium.vehicles.tables import DETAILS, FACT, IMPORTED_QUEUE, PLATES, PRICES, VEHICLE, VEHICLES
 from atrium.vehicles.today import details_and_prices, unstored_fact, warehouse_with_queue
 from atrium.vehicles.valuation import estimate_values
+from atrium.vehicles.work_queue import numbered_batch
 
 
 def plate_format_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,14 @@ def plate_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plate_queue_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next batch of the plate queue: interrupted rows, then retries, then new plates."""
-    return plate_cycle.numbered_batch(read_table(spark, data_dir, "plate_queue").drop("ds_motivo_erro", "dt_coleta"))
+    queue = read_table(spark, data_dir, "plate_queue").drop("ds_motivo_erro", "dt_coleta")
+    return numbered_batch(queue, PLATES.key, plate_cycle.BATCH_SIZE)
+
+
+def vehicle_queue_pick(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next batch of the vehicle queue: interrupted rows, then retries, then new vehicles."""
+    queue = read_table(spark, data_dir, "vehicle_queue").drop("ds_motivo_erro")
+    return numbered_batch(queue, IMPORTED_QUEUE.tie_breakers, pricing.BATCH_SIZE)
 
 
 def queue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

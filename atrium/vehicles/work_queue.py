@@ -1,7 +1,7 @@
 """A stored table of work items that move from new, through picked, to success, retry or invalid.
 
-Pending and settled rows lie in separate partitions. A cycle rewrites only the pending one and
-appends to the other, so its cost follows the backlog and not the history.
+The table is bucketed by item, and a cycle rewrites only the buckets of its batch. Where every item is
+one row, pending and settled rows also lie apart, so that settled ones are never rewritten at all.
 """
 
 from __future__ import annotations
@@ -10,12 +10,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from atrium.functions.times import moment
 from atrium.operators.frames import conform
 from atrium.operators.merge import update
+from atrium.scratch import materialize
 from atrium.sinks.warehouse import Figures, Table, Transaction, Warehouse
 
 NEW, PICKED, SUCCESS, RETRY, INVALID = "N", "P", "S", "E", "I"
@@ -43,16 +44,32 @@ def next_batch(queue: DataFrame, key: Sequence[str], size: int) -> DataFrame:
     return queue.where(is_pending()).orderBy(*pick_order(key)).limit(size)
 
 
+def numbered_batch(queue: DataFrame, key: Sequence[str], size: int) -> DataFrame:
+    """The next batch with each row's ``pick_no``. The window sees no more rows than one batch."""
+    pick_no = F.row_number().over(Window.orderBy(*pick_order(key)))
+    return next_batch(queue, key, size).select(pick_no.alias("pick_no"), *queue.columns)
+
+
 def outcome_counts() -> list[Column]:
     return [F.count_if(F.col("outcome") == status).alias(name) for status, name in OUTCOME_NAMES.items()]
 
 
 @dataclass(frozen=True)
 class WorkQueue:
-    """A queue table, and the columns that name one ``item`` of work. Several rows may share an item."""
+    """A queue table, and the columns that name one ``item`` of work. Several rows may share an item.
+
+    ``tie_breakers`` order the rows that have the same status and age.
+    """
 
     table: Table
     item: tuple[str, ...]
+    tie_breakers: tuple[str, ...]
+
+    def take_over(self, warehouse: Warehouse, rows: DataFrame) -> Figures:
+        """Add the rows of a queue that was kept elsewhere. Those that are stored already keep their state."""
+        with warehouse.transaction() as transaction:
+            unknown = rows.join(transaction.read(self.table), list(self.table.key), "left_anti")
+            return transaction.append(self.table, unknown)
 
     def enqueue(self, transaction: Transaction, rows: DataFrame, run_at: datetime) -> Figures:
         """Append those of the distinct ``rows`` that were never queued; counts them and the others."""
@@ -67,21 +84,28 @@ class WorkQueue:
         """Commit the next batch, or all that is pending, as picked; returns its distinct items."""
         assignments["ds_status"] = F.lit(PICKED)
         with warehouse.transaction() as transaction:
-            pending = transaction.read(self.table, [PENDING_PARTITION])
-            batch = pending if batch_size is None else next_batch(pending, self.table.key, batch_size)
-            items = batch.select(*self.item)
-            if self.item != self.table.key:
-                items = items.distinct()
+            live = transaction.read(self.table, self._live_partitions)
             if batch_size is None:
-                picked = pending.withColumns(assignments)
-            else:
-                picked = update(pending, items, self.item, assignments)
-            transaction.replace(self.table, picked, [PENDING_PARTITION])
-        return items
+                picks = {name: F.when(is_pending(), value).otherwise(live[name]) for name, value in assignments.items()}
+                transaction.replace(self.table, live.withColumns(picks), self._live_partitions)
+                return self._items(live.where(is_pending()))
+            items = materialize(self._items(next_batch(live, self.tie_breakers, batch_size)), "batch")
+            self._update(transaction, items, assignments)
+            return items
 
     def settle(self, transaction: Transaction, outcomes: DataFrame, reason: Column) -> None:
-        """Give the pending rows of each item its ``outcome`` as status, and ``reason`` as error reason."""
-        pending = transaction.read(self.table, [PENDING_PARTITION])
+        """Give all rows of each picked item its ``outcome`` as status, and ``reason`` as error reason."""
         changes = outcomes.select(*self.item, "outcome", "reason")
-        settled = update(pending, changes, self.item, {"ds_status": F.col("outcome"), "ds_motivo_erro": reason})
-        transaction.replace(self.table, settled, [PENDING_PARTITION])
+        self._update(transaction, changes, {"ds_status": F.col("outcome"), "ds_motivo_erro": reason})
+
+    @property
+    def _live_partitions(self) -> list[str] | None:
+        return [PENDING_PARTITION] if self.table.partition_by == BY_PROGRESS else None
+
+    def _items(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.item) if self.item == self.table.key else rows.select(*self.item).distinct()
+
+    def _update(self, transaction: Transaction, changes: DataFrame, assignments: dict[str, Column]) -> None:
+        touched = transaction.partitions_of(self.table, changes.withColumn("ds_status", F.lit(PICKED)))
+        rows = update(transaction.read(self.table, touched), changes, self.item, assignments)
+        transaction.replace(self.table, rows, touched)

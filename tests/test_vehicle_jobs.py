@@ -61,7 +61,7 @@ def test_a_database_gives_the_same_plates_however_its_read_is_split(spark, tmp_p
     }
     counts, failed = plates.extract(spark, plates.database_sources(spark, databases), plates.read_counts)
     assert tuples(counts) == [("north", "ABC1234", 2), ("north", long_plate.upper(), 1)]
-    assert list(failed) == ["south"]
+    assert list(failed) == ["south"] and "NO_SUCH_TABLE" in failed["south"]
 
 
 def test_a_cycle_takes_only_its_batch_in_pick_order(spark, warehouse):
@@ -76,6 +76,15 @@ def test_a_cycle_takes_only_its_batch_in_pick_order(spark, warehouse):
     ]
 
 
+def test_a_small_batch_rewrites_only_its_buckets(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("atrium.sinks.warehouse.ROWS_PER_BUCKET", 10)
+    plates.import_queue(warehouse, queue_of(spark, **{f"AAA{n:04d}": "NS"[n % 2] for n in range(150)}))
+    before = set(warehouse.read(PLATES).inputFiles())
+    plate_cycle.run_plate_cycle(warehouse, answers(spark, {"ds_placa": "AAA0000"}), NOW, batch_size=2)
+    assert len(before) > 20 and len(before - set(warehouse.read(PLATES).inputFiles())) <= 2
+    assert tuples(warehouse.read(PLATES).groupBy("ds_status").count()) == [("E", 1), ("N", 73), ("S", 76)]
+
+
 def test_a_stopped_cycle_leaves_its_batch_picked_and_the_next_appends_once(spark, warehouse):
     plates.import_queue(warehouse, queue_of(spark, AAA0001="N"))
     lookups = answers(spark, {"ds_placa": "AAA0001"})
