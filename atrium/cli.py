@@ -13,6 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from atrium.files.category_tables import read_category
 from atrium.files.drop_ingest import LOOK_BACK_DAYS
 from atrium.files.mailing_lists import STREAMS as LIST_STREAMS
 from atrium.functions.times import local_now
@@ -64,6 +65,7 @@ def _run(arguments: argparse.Namespace) -> int:
         fetch_runs=arguments.fetch_runs,
         list_streams=arguments.list_streams,
         look_back_days=arguments.look_back_days,
+        categories=arguments.categories,
         batch_size=arguments.batch_size,
         mall_codes=arguments.malls,
         organization_id=arguments.organization_id,
@@ -71,7 +73,7 @@ def _run(arguments: argparse.Namespace) -> int:
     )
     summary = run_loads(setup, {job: [arguments.at or JOBS[job].now()] for job in arguments.jobs})
     summary.show(truncate=False, vertical=True)
-    return 0 if summary.where("status = 'failed'").isEmpty() else 1
+    return 0 if summary.where("status = 'failed' OR size(failed_parts) > 0").isEmpty() else 1
 
 
 def _fetch(arguments: argparse.Namespace) -> int:
@@ -104,8 +106,12 @@ def _query(arguments: argparse.Namespace) -> None:
 
 def _show(arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(_session(), arguments.warehouse)
-    if arguments.table:
+    if arguments.table in warehouse.table_names():
         warehouse.read(arguments.table).show()
+    elif arguments.table:
+        read_category(warehouse, arguments.table).show()
+    elif name := arguments.describe:
+        upkeep.data_dictionary(warehouse, {name: name}).show(len(warehouse.read(name).columns), truncate=False)
     elif arguments.sql:
         warehouse.query(arguments.sql).show()
     elif arguments.keys:
@@ -135,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--fetch-runs", type=datetime.fromisoformat, nargs="+", help="load only these runs' answers")
     run.add_argument("--list-streams", nargs="+", choices=LIST_STREAMS, default=LIST_STREAMS)
     run.add_argument("--look-back-days", type=int, default=LOOK_BACK_DAYS, help="how old a dropped file may be")
+    run.add_argument("--categories", nargs="+", help="categories to rebuild; by default those that are outdated")
     run.add_argument("--batch-size", type=int, help="items per queue cycle; by default all that are pending")
     run.add_argument("--malls", nargs="+", help="mall codes to report; by default all listed ones")
     run.add_argument("--organization-id", type=int, default=1, help="written into the JSON export")
@@ -163,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     what = show.add_mutually_exclusive_group()
     what.add_argument("table", nargs="?")
     what.add_argument("--sql", help="show the result of a query over the stored tables")
+    what.add_argument("--describe", metavar="TABLE", help="show a table's columns and what they mean")
     what.add_argument("--keys", action="store_true", help="check the stored tables' keys")
     what.add_argument("--unused", action="store_true", help="list what superseded versions have left behind")
 

@@ -14,11 +14,13 @@ from atrium.footfall.people_flow import look_back
 from atrium.functions.plates import clean_plate, display_plate, is_valid_plate
 from atrium.functions.times import moment
 from atrium.operators.frames import as_struct_type, conform, union_all
+from atrium.operators.latest import last_per_key
 from atrium.runs import RunReport, failures, reported, run_isolated, successes
 from atrium.scratch import materialize
 from atrium.sinks.warehouse import Table, Warehouse
-from atrium.sources.services import SERVER_ERROR, TOO_MANY_REQUESTS, Service, fetch
+from atrium.sources.services import Service, fetch
 from atrium.sources.tables import SCHEMAS
+from atrium.vehicles.catalog import QUOTED, price_requests
 from atrium.vehicles.work_queue import is_pending
 
 ENDPOINTS = ("weather", "units", "unit", "video", "counts", "registry", "prices")
@@ -30,7 +32,7 @@ def landing_table(endpoint: str) -> Table:
     return Table(
         f"landed_{endpoint}",
         """endpoint string, run_at timestamp_ntz, object_id string, skip_n int, http_status int, attempts int,
-        body_json string, days_back int""",
+        body_json string, is_final boolean, days_back int""",
         key=("run_at", "object_id", "skip_n"),
         partition_by="CAST(run_at AS DATE)",
     )
@@ -69,6 +71,13 @@ def as_lookups(landed: DataFrame) -> DataFrame:
     return conform(answers.select("*", "vehicle.*"), SCHEMAS["plate_lookups"])
 
 
+def as_quotes(landed: DataFrame) -> DataFrame:
+    """The price service's latest answer about each catalogue entry. An error has no ``valor``."""
+    latest = last_per_key(landed.select("object_id", "run_at", "http_status", "body_json"), ["object_id"], ["run_at"])
+    quote = F.from_json(F.when(F.col("http_status") == 200, F.col("body_json")), QUOTED)
+    return latest.select(F.col("object_id").alias("entry_id"), quote.alias("quote")).select("entry_id", "quote.*")
+
+
 FETCHED_TABLES = {
     "api_responses": (as_responses, ("weather", "units", "unit", "video")),
     "flow_pages": (as_flow_pages, ("counts",)),
@@ -113,18 +122,35 @@ class FetchRun:
         return union_all(map(self.landed, ENDPOINTS))
 
     def land(self, endpoint: str, requests: DataFrame) -> dict[str, int]:
-        """Fetch and store answers. Requests that this run already had fully answered aren't made again."""
+        """Fetch and store answers, a portion at a time. What this run has fully answered isn't asked again."""
         if endpoint not in self.services:
             return {}
-        status = F.col("http_status")
-        is_final = status.isNotNull() & (status != TOO_MANY_REQUESTS) & (status < SERVER_ERROR)
-        answered = self.landed(endpoint).groupBy("object_id").agg(F.every(is_final).alias("fully"))
-        open_requests = requests.join(answered.where("fully"), "object_id", "left_anti")
-        answers = fetch(open_requests, self.services[endpoint]).withColumns(
-            {"endpoint": F.lit(endpoint), "run_at": moment(self.run_at), "days_back": F.lit(self.days_back)}
-        )
+        service, answered = self.services[endpoint], self._asked(endpoint).where("is_answered")
+        open_requests = materialize(requests.join(answered, "object_id", "left_anti"), "requests")
+        n_portions = -(-open_requests.count() // service.limits.requests_per_commit)
+        portions = (open_requests.where(F.pmod(F.hash("object_id"), F.lit(n_portions)) == n) for n in range(n_portions))
+        return {endpoint: sum(self.store(endpoint, fetch(portion, service)) for portion in portions)}
+
+    def store(self, endpoint: str, answers: DataFrame) -> int:
+        """Keep answers untouched, each under the ``object_id`` of its request; returns how many."""
+        stamps = {"endpoint": F.lit(endpoint), "run_at": moment(self.run_at), "days_back": F.lit(self.days_back)}
         with self.warehouse.transaction() as transaction:
-            return {endpoint: sum(transaction.upsert(landing_table(endpoint), answers).values())}
+            return sum(transaction.upsert(landing_table(endpoint), answers.withColumns(stamps)).values())
+
+    def unanswered(self) -> dict[str, str]:
+        """For each endpoint with requests that are still open, how many they are and an example of why."""
+        failed = {}
+        for endpoint in self.services:
+            totals = self._asked(endpoint).agg(F.count("*"), F.count_if(~F.col("is_answered")), F.max("status"))
+            n_asked, n_open, status = totals.first()
+            if n_open:
+                cause = {None: "a timeout", 200: "a broken page"}.get(status, f"status {status}")
+                failed[f"{endpoint} requests"] = f"{n_open} of {n_asked} are unanswered, such as by {cause}"
+        return failed
+
+    def _asked(self, endpoint: str) -> DataFrame:
+        bad_status = F.max(F.when(~F.col("is_final"), F.col("http_status"))).alias("status")
+        return self.landed(endpoint).groupBy("object_id").agg(F.every("is_final").alias("is_answered"), bad_status)
 
     def weather(self, malls: DataFrame) -> dict[str, int]:
         """Ask for the weather in every mall's city."""
@@ -154,8 +180,8 @@ class FetchRun:
         )
 
     def prices(self, catalog: DataFrame) -> dict[str, int]:
-        """Ask for the current years and prices of every model in the catalogue."""
-        return self.land("prices", _requests(catalog, F.col("model_code")))
+        """Ask for every catalogue entry's price. The requests have ``brand_code``, ``model_code``, ``year_code``."""
+        return self.land("prices", price_requests(catalog))
 
     def everything(self, malls: DataFrame, plate_queue: DataFrame, catalog: DataFrame) -> RunReport:
         """Ask all services side by side; one that fails doesn't hold up the others."""
@@ -167,4 +193,4 @@ class FetchRun:
         }
         outcomes = run_isolated(self.warehouse.spark, parts)
         answers = {endpoint: n for landed in successes(outcomes).values() for endpoint, n in landed.items()}
-        return reported("fetch", RunReport(answers, failures(outcomes)))
+        return reported("fetch", RunReport(answers, failures(outcomes) | self.unanswered()))

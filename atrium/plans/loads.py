@@ -10,12 +10,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atrium.files import drop_ingest, mailing_lists, receipts
-from atrium.footfall import cameras, people_flow
+from atrium.files import drop_ingest, mailing_lists, receipts, subscriber_changes
+from atrium.footfall import camera_history, cameras, people_flow
 from atrium.functions.readable import duration_text
 from atrium.functions.times import local_now, utc_now
 from atrium.operators.frames import literal_frame
-from atrium.plans.fetching import FETCHED_TABLES, landed_raw_table
+from atrium.plans.fetching import FETCHED_TABLES, as_quotes, landed_raw_table, landing_table
 from atrium.plans.vehicle_chain import run_vehicle_chain
 from atrium.runs import Outcome, RunReport, attempt, run_together
 from atrium.sinks.warehouse import Table, Warehouse
@@ -25,7 +25,7 @@ from atrium.sources.uploads import seen_at, uploads_in_folder, uploads_in_table
 from atrium.stores import publishing
 from atrium.stores.estate import Estate
 from atrium.vehicles import fact, plate_cycle, plates, pricing
-from atrium.vehicles.tables import DETAILS, FACT, PLATES, PRICES, VEHICLES
+from atrium.vehicles.tables import DETAILS, FACT, IMPORTED_QUEUE, PLATES, PRICES, VEHICLES
 from atrium.weather import load as weather
 
 RUN_SUMMARY = Table(
@@ -51,6 +51,7 @@ class Setup:
     fetch_runs: Collection[datetime] | None = None
     list_streams: Collection[str] = mailing_lists.STREAMS
     look_back_days: int = drop_ingest.LOOK_BACK_DAYS
+    categories: Collection[str] | None = None
     batch_size: int | None = None
     mall_codes: Collection[str] | None = None
     organization_id: int = 1
@@ -61,6 +62,12 @@ class Setup:
             return landed_raw_table(self.warehouse, name)
         return read_table(self.warehouse.spark, self.data_dir, name)
 
+    def quotes(self) -> DataFrame | None:
+        """The fetched prices; ``None`` if the price service isn't used, so that the catalogue's own count."""
+        landed = landing_table("prices")
+        is_used = self.fetched and landed.name in self.warehouse.table_names()
+        return as_quotes(self.warehouse.read(landed)) if is_used else None
+
     def uploads(self) -> DataFrame:
         if self.files_folder:
             return uploads_in_folder(self.warehouse.spark, self.files_folder)
@@ -101,11 +108,21 @@ def marketing_list_sync(setup: Setup, run_at: datetime) -> RunReport:
     return mailing_lists.sync_lists(setup.warehouse, setup.uploads(), run_at, setup.list_streams)
 
 
+@_job("subscriber changes", subscriber_changes.CHANGES, now=utc_now)
+def subscriber_change_log(setup: Setup, run_at: datetime) -> RunReport:
+    return subscriber_changes.log_changes(setup.warehouse, seen_at(setup.uploads(), run_at))
+
+
 @_job("drops", drop_ingest.MANIFEST, now=utc_now)
 def file_drop_ingest(setup: Setup, run_at: datetime) -> RunReport:
     return drop_ingest.ingest_drops(setup.warehouse, setup.uploads(), run_at, setup.look_back_days)
 
 
+@_job("drops", drop_ingest.MANIFEST, now=utc_now)
+def file_drop_rebuild(setup: Setup, run_at: datetime) -> RunReport:
+    return drop_ingest.rebuild_categories(setup.warehouse, setup.uploads(), run_at, setup.categories)
+
+
 @_job("receipts", receipts.RECEIPTS, now=utc_now)
 def receipt_merge(setup: Setup, run_at: datetime) -> RunReport:
     return receipts.load_receipts(setup.warehouse, seen_at(setup.uploads(), run_at))
@@ -116,6 +133,12 @@ def camera_dimension_upsert(setup: Setup, run_at: datetime) -> RunReport:
     return cameras.load_cameras(setup.warehouse, setup.raw("api_responses"), setup.raw("malls"), setup.fetch_runs)
 
 
+@_job("camera history", camera_history.VERSIONS)
+def camera_dimension_history(setup: Setup, run_at: datetime) -> RunReport:
+    responses, malls = setup.raw("api_responses"), setup.raw("malls")
+    return camera_history.load_history(setup.warehouse, responses, malls, setup.fetch_runs)
+
+
 @_job("people flow", people_flow.FLOW)
 def people_flow_upsert(setup: Setup, run_at: datetime) -> RunReport:
     return people_flow.load_people_flow(setup.warehouse, setup.raw("flow_pages"), setup.fetch_runs)
@@ -148,7 +171,19 @@ def vehicle_consolidation(setup: Setup, run_at: datetime) -> RunReport:
 
 @_job("vehicles", PRICES)
 def vehicle_price_cycle(setup: Setup, run_at: datetime) -> RunReport:
-    return pricing.run_price_cycle(setup.warehouse, setup.raw("price_catalog"), run_at, setup.batch_size)
+    catalog = setup.raw("price_catalog")
+    return pricing.run_price_cycle(setup.warehouse, catalog, run_at, setup.batch_size, setup.quotes())
+
+
+@_job("vehicles", IMPORTED_QUEUE.table)
+def vehicle_queue_import(setup: Setup, run_at: datetime) -> RunReport:
+    return RunReport(IMPORTED_QUEUE.take_over(setup.warehouse, setup.raw("vehicle_queue")))
+
+
+@_job("vehicles", PRICES)
+def landed_price_cycle(setup: Setup, run_at: datetime) -> RunReport:
+    catalog, quotes = setup.raw("price_catalog"), as_quotes(setup.warehouse.read(landing_table("prices")))
+    return pricing.run_price_cycle(setup.warehouse, catalog, run_at, setup.batch_size, quotes, IMPORTED_QUEUE)
 
 
 @_job("vehicles", FACT)
@@ -159,7 +194,7 @@ def vehicle_fact_refresh(setup: Setup, run_at: datetime) -> RunReport:
 @_job("vehicles", FACT)
 def vehicle_chain(setup: Setup, run_at: datetime) -> RunReport:
     lookups, catalog = setup.raw("plate_lookups"), setup.raw("price_catalog")
-    reports = run_vehicle_chain(setup.warehouse, setup.plate_sources(), lookups, catalog, run_at)
+    reports = run_vehicle_chain(setup.warehouse, setup.plate_sources(), lookups, catalog, run_at, setup.quotes())
     return RunReport(
         {f"{job}.{name}": value for job, report in reports.items() for name, value in report.figures.items()},
         {part: error for report in reports.values() for part, error in report.failures.items()},
@@ -218,4 +253,5 @@ def _summary_row(job: str, run_at: datetime, outcome: Outcome) -> tuple:
     report, measured = outcome.value
     rows = measured.pop("_rows")
     figures = {name: str(value) for name, value in {**report.figures, **measured}.items()}
-    return job, "success", rows, None, outcome.seconds, run_at, figures, dict(report.failures)
+    error = "; ".join(map(": ".join, report.failures.items())) if report.nothing_worked else None
+    return job, "failed" if error else "success", rows, error, outcome.seconds, run_at, figures, dict(report.failures)

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from atrium import business_day as day
 from atrium.plans.loads import Setup, run_loads
 from atrium.plans.vehicle_chain import plate_progress, run_vehicle_chain
-from atrium.sources.tables import read_tables
+from atrium.sinks.upkeep import data_dictionary
+from atrium.sinks.warehouse import Warehouse
+from atrium.sources.tables import read_table, read_tables
 from atrium.vehicles.plates import table_source
+from atrium.vehicles.tables import DETAILS, FACT, PLATES, PRICES, VEHICLES
 from atrium.vehicles.today import warehouse_with_queue
 
 DAILY_RUNS = {
@@ -23,10 +26,20 @@ DAILY_RUNS = {
 
 def vehicle_chain_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each plate gets when the five vehicle jobs run once, from gate reads to the fact table."""
-    queue, lookups, catalog = read_tables(spark, data_dir, "plate_queue", "plate_lookups", "price_catalog")
+    return plate_progress(_after_vehicle_chain(spark, data_dir), read_table(spark, data_dir, "plate_queue"))
+
+
+def vehicle_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the five vehicle tables after the chain, with its stored description, type and nulls."""
+    tables = {"plates": PLATES, "details": DETAILS, "vehicles": VEHICLES, "prices": PRICES, "fact": FACT}
+    return data_dictionary(_after_vehicle_chain(spark, data_dir), {name: each.name for name, each in tables.items()})
+
+
+def _after_vehicle_chain(spark: SparkSession, data_dir: str) -> Warehouse:
+    lookups, catalog = read_tables(spark, data_dir, "plate_lookups", "price_catalog")
     warehouse = warehouse_with_queue(spark, data_dir)
     run_vehicle_chain(warehouse, table_source(spark, data_dir), lookups, catalog, day.PLATE_RUN)
-    return plate_progress(warehouse, queue)
+    return warehouse
 
 
 def daily_loads_run(spark: SparkSession, data_dir: str) -> DataFrame:

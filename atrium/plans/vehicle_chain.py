@@ -16,7 +16,12 @@ from atrium.vehicles.tables import DETAILS, FACT, PLATES, PRICES, VEHICLE
 
 
 def run_vehicle_chain(
-    warehouse: Warehouse, sources: plates.Sources, lookups: DataFrame, catalog: DataFrame, run_at: datetime
+    warehouse: Warehouse,
+    sources: plates.Sources,
+    lookups: DataFrame,
+    catalog: DataFrame,
+    run_at: datetime,
+    quotes: DataFrame | None = None,
 ) -> dict[str, RunReport]:
     """Run the jobs in order, each on what the earlier ones stored; returns the reports of those it ran.
 
@@ -26,7 +31,7 @@ def run_vehicle_chain(
         plates.JOB: lambda: plates.consolidate_plates(warehouse, sources, run_at),
         plate_cycle.JOB: lambda: plate_cycle.run_plate_cycle(warehouse, lookups, run_at),
         pricing.CONSOLIDATION_JOB: lambda: pricing.consolidate_vehicles(warehouse, warehouse.read(DETAILS), run_at),
-        pricing.PRICE_JOB: lambda: pricing.run_price_cycle(warehouse, catalog, run_at),
+        pricing.PRICE_JOB: lambda: pricing.run_price_cycle(warehouse, catalog, run_at, quotes=quotes),
         fact.JOB: lambda: fact.refresh_fact(warehouse, warehouse.read(DETAILS), warehouse.read(PRICES), run_at),
     }
     return {name: run() for name, run in jobs.items() if not warehouse.has_completed(name, run_at)}

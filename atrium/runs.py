@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import time
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -10,6 +11,7 @@ from contextvars import copy_context
 from dataclasses import dataclass, field
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,14 +19,21 @@ log = logging.getLogger("atrium")
 
 MAX_PARALLEL_PARTS = 8
 
+# The secrets that an error may quote from a URL or a connection string.
+_SECRET = re.compile(r"(?i)((?:password|pwd|secret|token|key)=)(?:\{[^}]*\}|[^\s;&]+)|(://[^\s/:@]*:)[^\s/@]+(?=@)")
+
 
 @dataclass(frozen=True)
 class RunReport:
-    """How a run went: headline figures, the parts that failed, and on demand rows per folder, mall or source."""
+    """How a run went: headline figures, the parts that failed, and on demand rows per folder, mall or source.
+
+    ``nothing_worked`` marks a run that came to its end although all its parts failed.
+    """
 
     figures: Mapping[str, Any]
     failures: Mapping[str, str] = field(default_factory=dict)
     breakdown: Callable[[], DataFrame] | None = None
+    nothing_worked: bool = False
 
 
 @dataclass(frozen=True)
@@ -64,8 +73,21 @@ def attempt(part: Callable[[], Any]) -> Outcome:
         return Outcome(part(), None, time.monotonic() - started)
     except Exception as error:
         log.debug("part failed", exc_info=True)
-        first_line = str(error).strip().partition("\n")[0]
-        return Outcome(None, f"{type(error).__name__}: {first_line}", time.monotonic() - started)
+        return Outcome(None, describe(error), time.monotonic() - started)
+
+
+def describe(error: Exception) -> str:
+    """An error's cause in one line, without credentials."""
+    if isinstance(error, Py4JJavaError):
+        causes = [error.java_exception]
+        while cause := causes[-1].getCause():
+            causes.append(cause)
+        # Spark's wrappers only say that a job failed; below them is the reason, and at the root its detail.
+        telling = [cause for cause in causes if cause.getClass().getSimpleName() != "SparkException"] or causes
+        texts = dict.fromkeys([telling[0].toString(), causes[-1].toString()])
+    else:
+        texts = [f"{type(error).__name__}: {str(error).strip()}"]
+    return _SECRET.sub(r"\1\2***", "; caused by ".join(text.partition("\n")[0] for text in texts))
 
 
 def successes(outcomes: Mapping[str, Outcome]) -> dict[str, Any]:

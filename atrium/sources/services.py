@@ -35,9 +35,12 @@ ANSWERS = pa.schema(
         "http_status": pa.int32(),
         "attempts": pa.int32(),
         "body_json": pa.string(),
+        "is_final": pa.bool_(),
     }
 )
 _ANSWERS_PER_BATCH = 256
+# The requests that a lane without a limit is expected to make in a minute.
+_USUAL_PACE = 1000
 
 
 class Answer(NamedTuple):
@@ -55,6 +58,12 @@ class Limits:
     lanes: int = 1
     retries: int = 2
     first_backoff_seconds: float = 5.0
+    minutes_per_commit: float = 10.0
+
+    @property
+    def requests_per_commit(self) -> int:
+        """Answers are stored this often, so that a lost task or a stopped run repeats no more."""
+        return max(1, int((self.requests_per_minute or _USUAL_PACE * self.lanes) * self.minutes_per_commit))
 
 
 @dataclass(frozen=True)
@@ -114,13 +123,13 @@ class Lane:
         self._free_at = clock.monotonic()
 
     def ask(self, address: Any, skip: int | None) -> tuple[Answer, int]:
-        """The answer and the attempts it took. Timeouts, throttling and server errors are tried again."""
+        """The answer and the attempts it took. Timeouts, throttling, server errors and broken pages are retried."""
         for attempt in range(1, self._limits.retries + 2):
             if (wait := self._free_at - self._clock.monotonic()) > 0:
                 self._clock.sleep(wait)
             self._free_at = self._clock.monotonic() + self._spacing
             answer = self._transport(address, skip)
-            if answer.status is not None and answer.status != TOO_MANY_REQUESTS and answer.status < SERVER_ERROR:
+            if is_final(answer, paged=skip is not None):
                 break
             self._free_at += self._limits.first_backoff_seconds * 2 ** (attempt - 1)
         return answer, attempt
@@ -149,7 +158,7 @@ def fetch(requests: DataFrame, service: Service) -> DataFrame:
         for request in (request for batch in batches for request in batch.to_pylist()):
             address = request["address"]
             for skip, answer, attempts in lane.pages(address) if paged else [(0, *lane.ask(address, None))]:
-                values = (request["object_id"], skip, answer.status, attempts, answer.body)
+                values = (request["object_id"], skip, answer.status, attempts, answer.body, is_final(answer, paged))
                 rows.append(dict(zip(ANSWERS.names, values, strict=True)))
                 if len(rows) == _ANSWERS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(rows, ANSWERS)
@@ -161,9 +170,19 @@ def fetch(requests: DataFrame, service: Service) -> DataFrame:
     return lanes.mapInArrow(work_off, from_arrow_schema(ANSWERS))
 
 
-def _items_before_next_page(answer: Answer) -> int:
+def is_final(answer: Answer, paged: bool) -> bool:
+    """Whether asking again would be of no use. A page that was cut off leaves the rest of its pull unknown."""
+    if answer.status is None or answer.status == TOO_MANY_REQUESTS or answer.status >= SERVER_ERROR:
+        return False
+    return not paged or _items_before_next_page(answer) is not None
+
+
+def _items_before_next_page(answer: Answer) -> int | None:
+    """0 if no page follows, and ``None`` if the answer claims success but is no page."""
+    if answer.status != 200:
+        return 0
     try:
         page = json.loads(answer.body)
-        return len(page["items"]) if answer.status == 200 and page["has_more"] is True else 0
-    except (ValueError, TypeError, KeyError):
-        return 0
+        return len(page["items"]) if page.get("has_more") is True else 0
+    except (ValueError, TypeError, KeyError, AttributeError):
+        return None

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from atrium.runs import RunReport, reported, run_together
@@ -65,18 +65,31 @@ def run_summary(validated: DataFrame) -> DataFrame:
 def apply_responses(transaction: Transaction, responses: DataFrame) -> RunReport:
     """Bring all weather tables up to date. A run without a valid document changes neither and is a failure."""
     with cached(documents.validated(responses)) as validated:
-        failed = run_summary(validated).where(F.col("status") == "failed").select(F.col("run_at").cast("string"))
-        merged, quarantined, failed_runs = run_together(
+        merged, quarantined, runs = run_together(
             responses.sparkSession,
             lambda: transaction.upsert(READINGS, documents.readings(validated), newer_by=["response_id"]),
             lambda: quarantine(transaction, validated),
-            failed.collect,
+            lambda: _failed_runs(validated),
         )
     figures = {**merged, "quarantined": quarantined}
     if weeks := transaction.changed_partitions(READINGS):
         transaction.replace(HISTORY, documents.first_days(transaction.read(READINGS, weeks)), weeks)
         figures["forecast_rows"] = _replace_forecast(transaction)
-    return RunReport(figures, {f"run {run.run_at}": "no valid document" for run in failed_runs})
+    if not runs.n_failed:
+        return RunReport(figures)
+    which = f"run {runs.first}" if runs.n_failed == 1 else f"{runs.n_failed} runs from {runs.first} to {runs.last}"
+    return RunReport(
+        figures,
+        {which: "no valid document"},
+        lambda: run_summary(documents.validated(responses)),
+        nothing_worked=runs.n_failed == runs.n_runs,
+    )
+
+
+def _failed_runs(validated: DataFrame) -> Row:
+    failed_at = F.when(F.col("status") == "failed", F.col("run_at").cast("string"))
+    totals = run_summary(validated).agg(F.count("*"), F.count(failed_at), F.min(failed_at), F.max(failed_at))
+    return totals.toDF("n_runs", "n_failed", "first", "last").first()
 
 
 def _replace_forecast(transaction: Transaction) -> int:

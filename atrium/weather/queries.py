@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from atrium.scratch import materialize
 from atrium.sinks.warehouse import Warehouse
-from atrium.sources.tables import read_table
+from atrium.sources.tables import earlier_and_last_run, read_table
 from atrium.weather import documents, load
 from atrium.weather.accuracy import forecast_errors
 
@@ -23,9 +23,10 @@ def weather_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weather history and the current forecast after loading all runs."""
+    """The weather history and the current forecast after loading the earlier runs and then the last."""
     warehouse = Warehouse.temporary(spark)
-    load.load_weather(warehouse, read_table(spark, data_dir, "api_responses"))
+    for runs in earlier_and_last_run(read_table(spark, data_dir, "api_responses").where("endpoint = 'weather'")):
+        load.load_weather(warehouse, runs)
     return load.history_and_forecast(warehouse)
 
 

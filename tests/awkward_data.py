@@ -31,6 +31,7 @@ class AwkwardData:
         names = (
             "gate_reads", "plate_queue", "plate_lookups", "price_catalog", "api_responses", "flow_pages",
             "landed_files", "malls", "store_units", "store_contracts", "store_occupancy", "store_ledger",
+            "vehicle_queue",
         )
         tables = {name: list(getattr(self, name)()) for name in names}
         for rows in tables.values():
@@ -115,6 +116,19 @@ class AwkwardData:
                 ),
             }
 
+    def vehicle_queue(self):
+        for queue_id in range(250):
+            yield {
+                "queue_id": queue_id,
+                "ds_marca": self.any("ALFA", " alfa", "BÊTA", "AB", "BETA"),
+                "ds_modelo": self.any("SOL", "sol ", "SOL  1.0", "LUA|X", "LUA", "ÉL", ""),
+                "nr_ano_fabricacao": self.any(2018, 2019),
+                "nr_ano_modelo": self.any(2018, 2019, 2020),
+                "ds_status": self.any("N", "P", "E", "S", "S", "S", "I", "I", "n", "p"),
+                "ds_motivo_erro": self.any(None, "OLD_REASON"),
+                "dt_insercao": self.any(datetime(2025, 10, 1), datetime(2025, 11, 17, 1)),
+            }
+
     def price_catalog(self):
         def entry():
             year = self.any(2018, 2019, 2020, 32000)

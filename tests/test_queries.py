@@ -10,10 +10,11 @@ import pytest
 
 from atrium.cli import ready_made_queries
 from atrium.operators import joins
-from atrium.sources import csv_text
+from atrium.sinks import warehouse
+from atrium.sources import ranges
 from atrium.sql_checks import check_sql
 from tests import file_model
-from tests.support import assert_matches_sql, assert_same_rows, records_of, run_sql, session_settings
+from tests.support import assert_matches_sql, assert_same_rows, dicts, records_of, run_sql, session_settings, tuples
 
 QUERIES = ready_made_queries()
 TESTED_BY_BOUNDS = {
@@ -24,12 +25,13 @@ TESTED_BY_BOUNDS = {
     "tenant_exit_risk",
     "vehicle_value_estimate",
 }
-EXACT = [name for name in QUERIES if name not in TESTED_BY_BOUNDS and name != "daily_loads_run"]
+TESTED_BELOW = {"daily_loads_run", "marketing_sync_throughput", "vehicle_data_dictionary"}
+EXACT = [name for name in QUERIES if name not in TESTED_BY_BOUNDS | TESTED_BELOW]
 
 
 @pytest.fixture(scope="module", params=["delivered", "awkward"])
 def data_dir(request, spark, medium_dir, awkward_dir) -> Iterator[str]:
-    """The delivered tables; then awkward ones, treated as if large: joins are salted and files cut up."""
+    """The delivered tables; then awkward ones, treated as if large: joins salted, files cut up, tables bucketed."""
     if request.param == "delivered":
         yield medium_dir
         return
@@ -37,7 +39,8 @@ def data_dir(request, spark, medium_dir, awkward_dir) -> Iterator[str]:
     with (
         session_settings(spark, settings),
         mock.patch.object(joins, "ROWS_PER_PART", 2),
-        mock.patch.object(csv_text, "RECORDS_PER_BLOCK", 3),
+        mock.patch.object(ranges, "RANGE_BYTES", 64),
+        mock.patch.object(warehouse, "ROWS_PER_BUCKET", 12),
     ):
         yield awkward_dir
 
@@ -77,3 +80,24 @@ def test_daily_loads_report_the_size_of_each_result(spark, data_dir):
     for job, status, result_rows, error_text, seconds in summary:
         assert (status, error_text, result_rows) == ("success", None, expected_row_count(job, data_dir))
         assert seconds >= 0
+
+
+def test_each_sync_reports_its_totals_and_speed(spark, data_dir):
+    runs = tuples(QUERIES["marketing_sync_throughput"](spark, data_dir))
+    assert [run[:3] for run in runs] == list(file_model.sync_totals(records_of(data_dir, "landed_files")))
+    for _, n_rows, _, seconds, rate, rate_text, duration_text in runs:
+        assert seconds > 0 and rate == n_rows / seconds
+        assert rate_text == f"{round(rate):,}".replace(",", ".") and duration_text.endswith(f"{int(seconds) % 60} sec")
+
+
+def test_the_data_dictionary_describes_every_stored_column(spark, data_dir):
+    columns = dicts(QUERIES["vehicle_data_dictionary"](spark, data_dir))
+    described = {(column["table_name"], column["column_name"]): column for column in columns}
+    chain = run_sql(data_dir, check_sql("vehicle_chain_run"))
+    plate, price = described["plates", "ds_placa"], described["fact", "vl_numerico"]
+    assert (plate["in_key"], plate["n_rows"], plate["n_nulls"]) == (True, chain.num_rows, 0)
+    assert (price["in_key"], price["data_type"]) == (False, "decimal(15,2)")
+    assert price["n_rows"] - price["n_nulls"] == chain.num_rows - chain["vl_numerico"].null_count
+    assert all(column["table_description"] and column["column_description"] for column in columns)
+    assert len({(column["table_name"], column["column_description"]) for column in columns}) == len(columns)
+    assert len({(column["table_name"], column["table_description"]) for column in columns}) == 5

@@ -1,14 +1,17 @@
 """The entry points: the run summary and the command line."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from atrium.cli import main, ready_made_queries
 from atrium.plans.loads import RUN_SUMMARY, Setup, run_loads
 from atrium.plans.streams import STREAMS, open_stream
+from atrium.runs import describe
 from atrium.streaming.gates import NEW_PLATES
 from atrium.vehicles.tables import FACT
-from tests.support import assert_matches_sql, at, dicts, fail_writes_to, tuples
+from tests.support import assert_matches_sql, at, dicts, fail_writes_to, tuples, write_data_dir
 
 NOW = at("2025-11-17 01:00")
 
@@ -58,6 +61,36 @@ def test_a_failed_job_fails_the_command(spark, warehouse, small_dir):
     assert main(["run", "store_report", *places, "--malls", "??"]) == 1
 
 
+def test_a_chain_without_a_working_source_fails_with_its_cause_and_can_be_resumed(warehouse, small_dir, tmp_path):
+    # The address and the password are made up for the test.
+    database = {"url": "jdbc:nothing://db.example/plates?password=hunter2", "query": "SELECT 1"}
+    (tmp_path / "databases.json").write_text(json.dumps({"north": database}))
+    command = ["run", "vehicle_chain", "--at", str(NOW), "--data", small_dir, "--warehouse", warehouse.folder.path]
+    assert main([*command, "--databases", str(tmp_path / "databases.json")]) == 1
+    ((status, error),) = tuples(warehouse.read(RUN_SUMMARY), "status", "error_text")
+    assert status == "failed" and "No suitable driver" in error and "hunter2" not in error
+    assert main(command) == 0 and not warehouse.read(FACT).isEmpty()
+
+
+def test_errors_are_described_without_credentials():
+    # The credentials are made up for the test.
+    error = OSError("cannot reach db://ana:s3cret@host/x?Password=abc&user=ana;pwd={a;b}\nmore")
+    assert describe(error) == "OSError: cannot reach db://ana:***@host/x?Password=***&user=ana;pwd=***"
+
+
+def test_a_weather_load_without_a_valid_document_fails(warehouse, tmp_path):
+    refusal = {"response_id": 1, "endpoint": "weather", "run_at": NOW, "id_cidade": 1, "body_json": "{}"}
+    data_dir = write_data_dir(tmp_path / "raw", api_responses=[refusal])
+    assert main(["run", "weather_load", "--data", data_dir, "--warehouse", warehouse.folder.path]) == 1
+    assert tuples(warehouse.read(RUN_SUMMARY), "status", "error_text") == [("failed", f"run {NOW}: no valid document")]
+
+
+def test_a_failed_part_fails_the_command_but_not_its_job(warehouse, small_dir):
+    with fail_writes_to("list_unsubscribes"):
+        assert main(["run", "marketing_list_sync", "--data", small_dir, "--warehouse", warehouse.folder.path]) == 1
+    assert tuples(warehouse.read(RUN_SUMMARY), "status") == [("success",)]
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_every_stream_can_be_opened(warehouse, small_dir, name):
     assert open_stream(name, warehouse, small_dir).stream.isStreaming

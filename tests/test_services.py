@@ -5,15 +5,21 @@ import json
 import sys
 import urllib.error
 import urllib.request
+from dataclasses import replace
 
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from atrium.cli import main
 from atrium.footfall import cameras, people_flow
 from atrium.plans.fetching import FetchRun, as_flow_pages, as_lookups, as_responses
+from atrium.plans.loads import Setup, run_loads
 from atrium.sources.services import Answer, Lane, Limits, Service, http_service
-from atrium.vehicles.lookups import with_outcome
+from atrium.sources.tables import read_tables
+from atrium.vehicles.lookups import latest_details, with_outcome
+from atrium.vehicles.pricing import consolidate_vehicles
+from atrium.vehicles.tables import PRICES
 from tests.support import at, raw_frame, tuples, weather_response
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -148,3 +154,43 @@ def test_a_resumed_run_asks_only_for_what_is_still_open(spark, warehouse):
         ("ABC1235", "I", "NOT_FOUND_IN_DATABASE"),
         ("ABC1237", "I", "404_NOT_FOUND"),
     ]
+
+
+def test_refusals_and_cut_off_pages_are_failures_and_are_asked_for_again(spark, warehouse, small_dir):
+    def pages(_, skip):
+        return Answer(200, '{"items": [{"id') if skip else ok(items=[{"id": "u"}], has_more=True)
+
+    tables = read_tables(spark, small_dir, "malls", "plate_queue", "price_catalog")
+    broken = {"weather": service(lambda *_: Answer(503)), "units": service(pages, paged=True)}
+    failures = FetchRun(warehouse, broken, NOW).everything(*tables).failures
+    assert "status 503" in failures["weather requests"] and "broken page" in failures["units requests"]
+
+    def whole_pages(_, skip):
+        return ok(items=[{"id": "u"}], has_more=not skip)
+
+    mended = {"weather": service(lambda *_: ok()), "units": service(whole_pages, paged=True)}
+    assert not FetchRun(warehouse, mended, NOW).everything(*tables).failures
+
+
+def test_answers_are_stored_in_portions(spark, warehouse, monkeypatch):
+    store = FetchRun.store
+
+    def store_and_stop(*arguments):
+        raise OSError(f"power cut after {store(*arguments)} answers")
+
+    slow = replace(service(lambda *_: ok()), limits=Limits(60_000, minutes_per_commit=10 / 60_000))
+    run, requests = FetchRun(warehouse, {"video": slow}, NOW), spark.range(30).selectExpr("string(id) AS object_id")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(FetchRun, "store", store_and_stop)
+        run.land("video", requests)
+    n_stored = run.landed("video").count()
+    assert 0 < n_stored < 30 and run.land("video", requests) == {"video": 30 - n_stored}
+
+
+def test_fetched_prices_reach_the_price_table(spark, warehouse, awkward_dir):
+    lookups, catalog = read_tables(spark, awkward_dir, "plate_lookups", "price_catalog")
+    consolidate_vehicles(warehouse, latest_details(lookups), NOW)
+    FetchRun(warehouse, {"prices": service(lambda *_: ok(valor="R$ 1,00"))}, at("2025-10-01")).prices(catalog)
+    FetchRun(warehouse, {"prices": service(lambda *_: ok(valor="R$ 2,00"))}, NOW).prices(catalog)
+    run_loads(Setup(warehouse, awkward_dir, fetched=True), {"vehicle_price_cycle": [NOW]})
+    assert set(tuples(warehouse.read(PRICES), "vl_numerico")) == {(2,)}
