@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from atrium.functions.times import duration, time_slice
 from atrium.operators.frames import fits_broadcast, shuffle_partitions
 from atrium.operators.ordered import with_next
+from atrium.scratch import rereadable
 
 ANCHOR_LENGTH = 2
 # A key is split into parts of at least this many rows.
@@ -25,11 +26,12 @@ def lookup(
     """Join many rows to a dimension with one row per key, even if one key holds most of the rows.
 
     A dimension of known small size is broadcast. Otherwise the busiest keys' rows are split into parts
-    by a hash of ``spread_by``, and their dimension rows are copied to each part. ``how`` is ``left``
-    or ``inner``.
+    by a hash of ``spread_by``, and their dimension rows are copied to each part. Finding those keys takes
+    a pass of its own, so rows that are costly to compute are written down first. ``how`` is ``left`` or ``inner``.
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(key), how)
+    rows = rereadable(rows)
     busiest, parts = F.broadcast(_busiest_keys(rows, key)), F.coalesce("_parts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -21,6 +21,7 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 
 # Rows may be blocks of a megabyte or more, and a reader holds a row group of them at once.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 4}
+_SCAN_STEPS = {"Relation", "LocalRelation", "Range", "Filter", "Project", "Generate", "Union"}
 
 _own_folders: dict[str, str] = {}
 _innermost_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -75,6 +76,15 @@ def materialize(rows: DataFrame, label: str = "rows", partition_by: str | None =
     return written(rows, scratch_path(rows.sparkSession, label), partition_by)
 
 
+def rereadable(rows: DataFrame, label: str = "rows") -> DataFrame:
+    """The rows in a form that is cheap to read several times, and comes in the same order each time.
+
+    A scan, also with filters and computed columns, is that already. Anything else is written down.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan().treeString()
+    return rows if set(re.findall(r"(?m)^[ :+-]*(\w+)", plan)) <= _SCAN_STEPS else materialize(rows, label)
+
+
 def written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to a path that doesn't exist yet, and read them from there."""
     rows.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)

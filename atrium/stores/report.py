@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +11,6 @@ from atrium.functions.numbers import TOTAL, per_square_metre
 from atrium.functions.periods import ReportingSpan, period_label
 from atrium.operators.frames import union_all
 from atrium.operators.joins import lookup
-from atrium.runs import run_together
-from atrium.scratch import materialize
 from atrium.stores.estate import (
     CONCOURSE_SUBTYPE,
     CONTRACT,
@@ -48,8 +45,6 @@ def occupied(estate: Estate, span: ReportingSpan) -> DataFrame:
     leases = current.where(F.col("id_tipo") == MAIN_UNIT).select(*STORE, "ds_subtipo_luc").distinct()
     units = leases.join(estate.active_units().select(*UNIT, "luc", "vitrine"), UNIT)
     contracts = contract_areas(current).select(*CONTRACT, "abl").join(estate.contracts, CONTRACT)
-    # Written down, both have a known size, and the one lookup doesn't compute either again to find its hot keys.
-    units, contracts = run_together(current.sparkSession, partial(materialize, units), partial(materialize, contracts))
     stores = lookup(units, contracts, CONTRACT, ["id_luc"], "inner").join(
         store_totals(estate.ledger, span).where("is_billed"), STORE
     )

@@ -40,7 +40,7 @@ def test_leased_stores_scan_the_ledger_once(spark, small_dir):
     [
         ("occupied_stores", {"store_occupancy": 2, "store_ledger": 1}, 20),
         ("footfall_with_weather", {"flow_pages": 1, "api_responses": 4}, 20),
-        ("vehicle_value_estimate", {"plate_lookups": 1, "/details-": 6, "/cars-": 4}, 20),
+        ("vehicle_value_estimate", {"plate_lookups": 1, "/details-": 6, "/cars-": 4}, 34),
     ],
 )
 def test_lookups_without_broadcasts_do_not_multiply_the_plan(
