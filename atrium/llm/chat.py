@@ -21,6 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atrium.llm.tasks import Batches, map_batches
+from atrium.operators.joins import lookup
+from atrium.operators.ordered import with_position
+from atrium.scratch import materialize, rereadable
 
 TURNS_PER_SLICE = 1024
 ESCAPE = "\\"
@@ -112,13 +115,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT) ->
     A null role or text is empty. Rows are ordered by ``turn``, nulls last, then by role and text; repeated
     rows are separate turns. Rows without a ``conv_id`` form one conversation. Other columns are not read.
     """
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    rows = turns.select(
-        F.struct(F.col("conv_id"), F.floor(turn / TURNS_PER_SLICE).alias("number")).alias("slice"),
-        turn.alias("turn"),
-        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
-    )
-    along_slices = Window.partitionBy("slice.conv_id").orderBy("slice.number")
+    rows = _in_slices(turns)
+    along_slices = Window.partitionBy("slice.conv_id").orderBy("slice.number", "slice.section")
     seams = (
         rows.groupBy("slice")
         .agg(F.max(F.struct("turn", "role"))["role"].alias("last_role"))
@@ -137,7 +135,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT) ->
         }
     )
     segments = stepped.select("slice", "place", F.posexplode(_segments(template)).alias("part", "segment"))
-    position = F.struct("slice.number", "place", "part").alias("position")
+    position = F.struct("slice.number", "slice.section", "place", "part").alias("position")
     return segments.where(F.col("segment").isNotNull()).select("slice.conv_id", position, "segment.*")
 
 
@@ -173,6 +171,31 @@ def read_back(segments: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
     return map_batches(columns, partial(_digest_all, template), ", ".join(map(" ".join, _DIGESTS.items())))
 
 
+def _in_slices(turns: DataFrame) -> DataFrame:
+    """Each row with its ``slice``: a run of its conversation's rows, of bounded length whatever the turn numbers."""
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    number, section = F.floor(turn / TURNS_PER_SLICE).alias("number"), F.lit(0).cast("long").alias("section")
+    said = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    rows = rereadable(turns.select(F.struct("conv_id", number, section).alias("slice"), turn.alias("turn"), *said))
+    crowded = materialize(rows.groupBy("slice").count().where(F.col("count") > 2 * TURNS_PER_SLICE), "crowded")
+    if crowded.isEmpty():
+        return rows
+
+    # Where turn numbers repeat without end, the different rows are ranked, and their copies dealt into sections.
+    marked = lookup(rows, crowded, ["slice"], spread_by=["turn", "text"])
+    copies = marked.where(F.isnotnull("count")).groupBy(*rows.columns).count()
+    ranked = with_position(copies, ["slice"], ["turn", "role", "text"], F.col("count"))
+    first, last, start = F.col("n_before"), F.col("n_before") + F.col("count") - 1, F.col("section") * TURNS_PER_SLICE
+    sections = F.sequence(F.floor(first / TURNS_PER_SLICE), F.floor(last / TURNS_PER_SLICE))
+    dealt = (
+        ranked.withColumn("section", F.explode(sections))
+        .repartition("slice", "section")
+        .withColumn("copy", F.explode(F.sequence(F.greatest(first, start), F.least(last, start + TURNS_PER_SLICE - 1))))
+        .withColumn("slice", F.col("slice").withField("section", F.col("section")))
+    )
+    return marked.where(F.isnull("count")).select(rows.columns).union(materialize(dealt.select(rows.columns)))
+
+
 def _segments(template: ChatTemplate) -> Column:
     """What the machine emits for a turn in its state, which is null at the start. Unused places are null."""
     role, state, roles = F.col("role"), F.col("state"), template.roles

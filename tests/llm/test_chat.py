@@ -112,6 +112,18 @@ def test_one_long_conversation_is_formatted_by_many_tasks_without_python(spark):
     assert "Python" not in plan_of(segments) and "Arrow" not in plan_of(segments)
 
 
+def test_a_turn_that_is_repeated_without_end_is_split_too(spark):
+    rows = [(1, 0, "user", "again")] * 700 + [(1, 0, "assistant", f"answer {n % 90}") for n in range(300)]
+    rows += [(1, 50, "assistant", "late"), (2, 0, "user", "other")]
+    with (
+        mock.patch.object(chat, "TURNS_PER_SLICE", 16),
+        session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
+    ):
+        segments = format_conversations(turns(spark, rows))
+        assert largest_share(segments) < 0.3
+    assert_same_rows(read_back(segments).drop("formatted_chars", "first_fault"), expected_digests(rows))
+
+
 def test_the_delivered_conversations_and_none_at_all(spark, medium_dir):
     for rows in ([tuple(row.values()) for row in records_of(medium_dir, "conversations")], []):
         audited = read_back(format_conversations(turns(spark, rows)))
