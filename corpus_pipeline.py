@@ -29,9 +29,10 @@ REPEAT_BYTES = 200
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows with a ``lang``, and drop the texts that are in none with even odds.
 
-    Null texts and those without a letter go. If no row has a ``lang``, all do.
+    Null texts and those without a letter go. If no row has a ``lang``, nothing can be judged and all stay.
     """
-    return LanguageModel.fit(docs).keep_identified(docs, min_score=0.5)
+    model = LanguageModel.fit(docs)
+    return model.keep_identified(docs, min_score=0.5) if model.languages else docs
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
