@@ -7,6 +7,8 @@
 4. A star misses the links between members that its centre is unlike. So a bucket whose other members
    still lie in several components is searched again, in tiles of bounded size, with further stars
    around the members outside its largest component. Only links that join components leave a tile.
+   Before a large bucket is tiled, such as one of pages that share a template, its members are ruled out
+   that have too many shingles of their own to be like any other.
 
 In the end, any two similar sets that share a bucket are in one component; nothing is capped.
 """
@@ -29,7 +31,7 @@ from atrium.llm.minhash import ShingleSets
 from atrium.llm.tasks import BLOCK_BYTES, ROW_KEY, Batches, block_bounds, blocks, keyed_rows, map_batches, row_key
 from atrium.operators.components import connected_components
 from atrium.operators.joins import lookup
-from atrium.scratch import materialize, materialize_steps
+from atrium.scratch import materialize, materialize_steps, rereadable
 
 # A tile holds two chunks of a bucket, each of about this many shingles.
 SHINGLES_PER_CHUNK = 100_000
@@ -48,7 +50,7 @@ class Similarity:
     bands: int = 32
     bins_per_band: int = 6
 
-    def holds(self, shared: np.ndarray, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
+    def holds[Sizes: (np.ndarray, Column)](self, shared: Sizes, size: Sizes, other_size: Sizes) -> Sizes:
         least = Fraction(self.min_jaccard).limit_denominator(10_000)
         return shared * least.denominator >= (size + other_size - shared) * least.numerator
 
@@ -82,6 +84,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), *row_key(), F.col("text").cast("binary").alias("text"))
+    texts = rereadable(texts, "texts")
     schema = "doc_id long, id_key long, text_key long, n_shingles long, digest binary, buckets array<long>"
     signed = materialize(map_batches(texts, partial(_sign, similarity), schema), "signed")
 
@@ -109,8 +112,8 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     centres = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("n"))
     centres = materialize(centres.where(F.col("n") > 1).drop("n"), "centres")
-    # The join goes straight into a write, so Spark is free to split the partition of a hot bucket.
-    spokes = materialize(members.join(centres, "bucket").where(F.col("node") != F.col("centre")), "spokes")
+    centred = lookup(members, centres, ["bucket"], ["node"], "inner")
+    spokes = materialize(centred.where(F.col("node") != F.col("centre")), "spokes")
     pairs = materialize(spokes.select("node", "centre").distinct(), "pairs")
 
     paired = pairs.select(F.explode(F.array("node", "centre")).alias("node")).distinct()
@@ -121,29 +124,54 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     both = lookup(pairs, centre_texts, ["centre"], ["node"], "inner").join(fetched, "node")
     stars = materialize(connected_components(map_batches(both, partial(_confirm, similarity), "a long, b long")))
 
-    tiles = _tiles(materialize(spokes.join(stars, "node", "left").select("bucket", "node", "n_shingles", _label())))
+    labelled = materialize(spokes.join(stars, "node", "left").select("bucket", "node", "n_shingles", _label()))
+    mixed = _mixed_buckets(labelled)
+    if not (crowded := mixed.where(F.col("n_other") > 1)).isEmpty():
+        labelled = _without_hopeless(labelled, crowded, fetched, similarity)
+        mixed = _mixed_buckets(labelled)
+    tiles = _tiles(labelled, mixed)
     filled = tiles.join(fetched, "node").groupBy("tile").agg(F.collect_list(F.struct("label", "text")).alias("members"))
     missed = map_batches(filled.select("members"), partial(_search_tiles, similarity), "a long, b long")
     return connected_components(stars.union(missed))
 
 
-def _tiles(spokes: DataFrame) -> DataFrame:
-    """Rows (tile, node, label) such that any two spokes of a bucket with different labels share a tile."""
-    by_label = spokes.groupBy("bucket", "label").agg(F.sum("n_shingles").alias("size"))
+def _mixed_buckets(spokes: DataFrame) -> DataFrame:
+    """The buckets with several labels: the largest, how many chunks it and the others fill, and the smallest set."""
+    by_label = spokes.groupBy("bucket", "label").agg(
+        F.sum("n_shingles").alias("size"), F.min("n_shingles").alias("smallest")
+    )
     mixed = (
         by_label.groupBy("bucket")
         .agg(
             F.max(F.struct("size", "label"))["label"].alias("main_label"),
             F.ceil(F.max("size") / SHINGLES_PER_CHUNK).alias("n_main"),
             F.ceil((F.sum("size") - F.max("size")) / SHINGLES_PER_CHUNK).alias("n_other"),
+            F.min("smallest").alias("smallest"),
         )
         .where(F.col("n_other") > 0)
     )
+    return materialize(mixed, "mixed")
+
+
+def _without_hopeless(spokes: DataFrame, crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the spokes that would be unlike their bucket's smallest even if it had all they share with anyone."""
+    sized = materialize(lookup(spokes, crowded.select("bucket", "smallest"), ["bucket"], ["node"]), "spokes")
+    suspects = texts.join(sized.where(F.isnotnull("smallest")).select("node").distinct(), "node")
+    shingles = map_batches(suspects, partial(_own_shingles, similarity), "shingle long, node long, n long")
+    holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.sum("n").alias("n"))
+    own = holders.where(F.col("n") == 1).groupBy("node").agg(F.count("*").alias("n_own"))
+    at_best = F.col("n_shingles") - F.zeroifnull("n_own")
+    has_hope = F.isnull("smallest") | similarity.holds(at_best, F.col("n_shingles"), F.col("smallest"))
+    return materialize(sized.join(own, "node", "left").where(has_hope).select(spokes.columns), "spokes")
+
+
+def _tiles(spokes: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Rows (tile, node, label) such that any two spokes of a bucket with different labels share a tile."""
     # The chunks of the largest component come last, and never meet one another.
     is_main, n_main, n_other = F.col("label") == F.col("main_label"), F.col("n_main"), F.col("n_other")
     chunk = F.when(is_main, n_other + F.pmod(F.xxhash64("node"), n_main)).otherwise(F.pmod(F.xxhash64("node"), n_other))
     partners = F.sequence(F.lit(0), F.when(is_main, n_other).otherwise(n_other + n_main) - 1)
-    placed = spokes.join(materialize(mixed, "mixed"), "bucket").withColumn("chunk", chunk)
+    placed = lookup(spokes, mixed, ["bucket"], ["node"], "inner").withColumn("chunk", chunk)
     placed = placed.withColumn("partner", F.explode(partners)).where(F.col("partner") != F.col("chunk"))
     tiles = placed.groupBy("bucket", F.least("chunk", "partner"), F.greatest("chunk", "partner"))
     listed = tiles.agg(F.sort_array(F.collect_list(F.struct("node", "label"))).alias("members")).select("members")
@@ -171,6 +199,15 @@ def _each_set(texts: pa.Array, similarity: Similarity) -> Iterator[np.ndarray]:
         yield from ShingleSets.of(texts[rows], similarity.shingle_words).each()
 
 
+def _own_shingles(similarity: Similarity, batches: Batches) -> Batches:
+    """Each block's different shingles, with how many of its nodes have them and one of these."""
+    for block in blocks(batches):
+        sets = ShingleSets.of(block["text"], similarity.shingle_words)
+        shingles, firsts, counts = np.unique(sets.hashes, return_index=True, return_counts=True)
+        nodes = block["node"].take(owners(sets.sizes)[firsts])
+        yield pa.record_batch({"shingle": shingles.view(np.int64), "node": nodes, "n": counts})
+
+
 def _confirm(similarity: Similarity, batches: Batches) -> Batches:
     for batch in batches:
         pairs = zip(_each_set(batch["text"], similarity), _each_set(batch["centre_text"], similarity), strict=True)

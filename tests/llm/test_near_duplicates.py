@@ -21,7 +21,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, dicts
+from tests.support import assert_same_rows, dicts, tuples
 
 
 def brute_force_groups(rows, width, may_link=lambda i, j: True):
@@ -76,6 +76,23 @@ def test_no_link_within_a_bucket_is_lost_when_its_centre_is_unlike_the_rest(spar
     assert_same_rows(groups, brute_force_groups(rows, 2, lambda i, j: buckets[i] == buckets[j]))
 
 
+def test_pages_that_share_a_template_are_not_compared_with_one_another(spark):
+    rng = random.Random(16)
+    template = prose(rng, 100)
+    texts = [f"{template} {prose(rng, 20)}" for _ in range(2000)]
+    texts.append(f"{texts[1234]} more")
+    tiles, n_tiled = near_duplicates._tiles, []
+
+    def count_and_tile(*arguments):
+        n_tiled.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    with mock.patch.multiple(near_duplicates, SHINGLES_PER_CHUNK=3000, _tiles=count_and_tile):
+        groups = near_duplicate_groups(documents(spark, enumerate(texts)))
+    assert tuples(groups.where("NOT kept"), "doc_id", "component_id") == [(2000, 1234)]
+    assert n_tiled[0] < 2 * len(texts)
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(11)
     page = prose(rng, 300)
