@@ -463,10 +463,8 @@ def _weigh_contexts(summary: Summary, parcels: pa.Table, partition: pa.Table) ->
 
 
 def _requests(row: pa.RecordBatch, parts: np.ndarray, names: list[str], key: list[np.ndarray]) -> pa.RecordBatch:
-    parcels, sizes = deal(parts, dict(zip(names, key, strict=True))), np.bincount(parts.astype(np.int64))
-    return parcels.append_column("block", pa.repeat(row["block"][0], len(parcels))).append_column(
-        "size", pa.array(sizes[sizes > 0])
-    )
+    parcels, sizes = deal(parts, dict(zip(names, key, strict=True))), np.unique(parts, return_counts=True)[1]
+    return parcels.append_column("block", pa.repeat(row["block"][0], len(sizes))).append_column("size", pa.array(sizes))
 
 
 def _ask_for_counts(summary: Summary, order: int, batches: Batches) -> Batches:

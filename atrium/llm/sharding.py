@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from atrium.operators.frames import quoted
 from atrium.operators.ordered import with_position
-from atrium.scratch import materialize, written
+from atrium.scratch import materialize, rereadable, written
 
 # About a megabyte of documents. A row's share of the Fisher-Yates work grows with this number.
 BUCKET_ROWS = 256
@@ -34,7 +34,7 @@ def shuffle_into_shards(
     if n_shards < 1 or bucket_rows < 1:
         raise ValueError("n_shards and bucket_rows must be positive")
     kept = map(quoted, rows.drop("shard", "slot").columns)
-    records = rows.select(F.struct(*map(quoted, key)).alias("identity"), F.struct(*kept).alias("row"))
+    records = rereadable(rows.select(F.struct(*map(quoted, key)).alias("identity"), F.struct(*kept).alias("row")))
     n_rows, n_keys = records.agg(F.count("*"), F.count_distinct("identity")).first()
     if n_keys < n_rows:
         numbered = F.struct("identity", F.monotonically_increasing_id().alias("serial"))

@@ -37,7 +37,7 @@ from atrium.llm.tasks import ROW_KEY, Batches, blocks, keyed_rows, map_batches,
 from atrium.llm.words import binary_array, flatten
 from atrium.operators.frames import shuffle_partitions
 from atrium.operators.ordered import with_position
-from atrium.scratch import materialize, materialize_steps
+from atrium.scratch import materialize, materialize_steps, rereadable
 
 BUCKET_BYTES = 24 << 20
 # Bounds the broadcast splitters at 40 MB. A larger corpus gets larger buckets.
@@ -87,6 +87,8 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    # The documents are read several times, and a task that is run again must send the same parcels.
+    docs = rereadable(docs, "documents")
     texts = docs.select(*row_key(), F.col("text").cast("binary").alias("text"))
     spans = materialize_steps(docs.sparkSession, partial(_spans, texts, _Shape(min_bytes), bucket_bytes), "spans")
     # Nothing above this join needs its partitioning, so Spark splits the partition of an oft-repeated row.
@@ -249,7 +251,8 @@ def _merged(stretches: np.ndarray) -> np.ndarray:
 
 
 def _position_hashes(stretches: np.ndarray) -> np.ndarray:
-    return hash_rows(stretches["id_key"], stretches["text_key"], stretches["start"])
+    """A hash of where each stretch is in its document and in its load, so that even repeated rows differ."""
+    return hash_rows(stretches["id_key"], stretches["text_key"], stretches["start"], np.arange(len(stretches)))
 
 
 def _sort_keys(suffixes: np.ndarray, contents: list[bytes], shape: _Shape) -> np.ndarray:
@@ -263,8 +266,7 @@ def _sort_keys(suffixes: np.ndarray, contents: list[bytes], shape: _Shape) -> np
 
 def _sample(shape: _Shape, one_in: int, batches: Batches) -> Batches:
     for suffixes, contents, _ in _distinct_suffixes(batches, shape):
-        chosen = np.flatnonzero(_position_hashes(suffixes) % one_in == 0)
-        keys = _sort_keys(suffixes[chosen], [contents[i] for i in chosen], shape)
+        keys = _sort_keys(suffixes, contents, shape)[_position_hashes(suffixes) % one_in == 0]
         yield pa.record_batch({"key": binary_array(keys.tobytes(), np.arange(len(keys) + 1) * keys.itemsize)})
 
 
