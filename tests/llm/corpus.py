@@ -67,3 +67,8 @@ def kept_clashing_columns(rows: list[dict]) -> bool:
 
 def ascii_words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
+
+
+def word_shingles(text: str | None, width: int) -> list[tuple[bytes, ...]]:
+    words = ascii_words(text)
+    return [tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, any(words)))]

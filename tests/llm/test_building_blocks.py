@@ -12,7 +12,7 @@ from atrium.llm.parcels import deal, pack, unpack
 from atrium.llm.string_sort import multikey_quicksort
 from atrium.llm.tasks import block_bounds
 from atrium.llm.words import LETTERS_AND_DIGITS, NON_SPACES, Words
-from tests.llm.corpus import ascii_words
+from tests.llm.corpus import word_shingles
 
 thorough = settings(deadline=None, database=None, derandomize=True)
 texts = st.lists(st.none() | st.text("aAb1 .\n\x00é😀", max_size=40), max_size=6)
@@ -32,8 +32,7 @@ def test_words_are_those_of_a_regular_expression(texts):
 @given(texts, st.integers(1, 4))
 def test_shingles_have_equal_hashes_exactly_if_they_have_equal_words(texts, width):
     hashes, offsets = Words.of(pa.array(texts * 2, pa.string()), NON_SPACES).shingles(width)
-    split = [ascii_words(text) for text in texts * 2]
-    shingles = [[tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, any(words)))] for words in split]
+    shingles = [word_shingles(text, width) for text in texts * 2]
     flat = [shingle for each in shingles for shingle in each]
     assert np.diff(offsets).tolist() == [len(each) for each in shingles]
     assert len(set(zip(flat, hashes.tolist(), strict=True))) == len(set(flat)) == len(set(hashes.tolist()))

@@ -13,20 +13,19 @@ from atrium.llm.minhash import ShingleSets
 from atrium.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from atrium.sql_checks import check_sql
 from tests.llm.corpus import (
-    ascii_words,
     documents,
     edited,
     kept_clashing_columns,
     odd_documents,
     prose,
     with_clashing_columns,
+    word_shingles,
 )
 from tests.support import assert_same_rows, dicts, tuples
 
 
 def brute_force_groups(rows, width, may_link=lambda i, j: True):
-    split = [ascii_words(text) for _, text in rows]
-    sets = [{tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, any(words)))} for words in split]
+    sets = [set(word_shingles(text, width)) for _, text in rows]
     groups = [{i} for i in range(len(rows))]
     for i, j in combinations(range(len(rows)), 2):
         shared = len(sets[i] & sets[j])
