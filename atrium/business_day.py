@@ -13,6 +13,7 @@ def _today_at(hour: int, minute: int = 0) -> datetime:
 
 
 MONTH_START = _today_at(0).replace(day=1)
+LAST_WEEK = _today_at(0) - timedelta(days=7)
 COUNTER_RUN = _today_at(0, 1)
 PLATE_RUN = _today_at(1)
 DETAILS_RUN = _today_at(2)

@@ -10,7 +10,7 @@ from atrium.files import category_tables, drop_audits, drop_files, drop_ingest,
 from atrium.files.audience import audience
 from atrium.files.subscriber_changes import CHANGES, log_changes
 from atrium.functions.readable import count_text, duration_text
-from atrium.operators.frames import literal_frame
+from atrium.operators.frames import as_struct_type, literal_frame
 from atrium.scratch import materialize
 from atrium.sinks.warehouse import Warehouse
 from atrium.sources.uploads import newest, seen_at, uploads_in_table
@@ -52,13 +52,15 @@ def marketing_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def marketing_sync_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, bytes, duration and speed of last week's sync and today's, as each reported them."""
     warehouse, uploads = Warehouse.temporary(spark), uploads_in_table(spark, data_dir)
-    types = {"rows_loaded": "long", "bytes_processed": "long", "duration_seconds": "double", "rows_per_second": "double"}
+    figures = as_struct_type("rows_loaded long, bytes_processed long, duration_seconds double, rows_per_second double")
     runs = [
-        (run_at, *map(mailing_lists.sync_lists(warehouse, uploads, run_at).figures.get, types))
+        (run_at, *map(mailing_lists.sync_lists(warehouse, uploads, run_at).figures.get, figures.names))
         for run_at in (EARLIER_LIST_RUN, LIST_RUN)
     ]
-    return literal_frame(spark, runs, ", ".join(["run_at timestamp_ntz", *map(" ".join, types.items())])).withColumns(
-        {"rate_text": count_text(F.bround("rows_per_second")), "duration_text": duration_text(F.col("duration_seconds"))}
+    return literal_frame(spark, runs, f"run_at timestamp_ntz, {figures.toDDL()}").select(
+        "*",
+        count_text(F.bround("rows_per_second")).alias("rate_text"),
+        duration_text(F.col("duration_seconds")).alias("duration_text"),
     )
 
 

@@ -27,7 +27,8 @@ class Write(NamedTuple):
 
 def try_writes(warehouse: Warehouse, writes: Iterable[Write]) -> DataFrame:
     """Commit each write on its own. Returns for each what its keys were like, its status, and the table's size."""
-    return literal_frame(warehouse.spark, [(n, *_tried(warehouse, write)) for n, write in enumerate(writes, 1)], _REPORT)
+    outcomes = [(number, *_tried(warehouse, write)) for number, write in enumerate(writes, 1)]
+    return literal_frame(warehouse.spark, outcomes, _REPORT)
 
 
 def _tried(warehouse: Warehouse, write: Write) -> tuple:

@@ -1,10 +1,19 @@
-"""Ready-made queries that run a stream over a raw table until it has caught up, and return what it stored."""
+"""Ready-made queries that run a stream over a raw table until it has caught up, and return what it stored.
+
+Each first works off the backlog and then the last week's rows, which it merges into the stored tables.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from atrium.business_day import LAST_WEEK
 from atrium.footfall.people_flow import FLOW
+from atrium.functions.times import moment
 from atrium.sinks.warehouse import Warehouse
 from atrium.sources.tables import read_table, stream_table
 from atrium.streaming import drops, gates, loads, queue_state
@@ -12,43 +21,53 @@ from atrium.streaming.runner import StreamJob
 from atrium.vehicles.today import unstored_fact
 from atrium.weather.load import history_and_forecast
 
+# The column, never null, that says when each raw table's rows arrived.
+_ARRIVALS = {
+    "landed_files": "modified_at",
+    "gate_reads": "received_at",
+    "plate_lookups": "fetched_at",
+    "flow_pages": "run_at",
+    "api_responses": "run_at",
+}
+
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest after loading the dropped files as they arrived."""
-    return _caught_up(drops.dropped_files(stream_table(spark, data_dir, "landed_files"))).read(drops.MANIFEST)
+    return _caught_up(spark, data_dir, "landed_files", drops.dropped_files).read(drops.MANIFEST)
 
 
 def stream_gate_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly entries and exits per gate, from the reads that came at most three days late."""
-    return _caught_up(gates.gate_counts(stream_table(spark, data_dir, "gate_reads"))).read(gates.GATE_COUNTS)
+    return _caught_up(spark, data_dir, "gate_reads", gates.gate_counts).read(gates.GATE_COUNTS)
 
 
 def stream_new_plates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plates that the queue lacked, each with its first read."""
-    job = gates.new_plates(stream_table(spark, data_dir, "gate_reads"), read_table(spark, data_dir, "plate_queue"))
-    return _caught_up(job).read(gates.NEW_PLATES)
+    queue = read_table(spark, data_dir, "plate_queue")
+    return _caught_up(spark, data_dir, "gate_reads", gates.new_plates, queue).read(gates.NEW_PLATES)
 
 
 def stream_gate_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry with the brand, model and value of its car."""
-    job = gates.enriched_entries(stream_table(spark, data_dir, "gate_reads"), unstored_fact(spark, data_dir))
-    return _caught_up(job).read(gates.ENTRIES)
+    fact = unstored_fact(spark, data_dir)
+    return _caught_up(spark, data_dir, "gate_reads", gates.enriched_entries, fact).read(gates.ENTRIES)
 
 
 def stream_queue_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answered plate's status and attempts after all of the registry's answers."""
-    lookups, queue = stream_table(spark, data_dir, "plate_lookups"), read_table(spark, data_dir, "plate_queue")
-    return _caught_up(queue_state.plate_states(lookups, queue)).read(queue_state.STATES).drop("start")
+    queue = read_table(spark, data_dir, "plate_queue")
+    warehouse = _caught_up(spark, data_dir, "plate_lookups", queue_state.plate_states, queue)
+    return warehouse.read(queue_state.STATES).drop("start")
 
 
 def stream_flow_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly people counts, each with the page it came from."""
-    return _caught_up(loads.people_flow(stream_table(spark, data_dir, "flow_pages"))).read(FLOW).drop("item_no")
+    return _caught_up(spark, data_dir, "flow_pages", loads.people_flow).read(FLOW).drop("item_no")
 
 
 def stream_weather_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main columns of the weather history and the current forecast."""
-    warehouse = _caught_up(loads.weather(stream_table(spark, data_dir, "api_responses")))
+    warehouse = _caught_up(spark, data_dir, "api_responses", loads.weather)
     return history_and_forecast(warehouse).select(
         "target",
         "id_cidade",
@@ -63,7 +82,11 @@ def stream_weather_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _caught_up(job: StreamJob) -> Warehouse:
-    warehouse = Warehouse.temporary(job.stream.sparkSession)
-    job.catch_up(warehouse)
+def _caught_up(
+    spark: SparkSession, data_dir: str, table: str, build: Callable[..., StreamJob], *static: DataFrame
+) -> Warehouse:
+    warehouse, is_recent = Warehouse.temporary(spark), F.col(_ARRIVALS[table]) >= moment(LAST_WEEK)
+    for part, arrived in (("backlog", ~is_recent), ("recent", is_recent)):
+        job = build(stream_table(spark, data_dir, table).where(arrived), *static)
+        replace(job, name=f"{job.name}_{part}").catch_up(warehouse)
     return warehouse

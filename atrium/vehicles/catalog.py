@@ -16,7 +16,8 @@ ALL_WORDS_TIER, FIRST_WORD_TIER = 1, 2
 DEFAULT_FUEL_CODE = "1"
 LISTED_YEARS = 10
 # What the price service says about a catalogue entry.
-QUOTED = "ano_modelo int, combustivel string, cd_tabela string, valor string, mes_referencia string, autenticacao string"
+QUOTED = """
+    ano_modelo int, combustivel string, cd_tabela string, valor string, mes_referencia string, autenticacao string"""
 QUOTED_NAMES = [column.split()[0] for column in QUOTED.split(",")]
 
 

@@ -364,7 +364,8 @@ def file_drop_rebuild(uploads):
     ingested = {path: (upload, run_at) for run_at, due in runs for path, upload in due.items()}
     outdated = {_name_parts(path)[1] for path, *_ in file_drop_audit(uploads)}
     filled = {_name_parts(path)[1] for path, upload in _newest(uploads).items() if _n_kept(upload)}
-    rebuilt = {path: (u, REBUILD_RUN) for path, u in _newest(uploads).items() if _name_parts(path)[1] in outdated & filled}
+    chosen = outdated & filled
+    rebuilt = {path: (each, REBUILD_RUN) for path, each in _newest(uploads).items() if _name_parts(path)[1] in chosen}
     for path, (upload, run_at) in (ingested | rebuilt).items():
         status, kept = ("success", _read(upload)[1]) if _read(upload) else ("failed", {})
         before = _n_kept(ingested[path][0]) or 0 if path in ingested else None

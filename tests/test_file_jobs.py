@@ -14,7 +14,7 @@ from atrium.operators.frames import literal_frame
 from atrium.sinks.pipe_csv import hand_over
 from atrium.sinks.warehouse import Warehouse
 from atrium.sources import ranges
-from atrium.sources.uploads import uploads_in_folder, uploads_in_table, with_size
+from atrium.sources.uploads import file_name, uploads_in_folder, uploads_in_table, with_size
 from tests import file_model
 from tests.support import assert_same_rows, at, dicts, fail_writes_to, raw_frame, records_of, tuples
 
@@ -45,8 +45,7 @@ def opened(monkeypatch) -> list[tuple[str, int]]:
 
     def read_and_note(wanted):
         read = read_parts(wanted)
-        names = read.where("content IS NOT NULL").select(F.substring_index("file_path", "/", -1), F.spark_partition_id())
-        parts.extend(tuples(names))
+        parts.extend(tuples(read.where("content IS NOT NULL").select(file_name(), F.spark_partition_id())))
         return read
 
     monkeypatch.setattr(ranges, "read_parts", read_and_note)
@@ -193,10 +192,12 @@ def test_a_folder_and_a_table_agree_on_empty_and_hidden_files(spark, tmp_path):
         for account, newest in enumerate([("new.csv", b""), ("_new.csv", b"SubscriberID\n2"), (".new.csv", b"x")])
         for time, (name, content) in [(MONDAY, ("old.csv", b"SubscriberID\n1")), (TUESDAY, newest)]
     ]
-    files += [(f"drop/_s/{name}", MONDAY, text) for name, text in [("a.csv", b""), ("_a.csv", b"A"), (".a.csv", b"A\n1")]]
+    drops = {"a.csv": b"", "_a.csv": b"A", ".a.csv": b"A\n1"}
+    files += [(f"drop/_s/{name}", MONDAY, content) for name, content in drops.items()]
     for delivered in (folder_uploads(spark, tmp_path, *files), uploads(spark, *files)):
         chosen = mailing_lists.verdicts(mailing_lists.newest_snapshots(delivered, TUESDAY))
-        assert tuples(chosen, "file_path", "verdict") == [(files[1][0], "empty"), (files[3][0], "ok"), (files[4][0], "ok")]
+        verdicts = tuples(chosen.select("account", file_name(), "verdict"))
+        assert verdicts == [("0", "new.csv", "empty"), ("1", "_new.csv", "ok"), ("2", "old.csv", "ok")]
         manifest = tuples(drop_ingest.dry_run(delivered, [TUESDAY]), "filename", "status", "rows_read")
         assert manifest == [(".a.csv", "success", 1), ("_a.csv", "success", 0), ("a.csv", "failed", 0)]
 
@@ -224,8 +225,11 @@ def test_a_large_file_is_read_by_many_tasks_and_old_or_loaded_ones_not_at_all(
 
 
 def test_old_and_oversized_snapshots_are_never_opened(spark, warehouse, tmp_path, opened):
-    sizes = [("a", "old", MONDAY, 1), ("a", "new", TUESDAY, 1), ("b", "huge", TUESDAY, 99)]
-    files = ((f"lists/{who}/UNSUBSCRIBES/{name}.csv", time, b"SubscriberID" + b"\n1" * n) for who, name, time, n in sizes)
+    files = [
+        ("lists/a/UNSUBSCRIBES/old.csv", MONDAY, b"SubscriberID\n1"),
+        ("lists/a/UNSUBSCRIBES/new.csv", TUESDAY, b"SubscriberID\n2"),
+        ("lists/b/UNSUBSCRIBES/huge.csv", TUESDAY, b"SubscriberID" + b"\n3" * 99),
+    ]
     mailing_lists.sync_lists(warehouse, folder_uploads(spark, tmp_path / "in", *files), TUESDAY, max_bytes=100)
     assert [name for name, _ in opened] == ["new.csv"]
 
