@@ -23,7 +23,7 @@ from atrium.operators.merge import ACTION, merge
 from atrium.operators.ordered import with_position
 from atrium.operators.totals import with_grand_total
 from atrium.runs import RunReport, reported, run_together
-from atrium.scratch import materialize
+from atrium.scratch import materialize, materialize_blocks
 from atrium.sinks.warehouse import Table, Warehouse
 from atrium.sources.uploads import newest, seen_at
 
@@ -119,7 +119,7 @@ def ingest_drops(
 ) -> RunReport:
     """Load the recent files that are new or failed before. Changed content of a loaded path is not read."""
     with warehouse.transaction() as transaction:
-        staged = materialize(read_due_files(uploads, transaction.read(MANIFEST), run_at, look_back_days), "drops")
+        staged = materialize_blocks(read_due_files(uploads, transaction.read(MANIFEST), run_at, look_back_days))
         tries = manifest_rows(staged, run_at)
         (rows_loaded, failed), quarantined, noted = run_together(
             warehouse.spark,
@@ -154,7 +154,7 @@ def rebuild_categories(
             files = lookup(files, materialize(outdated), ["categoria"], ["file_path"], "inner")
         else:
             files = files.where(F.col("categoria").isin(*categories))
-        parsed = materialize(drop_files.read_files(files, uploads), "drops")
+        parsed = materialize_blocks(drop_files.read_files(files, uploads))
         filled = materialize(parsed.where(F.col("rows_kept") > 0).select("categoria").distinct())
         staged = lookup(parsed, filled, ["categoria"], ["upload_id", "block_no"], "inner")
 

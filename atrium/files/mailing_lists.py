@@ -20,7 +20,7 @@ from atrium.functions.times import moment, parse_time
 from atrium.operators.frames import union_all, use_all_cores, with_costly_columns
 from atrium.operators.joins import lookup
 from atrium.runs import RunReport, failures, reported, run_isolated, successes
-from atrium.scratch import materialize
+from atrium.scratch import materialize, materialize_blocks
 from atrium.sinks.warehouse import Table, Transaction, Warehouse
 from atrium.sources.csv_text import explode_records, field_named, fields, n_fields, per_file, read_blocks
 from atrium.sources.uploads import MAX_FILE_BYTES, is_csv, is_visible_csv, newest, seen_at, with_content
@@ -169,7 +169,7 @@ def sync_lists(
     if unknown := set(streams) - set(STREAMS):
         raise ValueError(f"unknown streams {sorted(unknown)}; the streams are {', '.join(STREAMS)}")
     started = time.monotonic()
-    blocks = materialize(newest_snapshots(uploads, run_at, streams, max_bytes), "snapshots", "stream")
+    blocks = materialize_blocks(newest_snapshots(uploads, run_at, streams, max_bytes), "snapshots", "stream")
     found = Observation()
     counts = (F.count_if(F.col("status") == kind).alias(f"folders_{kind}") for kind in ("success", "empty", "failed"))
     size = F.zeroifnull(F.sum(F.when(F.col("status") == "success", F.col("size_bytes")))).alias("bytes_processed")

@@ -11,7 +11,7 @@ from atrium.files.audience import audience
 from atrium.files.subscriber_changes import CHANGES, log_changes
 from atrium.functions.readable import count_text, duration_text
 from atrium.operators.frames import as_struct_type, literal_frame
-from atrium.scratch import materialize
+from atrium.scratch import materialize, materialize_blocks
 from atrium.sinks.warehouse import Warehouse
 from atrium.sources.uploads import newest, seen_at, uploads_in_table
 
@@ -106,7 +106,7 @@ def file_name_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_robust_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value in the dropped files, by file, record and column; the unreadable is quarantined."""
     uploads = uploads_in_table(spark, data_dir)
-    parsed = materialize(drop_files.read_files(drop_files.listing(uploads), uploads), "drops")
+    parsed = materialize_blocks(drop_files.read_files(drop_files.listing(uploads), uploads))
     with Warehouse.temporary(spark).transaction() as transaction:
         drop_files.quarantine(transaction, parsed)
     return drop_files.cells(parsed, "file_path")

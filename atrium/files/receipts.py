@@ -13,7 +13,7 @@ from atrium.functions.times import parse_time
 from atrium.operators.frames import union_all
 from atrium.operators.latest import last_per_key
 from atrium.runs import RunReport, reported, run_together
-from atrium.scratch import cached, materialize
+from atrium.scratch import cached, materialize_blocks
 from atrium.sinks.warehouse import Table, Warehouse
 from atrium.sources.uploads import UPLOAD_ORDER
 
@@ -63,7 +63,7 @@ def load_receipts(warehouse: Warehouse, uploads: DataFrame) -> RunReport:
     with warehouse.transaction() as transaction:
         files = drop_files.listing(uploads).where(F.col("categoria") == CATEGORY)
         due = files.join(transaction.read(LOADED), "upload_id", "left_anti")
-        parsed = materialize(drop_files.read_files(due, uploads), "receipts")
+        parsed = materialize_blocks(drop_files.read_files(due, uploads))
         with cached(typed_receipts(parsed)) as receipts:
             accepted = receipts.where(F.col("reason").isNull()).withColumn("n_versions", F.lit(1))
             stored = transaction.matching(RECEIPTS, accepted, RECEIPTS.key)

@@ -13,7 +13,7 @@ from atrium.files import mailing_lists
 from atrium.operators.joins import lookup
 from atrium.operators.latest import last_per_key
 from atrium.runs import RunReport, reported
-from atrium.scratch import materialize
+from atrium.scratch import materialize, materialize_blocks
 from atrium.sinks.warehouse import Table, Warehouse, by_week
 from atrium.sources.csv_text import explode_records
 from atrium.sources.uploads import is_visible_csv, with_content, without_content
@@ -42,7 +42,7 @@ def log_changes(warehouse: Warehouse, uploads: DataFrame) -> RunReport:
     listed = without_content(offered)
 
     def parsed(files: DataFrame) -> DataFrame:
-        return materialize(mailing_lists.parse(with_content(files, offered)), "snapshots")
+        return materialize_blocks(mailing_lists.parse(with_content(files, offered)), "snapshots")
 
     with warehouse.transaction() as transaction:
         known = transaction.read(CHECKED)
@@ -53,7 +53,10 @@ def log_changes(warehouse: Warehouse, uploads: DataFrame) -> RunReport:
         steps = materialize(_steps(transaction.read(CHECKED)).subtract(_steps(known)), "steps")
         sides = steps.select(*STEP, F.posexplode(F.array("previous_id", "upload_id")).alias("is_new", "upload_id"))
         neighbours = listed.join(known, "upload_id", "left_semi").join(sides, "upload_id", "left_semi")
-        blocks = new_blocks.unionByName(parsed(neighbours)).drop("account").join(sides, "upload_id")
+        # A snapshot is the new side of one step and the old side of the next.
+        roles = sides.groupBy("upload_id").agg(F.collect_list(F.struct(*STEP, "is_new")).alias("roles"))
+        blocks = lookup(new_blocks.unionByName(parsed(neighbours)), roles, ["upload_id"], ["block_no"], "inner")
+        blocks = blocks.drop("account").select("*", F.inline("roles"))
 
         weeks = transaction.partitions_of(CHANGES, steps)
         unchanged = transaction.read(CHANGES, weeks).join(steps, STEP, "left_anti")

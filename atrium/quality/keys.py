@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from atrium.functions.reuse import built_once
 from atrium.operators.frames import estimated_bytes, union_all
 from atrium.operators.merge import split_by_keys
 
@@ -28,14 +29,19 @@ def key_faults(offered: DataFrame, stored: DataFrame, key: Sequence[str], nullab
     keys = offered.withColumn("_offered", F.lit(1)).union(near.withColumn("_offered", F.lit(0)))
     if estimated_bytes(keys) <= _BYTES_FOR_ONE_TASK:
         keys = keys.coalesce(1)
+    per_key, faults = _fault_counts(tuple(key), nullable)
+    return keys.groupBy(*key).agg(*per_key).agg(*faults).first().asDict()
+
+
+@built_once
+def _fault_counts(key: tuple[str, ...], nullable: bool) -> tuple[list[Column], list[Column]]:
     n, whole = F.col("_n"), F.lit(True) if nullable else _is_whole(key)
-    counted = keys.groupBy(*key).agg(F.sum("_offered").alias("_n"), (F.min("_offered") == 0).alias("_stored"))
-    faults = counted.agg(
+    faults = [
         F.zeroifnull(F.sum(F.when(~whole, n))).alias("null_key_rows"),
         F.count_if(whole & (n > 1)).alias("repeated_keys"),
         F.count_if(whole & (n > 0) & F.col("_stored")).alias("stored_keys"),
-    )
-    return faults.first().asDict()
+    ]
+    return [F.sum("_offered").alias("_n"), (F.min("_offered") == 0).alias("_stored")], faults
 
 
 def _is_whole(key: Sequence[str]) -> Column:

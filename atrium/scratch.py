@@ -20,7 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Rows may be blocks of a megabyte or more, and a reader holds a row group of them at once.
-_PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 4}
+_PARQUET_OPTIONS = {"parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 4}
 _SCAN_STEPS = {"Relation", "LocalRelation", "Range", "Filter", "Project", "Generate", "Union"}
 
 _own_folders: dict[str, str] = {}
@@ -76,6 +76,11 @@ def materialize(rows: DataFrame, label: str = "rows", partition_by: str | None =
     return written(rows, scratch_path(rows.sparkSession, label), partition_by)
 
 
+def materialize_blocks(rows: DataFrame, label: str = "blocks", partition_by: str | None = None) -> DataFrame:
+    """:func:`materialize` for large parts of files. They stay uncompressed, so a task's share bounds its memory."""
+    return written(rows, scratch_path(rows.sparkSession, label), partition_by, "uncompressed")
+
+
 def rereadable(rows: DataFrame, label: str = "rows") -> DataFrame:
     """The rows in a form that is cheap to read several times, and comes in the same order each time.
 
@@ -85,9 +90,9 @@ def rereadable(rows: DataFrame, label: str = "rows") -> DataFrame:
     return rows if set(re.findall(r"(?m)^[ :+-]*(\w+)", plan)) <= _SCAN_STEPS else materialize(rows, label)
 
 
-def written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def written(rows: DataFrame, path: str, partition_by: str | None = None, compression: str = "zstd") -> DataFrame:
     """Write ``rows`` to a path that doesn't exist yet, and read them from there."""
-    rows.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)
+    rows.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy=partition_by, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from atrium.functions.reuse import built_once, let
 from atrium.functions.text import matches
 from atrium.operators.frames import with_costly_columns
-from atrium.scratch import materialize
+from atrium.scratch import materialize, materialize_blocks
 from atrium.sources.ranges import read_texts
 
 BLOCK_COLUMNS = ("block_no", "rows_before", "records")
@@ -130,7 +130,7 @@ def _blocks_of_ranges(placed: DataFrame, about_file: list[str]) -> DataFrame:
     text = F.array_join(F.sort_array(F.collect_list(F.struct("range_no", "text")))["text"], "")
     joined = placed.select(*about_file, "range_no", F.inline(parts)).groupBy(*about_file, "block_no")
     split = joined.agg(_lines(text).alias("lines"))
-    blocks = materialize(split.withColumns({"n_lines": F.size("lines"), "first_line": F.get("lines", 0)}), "lines")
+    blocks = materialize_blocks(split.withColumns({"n_lines": F.size("lines"), "first_line": F.get("lines", 0)}))
 
     so_far = Window.partitionBy("upload_id").orderBy("block_no")
     in_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -179,7 +179,12 @@ def explode_records(blocks: DataFrame, *keep: str) -> DataFrame:
     """One row per ``record``, with the ``keep`` columns, its ``row_no`` in the file from 1 and its ``fields``."""
     placed = blocks.select(*keep, "rows_before", F.posexplode("records").alias("place", "record"))
     row_no = (F.col("rows_before") + F.col("place") + 1).alias("row_no")
-    return with_costly_columns(placed.select(*keep, row_no, "record"), fields=fields(F.col("record")))
+    return with_costly_columns(placed.select(*keep, row_no, "record"), fields=_record_fields())
+
+
+@built_once
+def _record_fields() -> Column:
+    return fields(F.col("record"))
 
 
 def field_named(name: str) -> Column:

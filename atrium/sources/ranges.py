@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from atrium.functions.reuse import let
 from atrium.operators.frames import with_costly_columns
 from atrium.operators.joins import lookup
-from atrium.scratch import materialize
+from atrium.scratch import materialize, materialize_blocks
 from atrium.sources import encoding
 from atrium.sources.folders import read_parts
 
@@ -29,7 +29,7 @@ def read_texts(
     """
     seen = Observation()
     cut = _cut(files, max_bytes).observe(seen, F.count_if("is_split").alias("n_split"))
-    ranges = materialize(cut, "ranges")
+    ranges = materialize_blocks(cut, "ranges")
     single = ranges.where(~F.col("is_split")).withColumn("content_sha256", F.sha2("content", 256))
     whole = encoding.with_text(single.withColumnRenamed("content", "file_bytes"), utf8_only)
     split = _decoded(ranges.where("is_split").drop("is_split"), utf8_only) if seen.get["n_split"] else None

@@ -68,7 +68,7 @@ def test_a_chain_without_a_working_source_fails_with_its_cause_and_can_be_resume
     command = ["run", "vehicle_chain", "--at", str(NOW), "--data", small_dir, "--warehouse", warehouse.folder.path]
     assert main([*command, "--databases", str(tmp_path / "databases.json")]) == 1
     ((status, error),) = tuples(warehouse.read(RUN_SUMMARY), "status", "error_text")
-    assert status == "failed" and "No suitable driver" in error and "hunter2" not in error
+    assert status == "failed" and "java.sql.SQLException: No suitable" in error and "hunter2" not in error
     assert main(command) == 0 and not warehouse.read(FACT).isEmpty()
 
 
