@@ -8,7 +8,7 @@ import corpus_pipeline
 from atrium.operators.frames import literal_frame
 from atrium.scratch import materialize
 from tests.llm.corpus import SYLLABLES, edited, kept_clashing_columns, odd_documents, prose, with_clashing_columns
-from tests.support import dicts
+from tests.support import dicts, records_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM = prose(random.Random(14), 25, "fr")
@@ -51,3 +51,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_clean(spark, data_dir):
 def test_an_empty_table_gives_no_sequences(spark, data_dir):
     literal_frame(spark, [], DOCUMENTS).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).count() == 0
+
+
+def test_the_delivered_documents_come_out_without_copies(spark, small_dir):
+    texts = {doc["doc_id"]: doc["text"] for doc in records_of(small_dir, "documents")}
+    kept = {piece["doc_id"] for piece in dicts(corpus_pipeline.run(spark, small_dir))}
+    assert 0.7 * len(texts) < len(kept) == len({texts[doc_id] for doc_id in kept}) < len(texts)
