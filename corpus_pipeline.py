@@ -7,8 +7,6 @@ these hold, and an empty table stays empty.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,8 +64,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written as Parquet and read again."""
-    docs = read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the table ``documents``.
+
+    Each result is written as Parquet and read again, and is kept only until the next stage has written its own.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read(spark, sf_dir, "documents")
+        name, stage = STAGES[n_stages - 1]
+        return materialize_steps(spark, lambda: stage(spark, after(n_stages - 1), sf_dir), name)
+
+    return after(len(STAGES))
