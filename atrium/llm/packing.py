@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atrium.llm.arrays import offsets_of, run_starts
-from atrium.llm.tasks import map_groups
+from atrium.llm.tasks import map_groups, partitioned
 from atrium.operators.frames import union_all
 from atrium.scratch import materialize, materialize_steps
 
@@ -42,7 +42,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, pieces_per_partition: int = PI
     rows = materialize(rows, "pieces")
     lengths = rows.select("serial", F.coalesce(F.col("row.length").cast("long"), F.lit(0)).alias("length"))
     placed = materialize_steps(pieces.sparkSession, partial(_place, lengths, capacity, pieces_per_partition), "placed")
-    return rows.join(placed, "serial").select("row.*", *PLACEMENT)
+    return rows.join(partitioned(placed), "serial").select("row.*", *PLACEMENT)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from atrium.functions.reuse import let
 from atrium.llm.arrays import hash_rows, lanes, offsets_of, run_starts
 from atrium.llm.parcels import by_part, deal, parcel_schema, unpack
 from atrium.llm.string_sort import multikey_quicksort
-from atrium.llm.tasks import ROW_KEY, Batches, blocks, keyed_rows, map_batches, map_groups, row_key
+from atrium.llm.tasks import ROW_KEY, Batches, blocks, keyed_rows, map_batches, map_groups, partitioned, row_key
 from atrium.llm.words import binary_array, flatten
 from atrium.operators.frames import shuffle_partitions
 from atrium.operators.ordered import with_position
@@ -92,7 +92,7 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int
     texts = docs.select(*row_key(), F.col("text").cast("binary").alias("text"))
     spans = materialize_steps(docs.sparkSession, partial(_spans, texts, _Shape(min_bytes), bucket_bytes), "spans")
     # Nothing above this join needs its partitioning, so Spark splits the partition of an oft-repeated row.
-    joined = keyed_rows(docs.drop("repeated_spans")).join(spans, ROW_KEY, "left")
+    joined = keyed_rows(docs.drop("repeated_spans")).join(partitioned(spans), ROW_KEY, "left")
     return joined.select("row.*", F.coalesce("spans", F.array()).alias("repeated_spans"))
 
 

@@ -31,6 +31,15 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*row_key(), F.struct("*").alias("row"))
 
 
+def partitioned(findings: DataFrame) -> DataFrame:
+    """Mark findings about documents for a hash join by partition.
+
+    They grow with the corpus and unpack to many times their stored size, so they are never broadcast.
+    Unlike a merge join, this doesn't sort the documents.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def block_bounds(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
     """Consecutive slices of at most ``block_bytes``; a longer text is a slice of its own."""
     offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES)
