@@ -48,7 +48,7 @@ SEAM_GROUPS_PER_BUCKET = 8
 
 _LEAD_BYTES = 32
 _WINDOWS_AT_ONCE = 1 << 16
-_BYTES_PER_DISPATCH = 24 << 20
+_BYTES_PER_DISPATCH = 12 << 20
 
 # A stretch of a document. With an anchor, counted from its start, it is a suffix and its windows.
 _STRETCH = np.dtype([("id_key", "i8"), ("text_key", "i8"), ("start", "i4"), ("size", "i4"), ("anchor", "i4")])
@@ -272,7 +272,7 @@ def _sample(shape: _Shape, one_in: int, batches: Batches) -> Batches:
 
 def _dispatch(shape: _Shape, splitters: Broadcast, batches: Batches) -> Batches:
     """Parcels of suffixes for the buckets. Settled spans ride along without content, to any bucket."""
-    compressor = zstandard.ZstdCompressor(level=1)
+    compressor = zstandard.ZstdCompressor(level=5)
     for suffixes, contents, spans in _distinct_suffixes(batches, shape):
         buckets = np.append(
             np.searchsorted(splitters.value, _sort_keys(suffixes, contents, shape), "right"),

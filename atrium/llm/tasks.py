@@ -55,6 +55,8 @@ def blocks(batches: Batches, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Reco
     for batch in batches:
         for rows in block_bounds(batch["text"], block_bytes):
             yield batch[rows]
+        # Arrow would keep what the blocks needed, also while the worker is idle or runs another operator.
+        pa.default_memory_pool().release_unused()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
