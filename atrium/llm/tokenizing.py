@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import string
 from array import array
-from functools import partial
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,10 @@ from atrium.llm.tasks import Batches, blocks, map_batches
 from atrium.llm.words import SPACE, Words, binary_array, flatten, folding
 
 ID_BYTES = 4
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 
-_BLOCK_BYTES = 2 << 20
+_WORD_IDS = pa.schema({"word": pa.binary(), "ids": pa.binary()})
+_BLOCK_BYTES = 4 << 20
 _SPACES = folding(string.whitespace, lower_case=False)
 _LOWER, _UPPER, _MARK = 1, 2, 4
 # Marks that end the word before them. Those that special tokens are spelled with are left out.
@@ -46,7 +48,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._spell = self._tokenizer.model.tokenize
-        self._known: dict[bytes, bytes] = {}
+        # The words encoded so far, the most recently used first.
+        self._known = _WORD_IDS.empty_table()
         added = " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probe = pa.array([_PROBE + added])
         self.by_word = self._encode_by_word(probe)[0] == self._encode_whole(probe)[0]
@@ -63,21 +66,22 @@ class Encoder:
         return flatten(pa.array([self._ids(text or "") for text in texts.to_pylist()], pa.large_binary()))
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[bytes, np.ndarray]:
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
         words = _plain_words(texts)
         distinct, places = words.distinct()
-        ids = [self._known.get(word) or self._learn(word) for word in distinct.to_numpy(zero_copy_only=False)]
-        data, offsets = flatten(pa.array(ids, pa.large_binary()).take(places))
+        is_used = pc.is_in(self._known["word"], distinct)
+        used, unused = self._known.filter(is_used), self._known.filter(pc.invert(is_used))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, used["word"])))
+        current = pa.concat_tables([used, pa.table([new, [*map(self._word_ids, new.to_pylist())]], schema=_WORD_IDS)])
+        self._known = pa.concat_tables([current, unused])[:CACHED_WORDS].combine_chunks()
+
+        ids = current["ids"].combine_chunks().take(pc.index_in(distinct, current["word"]))
+        data, offsets = flatten(ids.take(places))
         return data, offsets[words.offsets]
 
-    def _learn(self, word: bytes) -> bytes:
+    def _word_ids(self, word: bytes) -> bytes:
         if word.isalpha() and word.islower():
-            ids = array("I", [token.id for token in self._spell(word.decode())]).tobytes()
-        else:
-            ids = self._ids(word.decode())
-        self._known[word] = ids
-        return ids
+            return array("I", [token.id for token in self._spell(word.decode())]).tobytes()
+        return self._ids(word.decode())
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str | Path, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
@@ -107,11 +111,15 @@ def _plain_words(texts: pa.Array) -> Words:
     return Words.split(letters[1:-1].tobytes(), offsets, np.append(offsets, marks))
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> Encoder:
+    """A Python worker keeps its encoder, and with it the words it knows, from task to task."""
+    return Encoder(tokenizer_json)
+
+
 def _cut(tokenizer: Broadcast, max_tokens: int, end_id: int, batches: Batches) -> Batches:
-    encoder = None
     for block in blocks(batches, _BLOCK_BYTES):
-        encoder = encoder or Encoder(tokenizer.value)
-        ids, offsets = encoder.encode(block["text"])
+        ids, offsets = _encoder(tokenizer.value).encode(block["text"])
         ids, totals = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
         n_pieces = -(-totals // max_tokens)
         rows, pieces = owners(n_pieces), ranges(0, n_pieces)
