@@ -36,6 +36,8 @@ from atrium.scratch import materialize, materialize_steps, rereadable
 # A tile holds two chunks of a bucket, each of about this many shingles.
 SHINGLES_PER_CHUNK = 100_000
 
+_LINKS = "a long, b long"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -109,30 +111,45 @@ def _label() -> Column:
 
 
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    spokes = _spokes(nodes)
+    pairs = materialize(spokes.select("node", "centre").distinct(), "pairs")
+    paired_texts = _texts_of(pairs, nodes, texts)
+    stars = materialize(connected_components(_confirmed(pairs, paired_texts, similarity)), "stars")
+    labelled = materialize(spokes.join(stars, "node", "left").select("bucket", "node", "n_shingles", _label()))
+    return connected_components(stars.union(_missed_links(labelled, paired_texts, similarity)))
+
+
+def _spokes(nodes: DataFrame) -> DataFrame:
+    """Every member of a bucket but its ``centre``."""
     members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    centres = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("n"))
-    centres = materialize(centres.where(F.col("n") > 1).drop("n"), "centres")
+    buckets = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("n"))
+    centres = materialize(buckets.where(F.col("n") > 1).drop("n"), "centres")
     centred = lookup(members, centres, ["bucket"], ["node"], "inner")
-    spokes = materialize(centred.where(F.col("node") != F.col("centre")), "spokes")
-    pairs = materialize(spokes.select("node", "centre").distinct(), "pairs")
+    return materialize(centred.where(F.col("node") != F.col("centre")), "spokes")
+
 
+def _texts_of(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """One text for each paired node. A text is smaller than its set, which is quickly made again."""
     paired = pairs.select(F.explode(F.array("node", "centre")).alias("node")).distinct()
     sources = nodes.join(paired, "node").select("node", "first.id_key", "first.text_key")
-    fetched = materialize(texts.join(sources, ROW_KEY).select("node", "text").dropDuplicates(["node"]), "texts")
+    return materialize(texts.join(sources, ROW_KEY).select("node", "text").dropDuplicates(["node"]), "texts")
 
-    centre_texts = fetched.select(F.col("node").alias("centre"), F.col("text").alias("centre_text"))
-    both = lookup(pairs, centre_texts, ["centre"], ["node"], "inner").join(fetched, "node")
-    stars = materialize(connected_components(map_batches(both, partial(_confirm, similarity), "a long, b long")))
 
-    labelled = materialize(spokes.join(stars, "node", "left").select("bucket", "node", "n_shingles", _label()))
-    mixed = _mixed_buckets(labelled)
+def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    centre_texts = texts.select(F.col("node").alias("centre"), F.col("text").alias("centre_text"))
+    both = lookup(pairs, centre_texts, ["centre"], ["node"], "inner").join(texts, "node")
+    return map_batches(both, partial(_confirm, similarity), _LINKS)
+
+
+def _missed_links(spokes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between the labels of similar spokes of one bucket."""
+    mixed = _mixed_buckets(spokes)
     if not (crowded := mixed.where(F.col("n_other") > 1)).isEmpty():
-        labelled = _without_hopeless(labelled, crowded, fetched, similarity)
-        mixed = _mixed_buckets(labelled)
-    tiles = _tiles(labelled, mixed)
-    filled = tiles.join(fetched, "node").groupBy("tile").agg(F.collect_list(F.struct("label", "text")).alias("members"))
-    missed = map_batches(filled.select("members"), partial(_search_tiles, similarity), "a long, b long")
-    return connected_components(stars.union(missed))
+        spokes = _without_hopeless(spokes, crowded, texts, similarity)
+        mixed = _mixed_buckets(spokes)
+    tiles = _tiles(spokes, mixed).join(texts, "node").groupBy("tile")
+    members = tiles.agg(F.collect_list(F.struct("label", "text")).alias("members")).select("members")
+    return map_batches(members, partial(_search_tiles, similarity), _LINKS)
 
 
 def _mixed_buckets(spokes: DataFrame) -> DataFrame:
