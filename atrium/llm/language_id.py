@@ -4,6 +4,9 @@ Each language gives every piece of a fixed byte-level vocabulary a probability.
 is the sum over all ways to spell it from pieces, which the forward algorithm computes, and a text's is
 the product over its words. The piece probabilities are learned by expectation-maximisation.
 
+Some learned language is always the likeliest, even for a text in none of them. So each text is also
+scored by a model that has learned nothing and finds all pieces equally likely; a foreign text fits that better.
+
 A word is a space and a run of letters, lower-cased; digits and ASCII punctuation say nothing about
 the language. Runs of over 64 bytes, as in scripts without spaces, count as several words.
 """
@@ -12,7 +15,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from pathlib import Path
 
@@ -42,6 +45,7 @@ SMOOTHING = 1e-3
 _BYTE_SCALE = 4096.0
 _BLOCK_BYTES = 4 << 20
 _CELLS_PER_LATTICE = 1 << 17
+_PREDICTION = {"lang_pred": "string", "score": "double", "familiarity": "double"}
 
 
 class Vocabulary:
@@ -162,21 +166,22 @@ class LanguageModel:
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, the likeliest language of the whole ``text``, and ``score``, its posterior probability.
 
-        A text that is null or has no letter is ``und`` with score 0. Ties go to the language that sorts
-        first. No other column is read, every row stays, and columns with the two names are replaced.
+        ``familiarity`` is the probability, from even odds, that the text is in a learned language at all.
+        A text that is null or has no letter is ``und``, and both numbers are 0. Ties go to the language that
+        sorts first. No other column is read, every row stays, and columns with the three names are replaced.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
-        predict = text_function(
-            docs.sparkSession, lambda texts: shared.value.predict(texts), "lang_pred string, score double", _BLOCK_BYTES
-        )
-        kept = docs.drop("lang_pred", "score")
+        schema = ", ".join(map(" ".join, _PREDICTION.items()))
+        predict = text_function(docs.sparkSession, lambda texts: shared.value.predict(texts), schema, _BLOCK_BYTES)
+        kept = docs.drop(*_PREDICTION)
         predicted = kept.select(F.struct("*").alias("row"), predict(F.col("text")).alias("prediction"))
         return predicted.select("row.*", "prediction.*")
 
-    def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-        """The rows, unchanged, whose text has a language with at least this probability."""
+    def keep_identified(self, docs: DataFrame, min_score: float = 0.5, min_familiarity: float = 0.0) -> DataFrame:
+        """The rows, unchanged, whose text has a language, and at least this ``score`` and ``familiarity``."""
         identified = self.identify(docs.select("text", F.struct("*").alias("doc")))
-        return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("doc.*")
+        is_sure = (F.col("score") >= min_score) & (F.col("familiarity") >= min_familiarity)
+        return identified.where((F.col("lang_pred") != UNDETERMINED) & is_sure).select("doc.*")
 
     def log_probabilities(self, words: pa.Array) -> np.ndarray:
         """The natural logarithm of each word's probability in each language; a space is put before the word."""
@@ -186,19 +191,29 @@ class LanguageModel:
         return result
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        best, (score, familiarity) = np.full(len(texts), len(self.languages)), np.zeros((2, len(texts)))
         if self.languages:
-            words = _words(texts)
-            distinct, places = words.distinct()
-            text_of_word = owners(words.counts)
-            evidence = np.log(self.priors) + np.column_stack(
-                [np.bincount(text_of_word, each[places], len(texts)) for each in self.log_probabilities(distinct).T]
-            )
+            *learned, unlearned = self._with_unlearned()._text_log_probabilities(texts)
+            evidence = np.log(self.priors) + np.column_stack(learned)
             has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
             best = np.where(has_letter, evidence.argmax(axis=1), best)
             score = has_letter / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+            in_any = np.logaddexp.reduce(evidence, axis=1)
+            familiarity = has_letter * np.exp(in_any - np.logaddexp(in_any, unlearned))
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([names, pa.array(score), pa.array(familiarity)], list(_PREDICTION))
+
+    def _with_unlearned(self) -> LanguageModel:
+        """The same languages and, last, one whose pieces are all equally likely."""
+        probabilities = np.hstack([self.probabilities, _smoothed(np.zeros((len(self.probabilities), 1)))])
+        return replace(self, languages=[*self.languages, UNDETERMINED], probabilities=probabilities)
+
+    def _text_log_probabilities(self, texts: pa.Array) -> list[np.ndarray]:
+        """For each language, the natural logarithm of every text's probability."""
+        words = _words(texts)
+        distinct, places = words.distinct()
+        text_of_word = owners(words.counts)
+        return [np.bincount(text_of_word, each[places], len(texts)) for each in self.log_probabilities(distinct).T]
 
     def _weights(self) -> np.ndarray:
         return self.probabilities * _BYTE_SCALE ** np.minimum(self.vocabulary.sizes, MAX_WORD_BYTES + 1)[:, None]

@@ -66,7 +66,7 @@ def test_the_whole_text_decides(spark, model):
 
 def test_odd_rows_get_a_language_unless_they_have_no_letter(spark, model):
     rows = [*odd_documents(), (1, "😀 ½ …")]
-    docs = with_clashing_columns(documents(spark, rows), "score", "lang_pred")
+    docs = with_clashing_columns(documents(spark, rows), "score", "lang_pred", "familiarity")
     found = dicts(model.identify(docs))
     assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(rows)
     assert kept_clashing_columns(found)
@@ -74,12 +74,23 @@ def test_odd_rows_get_a_language_unless_they_have_no_letter(spark, model):
         if any(character.isalpha() for character in row["text"] or ""):
             assert row["lang_pred"] in model.languages and 1 / 3 <= row["score"] <= 1
         else:
-            assert (row["lang_pred"], row["score"]) == ("und", 0)
+            assert (row["lang_pred"], row["score"], row["familiarity"]) == ("und", 0, 0)
     kept = model.keep_identified(docs)
     assert kept.dtypes == docs.dtypes
     assert kept.count() == sum(row["score"] >= 0.5 for row in found)
 
 
+def test_texts_in_no_learned_language_are_unfamiliar(spark, model):
+    rng = random.Random(5)
+    # Sentences made up for the test, in languages that the model has not seen.
+    foreign = ["Сегодня в городе идёт дождь, и все сидят дома.", "今天城里下雨，大家都待在家里。", "Tänään kaupungissa sataa."]
+    known = [prose(rng, n_words, lang) for lang in SYLLABLES for n_words in (1, 3, 40, 3000)]
+    known.append(f"{prose(rng, 200)} {foreign[0]}")
+    docs = documents(spark, enumerate([*known, *foreign, None]))
+    assert {row["text"] for row in dicts(model.keep_identified(docs, 0))} == {*known, *foreign}
+    assert {row["text"] for row in dicts(model.keep_identified(docs, 0, min_familiarity=0.01))} == {*known}
+
+
 def test_equal_languages_tie_to_the_first(spark):
     twins = LanguageModel.fit(labelled(spark, [("y", "abab"), ("x", "abab")]), VOCABULARY, iterations=1)
     assert tuples(twins.identify(documents(spark, [(1, "ab")])), "lang_pred", "score") == [("x", 0.5)]
