@@ -10,6 +10,9 @@ by its 64-bit hash. There is one table per order, partitioned by a hash of the w
 continuations of a frequent word spread over all partitions. Nothing is pruned, broadcast or collected:
 each block of documents sends its different n-grams to their partitions, gets the counts back, and
 follows the recursion for every token. Weights are then fetched only for the contexts that backed off.
+
+A frequent word is in every block, so its partition hears from them all. Where those are too many for one
+task, counts are summed in a tree on their way, and requests are shared among copies of that partition.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ from atrium.llm.parcels import by_part, deal, pack, parcel_schema, unpack
 from atrium.llm.tasks import Batches, blocks, map_batches, map_group_pairs, map_groups
 from atrium.llm.words import NON_SPACES, Words
 from atrium.operators.frames import shuffle_partitions
+from atrium.operators.joins import lookup
 from atrium.scratch import materialize, materialize_steps, scratch_path, scratch_scope, short_lived_shuffles, written
 
 # Higher counts are reliable as they are.
@@ -37,12 +41,15 @@ MAX_DISCOUNTED = 5
 # The tables get a partition for this much training text.
 BYTES_PER_PARTITION = 5 << 20
 BLOCK_BYTES = 8 << 20
+# A task takes the parcels of about this many senders at most.
+PARCELS_PER_TASK = 100_000
 # Discounted counts are whole multiples of 1 / UNIT, so their sums are exact in any order.
 UNIT = 1 << 16
 
 # The hashes that stand for the marks before and after a text.
 _START, _END = 0, 1
 _TYPES = {"word": np.uint64, "backoff": np.float64}
+_CONTEXT_SUMS = ["total", "lost", "shorter_kept"]
 _BLOCK = "doc_ids array<long>, sizes binary, tokens binary, words binary, word_parts binary, n_bytes long"
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
@@ -169,14 +176,11 @@ class KatzModel:
     ) -> DataFrame:
         """Add to each block, as ``entries_ORDER``, what the table holds for the keys that it asks for."""
         # A corpus larger than the training text asks several copies of each partition, so that groups stay small.
-        n_bytes = rows.agg(F.sum("n_bytes")).first()[0] or 0
+        n_blocks, n_bytes = rows.agg(F.count("*"), F.zeroifnull(F.sum("n_bytes"))).first()
         n_copies = max(1, n_bytes // (self.summary.n_parts * BYTES_PER_PARTITION))
-        first_copy = F.col("part").cast("long") * n_copies
-        each_copy = F.explode(F.sequence(first_copy, first_copy + n_copies - 1)).alias("copy")
         asked = map_batches(rows, ask, f"{parcel_schema(key)}, block long, size long")
         answers = map_group_pairs(
-            asked.withColumn("copy", first_copy + F.pmod(F.xxhash64("block"), F.lit(n_copies))),
-            self.tables[order - 1].select(each_copy, *key, *values),
+            *_among_copies(asked, self.tables[order - 1].select("part", *key, *values), n_blocks, n_copies),
             "copy",
             partial(_answer, key, values),
             f"{parcel_schema(values)}, block long",
@@ -191,7 +195,8 @@ class KatzModel:
 
         def merged() -> DataFrame:
             entries = self._with_counts(lambda: corpus, order - 1)
-            parcels = map_batches(entries, partial(_count, self.summary, order), parcel_schema(counted))
+            parcels = map_batches(entries, partial(_count, self.summary, order), _sent_schema(counted))
+            parcels = _presummed(parcels, corpus.count(), _key(order), ["count"])
             schema = f"{parcel_schema(counted + ['id'] * (order == 1))}, n_tokens long, counts_of_counts array<long>"
             return map_groups(parcels, "part", partial(_merge_counts, self.summary, order), schema)
 
@@ -204,13 +209,44 @@ class KatzModel:
             lost = sum(loss * n for loss, n in zip(losses, counts_of_counts, strict=False))
             return KatzModel(replace(summary, n_words=sum(counts_of_counts[1:]), unigram_loss=lost), [table])
 
-        summed = [*_ids(order - 1), "total", "lost", "shorter_kept", *_shorter_gram(order)[1:]]
-        by_context = map_batches(table, partial(_sum_by_context, summary), parcel_schema(summed))
+        summed = [*_ids(order - 1), *_CONTEXT_SUMS, *_shorter_gram(order)[1:]]
+        by_context = map_batches(table, partial(_sum_by_context, summary), _sent_schema(summed))
+        by_context = _presummed(by_context, summary.n_parts, _ids(order - 1), _CONTEXT_SUMS)
         schema = parcel_schema(_stored(order - 1, order))
         contexts = map_group_pairs(by_context, self.tables[-1], "part", partial(_weigh_contexts, summary), schema)
         return KatzModel(summary, [*self.tables[:-1], materialize(contexts, "contexts"), table])
 
 
+def _presummed(parcels: DataFrame, n_senders: int, key: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """The parcels, summed by ``key`` within teams of senders until a partition gets few enough for one task."""
+    names = parcels.drop("part", "sender").columns
+    while n_senders > PARCELS_PER_TASK:
+        n_senders = -(-n_senders // PARCELS_PER_TASK)
+        team = F.col("part").cast("long") * n_senders + F.pmod(F.xxhash64("sender"), F.lit(n_senders))
+        sum_team = partial(_sum_team, names, key, sums)
+        parcels = map_groups(parcels.withColumn("sender", team), "sender", sum_team, _sent_schema(names))
+    return parcels.drop("sender")
+
+
+def _among_copies(asked: DataFrame, table: DataFrame, n_blocks: int, fewest: int) -> tuple[DataFrame, DataFrame]:
+    """Give requests and partitions a ``copy`` to meet at. Only those that very many blocks ask get over ``fewest``."""
+    most, n_copies = max(fewest, -(-n_blocks // PARCELS_PER_TASK)), F.lit(fewest)
+    if most > fewest:
+        asked = materialize(asked, "requests")
+        demand = materialize(asked.groupBy("part").agg(F.ceil(F.count("*") / PARCELS_PER_TASK).alias("n_tasks")))
+        asked, table = lookup(asked, demand, ["part"], ["block"], "inner"), table.join(demand, "part")
+        n_copies = F.greatest("n_tasks", n_copies)
+    first = F.col("part").cast("long") * most
+    return (
+        asked.withColumn("copy", first + F.pmod(F.xxhash64("block"), n_copies)).drop("n_tasks"),
+        table.withColumn("copy", F.explode(F.sequence(first, first + n_copies - 1))).drop("part", "n_tasks"),
+    )
+
+
+def _sent_schema(names: Sequence[str]) -> str:
+    return f"{parcel_schema(names)}, sender long"
+
+
 def _ids(order: int) -> list[str]:
     return [f"id_{place}" for place in range(order)]
 
@@ -414,7 +450,15 @@ def _count(summary: Summary, order: int, batches: Batches) -> Batches:
             columns["shorter_count"] = block.entry(order - 1, "count")[slot_of]
         if order > 2:
             columns["shorter_total"] = block.context_total(order - 1)[slot_of]
-        yield deal(grams.parts, columns)
+        yield _sent_by(block.row["block"], deal(grams.parts, columns))
+
+
+def _sent_by(sender: pa.Array, parcels: pa.RecordBatch) -> pa.RecordBatch:
+    return parcels.append_column("sender", pa.repeat(sender[0].cast(pa.int64()), len(parcels)))
+
+
+def _sum_team(names: Sequence[str], key: Sequence[str], sums: Sequence[str], parcels: pa.Table) -> pa.Table:
+    return _partition_row(parcels["part"], _summed(_unpacked(parcels, names), key, sums), sender=parcels["sender"][:1])
 
 
 def _merge_counts(summary: Summary, order: int, parcels: pa.Table) -> pa.Table:
@@ -440,7 +484,7 @@ def _sum_by_context(summary: Summary, batches: Batches) -> Batches:
         }
         columns = {name: grams[name] for name in context} | shares
         sums = _summed(columns | {name: grams[name] for name in _shorter_gram(order)[1:]}, context, list(shares))
-        yield deal(_part_of([sums[name] for name in context], summary.n_parts), sums)
+        yield _sent_by(row["part"], deal(_part_of([sums[name] for name in context], summary.n_parts), sums))
 
 
 def _weigh_contexts(summary: Summary, parcels: pa.Table, partition: pa.Table) -> pa.Table:
@@ -449,7 +493,7 @@ def _weigh_contexts(summary: Summary, parcels: pa.Table, partition: pa.Table) ->
     The weight is the probability that the discount frees, over the probability that the shorter context
     gives to the tokens not seen after this one.
     """
-    order, shares = summary.order - 1, ["total", "lost", "shorter_kept"]
+    order, shares = summary.order - 1, _CONTEXT_SUMS
     grams = _unpacked(partition, _stored(order, order))
     sums = _summed(_unpacked(parcels, [*_ids(order), *shares, *_shorter_gram(order + 1)[1:]]), _ids(order), shares)
     total, lost = _with_room(sums["total"], sums["lost"])

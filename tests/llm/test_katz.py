@@ -10,6 +10,7 @@ import pytest
 
 from atrium.llm import katz, queries
 from atrium.llm.katz import UNIT, KatzModel, good_turing_losses
+from atrium.llm.parcels import unpack
 from tests.llm.corpus import ascii_words, documents, odd_documents, with_clashing_columns
 from tests.support import assert_same_rows, dicts, records_of, tuples
 
@@ -96,6 +97,26 @@ def test_a_stored_model_scores_like_the_plain_recursion_and_is_normalised(spark,
     assert_same_rows(scores, [(doc_id, *plain.row(text)) for doc_id, text in rows])
 
 
+def test_a_word_of_every_block_is_counted_and_looked_up_by_many_tasks(spark):
+    counts = spark.range(5000).selectExpr("0 part", "X'07' id", "X'02' count", "id sender")
+    asked = spark.range(5000).selectExpr("IF(id < 10, 1, 0) part", "id block")
+    with mock.patch.object(katz, "PARCELS_PER_TASK", 50):
+        summed = katz._presummed(counts, 5000, ["id"], ["count"]).toArrow()
+        requests, copies = katz._among_copies(asked, spark.range(2).selectExpr("int(id) part", "id"), 5000, 1)
+    assert len(summed) <= 50 and unpack(summed["count"]).sum() == 10_000
+    loads = Counter(row["copy"] for row in dicts(requests))
+    assert loads.total() == 5000 and max(loads.values()) < 100
+    assert Counter(row["id"] for row in dicts(copies)) == {0: 100, 1: 1}
+
+
+def test_sharing_out_frequent_words_changes_no_score(spark):
+    training, texts = zipf_texts(3, 120), zipf_texts(4, 120, 900)
+    with mock.patch.multiple(katz, BLOCK_BYTES=4000, PARCELS_PER_TASK=4):
+        scores = KatzModel.fit(documents(spark, enumerate(training)), 3).score(documents(spark, enumerate(texts)))
+    plain = PlainKatz(training, 3)
+    assert_same_rows(scores, [(doc_id, *plain.row(text)) for doc_id, text in enumerate(texts)])
+
+
 def test_empty_tables(spark):
     untrained = KatzModel.fit(documents(spark, []))
     assert tuples(untrained.score(documents(spark, [(1, "two words")]))) == [(1, 3, 0, 0.0, 0.0)]
