@@ -22,6 +22,8 @@ from atrium.scratch import materialize
 
 CANDIDATES_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 8192
+# Blocks of wide vectors have fewer rows, so that a task's memory doesn't grow with the dimension.
+COMPONENTS_PER_BLOCK = 1 << 21
 
 _SCORES_AT_ONCE = 1 << 21
 _LONG = np.iinfo(np.int64)
@@ -46,11 +48,12 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, exclud
     """
     if k < 1:
         raise ValueError("k must be positive")
-    asking, n_query_blocks = _in_blocks(queries, QUERIES_PER_BLOCK)
-    offered, n_candidate_blocks = _in_blocks(candidates, CANDIDATES_PER_BLOCK)
-    first_tile = F.col("block") * n_candidate_blocks
+    asking, offered = _usable(queries), _usable(candidates)
+    n_query_blocks, n_candidate_blocks = _block_counts(asking, offered)
+    first_tile = F.pmod("key", F.lit(n_query_blocks)) * n_candidate_blocks
     query_tiles = F.sequence(first_tile, first_tile + n_candidate_blocks - 1)
-    candidate_tiles = F.sequence("block", F.lit(n_query_blocks * n_candidate_blocks - 1), F.lit(n_candidate_blocks))
+    last_tile, stride = F.lit(n_query_blocks * n_candidate_blocks - 1), F.lit(n_candidate_blocks)
+    candidate_tiles = F.sequence(F.pmod("key", stride), last_tile, stride)
     found = map_group_pairs(
         asking.withColumn("tile", F.explode(query_tiles)),
         offered.withColumn("tile", F.explode(candidate_tiles)),
@@ -104,12 +107,18 @@ def _magnitude(matrix: np.ndarray) -> int:
     return max(1, int(matrix.max()), -int(matrix.min()))
 
 
-def _in_blocks(vectors: DataFrame, rows_per_block: int) -> tuple[DataFrame, int]:
+def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("long"), F.explode(F.array(F.col("vector").cast("array<long>"))))
     usable = typed.toDF("vec_id", "vector").where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
-    keyed = materialize(usable.distinct().withColumn("key", F.xxhash64("vec_id", "vector")), "vectors")
-    n_blocks = max(1, -(-keyed.count() // rows_per_block))
-    return keyed.withColumn("block", F.pmod("key", F.lit(n_blocks))), n_blocks
+    return materialize(usable.distinct().withColumn("key", F.xxhash64("vec_id", "vector")), "vectors")
+
+
+def _block_counts(queries: DataFrame, candidates: DataFrame) -> list[int]:
+    """Into how many blocks each side is dealt. The longest vector counts, since a tile's are filled up to it."""
+    shapes = [side.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first() for side in (queries, candidates)]
+    fitting = max(1, COMPONENTS_PER_BLOCK // max(1, *(width for _, width in shapes)))
+    limits = QUERIES_PER_BLOCK, CANDIDATES_PER_BLOCK
+    return [max(1, -(-n_rows // min(limit, fitting))) for (n_rows, _), limit in zip(shapes, limits, strict=True)]
 
 
 def _matrices(*tables: pa.Table) -> list[np.ndarray]:

@@ -40,6 +40,16 @@ def test_results_are_those_of_scoring_all_pairs(spark, largest, k, exclude_own):
     assert_same_rows(found, brute_force(asking, offered, k, exclude_own))
 
 
+def test_wide_vectors_make_smaller_blocks(spark):
+    rng = random.Random(13)
+    narrow, wide = ([(i, [rng.randint(-9, 9) for _ in range(width)]) for i in range(40)] for width in (2, 100))
+    with mock.patch.object(top_k, "COMPONENTS_PER_BLOCK", 1000):
+        assert top_k._block_counts(vectors(spark, narrow[:20]), vectors(spark, narrow)) == [1, 1]
+        assert top_k._block_counts(vectors(spark, narrow[:20]), vectors(spark, wide)) == [2, 4]
+        found = top_inner_products(vectors(spark, wide[:20]), vectors(spark, wide), 3)
+    assert_same_rows(found, brute_force(wide[:20], wide, 3))
+
+
 def test_the_search_stops_long_before_the_lists_end():
     rng = np.random.default_rng(0)
     asking, offered = rng.integers(-99, 99, (20, 3)), rng.normal(0, 99, (8000, 3)).astype(np.int64)
