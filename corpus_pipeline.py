@@ -3,34 +3,46 @@
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works
 on all that the stage before kept. All but the last return the columns they were given, whatever else
 these hold, and an empty table stays empty.
+
+Run as a script, it writes shuffled shards of the sequences, and can be started again where it stopped.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atrium.llm.builds import Build, Step
 from atrium.llm.decontamination import drop_contaminated
 from atrium.llm.language_id import LanguageModel
 from atrium.llm.near_duplicates import drop_near_duplicates
-from atrium.llm.packing import pack
+from atrium.llm.packing import pack, sequences
 from atrium.llm.queries import SEQUENCE_TOKENS, TOKENIZER, read
+from atrium.llm.sharding import write_shards
 from atrium.llm.suffix_dedup import remove_repeats
 from atrium.llm.tokenizing import token_pieces
 from atrium.llm.vocabularies import tokenizer_file
-from atrium.scratch import materialize_steps
+from atrium.scratch import materialize_steps, written
+from atrium.session import build_session
 
 # Fifty words of three letters and a space, so that a passage of over fifty words is cut even if they are short.
 REPEAT_BYTES = 200
+# A text counts as foreign only against long odds, so that a rare word or two doesn't cost a short one its place.
+MIN_FAMILIARITY = 0.01
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows with a ``lang``, and drop the texts that are in none with even odds.
 
-    Null texts and those without a letter go. If no row has a ``lang``, nothing can be judged and all stay.
+    Null texts go, as do those without a letter and those in a language that no row is labelled with.
+    If no row has a ``lang``, nothing can be judged and all stay.
     """
     model = LanguageModel.fit(docs)
-    return model.keep_identified(docs, min_score=0.5) if model.languages else docs
+    return model.keep_identified(docs, min_score=0.5, min_familiarity=MIN_FAMILIARITY) if model.languages else docs
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,3 +88,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize_steps(spark, lambda: stage(spark, after(n_stages - 1), sf_dir), name)
 
     return after(len(STAGES))
+
+
+def build(spark: SparkSession, sf_dir: str, output: str, n_shards: int, seed: int = 0) -> list[Step]:
+    """Apply the stages and shuffle the sequences into shards, which the last of the returned steps holds.
+
+    Every stage's result stays in the folder ``output``, and a stage that is already there is skipped.
+    """
+    docs = read(spark, sf_dir, "documents")
+    folder = Build(spark, output, [docs, read(spark, sf_dir, "benchmark")])
+
+    def write_stage(stage: Callable[..., DataFrame], given: DataFrame, path: str) -> DataFrame:
+        return written(stage(spark, given, sf_dir), path)
+
+    for name, stage in STAGES:
+        docs = folder.step(name, partial(write_stage, stage, docs))
+    write = partial(write_shards, sequences(docs), n_shards=n_shards, key=["sequence_id"], seed=seed)
+    folder.step(f"shards_{n_shards}_seed_{seed}", write)
+    return folder.steps
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into shuffled shards of training sequences.")
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a run to go on with")
+    parser.add_argument("--shards", type=int, required=True, help="how many shards to write")
+    parser.add_argument("--seed", type=int, default=0, help="the seed of the shuffle")
+    options = parser.parse_args()
+    for step in build(build_session("corpus-pipeline"), options.data, options.output, options.shards, options.seed):
+        took = "earlier" if step.resumed else f"{step.seconds} s"
+        print(f"{step.name:24} {step.n_rows:>15,} rows {took:>10}  {step.path}")
+
+
+if __name__ == "__main__":
+    main()
