@@ -27,7 +27,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_clean(spark, data_dir):
     passage, own = prose(rng, 51), [f"{prose(rng, 200)}{mark}" for mark in "#%"]
     planted = {100: clean[0], 101: edited(rng, clean[3], 1), 102: own[0] + passage, 103: own[1] + passage}
     planted[104] = f"{prose(rng, 300)} {ITEM} {prose(rng, 10)}"
-    texts = [*clean.items(), *planted.items(), *odd_documents()]
+    # A sentence made up for the test, in a language without a label.
+    foreign = (105, "Сегодня в городе идёт дождь, и все сидят дома.")
+    texts = [*clean.items(), *planted.items(), foreign, *odd_documents()]
     rows = [(doc_id, text, langs.get(doc_id), None, len(text or "")) for doc_id, text in texts]
     docs = start = with_clashing_columns(literal_frame(spark, rows, DOCUMENTS))
 
@@ -40,6 +42,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_clean(spark, data_dir):
     cut = {row["doc_id"]: row["text"] for row in after["suffix_dedup"]}
 
     assert {*ids["language_id"]} >= {*clean, *planted} and {*ids["language_id"]}.isdisjoint({9001, 9002, 9003, 9004})
+    assert 105 not in ids["language_id"]
     assert {*ids["language_id"]} - {*ids["near_dedup"]} == {100, 101} and ids["near_dedup"].count(9006) == 1
     assert cut.items() >= (clean | {102: own[0], 103: own[1]}).items()
     assert all(row["n_chars"] == len(row["text"]) for row in after["suffix_dedup"])
@@ -57,3 +60,12 @@ def test_the_delivered_documents_come_out_without_copies(spark, small_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in records_of(small_dir, "documents")}
     kept = {piece["doc_id"] for piece in dicts(corpus_pipeline.run(spark, small_dir))}
     assert 0.7 * len(texts) < len(kept) == len({texts[doc_id] for doc_id in kept}) < len(texts)
+
+
+def test_a_build_writes_every_token_to_a_shard_and_can_be_dealt_again(spark, small_dir, tmp_path):
+    *_, packing, _ = corpus_pipeline.build(spark, small_dir, str(tmp_path), n_shards=2)
+    *stages, dealt = corpus_pipeline.build(spark, small_dir, str(tmp_path), n_shards=3)
+    assert all(stage.resumed for stage in stages) and not dealt.resumed
+    pieces, rows = dicts(spark.read.parquet(packing.path)), dicts(spark.read.parquet(dealt.path))
+    assert {row["shard"] for row in rows} == {0, 1, 2}
+    assert sum(len(row["ids"]) for row in rows) == sum(len(piece["ids"]) for piece in pieces) > 0
