@@ -2,8 +2,9 @@
 
 The machine's state is the role that spoke last. The template says which roles may speak in each
 state, in which states a conversation may end, how each role's turns are marked, and whose text is
-learned. Formatting is plain Spark SQL. Long conversations are cut into slices of turns, which start
-in the state that the slice before ended in.
+learned. Formatting is plain Spark SQL. A conversation of ordinary length is formatted in one window, so
+its text is shuffled once. Long ones are cut into slices of turns, which start in the state that the
+slice before ended in; the text and the faults are the same either way.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atrium.llm.tasks import Batches, map_batches
+from atrium.operators.frames import union_all
 from atrium.operators.joins import lookup
 from atrium.operators.ordered import with_position
 from atrium.scratch import materialize, rereadable
@@ -115,28 +117,12 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT) ->
     A null role or text is empty. Rows are ordered by ``turn``, nulls last, then by role and text; repeated
     rows are separate turns. Rows without a ``conv_id`` form one conversation. Other columns are not read.
     """
-    rows = _in_slices(turns)
-    along_slices = Window.partitionBy("slice.conv_id").orderBy("slice.number", "slice.section")
-    seams = (
-        rows.groupBy("slice")
-        .agg(F.max(F.struct("turn", "role"))["role"].alias("last_role"))
-        .select(
-            "slice",
-            F.lag("last_role").over(along_slices).alias("first_state"),
-            F.lead("last_role").over(along_slices).isNull().alias("is_last_slice"),
-        )
-    )
-    in_slice = Window.partitionBy("slice").orderBy("turn", "role", "text")
-    stepped = rows.join(seams, "slice").withColumns(
-        {
-            "place": F.row_number().over(in_slice),
-            "state": F.coalesce(F.lag("role").over(in_slice), "first_state"),
-            "is_last": F.lead("role").over(in_slice).isNull() & F.col("is_last_slice"),
-        }
-    )
-    segments = stepped.select("slice", "place", F.posexplode(_segments(template)).alias("part", "segment"))
-    position = F.struct("slice.number", "slice.section", "place", "part").alias("position")
-    return segments.where(F.col("segment").isNotNull()).select("slice.conv_id", position, "segment.*")
+    return union_all(_formatted_by_length(turns, template))
+
+
+def round_trip(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
+    """:func:`read_back` of :func:`format_conversations`. Only long conversations are shuffled again in between."""
+    return union_all(read_back(segments, template) for segments in _formatted_by_length(turns, template))
 
 
 def unescaped(text: str) -> str:
@@ -171,12 +157,66 @@ def read_back(segments: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
     return map_batches(columns, partial(_digest_all, template), ", ".join(map(" ".join, _DIGESTS.items())))
 
 
+def _formatted_by_length(turns: DataFrame, template: ChatTemplate) -> list[DataFrame]:
+    """The segments of the conversations that fit into one slice, and those of all others if there are any."""
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn")
+    said = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    rows = rereadable(turns.select("conv_id", turn, *said))
+    # Inside a struct, a null id joins like any other.
+    keyed = rows.withColumn("key", F.struct("conv_id"))
+    long = materialize(keyed.groupBy("key").count().where(F.col("count") > TURNS_PER_SLICE), "long")
+    if long.isEmpty():
+        return [_format_whole(rows, template)]
+    marked = lookup(keyed, long, ["key"], spread_by=["turn", "text"])
+    return [
+        _format_whole(marked.where(F.isnull("count")).select(rows.columns), template),
+        _format_sliced(marked.where(F.isnotnull("count")).select(rows.columns), template),
+    ]
+
+
+def _format_whole(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    only_slice = F.struct(*(F.lit(0).cast("long").alias(name) for name in ("number", "section")))
+    return _run_machine(rows, "conv_id", only_slice, F.lit(None), F.lit(True), template)
+
+
+def _format_sliced(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    rows = _in_slices(turns)
+    along_slices = Window.partitionBy("slice.conv_id").orderBy("slice.number", "slice.section")
+    seams = (
+        rows.groupBy("slice")
+        .agg(F.max(F.struct("turn", "role"))["role"].alias("last_role"))
+        .select(
+            "slice",
+            F.lag("last_role").over(along_slices).alias("first_state"),
+            F.lead("last_role").over(along_slices).isNull().alias("is_last_slice"),
+        )
+    )
+    seamed = rows.join(seams, "slice").withColumn("conv_id", F.col("slice.conv_id"))
+    return _run_machine(seamed, "slice", F.col("slice"), F.col("first_state"), F.col("is_last_slice"), template)
+
+
+def _run_machine(
+    rows: DataFrame, key: str, slice_no: Column, first_state: Column, is_last_slice: Column, template: ChatTemplate
+) -> DataFrame:
+    """The segments of each slice, which is the rows of one ``key``."""
+    in_slice = Window.partitionBy(key).orderBy("turn", "role", "text")
+    stepped = rows.withColumns(
+        {
+            "place": F.row_number().over(in_slice),
+            "state": F.coalesce(F.lag("role").over(in_slice), first_state),
+            "is_last": F.lead("role").over(in_slice).isNull() & is_last_slice,
+        }
+    )
+    numbers = (slice_no[name].alias(name) for name in ("number", "section"))
+    segments = stepped.select("conv_id", *numbers, "place", F.posexplode(_segments(template)).alias("part", "segment"))
+    position = F.struct("number", "section", "place", "part").alias("position")
+    return segments.where(F.col("segment").isNotNull()).select("conv_id", position, "segment.*")
+
+
 def _in_slices(turns: DataFrame) -> DataFrame:
     """Each row with its ``slice``: a run of its conversation's rows, of bounded length whatever the turn numbers."""
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    number, section = F.floor(turn / TURNS_PER_SLICE).alias("number"), F.lit(0).cast("long").alias("section")
-    said = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    rows = rereadable(turns.select(F.struct("conv_id", number, section).alias("slice"), turn.alias("turn"), *said))
+    number, section = F.floor(F.col("turn") / TURNS_PER_SLICE).alias("number"), F.lit(0).cast("long").alias("section")
+    rows = rereadable(turns.select(F.struct("conv_id", number, section).alias("slice"), "turn", "role", "text"))
     crowded = materialize(rows.groupBy("slice").count().where(F.col("count") > 2 * TURNS_PER_SLICE), "crowded")
     if crowded.isEmpty():
         return rows

@@ -9,10 +9,10 @@ from unittest import mock
 import pytest
 
 from atrium.llm import chat
-from atrium.llm.chat import INSTRUCT, ChatTemplate, Role, format_conversations, parse_turns, read_back
+from atrium.llm.chat import INSTRUCT, ChatTemplate, Role, format_conversations, parse_turns, read_back, round_trip
 from atrium.operators.frames import literal_frame
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_same_rows, dicts, largest_share, plan_of, records_of, session_settings
+from tests.support import assert_same_rows, dicts, largest_share, plan_of, records_of, session_settings, tuples
 
 
 def turns(spark, rows):
@@ -89,6 +89,19 @@ def test_any_text_and_role_survive_the_round_trip(spark, no_broadcast):
     assert_same_rows(audited, [(*row, len(texts[row[0]])) for row in expected_digests(rows)])
 
 
+def test_slicing_changes_neither_text_nor_faults(spark):
+    rows = turns(spark, hostile_rows())
+    whole = tuples(round_trip(rows))
+    with mock.patch.object(chat, "TURNS_PER_SLICE", 4):
+        assert_same_rows(round_trip(rows), whole)
+    assert_same_rows(round_trip(rows).drop("formatted_chars", "first_fault"), expected_digests(hostile_rows()))
+
+
+def test_ordinary_conversations_are_shuffled_once(spark, small_dir):
+    audited = round_trip(spark.read.parquet(f"{small_dir}/conversations.parquet"))
+    assert plan_of(audited).count("hashpartitioning(") == 1
+
+
 def test_a_template_may_learn_the_closing_mark(spark):
     bot = Role("<|bot|>", "<|end|>", followed_by=(), may_end=True, learn_text=True, learn_closing=True)
     template = ChatTemplate("<|go|>", ["human"], {"human": Role("<|human|>", "<|end|>", ["bot"]), "bot": bot})
