@@ -4,10 +4,11 @@ Texts are compared as sequences of word shingles, ignoring case and ASCII punctu
 
 1. A window slides over every document, a word at a time, and gets a 64-bit SimHash. Window sizes come
    from a ladder with steps of a quarter. An item belongs to the largest size it fills, and is
-   indexed by its first and its last window of that size.
+   indexed by several of its windows of that size, evenly spread from the first to the last.
 2. Fingerprints are cut into four blocks. Two that differ in at most ``radius`` bits differ in at most
    a quarter of that in one block, so looking up each block finds every one of them (multi-index
    hashing; Norouzi, Punjani and Fleet, 2012). A word-for-word copy has distance 0 and is always found.
+   Of edited ones right at the similarity 0.8, about 19 in 20 are.
 3. Each candidate passage, as long as the item unless the text ends, is verified by weighted Jaccard similarity.
    A shingle that ``n`` different items have weighs ``1 / (1 + ln n)``, so that shared instructions count for less.
 
@@ -36,8 +37,10 @@ from atrium.scratch import materialize
 
 # A larger benchmark is searched in several passes, each with an index of at most this size and one item.
 SHINGLES_PER_INDEX = 500_000
+# Each window gives an edited copy another chance to stay within the radius.
+WINDOWS_PER_ITEM = 5
 # Besides its shingles, an item counts as this many for its room in the Hamming tables.
-_ITEM_OVERHEAD = 50
+_ITEM_OVERHEAD = 25 * WINDOWS_PER_ITEM
 _BLOCKS = 4
 _LARGEST_WINDOW = 16_383
 _WINDOWS_AT_ONCE = 4096
@@ -146,7 +149,8 @@ class _BenchmarkIndex:
         for number, item in enumerate(items):
             size = window_size(len(item.shingles))
             prints = simhashes(item.shingles, [size])[size]
-            entries[item.width, size] += [(number, offset, prints[offset]) for offset in {0, len(prints) - 1}]
+            offsets = np.unique(np.linspace(0, len(prints) - 1, WINDOWS_PER_ITEM, dtype=np.int64))
+            entries[item.width, size] += [(number, offset, prints[offset]) for offset in offsets]
         # By shingle width and window size: the Hamming index, and each entry's item and place in the item.
         self._ladders: dict[int, dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]] = defaultdict(dict)
         for (width, size), rung in entries.items():

@@ -64,6 +64,13 @@ def test_light_edits_are_mostly_found_and_heavy_ones_never(spark):
     assert not any(heavy)
 
 
+def test_over_nine_in_ten_copies_at_the_least_similarity_are_found(spark):
+    rng = random.Random(50)
+    items = list(enumerate(prose(rng, 50) for _ in range(400)))
+    copies = [f"{prose(rng, 20)} {edited(rng, text, 1)} {prose(rng, 20)}" for _, text in items]
+    assert sum(map(bool, matches_of(spark, copies, items))) > 0.9 * len(items)
+
+
 def test_shingles_that_many_items_share_weigh_less(spark):
     instruction = " ".join(f"i{n}" for n in range(44))
     items = [(n, f"{instruction} a{n} b{n} c{n}") for n in range(20)]
