@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atrium.llm import near_duplicates
 from atrium.llm.decontamination import with_benchmark_matches
+from atrium.llm.fill_in_middle import Infilling, restored, with_infilling
+from atrium.llm.filter_audit import audit_filters
+from atrium.llm.jaccard_join import Overlap, jaccard_components
 from atrium.llm.katz import KatzModel
 from atrium.llm.language_id import LanguageModel
 from atrium.llm.licenses import LICENSE_NAMES, with_license_notices
 from atrium.llm.packing import pack
 from atrium.llm.sharding import write_shards
 from atrium.llm.suffix_dedup import bytes_outside, with_repeated_spans
+from atrium.llm.text_measures import measured
 from atrium.llm.tokenizing import token_pieces
 from atrium.llm.top_k import quantized, top_inner_products
 from atrium.llm.vocabularies import tokenizer_file
@@ -125,6 +131,40 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle, with digests of the example and of the text restored from it."""
+    infilling = Infilling(seed=1, percent=90, spm_percent=20)
+    examples = with_infilling(read(spark, data_dir, "documents").select("doc_id", "text"), infilling)
+    return examples.select(
+        *("doc_id", F.col("n_chars").alias("n"), "form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(spark, F.col("output"), F.col("form"), infilling), 256).alias("restored_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source in every order: short, repetitive, loud, marked-up and copied texts."""
+    failures = {
+        "A": F.col("n_words") < 200,
+        "B": 100 * F.col("n_distinct_words") < 50 * F.col("n_words"),
+        "C": 100 * F.col("n_capitals") > 2 * F.col("n_code_points"),
+        "D": F.col("has_symbol"),
+        "E": F.col("is_copy"),
+    }
+    has_symbol = F.col("text").rlike("[#$%&*|]").alias("has_symbol")
+    docs = measured(read(spark, data_dir, "documents").select("doc_id", "source", "text", has_symbol))
+    verdicts = (F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic"))
+    labelled = docs.join(read(spark, data_dir, "labels").groupBy("doc_id").agg(*verdicts), "doc_id", "left")
+    losses = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
+    audit = audit_filters(labelled, failures, F.col("source"), losses)
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component and number of links, where links share 85% of their four-word shingles."""
+    return jaccard_components(read(spark, data_dir, "documents"), Overlap(4, Fraction(85, 100)))
+
+
 def _text() -> Column:
     return F.coalesce("text", F.lit(""))
 

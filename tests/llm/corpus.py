@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atrium.operators.frames import literal_frame
+from atrium.sql_checks import check_sql
+from tests.support import assert_same_rows
 
 Document = tuple[int | None, str | None]
 
@@ -72,3 +78,23 @@ def ascii_words(text: str | None) -> list[bytes]:
 def word_shingles(text: str | None, width: int) -> list[tuple[bytes, ...]]:
     words = ascii_words(text)
     return [tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, any(words)))]
+
+
+def odd_data_dir(folder: Path) -> str:
+    """A data folder whose documents have the odd texts, each under an id of its own, and some labels."""
+    texts = [text for _, text in odd_documents()] + ["a <M> b", "A B C # d", "word " * 300]
+    ids = list(range(-2, len(texts) - 2))
+    sources = [(None, "", "web")[doc_id % 3] for doc_id in ids]
+    pq.write_table(pa.table({"doc_id": ids, "text": texts, "source": sources}), folder / "documents.parquet")
+    labels = {"doc_id": [0, 3, 4, 99], "quality": [1, None, 1, 1], "toxic": [None, 1, 0, 1]}
+    pq.write_table(pa.table(labels), folder / "labels.parquet")
+    return str(folder)
+
+
+def assert_matches_corpus_sql(result: DataFrame, name: str, data_dir: str) -> None:
+    with duckdb.connect() as connection:
+        for table in ("documents", "labels"):
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        expected = connection.sql(check_sql(name))
+        assert result.columns == expected.columns
+        assert_same_rows(result, expected.fetchall())
