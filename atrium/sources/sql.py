@@ -24,6 +24,7 @@ def query_frames(
 
     The text runs as a subquery, so a command such as ``DROP`` or ``INSERT`` is a syntax error. A query
     that reads anything but the frames, be it a table, a view or a path, or that calls outside code, is refused.
+    So is one with ``${``, which Spark would fill in from the environment or the settings before parsing it.
     """
     query, values = sql.strip().removesuffix(";"), dict(parameters or {})
     # Tried on rows of nulls in place of the frames, a query must turn out to read nothing at all.
@@ -35,7 +36,10 @@ def query_frames(
 
 def _over(tables: Mapping[str, str], query: str) -> str:
     named = ", ".join(f"{require_identifier(name)} AS ({rows})" for name, rows in tables.items())
-    return f"SELECT * FROM ({'WITH ' if tables else ''}{named} SELECT * FROM (\n{query}\n))"
+    statement = f"SELECT * FROM ({'WITH ' if tables else ''}{named} SELECT * FROM (\n{query}\n))"
+    if "${" in statement:
+        raise ValueError("a query may use only the tables it is given, and no ${variable}; pass values as parameters")
+    return statement
 
 
 def _null_row(rows: DataFrame) -> str:
