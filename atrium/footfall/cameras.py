@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from atrium.functions.json_values import as_list, as_object, as_written, mark_strings, open_document
+from atrium.functions.json_values import as_object, as_objects, as_written, is_present, quote_numbers, with_document
 from atrium.functions.text import trimmed_or_null
 from atrium.functions.times import since_epoch
 from atrium.operators.frames import with_costly_columns
@@ -38,18 +38,13 @@ def answers(responses: DataFrame, endpoint: str) -> DataFrame:
     def texts(element: Column) -> Column:
         return F.struct(*(as_written(element[name]).alias(name) for name in listed_fields))
 
-    value = F.col("value")
-    if listed_fields:
-        payload = F.transform(F.transform(as_list(value), lambda element: as_object(element, listed_fields)), texts)
-    else:
-        payload = as_written(value)
+    value, body = F.col("value"), quote_numbers(F.col("body_json"), ["id", "name"])
     opened = with_costly_columns(
-        responses.where(F.col("endpoint") == endpoint),
-        marked=mark_strings(F.col("body_json")),
-        value=open_document(F.col("marked"), [field])[field],
-        payload=payload,
+        with_document(responses.where(F.col("endpoint") == endpoint), body),
+        value=as_object(F.col("document"), [field])[field],
+        payload=F.transform(as_objects(value, listed_fields), texts) if listed_fields else as_written(value),
     )
-    return opened.where(value.isNotNull()).select("run_at", "object_id", "response_id", "payload")
+    return opened.where(is_present(value)).select("run_at", "object_id", "response_id", "payload")
 
 
 def listed_units(responses: DataFrame) -> DataFrame:

@@ -1,98 +1,87 @@
 """Strict reading of JSON documents.
 
 Given a typed schema, ``from_json`` turns the number 5 into the text "5" and the text "5" into null,
-and cannot tell a wrongly typed field from a broken document. So a document's strings are marked
-first, and it is then opened one level at a time with every value read as text. The ``as_*`` functions
-take such a value and give null unless it is of their kind.
+and cannot tell a wrongly typed field from a broken document. So a document is parsed, once, into a
+VARIANT, whose values keep their kind. The ``as_*`` functions take such a value and give null unless it is of theirs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from atrium.functions.reuse import let
 from atrium.functions.text import matches
+from atrium.operators.frames import with_costly_columns
 
-_MARK = "~"
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_UP_TO_NEXT_STRING = rf'\G((?:[^"]++|"{_STRING_BODY}"\s*+:)*+")'
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
-def mark_strings(text: Column) -> Column:
-    """JSON text in which every string that is a value, not a key, starts with a mark."""
-    return F.regexp_replace(text, f'{_UP_TO_NEXT_STRING}({_STRING_BODY}")', f"$1{_MARK}$2")
+def with_document(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``document``: the text as a VARIANT if it is exactly one well-formed JSON object, else null.
 
-
-def quote_numbers(text: Column, fields: Iterable[str]) -> Column:
-    """JSON text in which the named fields' numbers are strings, so that they stay as written (``1.50``)."""
-    return F.regexp_replace(text, rf'("(?:{"|".join(fields)})"\s*:\s*)({_NUMBER})', '$1"$2"')
-
-
-def open_document(marked: Column, fields: Iterable[str]) -> Column:
-    """The values of ``fields`` if the text is exactly one well-formed JSON object, else null.
+    Of a repeated key the last value counts. Spark has only a session setting for that, which this turns on.
 
     Spark's parser stops after the first value and would overlook whatever follows it. The text is
-    therefore parsed as the first element of a list whose second element must hold the text's own hash.
+    therefore parsed as the first element of a list whose second element must be the text's own hash.
     """
-    seal = F.xxhash64(marked).cast("string")
-    sealed = F.concat(F.lit('{"pair":['), marked, F.lit(',{"_seal":'), seal, F.lit("}]}"))
-    parsed = F.from_json(sealed, f"pair array<{_texts([*fields, '_seal'])}>, broken string", _STRICT)
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    body, seal = F.col("_text"), F.xxhash64("_text")
+    sealed = F.when(body.rlike(r"\A\s*\{"), F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
+    document = F.when(F.try_variant_get("_pair", "$[1]", "bigint") == seal, F.variant_get("_pair", "$[0]", "variant"))
+    parsed = with_costly_columns(rows, _text=text, _pair=F.try_parse_json(sealed), document=document)
+    return parsed.drop("_text", "_pair")
 
-    def is_intact(result: Column) -> Column:
-        return result["broken"].isNull() & (F.get(result["pair"], 1)["_seal"] == seal)
 
-    return F.get(F.get(F.filter(F.array(parsed), is_intact), 0)["pair"], 0)
+def quote_numbers(text: Column, fields: Iterable[str]) -> Column:
+    """JSON text in which the named fields' numbers are strings, so that they stay as written (``1.50``)."""
+    return F.regexp_replace(text, rf'("(?:{"|".join(fields)})"\s*:\s*)({_NUMBER})', '$1"$2"')
 
 
 def as_object(value: Column, fields: Iterable[str]) -> Column:
-    return F.when(value.startswith("{"), F.from_json(value, _texts(fields)))
-
-
-def as_list(value: Column) -> Column:
-    return F.when(is_list(value), F.from_json(value, "array<string>"))
+    """A struct of an object's values for ``fields``."""
+    return F.try_variant_get(value, "$", _values(fields))
 
 
 def as_objects(value: Column, fields: Iterable[str]) -> Column:
-    """A list whose elements are all objects or null; faster than opening them one by one."""
-    return F.when(is_list(value), F.from_json(value, f"array<{_texts(fields)}>"))
+    """:func:`as_object` of each element of a list."""
+    return F.try_variant_get(value, "$", f"array<{_values(fields)}>")
 
 
-def is_list(value: Column) -> Column:
-    return value.startswith("[").eqNullSafe(True)
+def is_present(value: Column) -> Column:
+    """Whether a field is there and isn't null."""
+    return value.isNotNull() & ~F.is_variant_null(value)
 
 
 def is_true(value: Column) -> Column:
-    return value.eqNullSafe("true")
+    return (F.to_json(value) == "true").eqNullSafe(True)
 
 
 def as_text(value: Column) -> Column:
-    return F.when(value.startswith(_MARK), _unmarked(value))
+    return F.when(_is_string(value), as_written(value))
 
 
 def as_written(value: Column) -> Column:
-    """The text of a string, and the JSON of any other value."""
-    return F.coalesce(as_text(value), F.regexp_replace(value, f'{_UP_TO_NEXT_STRING}{_MARK}?({_STRING_BODY}")', "$1$2"))
+    """The text of a string, and compact JSON for any other value; see also :func:`quote_numbers`."""
+    return value.cast("string")
 
 
 def as_number(value: Column) -> Column:
     """A JSON number, or a string of digits with optional sign and fraction, as a double."""
-    spelled = value.startswith(_MARK) & matches(value, rf"{_MARK}-?\d+(?:\.\d+)?")
-    return F.when(spelled, _unmarked(value)).otherwise(value).try_cast("double")
+    text = as_written(value)
+    return F.when(~_is_string(value) | matches(text, r"-?\d+(?:\.\d+)?"), text.try_cast("double"))
 
 
 def as_integer(value: Column) -> Column:
     """A whole number that fits 32 bits, be it written ``25``, ``25.0`` or ``"25"``."""
-    number = as_number(value)
-    return F.coalesce(value.try_cast("int"), F.when(number % 1 == 0, number.try_cast("int")))
+    return let(as_number(value), lambda number: F.when(number % 1 == 0, number.try_cast("int")))
 
 
-def _unmarked(value: Column) -> Column:
-    return F.substr(value, F.lit(len(_MARK) + 1))
+def _is_string(value: Column) -> Column:
+    return F.schema_of_variant(value) == "STRING"
 
 
-def _texts(fields: Iterable[str]) -> str:
-    return "struct<" + ", ".join(f"`{name}`: string" for name in fields) + ">"
+def _values(fields: Iterable[str]) -> str:
+    return "struct<" + ", ".join(f"`{name}`: variant" for name in fields) + ">"

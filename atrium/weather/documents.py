@@ -49,20 +49,19 @@ def _lacks_a_field(typed: Column, fields: dict) -> Column:
 
 @built_once
 def _reading_steps() -> dict[str, Column]:
-    document, results, days = F.col("document"), F.col("results"), F.col("days")
-    forecast = results["forecast"]
+    answer, results, days = F.col("answer"), F.col("results"), F.col("days")
+    forecast = json_values.as_objects(results["forecast"], DAY_FIELDS)
     return {
-        "marked": json_values.mark_strings(json_values.quote_numbers(F.col("body_json"), COORDINATES)),
-        "document": json_values.open_document(F.col("marked"), ["valid_key", "results"]),
-        "results": json_values.as_object(document["results"], [*READING_FIELDS, *COORDINATES, "forecast"]),
+        "answer": json_values.as_object(F.col("document"), ["valid_key", "results"]),
+        "results": json_values.as_object(answer["results"], [*READING_FIELDS, *COORDINATES, "forecast"]),
         "reading": _typed(results, READING_FIELDS),
-        "days": F.transform(json_values.as_objects(forecast, DAY_FIELDS), lambda day: _typed(day, DAY_FIELDS)),
+        "days": F.transform(forecast, lambda day: _typed(day, DAY_FIELDS)),
         "verdict": (
             F.when(F.col("id_cidade").isNull(), "no_city")
-            .when(document.isNull(), "bad_json")
-            .when(~json_values.is_true(document["valid_key"]), "invalid_key")
-            .when(~json_values.is_list(forecast) | _lacks_a_field(F.col("reading"), READING_FIELDS), "bad_results")
-            .when(days.isNull() | F.exists(days, lambda day: _lacks_a_field(day, DAY_FIELDS)), "bad_day")
+            .when(answer.isNull(), "bad_json")
+            .when(~json_values.is_true(answer["valid_key"]), "invalid_key")
+            .when(days.isNull() | _lacks_a_field(F.col("reading"), READING_FIELDS), "bad_results")
+            .when(F.exists(days, lambda day: _lacks_a_field(day, DAY_FIELDS)), "bad_day")
             .when(F.exists(days, lambda day: parse_day_first_date(day["ds_data_completa"]).isNull()), "bad_date")
             .otherwise("ok")
         ),
@@ -75,7 +74,8 @@ def validated(responses: DataFrame) -> DataFrame:
     The verdict is the first fault found, or ``ok``. Only a rejected document keeps its ``body_json``.
     """
     weather = use_all_cores(responses.where(F.col("endpoint") == "weather"), "response_id")
-    return with_costly_columns(weather, **_reading_steps()).select(
+    parsed = json_values.with_document(weather, json_values.quote_numbers(F.col("body_json"), COORDINATES))
+    return with_costly_columns(parsed, **_reading_steps()).select(
         "response_id",
         "id_cidade",
         "run_at",

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from atrium.functions import json_values, numbers, periods, plates, readable, text, times
+from atrium.operators.frames import literal_frame
 from tests.support import at, evaluate
 
 
@@ -122,17 +123,21 @@ def test_readable_figures(spark):
     check(spark, lambda pair: readable.percent_text(pair[0], pair[1]), shares, "array<bigint>")
 
 
+def check_documents(spark, function, cases: dict, quoted=()):
+    texts = literal_frame(spark, [(case,) for case in cases], "text string")
+    parsed = json_values.with_document(texts, json_values.quote_numbers(F.col("text"), quoted))
+    assert dict(parsed.select("text", function(F.col("document"))).collect()) == cases
+
+
 def value_of(document):
-    return json_values.open_document(json_values.mark_strings(document), ["v"])["v"]
+    return json_values.as_object(document, ["v"])["v"]
 
 
 def test_only_one_whole_object_is_a_document(spark):
-    def opens(document):
-        return json_values.open_document(json_values.mark_strings(document), ["v"]).isNotNull()
-
     broken = ['{"v":1} x', '{"v":1}{}', '{"v":1},{}', '{"v":1}]}', '{"v":1,}', "{'v':1}", '{"v":NaN}', '{"v":01}']
     others = ["[{}]", "null", "5", '"{}"', "", None, '{"v":"a\nb"}', '{"w":[tru]}']
-    check(spark, opens, {"{}": True, ' {"v":1,"v":2}\n': True, **dict.fromkeys(broken + others, False)})
+    cases = {"{}": True, ' {"v":1,"v":2}\n': True, **dict.fromkeys(broken + others, False)}
+    check_documents(spark, F.isnotnull, cases)
 
 
 @pytest.mark.parametrize(
@@ -145,17 +150,25 @@ def test_only_one_whole_object_is_a_document(spark):
     ],
 )
 def test_json_values_keep_their_kind(spark, kind, cases):
-    check(
+    check_documents(
         spark, lambda document: kind(value_of(document)), {f'{{"v" : {value}}}': want for value, want in cases.items()}
     )
 
 
 def test_quoted_numbers_stay_as_written(spark):
     cases = {'{"v": -21.7950}': "-21.7950", '{"v":1E2}': "1E2", '{"v":"x"}': "x", "{}": None}
-    check(spark, lambda document: json_values.as_written(value_of(json_values.quote_numbers(document, ["v"]))), cases)
+    check_documents(spark, lambda document: json_values.as_written(value_of(document)), cases, quoted=["v"])
 
 
 def test_lists_and_objects_stay_as_written(spark):
     values = ['{"pt":"Porta"}', '["~",{"~a":["b:","\\":\\"~"]},1]', "[]"]
     cases = {f'{{"v":{value}}}': value for value in values}
-    check(spark, lambda document: json_values.as_written(value_of(document)), cases)
+    check_documents(spark, lambda document: json_values.as_written(value_of(document)), cases)
+
+
+def test_an_element_that_is_no_object_spoils_only_itself(spark):
+    def ids(document):
+        return F.transform(json_values.as_objects(value_of(document), ["id"])["id"], json_values.as_written)
+
+    cases = {'{"v":[{"id":1,"id":"a"},5,null,[],{}]}': ["a", *[None] * 4], '{"v":{}}': None, '{"v":"[]"}': None}
+    check_documents(spark, ids, cases)

@@ -10,6 +10,7 @@ from atrium.parking.misreads import misread_links
 from atrium.parking.visits import visits
 from atrium.sources.tables import read_tables
 from atrium.vehicles.plate_cycle import drained
+from atrium.weather.documents import validated
 from tests.support import largest_share, plan_of, session_settings, unbounded_broadcasts
 
 QUERIES = ready_made_queries()
@@ -25,6 +26,11 @@ def test_matching_and_parsing_need_no_loops_unbounded_broadcasts_or_python(spark
     assert unbounded_broadcasts(plan) == 0
 
 
+def test_a_weather_document_is_parsed_once(spark, small_dir):
+    plan = plan_of(validated(*read_tables(spark, small_dir, "api_responses")).where("verdict = 'ok'"))
+    assert plan.count("parseJson") == 1 and "from_json" not in plan
+
+
 def test_the_span_and_the_columns_reach_the_ledger_scan(spark, small_dir):
     (scan,) = (line for line in plan_of(QUERIES["store_sales_average"](spark, small_dir)).split("\n") if "Scan" in line)
     assert "GreaterThanOrEqual(dt_movimento,2024-11-01)" in scan and "EqualTo(entry_kind,venda)" in scan
