@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atrium.operators.frames import fits_broadcast
+from atrium.operators.seek import narrowed
 
 ACTION = "merge_action"
 
@@ -49,8 +50,21 @@ def merge(
 
 def unseen(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is not stored; a null in a key is a value like any other."""
-    affected, _ = split_by_keys(stored.select(*key), incoming, key)
-    return _join_keys(incoming, affected, key, "left_anti")
+    return without_keys(incoming, near_keys(stored, incoming, key), key)
+
+
+def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that have the key of any of ``others``. A few keys are sought, and the rest is left unread."""
+    return _join_keys(narrowed(rows, others, key), others.select(*key).distinct(), key, "left_semi")
+
+
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    return _join_keys(rows, others, key, "left_anti")
+
+
+def near_keys(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first part of :func:`split_by_keys`, for which a few keys need not even read the whole table."""
+    return split_by_keys(narrowed(stored, incoming, key), incoming, key)[0]
 
 
 def split_by_keys(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -61,7 +75,7 @@ def split_by_keys(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) ->
     """
     if fits_broadcast(stored) or not fits_broadcast(incoming):
         return stored, stored.limit(0)
-    return _join_keys(stored, incoming, key, "left_semi"), _join_keys(stored, incoming, key, "left_anti")
+    return _join_keys(stored, incoming, key, "left_semi"), without_keys(stored, incoming, key)
 
 
 def _join_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:

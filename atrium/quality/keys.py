@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from atrium.functions.reuse import built_once
 from atrium.operators.frames import estimated_bytes, union_all
-from atrium.operators.merge import split_by_keys
+from atrium.operators.merge import near_keys
 
 # Keys that take less room than this are counted by one task, which is quicker than any shuffle.
 _BYTES_FOR_ONE_TASK = 512 * 1024
@@ -25,7 +25,7 @@ def key_faults(offered: DataFrame, stored: DataFrame, key: Sequence[str], nullab
     With ``nullable``, a null is a value like any other.
     """
     offered = offered.select(*key)
-    near, _ = split_by_keys(stored.select(*key), offered, key)
+    near = near_keys(stored, offered, key).select(*key)
     keys = offered.withColumn("_offered", F.lit(1)).union(near.withColumn("_offered", F.lit(0)))
     if estimated_bytes(keys) <= _BYTES_FOR_ONE_TASK:
         keys = keys.coalesce(1)

@@ -31,20 +31,24 @@ def try_writes(warehouse: Warehouse, writes: Iterable[Write]) -> DataFrame:
     return literal_frame(warehouse.spark, outcomes, _REPORT)
 
 
-def _tried(warehouse: Warehouse, write: Write) -> tuple:
-    how, table, rows = write
-    before = warehouse.read(table)
+def refusal(warehouse: Warehouse, write: Write) -> str | None:
+    """Commit a write on its own, or log and return why its table's key forbids it."""
+    try:
+        with warehouse.transaction() as transaction:
+            write.how(transaction, write.table, write.rows)
+    except KeyViolation as violation:
+        log.warning("%s", violation)
+        return str(violation)
+    return None
 
-    def refusal() -> str | None:
-        try:
-            with warehouse.transaction() as transaction:
-                how(transaction, table, rows)
-        except KeyViolation as violation:
-            log.warning("%s", violation)
-            return str(violation)
-        return None
 
+def _tried(warehouse: Warehouse, write: Write) -> tuple:
+    _, table, rows = write
+    before = warehouse.read(table)
     n_rows, faults, cause = run_together(
-        warehouse.spark, rows.count, lambda: key_faults(rows, before, table.key, table.nullable_key), refusal
+        warehouse.spark,
+        rows.count,
+        lambda: key_faults(rows, before, table.key, table.nullable_key),
+        lambda: refusal(warehouse, write),
     )
     return n_rows, *faults.values(), "refused" if cause else "published", warehouse.read(table).count(), cause

@@ -9,10 +9,11 @@ so a frame keeps reading the version it was made from.
 from __future__ import annotations
 
 import json
+import re
 import threading
 import uuid
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
@@ -22,19 +23,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from atrium.filesystem import Folder
-from atrium.operators.frames import as_struct_type, conform, empty_frame, fits_broadcast
-from atrium.operators.merge import ACTION, merge, unseen
+from atrium.operators.frames import as_struct_type, conform, empty_frame, estimated_bytes, fits_broadcast
+from atrium.operators.latest import last_per_key
+from atrium.operators.merge import ACTION, merge, near_keys, unseen, with_keys, without_keys
+from atrium.operators.seek import bloom_filter_options
 from atrium.quality.keys import KeyViolation, key_faults
 from atrium.quality.names import require_identifier
 from atrium.scratch import materialize, scratch_path, scratch_scope
+from atrium.sinks import catalog
 from atrium.sources.sql import query_frames
 
 # A table gets more buckets once they hold twice this many rows each.
 ROWS_PER_BUCKET = 2_000_000
+# Logged changes are folded into their table above this size, so that readers can broadcast those that aren't.
+OPEN_CHANGE_BYTES = 8 << 20
 
 _PARTITION = "_partition"
 _UNPARTITIONED = ""
-_SETTINGS = ("key", "partition_by", "bucket_by", "nullable_key", "rows_move", "description")
+_OPEN = "open"
+_SETTINGS = "key partition_by bucket_by cluster_by nullable_key rows_move logged_with description".split()
 _COMMIT_LOCK = threading.Lock()
 
 Figures = dict[str, Any]
@@ -54,8 +61,13 @@ class Table:
 
     Keyed writes and their checks touch only the partitions that incoming rows fall into. These are given
     by ``partition_by``, a SQL expression for a date or a plain word, and by a hash of ``bucket_by``, whose
-    number of buckets grows with the table. A key must always fall into the same partition, or with
-    ``rows_move`` at least into the same bucket.
+    number of buckets grows with the table. The key holds across all of them. Where it doesn't decide the
+    partition, a :attr:`key_index` tells which one has it; or, with ``rows_move``, meant for a few partitions
+    such as states, it is sought in each.
+
+    A table that is mostly joined may instead have ``cluster_by``, a SQL expression for its join key; see
+    :meth:`Transaction.in_catalog`. One whose rows often change has ``logged_with``, the columns that describe
+    a change; see :meth:`Transaction.amend`.
 
     The ``description`` and the columns' ``comments`` are stored with the table.
     """
@@ -65,13 +77,19 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     bucket_by: tuple[str, ...] = ()
+    cluster_by: str | None = None
     nullable_key: bool = False
     rows_move: bool = False
+    logged_with: str | None = None
     description: str | None = None
     comments: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     def __post_init__(self) -> None:
         require_identifier(self.name)
+        if self.cluster_by and (self.partition_by or self.bucket_by):
+            raise ValueError(f"{self.name} cannot be both clustered and partitioned")
+        if self.rows_move and not set(self.bucket_by) <= set(self.key):
+            raise ValueError(f"the rows of {self.name} move, so its key must decide their bucket")
 
     @classmethod
     def stored_as(cls, name: str, entry: Mapping[str, Any]) -> Table:
@@ -87,15 +105,38 @@ class Table:
 
         return StructType(list(map(commented, as_struct_type(self.columns))))
 
+    @cached_property
+    def placing_columns(self) -> set[str]:
+        """The columns that decide a row's partition."""
+        words = {word.strip("`") for word in re.findall(r"`[^`]*`|\w+", (self.partition_by or "").lower())}
+        return {*(name for name in self.schema.names if name.lower() in words), *self.bucket_by}
+
+    @cached_property
+    def key_index(self) -> Table | None:
+        """An ordinary table, bucketed by the key, of every key with the columns that place its row."""
+        if not self.key or self.rows_move or self.placing_columns <= set(self.key):
+            return None
+        columns = StructType([column for column in self.schema if column.name in {*self.key, *self.placing_columns}])
+        return Table(f"{self.name}_keys", columns, self.key, bucket_by=self.key, nullable_key=self.nullable_key)
+
+    @cached_property
+    def change_log(self) -> Table | None:
+        """An ordinary table of every amended row as it was afterwards, in the order of ``change_no``."""
+        if self.logged_with is None:
+            return None
+        columns = StructType([*self.schema, *as_struct_type(f"{self.logged_with}, change_no bigint, is_open boolean")])
+        return Table(f"{self.name}_log", columns, partition_by=f"IF(is_open, '{_OPEN}', 'folded')")
+
+    def bucket(self, n_buckets: int) -> Column:
+        hashed = F.xxhash64(*(F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by))
+        return F.pmod(hashed, F.lit(n_buckets)).cast("string")
+
     def partition(self, n_buckets: int) -> Column | None:
         """The name of each row's partition, such as ``2025-11-10`` or ``pending.7``; ``None`` if there is only one."""
-        if not self.partition_by and n_buckets == 1:
+        if self.cluster_by or (not self.partition_by and n_buckets == 1):
             return None
         value = F.expr(f"coalesce(CAST({self.partition_by} AS STRING), 'none')" if self.partition_by else "'bucket'")
-        if n_buckets == 1:
-            return value
-        hashed = F.xxhash64(*(F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by))
-        return F.concat_ws(".", value, F.pmod(hashed, F.lit(n_buckets)))
+        return value if n_buckets == 1 else F.concat_ws(".", value, self.bucket(n_buckets))
 
 
 def by_week(time_column: str) -> str:
@@ -138,7 +179,10 @@ class Warehouse:
 
     def has_completed(self, job: str, run: object) -> bool:
         """Whether ``run`` is the last run of ``job`` that was committed."""
-        return self.last_commit()["runs"].get(job) == str(run)
+        return self.last_run(job) == str(run)
+
+    def last_run(self, job: str) -> str | None:
+        return self.last_commit()["runs"].get(job)
 
     def declaration(self, name: str) -> Table:
         """A table as it was declared when last written."""
@@ -163,6 +207,7 @@ class Transaction:
     """
 
     def __init__(self, warehouse: Warehouse, completes: tuple[str, object] | None = None):
+        self.spark = warehouse.spark
         self._warehouse = warehouse
         self._base = warehouse.last_commit()
         self._changes: dict[str, dict[str, Any]] = {"tables": {}, "runs": {}}
@@ -180,23 +225,42 @@ class Transaction:
         if entry is None and isinstance(table, str):
             raise KeyError(f"no table named {name!r}")
         chosen = (folders for value, folders in self._folders(name).items() if _is_among(value, partitions))
-        return self._open(StructType.fromJson(entry["schema"]) if entry else table.schema, chosen)
+        stored = Table.stored_as(name, entry) if entry else table
+        rows = self._open(stored.schema, chosen)
+        if (changes := self._open_changes(stored)) is None:
+            return rows
+        latest = conform(last_per_key(changes, stored.key, ["change_no"]), stored.schema, fill_missing=True)
+        wanted = _falls_among(stored.partition(self.buckets(stored)), partitions)
+        return without_keys(rows, changes, stored.key).union(latest.where(wanted))
+
+    def in_catalog(self, table: Table) -> AbstractContextManager[DataFrame]:
+        """For the length of a block, a clustered table with its ``cluster_key``, as Spark's planner can use it.
+
+        Joins and aggregates on that key shuffle nothing; a join needs as many :meth:`buckets` on both sides.
+        """
+        root = self._warehouse.folder
+        paths = [root.child(folder) for folder in self._folders(table.name).get(_UNPARTITIONED, [])]
+        schema = self.read(table).schema
+        return catalog.bucketed_table(self.spark, schema, root.child(table.name), paths, self.buckets(table))
 
     def matching(self, table: Table, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The stored rows that equal any of ``rows`` in the columns ``on``, sought only in their partitions."""
-        stored = self.read(table, self.partitions_of(table, rows))
-        return stored.join(rows.select(*on).distinct(), list(on), "left_semi").select(stored.columns)
+        return with_keys(self.read(table, self._partitions_to_search(table, rows, set(on))), rows, on)
+
+    def near(self, table: Table, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Stored rows that include the :meth:`matching` ones, for a join that will sort out the others itself."""
+        return near_keys(self.read(table, self._partitions_to_search(table, rows, set(on))), rows, on)
 
     def unstored(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows``, with all their columns and written down, whose key the table lacks."""
         rows = materialize(rows)
         if not self.partitions(table):
             return rows
-        return materialize(unseen(self.read(table, self.partitions_of(table, rows)), rows, table.key))
+        return materialize(without_keys(rows, self.near(table, rows, table.key), table.key))
 
     def partitions_of(self, table: Table, rows: DataFrame) -> list[str] | None:
         """The partitions that rows fall into; ``None``, which stands for all, if the table has only one."""
-        if (partition := table.partition(self._buckets(table))) is None:
+        if (partition := table.partition(self.buckets(table))) is None:
             return None
         return rows.agg(F.collect_set(partition)).first()[0]
 
@@ -204,6 +268,9 @@ class Transaction:
         """The values, as text and in order, of the partitions that hold rows."""
         return sorted(self._folders(table.name))
 
+    def buckets(self, table: Table) -> int:
+        return (self._entry(table.name) or {}).get("buckets", 1)
+
     def changed_partitions(self, table: Table) -> list[str]:
         """The partitions that this transaction has written rows to."""
         before = self._base["tables"].get(table.name, {}).get("partitions", {})
@@ -213,13 +280,21 @@ class Transaction:
         self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None, **figures: Column
     ) -> Figures:
         """Put ``rows`` in the place of the whole table, or of the named partitions."""
+        if partitions is None or len(partitions):
+            self.fold(table)
         kept = {value: each for value, each in self._folders(table.name).items() if not _is_among(value, partitions)}
-        n_buckets = self._buckets(table)
+        n_buckets = self.buckets(table)
         written, measured = self._write(table, rows, n_buckets, figures)
-        self._check_key(table, written, kept)
-        self._note(table, written, kept, n_buckets)
-        if table.bucket_by and measured["rows"] > 2 * ROWS_PER_BUCKET * len(written):
-            self._add_buckets(table)
+        (self._update_index if table.key_index else self._check_key)(table, written, kept)
+
+        # Replaced rows aren't subtracted, so this is an upper bound. The rows are counted once it calls for buckets.
+        n_rows = measured["rows"] + (self._entry(table.name).get("rows", 0) if kept else 0)
+        may_have_doubled = (table.bucket_by or table.cluster_by) and n_rows >= 2 * n_buckets * ROWS_PER_BUCKET
+        if may_have_doubled and kept:
+            n_rows = measured["rows"] + self._open(table.schema, kept.values()).count()
+        self._note(table, written, kept, n_buckets, n_rows)
+        if may_have_doubled and n_rows >= 2 * n_buckets * ROWS_PER_BUCKET:
+            self.rebucket(table, n_rows // ROWS_PER_BUCKET)
         return measured
 
     def append(self, table: Table, rows: DataFrame, **figures: Column) -> Figures:
@@ -248,6 +323,35 @@ class Transaction:
             measured = self.replace(table, merge(stored, incoming, table.key, newer_by, add_up), touched, **counts)
         return {action: measured[action] for action in counts}
 
+    def amend(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Give stored keys the values of ``rows``, one per key, by appending these to the log; returns them from there.
+
+        Reads apply the log, so the table's own files are left alone until enough has piled up to :meth:`fold`.
+        """
+        entry = self._entry(table.name) or {}
+        change_no = entry.get("changes", 0) + 1
+        logged = rows.withColumns({"change_no": F.lit(change_no), "is_open": F.lit(True)})
+        if not self.append(table.change_log, logged)["rows"]:
+            return empty_frame(self.spark, table.change_log.schema)
+        self._changes["tables"][table.name] = entry | {"changes": change_no, "logged_with": table.logged_with}
+        changes = self._open_changes(table)
+        if estimated_bytes(changes) > OPEN_CHANGE_BYTES:
+            self.fold(table)
+        return changes.where(F.col("change_no") == change_no)
+
+    def fold(self, table: Table) -> None:
+        """Write the logged changes into the table's own files. The log keeps them as history."""
+        if (changes := self._open_changes(table)) is not None:
+            self.replace(table.change_log, changes.withColumn("is_open", F.lit(False)), [_OPEN])
+            self.upsert(table, last_per_key(changes, table.key, ["change_no"]))
+
+    def rebucket(self, table: Table, n_buckets: int) -> None:
+        """Deal a table out to another number of buckets."""
+        if n_buckets != self.buckets(table):
+            rows = self._open(table.schema, self._folders(table.name).values())
+            written, measured = self._write(table, rows, n_buckets, {})
+            self._note(table, written, {}, n_buckets, measured["rows"])
+
     def commit(self) -> None:
         """Publish the changes on top of whatever other runs have committed to other tables meanwhile."""
         while any(self._changes.values()):
@@ -276,13 +380,45 @@ class Transaction:
         entry = self._entry(name)
         return entry["partitions"] if entry else {}
 
-    def _buckets(self, table: Table) -> int:
-        return (self._entry(table.name) or {}).get("buckets", 1)
-
     def _open(self, schema: StructType, folders: Iterable[list[str]]) -> DataFrame:
-        spark = self._warehouse.spark
         paths = [self._warehouse.folder.child(folder) for some in folders for folder in some]
-        return spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
+
+    def _open_changes(self, table: Table) -> DataFrame | None:
+        """The logged changes that the table's own files lack, if there are any."""
+        log = table.change_log
+        return self.read(log, [_OPEN]) if log and _OPEN in self._folders(log.name) else None
+
+    def _partitions_to_search(self, table: Table, rows: DataFrame, on: set[str]) -> list[str] | None:
+        """The partitions in which a stored row could equal any of ``rows`` in the columns ``on``."""
+        if table.placing_columns <= on:
+            return self.partitions_of(table, rows)
+        if self._is_indexed(table) and on >= set(table.key):
+            places = self.matching(table.key_index, rows, table.key)
+            if (changes := self._open_changes(table)) is not None:
+                places = places.union(with_keys(changes, rows, table.key).select(places.columns))
+            return self.partitions_of(table, places)
+        if self.buckets(table) == 1 or not on >= set(table.bucket_by):
+            return None
+        buckets = set(rows.agg(F.collect_set(table.bucket(self.buckets(table)))).first()[0])
+        return [partition for partition in self.partitions(table) if partition.partition(".")[2] in buckets]
+
+    def _is_indexed(self, table: Table) -> bool:
+        return bool(table.key_index and self._entry(table.key_index.name))
+
+    def _update_index(self, table: Table, written: Folders, kept: Folders) -> None:
+        """Enter the keys that came and strike those that went. The index's own key check is then the table's."""
+        index = table.key_index
+        dropped = [folders for value, folders in self._folders(table.name).items() if value not in kept]
+        came, went = self._open(index.schema, written.values()), self._open(index.schema, dropped)
+        if not kept or not self._is_indexed(table):
+            self.replace(index, came.union(self._open(index.schema, kept.values())))
+        elif not dropped:
+            self.append(index, came)
+        else:
+            with self._located(index, went.exceptAll(came)) as (struck, touched):
+                staying = without_keys(self.read(index, touched), struck, index.key)
+                self.replace(index, staying.union(came.exceptAll(went)), touched)
 
     def _check_key(self, table: Table, written: Folders, kept: Folders) -> None:
         """Compare the written keys with each other, and with the stored ones that could equal them."""
@@ -298,35 +434,34 @@ class Transaction:
         if causes := ", ".join(f"{fault.replace('_', ' ')}: {n}" for fault, n in faults.items() if n):
             raise KeyViolation(f"the write to {table.name} breaks its key ({', '.join(table.key)}); {causes}")
 
-    def _note(self, table: Table, written: Folders, kept: Folders, n_buckets: int) -> None:
+    def _note(self, table: Table, written: Folders, kept: Folders, n_buckets: int, n_rows: int) -> None:
+        entry = self._entry(table.name) or {}
         # Rows that stay keep their columns; a table that is replaced whole takes the declared ones.
-        old = StructType.fromJson(self._entry(table.name)["schema"]) if kept else StructType()
+        old = StructType.fromJson(entry["schema"]) if kept else StructType()
         schema = StructType([*old, *(column for column in table.schema if column.name not in old.names)])
-        self._changes["tables"][table.name] = {
+        self._changes["tables"][table.name] = entry | {
             "schema": schema.jsonValue(),
             **json.loads(json.dumps({setting: getattr(table, setting) for setting in _SETTINGS})),
             "buckets": n_buckets,
+            "rows": n_rows,
             "partitions": {value: kept.get(value, []) + written.get(value, []) for value in kept | written},
         }
 
-    def _add_buckets(self, table: Table) -> None:
-        """Deal out a table that has doubled, so that the cost of a change doesn't grow with it."""
-        rows = self.read(table)
-        n_buckets = rows.count() // ROWS_PER_BUCKET
-        if n_buckets >= 2 * self._buckets(table):
-            self._note(table, self._write(table, rows, n_buckets, {})[0], {}, n_buckets)
-
     @contextmanager
     def _located(self, table: Table, rows: DataFrame) -> Iterator[tuple[DataFrame, list[str] | None]]:
-        """The rows, written down so that their size is known, and the partitions they fall into."""
+        """The rows, written down so that their size is known, and the partitions that may hold their keys."""
         rows = conform(rows, table.schema)
-        with scratch_scope(self._warehouse.spark):
-            if (partition := table.partition(self._buckets(table))) is not None:
+        with scratch_scope(self.spark):
+            if (partition := table.partition(self.buckets(table))) is None:
+                yield (rows if fits_broadcast(self.read(table)) else materialize(rows)), None
+            elif table.placing_columns <= set(table.key):
                 seen = Observation()
                 staged = materialize(rows.observe(seen, F.collect_set(partition).alias("partitions")))
                 yield staged, list(seen.get["partitions"])
+            elif self._is_indexed(table):
+                yield (staged := materialize(rows)), self._partitions_to_search(table, staged, set(table.key))
             else:
-                yield (rows if fits_broadcast(self.read(table)) else materialize(rows)), None
+                yield (staged := materialize(rows)), self.partitions_of(table, self.matching(table, staged, table.key))
 
     def _write(
         self, table: Table, rows: DataFrame, n_buckets: int, figures: dict[str, Column]
@@ -334,16 +469,34 @@ class Transaction:
         """Write rows to a new folder; returns the folder of each partition, and the measured figures."""
         folder, root, seen = f"{table.name}/{uuid.uuid4().hex}", self._warehouse.folder, Observation()
         aggregates = [value.alias(name) for name, value in {"rows": F.count("*"), **figures}.items()]
-        if (partition := table.partition(n_buckets)) is None:
-            conform(rows.observe(seen, *aggregates), table.schema).write.parquet(root.child(folder))
-            return ({_UNPARTITIONED: [folder]} if seen.get["rows"] else {}), seen.get
-        # Without this, every task would write a file to every partition. A heavy partition is still split.
-        clustered = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION).observe(seen, *aggregates)
-        schema = StructType([*table.schema, clustered.schema[_PARTITION]])
-        conform(clustered, schema).write.parquet(root.child(folder), partitionBy=_PARTITION)
-        written = root.names(f"{folder}/{_PARTITION}=*")
-        return {name.partition("=")[2]: [f"{folder}/{name}"] for name in written}, seen.get
+        is_sought = table.bucket_by or table.cluster_by
+        options = bloom_filter_options(table.schema, table.bucket_by or table.key) if is_sought else {}
+
+        def stored(placed: DataFrame, *layout: str) -> DataFrame:
+            schema = StructType([*table.schema, *(placed.schema[name] for name in layout)])
+            typed = conform(placed.observe(seen, *aggregates), schema)
+            return typed.sortWithinPartitions(*layout, *table.bucket_by) if table.bucket_by else typed
+
+        if (partition := table.partition(n_buckets)) is not None:
+            # Without this, every task would write a file to every partition. A heavy partition is still split.
+            gathered = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+            stored(gathered, _PARTITION).write.options(**options).parquet(root.child(folder), partitionBy=_PARTITION)
+            written = root.names(f"{folder}/{_PARTITION}=*")
+            return {name.partition("=")[2]: [f"{folder}/{name}"] for name in written}, seen.get
+        if table.cluster_by:
+            gathered = catalog.by_bucket(rows, F.expr(table.cluster_by), n_buckets)
+            catalog.write_buckets(stored(gathered, catalog.CLUSTER_KEY), root.child(folder), n_buckets, options)
+        else:
+            stored(rows).write.options(**options).parquet(root.child(folder))
+        return ({_UNPARTITIONED: [folder]} if seen.get["rows"] else {}), seen.get
 
 
 def _is_among(partition: str, names: Collection[str] | None) -> bool:
     return names is None or partition in names or partition.partition(".")[0] in names
+
+
+def _falls_among(partition: Column | None, names: Collection[str] | None) -> Column:
+    """:func:`_is_among` for each row's partition."""
+    if partition is None or names is None:
+        return F.lit(_is_among(_UNPARTITIONED, names))
+    return partition.isin(*names) | F.substring_index(partition, ".", 1).isin(*names)

@@ -90,6 +90,20 @@ def plan_of(rows: DataFrame) -> str:
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a frame, which must have been planned without adaptive execution, and count what it reads from files."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def spoil(rows: DataFrame) -> None:
+    """Overwrite a frame's files, so that whatever opens one fails. The damage is made up for the test."""
+    for file in rows.inputFiles():
+        Path(file.removeprefix("file://")).write_text("not Parquet")
+
+
 def unbounded_broadcasts(plan: str) -> int:
     """How many broadcasts are of anything but a fixed number of rows."""
     return len(re.findall(r"BroadcastExchange.*\n(?!.*TakeOrderedAndProject)", plan))
