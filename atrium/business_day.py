@@ -17,6 +17,7 @@ LAST_WEEK = _today_at(0) - timedelta(days=7)
 COUNTER_RUN = _today_at(0, 1)
 PLATE_RUN = _today_at(1)
 DETAILS_RUN = _today_at(2)
+LOOKUP_CYCLES = tuple(DETAILS_RUN + timedelta(minutes=minutes) for minutes in (0, 3, 6, 9))
 VEHICLE_RUN = _today_at(3)
 PRICE_RUN = _today_at(4)
 FACT_RUN = _today_at(6)

@@ -188,7 +188,7 @@ def landed_price_cycle(setup: Setup, run_at: datetime) -> RunReport:
 
 @_job("vehicles", FACT)
 def vehicle_fact_refresh(setup: Setup, run_at: datetime) -> RunReport:
-    return fact.refresh_fact(setup.warehouse, setup.warehouse.read(DETAILS), setup.warehouse.read(PRICES), run_at)
+    return fact.refresh_fact(setup.warehouse, run_at)
 
 
 @_job("vehicles", FACT)

@@ -12,7 +12,7 @@ from atrium.operators.joins import lookup
 from atrium.runs import RunReport
 from atrium.sinks.warehouse import Warehouse
 from atrium.vehicles import fact, plate_cycle, plates, pricing
-from atrium.vehicles.tables import DETAILS, FACT, PLATES, PRICES, VEHICLE
+from atrium.vehicles.tables import DETAILS, FACT, PLATES, VEHICLE
 
 
 def run_vehicle_chain(
@@ -32,7 +32,7 @@ def run_vehicle_chain(
         plate_cycle.JOB: lambda: plate_cycle.run_plate_cycle(warehouse, lookups, run_at),
         pricing.CONSOLIDATION_JOB: lambda: pricing.consolidate_vehicles(warehouse, warehouse.read(DETAILS), run_at),
         pricing.PRICE_JOB: lambda: pricing.run_price_cycle(warehouse, catalog, run_at, quotes=quotes),
-        fact.JOB: lambda: fact.refresh_fact(warehouse, warehouse.read(DETAILS), warehouse.read(PRICES), run_at),
+        fact.JOB: lambda: fact.refresh_fact(warehouse, run_at),
     }
     return {name: run() for name, run in jobs.items() if not warehouse.has_completed(name, run_at)}
 

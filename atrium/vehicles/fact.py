@@ -2,25 +2,66 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atrium.functions.times import moment
+from atrium.operators.frames import fits_broadcast
 from atrium.operators.joins import lookup
 from atrium.operators.totals import with_grand_total
 from atrium.runs import RunReport, reported
-from atrium.sinks.warehouse import Warehouse
+from atrium.scratch import materialize
+from atrium.sinks.catalog import CLUSTER_KEY
+from atrium.sinks.warehouse import Transaction, Warehouse
 from atrium.vehicles.pricing import with_match_keys
-from atrium.vehicles.tables import FACT, VEHICLE
+from atrium.vehicles.tables import DETAILS, FACT, PRICES, VEHICLE
 
 JOB = "vehicle_fact_refresh"
 
 
 def fact_rows(details: DataFrame, prices: DataFrame, run_at: datetime) -> DataFrame:
     """The details that have a price, with it. A best-selling vehicle's plates are spread over many tasks."""
-    priced = lookup(with_match_keys(details), prices, VEHICLE, spread_by=["ds_placa"], how="inner")
+    return _stamped(lookup(with_match_keys(details), prices, VEHICLE, spread_by=["ds_placa"], how="inner"), run_at)
+
+
+@contextmanager
+def stored_fact_rows(transaction: Transaction, run_at: datetime) -> Iterator[DataFrame]:
+    """For the length of a block, :func:`fact_rows` of the stored tables, neither of which is shuffled.
+
+    Few prices are broadcast, and otherwise the two are joined bucket by bucket. A vehicle with more plates
+    than two buckets should hold would keep one task busy, so such vehicles are joined apart.
+    """
+    details, prices = transaction.read(DETAILS), transaction.read(PRICES)
+    if fits_broadcast(prices):
+        yield fact_rows(details, prices, run_at)
+        return
+    n_buckets = max(map(transaction.buckets, (DETAILS, PRICES)))
+    for table in (DETAILS, PRICES):
+        transaction.rebucket(table, n_buckets)
+    best_sellers = _best_sellers(details, n_buckets)
+    with transaction.in_catalog(DETAILS) as plates, transaction.in_catalog(PRICES) as priced:
+        ordinary = with_match_keys(plates).where(~F.col(CLUSTER_KEY).isin(best_sellers))
+        rows = _stamped(ordinary.join(priced.drop(*VEHICLE), CLUSTER_KEY), run_at)
+        if best_sellers:
+            their_prices = materialize(prices.where(F.expr(PRICES.cluster_by).isin(best_sellers)), "prices")
+            their_plates = details.where(F.expr(DETAILS.cluster_by).isin(best_sellers))
+            rows = rows.union(fact_rows(their_plates, their_prices, run_at))
+        yield rows
+
+
+def _best_sellers(details: DataFrame, n_buckets: int) -> list[str]:
+    """The keys with over two buckets' share of the plates, of which there are fewer than half as many as buckets."""
+    if n_buckets <= 2:
+        return []
+    counts = details.groupBy(F.expr(DETAILS.cluster_by).alias("key")).count().dropna()
+    return [row.key for row in counts.where(F.col("count") * n_buckets > 2 * details.count()).collect()]
+
+
+def _stamped(priced: DataFrame, run_at: datetime) -> DataFrame:
     return priced.withColumn("dt_insercao", moment(run_at)).select(*FACT.schema.names)
 
 
@@ -48,9 +89,9 @@ def statistics(fact: DataFrame) -> DataFrame:
     )
 
 
-def refresh_fact(warehouse: Warehouse, details: DataFrame, prices: DataFrame, run_at: datetime) -> RunReport:
-    """Rebuild the fact table. Readers see the old rows until the new ones are complete."""
-    with warehouse.transaction(completes=(JOB, run_at)) as transaction:
-        figures = transaction.replace(FACT, fact_rows(details, prices, run_at))
+def refresh_fact(warehouse: Warehouse, run_at: datetime) -> RunReport:
+    """Rebuild the fact table from the stored details and prices. Readers see the old rows until it is complete."""
+    with warehouse.transaction(completes=(JOB, run_at)) as transaction, stored_fact_rows(transaction, run_at) as rows:
+        figures = transaction.replace(FACT, rows)
         written = transaction.read(FACT)
     return reported(JOB, RunReport(figures, breakdown=lambda: statistics(written)))

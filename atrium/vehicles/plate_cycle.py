@@ -11,7 +11,7 @@ from atrium.functions.plates import clean_plate, is_valid_plate
 from atrium.functions.times import moment
 from atrium.operators.joins import lookup
 from atrium.operators.latest import first_per_key, last_per_key
-from atrium.operators.merge import split_by_keys
+from atrium.operators.merge import near_keys
 from atrium.runs import RunReport, reported, run_together
 from atrium.scratch import cached
 from atrium.sinks.warehouse import Table, Warehouse
@@ -54,7 +54,7 @@ def _with_answers(plates: DataFrame, answers: DataFrame) -> DataFrame:
 def resolve(plates: DataFrame, lookups: DataFrame, run_at: datetime) -> DataFrame:
     """Each plate's ``outcome``, ``reason`` and details according to its latest answer."""
     # A small batch picks its answers out of the history before they are aggregated.
-    relevant, _ = split_by_keys(lookups, plates.select(clean_plate(F.col("ds_placa")).alias("ds_placa")), PLATES.key)
+    relevant = near_keys(lookups, plates.select(clean_plate(F.col("ds_placa")).alias("ds_placa")), PLATES.key)
     answered = _with_answers(plates, with_outcome(last_per_key(relevant, ["ds_placa"], LOOKUP_ORDER)))
     return answered.select("ds_placa", "outcome", "reason", *detail_columns(), moment(run_at).alias("dt_coleta_api"))
 
@@ -65,20 +65,21 @@ def run_plate_cycle(
     """Resolve a batch of plates, by default all that are pending.
 
     The batch is committed as picked first, so that the attempt counts even if the run dies. Details
-    and final statuses then go into one commit.
+    and final statuses then go into one commit. Both steps are logged, and a cycle that is run again
+    with the same time repeats neither.
     """
     batch = PLATE_QUEUE.claim(
-        warehouse, batch_size, nr_tentativas=F.col("nr_tentativas") + 1, dt_coleta=moment(run_at)
+        warehouse, batch_size, run_at, nr_tentativas=F.col("nr_tentativas") + 1, dt_coleta=moment(run_at)
     )
     with (
         warehouse.transaction(completes=(JOB, run_at)) as transaction,
-        cached(resolve(batch, lookups, run_at)) as resolved,
+        cached(resolve(PLATE_QUEUE.items(batch), lookups, run_at)) as resolved,
     ):
         counts, *_ = run_together(
             warehouse.spark,
             resolved.agg(*outcome_counts()).first,
             lambda: transaction.append_new(DETAILS, resolved.where(F.col("outcome") == SUCCESS)),
-            lambda: PLATE_QUEUE.settle(transaction, resolved, F.coalesce("reason", "ds_motivo_erro")),
+            lambda: PLATE_QUEUE.settle(transaction, batch, resolved, F.coalesce("reason", "ds_motivo_erro"), run_at),
         )
     return reported(JOB, RunReport(counts.asDict()))
 

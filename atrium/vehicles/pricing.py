@@ -93,16 +93,16 @@ def run_price_cycle(
     queue: WorkQueue = VEHICLE_QUEUE,
 ) -> RunReport:
     """Price a batch of vehicles, by default all that are pending; prices and statuses are one commit."""
-    batch = queue.claim(warehouse, batch_size)
+    batch = queue.claim(warehouse, batch_size, run_at)
     with (
         warehouse.transaction(completes=(PRICE_JOB, run_at) if queue is VEHICLE_QUEUE else None) as transaction,
-        cached(price_vehicles(batch, catalog, run_at, quotes)) as priced,
+        cached(price_vehicles(queue.items(batch), catalog, run_at, quotes)) as priced,
     ):
         counts, *_ = run_together(
             warehouse.spark,
             priced.agg(*outcome_counts()).first,
             lambda: transaction.append_new(PRICES, found_prices(priced)),
-            lambda: queue.settle(transaction, priced, F.col("reason")),
+            lambda: queue.settle(transaction, batch, priced, F.col("reason"), run_at),
         )
     return reported(PRICE_JOB, RunReport(counts.asDict()))
 

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atrium.business_day import DETAILS_RUN, EARLIER_VEHICLE_RUN, FACT_RUN, PLATE_RUN, PRICE_RUN, VEHICLE_RUN
+from atrium.business_day import (
+    DETAILS_RUN,
+    EARLIER_VEHICLE_RUN,
+    FACT_RUN,
+    LOOKUP_CYCLES,
+    PLATE_RUN,
+    PRICE_RUN,
+    VEHICLE_RUN,
+)
 from atrium.functions.times import moment
 from atrium.scratch import scratch_path
 from atrium.sinks.pipe_csv import hand_over
@@ -13,8 +21,8 @@ from atrium.sinks.warehouse import Warehouse
 from atrium.sources.tables import read_table
 from atrium.vehicles import catalog, fact, plate_cycle, plates, pricing
 from atrium.vehicles.lookups import latest_details, with_outcome
-from atrium.vehicles.tables import DETAILS, FACT, IMPORTED_QUEUE, PLATES, PRICES, VEHICLE, VEHICLES
-from atrium.vehicles.today import details_and_prices, unstored_fact, warehouse_with_queue
+from atrium.vehicles.tables import DETAILS, FACT, IMPORTED_QUEUE, PLATE_QUEUE, PLATES, PRICES, VEHICLE, VEHICLES
+from atrium.vehicles.today import details_and_prices, unstored_fact, warehouse_with_prices, warehouse_with_queue
 from atrium.vehicles.valuation import estimate_values
 from atrium.vehicles.work_queue import numbered_batch
 
@@ -72,6 +80,18 @@ def plate_details_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(PLATES).join(warehouse.read(DETAILS), "ds_placa", "left")
 
 
+def queue_status_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every update of the plate queue in three cycles of ten plates, three minutes apart, and one of all the rest."""
+    warehouse, lookups = warehouse_with_queue(spark, data_dir), read_table(spark, data_dir, "plate_lookups")
+    *small_cycles, last_cycle = LOOKUP_CYCLES
+    for run_at in small_cycles:
+        plate_cycle.run_plate_cycle(warehouse, lookups, run_at, plate_cycle.BATCH_SIZE)
+    plate_cycle.run_plate_cycle(warehouse, lookups, last_cycle)
+    return PLATE_QUEUE.status_log(warehouse).select(
+        "cycle_at", "ds_placa", "stage", "status_before", "ds_status", "ds_motivo_erro", "nr_tentativas"
+    )
+
+
 def plate_queue_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plate queue after every pending plate has had up to five tries."""
     warehouse = warehouse_with_queue(spark, data_dir)
@@ -134,8 +154,8 @@ def vehicle_pricing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of plates, vehicles and prices, as rebuilt today."""
-    warehouse = Warehouse.temporary(spark)
-    fact.refresh_fact(warehouse, *details_and_prices(spark, data_dir), FACT_RUN)
+    warehouse = warehouse_with_prices(spark, data_dir)
+    fact.refresh_fact(warehouse, FACT_RUN)
     return warehouse.read(FACT)
 
 

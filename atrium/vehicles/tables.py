@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from atrium.sinks.warehouse import Table
 from atrium.sources.tables import SCHEMAS
-from atrium.vehicles.work_queue import BY_PROGRESS, WorkQueue
+from atrium.vehicles.work_queue import BY_PROGRESS, STATUS_CHANGE, WorkQueue
 
 MODEL = ("ds_marca", "ds_modelo")
 VEHICLE = (*MODEL, "nr_ano_modelo")
+# A vehicle as one text, null if a part is. Details and prices are stored by it, and so are joined in place.
+_VEHICLE_KEY = "concat(nr_ano_modelo, '|', length({0}), '|', {0}, {1})"
 
 # A column means the same in every table that has it.
 COMMENTS = {
@@ -52,6 +54,7 @@ PLATES = Table(
     partition_by=BY_PROGRESS,
     bucket_by=("ds_placa",),
     rows_move=True,
+    logged_with=STATUS_CHANGE,
     description="Every plate read at a gate, and how far its lookup in the vehicle registry has got",
     comments=COMMENTS,
 )
@@ -62,7 +65,7 @@ DETAILS = Table(
     """ds_placa string, ds_marca string, ds_modelo string, nr_ano_fabricacao int, nr_ano_modelo int,
     ds_cor string, dt_coleta_api timestamp_ntz""",
     key=("ds_placa",),
-    bucket_by=("ds_placa",),
+    cluster_by=_VEHICLE_KEY.format(*(f"upper(trim({name}))" for name in MODEL)),
     description="The vehicle behind each plate that the registry knows",
     comments=COMMENTS,
 )
@@ -73,6 +76,7 @@ VEHICLES = Table(
     ds_motivo_erro string, dt_insercao timestamp_ntz""",
     key=(*MODEL, "nr_ano_fabricacao", "nr_ano_modelo"),
     bucket_by=VEHICLE,
+    logged_with=STATUS_CHANGE,
     description="Every combination of brand, model and years, and how far its pricing has got",
     comments=COMMENTS,
 )
@@ -84,6 +88,7 @@ IMPORTED_VEHICLES = Table(
     SCHEMAS["vehicle_queue"],
     key=("queue_id",),
     bucket_by=VEHICLE,
+    logged_with=STATUS_CHANGE,
     description="A vehicle queue taken over from another system, with its own row numbers, spellings and repeats",
     comments=COMMENTS,
 )
@@ -100,7 +105,7 @@ PRICES = Table(
     "vehicle_prices",
     f"ds_marca string, ds_modelo string, nr_ano_modelo int, {_PRICE_COLUMNS}",
     key=VEHICLE,
-    bucket_by=VEHICLE,
+    cluster_by=_VEHICLE_KEY.format(*MODEL),
     description="The list price found for each brand, model and model year",
     comments=COMMENTS,
 )

@@ -12,6 +12,7 @@ from atrium.vehicles import pricing
 from atrium.vehicles.fact import fact_rows
 from atrium.vehicles.lookups import latest_details
 from atrium.vehicles.plates import import_queue
+from atrium.vehicles.tables import DETAILS, PRICES
 
 
 def warehouse_with_queue(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -21,14 +22,27 @@ def warehouse_with_queue(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def warehouse_with_prices(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A temporary warehouse that holds the tables of :func:`details_and_prices`."""
+    lookups, catalog = read_tables(spark, data_dir, "plate_lookups", "price_catalog")
+    warehouse = Warehouse.temporary(spark)
+    with warehouse.transaction() as transaction:
+        transaction.append(DETAILS, latest_details(lookups))
+        transaction.append(PRICES, _prices(transaction.read(DETAILS), catalog))
+    return warehouse
+
+
 def details_and_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The details of all plates that the registry knows, and the prices found for their vehicles."""
     lookups, catalog = read_tables(spark, data_dir, "plate_lookups", "price_catalog")
     details = materialize(latest_details(lookups), "details")
-    priced = pricing.price_vehicles(pricing.complete_vehicles(details), catalog, PRICE_RUN)
-    return details, materialize(pricing.found_prices(priced), "prices")
+    return details, materialize(_prices(details, catalog), "prices")
 
 
 def unstored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of today's fact table, for queries that need only a few of its columns."""
     return fact_rows(*details_and_prices(spark, data_dir), FACT_RUN)
+
+
+def _prices(details: DataFrame, catalog: DataFrame) -> DataFrame:
+    return pricing.found_prices(pricing.price_vehicles(pricing.complete_vehicles(details), catalog, PRICE_RUN))

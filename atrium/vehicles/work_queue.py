@@ -1,12 +1,13 @@
 """A stored table of work items that move from new, through picked, to success, retry or invalid.
 
-The table is bucketed by item, and a cycle rewrites only the buckets of its batch. Where every item is
-one row, pending and settled rows also lie apart, so that settled ones are never rewritten at all.
+A cycle rewrites nothing: it appends its changes of status to the table's log, which readers apply. New work
+is sought in the queue by its keys. Where every item is one row, pending and settled rows also lie apart, so
+that picking reads no settled ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from atrium.functions.times import moment
 from atrium.operators.frames import conform
-from atrium.operators.merge import update
-from atrium.scratch import materialize
+from atrium.operators.merge import update, without_keys
+from atrium.scratch import materialize, rereadable
 from atrium.sinks.warehouse import Figures, Table, Transaction, Warehouse
 
 NEW, PICKED, SUCCESS, RETRY, INVALID = "N", "P", "S", "E", "I"
@@ -28,6 +29,10 @@ OUTCOME_NAMES = {SUCCESS: "success", INVALID: "invalid", RETRY: "retry"}
 PENDING_PARTITION = "pending"
 BY_PROGRESS = f"IF(ds_status IN {PICK_ORDER}, '{PENDING_PARTITION}', 'settled')"
 
+PICKED_STAGE, RESOLVED_STAGE = "picked", "resolved"
+# What a queue's log says about a change, besides the row that it left.
+STATUS_CHANGE = "cycle_at timestamp_ntz, stage string, status_before string"
+
 
 def is_pending() -> Column:
     return F.col("ds_status").isin(*PICK_ORDER)
@@ -68,44 +73,61 @@ class WorkQueue:
     def take_over(self, warehouse: Warehouse, rows: DataFrame) -> Figures:
         """Add the rows of a queue that was kept elsewhere. Those that are stored already keep their state."""
         with warehouse.transaction() as transaction:
-            unknown = rows.join(transaction.read(self.table), list(self.table.key), "left_anti")
-            return transaction.append(self.table, unknown)
+            return {"rows": transaction.append_new(self.table, rows)["inserted"]}
 
     def enqueue(self, transaction: Transaction, rows: DataFrame, run_at: datetime) -> Figures:
         """Append those of the distinct ``rows`` that were never queued; counts them and the others."""
-        key, offered = list(self.table.key), Observation()
-        looked_up = rows.join(transaction.read(self.table).select(*key, "ds_status"), key, "left")
-        unseen = looked_up.observe(offered, F.count("*").alias("rows")).where(F.col("ds_status").isNull())
+        key, counted = self.table.key, Observation()
+        offered = materialize(rows.observe(counted, F.count("*").alias("rows")), "offered")
+        unseen = without_keys(offered, transaction.near(self.table, offered, key), key)
         fresh = unseen.withColumns({"ds_status": F.lit(NEW), "dt_insercao": moment(run_at)})
         new = transaction.append(self.table, conform(fresh, self.table.schema, fill_missing=True))["rows"]
-        return {"distinct": offered.get["rows"], "new": new, "existing": offered.get["rows"] - new}
-
-    def claim(self, warehouse: Warehouse, batch_size: int | None, **assignments: Column) -> DataFrame:
-        """Commit the next batch, or all that is pending, as picked; returns its distinct items."""
-        assignments["ds_status"] = F.lit(PICKED)
-        with warehouse.transaction() as transaction:
-            live = transaction.read(self.table, self._live_partitions)
-            if batch_size is None:
-                picks = {name: F.when(is_pending(), value).otherwise(live[name]) for name, value in assignments.items()}
-                transaction.replace(self.table, live.withColumns(picks), self._live_partitions)
-                return self._items(live.where(is_pending()))
-            items = materialize(self._items(next_batch(live, self.tie_breakers, batch_size)), "batch")
-            self._update(transaction, items, assignments)
-            return items
-
-    def settle(self, transaction: Transaction, outcomes: DataFrame, reason: Column) -> None:
-        """Give all rows of each picked item its ``outcome`` as status, and ``reason`` as error reason."""
-        changes = outcomes.select(*self.item, "outcome", "reason")
-        self._update(transaction, changes, {"ds_status": F.col("outcome"), "ds_motivo_erro": reason})
+        return {"distinct": counted.get["rows"], "new": new, "existing": counted.get["rows"] - new}
+
+    def claim(self, warehouse: Warehouse, batch_size: int | None, run_at: datetime, **assignments: Column) -> DataFrame:
+        """Commit the next batch, or all that is pending, as picked; returns its rows.
+
+        A cycle is known by its time. One that has picked before gets back what it has left unresolved.
+        """
+        job = f"{self.table.name}_claim"
+        if str(run_at) <= (last_claim := warehouse.last_run(job) or ""):
+            earlier = materialize(self.status_log(warehouse).where(F.col("cycle_at") == moment(run_at)), "batch")
+            if not earlier.isEmpty():
+                rows = Transaction(warehouse).matching(self.table, earlier, self.table.key)
+                return materialize(rows.where(F.col("ds_status") == PICKED), "batch")
+
+        with warehouse.transaction(completes=(job, max(str(run_at), last_claim))) as transaction:
+            batch = transaction.read(self.table, self._live_partitions).where(is_pending())
+            if batch_size is not None:
+                batch = self._whole_items(transaction, next_batch(batch, self.tie_breakers, batch_size))
+            picked = _noted(batch, PICKED_STAGE, run_at).withColumns(assignments | {"ds_status": F.lit(PICKED)})
+            return transaction.amend(self.table, picked).select(batch.columns)
+
+    def settle(
+        self, transaction: Transaction, batch: DataFrame, outcomes: DataFrame, reason: Column, run_at: datetime
+    ) -> None:
+        """Give all rows of each item of the batch its ``outcome`` as status, and ``reason`` as error reason."""
+        decided = outcomes.select(*self.item, "outcome", "reason")
+        rows = _noted(self._whole_items(transaction, batch), RESOLVED_STAGE, run_at)
+        assignments = {"ds_status": F.col("outcome"), "ds_motivo_erro": reason}
+        transaction.amend(self.table, update(rows, decided, self.item, assignments))
+
+    def status_log(self, warehouse: Warehouse) -> DataFrame:
+        """Every update that a cycle has made: the row afterwards, ``cycle_at``, ``stage`` and ``status_before``."""
+        return warehouse.read(self.table.change_log).drop("is_open")
+
+    def items(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.item) if self.item == self.table.key else rows.select(*self.item).distinct()
 
     @property
     def _live_partitions(self) -> list[str] | None:
         return [PENDING_PARTITION] if self.table.partition_by == BY_PROGRESS else None
 
-    def _items(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.item) if self.item == self.table.key else rows.select(*self.item).distinct()
+    def _whole_items(self, transaction: Transaction, rows: DataFrame) -> DataFrame:
+        """Some of the queue's rows, and all others of the same items."""
+        return rows if self.item == self.table.key else transaction.matching(self.table, rereadable(rows), self.item)
+
 
-    def _update(self, transaction: Transaction, changes: DataFrame, assignments: dict[str, Column]) -> None:
-        touched = transaction.partitions_of(self.table, changes.withColumn("ds_status", F.lit(PICKED)))
-        rows = update(transaction.read(self.table, touched), changes, self.item, assignments)
-        transaction.replace(self.table, rows, touched)
+def _noted(rows: DataFrame, stage: str, run_at: datetime) -> DataFrame:
+    """Add what the log says about the change that the rows are about to undergo."""
+    return rows.withColumns({"cycle_at": moment(run_at), "stage": F.lit(stage), "status_before": F.col("ds_status")})

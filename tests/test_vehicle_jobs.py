@@ -1,12 +1,16 @@
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from atrium.plans.vehicle_chain import plate_progress, run_vehicle_chain
+from atrium.sinks import upkeep
 from atrium.sources.jdbc import DatabaseSource
 from atrium.sources.tables import read_tables
 from atrium.vehicles import fact, plate_cycle, plates, pricing
 from atrium.vehicles.lookups import latest_details
-from atrium.vehicles.tables import DETAILS, FACT, PLATES, PRICES, VEHICLES
+from atrium.vehicles.tables import DETAILS, FACT, PLATE_QUEUE, PLATES, PRICES, VEHICLES
 from tests.support import assert_matches_sql, at, fail_writes_to, raw_frame, tuples
 
 NOW, LATER = at("2025-11-17 02:00"), at("2025-11-17 03:00")
@@ -76,13 +80,48 @@ def test_a_cycle_takes_only_its_batch_in_pick_order(spark, warehouse):
     ]
 
 
-def test_a_small_batch_rewrites_only_its_buckets(spark, warehouse, monkeypatch):
+def test_a_small_batch_writes_only_its_own_rows(spark, warehouse, monkeypatch):
+    def rows_on_disk() -> int:
+        return sum(pq.read_metadata(file).num_rows for file in Path(warehouse.folder.path).rglob("*.parquet"))
+
     monkeypatch.setattr("atrium.sinks.warehouse.ROWS_PER_BUCKET", 10)
     plates.import_queue(warehouse, queue_of(spark, **{f"AAA{n:04d}": "NS"[n % 2] for n in range(150)}))
-    before = set(warehouse.read(PLATES).inputFiles())
+    before = rows_on_disk()
     plate_cycle.run_plate_cycle(warehouse, answers(spark, {"ds_placa": "AAA0000"}), NOW, batch_size=2)
-    assert len(before) > 20 and len(before - set(warehouse.read(PLATES).inputFiles())) <= 2
-    assert tuples(warehouse.read(PLATES).groupBy("ds_status").count()) == [("E", 1), ("N", 73), ("S", 76)]
+    assert rows_on_disk() - before == 2 + 2 + 1
+    statuses = warehouse.query("SELECT ds_status, count(*) FROM plate_queue GROUP BY 1")
+    assert tuples(statuses) == [("E", 1), ("N", 73), ("S", 76)]
+
+
+@pytest.mark.parametrize("open_bytes", [0, 1 << 20])
+def test_a_cycle_that_is_run_again_logs_no_update_twice(spark, warehouse, monkeypatch, open_bytes):
+    monkeypatch.setattr("atrium.sinks.warehouse.OPEN_CHANGE_BYTES", open_bytes)
+    plates.import_queue(warehouse, queue_of(spark, AAA0001="N", AAA0002="N", AAA0003="N"))
+    lookups = answers(spark, {"ds_placa": "AAA0001"})
+    with fail_writes_to(DETAILS.name), pytest.raises(OSError):
+        plate_cycle.run_plate_cycle(warehouse, lookups, NOW, batch_size=1)
+    reports = [plate_cycle.run_plate_cycle(warehouse, lookups, run_at, batch_size=1) for run_at in (NOW, LATER, NOW)]
+    upkeep.compact(warehouse, max_folders=1)
+
+    assert [sum(report.figures.values()) for report in reports] == [1, 1, 0]
+    log = PLATE_QUEUE.status_log(warehouse)
+    assert tuples(log, "change_no", "cycle_at", "stage", "status_before", "ds_status") == [
+        (1, NOW, "picked", "N", "P"),
+        (2, NOW, "resolved", "P", "S"),
+        (3, LATER, "picked", "N", "P"),
+        (4, LATER, "resolved", "P", "E"),
+    ]
+    assert tuples(warehouse.read(PLATES), "ds_status", "nr_tentativas") == [("E", 1), ("N", 0), ("S", 1)]
+
+
+def test_draining_starts_from_what_the_cycles_have_logged(spark, warehouse):
+    plates.import_queue(warehouse, queue_of(spark, AAA0001="N", AAA0002="N"))
+    plate_cycle.run_plate_cycle(warehouse, answers(spark, {"ds_placa": "AAA0001"}), NOW)
+    plate_cycle.drain_queue(warehouse, answers(spark, {"ds_placa": "AAA0002", "http_status": 404}))
+    assert tuples(warehouse.read(PLATES), "ds_placa", "ds_status", "nr_tentativas") == [
+        ("AAA0001", "S", 1),
+        ("AAA0002", "I", 2),
+    ]
 
 
 def test_a_stopped_cycle_leaves_its_batch_picked_and_the_next_appends_once(spark, warehouse):
@@ -116,8 +155,10 @@ def test_a_vehicle_is_priced_once_for_all_its_fabrication_years(spark, warehouse
     assert tuples(warehouse.read(VEHICLES), "ds_status") == [("S",)] * 3
     assert tuples(warehouse.read(PRICES), "dt_consulta") == [(NOW,)]
 
-    fact.refresh_fact(warehouse, details, warehouse.read(PRICES), NOW)
-    report = fact.refresh_fact(warehouse, details.where("ds_placa <> 'AAA2018'"), warehouse.read(PRICES), LATER)
+    for run_at, known in ((NOW, details), (LATER, details.where("ds_placa <> 'AAA2018'"))):
+        with warehouse.transaction() as transaction:
+            transaction.replace(DETAILS, known)
+        report = fact.refresh_fact(warehouse, run_at)
     assert tuples(warehouse.read(FACT), "ds_placa") == [("AAA2019",), ("AAA2020",)]
     assert tuples(report.breakdown())[0] == (None, 2, 2, 1, 1, 0)
 
