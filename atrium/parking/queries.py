@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from atrium.parking import estimates, visitors
+from atrium.business_day import LAST_WEEK, MONTH_START
+from atrium.parking import estimates, last_seen, visitors
 from atrium.parking.misreads import misread_groups
 from atrium.parking.traffic import lateness, traffic_counts
 from atrium.parking.visits import visits
-from atrium.sources.tables import read_table
+from atrium.sinks.checked_writes import Write, refusal
+from atrium.sinks.warehouse import Transaction, Warehouse
+from atrium.sources.tables import in_portions, read_table
 from atrium.vehicles.fact import plate_values
 from atrium.vehicles.today import unstored_fact
 
@@ -18,6 +21,15 @@ def gate_traffic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_counts(read_table(spark, data_dir, "gate_reads"))
 
 
+def plate_last_seen_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plate's latest sighting after three loads, and after a refused append of rows that have since moved."""
+    warehouse = Warehouse.temporary(spark)
+    for reads in in_portions(read_table(spark, data_dir, "gate_reads"), "received_at", [MONTH_START, LAST_WEEK]):
+        last_seen.load_sightings(warehouse, reads)
+    refusal(warehouse, Write(Transaction.append, last_seen.LAST_SEEN, last_seen.rows_before_last_move(warehouse)))
+    return warehouse.read(last_seen.LAST_SEEN)
+
+
 def gate_read_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each source's reads take to arrive, to judge how much lateness the stream must allow."""
     return lateness(read_table(spark, data_dir, "gate_reads"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +82,15 @@ def of_runs(rows: DataFrame, runs: Collection[datetime] | None) -> DataFrame:
     return rows if runs is None else rows.where(F.col("run_at").isin(*map(moment, runs)))
 
 
+def in_portions(rows: DataFrame, arrived_at: str, stops: Sequence[datetime]) -> Iterator[DataFrame]:
+    """The rows that arrived before the first stop, then the others before the next, and last the rest."""
+    for stop in stops:
+        has_arrived = F.col(arrived_at) < moment(stop)
+        yield rows.where(has_arrived)
+        rows = rows.where(~has_arrived | F.isnull(arrived_at))
+    yield rows
+
+
 def earlier_and_last_run(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The responses or pages of all runs but the latest, and those of the latest."""
     last = F.lit(rows.agg(F.max("run_at").cast("string")).first()[0]).cast("timestamp_ntz")
