@@ -118,8 +118,18 @@ def ingest_drops(
     warehouse: Warehouse, uploads: DataFrame, run_at: datetime, look_back_days: int = LOOK_BACK_DAYS
 ) -> RunReport:
     """Load the recent files that are new or failed before. Changed content of a loaded path is not read."""
+    return _ingest(warehouse, uploads, recent_uploads(uploads, run_at, look_back_days), run_at)
+
+
+def back_fill(warehouse: Warehouse, uploads: DataFrame, run_at: datetime) -> RunReport:
+    """:func:`ingest_drops` for files of any age."""
+    return _ingest(warehouse, uploads, _dated(drop_files.with_name_parts(drop_files.dropped(uploads))), run_at)
+
+
+def _ingest(warehouse: Warehouse, uploads: DataFrame, candidates: DataFrame, run_at: datetime) -> RunReport:
     with warehouse.transaction() as transaction:
-        staged = materialize_blocks(read_due_files(uploads, transaction.read(MANIFEST), run_at, look_back_days))
+        due = due_files(candidates, transaction.read(MANIFEST))
+        staged = materialize_blocks(drop_files.read_files(due, candidates))
         tries = manifest_rows(staged, run_at)
         (rows_loaded, failed), quarantined, noted = run_together(
             warehouse.spark,

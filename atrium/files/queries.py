@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atrium.business_day import DROP_RUN, EARLIER_DROP_RUN, EARLIER_LIST_RUN, LIST_RUN, REBUILD_RUN
+from atrium.business_day import DROP_RUN, EARLIER_DROP_RUN, EARLIER_LIST_RUN, LIST_RUN, MONTH_START, REBUILD_RUN
 from atrium.files import category_tables, drop_audits, drop_files, drop_ingest, inspection, mailing_lists, receipts
 from atrium.files.audience import audience
+from atrium.files.members import MEMBERS, refresh_members
 from atrium.files.subscriber_changes import CHANGES, log_changes
 from atrium.functions.readable import count_text, duration_text
 from atrium.operators.frames import as_struct_type, literal_frame
 from atrium.scratch import materialize, materialize_blocks
 from atrium.sinks.warehouse import Warehouse
+from atrium.sources.tables import in_portions
 from atrium.sources.uploads import newest, seen_at, uploads_in_table
 
 
@@ -115,12 +117,25 @@ def csv_robust_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_tolerant_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed receipts table: the last accepted version of every receipt in the current files."""
     warehouse, uploads = Warehouse.temporary(spark), uploads_in_table(spark, data_dir)
-    current = uploads.join(materialize(newest(drop_files.dropped(uploads)).select("upload_id")), "upload_id")
-    for arrived in (seen_at(current, EARLIER_DROP_RUN), uploads):
+    for arrived in (seen_at(_current_drops(uploads), EARLIER_DROP_RUN), uploads):
         receipts.load_receipts(warehouse, arrived)
     return warehouse.read(receipts.RECEIPTS).drop(*receipts.VERSION)
 
 
+def member_activity_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loyalty member's receipts, coupons and profile, from category tables that two loads have filled."""
+    warehouse, current = Warehouse.temporary(spark), _current_drops(uploads_in_table(spark, data_dir))
+    for uploads in in_portions(current, "modified_at", [MONTH_START]):
+        drop_ingest.back_fill(warehouse, uploads, DROP_RUN)
+    refresh_members(warehouse)
+    return warehouse.read(MEMBERS)
+
+
+def _current_drops(uploads: DataFrame) -> DataFrame:
+    """The newest upload of each dropped path, with its content."""
+    return uploads.join(materialize(newest(drop_files.dropped(uploads)).select("upload_id")), "upload_id", "left_semi")
+
+
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the columns of each category's files come, go and move."""
     uploads = uploads_in_table(spark, data_dir)

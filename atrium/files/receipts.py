@@ -44,14 +44,19 @@ def typed_receipts(parsed: DataFrame) -> DataFrame:
     """Every receipt record in its types. A rejected one has a ``reason`` and keeps its raw ``record``."""
     records = drop_files.kept_records(parsed, "file_path", *UPLOAD_ORDER)
     texts = records.withColumns({name: drop_files.cell(source) for name, source in SOURCE_COLUMNS.items()})
+    typed = with_types(texts).drop("columns", "fields")
+    return typed.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
+
+
+def with_types(texts: DataFrame) -> DataFrame:
+    """Turn receipts' amounts and times from text into their types, and add the ``reason`` to reject one."""
     amount, issued = parse_amount(F.col("valor_total")), parse_time(F.col("data_emissao"))
     reason = (
         F.when(F.col("id_nota").isNull(), "missing_id")
         .when(F.col("valor_total").isNotNull() & amount.isNull(), "bad_amount")
         .when(F.col("data_emissao").isNotNull() & issued.isNull(), "bad_time")
     )
-    typed = texts.withColumns({"valor_total": amount, "data_emissao": issued, "reason": reason})
-    return typed.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record"))).drop("columns", "fields")
+    return texts.withColumns({"valor_total": amount, "data_emissao": issued, "reason": reason})
 
 
 def load_receipts(warehouse: Warehouse, uploads: DataFrame) -> RunReport:

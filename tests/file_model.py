@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -265,19 +265,41 @@ def csv_robust_scan(uploads):
             yield from ((path, number, name, value) for name, value in values.items())
 
 
-def csv_tolerant_merge(uploads):
-    versions = defaultdict(list)
+def _records(uploads, category: str):
+    """The kept records of a category's current files, in the order in which they count."""
     for upload in sorted(_newest(uploads).values(), key=_order):
-        if _name_parts(upload["file_path"])[1] != "notas_fiscais" or not (read := _read(upload)):
-            continue
-        for values in read[1].values():
-            amount, issued = values.get("VALOR_TOTAL"), values.get("DATA_EMISSÃO")
-            bad_amount = amount and not re.fullmatch(r"-?\d{1,12}(\.\d+)?", amount, re.ASCII)
-            if "ID_NOTA" in values and not bad_amount and not (issued and not real_time(issued)):
-                cents = amount and Decimal(amount).quantize(Decimal("0.01"), ROUND_HALF_UP)
-                row = (values.get("ID_CLIENTE"), values.get("LOJA"), cents, real_time(issued))
-                versions[values["ID_NOTA"]].append(row)
-    return [(key, *rows[-1], len(rows)) for key, rows in versions.items()]
+        if _name_parts(upload["file_path"])[1] == category and (read := _read(upload)):
+            yield from read[1].values()
+
+
+def _receipt_versions(uploads) -> dict[str, list[tuple]]:
+    versions = defaultdict(list)
+    for values in _records(uploads, "notas_fiscais"):
+        amount, issued = values.get("VALOR_TOTAL"), values.get("DATA_EMISSÃO")
+        bad_amount = amount and not re.fullmatch(r"-?\d{1,12}(\.\d+)?", amount, re.ASCII)
+        if "ID_NOTA" in values and not bad_amount and not (issued and not real_time(issued)):
+            cents = amount and Decimal(amount).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            row = (values.get("ID_CLIENTE"), values.get("LOJA"), cents, real_time(issued), values.get("CANAL"))
+            versions[values["ID_NOTA"]].append(row)
+    return versions
+
+
+def csv_tolerant_merge(uploads):
+    return [(key, *rows[-1][:-1], len(rows)) for key, rows in _receipt_versions(uploads).items()]
+
+
+def member_activity_fact(uploads):
+    purchases = defaultdict(list)
+    for key, (*_, (member, _, cents, issued, channel)) in _receipt_versions(uploads).items():
+        purchases[member].append((issued, key, channel, cents))
+    owners = {row["ID_CUPOM"]: row.get("ID_CLIENTE") for row in _records(uploads, "cupons") if "ID_CUPOM" in row}
+    profiles = {row.get("ID_CLIENTE"): row for row in _records(uploads, "cadastro-clientes")}
+    coupons = Counter(owners.values())
+    for member in {*purchases, *coupons, *profiles} - {None}:
+        amounts, profile = [cents for *_, cents in purchases[member] if cents is not None], profiles.get(member, {})
+        issued, _, channel, _ = max((each for each in purchases[member] if each[0]), default=[None] * 4)
+        activity = len(purchases[member]), coupons[member], sum(amounts) if amounts else None, issued, channel
+        yield member, *activity, bool(profile), profile.get("COD_REGIÃO"), profile.get("OPT_IN")
 
 
 def schema_drift_report(uploads):
@@ -389,3 +411,14 @@ def stream_file_ingest(uploads):
                 failed[path],
             )
     return manifest.values()
+
+
+def upload_outcomes(uploads):
+    """How many uploads of each day the stream loads, tries in vain and ignores."""
+    loaded, counts = set(), Counter()
+    for upload in _dropped(uploads):
+        outcome = "ignored" if upload["file_path"] in loaded else "ok" if _read(upload) else "unreadable"
+        counts[datetime.combine(upload["modified_at"], datetime.min.time()), outcome] += 1
+        if outcome == "ok":
+            loaded.add(upload["file_path"])
+    return [(*key, n) for key, n in counts.items()]

@@ -7,7 +7,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from atrium.files import category_tables, drop_files, drop_ingest, mailing_lists, receipts, subscriber_changes
+from atrium.files import category_tables, drop_files, drop_ingest, mailing_lists, members, receipts, subscriber_changes
 from atrium.files.category_tables import read_category
 from atrium.files.inspection import latest_files
 from atrium.operators.frames import literal_frame
@@ -16,7 +16,7 @@ from atrium.sinks.warehouse import Warehouse
 from atrium.sources import ranges
 from atrium.sources.uploads import file_name, uploads_in_folder, uploads_in_table, with_size
 from tests import file_model
-from tests.support import assert_same_rows, at, dicts, fail_writes_to, raw_frame, records_of, tuples
+from tests.support import assert_same_rows, at, dicts, fail_writes_to, plan_of, raw_frame, records_of, tuples
 
 MONDAY, TUESDAY = at("2025-11-10 06:00"), at("2025-11-11 06:00")
 UNSUBSCRIBES = mailing_lists.list_table("UNSUBSCRIBES")
@@ -118,6 +118,24 @@ def test_drops_load_by_column_name_once_and_failures_are_retried(spark, warehous
     ]
 
 
+def test_one_column_of_a_category_is_read_without_the_others(spark, warehouse):
+    drop_ingest.ingest_drops(warehouse, uploads(spark, ("drop/s/a_b.csv", MONDAY, b"Id,Canal,Nota\n1,app,x")), MONDAY)
+    channels = read_category(warehouse, "drop_a_b").select("CANAL").where("CANAL = 'app'")
+    assert "EqualTo(value_1,app)], ReadSchema: struct<value_1:string>" in plan_of(channels)
+
+
+def test_members_come_from_whichever_categories_and_columns_exist(spark, warehouse):
+    assert members.refresh_members(warehouse).figures == {"rows": 0, "registered": 0, "quarantined": 0}
+    content = b"Id Nota,Id Cliente,Valor.Total\n1,007,2.50\n2,7,x\n3,7,\n1,007,4"
+    drop_ingest.back_fill(warehouse, uploads(spark, ("drop/s/notas_fiscais_2001_01_01.csv", MONDAY, content)), MONDAY)
+    assert [members.refresh_members(warehouse).figures["quarantined"] for _ in range(2)] == [1, 0]
+    assert tuples(warehouse.read(members.MEMBERS)) == [
+        ("007", 1, 0, 4, None, None, False, None, None),
+        ("7", 1, 0, None, None, None, False, None, None),
+    ]
+    assert tuples(warehouse.read(receipts.REJECTS), "row_no", "reason") == [(2, "bad_amount")]
+
+
 def test_a_stop_before_the_manifest_loads_nothing_twice(spark, warehouse):
     delivered = uploads(spark, ("drop/s/cupons_2025_11_09.csv", MONDAY, b"Id\n1\n"))
     with fail_writes_to(drop_ingest.MANIFEST.name), pytest.raises(OSError):
