@@ -6,6 +6,7 @@ files only whole. So this goes through Arrow's file systems: local, HDFS, S3, GC
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import cache, partial
@@ -30,7 +31,9 @@ _PARTS_PER_BATCH = 16
 def list_files(spark: SparkSession, folder_uri: str) -> DataFrame:
     """Every file below a folder: its relative ``file_path``, ``size_bytes`` and ``modified_micros`` since 1970.
 
-    The folders of each level are listed side by side.
+    The folders of each level are listed side by side. A mounted folder gives its names a page at a time, and
+    the files are then looked at by many tasks, each with a range of names. A store that answers with sizes
+    and times is asked for one folder's entries at once, as Arrow has no other way.
     """
     ship_package(spark)
     folders, levels = literal_frame(spark, [("",)], "file_path string"), []
@@ -38,13 +41,17 @@ def list_files(spark: SparkSession, folder_uri: str) -> DataFrame:
         dealt = folders.repartition(min(n_folders, shuffle_partitions(spark)), "file_path")
         levels.append(materialize(dealt.mapInArrow(partial(_list_folders, folder_uri), _ENTRIES), "listing"))
         folders = levels[-1].where("is_folder").select(F.concat("file_path", F.lit("/")).alias("file_path"))
-    return union_all(levels).where(~F.col("is_folder")).drop("is_folder")
+    files = union_all(levels).where(~F.col("is_folder"))
+    if _is_mounted(folder_uri):
+        names = files.repartitionByRange("file_path")
+        files = materialize(names.mapInArrow(partial(_look_at_files, folder_uri), _ENTRIES), "listing")
+    return files.drop("is_folder")
 
 
 def read_parts(parts: DataFrame) -> DataFrame:
     """Replace ``folder_uri``, ``start`` and ``length`` by the ``content`` of that part of ``file_path``.
 
-    It is null if the length is, or if the file is gone, locked or shorter than that.
+    It is null if the length is, or if the file is gone, locked or no longer of its ``size_bytes``.
     """
     spark = parts.sparkSession
     ship_package(spark)
@@ -54,41 +61,64 @@ def read_parts(parts: DataFrame) -> DataFrame:
 
 
 @cache
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith("file:"):
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder, and its path there."""
+    if _is_mounted(uri):
         return fs.LocalFileSystem(), unquote(re.sub(r"\Afile:(//)?", "", uri))
     return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
 
 
+def _is_mounted(uri: str) -> bool:
+    return uri.startswith("file:")
+
+
 def _list_folders(folder_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = _open_folder(folder_uri)
-    for folder in (path for batch in batches for path in batch["file_path"].to_pylist()):
-        for entries in batched(system.get_file_info(fs.FileSelector(f"{root}/{folder}")), _ENTRIES_PER_BATCH):
-            yield pa.record_batch(
-                {
-                    "file_path": [folder + entry.base_name for entry in entries],
-                    "is_folder": [entry.type == fs.FileType.Directory for entry in entries],
-                    "size_bytes": [entry.size or 0 for entry in entries],
-                    "modified_micros": [(entry.mtime_ns or 0) // 1000 for entry in entries],
-                }
-            )
+    system, root = open_folder(folder_uri)
+    for folder in _paths(batches):
+        if _is_mounted(folder_uri):
+            with os.scandir(f"{root}/{folder}") as entries:
+                yield from _pages((folder + entry.name, entry.is_dir(), 0, 0) for entry in entries)
+        else:
+            entries = system.get_file_info(fs.FileSelector(f"{root}/{folder}"))
+            yield from _pages(_described(folder + entry.base_name, entry) for entry in entries)
+
+
+def _look_at_files(folder_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries with their sizes and times, without those that are gone since or aren't files."""
+    system, root = open_folder(folder_uri)
+    found = ((path, system.get_file_info(f"{root}/{path}")) for path in _paths(batches))
+    yield from _pages(_described(path, entry) for path, entry in found if entry.is_file)
+
+
+def _paths(batches: Iterable[pa.RecordBatch]) -> Iterator[str]:
+    return (path for batch in batches for path in batch["file_path"].to_pylist())
+
+
+def _described(path: str, entry: fs.FileInfo) -> tuple[str, bool, int, int]:
+    return path, entry.type == fs.FileType.Directory, entry.size or 0, (entry.mtime_ns or 0) // 1000
+
+
+def _pages(entries: Iterable[tuple[str, bool, int, int]]) -> Iterator[pa.RecordBatch]:
+    for page in batched(entries, _ENTRIES_PER_BATCH):
+        columns = list(map(pa.array, zip(*page, strict=True)))
+        yield pa.record_batch(columns, names=["file_path", "is_folder", "size_bytes", "modified_micros"])
 
 
 def _read_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, len(batch), _PARTS_PER_BATCH):
             parts = batch.slice(first, _PARTS_PER_BATCH)
-            wanted = parts.select(["folder_uri", "file_path", "start", "length"]).to_pylist()
+            wanted = parts.select(["folder_uri", "file_path", "size_bytes", "start", "length"]).to_pylist()
             yield parts.append_column("content", pa.array([_read(**part) for part in wanted], pa.binary()))
 
 
-def _read(folder_uri: str, file_path: str, start: int, length: int | None) -> bytes | None:
+def _read(folder_uri: str, file_path: str, size_bytes: int, start: int, length: int | None) -> bytes | None:
     if length is None:
         return None
-    system, root = _open_folder(folder_uri)
+    system, root = open_folder(folder_uri)
     try:
         with system.open_input_file(f"{root}/{file_path}") as file:
-            content = file.read_at(length, start)
+            content, size = file.read_at(length, start), file.size()
     except OSError:
         return None
-    return content if len(content) == length else None
+    return content if (len(content), size) == (length, size_bytes) else None

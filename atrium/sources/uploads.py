@@ -39,7 +39,7 @@ def uploads_in_folder(spark: SparkSession, base_folder: str) -> DataFrame:
     """All files below a folder, empty and hidden ones too, with paths relative to it. None is opened yet."""
     uri, modified = Folder(spark, base_folder).uri(), F.timestamp_micros("modified_micros")
     return list_files(spark, uri).select(
-        F.xxhash64("file_path", modified).alias("upload_id"),
+        F.xxhash64("file_path", modified, "size_bytes").alias("upload_id"),
         "file_path",
         F.convert_timezone(None, F.lit("UTC"), modified).alias("modified_at"),
         F.hex(F.xxhash64("size_bytes", modified)).alias("etag"),
