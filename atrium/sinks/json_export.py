@@ -14,7 +14,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
 from atrium.filesystem import Folder
 from atrium.operators.frames import conform, quoted
@@ -41,12 +41,9 @@ class JsonExports:
 
     def publish(self, rows: DataFrame, at: datetime) -> Export:
         """Write a new version and make it the latest. Numbers become floats, all else text; nulls stay."""
-        fields = [
-            {"name": field.name, "type": "float" if isinstance(field.dataType, NumericType) else "string"}
-            for field in rows.schema
-        ]
+        fields = declared_fields(rows.schema)
         version, written = f"{at:%Y%m%d_%H%M%S}-{uuid.uuid4().hex[:8]}", Observation()
-        items = conform(rows, _spark_schema(fields)).observe(written, F.count("*").alias("items"))
+        items = conform(rows, spark_schema(fields)).observe(written, F.count("*").alias("items"))
         items.write.json(self._folder.child(f"{version}/items"), ignoreNullFields=False, encoding="UTF-8")
         header = {
             "organizationId": self._organization_id,
@@ -74,10 +71,17 @@ class JsonExports:
         return self._opened(json.loads(self._folder.read_text(f"latest/{name}")))
 
     def _opened(self, header: dict) -> Export:
-        schema = _spark_schema(header["schema"]["fields"])
+        schema = spark_schema(header["schema"]["fields"])
         items = self._spark.read.json(self._folder.child(header["items"]["path"]), schema, mode="FAILFAST")
         return Export(header["version"], header, items)
 
 
-def _spark_schema(fields: list[dict]) -> str:
+def declared_fields(schema: StructType) -> list[dict]:
+    return [
+        {"name": field.name, "type": "float" if isinstance(field.dataType, NumericType) else "string"}
+        for field in schema
+    ]
+
+
+def spark_schema(fields: list[dict]) -> str:
     return ", ".join(f"{quoted(field['name'])} {FIELD_TYPES[field['type']]}" for field in fields)

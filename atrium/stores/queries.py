@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from atrium.business_day import EARLIER_REPORT_RUN, REPORT_RUN, TODAY
 from atrium.functions.periods import ReportingSpan, period_label
+from atrium.scratch import scratch_path
 from atrium.sinks.warehouse import Warehouse
 from atrium.sources.tables import read_table
-from atrium.stores import audits, ledger, publishing, report, user_sql, vacancy
+from atrium.stores import audits, ledger, payloads, publishing, report, user_sql, vacancy
 from atrium.stores.benchmark import segment_ranks
 from atrium.stores.estate import Estate, contract_areas
 from atrium.stores.exit_risk import backtest_exit_risk
@@ -97,6 +98,13 @@ def store_report_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.store_exports(warehouse, ORGANIZATION_ID).latest().items
 
 
+def store_report_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What today's single-file JSON payloads, one per mall and one for all, hold of each mall."""
+    estate, folder = Estate.read(spark, data_dir), scratch_path(spark, "payloads")
+    payloads.publish_payloads(estate, REPORT_RUN, ORGANIZATION_ID, folder)
+    return payloads.describe_payloads(estate, folder)
+
+
 def sql_template_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last twelve months of the ledger by mall, kind and period, from SQL with named parameters."""
     return user_sql.run_report(

@@ -1,17 +1,21 @@
 import dataclasses
 import json
+import re
+from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import functions as F
 
 from atrium.operators.frames import literal_frame
 from atrium.sinks.json_export import JsonExports
+from atrium.sinks.json_payloads import JsonPayloads
 from atrium.stores import publishing
 from atrium.stores.estate import Estate
+from atrium.stores.payloads import mall_payload
 from atrium.stores.user_sql import run_report
-from tests.support import at, tuples
+from tests.support import at, session_settings, tuples
 
 NOW = at("2025-11-17 08:00")
 
@@ -96,3 +100,44 @@ def test_a_report_cannot_reach_past_its_tables(spark, estate, awkward_dir, sql):
     spark.range(3).createOrReplaceTempView("left_in_session")
     with pytest.raises(ValueError, match="only the tables it is given"):
         run_report(estate, sql.replace("PATH", f"{awkward_dir}/store_ledger.parquet"), ["AA"])
+
+
+# The escape attempts are made up for the test.
+@pytest.mark.parametrize("variable", ["env:PATH", "system:user.dir", "spark.checkpoint.dir", "hiveconf:spark.master"])
+def test_sql_cannot_read_the_environment_or_the_settings(warehouse, estate, variable):
+    for sql in (f"SELECT '${{{variable}}}'", f"SELECT 1 AS `${{{variable}}}`"):
+        for run in (warehouse.query, partial(run_report, estate)):
+            with pytest.raises(ValueError, match="only the tables it is given"):
+                run(sql)
+    assert tuples(warehouse.query(f"SELECT '$' '{{{variable}}}'")) == [(f"${{{variable}}}",)]
+    with pytest.raises(AnalysisException, match=re.escape(variable)):
+        warehouse.query(f"SELECT IDENTIFIER('`$' || '{{{variable}}}`')")
+
+
+def test_a_payload_is_one_document_in_order_however_many_tasks_wrote_it(spark, tmp_path: Path):
+    def items(name: str) -> list[dict]:
+        return json.loads((folder / f"{name}.json").read_text("utf-8"))["items"]
+
+    folder = tmp_path / "saída 100%"
+    payloads, text = JsonPayloads(spark, str(folder)), 'Café "]}\n\u2028\r,'
+    item = F.struct(F.col("id").alias("n"), F.when(F.col("id") % 2 == 0, text).alias("note"))
+    rows = spark.range(5000).repartition(7).withColumns({"payload": F.lit("big"), "order": F.col("id"), "item": item})
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxPartitionBytes": "9000"}):
+        written = payloads.publish(rows, ["big", "none"], NOW, 42, "stores")
+        heads, read_back = payloads.latest(["big", "none"])
+    assert items("big_latest") == [{"n": n, "note": None if n % 2 else text} for n in range(5000)]
+    assert items("none_latest") == [] and tuples(heads, "payload", "organizationId") == [("big", 42), ("none", 42)]
+    assert [json.loads(item) for _, item in tuples(read_back, "item_no", "item")] == items("big_20251117_080000")
+    sizes = [(name, n, (folder / f"{name}_latest.json").stat().st_size) for name, n in (("big", 5000), ("none", 0))]
+    assert tuples(written, "payload", "n_items", "n_bytes") == sizes
+
+    payloads.publish(rows.where("order < 3"), ["big"], at("2025-11-18"), 42, "stores")
+    with pytest.raises(Exception, match="disk full"):
+        payloads.publish(rows.withColumn("order", F.raise_error("disk full")), ["big"], at("2025-11-19"), 42, "stores")
+    assert (len(items("big_latest")), len(items("big_20251117_080000")), len(list(folder.iterdir()))) == (3, 5000, 5)
+
+
+def test_mall_codes_never_share_a_payload_or_leave_its_folder():
+    names = [mall_payload(code) for code in ("AA", "aa", "A/", "A_", "../x", "", "é" * 300)]
+    assert len({name.lower() for name in names}) == len(names)
+    assert all(re.fullmatch(r"\w{1,100}", name, re.ASCII) for name in names)
