@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from atrium.functions.times import parse_iso_utc, to_local
 from atrium.operators.frames import use_all_cores, with_costly_columns
 from atrium.operators.latest import last_per_key
+from atrium.operators.totals import outcome_tally
 from atrium.runs import RunReport, reported, run_together
 from atrium.scratch import materialize
 from atrium.sinks.warehouse import Table, Transaction, Warehouse, by_week
@@ -28,8 +29,9 @@ FLOW = Table(
 )
 REJECTS = Table(
     "quarantine_people_flow",
-    "page_id bigint, item_no int, id_camera string, created_at string, reason string",
-    key=("page_id", "item_no"),
+    "page_id bigint, item_no int, id_camera string, created_at string, reason string, dt_criacao timestamp_ntz",
+    key=VERSION,
+    partition_by="CAST(dt_criacao AS DATE)",
 )
 
 
@@ -81,14 +83,16 @@ def apply_pages(transaction: Transaction, pages: DataFrame) -> RunReport:
     """Upsert the pages' counts, rewriting only the weeks they touch. Their order of arrival is irrelevant."""
     # The pages are parsed once: each rejected item passes through the aggregation as a group of its own.
     rejected = F.when(F.col("reason").isNotNull(), F.struct(*REJECTS.schema.names))
-    marked = items(pages).select(*FLOW.schema.names, rejected.alias("rejected"))
+    parsed = items(pages)
+    marked = parsed.select(*FLOW.schema.names, rejected.alias("rejected"))
     winners = materialize(last_per_key(marked, [*FLOW.key, "rejected"], VERSION), "counts")
     merged, quarantined = run_together(
         pages.sparkSession,
         lambda: transaction.upsert(FLOW, winners.where(F.isnull("rejected")), newer_by=VERSION),
         lambda: transaction.append_new(REJECTS, winners.where(F.isnotnull("rejected")).select("rejected.*")),
     )
-    return RunReport({**merged, "quarantined": quarantined["inserted"]})
+    outcomes = outcome_tally(parsed, F.col("dt_criacao"), F.coalesce("reason", F.lit("ok")))
+    return RunReport({**merged, "quarantined": quarantined["inserted"]}, outcomes=outcomes)
 
 
 def load_people_flow(warehouse: Warehouse, pages: DataFrame, runs: Collection[datetime] | None = None) -> RunReport:

@@ -63,7 +63,7 @@ def flow_item_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     with warehouse.transaction() as transaction:
         people_flow.quarantine(transaction, read_table(spark, data_dir, "flow_pages"))
-    return warehouse.read(people_flow.REJECTS)
+    return warehouse.read(people_flow.REJECTS).drop("dt_criacao")
 
 
 def flow_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,3 +22,9 @@ def metric_rows(figures: DataFrame) -> DataFrame:
     """Turn a one-row frame of figures into ``metric`` and ``metric_value`` rows, the values as text."""
     texts = figures.select(*(F.col(quoted(name)).cast("string") for name in figures.columns))
     return texts.unpivot([], None, "metric", "metric_value")
+
+
+def outcome_tally(inputs: DataFrame, input_at: Column, outcome: Column, weight: Column | int = 1) -> DataFrame:
+    """How many inputs had each outcome. ``input_at`` is their run or day, so that the rows are few."""
+    counted = inputs.groupBy(input_at.alias("input_at"), outcome.alias("outcome"))
+    return counted.agg(F.sum(F.lit(weight)).alias("n_inputs")).where(F.col("n_inputs") != 0)

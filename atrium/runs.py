@@ -27,13 +27,15 @@ _SECRET = re.compile(r"(?i)((?:password|pwd|secret|token|key)=)(?:\{[^}]*\}|[^\s
 class RunReport:
     """How a run went: headline figures, the parts that failed, and on demand rows per folder, mall or source.
 
-    ``nothing_worked`` marks a run that came to its end although all its parts failed.
+    ``nothing_worked`` marks a run that came to its end although all its parts failed. ``outcomes`` says
+    what became of the inputs; see :func:`atrium.operators.totals.outcome_tally`.
     """
 
     figures: Mapping[str, Any]
     failures: Mapping[str, str] = field(default_factory=dict)
     breakdown: Callable[[], DataFrame] | None = None
     nothing_worked: bool = False
+    outcomes: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,11 @@ def describe(error: Exception) -> str:
         texts = dict.fromkeys([telling[0].toString(), causes[-1].toString()])
     else:
         texts = [f"{type(error).__name__}: {str(error).strip()}"]
-    return _SECRET.sub(r"\1\2***", "; caused by ".join(text.partition("\n")[0] for text in texts))
+    return without_secrets("; caused by ".join(text.partition("\n")[0] for text in texts))
+
+
+def without_secrets(text: str) -> str:
+    return _SECRET.sub(r"\1\2***", text)
 
 
 def successes(outcomes: Mapping[str, Outcome]) -> dict[str, Any]:

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atrium.functions.plates import is_valid_plate
-from atrium.functions.times import duration, since_epoch
+from atrium.functions.times import day_start, duration, since_epoch
 from atrium.operators.joins import lookup
 from atrium.operators.latest import first_per_key
+from atrium.operators.totals import outcome_tally
 from atrium.parking.reads import entries, with_plate, without_copies
 from atrium.parking.traffic import COUNTS, GATE, hourly_counts
-from atrium.runs import run_together
+from atrium.runs import RunReport, run_together
 from atrium.scratch import materialize
 from atrium.sinks.warehouse import Table, Transaction, by_week
 from atrium.sources.tables import SCHEMAS
@@ -31,16 +32,17 @@ GATE_COUNTS = Table(
     partition_by=by_week("hour_start"),
     nullable_key=True,
 )
+# Copies of a read are equal. With its time in the key, one is sought only in the partition of that time.
 SEEN_READS = Table(
     "gate_reads_seen",
     "read_id bigint, received_at timestamp_ntz",
-    key=("read_id",),
+    key=("read_id", "received_at"),
     partition_by="CAST(received_at AS DATE)",
 )
 SET_ASIDE = Table(
     "gate_reads_set_aside",
     f"{SCHEMAS['gate_reads']}, reason string",
-    key=("read_id",),
+    key=SEEN_READS.key,
     partition_by=by_week("received_at"),
 )
 NEW_PLATES = Table(
@@ -53,8 +55,9 @@ ENTRIES = Table(
     "gate_entries",
     """read_id bigint, ds_sigla string, read_at timestamp_ntz, ds_placa string, ds_marca string,
     ds_modelo string, nr_ano_modelo int, vl_numerico decimal(15,2)""",
-    key=("read_id",),
+    key=("read_id", "read_at"),
     partition_by=by_week("read_at"),
+    nullable_key=True,
 )
 
 
@@ -65,16 +68,18 @@ def gate_counts(reads: DataFrame, max_lateness: timedelta = MAX_LATENESS) -> Str
     copies share their ``received_at``, so one is sought only among the stored ids of its day of arrival.
     """
     lateness = F.col("received_at") - F.col("read_at")
-    reason = F.when(F.col("read_at").isNull(), "no_time").when(lateness > duration(max_lateness), "too_late")
+    reason = F.when(F.col("read_at").isNull(), "no_time").when(lateness > duration(max_lateness), "late")
 
-    def count(transaction: Transaction, batch: DataFrame) -> None:
+    def count(transaction: Transaction, batch: DataFrame) -> RunReport:
         fresh = transaction.unstored(SEEN_READS, batch.distinct()).withColumn("reason", reason)
-        run_together(
+        seen, hours, set_aside = run_together(
             batch.sparkSession,
             lambda: transaction.append(SEEN_READS, fresh),
             lambda: transaction.upsert(GATE_COUNTS, hourly_counts(fresh.where(F.isnull("reason"))), add_up=COUNTS),
             lambda: transaction.append(SET_ASIDE, fresh.where(F.isnotnull("reason"))),
         )
+        outcomes = outcome_tally(fresh, day_start(F.col("received_at")), F.coalesce("reason", F.lit("ok")))
+        return RunReport({"reads": seen["rows"], **hours, "set_aside": set_aside["rows"]}, outcomes=outcomes)
 
     return StreamJob("gate_counts_stream", reads, count)
 
@@ -87,11 +92,11 @@ def new_plates(reads: DataFrame, queue: DataFrame) -> StreamJob:
     """
     sightings = reads.select(read_plate(), "read_id", "source_db", F.col("received_at").alias("dt_insercao"))
 
-    def note(transaction: Transaction, batch: DataFrame) -> None:
+    def note(transaction: Transaction, batch: DataFrame) -> RunReport:
         first_reads = first_per_key(batch, ["ds_placa"], ["dt_insercao", "read_id"])
         unqueued = first_reads.join(queue.select("ds_placa"), "ds_placa", "left_anti")
         earliness = [-since_epoch(F.col("dt_insercao")), F.bitwise_not("read_id")]
-        transaction.upsert(NEW_PLATES, unqueued.withColumn("ds_status", F.lit(NEW)), newer_by=earliness)
+        return RunReport(transaction.upsert(NEW_PLATES, unqueued.withColumn("ds_status", F.lit(NEW)), earliness))
 
     return StreamJob("new_plates_stream", sightings.where(fits_queue()), note)
 
@@ -106,8 +111,8 @@ def enriched_entries(reads: DataFrame, vehicle_fact: DataFrame) -> StreamJob:
     plate = F.col("ds_placa")
     arrivals = with_plate(entries(reads)).withColumn("ds_placa", F.when(is_valid_plate(plate), plate))
 
-    def enrich(transaction: Transaction, batch: DataFrame) -> None:
+    def enrich(transaction: Transaction, batch: DataFrame) -> RunReport:
         distinct = without_copies(batch, "ds_sigla", "read_at", "ds_placa")
-        transaction.append_new(ENTRIES, lookup(distinct, vehicles, ["ds_placa"], spread_by=["read_id"]))
+        return RunReport(transaction.append_new(ENTRIES, lookup(distinct, vehicles, ["ds_placa"], ["read_id"])))
 
     return StreamJob("gate_entries_stream", arrivals, enrich)

@@ -1,22 +1,23 @@
 """Ready-made queries that run a stream over a raw table until it has caught up, and return what it stored.
 
-Each first works off the backlog and then the last week's rows, which it merges into the stored tables.
+Each works off the backlog and stops. It then resumes for the last week's rows, and merges them into its tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from atrium.business_day import LAST_WEEK
 from atrium.footfall.people_flow import FLOW
-from atrium.functions.times import moment
+from atrium.runs import run_together
 from atrium.sinks.warehouse import Warehouse
-from atrium.sources.tables import read_table, stream_table
+from atrium.sources.tables import read_table
 from atrium.streaming import drops, gates, loads, queue_state
+from atrium.streaming.replay import replay
+from atrium.streaming.reports import outcome_totals
 from atrium.streaming.runner import StreamJob
 from atrium.vehicles.today import unstored_fact
 from atrium.weather.load import history_and_forecast
@@ -82,11 +83,26 @@ def stream_weather_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_load_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What four streams accepted and rejected per run or day, according to the stored reports of their batches."""
+    warehouse = Warehouse.temporary(spark)
+    streams = {
+        "stream_weather_load": ("api_responses", loads.weather),
+        "stream_flow_upsert": ("flow_pages", loads.people_flow),
+        "stream_file_ingest": ("landed_files", drops.dropped_files),
+        "stream_gate_hourly_counts": ("gate_reads", gates.gate_counts),
+    }
+    jobs = run_together(spark, *(partial(_replayed, warehouse, data_dir, *stream) for stream in streams.values()))
+    return outcome_totals(warehouse, {shown: job.name for shown, job in zip(streams, jobs, strict=True)})
+
+
 def _caught_up(
     spark: SparkSession, data_dir: str, table: str, build: Callable[..., StreamJob], *static: DataFrame
 ) -> Warehouse:
-    warehouse, is_recent = Warehouse.temporary(spark), F.col(_ARRIVALS[table]) >= moment(LAST_WEEK)
-    for part, arrived in (("backlog", ~is_recent), ("recent", is_recent)):
-        job = build(stream_table(spark, data_dir, table).where(arrived), *static)
-        replace(job, name=f"{job.name}_{part}").catch_up(warehouse)
+    warehouse = Warehouse.temporary(spark)
+    _replayed(warehouse, data_dir, table, lambda stream: build(stream, *static))
     return warehouse
+
+
+def _replayed(warehouse: Warehouse, data_dir: str, table: str, build: Callable[[DataFrame], StreamJob]) -> StreamJob:
+    return replay(warehouse, read_table(warehouse.spark, data_dir, table), _ARRIVALS[table], [LAST_WEEK], build)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atrium.operators.joins import lookup
-from atrium.operators.merge import split_by_keys
-from atrium.runs import run_together
+from atrium.operators.merge import near_keys
+from atrium.runs import RunReport, run_together
 from atrium.scratch import materialize
 from atrium.sinks.warehouse import Table, Transaction
 from atrium.streaming.runner import StreamJob
@@ -31,7 +31,7 @@ STATES = Table(
 ANSWERS = Table(
     "plate_answers",
     "ds_placa string, fetched_at timestamp_ntz, lookup_id bigint, outcome string, reason string",
-    key=("lookup_id",),
+    key=("ds_placa", "lookup_id"),
     bucket_by=("ds_placa",),
 )
 
@@ -39,15 +39,16 @@ ANSWERS = Table(
 def plate_states(lookups: DataFrame, queue: DataFrame) -> StreamJob:
     """Keep the state of every answered plate, and as ``start`` what ``queue`` said before its first answer."""
 
-    def apply_answers(transaction: Transaction, batch: DataFrame) -> None:
+    def apply_answers(transaction: Transaction, batch: DataFrame) -> RunReport:
         fresh = transaction.unstored(ANSWERS, batch.distinct())
         digest = materialize(_digest(fresh.union(transaction.matching(ANSWERS, fresh, STATES.key))), "answers")
-        states, (queued, _) = transaction.matching(STATES, digest, STATES.key), split_by_keys(queue, digest, STATES.key)
-        run_together(
+        states, queued = transaction.matching(STATES, digest, STATES.key), near_keys(queue, digest, STATES.key)
+        kept, plates = run_together(
             batch.sparkSession,
             lambda: transaction.append(ANSWERS, fresh),
             lambda: transaction.upsert(STATES, _advance(digest, states, queued)),
         )
+        return RunReport({"answers": kept["rows"], **plates})
 
     answers = with_outcome(lookups).select("ds_placa", *LOOKUP_ORDER, "outcome", "reason")
     return StreamJob("plate_states_stream", answers, apply_answers)

@@ -12,8 +12,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from atrium.operators.totals import outcome_tally
 from atrium.runs import RunReport, reported, run_together
-from atrium.scratch import cached
+from atrium.scratch import materialize
 from atrium.sinks.warehouse import Table, Transaction, Warehouse, by_week
 from atrium.sources.tables import of_runs
 from atrium.weather import documents
@@ -38,7 +39,8 @@ FORECAST = Table("weather_forecast", _DAY_ROW, key=("id_cidade", "day_no"))
 REJECTS = Table(
     "quarantine_weather",
     "response_id bigint, id_cidade bigint, run_at timestamp_ntz, verdict string, body_json string",
-    key=("response_id",),
+    key=("run_at", "response_id"),
+    partition_by="CAST(run_at AS DATE)",
 )
 
 
@@ -64,25 +66,24 @@ def run_summary(validated: DataFrame) -> DataFrame:
 
 def apply_responses(transaction: Transaction, responses: DataFrame) -> RunReport:
     """Bring all weather tables up to date. A run without a valid document changes neither and is a failure."""
-    with cached(documents.validated(responses)) as validated:
-        merged, quarantined, runs = run_together(
-            responses.sparkSession,
-            lambda: transaction.upsert(READINGS, documents.readings(validated), newer_by=["response_id"]),
-            lambda: quarantine(transaction, validated),
-            lambda: _failed_runs(validated),
-        )
+    validated = materialize(documents.validated(responses), "documents")
+    merged, quarantined, runs = run_together(
+        responses.sparkSession,
+        lambda: transaction.upsert(READINGS, documents.readings(validated), newer_by=["response_id"]),
+        lambda: quarantine(transaction, validated),
+        lambda: _failed_runs(validated),
+    )
     figures = {**merged, "quarantined": quarantined}
     if weeks := transaction.changed_partitions(READINGS):
         transaction.replace(HISTORY, documents.first_days(transaction.read(READINGS, weeks)), weeks)
         figures["forecast_rows"] = _replace_forecast(transaction)
-    if not runs.n_failed:
-        return RunReport(figures)
     which = f"run {runs.first}" if runs.n_failed == 1 else f"{runs.n_failed} runs from {runs.first} to {runs.last}"
     return RunReport(
         figures,
-        {which: "no valid document"},
-        lambda: run_summary(documents.validated(responses)),
-        nothing_worked=runs.n_failed == runs.n_runs,
+        {which: "no valid document"} if runs.n_failed else {},
+        lambda: run_summary(validated),
+        nothing_worked=0 < runs.n_failed == runs.n_runs,
+        outcomes=outcome_tally(validated, F.col("run_at"), F.col("verdict")),
     )
 
 

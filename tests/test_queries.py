@@ -25,7 +25,7 @@ TESTED_BY_BOUNDS = {
     "tenant_exit_risk",
     "vehicle_value_estimate",
 }
-TESTED_BELOW = {"daily_loads_run", "marketing_sync_throughput", "vehicle_data_dictionary"}
+TESTED_BELOW = {"daily_loads_run", "marketing_sync_throughput", "stream_load_reports", "vehicle_data_dictionary"}
 EXACT = [name for name in QUERIES if name not in TESTED_BY_BOUNDS | TESTED_BELOW]
 
 
@@ -82,6 +82,15 @@ def test_daily_loads_report_the_size_of_each_result(spark, data_dir):
         assert seconds >= 0
 
 
+def test_the_streams_reports_account_for_every_input(spark, data_dir):
+    totals = QUERIES["stream_load_reports"](spark, data_dir)
+    expected = [tuple(row.values()) for row in run_sql(data_dir, check_sql("stream_row_outcomes")).to_pylist()]
+    uploads = records_of(data_dir, "landed_files")
+    expected += [("stream_file_ingest", *row) for row in file_model.upload_outcomes(uploads)]
+    assert_same_rows(totals.drop("n_batches"), expected)
+    assert totals.where("n_batches NOT BETWEEN 1 AND n_inputs").isEmpty()
+
+
 def test_each_sync_reports_its_totals_and_speed(spark, data_dir):
     runs = tuples(QUERIES["marketing_sync_throughput"](spark, data_dir))
     assert [run[:3] for run in runs] == list(file_model.sync_totals(records_of(data_dir, "landed_files")))
