@@ -8,7 +8,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +23,11 @@ from atrium.plans.streams import STREAMS, open_stream
 from atrium.session import build_session
 from atrium.sinks import upkeep
 from atrium.sinks.warehouse import Warehouse
+from atrium.sources.folder_stream import FILES_PER_BATCH
 from atrium.sources.jdbc import DatabaseSource
 from atrium.sources.services import configured_service
 from atrium.sources.tables import read_tables
+from atrium.streaming.drops import drop_folder
 from atrium.vehicles.tables import PLATES
 from atrium.vehicles.work_queue import next_batch
 
@@ -66,9 +68,11 @@ def _run(arguments: argparse.Namespace) -> int:
         list_streams=arguments.list_streams,
         look_back_days=arguments.look_back_days,
         categories=arguments.categories,
+        reads_since=arguments.reads_since,
         batch_size=arguments.batch_size,
         mall_codes=arguments.malls,
         organization_id=arguments.organization_id,
+        payload_folder=arguments.payloads,
         report_sql=arguments.sql and arguments.sql.read_text("utf-8"),
     )
     summary = run_loads(setup, {job: [arguments.at or JOBS[job].now()] for job in arguments.jobs})
@@ -90,8 +94,12 @@ def _fetch(arguments: argparse.Namespace) -> int:
 
 def _stream(arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(_session(), arguments.warehouse)
-    job = open_stream(arguments.name, warehouse, arguments.data, arguments.files_per_batch)
-    job.start(warehouse, arguments.every).awaitTermination()
+    open_stream(arguments.name, warehouse, arguments.data, arguments.files_per_batch).run(warehouse, arguments.every)
+
+
+def _watch(arguments: argparse.Namespace) -> None:
+    warehouse, quiet_for = Warehouse(_session(), arguments.warehouse), timedelta(seconds=arguments.quiet_seconds)
+    drop_folder(warehouse, arguments.folder, arguments.files_per_batch, quiet_for).run(warehouse, arguments.every)
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -142,9 +150,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--list-streams", nargs="+", choices=LIST_STREAMS, default=LIST_STREAMS)
     run.add_argument("--look-back-days", type=int, default=LOOK_BACK_DAYS, help="how old a dropped file may be")
     run.add_argument("--categories", nargs="+", help="categories to rebuild; by default those that are outdated")
+    run.add_argument("--reads-since", type=datetime.fromisoformat, help="load only sightings received from then on")
     run.add_argument("--batch-size", type=int, help="items per queue cycle; by default all that are pending")
     run.add_argument("--malls", nargs="+", help="mall codes to report; by default all listed ones")
     run.add_argument("--organization-id", type=int, default=1, help="written into the JSON export")
+    run.add_argument("--payloads", help="folder for the JSON payloads; by default in the warehouse")
     run.add_argument("--sql", type=Path, help="file with a query to export in place of the store report")
 
     fetch = commands.add_parser("fetch", parents=[data, warehouse], help="ask the services and land their answers")
@@ -160,6 +170,13 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; by default catch up")
     stream.add_argument("--files-per-batch", type=int)
 
+    watch = commands.add_parser("watch", parents=[warehouse], help="load the CSV files that appear in a folder")
+    watch.set_defaults(command=_watch)
+    watch.add_argument("folder")
+    watch.add_argument("--every", help="keep looking at this interval, such as '1 minute'; by default catch up")
+    watch.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    watch.add_argument("--quiet-seconds", type=int, default=0, help="how long a file must have been left alone")
+
     query = commands.add_parser("query", parents=[data], help="run a ready-made query, or list them")
     query.set_defaults(command=_query)
     query.add_argument("name", nargs="?", choices=ready_made_queries(), metavar="NAME")

@@ -10,19 +10,21 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atrium.files import drop_ingest, mailing_lists, receipts, subscriber_changes
+from atrium.files import drop_ingest, mailing_lists, members, receipts, subscriber_changes
 from atrium.footfall import camera_history, cameras, people_flow
 from atrium.functions.readable import duration_text
-from atrium.functions.times import local_now, utc_now
+from atrium.functions.times import local_now, moment, utc_now
 from atrium.operators.frames import literal_frame
+from atrium.parking import last_seen
 from atrium.plans.fetching import FETCHED_TABLES, as_quotes, landed_raw_table, landing_table
 from atrium.plans.vehicle_chain import run_vehicle_chain
 from atrium.runs import Outcome, RunReport, attempt, run_together
+from atrium.sinks.json_payloads import WRITTEN_PAYLOADS
 from atrium.sinks.warehouse import Table, Warehouse
 from atrium.sources.jdbc import DatabaseSource
 from atrium.sources.tables import read_table
 from atrium.sources.uploads import seen_at, uploads_in_folder, uploads_in_table
-from atrium.stores import publishing
+from atrium.stores import payloads, publishing
 from atrium.stores.estate import Estate
 from atrium.vehicles import fact, plate_cycle, plates, pricing
 from atrium.vehicles.tables import DETAILS, FACT, IMPORTED_QUEUE, PLATES, PRICES, VEHICLES
@@ -33,6 +35,7 @@ RUN_SUMMARY = Table(
     """job string, status string, result_rows bigint, error_text string, duration_seconds double,
     run_at timestamp_ntz, metrics map<string, string>, failed_parts map<string, string>""",
 )
+PAYLOAD_FILES = Table("store_payloads", WRITTEN_PAYLOADS, key=("path",))
 
 
 @dataclass(frozen=True)
@@ -52,9 +55,11 @@ class Setup:
     list_streams: Collection[str] = mailing_lists.STREAMS
     look_back_days: int = drop_ingest.LOOK_BACK_DAYS
     categories: Collection[str] | None = None
+    reads_since: datetime | None = None
     batch_size: int | None = None
     mall_codes: Collection[str] | None = None
     organization_id: int = 1
+    payload_folder: str | None = None
     report_sql: str | None = None
 
     def raw(self, name: str) -> DataFrame:
@@ -123,7 +128,17 @@ def file_drop_rebuild(setup: Setup, run_at: datetime) -> RunReport:
     return drop_ingest.rebuild_categories(setup.warehouse, setup.uploads(), run_at, setup.categories)
 
 
-@_job("receipts", receipts.RECEIPTS, now=utc_now)
+@_job("drops", drop_ingest.MANIFEST, now=utc_now)
+def file_drop_back_fill(setup: Setup, run_at: datetime) -> RunReport:
+    return drop_ingest.back_fill(setup.warehouse, seen_at(setup.uploads(), run_at), run_at)
+
+
+@_job("drops", members.MEMBERS, now=utc_now)
+def member_activity_fact(setup: Setup, run_at: datetime) -> RunReport:
+    return members.refresh_members(setup.warehouse)
+
+
+@_job("drops", receipts.RECEIPTS, now=utc_now)
 def receipt_merge(setup: Setup, run_at: datetime) -> RunReport:
     return receipts.load_receipts(setup.warehouse, seen_at(setup.uploads(), run_at))
 
@@ -149,6 +164,12 @@ def weather_load(setup: Setup, run_at: datetime) -> RunReport:
     return weather.load_weather(setup.warehouse, setup.raw("api_responses"), setup.fetch_runs)
 
 
+@_job("sightings", last_seen.LAST_SEEN)
+def plate_last_seen_upsert(setup: Setup, run_at: datetime) -> RunReport:
+    arrived = F.col("received_at").between(moment(setup.reads_since or datetime.min), moment(run_at))
+    return last_seen.load_sightings(setup.warehouse, setup.raw("gate_reads").where(arrived))
+
+
 @_job("vehicles", PLATES)
 def plate_queue_import(setup: Setup, run_at: datetime) -> RunReport:
     return plates.import_queue(setup.warehouse, setup.raw("plate_queue"))
@@ -209,6 +230,16 @@ def store_report(setup: Setup, run_at: datetime) -> RunReport:
     )
 
 
+@_job("payloads", PAYLOAD_FILES)
+def store_report_payloads(setup: Setup, run_at: datetime) -> RunReport:
+    warehouse, folder = setup.warehouse, setup.payload_folder or setup.warehouse.folder.child("exports/payloads")
+    estate = Estate.read(warehouse.spark, setup.data_dir)
+    report = payloads.publish_payloads(estate, run_at, setup.organization_id, folder, setup.mall_codes)
+    with warehouse.transaction() as transaction:
+        transaction.upsert(PAYLOAD_FILES, report.breakdown())
+    return RunReport(report.figures)
+
+
 def run_loads(
     setup: Setup,
     runs: Mapping[str, Sequence[datetime]],
