@@ -55,6 +55,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+def runs(values: np.ndarray) -> list[np.ndarray]:
+    """The places of each run of equal values."""
+    return np.split(np.arange(len(values)), np.flatnonzero(run_starts(values)))[1:]
+
+
 def lanes(data: bytes, byte_order: str = "<") -> np.ndarray:
     """The eight bytes from every position of ``data`` on, its end included, as integers; zeros follow the end."""
     return np.ndarray(len(data) + 1, f"{byte_order}u8", data + bytes(8), strides=(1,))

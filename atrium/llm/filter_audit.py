@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from atrium.llm.arrays import offsets_of, owners, run_starts
+from atrium.llm.arrays import offsets_of, owners, runs
 from atrium.llm.postings import difference, union
 from atrium.llm.tasks import Batches, map_batches
 from atrium.operators.frames import literal_frame, quoted
@@ -108,8 +108,7 @@ def _situation(names: Sequence[str], name: str, earlier: Iterable[str]) -> Situa
 
 def _sizes(situations: Sequence[Situation], n_filters: int, ids_per_range: int, batches: Batches) -> Batches:
     for batch in batches:
-        loads = offsets_of(batch["n_rows"].to_numpy())[:-1] // _IDS_AT_ONCE
-        for rows in np.split(np.arange(len(batch)), np.flatnonzero(run_starts(loads)))[1:]:
+        for rows in runs(offsets_of(batch["n_rows"].to_numpy())[:-1] // _IDS_AT_ONCE):
             yield from _sizes_of_ranges(batch.take(rows), situations, n_filters, ids_per_range)
 
 

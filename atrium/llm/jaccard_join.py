@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atrium.llm.arrays import offsets_of, owners, ranges, run_starts
+from atrium.llm.arrays import offsets_of, owners, ranges, run_starts, runs
 from atrium.llm.shared_shingles import shared_shingles
 from atrium.llm.tasks import map_groups, partitioned
 from atrium.operators.components import connected_components
@@ -190,7 +190,7 @@ class _Tile:
         # Two entries that follow the same shingle have met there already, and under a looser bound.
         firsts = np.searchsorted(other_keys, np.append(keys - keys % stride, keys + 1))
         counts = np.searchsorted(other_keys, np.append(keys, keys - keys % stride + stride)) - firsts
-        for some in _runs(offsets_of(counts)[:-1] // (_CELLS_AT_ONCE // 4)):
+        for some in runs(offsets_of(counts)[:-1] // (_CELLS_AT_ONCE // 4)):
             own, other = np.repeat(some % len(keys), counts[some]), ranges(firsts[some], counts[some])
             row, column = rows[own], columns[other]
             fits = (self.sizes[right][column] <= reaches[own]) & (self.sizes[left][row] <= other_reaches[other])
@@ -210,7 +210,7 @@ class _Tile:
     def _verify(self, left: np.ndarray, right: np.ndarray, candidates: np.ndarray) -> Iterator[np.ndarray]:
         """The candidates that are linked. A family has few different shingles, so it is verified as one."""
         waiting = np.flatnonzero(candidates.any(axis=1))
-        for rows in (waiting[run] for run in _runs(self._families[left[waiting]])):
+        for rows in (waiting[run] for run in runs(self._families[left[waiting]])):
             columns = np.flatnonzero(candidates[rows].any(axis=0))
             own, other = left[rows], right[columns]
             common = self._intersections(own, other)
@@ -262,10 +262,5 @@ def _spanning_rows(tile: _Tile) -> pa.Table:
     return rows.filter(n_links > 0)
 
 
-def _runs(values: np.ndarray) -> list[np.ndarray]:
-    """The places of each run of equal values."""
-    return np.split(np.arange(len(values)), np.flatnonzero(run_starts(values)))[1:]
-
-
 def _quotient[Numbers: (np.ndarray, Column)](dividend: Numbers, divisor: int) -> Numbers:
     return F.call_function("div", dividend, F.lit(divisor)) if isinstance(dividend, Column) else dividend // divisor

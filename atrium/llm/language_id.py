@@ -8,7 +8,7 @@ Some learned language is always the likeliest, even for a text in none of them.
 scored by a model that has learned nothing and finds all pieces equally likely; a foreign text fits that better.
 
 A word is a space and a run of letters, lower-cased; digits and ASCII punctuation say nothing about
-the language. Runs of over 64 bytes, as in scripts without spaces, count as several words.
+the language. Sums are kept as logarithms, so a run may be of any length, as in scripts without spaces.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import base64
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,105 +27,112 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atrium.llm.arrays import owners
+from atrium.llm.arrays import offsets_of, owners, ranges, runs
 from atrium.llm.tasks import Batches, blocks, map_batches, text_function
 from atrium.llm.vocabularies import tokenizer_file
-from atrium.llm.words import LETTERS, SPACE, Words, flatten
+from atrium.llm.words import LETTERS, Words, flatten
 from atrium.operators.frames import literal_frame
 from atrium.scratch import materialize, scratch_scope, short_lived_shuffles
 
 UNDETERMINED = "und"
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-# Bounds the broadcast model, which has a probability per piece and language.
-MAX_LANGUAGES = 256
-MAX_WORD_BYTES = 64
 # The share of each language's probability that is spread evenly, so that any word can be spelled.
 SMOOTHING = 1e-3
 
-# Probabilities are multiplied by this for each byte, which keeps the longest word within a double's range.
-_BYTE_SCALE = 4096.0
 _BLOCK_BYTES = 4 << 20
-_CELLS_PER_LATTICE = 1 << 17
+_BYTES_PER_LATTICE = 1 << 18
+_LANGUAGES_AT_ONCE = 8
 _PREDICTION = {"lang_pred": "string", "score": "double", "familiarity": "double"}
 
+# A language's pieces, and how often it uses each. Those that it never uses aren't stored.
+Uses = tuple[np.ndarray, np.ndarray]
+_UNLEARNED: Uses = np.empty(0, np.int32), np.empty(0)
+
 
 class Vocabulary:
-    """Byte strings as a trie. All single bytes are among them."""
+    """Byte strings as a trie that reads them backwards. All single bytes are among them."""
 
     def __init__(self, pieces: Sequence[bytes]):
         self.pieces = sorted({*pieces, *(bytes([byte]) for byte in range(256))} - {b""})
-        self.sizes = np.array([len(piece) for piece in self.pieces])
-        prefixes = {piece[:size] for piece in self.pieces for size in range(len(piece) + 1)}
-        nodes = {prefix: node for node, prefix in enumerate(sorted(prefixes, key=lambda p: (len(p), p)))}
+        self.sizes = np.array([len(piece) for piece in self.pieces], np.int32)
+        endings = {piece[::-1][:size] for piece in self.pieces for size in range(len(piece) + 1)}
+        nodes = {ending: node for node, ending in enumerate(sorted(endings, key=lambda each: (len(each), each)))}
         # Edge i leads to node i + 1. In this order the edges are sorted; the last entry stops searches.
-        self._edges = np.array([*(nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in nodes if prefix), 2**62])
-        self._piece_at = np.full(len(nodes), -1)
-        self._piece_at[[nodes[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
+        self._edges = np.array([*(nodes[ending[:-1]] * 256 + ending[-1] for ending in nodes if ending), 2**62])
+        numbers, passed = {piece[::-1]: number for number, piece in enumerate(self.pieces)}, {b"": []}
+        for ending in filter(None, nodes):
+            passed[ending] = passed[ending[:-1]] + ([numbers[ending]] if ending in numbers else [])
+        self._passed = np.array([number for each in passed.values() for number in each], np.int32)
+        self._offsets = offsets_of([len(each) for each in passed.values()])
 
     @classmethod
     def read(cls, path: str | Path) -> Vocabulary:
         """From a tiktoken file, whose lines start with a piece in Base64."""
         return cls([base64.b64decode(line.split()[0]) for line in Path(path).read_bytes().splitlines() if line])
 
-    def step(self, nodes: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which nodes have an edge for their letter, the nodes these lead to, and the pieces there or -1."""
-        wanted = nodes * 256 + letters
-        edge = np.searchsorted(self._edges, wanted)
-        found = self._edges[edge] == wanted
-        reached = edge[found] + 1
-        return found, reached, self._piece_at[reached]
+    def ending_at(self, letters: np.ndarray, ends: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of at most ``room`` bytes whose last is ``letters[end]``, end by end, and how many each has."""
+        nodes, rows, size = letters[ends].astype(np.int64) + 1, np.arange(len(ends)), 1
+        while len(rows := rows[room[rows] > size]):
+            wanted = nodes[rows] * 256 + letters[ends[rows] - size]
+            edges = np.searchsorted(self._edges, wanted)
+            found = self._edges[edges] == wanted
+            rows, size = rows[found], size + 1
+            nodes[rows] = edges[found] + 1
+        counts = np.diff(self._offsets)[nodes]
+        return self._passed[ranges(self._offsets[nodes], counts)], counts
 
 
 class _Lattice:
-    """Every piece at every place of some words, which come longest first."""
+    """Every piece at every place of some words, which come longest first.
+
+    A state is a prefix of a word, and a piece is an edge to a longer one. States are numbered by their length
+    first, so that all words advance a byte together, in one slice of the states and one of the edges.
+    """
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array):
-        data, offsets = flatten(words)
-        self.sizes = np.diff(offsets) + 1
-        self.n_reaching = [int(np.count_nonzero(self.sizes >= place)) for place in range(self.sizes[0] + 2)]
-        letters = [np.full(len(words), SPACE)]
-        letters += [np.frombuffer(data, np.uint8)[offsets[:n] + i] for i, n in enumerate(self.n_reaching[2:-1])]
-        self.edges: list[tuple[int, int, np.ndarray, np.ndarray]] = []
-        for start, first_letters in enumerate(letters):
-            rows, nodes = np.arange(len(first_letters)), np.zeros(len(first_letters), np.int64)
-            for end in range(start + 1, len(letters) + 1):
-                n = np.searchsorted(rows, self.n_reaching[end])
-                if not n:
-                    break
-                found, nodes, pieces = vocabulary.step(nodes[:n], letters[end - 1][rows[:n]])
-                rows = rows[:n][found]
-                self.edges.append((start, end, rows[pieces >= 0], pieces[pieces >= 0]))
-
-    def forward(self, weights: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """For each model, the summed weight of all spellings of every word's prefixes, and of the whole words."""
-        prefixes = [np.zeros((n, weights.shape[1])) for n in self.n_reaching[:-1]]
-        prefixes[0][:] = 1
-        for start, end, rows, pieces in self.edges:
-            arriving = prefixes[start].take(rows, axis=0) * weights.take(pieces, axis=0)
-            prefixes[end][rows] = prefixes[end].take(rows, axis=0) + arriving
-        ending = [sums[n_longer:] for sums, n_longer in zip(prefixes, self.n_reaching[1:], strict=True)]
-        return prefixes, np.concatenate(ending[::-1])
-
-    def expected_uses(self, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        data, offsets = flatten(pc.binary_replace_slice(words, 0, 0, b" "))
+        sizes = np.diff(offsets)
+        n_reaching = np.cumsum(np.bincount(sizes)[::-1])[::-1]
+        self._layers = offsets_of(n_reaching)
+        self._whole = self._layers[sizes] + np.arange(len(words))
+
+        lengths, rows = owners(n_reaching[1:]) + 1, ranges(0, n_reaching[1:])
+        self._pieces, counts = vocabulary.ending_at(np.frombuffer(data, np.uint8), offsets[rows] + lengths - 1, lengths)
+        self._sources = self._layers[lengths.repeat(counts) - vocabulary.sizes[self._pieces]] + rows.repeat(counts)
+        self._first_edges = offsets_of(np.append(np.zeros_like(sizes), counts))
+
+    def log_sums(self, log_weights: np.ndarray) -> np.ndarray:
+        """For each model, the logarithm of the summed weight of all spellings of every word."""
+        return self._forward(log_weights)[self._whole]
+
+    def expected_uses(self, log_weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often one model expects each piece in the words' spellings, by the forward-backward algorithm."""
-        prefixes, whole = self.forward(weights[:, None])
-        suffixes = [(self.sizes[:n] == place) * counts[:n] / whole[:n, 0] for place, n in enumerate(self.n_reaching)]
-        uses = np.zeros(len(weights))
-        for start, end, rows, pieces in reversed(self.edges):
-            leaving = weights[pieces] * suffixes[end][rows]
-            suffixes[start][rows] += leaving
-            np.add.at(uses, pieces, prefixes[start][rows, 0] * leaving)
-        return uses
+        sums, targets = self._forward(log_weights), owners(np.diff(self._first_edges))
+        flows, visits = np.exp(sums[self._sources] + log_weights[self._pieces] - sums[targets]), np.zeros_like(sums)
+        visits[self._whole] = counts
+        for end, first in pairwise(self._first_edges[self._layers[:0:-1]]):
+            flows[first:end] *= visits[targets[first:end]]
+            visits[self._sources[first:end]] += flows[first:end]
+        return np.bincount(self._pieces, flows, len(log_weights))
+
+    def _forward(self, log_weights: np.ndarray) -> np.ndarray:
+        sums = np.zeros((self._layers[-1], *log_weights.shape[1:]))
+        for first, end in pairwise(self._layers[1:]):
+            edges = slice(self._first_edges[first], self._first_edges[end])
+            arriving = sums.take(self._sources[edges], axis=0) + log_weights.take(self._pieces[edges], axis=0)
+            np.logaddexp.reduceat(arriving, self._first_edges[first:end] - edges.start, out=sums[first:end])
+        return sums
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``probabilities`` has a row for each piece of the vocabulary and a column for each language."""
+    """Each language keeps only the pieces that it uses, and they are scored a few at a time, so there may be many."""
 
     vocabulary: Vocabulary
     languages: list[str]
     priors: np.ndarray
-    probabilities: np.ndarray
+    uses: list[Uses]
 
     @classmethod
     def fit(
@@ -144,21 +152,20 @@ class LanguageModel:
         vocabulary = vocabulary or Vocabulary.read(tokenizer_file(DEFAULT_VOCABULARY))
         examples = labelled.select("lang", "text").dropna()
         n_texts = examples.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
-        sizes = dict(sorted(n_texts.limit(MAX_LANGUAGES + 1).collect()))
-        if len(sizes) > MAX_LANGUAGES:
-            raise ValueError(f"more than {MAX_LANGUAGES} different values of lang")
+        sizes = dict(sorted(n_texts.collect()))
         priors = np.array(list(sizes.values())) / max(1, sum(sizes.values()))
-        model = cls(vocabulary, list(sizes), priors, _smoothed(np.zeros((len(vocabulary.pieces), len(sizes)))))
+        model = cls(vocabulary, list(sizes), priors, [_UNLEARNED] * len(sizes))
         if not sizes:
             return model
 
         rates = [(language, number, texts_per_language / n) for number, (language, n) in enumerate(sizes.items())]
-        rated = examples.join(F.broadcast(literal_frame(spark, rates, "lang string, number int, rate double")), "lang")
+        rated = examples.join(literal_frame(spark, rates, "lang string, number int, rate double"), "lang")
         drawn = rated.where(F.pmod(F.xxhash64("text"), F.lit(2**40)) < F.col("rate") * 2**40)
         sample = drawn.select("number", F.make_valid_utf8("text").alias("text")).distinct()
         with scratch_scope(spark), short_lived_shuffles(spark):
             counted = map_batches(sample, _count_words, "number int, word binary, n long")
-            words = materialize(counted.groupBy("number", "word").agg(F.sum("n").alias("n")), "words")
+            totals = counted.groupBy("number", "word").agg(F.sum("n").alias("n"))
+            words = materialize(totals.sortWithinPartitions("number"), "words")
             for _ in range(iterations):
                 model = model._improved(words)
         return model
@@ -169,6 +176,7 @@ class LanguageModel:
         ``familiarity`` is the probability, from even odds, that the text is in a learned language at all.
         A text that is null or has no letter is ``und``, and both numbers are 0. Ties go to the language that
         sorts first. No other column is read, every row stays, and columns with the three names are replaced.
+        A text needs some twenty times its size in memory, and its longest run of letters a few hundred times its own.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         schema = ", ".join(map(" ".join, _PREDICTION.items()))
@@ -183,18 +191,31 @@ class LanguageModel:
         is_sure = (F.col("score") >= min_score) & (F.col("familiarity") >= min_familiarity)
         return identified.where((F.col("lang_pred") != UNDETERMINED) & is_sure).select("doc.*")
 
-    def log_probabilities(self, words: pa.Array) -> np.ndarray:
-        """The natural logarithm of each word's probability in each language; a space is put before the word."""
-        result, weights = np.empty((len(words), len(self.languages))), self._weights()
-        for rows, lattice in self._lattices(words):
-            result[rows] = np.log(lattice.forward(weights)[1]) - np.log(_BYTE_SCALE) * lattice.sizes[:, None]
+    def probabilities(self, uses: Sequence[Uses]) -> np.ndarray:
+        """A row for each piece and a column for each language. One use more is spread evenly over the pieces."""
+        n_pieces = len(self.vocabulary.pieces)
+        counts = np.column_stack([np.bincount(pieces, amounts, n_pieces) for pieces, amounts in uses])
+        return (1 - SMOOTHING) * (counts + 1 / n_pieces) / (counts.sum(axis=0) + 1) + SMOOTHING / n_pieces
+
+    def log_probabilities(self, texts: pa.Array, uses: Sequence[Uses]) -> np.ndarray:
+        """A row for each text, with the natural logarithm of its probability in each of some languages."""
+        words, result = _words(texts), np.empty((len(texts), len(uses)))
+        distinct, places = words.distinct()
+        lattices, text_of_word = list(self._lattices(distinct)), owners(words.counts)
+        for first in range(0, len(uses), _LANGUAGES_AT_ONCE):
+            log_weights = np.log(self.probabilities(uses[first : first + _LANGUAGES_AT_ONCE]))
+            by_word = np.empty((len(distinct), log_weights.shape[1]))
+            for rows, lattice in lattices:
+                by_word[rows] = lattice.log_sums(log_weights)
+            for number, each in enumerate(by_word.T, first):
+                result[:, number] = np.bincount(text_of_word, each[places], len(texts))
         return result
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         best, (score, familiarity) = np.full(len(texts), len(self.languages)), np.zeros((2, len(texts)))
         if self.languages:
-            *learned, unlearned = self._with_unlearned()._text_log_probabilities(texts)
-            evidence = np.log(self.priors) + np.column_stack(learned)
+            fits = self.log_probabilities(texts, [*self.uses, _UNLEARNED])
+            evidence, unlearned = np.log(self.priors) + fits[:, :-1], fits[:, -1]
             has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
             best = np.where(has_letter, evidence.argmax(axis=1), best)
             score = has_letter / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
@@ -203,47 +224,27 @@ class LanguageModel:
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(score), pa.array(familiarity)], list(_PREDICTION))
 
-    def _with_unlearned(self) -> LanguageModel:
-        """The same languages and, last, one whose pieces are all equally likely."""
-        probabilities = np.hstack([self.probabilities, _smoothed(np.zeros((len(self.probabilities), 1)))])
-        return replace(self, languages=[*self.languages, UNDETERMINED], probabilities=probabilities)
-
-    def _text_log_probabilities(self, texts: pa.Array) -> list[np.ndarray]:
-        """For each language, the natural logarithm of every text's probability."""
-        words = _words(texts)
-        distinct, places = words.distinct()
-        text_of_word = owners(words.counts)
-        return [np.bincount(text_of_word, each[places], len(texts)) for each in self.log_probabilities(distinct).T]
-
-    def _weights(self) -> np.ndarray:
-        return self.probabilities * _BYTE_SCALE ** np.minimum(self.vocabulary.sizes, MAX_WORD_BYTES + 1)[:, None]
-
     def _lattices(self, words: pa.Array) -> Iterator[tuple[np.ndarray, _Lattice]]:
-        longest_first = np.argsort(-pc.binary_length(words).to_numpy().astype(np.int16), kind="stable")
-        step = _CELLS_PER_LATTICE // len(self.languages)
-        for first in range(0, len(words), step):
-            rows = longest_first[first : first + step]
-            yield rows, _Lattice(self.vocabulary, words.take(rows))
+        sizes = pc.binary_length(words).to_numpy()
+        longest_first = np.argsort(-sizes, kind="stable")
+        for some in runs(offsets_of(sizes[longest_first])[:-1] // _BYTES_PER_LATTICE):
+            yield longest_first[some], _Lattice(self.vocabulary, words.take(longest_first[some]))
 
     def _improved(self, words: DataFrame) -> LanguageModel:
-        """One step of expectation-maximisation. At most a row per piece and language is collected."""
+        """One step of expectation-maximisation. A row per language is collected, with at most all the pieces."""
         shared = words.sparkSession.sparkContext.broadcast(self)
-        expected = map_batches(words, partial(_expected_uses, shared), "piece long, number long, uses double")
-        totals = expected.groupBy("piece", "number").agg(F.sum("uses").alias("uses")).toArrow()
+        expected = map_batches(words, partial(_expected_uses, shared), "number long, piece int, uses double")
+        totals = expected.groupBy("number", "piece").agg(F.sum("uses").alias("uses"))
+        listed = totals.groupBy("number").agg(F.collect_list(F.struct("piece", "uses"))).toArrow()
         shared.unpersist()
-        uses = np.zeros_like(self.probabilities)
-        uses[totals["piece"].to_numpy(), totals["number"].to_numpy()] = totals["uses"].to_numpy()
-        return LanguageModel(self.vocabulary, self.languages, self.priors, _smoothed(uses))
-
-
-def _smoothed(uses: np.ndarray) -> np.ndarray:
-    """Probabilities from counts. One use more is spread evenly, which settles a language without any word."""
-    shares = (uses + 1 / len(uses)) / (uses.sum(axis=0) + 1)
-    return (1 - SMOOTHING) * shares + SMOOTHING / len(uses)
+        uses = [_UNLEARNED] * len(self.languages)
+        for number, pieces in zip(*listed.columns, strict=True):
+            uses[number.as_py()] = tuple(column.to_numpy() for column in pieces.values.flatten())
+        return replace(self, uses=uses)
 
 
 def _words(texts: pa.Array) -> Words:
-    return Words.of(pc.utf8_lower(texts), LETTERS).no_longer_than(MAX_WORD_BYTES)
+    return Words.of(pc.utf8_lower(texts), LETTERS)
 
 
 def _by_language(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -261,9 +262,8 @@ def _count_words(batches: Batches) -> Batches:
 
 def _expected_uses(shared: Broadcast, batches: Batches) -> Batches:
     model: LanguageModel = shared.value
-    weights, uses = model._weights(), np.zeros_like(model.probabilities)
     for number, batch in _by_language(batches):
-        for rows, lattice in model._lattices(batch["word"]):
-            uses[:, number] += lattice.expected_uses(weights[:, number].copy(), batch["n"].to_numpy()[rows])
-    pieces, numbers = np.nonzero(uses)
-    yield pa.record_batch({"piece": pieces, "number": numbers, "uses": uses[pieces, numbers]})
+        log_weights, counts = np.log(model.probabilities([model.uses[number]]))[:, 0], batch["n"].to_numpy()
+        uses = sum(lattice.expected_uses(log_weights, counts[rows]) for rows, lattice in model._lattices(batch["word"]))
+        pieces = np.flatnonzero(uses).astype(np.int32)
+        yield pa.record_batch({"number": np.full(len(pieces), number), "piece": pieces, "uses": uses[pieces]})

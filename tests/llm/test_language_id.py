@@ -1,7 +1,9 @@
 import math
 import random
+import re
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +37,50 @@ def model(spark):
     return LanguageModel.fit(labelled(spark, [*rows, (None, "no label"), ("xx", None)]), texts_per_language=30)
 
 
+def random_model(n_languages: int) -> LanguageModel:
+    pieces, rng = np.arange(len(VOCABULARY.pieces)), np.random.default_rng(0)
+    uses = [(pieces, rng.exponential(size=len(pieces))) for _ in range(n_languages)]
+    return LanguageModel(VOCABULARY, list(map(str, range(n_languages))), rng.dirichlet(np.ones(n_languages)), uses)
+
+
+def by_recurrence(model: LanguageModel, text: str) -> np.ndarray:
+    """A text's log probability in each language, a byte at a time."""
+    weights = dict(zip(model.vocabulary.pieces, np.log(model.probabilities(model.uses)), strict=True))
+    total = np.zeros(len(model.languages))
+    for word in re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()):
+        word, sums = b" " + word, [0]
+        for end in range(1, len(word) + 1):
+            starts = (start for start in range(max(0, end - 5), end) if word[start:end] in weights)
+            sums.append(np.logaddexp.reduce([sums[start] + weights[word[start:end]] for start in starts]))
+        total += sums[-1]
+    return total
+
+
 def test_the_forward_algorithm_sums_all_segmentations():
-    probabilities = np.random.default_rng(0).dirichlet(np.ones(len(VOCABULARY.pieces)), 2).T
-    model = LanguageModel(VOCABULARY, ["x", "y"], np.array([0.5, 0.5]), probabilities)
-    words = [b"a", b"ababab", b"bbbb", "éab".encode(), b"zz", b"abaababbaba"]
-    expected = [sum(probabilities[pieces].prod(axis=0) for pieces in segmentations(b" " + word)) for word in words]
-    assert np.allclose(model.log_probabilities(pa.array(words)), np.log(expected), rtol=1e-12)
+    model, words = random_model(2), ["a", "ababab", "bbbb", "éab", "zz", "abaababbaba"]
+    probabilities = model.probabilities(model.uses)
+    expected = [sum(probabilities[each].prod(axis=0) for each in segmentations(f" {word}".encode())) for word in words]
+    assert np.allclose(model.log_probabilities(pa.array(words), model.uses), np.log(expected), rtol=1e-12)
+
+
+def test_predictions_are_the_posteriors_of_whole_texts_with_uncut_runs(spark):
+    model, rng = random_model(11), random.Random(2)
+    texts = ["".join(rng.choices("aaAbbé 7,", k=size)) + "b" for size in range(40)] + ["abaé" * 2000, "今天下雨" * 100]
+    identified = model.identify(documents(spark, enumerate(texts)))
+    for doc_id, language, score in tuples(identified, "doc_id", "lang_pred", "score"):
+        evidence = np.log(model.priors) + by_recurrence(model, texts[doc_id])
+        assert language == model.languages[evidence.argmax()]
+        assert score == pytest.approx(math.exp(evidence.max() - np.logaddexp.reduce(evidence)))
+    expected = [by_recurrence(model, text) for text in texts[-2:]]
+    assert np.allclose(model.log_probabilities(pa.array(texts[-2:]), model.uses), expected, rtol=1e-12)
+
+
+def test_three_hundred_languages_are_told_apart(spark):
+    words = ["".join(letters) for letters in product("cdefghi", repeat=3)][:300]
+    vocabulary = Vocabulary([f" {word}".encode() for word in words])
+    examples = labelled(spark, [(word, f"{word} " * 9) for word in words])
+    identified = LanguageModel.fit(examples, vocabulary, iterations=1).identify(examples)
+    assert identified.where("lang = lang_pred").count() == 300
 
 
 def test_a_training_step_counts_pieces_by_their_posterior(spark):
@@ -53,8 +93,8 @@ def test_a_training_step_counts_pieces_by_their_posterior(spark):
             np.add.at(uses, pieces, n_pieces ** -len(pieces) / whole)
     expected = (1 - SMOOTHING) * (uses + 1 / n_pieces) / (uses.sum() + 1) + SMOOTHING / n_pieces
     fitted = LanguageModel.fit(labelled(spark, [("x", ", ".join(words).upper())]), VOCABULARY, iterations=1)
-    assert np.allclose(fitted.probabilities[:, 0], expected, rtol=1e-9)
-    assert math.isclose(fitted.probabilities.sum(), 1)
+    assert np.allclose(fitted.probabilities(fitted.uses)[:, 0], expected, rtol=1e-9)
+    assert math.isclose(fitted.probabilities(fitted.uses).sum(), 1)
 
 
 def test_the_whole_text_decides(spark, model):
