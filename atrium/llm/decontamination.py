@@ -1,14 +1,14 @@
 """Finding benchmark items in training documents, by SimHash over item-sized windows.
 
-Texts are compared as sequences of word shingles, ignoring case and ASCII punctuation.
+Texts are compared as sequences of word shingles, ignoring case, punctuation and the variant forms of Unicode.
 
 1. A window slides over every document, a word at a time, and gets a 64-bit SimHash. Window sizes come
    from a ladder with steps of a quarter. An item belongs to the largest size it fills, and is
-   indexed by several of its windows of that size, evenly spread from the first to the last.
+   indexed by several of its windows of that size, which cover it from its first word to its last.
 2. Fingerprints are cut into four blocks. Two that differ in at most ``radius`` bits differ in at most
    a quarter of that in one block, so looking up each block finds every one of them (multi-index
    hashing; Norouzi, Punjani and Fleet, 2012). A word-for-word copy has distance 0 and is always found.
-   Of edited ones right at the similarity 0.8, about 19 in 20 are.
+   The radius follows from the least similarity and from the share of such edited copies to be found.
 3. Each candidate passage, as long as the item unless the text ends, is verified by weighted Jaccard similarity.
    A shingle that ``n`` different items have weighs ``1 / (1 + ln n)``, so that shared instructions count for less.
 
@@ -22,27 +22,28 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atrium.llm.arrays import offsets_of, ranges
-from atrium.llm.tasks import Batches, blocks, map_batches, text_function
-from atrium.llm.words import LETTERS_AND_DIGITS, Words
+from atrium.llm.tasks import Batches, blocks, map_batches, partitioned, text_function
+from atrium.llm.words import unicode_words
 from atrium.operators.ordered import with_position
 from atrium.scratch import materialize
+from atrium.shipping import ship_package
 
 # A larger benchmark is searched in several passes, each with an index of at most this size and one item.
 SHINGLES_PER_INDEX = 500_000
-# Each window gives an edited copy another chance to stay within the radius.
-WINDOWS_PER_ITEM = 5
-# Besides its shingles, an item counts as this many for its room in the Hamming tables.
-_ITEM_OVERHEAD = 25 * WINDOWS_PER_ITEM
-_BLOCKS = 4
+# This many entries of the Hamming tables take the room of one shingle with its weight.
+_ENTRIES_PER_SHINGLE = 25
+_BITS, _BLOCKS = 64, 4
+# The votes of a window are counted in 16 bits. A longer item is covered by as many windows as it takes.
 _LARGEST_WINDOW = 16_383
+_SIEVE_SLOTS = 1 << 23
 _WINDOWS_AT_ONCE = 4096
 
 _MATCHES = "array<struct<item_id: long, first_word: long, n_words: long, similarity: double>>"
@@ -51,11 +52,27 @@ _MATCH = pa.struct({"item_id": pa.int64(), "first_word": pa.int64(), "n_words":
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as a match. At similarity 0.8, fingerprints are expected to differ in 10 bits."""
+    """What counts as a match. With pairs of words as shingles, one word in twenty may be replaced.
 
-    shingle_words: int = 5
+    ``recall`` is the chance that a copy right at ``min_similarity`` comes within the radius at a single try.
+    Each of an item's windows is another try.
+    """
+
+    shingle_words: int = 2
     min_similarity: float = 0.8
-    radius: int = 11
+    recall: float = 0.94
+    windows_per_item: int = 3
+
+    def __post_init__(self) -> None:
+        if not (0 < self.min_similarity <= 1 and 0 <= self.recall < 1 and self.windows_per_item >= 2):
+            raise ValueError("min_similarity and recall must lie between 0 and 1, and an item needs two windows")
+
+    @property
+    def radius(self) -> int:
+        """A bit differs with a chance in proportion to the angle between the two sets (Charikar, 2002)."""
+        p = math.acos(2 * self.min_similarity / (1 + self.min_similarity)) / math.pi
+        chances = accumulate(math.comb(_BITS, bits) * p**bits * (1 - p) ** (_BITS - bits) for bits in range(_BITS))
+        return sum(chance < self.recall for chance in chances)
 
 
 def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -64,7 +81,8 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matc
     A match has the ``item_id``, the passage's ``first_word`` (from 0; the earliest among equals) and
     ``n_words``, and the ``similarity``. Null and wordless texts and items match nothing, and an item
     shorter than a shingle matches only word for word. Repeated items count once; ``item_id`` may be
-    null. No other column is read, every row stays, and a column ``matches`` is replaced.
+    null. No other column is read, every row stays, and a column ``matches`` is replaced. A text of any
+    length is searched whole, and needs some fifty times its size in memory.
     """
     rows = docs.drop("matches").select(F.struct("*").alias("row"), F.array().cast(_MATCHES).alias("matches"))
     for number, index in enumerate(_indexes(benchmark, matching)):
@@ -80,6 +98,49 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return searched.where(F.size("matches") == 0).select("doc.*")
 
 
+def drop_leftovers(
+    docs: DataFrame, originals: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
+    """The rows, unchanged, but those whose text was cut from an original that held an item, and keeps a part of it.
+
+    Cutting repeated passages may take a question and leave its answer, which alone resembles no item. So the
+    ``originals``, matched by ``doc_id``, are searched uncut. A text from which the item is gone entirely stays,
+    as does a null text, and one that has no original or isn't what cuts would leave of it.
+    """
+    ship_package(docs.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def keep_a_part(texts: pa.Array, leaks: pa.Array) -> pa.Array:
+        verdicts = np.zeros(len(texts), bool)
+        for row in np.flatnonzero(texts.is_valid()):
+            verdicts[row] = any(_keeps_a_part(texts[row].as_py(), **leak) for leak in leaks[row].as_py())
+        return pa.array(verdicts)
+
+    searched = with_benchmark_matches(originals.select("doc_id", "text"), benchmark, matching)
+    leak = F.struct(F.make_valid_utf8("text").alias("original"), "matches")
+    leaks = searched.where(F.size("matches") > 0).groupBy("doc_id").agg(F.collect_set(leak).alias("leaks"))
+    rows = docs.select("doc_id", F.struct("*").alias("doc")).join(partitioned(leaks), "doc_id", "left")
+    suspect = F.when(F.isnotnull("leaks"), F.make_valid_utf8("doc.text"))
+    return rows.where(~keep_a_part(suspect, "leaks")).select("doc.*")
+
+
+def _keeps_a_part(text: str, original: str, matches: list[dict]) -> bool:
+    """Whether a text has a word, or three, of a matched passage more often than the rest of its original has."""
+    characters = iter(original)
+    if not all(character in characters for character in text):
+        return False
+    words = unicode_words(pa.array([original, text]))
+    for width in (1, 3):
+        shingles, bounds = words.shingles(width)
+        before, after = shingles[: bounds[1]], Counter(shingles[bounds[1] :].tolist())
+        in_passage = np.zeros(len(before), bool)
+        for match in matches:
+            in_passage[max(0, match["first_word"] - width + 1) : match["first_word"] + match["n_words"]] = True
+        if not (after - Counter(before[~in_passage].tolist())).keys().isdisjoint(before[in_passage].tolist()):
+            return True
+    return False
+
+
 class HammingIndex:
     """Finds all indexed 64-bit fingerprints within a radius.
 
@@ -89,8 +150,7 @@ class HammingIndex:
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius, self._tables = fingerprints, radius, []
-        for block in range(min(_BLOCKS, radius + 1)):
-            flips = np.flatnonzero(np.bitwise_count(np.arange(1 << 16)) <= (radius - block) // _BLOCKS)
+        for block, flips in enumerate(_flips(radius)):
             near = (_block(fingerprints, block)[:, None] ^ flips).ravel()
             sizes = np.bincount(near, minlength=1 << 16)
             entries = (np.argsort(near, kind="stable") // len(flips)).astype(np.int32)
@@ -145,11 +205,14 @@ class _Item:
 class _BenchmarkIndex:
     def __init__(self, items: list[_Item], weights: Mapping[int, float], matching: Matching):
         self._items, self._weights, self._min_similarity = items, weights, matching.min_similarity
-        entries = defaultdict(list)
+        self._sizes = np.array([len(item.shingles) for item in items])
+        entries, self._sieve = defaultdict(list), np.zeros(_SIEVE_SLOTS, bool)
         for number, item in enumerate(items):
             size = window_size(len(item.shingles))
             prints = simhashes(item.shingles, [size])[size]
-            offsets = np.unique(np.linspace(0, len(prints) - 1, WINDOWS_PER_ITEM, dtype=np.int64))
+            n_windows = matching.windows_per_item * (len(item.shingles) // size)
+            offsets = np.unique(np.linspace(0, len(prints) - 1, n_windows, dtype=np.int64))
+            self._sieve[item.shingles % _SIEVE_SLOTS] = True
             entries[item.width, size] += [(number, offset, prints[offset]) for offset in offsets]
         # By shingle width and window size: the Hamming index, and each entry's item and place in the item.
         self._ladders: dict[int, dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]] = defaultdict(dict)
@@ -158,7 +221,7 @@ class _BenchmarkIndex:
             self._ladders[width][size] = HammingIndex(prints, matching.radius), numbers, offsets
 
     def matches(self, texts: pa.Array) -> pa.Array:
-        words, best = _words(texts), [{} for _ in range(len(texts))]
+        words, best = unicode_words(texts), [{} for _ in range(len(texts))]
         for width in self._ladders:
             shingles, bounds = words.shingles(width)
             for text, number, start in self._candidates(width, shingles, bounds):
@@ -180,7 +243,17 @@ class _BenchmarkIndex:
             texts = np.searchsorted(bounds, windows, "right") - 1
             in_one_text = windows + size <= bounds[texts + 1]
             found.append(np.column_stack([texts, numbers[entries], windows - offsets[entries]])[in_one_text])
-        return np.unique(np.concatenate(found), axis=0).tolist()
+        texts, numbers, starts = np.concatenate(found).T
+        # An added or dropped word moves a window against its passage, so the neighbouring starts are tried too.
+        shifted = np.concatenate([np.column_stack([texts, numbers, starts + shift]) for shift in (-1, 0, 1)])
+        return np.unique(shifted[self._could_verify(shifted, shingles, bounds)], axis=0).tolist()
+
+    def _could_verify(self, candidates: np.ndarray, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Rule out the candidates with so many shingles of no item at all that the similarity must be too low."""
+        texts, numbers, starts = candidates.T
+        sizes, foreign_before = self._sizes[numbers], offsets_of(~self._sieve[shingles % _SIEVE_SLOTS])
+        first, end = np.clip([starts, starts + sizes], bounds[texts], bounds[texts + 1])
+        return sizes / (sizes + foreign_before[end] - foreign_before[first]) >= self._min_similarity
 
     def _similarity(self, item: _Item, passage: np.ndarray) -> float:
         """Weighted Jaccard similarity of two multisets of shingles; one that the item lacks weighs 1."""
@@ -197,8 +270,10 @@ def _block(fingerprints: np.ndarray, block: int) -> np.ndarray:
     return fingerprints.view(np.uint16)[block::_BLOCKS].astype(np.intp)
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words.of(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
+def _flips(radius: int) -> list[np.ndarray]:
+    """For each block, the ways in which it may differ, such that some block does if the whole is within the radius."""
+    n_bits = np.bitwise_count(np.arange(1 << 16))
+    return [np.flatnonzero(n_bits <= (radius - block) // _BLOCKS) for block in range(min(_BLOCKS, radius + 1))]
 
 
 def _search(rows: DataFrame, index: _BenchmarkIndex) -> Column:
@@ -208,7 +283,7 @@ def _search(rows: DataFrame, index: _BenchmarkIndex) -> Column:
 
 def _shingle_items(shingle_words: int, batches: Batches) -> Batches:
     for block in blocks(batches):
-        words = _words(block["text"])
+        words = unicode_words(block["text"])
         shingles, bounds = words.shingles(shingle_words)
         lists = pa.ListArray.from_arrays(bounds, shingles.view(np.int64))
         widths = np.minimum(words.counts, shingle_words)
@@ -221,7 +296,8 @@ def _indexes(benchmark: DataFrame, matching: Matching) -> Iterator[_BenchmarkInd
     schema = "item_id long, width long, shingles array<long>"
     shingled = map_batches(texts, partial(_shingle_items, matching.shingle_words), schema)
     items = materialize(shingled.where(F.col("width") > 0).distinct(), "items")
-    placed = with_position(items, [], ["item_id", "shingles"], F.size("shingles") + _ITEM_OVERHEAD)
+    overhead = matching.windows_per_item * sum(map(len, _flips(matching.radius))) // _ENTRIES_PER_SHINGLE + 1
+    placed = with_position(items, [], ["item_id", "shingles"], F.size("shingles") + overhead)
     parts = materialize(placed.withColumn("part", F.floor(F.col("n_before") / SHINGLES_PER_INDEX)), "items")
 
     each_shingle = F.explode(F.array_distinct("shingles")).alias("shingle")

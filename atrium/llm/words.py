@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import string
+import unicodedata
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 
 from atrium.llm.arrays import GOLDEN, lanes, mix, offsets_of, ranges
 
@@ -28,6 +31,12 @@ NON_SPACES = folding(string.whitespace)
 LETTERS_AND_DIGITS = folding(character for character in map(chr, range(128)) if not character.isalnum())
 LETTERS = folding(character for character in map(chr, range(128)) if not character.isalpha())
 
+# Anything but ASCII and the common Latin and Cyrillic letters, which normalisation leaves alone.
+_UNUSUAL = r"[^\x00-\x7FÀ-ÖØ-öø-ıĴ-ľŁ-ňŊ-žЀ-џ]"
+_INVISIBLE = regex.compile(r"[\p{Cf}--\N{ZERO WIDTH SPACE}]", regex.VERSION1)
+_UNSPACED = "".join(rf"\p{{{script}}}" for script in "Han Hiragana Katakana Thai Lao Khmer Myanmar Tibetan".split())
+_WORD = regex.compile(rf"[[\p{{L}}\p{{N}}\p{{M}}]--[{_UNSPACED}]]+|[\p{{L}}\p{{N}}\p{{M}}]", regex.VERSION1)
+
 
 def flatten(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The texts' bytes in a row, and the offsets that bound each text. A null is empty."""
@@ -72,13 +81,6 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)
 
-    def no_longer_than(self, limit: int) -> Words:
-        """The same bytes, with longer words cut into several."""
-        parts = -(-self.sizes // limit)
-        skipped = ranges(0, parts) * limit
-        sizes = np.minimum(np.repeat(self.sizes, parts) - skipped, limit)
-        return Words(self.data, np.repeat(self.starts, parts) + skipped, sizes, offsets_of(parts)[self.offsets])
-
     def distinct(self) -> tuple[pa.Array, np.ndarray]:
         """The different words, and each word's place among them."""
         encoded = binary_array(self.data.translate(None, b" "), offsets_of(self.sizes)).dictionary_encode()
@@ -113,3 +115,12 @@ class Words:
             sums[finished] = kept
         n_shingles = np.maximum(counts - width + 1, short)
         return mix(sums[ranges(self.offsets[:-1], n_shingles)]), offsets_of(n_shingles)
+
+
+def unicode_words(texts: pa.Array) -> Words:
+    """Runs of letters and digits of any script, lower-cased and in NFKC. Without spaces, each character is a word."""
+    is_unusual = pc.match_substring_regex(texts, _UNUSUAL).fill_null(False)
+    normal = (unicodedata.normalize("NFKC", _INVISIBLE.sub("", text.as_py())) for text in texts.filter(is_unusual))
+    spaced = pa.array([" ".join(_WORD.findall(text)) for text in normal], texts.type)
+    plain = pc.replace_with_mask(texts, is_unusual, spaced) if len(spaced) else texts
+    return Words.of(pc.utf8_lower(plain), LETTERS_AND_DIGITS)

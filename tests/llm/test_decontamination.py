@@ -1,13 +1,22 @@
 import math
 import random
+import unicodedata
 from collections import Counter
+from collections.abc import Iterable
 from unittest import mock
 
 import numpy as np
 import pytest
 
 from atrium.llm import decontamination, queries
-from atrium.llm.decontamination import HammingIndex, Matching, drop_contaminated, simhashes, with_benchmark_matches
+from atrium.llm.decontamination import (
+    HammingIndex,
+    Matching,
+    drop_contaminated,
+    drop_leftovers,
+    simhashes,
+    with_benchmark_matches,
+)
 from atrium.operators.frames import literal_frame
 from tests.llm.corpus import documents, edited, kept_clashing_columns, odd_documents, prose, with_clashing_columns
 from tests.support import dicts, records_of, tuples
@@ -22,11 +31,11 @@ def matches_of(spark, texts, items, matching=Matching()):
     return [[tuple(match.values()) for match in row["matches"]] for row in sorted(found, key=lambda row: row["doc_id"])]
 
 
-@pytest.mark.parametrize("radius", [0, 2, 3, 6, 11])
+@pytest.mark.parametrize("radius", [0, 2, 3, 6, 11, 14])
 def test_the_hamming_index_finds_everything_within_the_radius(radius):
     rng = np.random.default_rng(radius)
     indexed = rng.integers(0, 2**64, 200, np.uint64)
-    flips = [sum(1 << int(bit) for bit in rng.choice(64, n % 15, replace=False)) for n in range(6000)]
+    flips = [sum(1 << int(bit) for bit in rng.choice(64, n % 17, replace=False)) for n in range(6000)]
     searched = np.tile(indexed, 30) ^ np.array(flips, np.uint64)
     expected = np.nonzero(np.bitwise_count(searched[:, None] ^ indexed) <= radius)
     assert set(zip(*HammingIndex(indexed, radius).search(searched), strict=True)) == set(zip(*expected, strict=True))
@@ -68,14 +77,73 @@ def test_over_nine_in_ten_copies_at_the_least_similarity_are_found(spark):
     rng = random.Random(50)
     items = list(enumerate(prose(rng, 50) for _ in range(400)))
     copies = [f"{prose(rng, 20)} {edited(rng, text, 1)} {prose(rng, 20)}" for _, text in items]
-    assert sum(map(bool, matches_of(spark, copies, items))) > 0.9 * len(items)
+    assert sum(map(bool, matches_of(spark, copies, items, Matching(shingle_words=5)))) > 0.9 * len(items)
+
+
+def best_similarity(item: list[str], text: list[str], width: int, starts: Iterable[int]) -> float:
+    """The highest similarity of an item, whose shingles no other has, at some positions of a text."""
+    own, other = (list(zip(*(words[n:] for n in range(width)), strict=False)) for words in (item, text))
+    passages, shingles = (other[max(0, start) : start + len(own)] for start in starts), set(own)
+    return max((n := len(shingles.intersection(passage))) / (len(own) + len(passage) - n) for passage in passages)
+
+
+@pytest.mark.parametrize("width", [2, 5])
+def test_the_most_edited_copies_are_found_at_every_length_as_by_trying_all_positions(spark, width):
+    rng, lengths, n_each = random.Random(width), [13, 20, 21, 27, 33, 41, 50, 55, 63, 80, 120, 200], 100
+    items, copies, similarities = [], [], []
+    for length in np.repeat(lengths, n_each):
+        item = [f"w{rng.getrandbits(48)}" for _ in range(length)]
+        changed = [*prose(rng, 3).split(), *item, *prose(rng, 3).split()]
+        while best_similarity(item, changed, width, range(6)) >= 0.8:
+            copy, place = changed, rng.randrange(len(changed))
+            changed = copy[:place] + rng.choice([["x"], [], ["x", copy[place]]]) + copy[place + 1 :]
+        items.append(" ".join(item))
+        copies.append(" ".join(copy))
+        similarities.append(best_similarity(item, copy, width, range(width - length, len(copy))))
+
+    found = matches_of(spark, copies, list(enumerate(items)), Matching(shingle_words=width))
+    assert all(match[0] == n and 0.8 <= match[3] <= similarities[n] for n, each in enumerate(found) for match in each)
+    recalls = np.reshape(list(map(bool, found)), (len(lengths), n_each)).mean(axis=1)
+    assert recalls.min() >= 0.9, dict(zip(lengths, recalls, strict=True))
+
+
+def test_copies_are_found_whatever_the_punctuation_spaces_and_script(spark):
+    # The Chinese sentences are made up for the test.
+    item, chinese = f"fine café {prose(random.Random(8), 18)}", "今天城里下雨大家都待在家里看书"
+    variants = [
+        f"he said “{item}”, and left",
+        f"«{item}»…so—what",
+        item.replace(" ", "\N{NO-BREAK SPACE}"),
+        unicodedata.normalize("NFD", item).replace("fine", "\N{LATIN SMALL LIGATURE FI}\N{SOFT HYPHEN}ｎｅ"),
+    ]
+    found = matches_of(spark, [*variants, f"他说{chinese[:6]}，{chinese[6:]}很好。"], [(1, item), (2, chinese)])
+    assert [[(match[0], match[3]) for match in each] for each in found] == [[(1, 1.0)]] * 4 + [[(2, 1.0)]]
+
+
+def test_an_item_beyond_the_largest_window_is_covered_by_windows(spark):
+    rng = random.Random(9)
+    item = prose(rng, 600)
+    with mock.patch.object(decontamination, "_LARGEST_WINDOW", 21):
+        assert all(matches_of(spark, [edited(rng, item, 25) for _ in range(50)], [(1, item)], Matching(recall=0)))
+
+
+def test_a_cut_text_goes_if_any_of_the_item_is_left(spark):
+    rng = random.Random(10)
+    before, question, answer, after = (prose(rng, n_words) for n_words in (80, 40, 1, 80))
+    whole = f"{before} {question} {answer} {after}"
+    cut = [f"{before} {answer} {after}", f"{before} {answer}", f"{before}  {after}", f"{answer} {before}", None, ""]
+    docs = with_clashing_columns(documents(spark, [*enumerate(cut), *odd_documents()]), "leaks")
+    originals = documents(spark, [(doc_id, whole) for doc_id in (*range(len(cut)), 2, None)])
+    kept = drop_leftovers(docs, originals, benchmark(spark, [(1, f"{question} {answer}")]))
+    assert kept.dtypes == docs.dtypes
+    assert Counter(tuples(kept, "doc_id", "text")) == Counter([*enumerate(cut), *odd_documents()][2:])
 
 
 def test_shingles_that_many_items_share_weigh_less(spark):
     instruction = " ".join(f"i{n}" for n in range(44))
     items = [(n, f"{instruction} a{n} b{n} c{n}") for n in range(20)]
     texts = [f"w x y z {instruction} a7 b7 other", f"w x y z {instruction} p q r"]
-    nearly, only_instruction = matches_of(spark, texts, items)
+    nearly, only_instruction = matches_of(spark, texts, items, Matching(shingle_words=5))
     shared = 40 / (1 + math.log(20))
     assert [(match[0], match[3]) for match in nearly] == [(7, pytest.approx((shared + 2) / (shared + 4)))]
     assert only_instruction == []
