@@ -7,8 +7,9 @@
 4. A star misses the links between members that its centre is unlike. So a bucket whose other members
    still lie in several components is searched again, in tiles of bounded size, with further stars
    around the members outside its largest component. Only links that join components leave a tile.
-   Before a large bucket is tiled, such as one of pages that share a template, its members are ruled out
-   that have too many shingles of their own to be like any other.
+5. Where those outsiders don't fit a tile, as with pages that share a template, tiles would pair them all.
+   Members with too many shingles of their own are ruled out, and the buckets that are still crowded
+   are settled together by an exact join on their members' rarest shingles.
 
 In the end, any two similar sets that share a bucket are in one component; nothing is capped.
 """
@@ -27,13 +28,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from atrium.llm.arrays import offsets_of, owners, ranges
+from atrium.llm.jaccard_join import Overlap, jaccard_components
 from atrium.llm.minhash import ShingleSets
 from atrium.llm.tasks import BLOCK_BYTES, ROW_KEY, Batches, block_bounds, blocks, keyed_rows, map_batches, row_key
 from atrium.operators.components import connected_components
+from atrium.operators.frames import union_all
 from atrium.operators.joins import lookup
 from atrium.scratch import materialize, materialize_steps, rereadable
 
-# A tile holds two chunks of a bucket, each of about this many shingles.
+# A tile holds a bucket's outsiders and a chunk of its largest component, each of about this many shingles at most.
 SHINGLES_PER_CHUNK = 100_000
 
 _LINKS = "a long, b long"
@@ -63,7 +66,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     A text with fewer words than a shingle has them all as one. A null or wordless text has none and is
     linked with nothing. Rows are judged by their own text even if their ``doc_id`` repeats. A null
     ``doc_id`` names a component only if it has no other. ``kept`` says that the two ids are equal.
-    Other columns are not read.
+    Other columns are not read. A text of any length is compared whole, and needs some thirty times its size in memory.
     """
     groups = materialize_steps(docs.sparkSession, partial(_groups, docs, similarity), "groups")
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
@@ -142,14 +145,24 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
 
 def _missed_links(spokes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the labels of similar spokes of one bucket."""
-    mixed = _mixed_buckets(spokes)
-    if not (crowded := mixed.where(F.col("n_other") > 1)).isEmpty():
-        spokes = _without_hopeless(spokes, crowded, texts, similarity)
+    """Links that join the similar spokes of one bucket."""
+    mixed, is_crowded, links = _mixed_buckets(spokes), F.col("n_other") > 1, []
+    if not mixed.where(is_crowded).isEmpty():
+        spokes = _without_hopeless(spokes, mixed.where(is_crowded), texts, similarity)
         mixed = _mixed_buckets(spokes)
-    tiles = _tiles(spokes, mixed).join(texts, "node").groupBy("tile")
+        if not mixed.where(is_crowded).isEmpty():
+            links.append(_links_in_crowds(spokes, mixed.where(is_crowded), texts, similarity))
+    tiles = _tiles(spokes, mixed.where(~is_crowded)).join(texts, "node").groupBy("tile")
     members = tiles.agg(F.collect_list(F.struct("label", "text")).alias("members")).select("members")
-    return map_batches(members, partial(_search_tiles, similarity), _LINKS)
+    return union_all([*links, map_batches(members, partial(_search_tiles, similarity), _LINKS)])
+
+
+def _links_in_crowds(spokes: DataFrame, crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member is joined once, in however many crowded buckets it lies."""
+    members = lookup(spokes, crowded.select("bucket"), ["bucket"], ["node"], "inner").select("node").distinct()
+    docs = texts.join(members, "node").withColumnRenamed("node", "doc_id")
+    components = jaccard_components(docs, Overlap(similarity.shingle_words, similarity.min_jaccard))
+    return components.selectExpr("doc_id AS a", "component_id AS b")
 
 
 def _mixed_buckets(spokes: DataFrame) -> DataFrame:
@@ -184,13 +197,10 @@ def _without_hopeless(spokes: DataFrame, crowded: DataFrame, texts: DataFrame, s
 
 def _tiles(spokes: DataFrame, mixed: DataFrame) -> DataFrame:
     """Rows (tile, node, label) such that any two spokes of a bucket with different labels share a tile."""
-    # The chunks of the largest component come last, and never meet one another.
-    is_main, n_main, n_other = F.col("label") == F.col("main_label"), F.col("n_main"), F.col("n_other")
-    chunk = F.when(is_main, n_other + F.pmod(F.xxhash64("node"), n_main)).otherwise(F.pmod(F.xxhash64("node"), n_other))
-    partners = F.sequence(F.lit(0), F.when(is_main, n_other).otherwise(n_other + n_main) - 1)
-    placed = lookup(spokes, mixed, ["bucket"], ["node"], "inner").withColumn("chunk", chunk)
-    placed = placed.withColumn("partner", F.explode(partners)).where(F.col("partner") != F.col("chunk"))
-    tiles = placed.groupBy("bucket", F.least("chunk", "partner"), F.greatest("chunk", "partner"))
+    is_main, n_main = F.col("label") == F.col("main_label"), F.col("n_main")
+    chunks = F.when(is_main, F.array(F.pmod(F.xxhash64("node"), n_main))).otherwise(F.sequence(F.lit(0), n_main - 1))
+    placed = lookup(spokes, mixed, ["bucket"], ["node"], "inner").withColumn("chunk", F.explode(chunks))
+    tiles = placed.groupBy("bucket", "chunk")
     listed = tiles.agg(F.sort_array(F.collect_list(F.struct("node", "label"))).alias("members")).select("members")
     # The same nodes often meet in several bands.
     named = listed.distinct().withColumn("tile", F.unhex(F.md5(F.to_json("members"))))

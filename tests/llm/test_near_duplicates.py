@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from atrium.llm import near_duplicates, queries
+from atrium.llm.jaccard_join import jaccard_components
 from atrium.llm.minhash import ShingleSets
 from atrium.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from atrium.sql_checks import check_sql
@@ -67,12 +68,23 @@ def test_groups_are_those_of_comparing_all_pairs(spark, no_broadcast, width):
     assert_same_rows(near_duplicate_groups(docs, Similarity(width)), brute_force_groups(rows, width))
 
 
-def test_no_link_within_a_bucket_is_lost_when_its_centre_is_unlike_the_rest(spark):
+@pytest.mark.parametrize(("chunk", "is_crowded"), [(700, True), (100_000, False)])
+def test_no_link_within_a_bucket_is_lost_when_its_centre_is_unlike_the_rest(spark, chunk, is_crowded):
     rows = families()
     buckets = ShingleSets.of(pa.array([text for _, text in rows]), 2).band_keys(1, 1)[:, 0]
-    with mock.patch.object(near_duplicates, "SHINGLES_PER_CHUNK", 700):
+    in_crowds = set()
+
+    def note_and_join(docs, overlap):
+        in_crowds.update(row["text"].decode() for row in dicts(docs))
+        return jaccard_components(docs, overlap)
+
+    def meet(i, j):
+        return buckets[i] == buckets[j] or {rows[i][1], rows[j][1]} <= in_crowds
+
+    with mock.patch.multiple(near_duplicates, SHINGLES_PER_CHUNK=chunk, jaccard_components=note_and_join):
         groups = near_duplicate_groups(documents(spark, rows), Similarity(2, bands=1, bins_per_band=1))
-    assert_same_rows(groups, brute_force_groups(rows, 2, lambda i, j: buckets[i] == buckets[j]))
+    assert_same_rows(groups, brute_force_groups(rows, 2, meet))
+    assert bool(in_crowds) == is_crowded
 
 
 def test_pages_that_share_a_template_are_not_compared_with_one_another(spark):
@@ -92,6 +104,22 @@ def test_pages_that_share_a_template_are_not_compared_with_one_another(spark):
     assert n_tiled[0] < 2 * len(texts)
 
 
+def test_pages_made_of_shared_blocks_are_joined_once_and_not_tiled(spark):
+    rng = random.Random(17)
+    template, shared = prose(rng, 100), [prose(rng, 15) for _ in range(60)]
+    rows = [(doc_id, " ".join([template, *rng.sample(shared, 4)])) for doc_id in range(1000)]
+    tiles, n_tiled = near_duplicates._tiles, []
+
+    def count_and_tile(spokes, mixed):
+        n_tiled.append(tiles(spokes, mixed).count() / spokes.count())
+        return tiles(spokes, mixed)
+
+    with mock.patch.multiple(near_duplicates, SHINGLES_PER_CHUNK=1500, _tiles=count_and_tile):
+        groups = near_duplicate_groups(documents(spark, rows), Similarity(2))
+    assert_same_rows(groups, brute_force_groups(rows, 2))
+    assert n_tiled[0] < 1 and not groups.where("NOT kept").isEmpty()
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(11)
     page = prose(rng, 300)
