@@ -1,10 +1,12 @@
 """Exact top-k search by inner product, with the threshold algorithm (Fagin, Lotem and Naor, 2001).
 
-Candidates and queries are dealt into blocks, and every block of queries meets every block of candidates
-in a task. There the candidates are sorted by each dimension. A query reads each list from the end that
-its sign favours and scores the candidates it meets. The values at the depth reached bound the score of
-all others, and the query stops once that bound cannot beat its k-th result. The queries of a block go
-down the lists together, so scoring is a matrix product. Only k rows per query leave a task.
+The candidates are dealt into blocks, and each block is sorted by each dimension, once. A query reads each
+list from the end that its sign favours and scores the candidates it meets. The values at the depth reached
+bound the score of all others, and the query stops once that bound cannot beat its k-th result. Queries go
+down the lists in blocks too, so scoring is a matrix product.
+
+The candidates' blocks are searched in waves of growing size. A query starts each with the k-th score that
+it has so far, so it stops sooner, and only the few rows that reach that score leave a task.
 """
 
 from __future__ import annotations
@@ -17,17 +19,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atrium.llm.arrays import owners, ranges
-from atrium.llm.tasks import map_group_pairs
-from atrium.scratch import materialize
+from atrium.llm.parcels import pack, unpack
+from atrium.llm.tasks import map_group_pairs, map_groups
+from atrium.operators.frames import empty_frame
+from atrium.scratch import materialize, materialize_blocks
 
 CANDIDATES_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 8192
 # Blocks of wide vectors have fewer rows, so that a task's memory doesn't grow with the dimension.
 COMPONENTS_PER_BLOCK = 1 << 21
+WAVE_GROWTH = 32
 
 _SCORES_AT_ONCE = 1 << 21
 _LONG = np.iinfo(np.int64)
 _FOUND = pa.schema(dict.fromkeys(["query_id", "query_key", "vec_id", "score"], pa.int64()))
+_FOUND_COLUMNS = ", ".join(f"{name} long" for name in _FOUND.names)
+_SORTED_BLOCK = "block long, ids binary, vectors binary, lists binary"
 
 
 def quantized(vector: Column, scale: int) -> Column:
@@ -50,37 +57,59 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, exclud
         raise ValueError("k must be positive")
     asking, offered = _usable(queries), _usable(candidates)
     n_query_blocks, n_candidate_blocks = _block_counts(asking, offered)
-    first_tile = F.pmod("key", F.lit(n_query_blocks)) * n_candidate_blocks
-    query_tiles = F.sequence(first_tile, first_tile + n_candidate_blocks - 1)
-    last_tile, stride = F.lit(n_query_blocks * n_candidate_blocks - 1), F.lit(n_candidate_blocks)
-    candidate_tiles = F.sequence(F.pmod("key", stride), last_tile, stride)
-    found = map_group_pairs(
-        asking.withColumn("tile", F.explode(query_tiles)),
-        offered.withColumn("tile", F.explode(candidate_tiles)),
-        "tile",
-        partial(_search_tile, k, exclude_own),
-        "query_id long, query_key long, vec_id long, score long",
-    )
+    dealt = offered.withColumn("block", F.pmod("key", F.lit(n_candidate_blocks)))
+    blocks = materialize_blocks(map_groups(dealt, "block", _sort_block, _SORTED_BLOCK), "lists")
+    query_block, first_tile = F.pmod("key", F.lit(n_query_blocks)), F.col("block") * n_query_blocks
+    tiled = blocks.withColumn("tile", F.explode(F.sequence(first_tile, first_tile + n_query_blocks - 1)))
     rank = F.row_number().over(Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    best, first = empty_frame(queries.sparkSession, f"{_FOUND_COLUMNS}, rank int"), 0
+    while first < n_candidate_blocks:
+        last = min(n_candidate_blocks - 1, first * WAVE_GROWTH)
+        floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "query_key AS key", "score AS floor")
+        tiles = F.sequence(*(block * n_query_blocks + query_block for block in (first, last)), F.lit(n_query_blocks))
+        found = map_group_pairs(
+            asking.join(floors, ["vec_id", "key"], "left").withColumn("tile", F.explode(tiles)),
+            tiled.where(F.col("block").between(first, last)),
+            "tile",
+            partial(_search_tile, k, exclude_own),
+            _FOUND_COLUMNS,
+        )
+        ranked = found.union(best.drop("rank")).withColumn("rank", rank)
+        best, first = materialize(ranked.where(F.col("rank") <= k), "best"), last + 1
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def sorted_lists(candidates: np.ndarray) -> np.ndarray:
+    """For each dimension, a column of the candidates' rows from the lowest value to the highest."""
+    return np.argsort(candidates, axis=0, kind="stable")
 
 
 def threshold_search(
-    queries: np.ndarray, candidates: np.ndarray, k: int, skipped: tuple[np.ndarray, np.ndarray]
+    queries: np.ndarray,
+    candidates: np.ndarray,
+    lists: np.ndarray,
+    k: int,
+    skipped: tuple[np.ndarray, np.ndarray],
+    floors: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """The query, candidate row and score of each result, and how many scores it took; ties go to earlier rows.
 
-    Query ``i`` skips the rows ``skipped[0][i] : skipped[1][i]``.
+    Query ``i`` skips the rows ``skipped[0][i] : skipped[1][i]``, and wants no score below ``floors[i]``
+    unless that is the least of 64 bits.
     """
     n, dimensions = candidates.shape
-    lists = np.argsort(candidates, axis=0, kind="stable")
     # A merit orders by score and then by row. Doubles hold it exactly for all but enormous components.
     limit = (dimensions * _magnitude(queries) * _magnitude(candidates) + 2) * n
     exact = np.float64 if limit < 2**53 else np.int64 if limit < 2**63 else object
     queries, candidates = queries.astype(exact), candidates.astype(exact)
     precedence = np.arange(n)[::-1].astype(exact)
 
-    best = np.full((len(queries), k), -limit, exact)
+    to_beat = np.full(len(queries), -limit, exact)
+    if floors is not None:
+        known = floors > _LONG.min
+        to_beat[known] = floors[known].astype(exact).clip(1 - limit // n, limit // n) * n - 1
+    best = np.repeat(to_beat[:, None], k, axis=1)
     active, unseen, depth, n_scored = np.arange(len(queries)), np.ones(n, bool), 0, 0
     while len(active) and unseen.any():
         weights, reached = queries[active], min(n, depth + 1 + depth // 2)
@@ -98,7 +127,7 @@ def threshold_search(
         threshold = np.maximum(weights * highest, weights * lowest).sum(axis=1) * n + precedence[unseen.argmax()]
         active = active[threshold > best[active].min(axis=1)]
 
-    query_rows, places = np.nonzero(best > -limit)
+    query_rows, places = np.nonzero(best > to_beat[:, None])
     merits = best[query_rows, places]
     return query_rows, n - 1 - (merits % n).astype(np.int64), merits // n, n_scored
 
@@ -114,30 +143,38 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _block_counts(queries: DataFrame, candidates: DataFrame) -> list[int]:
-    """Into how many blocks each side is dealt. The longest vector counts, since a tile's are filled up to it."""
+    """Into how many blocks each side is dealt. The longest vector counts, since a block's are filled up to it."""
     shapes = [side.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first() for side in (queries, candidates)]
     fitting = max(1, COMPONENTS_PER_BLOCK // max(1, *(width for _, width in shapes)))
     limits = QUERIES_PER_BLOCK, CANDIDATES_PER_BLOCK
     return [max(1, -(-n_rows // min(limit, fitting))) for (n_rows, _), limit in zip(shapes, limits, strict=True)]
 
 
-def _matrices(*tables: pa.Table) -> list[np.ndarray]:
-    """Each table's vectors as rows, filled up with zeros to one width."""
-    columns = [table["vector"].combine_chunks() for table in tables]
-    all_sizes = [column.value_lengths().to_numpy() for column in columns]
-    matrices = [np.zeros((len(sizes), max(1, *map(max, all_sizes))), np.int64) for sizes in all_sizes]
-    for matrix, column, sizes in zip(matrices, columns, all_sizes, strict=True):
-        matrix[owners(sizes), ranges(0, sizes)] = column.flatten().to_numpy()
-    return matrices
+def _matrix(table: pa.Table, least_width: int = 1) -> np.ndarray:
+    """The vectors as rows, filled up with zeros to one width."""
+    column = table["vector"].combine_chunks()
+    sizes = column.value_lengths().to_numpy()
+    matrix = np.zeros((len(sizes), max(least_width, sizes.max())), np.int64)
+    matrix[owners(sizes), ranges(0, sizes)] = column.flatten().to_numpy()
+    return matrix
 
 
-def _search_tile(k: int, exclude_own: bool, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-    if not len(queries) or not len(candidates):
-        return _FOUND.empty_table()
+def _sort_block(candidates: pa.Table) -> pa.Table:
     candidates = candidates.sort_by("vec_id")
-    query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
+    ids, vectors = candidates["vec_id"].to_numpy(), _matrix(candidates)
+    columns = {"ids": [ids.tobytes()], "vectors": [vectors.tobytes()], "lists": pack(sorted_lists(vectors).ravel())}
+    return pa.table({"block": candidates["block"][:1], **columns})
+
+
+def _search_tile(k: int, exclude_own: bool, queries: pa.Table, block: pa.Table) -> pa.Table:
+    if not len(queries) or not len(block):
+        return _FOUND.empty_table()
+    ids, components = (np.frombuffer(block[name][0].as_py(), np.int64) for name in ("ids", "vectors"))
+    vectors, lists = components.reshape(len(ids), -1), unpack(block["lists"]).reshape(len(ids), -1)
+    query_ids, floors = queries["vec_id"].to_numpy(), queries["floor"].fill_null(_LONG.min).to_numpy()
     own = np.searchsorted(ids, query_ids), np.searchsorted(ids, query_ids, "right" if exclude_own else "left")
-    asked, rows, scores, _ = threshold_search(*_matrices(queries, candidates), min(k, len(ids)), own)
+    weights = _matrix(queries, vectors.shape[1])[:, : vectors.shape[1]]
+    asked, rows, scores, _ = threshold_search(weights, vectors, lists, min(k, len(ids)), own, floors)
     if scores.dtype == object:
         scores = scores.clip(_LONG.min, _LONG.max)
     return pa.table([query_ids[asked], queries["key"].take(asked), ids[rows], scores.astype(np.int64)], schema=_FOUND)

@@ -1,4 +1,5 @@
 import random
+from functools import partial
 from unittest import mock
 
 import duckdb
@@ -6,7 +7,7 @@ import numpy as np
 import pytest
 
 from atrium.llm import queries, top_k
-from atrium.llm.top_k import quantized, threshold_search, top_inner_products
+from atrium.llm.top_k import quantized, sorted_lists, threshold_search, top_inner_products
 from atrium.operators.frames import literal_frame
 from atrium.sql_checks import check_sql
 from tests.llm.corpus import with_clashing_columns
@@ -35,7 +36,7 @@ def test_results_are_those_of_scoring_all_pairs(spark, largest, k, exclude_own):
     rows += [(i, rows[0][1]) for i in range(300, 400)]
     odd = [(500, None), (501, [1, None]), (None, [1, 2]), (502, []), (503, [0] * 4), (504, [3] * 6), (7, [9]), rows[5]]
     asking, offered = rows[::9] + odd, rows + odd
-    with mock.patch.multiple(top_k, CANDIDATES_PER_BLOCK=90, QUERIES_PER_BLOCK=15):
+    with mock.patch.multiple(top_k, CANDIDATES_PER_BLOCK=90, QUERIES_PER_BLOCK=15, WAVE_GROWTH=2):
         found = top_inner_products(vectors(spark, asking), vectors(spark, offered), k, exclude_own)
     assert_same_rows(found, brute_force(asking, offered, k, exclude_own))
 
@@ -53,12 +54,16 @@ def test_wide_vectors_make_smaller_blocks(spark):
 def test_the_search_stops_long_before_the_lists_end():
     rng = np.random.default_rng(0)
     asking, offered = rng.integers(-99, 99, (20, 3)), rng.normal(0, 99, (8000, 3)).astype(np.int64)
-    asked, rows, scores, n_scored = threshold_search(asking, offered, 5, (np.zeros(20), np.zeros(20)))
+    search = partial(threshold_search, asking, offered, sorted_lists(offered), 5, (np.zeros(20), np.zeros(20)))
+    asked, rows, scores, n_scored = search()
     exact = asking @ offered.T
     assert n_scored < 0.2 * exact.size
     assert np.array_equal(scores, exact[asked, rows])
     assert np.array_equal(np.sort(rows.reshape(20, 5)), np.sort(np.argsort(-exact, kind="stable")[:, :5]))
 
+    asked, _, scores, n_with_floors = search(floors=exact.max(axis=1))
+    assert set(zip(asked, scores, strict=True)) == set(enumerate(exact.max(axis=1))) and n_with_floors < n_scored
+
 
 @pytest.mark.parametrize("rows", [[], [(1, [1])], [(1, [2**62, 2**62]), (2, [2**62, 1])]])
 def test_tiny_tables_and_huge_scores(spark, rows):
