@@ -41,6 +41,8 @@ LICENSE_NAMES = (
     Notice("apache", "apache license"),
     Notice("gpl", "general public license"),
 )
+# How the SPDX identifiers of common licenses begin.
+SPDX_FAMILIES = ("mit", "apache", "gpl", "lgpl", "agpl", "gfdl", "bsd", "isc", "mpl", "epl", "unlicense", "cc0")
 # The usual wording of public licenses and of reserved rights. Short codes differ in a letter or two, and allow no edit.
 NOTICES = (
     *LICENSE_NAMES,
@@ -61,8 +63,11 @@ NOTICES = (
     Notice("cc-by-sa", "cc by sa"),
     Notice("cc-by-nc", "cc by nc"),
     Notice("cc-by-nd", "cc by nd"),
+    Notice("cc-by-nc-sa", "cc by nc sa"),
+    Notice("cc-by-nc-nd", "cc by nc nd"),
     Notice("cc0", "cc0 1 0"),
     Notice("all-rights-reserved", "all rights reserved", 2),
+    *(Notice(family, f"spdx license identifier {family}") for family in SPDX_FAMILIES),
 )
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")

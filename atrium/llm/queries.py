@@ -84,7 +84,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licenses that each document names word for word, and all that its notices point to."""
+    """The licenses that each document names word for word, all that its notices point to, and where."""
     docs = with_license_notices(read(spark, data_dir, "documents").select("doc_id", "text"))
     named = F.filter("notices", lambda found: found["phrase"].isin(*(notice.phrase for notice in LICENSE_NAMES)))
     closeness = F.transform("notices", lambda found: 1 - found["edits"] / F.length(found["phrase"]))
@@ -101,6 +101,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         labels(named).alias("base_labels"),
         labels(F.col("notices")).alias("labels"),
         F.coalesce(F.array_max(closeness), F.lit(0.0)).alias("score"),
+        F.to_json(F.transform("notices", lambda found: found.dropFields("phrase", "first_word"))).alias("notices"),
     )
 
 

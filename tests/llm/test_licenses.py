@@ -1,5 +1,6 @@
 """The notices here, misspelled ones included, are made up for the tests."""
 
+import json
 import random
 import re
 from collections import Counter
@@ -84,7 +85,14 @@ def test_the_query_counts_the_places_of_license_names(spark, medium_dir, tmp_pat
         first, last, labels = min(places, default=None), max(places, default=None), sorted({*places.values()})
         expected.append((doc_id, len(words), len(places), first, last, ",".join(labels)))
     found = queries.license_labels(spark, str(tmp_path)).toArrow()
-    assert_same_rows(found.drop_columns(["labels", "score"]), expected)
+    assert_same_rows(found.drop_columns(["labels", "score", "notices"]), expected)
     for row in found.to_pylist():
         assert {*row["base_labels"].split(",")} - {""} <= {*row["labels"].split(",")}
         assert 0 <= row["score"] <= 1 and (row["score"] > 0) == bool(row["labels"])
+        assert ",".join(sorted({notice["label"] for notice in json.loads(row["notices"])})) == row["labels"]
+
+
+def test_spdx_tags_and_all_terms_of_a_creative_commons_license_get_labels(spark):
+    docs = documents(spark, enumerate(["// SPDX-License-Identifier: GPL-3.0-or-later", "CC BY-NC-ND"]))
+    found = dicts(with_license_notices(docs).orderBy("doc_id"))
+    assert [{notice["label"] for notice in row["notices"]} for row in found] == [{"gpl"}, {"cc-by-nc", "cc-by-nc-nd"}]
