@@ -36,17 +36,17 @@ class Step:
 class Build:
     """The steps done in one folder on some tables, which are plain scans of files.
 
-    A folder that was built from other files, or from these before they changed, is refused.
+    A folder that was built from other files, from these before they changed, or with other ``settings`` is refused.
     """
 
-    def __init__(self, spark: SparkSession, path: str, inputs: Sequence[DataFrame]):
+    def __init__(self, spark: SparkSession, path: str, inputs: Sequence[DataFrame], settings: object = None):
         self.steps: list[Step] = []
         self._spark, self._folder = spark, Folder(spark, path)
-        fingerprints = " ".join(map(_fingerprint, inputs))
+        fingerprints = " ".join([*map(_fingerprint, inputs), repr(settings)])
         if not self._folder.names(_INPUTS):
             self._folder.publish_text(_INPUTS, fingerprints)
         elif self._folder.read_text(_INPUTS) != fingerprints:
-            raise ValueError(f"{path} was built from other input; name a new folder")
+            raise ValueError(f"{path} was built from other input or with other settings; name a new folder")
 
     def step(self, name: str, write: Callable[[str], DataFrame]) -> DataFrame:
         """The rows of a step. Unless it is finished, ``write`` puts them at a new path and returns them from there."""

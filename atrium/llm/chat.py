@@ -116,6 +116,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT) ->
 
     A null role or text is empty. Rows are ordered by ``turn``, nulls last, then by role and text; repeated
     rows are separate turns. Rows without a ``conv_id`` form one conversation. Other columns are not read.
+    A long conversation is shared by many tasks; a single text must fit one several times over.
     """
     return union_all(_formatted_by_length(turns, template))
 

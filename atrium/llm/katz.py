@@ -138,7 +138,8 @@ class KatzModel:
         """A row for each row: ``doc_id``, ``n_tokens``, ``n_known``, and ``score``, the text's log10 probability.
 
         ``unigram_score`` is the same under add-half unigrams, as a baseline. A null or empty text is an
-        end mark alone. ``doc_id`` may be null or repeat, and other columns are not read.
+        end mark alone. ``doc_id`` may be null or repeat, and other columns are not read. A very long text
+        is scored whole, as a block of its own, and must fit a task many times over.
         """
         spark, summary = docs.sparkSession, self.summary
 
