@@ -12,8 +12,9 @@ few, their *prefixes*. A shingle that only one document has is in no intersectio
 4. A tile filters its pairs of groups by prefix, length and position, expands those that remain to their
    classes, and verifies these on their whole sets.
 
-For components, a tile gives out one row per class, not one per link. Nothing is capped or sampled. Among
-classes that all resemble one another, the work grows with the number of links, and is shared by many tiles.
+For components, a tile gives out one row per class, not one per link, and the classes of a large family of
+near copies don't meet at all if a bound proves them a clique. Nothing is capped or sampled. What no filter or
+bound decides, such as a crowd of texts all close to the threshold, is verified pair by pair in many tiles.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atrium.llm.arrays import offsets_of, owners, ranges, run_starts, runs
+from atrium.llm.cliques import NO_CLIQUE, with_cliques
 from atrium.llm.shared_shingles import shared_shingles
 from atrium.llm.tasks import map_groups, partitioned
 from atrium.operators.components import connected_components
@@ -89,7 +91,8 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """``class_a`` <= ``class_b``, and their ``jaccard``: any two different rows of these classes are linked."""
-        across = self._verified(_pair_rows, "class_a long, class_b long, n_common long, n_either long")
+        classes = self._classes.withColumn("clique", F.lit(NO_CLIQUE))
+        across = self._verified(classes, _pair_rows, "class_a long, class_b long, n_common long, n_either long")
         within = self._classes.where(self._is_linked_within()).selectExpr(
             "class_id", "class_id", "n_shared", "2 * size - n_shared"
         )
@@ -97,7 +100,8 @@ class JaccardJoin:
 
     def components(self) -> DataFrame:
         """The result of :func:`jaccard_components`."""
-        found = materialize(self._verified(_spanning_rows, "class_id long, root long, n_links long"), "links")
+        verified = self._verified(self._classes, _spanning_rows, "class_id long, root long, n_links long")
+        found = materialize(verified.union(self._links_in_cliques()), "links")
         labels = connected_components(found.select("class_id", "root")).toDF("class_id", "label")
         n_within = F.when(self._is_linked_within(), F.col("n_rows") - 1).otherwise(0)
         counted = (
@@ -113,6 +117,13 @@ class JaccardJoin:
             "doc_id", "n_shingles", component_id.alias("component_id"), n_links.alias("n_links")
         )
 
+    def _links_in_cliques(self) -> DataFrame:
+        """What :func:`_spanning_rows` would say about the pairs of classes within each clique."""
+        members = self._classes.where(F.col("clique") != NO_CLIQUE).select("clique", "class_id", "n_rows")
+        cliques = members.groupBy("clique").agg(F.min("class_id").alias("root"), F.sum("n_rows").alias("total"))
+        known = lookup(members, materialize(cliques, "cliques"), ["clique"], ["class_id"])
+        return known.selectExpr("class_id", "root", "total - n_rows")
+
     def _with_class(self, facts: DataFrame) -> DataFrame:
         return lookup(self._rows.selectExpr("doc_id", "size AS n_shingles", "digest"), facts, ["digest"], ["doc_id"])
 
@@ -124,40 +135,48 @@ class JaccardJoin:
         hopeful = self._rows.where(F.isnotnull("digest"))
         counts = hopeful.groupBy("digest").agg(F.count("*").alias("n_rows"), F.min("doc_id").alias("first_id"))
         sets = materialize(hopeful.where(F.isnotnull("shared")).drop("doc_id").dropDuplicates(["digest"]), "classes")
-        n_shared, prefix = F.size("shared").cast("long"), self._prefix()
-        described = sets.withColumn("n_shared", n_shared).select(
-            *("digest", "size", "n_shared"),
+        prefix = self._prefix()
+        # What sets a copy apart from its family is rare, and so lies in the prefix.
+        anchor = F.array_min(F.slice("shared", F.size(prefix) + 1, F.size("shared")))
+        anchored = sets.withColumn("n_shared", F.size("shared").cast("long")).withColumn("anchor", anchor)
+        described = with_cliques(anchored, self._overlap.min_jaccard).select(
+            *("digest", "size", "n_shared", "centre", "clique"),
             # The smallest hash of a prefix is likely to be that of a similar prefix too.
             F.array_min(prefix).alias("family"),
-            F.xxhash64("size", prefix).alias("group"),
+            F.xxhash64("clique", "size", prefix).alias("group"),
         )
-        weight = F.col("n_shared") + _CLASS_OVERHEAD
-        placed = with_position(described, [], ["family", "size", "group", "digest"], weight)
+        order = ["centre", "clique", "family", "size", "group", "digest"]
+        placed = with_position(materialize(described, "classes"), [], order, F.col("n_shared") + _CLASS_OVERHEAD)
         chunked = placed.withColumn("chunk", _quotient(F.col("n_before"), SHINGLES_PER_CHUNK))
-        numbered = chunked.withColumnRenamed("n_before", "class_id").drop("n_in_group").join(counts, "digest")
-        return sets.select("digest", "shared").join(partitioned(numbered), "digest")
+        numbered = chunked.withColumnRenamed("n_before", "class_id").drop("n_in_group", "centre")
+        return sets.select("digest", "shared").join(partitioned(numbered.join(counts, "digest")), "digest")
 
     def _prefix(self) -> Column:
         return F.slice("shared", 1, self._overlap.prefix_length(F.col("n_shared"), F.col("size")).cast("int"))
 
-    def _meetings(self) -> DataFrame:
+    def _meetings(self, classes: DataFrame) -> DataFrame:
         """Rows (chunk, group, other): the other chunk, which may be its own, could hold a partner for the group."""
-        groups = self._classes.groupBy("chunk", "group", "size", "n_shared", self._prefix().alias("prefix")).count()
+        groups = classes.groupBy("chunk", "clique", "group", "size", "n_shared", self._prefix().alias("prefix")).count()
         entries = materialize(groups, "groups").select("*", F.posexplode("prefix").alias("place", "shingle"))
         reach = self._overlap.largest_partner(F.col("n_shared") - F.col("place"), F.col("size"))
-        index = entries.select("shingle", "chunk", "group", "count", "size", reach.alias("reach"))
-        by_chunk = index.groupBy("shingle", F.col("chunk").alias("other")).agg(
+        index = entries.select("shingle", "chunk", "clique", "group", "count", "size", reach.alias("reach"))
+        by_chunk = index.groupBy("shingle", F.col("chunk").alias("other"), F.col("clique").alias("other_clique")).agg(
             F.sum("count").alias("n_classes"), F.min("size").alias("smallest"), F.max("reach").alias("furthest")
         )
+        # With the clique in the join key, its members never even hear of the chunks that hold only their like.
+        cliques = index.where(F.col("clique") != NO_CLIQUE).select("shingle", "clique").distinct()
+        to_cliques = by_chunk.join(cliques, "shingle").where(F.col("clique") != F.col("other_clique"))
+        offers = by_chunk.withColumn("clique", F.lit(NO_CLIQUE)).unionByName(to_cliques)
+
         could_link = (F.col("smallest") <= F.col("reach")) & (F.col("size") <= F.col("furthest"))
-        is_alone = (F.col("other") == F.col("chunk")) & (F.col("n_classes") == 1)
-        met = lookup(index, by_chunk, ["shingle"], ["chunk", "group"], "inner").where(could_link & ~is_alone)
-        return met.select("chunk", "group", "other").distinct()
+        is_own = (F.col("other") == F.col("chunk")) & (F.col("other_clique") == F.col("clique"))
+        met = lookup(index, offers, ["shingle", "clique"], ["chunk", "group"], "inner")
+        return met.where(could_link & (~is_own | (F.col("n_classes") > 1))).select("chunk", "group", "other").distinct()
 
-    def _verified(self, report: Callable[[_Tile], pa.Table], schema: str) -> DataFrame:
-        meetings = materialize_steps(self._rows.sparkSession, self._meetings, "meetings")
+    def _verified(self, classes: DataFrame, report: Callable[[_Tile], pa.Table], schema: str) -> DataFrame:
+        meetings = materialize_steps(classes.sparkSession, partial(self._meetings, classes), "meetings")
         tile = F.concat_ws("-", F.least("chunk", "other"), F.greatest("chunk", "other"))
-        sent = self._classes.drop("digest", "first_id").join(partitioned(meetings), ["chunk", "group"])
+        sent = classes.drop("digest", "first_id").join(partitioned(meetings), ["chunk", "group"])
         return map_groups(sent.withColumn("tile", tile), "tile", partial(_search, self._overlap, report), schema)
 
 
@@ -167,9 +186,9 @@ class _Tile:
     def __init__(self, classes: pa.Table, overlap: Overlap):
         classes = classes.sort_by("class_id")
         self._overlap = overlap
-        self.ids, self.sizes, self.n_rows, self._n_shared, self._families, chunks, others, groups = (
+        self.ids, self.sizes, self.n_rows, self._n_shared, self._families, chunks, others, groups, cliques = (
             classes[name].to_numpy()
-            for name in ("class_id", "size", "n_rows", "n_shared", "family", "chunk", "other", "group")
+            for name in ("class_id", "size", "n_rows", "n_shared", "family", "chunk", "other", "group", "clique")
         )
         self._offsets = offsets_of(self._n_shared)
         encoded = classes["shared"].combine_chunks().flatten().dictionary_encode()
@@ -179,6 +198,7 @@ class _Tile:
         opens_left, opens_right = run_starts(groups[left]), run_starts(groups[right])
         group_pairs = self._filter_groups(left[opens_left], right[opens_right])
         candidates = group_pairs[np.cumsum(opens_left) - 1][:, np.cumsum(opens_right) - 1] & (left[:, None] < right)
+        candidates &= (cliques[left, None] != cliques[right]) | (cliques[right] == NO_CLIQUE)
         self.links = np.hstack([np.empty((3, 0), np.int32), *self._verify(left, right, candidates)])
 
     def _filter_groups(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

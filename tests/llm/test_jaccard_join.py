@@ -5,7 +5,7 @@ from itertools import combinations, product
 
 import pytest
 
-from atrium.llm import jaccard_join, queries, shared_shingles
+from atrium.llm import cliques, jaccard_join, queries, shared_shingles
 from atrium.llm.jaccard_join import JaccardJoin, Overlap, jaccard_components
 from tests.llm.corpus import (
     Document,
@@ -27,6 +27,7 @@ def small_pieces(monkeypatch):
     monkeypatch.setattr(shared_shingles, "BLOCK_BYTES", 8000)
     monkeypatch.setattr(shared_shingles, "BYTES_PER_PARTITION", 25_000)
     monkeypatch.setattr(jaccard_join, "SHINGLES_PER_CHUNK", 12_000)
+    monkeypatch.setattr(cliques, "SMALLEST_FAMILY", 5)
 
 
 def varied_documents() -> list[Document]:
@@ -94,11 +95,24 @@ def test_thousands_of_exact_and_stamped_copies_are_two_classes(spark):
     assert tuples(join.components().select("component_id", "n_links").distinct()) == [(0, 5999)]
 
 
+def test_thousands_of_differently_edited_copies_are_counted_without_meeting(spark):
+    rng = random.Random(26)
+    page = [f"w{number}" for number in range(300)]
+
+    def copy() -> str:
+        changes = {place: rng.choice("abc") for place in rng.sample(range(len(page)), rng.randint(1, 3))}
+        return " ".join(changes.get(place, word) for place, word in enumerate(page))
+
+    join = JaccardJoin(documents(spark, [(doc_id, copy()) for doc_id in range(4000)]))
+    assert join._classes.count() > 3000 and join._meetings(join._classes).isEmpty()
+    assert tuples(join.components().select("component_id", "n_links").distinct()) == [(0, 3999)]
+
+
 def test_pages_that_share_only_a_template_are_not_sent_to_tiles(spark):
     rng = random.Random(25)
     template, bodies = prose(rng, 100), [prose(rng, 40) for _ in range(300)]
     join = JaccardJoin(documents(spark, enumerate(f"{template} {body}" for body in bodies * 2)))
-    assert join._meetings().isEmpty()
+    assert join._meetings(join._classes).isEmpty()
     assert tuples(join.components(), "doc_id", "component_id") == [(doc_id, doc_id % 300) for doc_id in range(600)]
 
 
