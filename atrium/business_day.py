@@ -26,7 +26,8 @@ LIST_RUN = _today_at(6, 10)
 REBUILD_RUN = _today_at(7)
 REPORT_RUN = _today_at(8)
 
-# The incremental jobs are shown on top of one earlier run.
+# The incremental jobs are shown on top of earlier runs.
+EARLIER_PLATE_RUNS = tuple(PLATE_RUN - timedelta(days=days) for days in (3, 2, 1))
 EARLIER_VEHICLE_RUN = MONTH_START
 EARLIER_DROP_RUN = DROP_RUN - timedelta(days=10)
 EARLIER_LIST_RUN = LIST_RUN - timedelta(days=7)

@@ -150,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--list-streams", nargs="+", choices=LIST_STREAMS, default=LIST_STREAMS)
     run.add_argument("--look-back-days", type=int, default=LOOK_BACK_DAYS, help="how old a dropped file may be")
     run.add_argument("--categories", nargs="+", help="categories to rebuild; by default those that are outdated")
-    run.add_argument("--reads-since", type=datetime.fromisoformat, help="load only sightings received from then on")
+    run.add_argument("--reads-since", type=datetime.fromisoformat, help="take only gate reads received from then on")
     run.add_argument("--batch-size", type=int, help="items per queue cycle; by default all that are pending")
     run.add_argument("--malls", nargs="+", help="mall codes to report; by default all listed ones")
     run.add_argument("--organization-id", type=int, default=1, help="written into the JSON export")

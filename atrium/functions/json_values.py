@@ -17,6 +17,8 @@ from atrium.functions.text import matches
 from atrium.operators.frames import with_costly_columns
 
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_KINDS = {"OBJECT": "object", "ARRAY": "list", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+_KINDS |= dict.fromkeys(["BIGINT", "DECIMAL", "DOUBLE"], "number")
 
 
 def with_document(rows: DataFrame, text: Column) -> DataFrame:
@@ -50,6 +52,12 @@ def as_objects(value: Column, fields: Iterable[str]) -> Column:
     return F.try_variant_get(value, "$", f"array<{_values(fields)}>")
 
 
+def kind_of(value: Column) -> Column:
+    """``object``, ``list``, ``string``, ``number``, ``boolean`` or ``null``."""
+    kinds = F.create_map(*(F.lit(word) for pair in _KINDS.items() for word in pair))
+    return kinds[F.regexp_extract(F.schema_of_variant(value), r"\A\w+", 0)]
+
+
 def is_present(value: Column) -> Column:
     """Whether a field is there and isn't null."""
     return value.isNotNull() & ~F.is_variant_null(value)

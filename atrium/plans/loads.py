@@ -81,7 +81,7 @@ class Setup:
     def plate_sources(self) -> plates.Sources:
         if self.databases:
             return plates.database_sources(self.warehouse.spark, self.databases)
-        return plates.table_source(self.warehouse.spark, self.data_dir)
+        return plates.table_source(self.warehouse.spark, self.data_dir, self.reads_since)
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from atrium.business_day import MONTH_START
 from atrium.functions.times import moment
+from atrium.operators.frames import use_all_cores
+from atrium.quality.json_profile import field_profile
 from atrium.quality.keys import key_audits
 from atrium.sinks.checked_writes import Write, try_writes
 from atrium.sinks.warehouse import Table, Transaction, Warehouse, by_week
@@ -29,6 +31,11 @@ def key_uniqueness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_audits({name: (read_table(spark, data_dir, name), key) for name, key in NATURAL_KEYS.items()})
 
 
+def json_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that each service's answers have had, by kind of value, and in which runs."""
+    return field_profile(use_all_cores(read_table(spark, data_dir, "api_responses"), "response_id"))
+
+
 def keyed_table_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which ways of loading the raw reads and leases into keyed tables are published, and why the others aren't."""
     reads = read_table(spark, data_dir, "gate_reads")

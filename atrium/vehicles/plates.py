@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from atrium.functions.plates import PLATE_LENGTH, clean_plate, display_plate, plate_format, queue_plate
 from atrium.functions.readable import percent_text
+from atrium.functions.times import moment
 from atrium.operators.frames import empty_frame, union_all
 from atrium.operators.totals import metric_rows
 from atrium.runs import RunReport, failures, reported, run_isolated, run_together, successes
@@ -29,9 +30,13 @@ OVERLONG = Table("quarantine_plates", "source_db string, ds_placa string", key=(
 Sources = Mapping[str, Callable[[], DataFrame]]
 
 
-def table_source(spark: SparkSession, data_dir: str) -> Sources:
-    """The raw table ``gate_reads``, which holds the reads of all databases, as the only source."""
-    return {"gate_reads": partial(read_table, spark, data_dir, "gate_reads")}
+def table_source(spark: SparkSession, data_dir: str, since: datetime | None = None) -> Sources:
+    """The raw table ``gate_reads``, which holds the reads of all databases, as the only source.
+
+    A run that takes only the reads received ``since`` the last has few plates, which are sought in the queue by key.
+    """
+    is_recent = F.col("received_at") >= moment(since) if since else F.lit(True)
+    return {"gate_reads": lambda: read_table(spark, data_dir, "gate_reads").where(is_recent)}
 
 
 def database_sources(spark: SparkSession, databases: Mapping[str, DatabaseSource]) -> Sources:

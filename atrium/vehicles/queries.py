@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from atrium.business_day import (
     DETAILS_RUN,
+    EARLIER_PLATE_RUNS,
     EARLIER_VEHICLE_RUN,
     FACT_RUN,
     LOOKUP_CYCLES,
@@ -18,7 +19,7 @@ from atrium.functions.times import moment
 from atrium.scratch import scratch_path
 from atrium.sinks.pipe_csv import hand_over
 from atrium.sinks.warehouse import Warehouse
-from atrium.sources.tables import read_table
+from atrium.sources.tables import in_portions, read_table
 from atrium.vehicles import catalog, fact, plate_cycle, plates, pricing
 from atrium.vehicles.lookups import latest_details, with_outcome
 from atrium.vehicles.tables import DETAILS, FACT, IMPORTED_QUEUE, PLATE_QUEUE, PLATES, PRICES, VEHICLE, VEHICLES
@@ -39,6 +40,16 @@ def plate_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(PLATES)
 
 
+def plate_incremental_enqueue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plates that four nightly runs add to the queue, and when, if each takes only the reads since the last."""
+    warehouse, runs = warehouse_with_queue(spark, data_dir), [*EARLIER_PLATE_RUNS, PLATE_RUN]
+    portions = in_portions(read_table(spark, data_dir, "gate_reads"), "received_at", EARLIER_PLATE_RUNS)
+    before = warehouse.read(PLATES)
+    for run_at, reads in zip(runs, portions, strict=True):
+        plates.consolidate_plates(warehouse, {"gate_reads": lambda reads=reads: reads}, run_at)
+    return warehouse.read(PLATES).join(before, "ds_placa", "left_anti").select("ds_placa", "dt_insercao")
+
+
 def plate_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's plate consolidation as metric and value rows."""
     seen = plates.sightings(read_table(spark, data_dir, "gate_reads"))
@@ -82,14 +93,23 @@ def plate_details_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def queue_status_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update of the plate queue in three cycles of ten plates, three minutes apart, and one of all the rest."""
+    return PLATE_QUEUE.status_log(_after_lookup_cycles(spark, data_dir)).select(
+        "cycle_at", "ds_placa", "stage", "status_before", "ds_status", "ds_motivo_erro", "nr_tentativas"
+    )
+
+
+def queue_cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of four lookup cycles picked and resolved, and how many plates it left pending, from the log."""
+    return PLATE_QUEUE.cycle_summary(_after_lookup_cycles(spark, data_dir))
+
+
+def _after_lookup_cycles(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse, lookups = warehouse_with_queue(spark, data_dir), read_table(spark, data_dir, "plate_lookups")
     *small_cycles, last_cycle = LOOKUP_CYCLES
     for run_at in small_cycles:
         plate_cycle.run_plate_cycle(warehouse, lookups, run_at, plate_cycle.BATCH_SIZE)
     plate_cycle.run_plate_cycle(warehouse, lookups, last_cycle)
-    return PLATE_QUEUE.status_log(warehouse).select(
-        "cycle_at", "ds_placa", "stage", "status_before", "ds_status", "ds_motivo_erro", "nr_tentativas"
-    )
+    return warehouse
 
 
 def plate_queue_drain(spark: SparkSession, data_dir: str) -> DataFrame:

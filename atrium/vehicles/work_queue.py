@@ -116,6 +116,23 @@ class WorkQueue:
         """Every update that a cycle has made: the row afterwards, ``cycle_at``, ``stage`` and ``status_before``."""
         return warehouse.read(self.table.change_log).drop("is_open")
 
+    def cycle_summary(self, warehouse: Warehouse) -> DataFrame:
+        """Per cycle: the rows picked, those of them that a stopped run had left, and their outcomes.
+
+        ``pending_after`` is worked back from the rows that are pending now, so it includes any queued since.
+        """
+        is_pick = F.col("stage") == PICKED_STAGE
+        cycles = self.status_log(warehouse).withColumnRenamed("ds_status", "outcome").groupBy("cycle_at").agg(
+            F.count_if(is_pick).alias("n_picked"),
+            F.count_if(is_pick & (F.col("status_before") == PICKED)).alias("n_taken_up"),
+            *outcome_counts(),
+        )
+        # The window holds a row per cycle.
+        later = Window.orderBy(F.desc("cycle_at")).rowsBetween(Window.unboundedPreceding, -1)
+        settled_later = F.zeroifnull(F.sum(F.col("success") + F.col("invalid")).over(later))
+        pending = warehouse.read(self.table, self._live_partitions).where(is_pending())
+        return cycles.withColumn("pending_after", settled_later + pending.count())
+
     def items(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.item) if self.item == self.table.key else rows.select(*self.item).distinct()
 

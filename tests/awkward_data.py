@@ -325,6 +325,23 @@ class AwkwardData:
                 "etag": self.any(None, f"e{upload_id}"),
                 "file_bytes": self.mostly(content, content[:-1], odds=0.05),
             }
+        yield from AwkwardData(seed=11)._member_files(receipts, first_id=330)
+
+    def _member_files(self, receipts: dict[str, tuple], first_id: int):
+        members = {"Id Cliente": ("7", "007", " 8", "NULL", "9", "")}
+        layouts = {
+            "notas_fiscais": receipts | members | {"Id Nota": (*"abcdefghijk1", ""), "Canal": ("app", "totem", "")},
+            "cupons": members | {"id.cupom": (*"123456", "")},
+            "cadastro-clientes": {"ID-CLIENTE": ("7", "10", ""), "Cod Região": ("01", ""), "Opt In": ("S", "N", "")},
+            "cadastro_clientes": members | {"Opt In": ("wrong table",)},
+        }
+        for upload_id, category in enumerate([*layouts] * 8, first_id):
+            yield {
+                "upload_id": upload_id,
+                "file_path": f"drop/club {self.random.randrange(9)}/{category}_2025_10_01.csv",
+                "modified_at": datetime(2025, self.any(10, 11), 1),
+                "file_bytes": self._csv(layouts[category], 0.1).encode(),
+            }
 
     def store_units(self):
         for mall in sorted(set(MALLS)):
