@@ -45,7 +45,8 @@ def data_dictionary(warehouse: Warehouse, tables: Mapping[str, str]) -> DataFram
 def compact(warehouse: Warehouse, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> list[str]:
     """Rewrite the partitions that many appends have scattered; returns the tables that had any."""
     compacted = []
-    for name, entry in warehouse.last_commit()["tables"].items():
+    for name in warehouse.table_names():
+        entry = warehouse.last_commit()["tables"][name]
         if scattered := [value for value, folders in entry["partitions"].items() if len(folders) > max_folders]:
             table = Table.stored_as(name, entry)
             with warehouse.transaction() as transaction:

@@ -37,10 +37,12 @@ from atrium.sources.sql import query_frames
 ROWS_PER_BUCKET = 2_000_000
 # Logged changes are folded into their table above this size, so that readers can broadcast those that aren't.
 OPEN_CHANGE_BYTES = 8 << 20
+# An upsert is logged instead if it would rewrite more than this many times its own size.
+MAX_REWRITE_RATIO = 100
 
 _PARTITION = "_partition"
 _UNPARTITIONED = ""
-_OPEN = "open"
+_LOG_SUFFIX, _OPEN = "_log", "open"
 _SETTINGS = "key partition_by bucket_by cluster_by nullable_key rows_move logged_with description".split()
 _COMMIT_LOCK = threading.Lock()
 
@@ -66,8 +68,8 @@ class Table:
     such as states, it is sought in each.
 
     A table that is mostly joined may instead have ``cluster_by``, a SQL expression for its join key; see
-    :meth:`Transaction.in_catalog`. One whose rows often change has ``logged_with``, the columns that describe
-    a change; see :meth:`Transaction.amend`.
+    :meth:`Transaction.in_catalog`. Small changes to a bucketed table go to its :attr:`change_log`. With
+    ``logged_with``, the columns that describe a change, any table has such a log, and it is kept for good.
 
     The ``description`` and the columns' ``comments`` are stored with the table.
     """
@@ -122,10 +124,11 @@ class Table:
     @cached_property
     def change_log(self) -> Table | None:
         """An ordinary table of every amended row as it was afterwards, in the order of ``change_no``."""
-        if self.logged_with is None:
+        if not self.key or not (self.bucket_by or self.logged_with):
             return None
-        columns = StructType([*self.schema, *as_struct_type(f"{self.logged_with}, change_no bigint, is_open boolean")])
-        return Table(f"{self.name}_log", columns, partition_by=f"IF(is_open, '{_OPEN}', 'folded')")
+        notes = ", ".join(filter(None, [self.logged_with, "change_no bigint, is_open boolean"]))
+        columns = StructType([*self.schema, *as_struct_type(notes)])
+        return Table(self.name + _LOG_SUFFIX, columns, partition_by=f"IF(is_open, '{_OPEN}', 'folded')")
 
     def bucket(self, n_buckets: int) -> Column:
         hashed = F.xxhash64(*(F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by))
@@ -229,15 +232,15 @@ class Transaction:
         rows = self._open(stored.schema, chosen)
         if (changes := self._open_changes(stored)) is None:
             return rows
-        latest = conform(last_per_key(changes, stored.key, ["change_no"]), stored.schema, fill_missing=True)
         wanted = _falls_among(stored.partition(self.buckets(stored)), partitions)
-        return without_keys(rows, changes, stored.key).union(latest.where(wanted))
+        return without_keys(rows, changes, stored.key).union(_latest(stored, changes).where(wanted))
 
     def in_catalog(self, table: Table) -> AbstractContextManager[DataFrame]:
         """For the length of a block, a clustered table with its ``cluster_key``, as Spark's planner can use it.
 
         Joins and aggregates on that key shuffle nothing; a join needs as many :meth:`buckets` on both sides.
         """
+        self._require_same_layout(table)
         root = self._warehouse.folder
         paths = [root.child(folder) for folder in self._folders(table.name).get(_UNPARTITIONED, [])]
         schema = self.read(table).schema
@@ -283,7 +286,9 @@ class Transaction:
         if partitions is None or len(partitions):
             self.fold(table)
         kept = {value: each for value, each in self._folders(table.name).items() if not _is_among(value, partitions)}
-        n_buckets = self.buckets(table)
+        if kept:
+            self._require_same_layout(table)
+        n_buckets = self.buckets(table) if table.bucket_by or table.cluster_by else 1
         written, measured = self._write(table, rows, n_buckets, figures)
         (self._update_index if table.key_index else self._check_key)(table, written, kept)
 
@@ -317,11 +322,20 @@ class Transaction:
         """
         if not self.partitions(table):
             return {"inserted": self.append(table, rows)["rows"], "updated": 0}
-        counts = {action: F.count_if(F.col(ACTION) == action) for action in ("inserted", "updated")}
+        actions = {action: F.col(ACTION) == action for action in ("inserted", "updated")}
+        counts = {action: F.count_if(applies) for action, applies in actions.items()}
         with self._located(table, rows) as (incoming, touched):
             stored = conform(self.read(table, touched), table.schema, fill_missing=True)
-            measured = self.replace(table, merge(stored, incoming, table.key, newer_by, add_up), touched, **counts)
-        return {action: measured[action] for action in counts}
+            worth_logging = min(OPEN_CHANGE_BYTES, estimated_bytes(stored) // MAX_REWRITE_RATIO)
+            if not table.change_log or estimated_bytes(incoming) >= worth_logging:
+                measured = self.replace(table, merge(stored, incoming, table.key, newer_by, add_up), touched, **counts)
+                return {action: measured[action] for action in counts}
+            merged = materialize(merge(with_keys(stored, incoming, table.key), incoming, table.key, newer_by, add_up))
+            _refuse_key_faults(table, merged, merged.limit(0))
+            return {
+                "inserted": self.append(table, merged.where(actions["inserted"]))["rows"],
+                "updated": self.amend(table, merged.where(actions["updated"])).count(),
+            }
 
     def amend(self, table: Table, rows: DataFrame) -> DataFrame:
         """Give stored keys the values of ``rows``, one per key, by appending these to the log; returns them from there.
@@ -331,7 +345,7 @@ class Transaction:
         entry = self._entry(table.name) or {}
         change_no = entry.get("changes", 0) + 1
         logged = rows.withColumns({"change_no": F.lit(change_no), "is_open": F.lit(True)})
-        if not self.append(table.change_log, logged)["rows"]:
+        if not self.append(table.change_log, conform(logged, table.change_log.schema, fill_missing=True))["rows"]:
             return empty_frame(self.spark, table.change_log.schema)
         self._changes["tables"][table.name] = entry | {"changes": change_no, "logged_with": table.logged_with}
         changes = self._open_changes(table)
@@ -340,10 +354,15 @@ class Transaction:
         return changes.where(F.col("change_no") == change_no)
 
     def fold(self, table: Table) -> None:
-        """Write the logged changes into the table's own files. The log keeps them as history."""
-        if (changes := self._open_changes(table)) is not None:
-            self.replace(table.change_log, changes.withColumn("is_open", F.lit(False)), [_OPEN])
-            self.upsert(table, last_per_key(changes, table.key, ["change_no"]))
+        """Write the logged changes into the table's own files."""
+        if (changes := self._open_changes(table)) is None:
+            return
+        history = changes if table.logged_with else changes.limit(0)
+        log = Table.stored_as(table.name + _LOG_SUFFIX, self._entry(table.name + _LOG_SUFFIX))
+        self.replace(log, history.withColumn("is_open", F.lit(False)), [_OPEN])
+        with self._located(table, _latest(table, changes)) as (latest, touched):
+            stored = conform(self.read(table, touched), table.schema, fill_missing=True)
+            self.replace(table, without_keys(stored, latest, table.key).union(latest), touched)
 
     def rebucket(self, table: Table, n_buckets: int) -> None:
         """Deal a table out to another number of buckets."""
@@ -384,10 +403,17 @@ class Transaction:
         paths = [self._warehouse.folder.child(folder) for some in folders for folder in some]
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
 
+    def _require_same_layout(self, table: Table) -> None:
+        """Rows that were placed by another rule would be sought in the wrong partitions."""
+        stored = Table.stored_as(table.name, entry) if (entry := self._entry(table.name)) else table
+        if any(getattr(stored, rule) != getattr(table, rule) for rule in ("partition_by", "bucket_by", "cluster_by")):
+            raise ValueError(f"{table.name} is stored in another layout than it now declares; replace it whole")
+
     def _open_changes(self, table: Table) -> DataFrame | None:
         """The logged changes that the table's own files lack, if there are any."""
-        log = table.change_log
-        return self.read(log, [_OPEN]) if log and _OPEN in self._folders(log.name) else None
+        was_amended = "changes" in (self._entry(table.name) or {})
+        is_behind = was_amended and _OPEN in self._folders(table.name + _LOG_SUFFIX)
+        return self.read(table.name + _LOG_SUFFIX, [_OPEN]) if is_behind else None
 
     def _partitions_to_search(self, table: Table, rows: DataFrame, on: set[str]) -> list[str] | None:
         """The partitions in which a stored row could equal any of ``rows`` in the columns ``on``."""
@@ -430,9 +456,7 @@ class Transaction:
 
         touched = set(map(place, written))
         stored = self._open(table.schema, (folders for value, folders in kept.items() if place(value) in touched))
-        faults = key_faults(self._open(table.schema, written.values()), stored, table.key, table.nullable_key)
-        if causes := ", ".join(f"{fault.replace('_', ' ')}: {n}" for fault, n in faults.items() if n):
-            raise KeyViolation(f"the write to {table.name} breaks its key ({', '.join(table.key)}); {causes}")
+        _refuse_key_faults(table, self._open(table.schema, written.values()), stored)
 
     def _note(self, table: Table, written: Folders, kept: Folders, n_buckets: int, n_rows: int) -> None:
         entry = self._entry(table.name) or {}
@@ -491,6 +515,17 @@ class Transaction:
         return ({_UNPARTITIONED: [folder]} if seen.get["rows"] else {}), seen.get
 
 
+def _refuse_key_faults(table: Table, offered: DataFrame, stored: DataFrame) -> None:
+    faults = key_faults(offered, stored, table.key, table.nullable_key)
+    if causes := ", ".join(f"{fault.replace('_', ' ')}: {n}" for fault, n in faults.items() if n):
+        raise KeyViolation(f"the write to {table.name} breaks its key ({', '.join(table.key)}); {causes}")
+
+
+def _latest(table: Table, changes: DataFrame) -> DataFrame:
+    """The rows that some logged changes leave."""
+    return conform(last_per_key(changes, table.key, ["change_no"]), table.schema, fill_missing=True)
+
+
 def _is_among(partition: str, names: Collection[str] | None) -> bool:
     return names is None or partition in names or partition.partition(".")[0] in names
 

@@ -98,6 +98,11 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def rows_on_disk(folder: str) -> int:
+    """The rows of all Parquet files below a folder, superseded ones too."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def spoil(rows: DataFrame) -> None:
     """Overwrite a frame's files, so that whatever opens one fails. The damage is made up for the test."""
     for file in rows.inputFiles():

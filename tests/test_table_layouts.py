@@ -16,7 +16,17 @@ from atrium.scratch import materialize
 from atrium.sinks.warehouse import ConcurrentChange, Table, Transaction
 from atrium.vehicles.fact import fact_rows, stored_fact_rows
 from atrium.vehicles.tables import DETAILS, PLATE_QUEUE, PLATES, PRICES
-from tests.support import at, largest_share, plan_of, raw_frame, rows_scanned, session_settings, spoil, tuples
+from tests.support import (
+    at,
+    largest_share,
+    plan_of,
+    raw_frame,
+    rows_on_disk,
+    rows_scanned,
+    session_settings,
+    spoil,
+    tuples,
+)
 
 NOW = at("2025-11-17 02:00")
 VISITS = Table("visits", "id int, week int, n int", key=("id",), partition_by="week")
@@ -56,6 +66,15 @@ def test_a_table_that_gets_a_key_later_is_indexed_whole(warehouse):
     assert tuples(warehouse.read(VISITS.key_index)) == [(1, 3), (2, 2)]
 
 
+def test_a_table_whose_layout_has_changed_must_be_replaced_whole(warehouse):
+    write(warehouse, "append", replace(VISITS, partition_by=None), (1, 1, 0))
+    with pytest.raises(ValueError, match="another layout"):
+        write(warehouse, "upsert", VISITS, (1, 2, 1))
+    with warehouse.transaction() as transaction:
+        transaction.replace(VISITS, transaction.read(VISITS))
+    assert write(warehouse, "upsert", VISITS, (1, 2, 1)) == {"inserted": 0, "updated": 1}
+
+
 def test_random_writes_leave_what_a_dictionary_holds(warehouse, monkeypatch):
     monkeypatch.setattr("atrium.sinks.warehouse.ROWS_PER_BUCKET", 4)
     monkeypatch.setattr(seek, "SMALLEST_TABLE_BYTES", 0)
@@ -82,6 +101,25 @@ def test_many_small_appends_raise_the_number_of_buckets(warehouse, monkeypatch):
     assert counts == [1, 3, 3, 6, 6, 6] and warehouse.read(table).count() == 90
 
 
+def test_a_small_upsert_into_a_large_bucket_writes_only_its_own_rows(spark, warehouse):
+    table = replace(VISITS, partition_by=None, bucket_by=("id",))
+    with warehouse.transaction() as transaction:
+        transaction.append(table, spark.range(50_000).selectExpr("id", "5 AS week", "1 AS n"))
+    changes, rules = [(7, 6, 10), (8, 4, 10), (-1, 0, 10)], {"newer_by": ["week"], "add_up": ["n"]}
+    assert write(warehouse, "upsert", table, *changes, **rules) == {"inserted": 1, "updated": 1}
+    assert write(warehouse, "upsert", table, *changes, **rules) == {"inserted": 0, "updated": 2}
+    with pytest.raises(KeyViolation, match="repeated keys: 1"):
+        write(warehouse, "upsert", table, (9, 6, 0), (9, 7, 0))
+    assert rows_on_disk(warehouse.folder.path) == 50_004
+
+    logged = warehouse.read(table)
+    with warehouse.transaction() as transaction:
+        transaction.fold(table)
+    for rows in (logged, warehouse.read(table)):
+        assert tuples(rows.where("id IN (-1, 7, 8)")) == [(-1, 0, 20), (7, 6, 21), (8, 5, 1)] and rows.count() == 50_001
+    assert warehouse.read(table.change_log).isEmpty()
+
+
 def test_a_logged_change_conflicts_with_a_rewrite_that_did_not_see_it(spark, warehouse):
     write(warehouse, "append", TASKS, (1, 1, 0))
     with pytest.raises(ConcurrentChange), warehouse.transaction() as slow:

@@ -1,6 +1,3 @@
-from pathlib import Path
-
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +8,7 @@ from atrium.sources.tables import read_tables
 from atrium.vehicles import fact, plate_cycle, plates, pricing
 from atrium.vehicles.lookups import latest_details
 from atrium.vehicles.tables import DETAILS, FACT, PLATE_QUEUE, PLATES, PRICES, VEHICLES
-from tests.support import assert_matches_sql, at, fail_writes_to, raw_frame, tuples
+from tests.support import assert_matches_sql, at, fail_writes_to, raw_frame, rows_on_disk, tuples
 
 NOW, LATER = at("2025-11-17 02:00"), at("2025-11-17 03:00")
 
@@ -81,14 +78,11 @@ def test_a_cycle_takes_only_its_batch_in_pick_order(spark, warehouse):
 
 
 def test_a_small_batch_writes_only_its_own_rows(spark, warehouse, monkeypatch):
-    def rows_on_disk() -> int:
-        return sum(pq.read_metadata(file).num_rows for file in Path(warehouse.folder.path).rglob("*.parquet"))
-
     monkeypatch.setattr("atrium.sinks.warehouse.ROWS_PER_BUCKET", 10)
     plates.import_queue(warehouse, queue_of(spark, **{f"AAA{n:04d}": "NS"[n % 2] for n in range(150)}))
-    before = rows_on_disk()
+    before = rows_on_disk(warehouse.folder.path)
     plate_cycle.run_plate_cycle(warehouse, answers(spark, {"ds_placa": "AAA0000"}), NOW, batch_size=2)
-    assert rows_on_disk() - before == 2 + 2 + 1
+    assert rows_on_disk(warehouse.folder.path) - before == 2 + 2 + 1
     statuses = warehouse.query("SELECT ds_status, count(*) FROM plate_queue GROUP BY 1")
     assert tuples(statuses) == [("E", 1), ("N", 73), ("S", 76)]
 
