@@ -17,7 +17,7 @@ from atrium.llm.language_id import LanguageModel
 from atrium.llm.licenses import LICENSE_NAMES, with_license_notices
 from atrium.llm.packing import pack
 from atrium.llm.sharding import write_shards
-from atrium.llm.suffix_dedup import bytes_outside, with_repeated_spans
+from atrium.llm.suffix_dedup import PASSAGE_BYTES, bytes_outside, n_bytes_within, text_outside, with_nested_spans
 from atrium.llm.text_measures import measured
 from atrium.llm.tokenizing import token_pieces
 from atrium.llm.top_k import quantized, top_inner_products
@@ -33,15 +33,22 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
-    docs = with_repeated_spans(read(spark, data_dir, "documents").select("doc_id", "text"), min_bytes=400)
-    text, spans = _text(), F.col("repeated_spans")
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest.
+
+    A passage of fifty words is often shorter than that. So the last columns are for repeats of 200 bytes:
+    whether the document has one, how many bytes they cover, and the ``text`` without them.
+    """
+    docs = with_nested_spans(read(spark, data_dir, "documents").select("doc_id", "text"), PASSAGE_BYTES, 400)
+    text, spans, passages = _text(), F.col("long_spans"), F.col("short_spans")
     return docs.select(
         "doc_id",
         F.octet_length(text).cast("long").alias("n_bytes"),
-        F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]).alias("n_removed"),
+        n_bytes_within(spans).alias("n_removed"),
         F.size(spans).cast("long").alias("n_spans"),
         F.sha2(bytes_outside(text, spans), 256).alias("kept_sha256"),
+        (F.size(passages) > 0).alias("has_repeated_passage"),
+        n_bytes_within(passages).alias("n_passage_bytes"),
+        text_outside(text, passages).alias("text"),
     )
 
 

@@ -39,6 +39,8 @@ from atrium.operators.frames import shuffle_partitions
 from atrium.operators.ordered import with_position
 from atrium.scratch import materialize, materialize_steps, rereadable
 
+# Fifty words of three letters and a space, so that a passage of over fifty words is found even if they are short.
+PASSAGE_BYTES = 200
 BUCKET_BYTES = 24 << 20
 # Bounds the broadcast splitters at 40 MB. A larger corpus gets larger buckets.
 MAX_BUCKETS = 1 << 20
@@ -96,6 +98,37 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int
     return joined.select("row.*", F.coalesce("spans", F.array()).alias("repeated_spans"))
 
 
+def with_nested_spans(docs: DataFrame, short_bytes: int, long_bytes: int) -> DataFrame:
+    """:func:`with_repeated_spans` for two lengths at once, as ``short_spans`` and ``long_spans``.
+
+    Every occurrence of a long repeat lies within a span of short ones. So only the documents with
+    a span that could hold one are searched a second time, and nothing is lost.
+    """
+    if short_bytes > long_bytes:
+        raise ValueError("short_bytes must not exceed long_bytes")
+
+    def search_all() -> DataFrame:
+        others = F.struct("*").dropFields("text", "short_spans", "long_spans").alias("doc")
+        searched = with_repeated_spans(docs.select("doc_id", "text", others), short_bytes)
+        return searched.withColumnRenamed("repeated_spans", "short_spans")
+
+    marked = materialize_steps(docs.sparkSession, search_all, "marked")
+    has_room = F.exists("short_spans", lambda span: span["end"] - span["start"] >= long_bytes)
+    both = with_repeated_spans(marked.where(has_room), long_bytes).union(marked.where(~has_room).select("*", F.array()))
+    return both.selectExpr("doc.*", "text", "short_spans", "repeated_spans AS long_spans")
+
+
+def n_bytes_within(spans: Column) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+
+
+def text_outside(text: Column, spans: Column) -> Column:
+    """The text without the spans. A character that a span covers in part goes whole, and a null text stays null."""
+    widened = let(text.cast("binary"), lambda data: _to_whole_characters(spans, data))
+    kept = let(widened, lambda cuts: bytes_outside(text, cuts)).cast("string")
+    return F.when(F.size(spans) > 0, kept).otherwise(text)
+
+
 def bytes_outside(text: Column, spans: Column) -> Column:
     """The text's bytes without the spans, which may leave parts of characters. A null text is empty."""
 
@@ -113,10 +146,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = BU
     A character that a span covers in part goes whole. A null text stays null.
     """
     marked = with_repeated_spans(docs.select("doc_id", "text", F.struct("*").alias("doc")), min_bytes, bucket_bytes)
-    text, spans = F.col("text"), F.col("repeated_spans")
-    widened = let(text.cast("binary"), lambda data: _to_whole_characters(spans, data))
-    kept = F.when(F.size(spans) > 0, let(widened, lambda cuts: bytes_outside(text, cuts)).cast("string"))
-    return marked.select(F.inline(F.array(F.col("doc").withField("text", kept.otherwise(text)))))
+    kept = text_outside(F.col("text"), F.col("repeated_spans"))
+    return marked.select(F.inline(F.array(F.col("doc").withField("text", kept))))
 
 
 def _to_whole_characters(spans: Column, data: Column) -> Column:

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from atrium.llm import queries
-from atrium.llm.suffix_dedup import remove_repeats, with_repeated_spans
+from atrium.llm.suffix_dedup import remove_repeats, with_nested_spans, with_repeated_spans
 from tests.llm.corpus import documents, edited, kept_clashing_columns, odd_documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, dicts, records_of, tuples
 
@@ -69,14 +69,28 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
 
-def test_the_query_digests_what_is_left(spark, small_dir):
-    docs = records_of(small_dir, "documents")
-    spans, expected = brute_force_spans([doc["text"] for doc in docs], 400), []
-    for doc in docs:
-        data = doc["text"].encode()
-        kept = bytearray(data)
-        for start, end in reversed(spans[doc["text"]]):
+def test_two_lengths_at_once_give_the_spans_of_each(spark):
+    rows = [*enumerate(overlapping_texts(60)), *odd_documents()]
+    docs = with_clashing_columns(documents(spark, rows), "long_spans", "repeated_spans")
+    found = dicts(with_nested_spans(docs, 13, 60))
+    short, long = (brute_force_spans([text for _, text in rows], window) for window in (13, 60))
+    assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(rows) and kept_clashing_columns(found)
+    for row in found:
+        spans = ([tuple(span.values()) for span in row[name]] for name in ("short_spans", "long_spans"))
+        assert (*spans, row["repeated_spans"]) == (short[row["text"]], long[row["text"]], "extra")
+
+
+def test_the_query_digests_what_is_left_and_cuts_shorter_passages_too(spark, small_dir):
+    def without(text: str, spans: list[tuple[int, int]]) -> bytearray:
+        kept = bytearray(text.encode())
+        for start, end in reversed(spans):
             del kept[start:end]
-        digest = hashlib.sha256(kept).hexdigest()
-        expected.append((doc["doc_id"], len(data), len(data) - len(kept), len(spans[doc["text"]]), digest))
+        return kept
+
+    texts, expected = {doc["doc_id"]: doc["text"] for doc in records_of(small_dir, "documents")}, []
+    passages, spans = (brute_force_spans(list(texts.values()), window) for window in (200, 400))
+    for doc_id, text in texts.items():
+        size, kept, clean = len(text.encode()), without(text, spans[text]), without(text, passages[text])
+        counts = size, size - len(kept), len(spans[text]), hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, *counts, len(clean) < size, size - len(clean), clean.decode(errors="ignore")))
     assert_same_rows(queries.repeated_substrings(spark, small_dir), expected)
