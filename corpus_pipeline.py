@@ -12,57 +12,77 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable
 from functools import partial
+from hashlib import sha256
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atrium.filesystem import Folder
 from atrium.llm.builds import Build, Step
-from atrium.llm.decontamination import drop_contaminated
-from atrium.llm.language_id import LanguageModel
-from atrium.llm.near_duplicates import drop_near_duplicates
+from atrium.llm.decontamination import Matching, drop_contaminated, drop_leftovers
+from atrium.llm.language_id import DEFAULT_VOCABULARY, LanguageModel
+from atrium.llm.near_duplicates import Similarity, drop_near_duplicates
 from atrium.llm.packing import pack, sequences
 from atrium.llm.queries import SEQUENCE_TOKENS, TOKENIZER, read
 from atrium.llm.sharding import write_shards
-from atrium.llm.suffix_dedup import remove_repeats
+from atrium.llm.suffix_dedup import PASSAGE_BYTES, remove_repeats
 from atrium.llm.tokenizing import token_pieces
 from atrium.llm.vocabularies import tokenizer_file
 from atrium.scratch import materialize_steps, written
 from atrium.session import build_session
 
-# Fifty words of three letters and a space, so that a passage of over fifty words is cut even if they are short.
-REPEAT_BYTES = 200
+MIN_LANGUAGE_SCORE = 0.5
 # A text counts as foreign only against long odds, so that a rare word or two doesn't cost a short one its place.
 MIN_FAMILIARITY = 0.01
+NEAR_DUPLICATES = Similarity()
+LEAKS = Matching()
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows with a ``lang``, and drop the texts that are in none with even odds.
 
     Null texts go, as do those without a letter and those in a language that no row is labelled with.
-    If no row has a ``lang``, nothing can be judged and all stay.
+    If no row has a ``lang``, nothing can be judged and all stay. Long texts are judged whole, and repeated rows alike.
     """
     model = LanguageModel.fit(docs)
-    return model.keep_identified(docs, min_score=0.5, min_familiarity=MIN_FAMILIARITY) if model.languages else docs
+    return model.keep_identified(docs, MIN_LANGUAGE_SCORE, MIN_FAMILIARITY) if model.languages else docs
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that share 80% of their five-word shingles, repeated rows too, keep one with the smallest id."""
-    return drop_near_duplicates(docs)
+    """Of texts that share 80% of their five-word shingles, repeated rows too, keep one with the smallest id.
+
+    Long texts are compared whole. Null and empty texts are like no other, and stay.
+    """
+    return drop_near_duplicates(docs, NEAR_DUPLICATES)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every occurrence of a repeated passage and correct ``n_chars``. Texts that are then null or empty go."""
-    cut = remove_repeats(docs, REPEAT_BYTES).where(F.col("text") != "")
-    return cut.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes).get("n_chars", "long")))
+    """Cut every occurrence of a repeated passage, and correct ``n_chars`` if there is such a column.
+
+    Texts that are then null or empty go. Repeated rows repeat each other, and a long text may repeat itself.
+    """
+    cut = remove_repeats(docs, PASSAGE_BYTES).where(F.col("text") != "")
+    return cut.withColumns({name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"})
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``. Null and empty texts hold none."""
-    return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the table ``benchmark``, or what the cuts have left of one.
+
+    For the latter, the uncut texts in the table ``documents`` are searched too, if there is that table.
+    Null and empty texts hold no item. Long ones are searched whole, and repeated rows stay or go together.
+    """
+    benchmark = read(spark, sf_dir, "benchmark")
+    if Folder(spark, sf_dir).names("documents.parquet"):
+        docs = drop_leftovers(docs, read(spark, sf_dir, "documents"), benchmark, LEAKS)
+    return drop_contaminated(docs, benchmark, LEAKS)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and give each piece with its ``ids`` a place in a sequence. A null text is empty."""
+    """Tokenize every row, and give each piece with its ``ids`` a place in a sequence.
+
+    A null text is empty, a long one becomes several pieces, and repeated rows are packed as often as they come.
+    """
     return pack(token_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 
@@ -96,7 +116,7 @@ def build(spark: SparkSession, sf_dir: str, output: str, n_shards: int, seed: in
     Every stage's result stays in the folder ``output``, and a stage that is already there is skipped.
     """
     docs = read(spark, sf_dir, "documents")
-    folder = Build(spark, output, [docs, read(spark, sf_dir, "benchmark")])
+    folder = Build(spark, output, [docs, read(spark, sf_dir, "benchmark")], _settings())
 
     def write_stage(stage: Callable[..., DataFrame], given: DataFrame, path: str) -> DataFrame:
         return written(stage(spark, given, sf_dir), path)
@@ -108,6 +128,13 @@ def build(spark: SparkSession, sf_dir: str, output: str, n_shards: int, seed: in
     return folder.steps
 
 
+def _settings() -> tuple:
+    """All that decides the stages' results besides their input."""
+    vocabularies = (Path(tokenizer_file(name)).read_bytes() for name in (TOKENIZER, DEFAULT_VOCABULARY))
+    thresholds = MIN_LANGUAGE_SCORE, MIN_FAMILIARITY, NEAR_DUPLICATES, PASSAGE_BYTES, LEAKS, SEQUENCE_TOKENS
+    return [name for name, _ in STAGES], thresholds, [sha256(each).hexdigest() for each in vocabularies]
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into shuffled shards of training sequences.")
     parser.add_argument("--data", required=True, help="the folder with documents.parquet and benchmark.parquet")
