@@ -51,6 +51,23 @@ def test_each_stage_removes_its_own_cases_and_nothing_clean(spark, data_dir):
     assert {*ids["packing"]} == {*ids["decontamination"]}
 
 
+def test_an_answer_does_not_outlive_the_cutting_of_its_question(spark, tmp_path):
+    rng = random.Random(16)
+    question, answer = prose(rng, 50), prose(rng, 15)
+    texts = [f"{prose(rng, 99)} {part} {prose(rng, 99)}" for part in (f"{question} {answer}", question, "")]
+    pq.write_table(pa.table({"item_id": [1], "text": [f"{question} {answer}"]}), tmp_path / "benchmark.parquet")
+    pq.write_table(pa.table({"doc_id": [0, 1, 2], "text": texts}), tmp_path / "documents.parquet")
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for stage in (corpus_pipeline.cut_repeated_passages, corpus_pipeline.drop_benchmark_leaks):
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+    assert docs.columns == ["doc_id", "text"] and sorted(row["doc_id"] for row in dicts(docs)) == [1, 2]
+
+
+def test_without_any_label_all_documents_keep_their_place(spark, data_dir):
+    docs = literal_frame(spark, [(*doc, None, None, 0) for doc in odd_documents()], DOCUMENTS)
+    assert dicts(corpus_pipeline.keep_known_languages(spark, docs, data_dir)) == dicts(docs)
+
+
 def test_an_empty_table_gives_no_sequences(spark, data_dir):
     literal_frame(spark, [], DOCUMENTS).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).count() == 0
@@ -62,10 +79,13 @@ def test_the_delivered_documents_come_out_without_copies(spark, small_dir):
     assert 0.7 * len(texts) < len(kept) == len({texts[doc_id] for doc_id in kept}) < len(texts)
 
 
-def test_a_build_writes_every_token_to_a_shard_and_can_be_dealt_again(spark, small_dir, tmp_path):
+def test_a_build_writes_every_token_to_a_shard_and_can_be_dealt_again(spark, small_dir, tmp_path, monkeypatch):
     *_, packing, _ = corpus_pipeline.build(spark, small_dir, str(tmp_path), n_shards=2)
     *stages, dealt = corpus_pipeline.build(spark, small_dir, str(tmp_path), n_shards=3)
     assert all(stage.resumed for stage in stages) and not dealt.resumed
     pieces, rows = dicts(spark.read.parquet(packing.path)), dicts(spark.read.parquet(dealt.path))
     assert {row["shard"] for row in rows} == {0, 1, 2}
     assert sum(len(row["ids"]) for row in rows) == sum(len(piece["ids"]) for piece in pieces) > 0
+    monkeypatch.setattr(corpus_pipeline, "SEQUENCE_TOKENS", 512)
+    with pytest.raises(ValueError, match="other settings"):
+        corpus_pipeline.build(spark, small_dir, str(tmp_path), n_shards=2)

@@ -33,7 +33,8 @@ def as_list(ids) -> np.ndarray:
 
 
 def audit(rows, **options):
-    found = audit_filters(rows, {name: F.col(name) for name in "xyz"}, F.col("site"), {"lost": F.col("good")}, **options)
+    failures = {name: F.col(name) for name in "xyz"}
+    found = audit_filters(rows, failures, F.col("site"), {"lost": F.col("good")}, **options)
     return found.withColumn("filter_order", F.array_join("filter_order", ""))
 
 
