@@ -31,7 +31,7 @@ REJECTS = Table(
     "quarantine_people_flow",
     "page_id bigint, item_no int, id_camera string, created_at string, reason string, dt_criacao timestamp_ntz",
     key=VERSION,
-    partition_by="CAST(dt_criacao AS DATE)",
+    partition_by=by_week("dt_criacao"),
 )
 
 
@@ -83,16 +83,25 @@ def apply_pages(transaction: Transaction, pages: DataFrame) -> RunReport:
     """Upsert the pages' counts, rewriting only the weeks they touch. Their order of arrival is irrelevant."""
     # The pages are parsed once: each rejected item passes through the aggregation as a group of its own.
     rejected = F.when(F.col("reason").isNotNull(), F.struct(*REJECTS.schema.names))
-    parsed = items(pages)
-    marked = parsed.select(*FLOW.schema.names, rejected.alias("rejected"))
+    marked = items(pages).select(*FLOW.schema.names, rejected.alias("rejected"))
     winners = materialize(last_per_key(marked, [*FLOW.key, "rejected"], VERSION), "counts")
+    rejects = winners.where(F.isnotnull("rejected")).select("rejected.*")
     merged, quarantined = run_together(
         pages.sparkSession,
         lambda: transaction.upsert(FLOW, winners.where(F.isnull("rejected")), newer_by=VERSION),
-        lambda: transaction.append_new(REJECTS, winners.where(F.isnotnull("rejected")).select("rejected.*")),
+        lambda: transaction.append_new(REJECTS, rejects),
     )
-    outcomes = outcome_tally(parsed, F.col("dt_criacao"), F.coalesce("reason", F.lit("ok")))
-    return RunReport({**merged, "quarantined": quarantined["inserted"]}, outcomes=outcomes)
+    return RunReport({**merged, "quarantined": quarantined["inserted"]}, outcomes=_outcomes(pages, rejects))
+
+
+def _outcomes(pages: DataFrame, rejects: DataFrame) -> DataFrame:
+    """A run's usable items are all its items less the rejected ones, so none is parsed again."""
+    counts = (
+        pages.selectExpr("run_at", "'ok' AS outcome", "array_size(report_items) AS n")
+        .union(rejects.selectExpr("dt_criacao", "'ok'", "-1"))
+        .union(rejects.selectExpr("dt_criacao", "reason", "1"))
+    )
+    return outcome_tally(counts, F.col("run_at"), F.col("outcome"), F.col("n"))
 
 
 def load_people_flow(warehouse: Warehouse, pages: DataFrame, runs: Collection[datetime] | None = None) -> RunReport:

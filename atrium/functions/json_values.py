@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atrium.functions.reuse import let
+from atrium.functions.reuse import built_once, let
 from atrium.functions.text import matches
 from atrium.operators.frames import with_costly_columns
 
@@ -30,11 +30,15 @@ def with_document(rows: DataFrame, text: Column) -> DataFrame:
     therefore parsed as the first element of a list whose second element must be the text's own hash.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return with_costly_columns(rows, _text=text, **_parsing_steps()).drop("_text", "_pair")
+
+
+@built_once
+def _parsing_steps() -> dict[str, Column]:
     body, seal = F.col("_text"), F.xxhash64("_text")
     sealed = F.when(body.rlike(r"\A\s*\{"), F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
     document = F.when(F.try_variant_get("_pair", "$[1]", "bigint") == seal, F.variant_get("_pair", "$[0]", "variant"))
-    parsed = with_costly_columns(rows, _text=text, _pair=F.try_parse_json(sealed), document=document)
-    return parsed.drop("_text", "_pair")
+    return {"_pair": F.try_parse_json(sealed), "document": document}
 
 
 def quote_numbers(text: Column, fields: Iterable[str]) -> Column:

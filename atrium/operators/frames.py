@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 # Spark gives a scan task at least this many bytes of files.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _BYTES_WORTH_A_TASK = 32 * 1024
+# One task aggregates or joins this much sooner than it could be shuffled.
+_BYTES_FOR_ONE_TASK = 512 * 1024
 
 
 def quoted(name: str) -> str:
@@ -78,6 +80,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def one_task_if_small(rows: DataFrame) -> DataFrame:
+    """A small scan as a single partition, which Spark groups and joins without any shuffle."""
+    return rows.coalesce(1) if estimated_bytes(rows) <= _BYTES_FOR_ONE_TASK else rows
+
+
 def use_all_cores(rows: DataFrame, spread_by: str, source: DataFrame | None = None) -> DataFrame:
     """Spread an input that is too small to be split over all cores, ahead of costly parsing.
 

@@ -8,12 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atrium.functions.reuse import built_once
-from atrium.operators.frames import estimated_bytes, union_all
+from atrium.operators.frames import one_task_if_small, union_all
 from atrium.operators.merge import near_keys
 
-# Keys that take less room than this are counted by one task, which is quicker than any shuffle.
-_BYTES_FOR_ONE_TASK = 512 * 1024
-
 
 class KeyViolation(ValueError):
     """A write would break its table's key, and is not published."""
@@ -27,10 +24,8 @@ def key_faults(offered: DataFrame, stored: DataFrame, key: Sequence[str], nullab
     offered = offered.select(*key)
     near = near_keys(stored, offered, key).select(*key)
     keys = offered.withColumn("_offered", F.lit(1)).union(near.withColumn("_offered", F.lit(0)))
-    if estimated_bytes(keys) <= _BYTES_FOR_ONE_TASK:
-        keys = keys.coalesce(1)
     per_key, faults = _fault_counts(tuple(key), nullable)
-    return keys.groupBy(*key).agg(*per_key).agg(*faults).first().asDict()
+    return one_task_if_small(keys).groupBy(*key).agg(*per_key).agg(*faults).first().asDict()
 
 
 @built_once

@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from atrium.filesystem import Folder
-from atrium.operators.frames import as_struct_type, conform, empty_frame, estimated_bytes, fits_broadcast
+from atrium.operators.frames import as_struct_type, conform, empty_frame, estimated_bytes
 from atrium.operators.latest import last_per_key
 from atrium.operators.merge import ACTION, merge, near_keys, unseen, with_keys, without_keys
 from atrium.operators.seek import bloom_filter_options
 from atrium.quality.keys import KeyViolation, key_faults
 from atrium.quality.names import require_identifier
+from atrium.runs import run_together
 from atrium.scratch import materialize, scratch_path, scratch_scope
 from atrium.sinks import catalog
 from atrium.sources.sql import query_frames
@@ -165,9 +166,12 @@ class Warehouse:
 
     def query(self, sql: str, **parameters: Any) -> DataFrame:
         """Run a SQL query with ``:name`` parameters over one version of the stored tables."""
-        version = Transaction(self)
-        mentioned = {name: version.read(name) for name in self.table_names() if name in sql.lower()}
-        return query_frames(self.spark, sql, mentioned, parameters)
+        return query_frames(self.spark, sql, self.tables_in(sql), parameters)
+
+    def tables_in(self, sql: str) -> dict[str, DataFrame]:
+        """One version of the stored tables whose names occur in a text."""
+        names, version = self.table_names(), Transaction(self)
+        return {name: version.read(name) for name in names if name in sql.lower()}
 
     @contextmanager
     def transaction(self, completes: tuple[str, object] | None = None) -> Iterator[Transaction]:
@@ -283,24 +287,7 @@ class Transaction:
         self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None, **figures: Column
     ) -> Figures:
         """Put ``rows`` in the place of the whole table, or of the named partitions."""
-        if partitions is None or len(partitions):
-            self.fold(table)
-        kept = {value: each for value, each in self._folders(table.name).items() if not _is_among(value, partitions)}
-        if kept:
-            self._require_same_layout(table)
-        n_buckets = self.buckets(table) if table.bucket_by or table.cluster_by else 1
-        written, measured = self._write(table, rows, n_buckets, figures)
-        (self._update_index if table.key_index else self._check_key)(table, written, kept)
-
-        # Replaced rows aren't subtracted, so this is an upper bound. The rows are counted once it calls for buckets.
-        n_rows = measured["rows"] + (self._entry(table.name).get("rows", 0) if kept else 0)
-        may_have_doubled = (table.bucket_by or table.cluster_by) and n_rows >= 2 * n_buckets * ROWS_PER_BUCKET
-        if may_have_doubled and kept:
-            n_rows = measured["rows"] + self._open(table.schema, kept.values()).count()
-        self._note(table, written, kept, n_buckets, n_rows)
-        if may_have_doubled and n_rows >= 2 * n_buckets * ROWS_PER_BUCKET:
-            self.rebucket(table, n_rows // ROWS_PER_BUCKET)
-        return measured
+        return self._put(table, rows, partitions, figures)
 
     def append(self, table: Table, rows: DataFrame, **figures: Column) -> Figures:
         """Add rows. Declared columns that the stored table lacks are added to it, null for its old rows."""
@@ -311,7 +298,8 @@ class Transaction:
         if not self.partitions(table):
             return {"inserted": self.append(table, rows)["rows"]}
         with self._located(table, rows) as (incoming, touched):
-            return {"inserted": self.append(table, unseen(self.read(table, touched), incoming, table.key))["rows"]}
+            new = unseen(self.read(table, touched), incoming, table.key)
+            return {"inserted": self._put(table, new, (), {}, incoming)["rows"]}
 
     def upsert(
         self, table: Table, rows: DataFrame, newer_by: Sequence[str | Column] = (), add_up: Sequence[str] = ()
@@ -328,12 +316,12 @@ class Transaction:
             stored = conform(self.read(table, touched), table.schema, fill_missing=True)
             worth_logging = min(OPEN_CHANGE_BYTES, estimated_bytes(stored) // MAX_REWRITE_RATIO)
             if not table.change_log or estimated_bytes(incoming) >= worth_logging:
-                measured = self.replace(table, merge(stored, incoming, table.key, newer_by, add_up), touched, **counts)
+                merged = merge(stored, incoming, table.key, newer_by, add_up)
+                measured = self._put(table, merged, touched, counts, incoming)
                 return {action: measured[action] for action in counts}
             merged = materialize(merge(with_keys(stored, incoming, table.key), incoming, table.key, newer_by, add_up))
-            _refuse_key_faults(table, merged, merged.limit(0))
             return {
-                "inserted": self.append(table, merged.where(actions["inserted"]))["rows"],
+                "inserted": self._put(table, merged.where(actions["inserted"]), (), {}, incoming)["rows"],
                 "updated": self.amend(table, merged.where(actions["updated"])).count(),
             }
 
@@ -383,6 +371,38 @@ class Transaction:
                     continue
             self._base, self._changes = following, {"tables": {}, "runs": {}}
 
+    def _put(
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Collection[str] | None,
+        figures: dict[str, Column],
+        matched: DataFrame | None = None,
+    ) -> Figures:
+        """:meth:`replace`. If the incoming rows were ``matched`` with the stored keys, only they need a check."""
+        if partitions is None or len(partitions):
+            self.fold(table)
+        kept = {value: each for value, each in self._folders(table.name).items() if not _is_among(value, partitions)}
+        if kept:
+            self._require_same_layout(table)
+        n_buckets = self.buckets(table) if table.bucket_by or table.cluster_by else 1
+        write = partial(self._write, table, rows, n_buckets, figures)
+        if matched is None or table.key_index:
+            written, measured = write()
+            (self._update_index if table.key_index else self._check_key)(table, written, kept)
+        else:
+            (written, measured), _ = run_together(self.spark, write, partial(_refuse_key_faults, table, matched))
+
+        # Replaced rows aren't subtracted, so this is an upper bound. The rows are counted once it calls for buckets.
+        n_rows = measured["rows"] + (self._entry(table.name).get("rows", 0) if kept else 0)
+        may_have_doubled = (table.bucket_by or table.cluster_by) and n_rows >= 2 * n_buckets * ROWS_PER_BUCKET
+        if may_have_doubled and kept:
+            n_rows = measured["rows"] + self._open(table.schema, kept.values()).count()
+        self._note(table, written, kept, n_buckets, n_rows)
+        if may_have_doubled and n_rows >= 2 * n_buckets * ROWS_PER_BUCKET:
+            self.rebucket(table, n_rows // ROWS_PER_BUCKET)
+        return measured
+
     def _applied_to(self, latest: dict[str, Any]) -> dict[str, Any]:
         following = {"version": latest["version"] + 1}
         for section, changes in self._changes.items():
@@ -477,7 +497,7 @@ class Transaction:
         rows = conform(rows, table.schema)
         with scratch_scope(self.spark):
             if (partition := table.partition(self.buckets(table))) is None:
-                yield (rows if fits_broadcast(self.read(table)) else materialize(rows)), None
+                yield materialize(rows), None
             elif table.placing_columns <= set(table.key):
                 seen = Observation()
                 staged = materialize(rows.observe(seen, F.collect_set(partition).alias("partitions")))
@@ -515,8 +535,8 @@ class Transaction:
         return ({_UNPARTITIONED: [folder]} if seen.get["rows"] else {}), seen.get
 
 
-def _refuse_key_faults(table: Table, offered: DataFrame, stored: DataFrame) -> None:
-    faults = key_faults(offered, stored, table.key, table.nullable_key)
+def _refuse_key_faults(table: Table, offered: DataFrame, stored: DataFrame | None = None) -> None:
+    faults = key_faults(offered, offered.limit(0) if stored is None else stored, table.key, table.nullable_key)
     if causes := ", ".join(f"{fault.replace('_', ' ')}: {n}" for fault, n in faults.items() if n):
         raise KeyViolation(f"the write to {table.name} breaks its key ({', '.join(table.key)}); {causes}")
 

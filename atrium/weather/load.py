@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from atrium.operators.frames import one_task_if_small
 from atrium.operators.totals import outcome_tally
 from atrium.runs import RunReport, reported, run_together
 from atrium.scratch import materialize
@@ -40,7 +41,7 @@ REJECTS = Table(
     "quarantine_weather",
     "response_id bigint, id_cidade bigint, run_at timestamp_ntz, verdict string, body_json string",
     key=("run_at", "response_id"),
-    partition_by="CAST(run_at AS DATE)",
+    partition_by=by_week("run_at"),
 )
 
 
@@ -66,7 +67,7 @@ def run_summary(validated: DataFrame) -> DataFrame:
 
 def apply_responses(transaction: Transaction, responses: DataFrame) -> RunReport:
     """Bring all weather tables up to date. A run without a valid document changes neither and is a failure."""
-    validated = materialize(documents.validated(responses), "documents")
+    validated = one_task_if_small(materialize(documents.validated(responses), "documents"))
     merged, quarantined, runs = run_together(
         responses.sparkSession,
         lambda: transaction.upsert(READINGS, documents.readings(validated), newer_by=["response_id"]),
@@ -89,14 +90,15 @@ def apply_responses(transaction: Transaction, responses: DataFrame) -> RunReport
 
 def _failed_runs(validated: DataFrame) -> Row:
     failed_at = F.when(F.col("status") == "failed", F.col("run_at").cast("string"))
-    totals = run_summary(validated).agg(F.count("*"), F.count(failed_at), F.min(failed_at), F.max(failed_at))
+    verdicts = one_task_if_small(validated.select("run_at", "id_cidade", "verdict"))
+    totals = run_summary(verdicts).agg(F.count("*"), F.count(failed_at), F.min(failed_at), F.max(failed_at))
     return totals.toDF("n_runs", "n_failed", "first", "last").first()
 
 
 def _replace_forecast(transaction: Transaction) -> int:
     """The forecast is that of the latest run with any days, which is the latest run in the history."""
     last_week = transaction.partitions(HISTORY)[-1:]
-    last_run = transaction.read(HISTORY, last_week).select(F.max("dt_coleta_api")).scalar()
+    last_run = one_task_if_small(transaction.read(HISTORY, last_week)).select(F.max("dt_coleta_api")).scalar()
     latest = transaction.read(READINGS, last_week).where(F.col("dt_coleta_api") == last_run)
     return transaction.replace(FORECAST, documents.all_days(latest))["rows"]
 

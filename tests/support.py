@@ -154,14 +154,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 @contextmanager
 def fail_writes_to(table_name: str) -> Iterator[None]:
     """Make a job stop at the point where it writes one table."""
-    replace = Transaction.replace
+    write = Transaction._write
 
-    def replace_or_fail(transaction, table, *arguments, **figures):
+    def write_or_fail(transaction, table, *arguments):
         if table.name == table_name:
             raise OSError(f"cannot write {table_name}")
-        return replace(transaction, table, *arguments, **figures)
+        return write(transaction, table, *arguments)
 
-    with mock.patch.object(Transaction, "replace", replace_or_fail):
+    with mock.patch.object(Transaction, "_write", write_or_fail):
         yield
 
 

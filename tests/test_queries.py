@@ -49,7 +49,7 @@ def data_dir(request, spark, medium_dir, awkward_dir) -> Iterator[str]:
 def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
     """The selected queries' results. On small data they mostly wait for Spark, so several run at once."""
     selected = {item.callspec.params.get("name") for item in request.session.items if hasattr(item, "callspec")}
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {
             name: pool.submit(lambda query=QUERIES[name]: query(spark, data_dir).toArrow())
             for name in EXACT

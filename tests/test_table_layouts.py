@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from atrium.footfall import people_flow
 from atrium.operators import seek
 from atrium.operators.frames import conform, literal_frame
 from atrium.operators.merge import with_keys
@@ -16,6 +17,7 @@ from atrium.scratch import materialize
 from atrium.sinks.warehouse import ConcurrentChange, Table, Transaction
 from atrium.vehicles.fact import fact_rows, stored_fact_rows
 from atrium.vehicles.tables import DETAILS, PLATE_QUEUE, PLATES, PRICES
+from atrium.weather import load as weather
 from tests.support import (
     at,
     largest_share,
@@ -193,3 +195,14 @@ def test_a_plate_moves_with_its_latest_sighting_and_a_load_can_be_repeated(spark
         ("AAA0001", 1, date(2025, 9, 29)),
         ("AAA0004", 2, None),
     ]
+
+
+def test_a_run_opens_only_its_own_week_of_the_quarantines(spark, warehouse):
+    for number, run_at in enumerate([at("2025-10-01"), at("2025-10-08")]):
+        page = {"page_id": number, "run_at": run_at, "days_back": 3, "report_items": [None]}
+        response = {"response_id": number, "endpoint": "weather", "run_at": run_at}
+        flow = people_flow.load_people_flow(warehouse, raw_frame(spark, "flow_pages", [page]))
+        forecast = weather.load_weather(warehouse, raw_frame(spark, "api_responses", [response]))
+        assert flow.figures["quarantined"] == forecast.figures["quarantined"] == 1
+        for table in (people_flow.REJECTS, weather.REJECTS):
+            spoil(warehouse.read(table))
