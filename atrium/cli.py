@@ -13,7 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from atrium.files.category_tables import read_category
+from atrium.files.category_tables import query_with_categories, read_category
 from atrium.files.drop_ingest import LOOK_BACK_DAYS
 from atrium.files.mailing_lists import STREAMS as LIST_STREAMS
 from atrium.functions.times import local_now
@@ -121,7 +121,7 @@ def _show(arguments: argparse.Namespace) -> None:
     elif name := arguments.describe:
         upkeep.data_dictionary(warehouse, {name: name}).show(len(warehouse.read(name).columns), truncate=False)
     elif arguments.sql:
-        warehouse.query(arguments.sql).show()
+        query_with_categories(warehouse, arguments.sql).show()
     elif arguments.keys:
         upkeep.audit_keys(warehouse).show(len(warehouse.table_names()), truncate=False)
     else:

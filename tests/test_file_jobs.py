@@ -122,6 +122,8 @@ def test_one_column_of_a_category_is_read_without_the_others(spark, warehouse):
     drop_ingest.ingest_drops(warehouse, uploads(spark, ("drop/s/a_b.csv", MONDAY, b"Id,Canal,Nota\n1,app,x")), MONDAY)
     channels = read_category(warehouse, "drop_a_b").select("CANAL").where("CANAL = 'app'")
     assert "EqualTo(value_1,app)], ReadSchema: struct<value_1:string>" in plan_of(channels)
+    sql = "SELECT nota, status FROM drop_a_b JOIN manifest_drop ON `source-path` = file_path WHERE id = :id"
+    assert tuples(category_tables.query_with_categories(warehouse, sql, id="1")) == [("x", "success")]
 
 
 def test_members_come_from_whichever_categories_and_columns_exist(spark, warehouse):
