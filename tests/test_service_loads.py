@@ -25,7 +25,7 @@ def test_people_flow_loaded_run_by_run_reports_each_merge(spark, warehouse, awkw
 
     people_flow.load_people_flow(warehouse, pages)
     assert_matches_sql(warehouse.read(people_flow.FLOW).drop("item_no"), "stream_flow_upsert", awkward_dir)
-    assert_matches_sql(warehouse.read(people_flow.REJECTS), "flow_item_quarantine", awkward_dir)
+    assert_matches_sql(warehouse.read(people_flow.REJECTS).drop("dt_criacao"), "flow_item_quarantine", awkward_dir)
 
 
 def test_cameras_loaded_run_by_run_are_not_set_back_by_an_old_run(spark, warehouse, awkward_dir):
