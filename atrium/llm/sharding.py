@@ -1,9 +1,10 @@
 """A seeded shuffle of a whole table into shards, by a two-pass external shuffle in Spark SQL alone.
 
-The first pass scatters the rows uniformly over small buckets by a seeded hash of their key. The second
-shuffles each bucket by Fisher-Yates and writes it. The buckets in a row are a uniformly random
-permutation, which is cut into shards whose row counts are at most one apart. Whole rows cross the
-network once; the buckets' sizes are counted from the keys alone.
+The first pass scatters the rows uniformly over memory-sized buckets, by a seeded hash of their key. In the
+second, a task shuffles one bucket and writes it. It does so cell by cell: the same hash splits the bucket into
+small cells, and Fisher-Yates shuffles each. The cells in a row are a uniformly random permutation, which is
+cut into shards whose row counts are at most one apart. So a task writes consecutive slots, and whole rows
+cross the network once.
 """
 
 from __future__ import annotations
@@ -12,44 +13,59 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from atrium.operators.frames import quoted
 from atrium.operators.ordered import with_position
 from atrium.scratch import materialize, rereadable, written
 
-# About a megabyte of documents. A row's share of the Fisher-Yates work grows with this number.
-BUCKET_ROWS = 256
+BUCKET_BYTES = 32 << 20
+# A row's share of the Fisher-Yates work grows with this number.
+CELL_ROWS = 256
 
 
 def shuffle_into_shards(
-    rows: DataFrame, n_shards: int, key: Sequence[str] = ("doc_id",), seed: int = 0, bucket_rows: int = BUCKET_ROWS
+    rows: DataFrame,
+    n_shards: int,
+    key: Sequence[str] = ("doc_id",),
+    seed: int = 0,
+    bucket_bytes: int = BUCKET_BYTES,
+    cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot``, the row's gapless place in it.
 
-    With a unique key, the result depends only on the keys and the seed, not on how the input is split or
+    With a unique key, the result depends only on the rows and the seed, not on how the input is split or
     ordered. Null is a key like any other. If a key repeats, all rows are first written down with a serial
     number, so that copies scatter like different rows. Every row stays; with fewer rows than shards, some
-    shards are empty. Columns named ``shard`` or ``slot`` are replaced.
+    shards are empty. Columns named ``shard`` or ``slot`` are replaced. A very long row only has to fit a task.
     """
-    if n_shards < 1 or bucket_rows < 1:
-        raise ValueError("n_shards and bucket_rows must be positive")
+    if min(n_shards, bucket_bytes, cell_rows) < 1:
+        raise ValueError("n_shards, bucket_bytes and cell_rows must be positive")
     kept = map(quoted, rows.drop("shard", "slot").columns)
     records = rereadable(rows.select(F.struct(*map(quoted, key)).alias("identity"), F.struct(*kept).alias("row")))
-    n_rows, n_keys = records.agg(F.count("*"), F.count_distinct("identity")).first()
+    row_bytes = _size_of(F.col("row"), records.schema["row"].dataType)
+    n_rows, n_keys, n_bytes = records.agg(F.count("*"), F.count_distinct("identity"), F.sum(row_bytes)).first()
     if n_keys < n_rows:
         numbered = F.struct("identity", F.monotonically_increasing_id().alias("serial"))
         records = materialize(records.withColumn("identity", numbered), "numbered")
 
-    n_buckets = max(1, -(-n_rows // bucket_rows))
-    scattered = records.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "identity"), F.lit(n_buckets)))
-    sizes = with_position(scattered.groupBy("bucket").count(), [], ["bucket"], F.col("count"))
-    extents = materialize(sizes.select("bucket", "count", "n_before"), "buckets")
-
-    arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("identity")) - 1
+    fitting = (n_bytes or 0) // bucket_bytes + 1
+    n_cells = max(fitting, -(-n_rows // cell_rows))
+    n_buckets = min(n_cells, max(fitting, rows.sparkSession.sparkContext.defaultParallelism))
+    scattered = records.withColumn("cell", F.pmod(F.xxhash64(F.lit(seed), "identity"), F.lit(n_cells)))
+    sizes = with_position(scattered.groupBy("cell").count(), [], ["cell"], F.col("count"))
+    # Each cell's size and start travel as a row of their own, which has no identity and so comes first.
+    extents = materialize(sizes.select("cell", "count", "n_before"), "cells")
+    dealt = scattered.unionByName(extents, allowMissingColumns=True)
+    buckets = dealt.withColumn("bucket", F.expr(f"CAST(cell * {n_buckets} DIV {n_cells} AS INT)"))
+
+    in_cell = Window.partitionBy("bucket", "cell").orderBy("identity").rowsBetween(Window.unboundedPreceding, 0)
+    size, start, arrival = (value.over(in_cell) for value in (F.first("count"), F.first("n_before"), F.row_number()))
     shuffled = (
-        scattered.withColumn("arrival", arrival)
-        .join(extents, "bucket")
-        .withColumn("place", F.col("n_before") + _fisher_yates(F.col("arrival"), F.col("count"), F.col("bucket"), seed))
+        buckets.repartitionById(n_buckets, "bucket")
+        .withColumns({"count": size, "n_before": start, "arrival": arrival - 2})
+        .where(F.col("arrival") >= 0)
+        .withColumn("place", F.col("n_before") + _fisher_yates(F.col("arrival"), F.col("count"), F.col("cell"), seed))
         .withColumn("shard", F.expr(f"CAST(place * {n_shards} DIV {max(1, n_rows)} AS INT)"))
     )
     return shuffled.selectExpr("row.*", "shard", f"place - (shard * {n_rows}L + {n_shards - 1}) DIV {n_shards} AS slot")
@@ -58,17 +74,20 @@ def shuffle_into_shards(
 def write_shards(
     rows: DataFrame, path: str, n_shards: int, key: Sequence[str] = ("doc_id",), seed: int = 0
 ) -> DataFrame:
-    """Write :func:`shuffle_into_shards` to the new folders ``path/shard=N``, each file in slot order; read it back."""
+    """Write :func:`shuffle_into_shards` to the new folders ``path/shard=N``, and read it back.
+
+    A shard's files, in the order of their names, hold its slots in order.
+    """
     return written(shuffle_into_shards(rows, n_shards, key, seed).sortWithinPartitions("shard", "slot"), path, "shard")
 
 
-def swap_partner(step: Column, bucket: Column, seed: int) -> Column:
+def swap_partner(step: Column, cell: Column, seed: int) -> Column:
     """The place in ``0 .. step`` with which Fisher-Yates swaps place ``step``."""
-    return F.pmod(F.xxhash64(F.lit(seed), bucket, step), step + 1)
+    return F.pmod(F.xxhash64(F.lit(seed), cell, step), step + 1)
 
 
-def _fisher_yates(arrival: Column, size: Column, bucket: Column, seed: int) -> Column:
-    """Where a bucket's swaps take the row that started at ``arrival``.
+def _fisher_yates(arrival: Column, size: Column, cell: Column, seed: int) -> Column:
+    """Where a cell's swaps take the row that started at ``arrival``.
 
     Spark's arrays cannot be changed in place, so every row follows itself through the swaps: it first
     moves at its own step, and after that whenever a later step picks its place.
@@ -76,6 +95,20 @@ def _fisher_yates(arrival: Column, size: Column, bucket: Column, seed: int) -> C
     first = arrival.cast("long")
     return F.aggregate(
         F.sequence(first, size - 1),
-        swap_partner(first, bucket, seed),
-        lambda place, step: F.when((swap_partner(step, bucket, seed) == place) & (step > first), step).otherwise(place),
+        swap_partner(first, cell, seed),
+        lambda place, step: F.when((swap_partner(step, cell, seed) == place) & (step > first), step).otherwise(place),
     )
+
+
+def _size_of(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes in a task."""
+    if isinstance(kind, StructType):
+        content = sum((_size_of(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, MapType):
+        sides = (F.map_keys(value), kind.keyType), (F.map_values(value), kind.valueType)
+        content = sum(_size_of(side, ArrayType(element)) for side, element in sides)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0).cast("long"), lambda n, each: n + _size_of(each, kind.elementType))
+    else:
+        content = F.octet_length(value) if isinstance(kind, (StringType, BinaryType)) else F.lit(0)
+    return F.coalesce(content.cast("long"), F.lit(0)) + 8

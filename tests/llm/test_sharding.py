@@ -1,3 +1,5 @@
+import struct
+import zlib
 from collections import Counter, defaultdict
 from itertools import permutations
 
@@ -5,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from atrium.llm import queries
 from atrium.llm.sharding import _fisher_yates, shuffle_into_shards, swap_partner, write_shards
@@ -19,6 +22,12 @@ def assert_even_and_gapless(rows, n_shards):
     assert sum(sizes) == len(rows) and max(sizes) - min(sizes) <= 1
 
 
+def assert_files_hold_slots_in_order(folder):
+    for shard in folder.glob("shard=*"):
+        slots = [slot for file in sorted(shard.glob("*.parquet")) for slot in pq.ParquetFile(file).read()["slot"]]
+        assert [slot.as_py() for slot in slots] == list(range(len(slots)))
+
+
 def test_rows_end_where_the_swaps_take_them_and_all_orders_are_equally_likely(spark):
     steps = spark.range(4 * 4800).selectExpr("id DIV 4 AS bucket", "id % 4 AS step")
     bucket, step = F.col("bucket"), F.col("step")
@@ -35,7 +44,7 @@ def test_rows_end_where_the_swaps_take_them_and_all_orders_are_equally_likely(sp
 def test_the_order_depends_on_the_seed_and_not_on_the_layout(spark):
     ids = spark.range(3000).toDF("doc_id")
     first, again, other = (
-        tuples(shuffle_into_shards(rows, 7, seed=seed, bucket_rows=40), "shard", "slot", "doc_id")
+        tuples(shuffle_into_shards(rows, 7, seed=seed, cell_rows=40), "shard", "slot", "doc_id")
         for rows, seed in [(ids, 1), (ids.repartition(3), 1), (ids, 2)]
     )
     order = np.array([doc_id for *_, doc_id in first])
@@ -50,15 +59,37 @@ def test_odd_rows_are_written_and_read_back_in_slot_order(spark, tmp_path, n_row
     assert Counter((row["doc_id"], row["text"]) for row in shards) == Counter(rows)
     assert kept_clashing_columns(shards)
     assert_even_and_gapless(shards, 3)
-    for file in tmp_path.glob("out/shard=*/*.parquet"):
-        slots = pq.ParquetFile(file).read()["slot"].to_pylist()
-        assert slots == sorted(slots)
+    assert_files_hold_slots_in_order(tmp_path / "out")
+
+
+def test_the_whole_order_is_that_of_scattering_and_swapping_in_plain_python(spark, tmp_path):
+    def hashed(*values: int) -> int:
+        """Spark's ``xxhash64`` of the seed and some longs: each value's hash is the seed of the next."""
+        state = xxh64_intdigest(struct.pack("<i", 9), 42)
+        for value in values:
+            state = xxh64_intdigest(struct.pack("<q", value), state)
+        return int(np.uint64(state).astype(np.int64))
+
+    cells = [[doc_id for doc_id in range(5000) if hashed(doc_id) % 20 == cell] for cell in range(20)]
+    for cell, deck in enumerate(cells):
+        for step in range(len(deck)):
+            other = hashed(cell, step) % (step + 1)
+            deck[step], deck[other] = deck[other], deck[step]
+    shards = write_shards(spark.range(5000).toDF("doc_id"), str(tmp_path / "out"), 24, seed=9)
+    assert [doc_id for *_, doc_id in tuples(shards, "shard", "slot", "doc_id")] == sum(cells, [])
+    assert_files_hold_slots_in_order(tmp_path / "out")
+    assert len(shards.inputFiles()) < 24 + 20
+
+
+def test_a_tasks_share_is_sized_by_bytes(spark):
+    rows = spark.range(4000).selectExpr("id AS doc_id", "array(map('k', repeat('x', 1000))) AS nested")
+    assert largest_share(shuffle_into_shards(rows, 3, bucket_bytes=100_000)) * 4000 * 1000 < 1.4 * 100_000
 
 
 def test_a_repeated_key_is_scattered_without_python(spark, no_broadcast):
     hot = spark.range(6000).selectExpr("IF(id % 2 = 0, NULL, id) AS doc_id")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        shuffled = shuffle_into_shards(hot, 24, bucket_rows=30)
+        shuffled = shuffle_into_shards(hot, 24, bucket_bytes=10_000, cell_rows=30)
         assert largest_share(shuffled) < 0.25
     assert_even_and_gapless(dicts(shuffled), 24)
     assert not any(word in plan_of(shuffled) for word in ("Python", "Arrow", "Pandas"))
@@ -66,6 +97,7 @@ def test_a_repeated_key_is_scattered_without_python(spark, no_broadcast):
 
 def test_the_query_reports_every_document_from_the_files(spark, small_dir):
     shards = dicts(queries.shuffled_shards(spark, small_dir))
-    sizes = {doc["doc_id"]: len(doc["text"].encode()) + 8 for doc in records_of(small_dir, "documents")}
-    assert {row["doc_id"]: row["size"] for row in shards} == sizes
+    texts = {doc["doc_id"]: doc["text"].encode() for doc in records_of(small_dir, "documents")}
+    expected = {doc_id: (len(text) + 8, zlib.crc32(text)) for doc_id, text in texts.items()}
+    assert {row["doc_id"]: (row["size"], row["text_crc32"]) for row in shards} == expected
     assert_even_and_gapless(shards, 24)
