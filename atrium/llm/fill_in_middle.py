@@ -22,17 +22,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
+from atrium.llm.tasks import BLOCK_BYTES, block_bounds
 from atrium.shipping import ship_package
 
 PLAIN, PSM, SPM = "plain", "psm", "spm"
 
 _BYTES_AT_ONCE = 1 << 16
-_EXAMPLE_COLUMNS = "n_chars long, form string, prefix_chars long, middle_chars long, output binary"
-_EXAMPLE = pa.struct(
-    {"n_chars": pa.int64(), "form": pa.string()}
-    | {"prefix_chars": pa.int64(), "middle_chars": pa.int64(), "output": pa.binary()}
-)
+_EXAMPLE = {"n_chars": "long", "form": "string", "prefix_chars": "long", "middle_chars": "long", "output": "binary"}
 
 
 class Example(NamedTuple):
@@ -97,24 +96,33 @@ class Infilling:
         return bytes(buffer)
 
 
-def with_infilling(docs: DataFrame, infilling: Infilling = Infilling()) -> DataFrame:
+def with_infilling(docs: DataFrame, infilling: Infilling = Infilling(), round_trip: bool = False) -> DataFrame:
     """Add each text's example as ``output``, its ``form``, and ``n_chars``, ``prefix_chars`` and ``middle_chars``.
 
+    With ``round_trip``, also add the text ``restored`` from the output and the form alone.
+
     Lengths are in code points, and those of the parts are null for the form ``plain``. A null text is empty.
     An empty text stays plain, as does one that holds a sentinel. Bytes that aren't UTF-8 are kept as they are.
     A null ``doc_id`` is hashed as an empty one, and repeated rows give equal examples. Every row stays,
-    no other column is read, and columns with the five names are replaced.
+    no other column is read, and columns with the added names are replaced. A long text is cut like any other.
     """
     ship_package(docs.sparkSession)
+    added = _EXAMPLE | ({"restored": "binary"} if round_trip else {})
+    schema = StructType.fromDDL(", ".join(map(" ".join, added.items())))
+
+    def columns(doc_id: pa.Scalar, text: pa.Scalar) -> tuple:
+        example = infilling.example(doc_id.as_py() or "", text.as_py() or b"")
+        return (*example, infilling.restore(example.output, example.form)) if round_trip else example
 
-    @F.arrow_udf(_EXAMPLE_COLUMNS)
-    def examples(ids: pa.Array, texts: pa.Array) -> pa.Array:
-        rows = zip(ids.fill_null("").to_pylist(), texts.fill_null(b""), strict=True)
-        return pa.array((infilling.example(doc_id, text.as_py()) for doc_id, text in rows), _EXAMPLE, size=len(ids))
+    @F.arrow_udf(schema)
+    def examples(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for ids, texts in batches:
+            for rows in block_bounds(texts, BLOCK_BYTES):
+                yield pa.array(list(map(columns, ids[rows], texts[rows])), to_arrow_type(schema))
 
     example = examples(F.col("doc_id").cast("string"), F.col("text").cast("binary"))
-    made = docs.drop(*Example._fields).select(F.struct("*").alias("row"), example.alias("example"))
-    return made.select("row.*", "example.*").withColumn("output", F.col("output").cast("string"))
+    made = docs.drop(*added).select(F.struct("*").alias("row"), example.alias("example")).select("row.*", "example.*")
+    return made.withColumns({name: F.col(name).cast("string") for name, kind in added.items() if kind == "binary"})
 
 
 def restored(spark: SparkSession, output: Column, form: Column, infilling: Infilling = Infilling()) -> Column:

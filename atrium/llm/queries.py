@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from atrium.llm import near_duplicates
 from atrium.llm.decontamination import with_benchmark_matches
-from atrium.llm.fill_in_middle import Infilling, restored, with_infilling
+from atrium.llm.fill_in_middle import Infilling, with_infilling
 from atrium.llm.filter_audit import audit_filters
 from atrium.llm.jaccard_join import Overlap, jaccard_components
 from atrium.llm.katz import KatzModel
@@ -142,11 +142,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document is cut for fill-in-the-middle, with digests of the example and of the text restored from it."""
     infilling = Infilling(seed=1, percent=90, spm_percent=20)
-    examples = with_infilling(read(spark, data_dir, "documents").select("doc_id", "text"), infilling)
+    examples = with_infilling(read(spark, data_dir, "documents").select("doc_id", "text"), infilling, round_trip=True)
     return examples.select(
         *("doc_id", F.col("n_chars").alias("n"), "form", "prefix_chars", "middle_chars"),
         F.sha2("output", 256).alias("output_sha256"),
-        F.sha2(restored(spark, F.col("output"), F.col("form"), infilling), 256).alias("restored_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
     )
 
 

@@ -59,10 +59,10 @@ def test_any_bytes_come_back_with_sentinels_of_unequal_length(doc_id, data):
     assert infilling.restore(example.output, example.form) == data
 
 
-@pytest.mark.parametrize("sentinels", [(b"aa", b"b", b"c"), (b"ab", b"bc", b"d"), (b"x", b"x", b"y"), (b"", b"x", b"y")])
+@pytest.mark.parametrize("sentinels", [b"aa,b,c", b"ab,bc,d", b"x,x,y", b",x,y"])
 def test_sentinels_that_can_overlap_are_refused(sentinels):
     with pytest.raises(ValueError, match="can overlap"):
-        Infilling(sentinels=sentinels)
+        Infilling(sentinels=tuple(sentinels.split(b",")))
 
 
 def test_every_row_gets_the_example_that_slicing_gives_and_is_restored(spark):
