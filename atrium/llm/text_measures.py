@@ -17,6 +17,7 @@ from atrium.operators.joins import lookup
 from atrium.scratch import materialize
 
 _COUNTS = ("n_words", "n_distinct_words", "n_capitals", "n_code_points")
+_DIGEST_BYTES = 16
 _AS_WRITTEN = folding(string.whitespace, lower_case=False)
 
 
@@ -31,7 +32,7 @@ def measured(docs: DataFrame) -> DataFrame:
     schema = ", ".join(f"{name} long" for name in _COUNTS)
     facts = docs.drop(*_COUNTS, "is_copy").select(
         F.struct("*").dropFields("text").alias("row"),
-        F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest"),
+        F.substring(F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)), 1, _DIGEST_BYTES).alias("digest"),
         text_function(docs.sparkSession, _count, schema)(F.col("text")).alias("counts"),
     )
     facts = materialize(facts, "measures").withColumn("id", F.col("row.doc_id"))
