@@ -11,7 +11,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import cache, partial
 from itertools import batched
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,6 +26,8 @@ from atrium.shipping import ship_package
 _ENTRIES = "file_path string, is_folder boolean, size_bytes long, modified_micros long"
 _ENTRIES_PER_BATCH = 10_000
 _PARTS_PER_BATCH = 16
+# The column of object names in the inventory reports of S3 and of GCS.
+_INVENTORY_NAMES = ("key", "name")
 
 
 def list_files(spark: SparkSession, folder_uri: str) -> DataFrame:
@@ -33,7 +35,8 @@ def list_files(spark: SparkSession, folder_uri: str) -> DataFrame:
 
     The folders of each level are listed side by side. A mounted folder gives its names a page at a time, and
     the files are then looked at by many tasks, each with a range of names. A store that answers with sizes
-    and times is asked for one folder's entries at once, as Arrow has no other way.
+    and times is asked for one folder's entries at once, as Arrow has no other way; for its very large
+    folders there is :func:`inventoried_files`.
     """
     ship_package(spark)
     folders, levels = literal_frame(spark, [("",)], "file_path string"), []
@@ -42,10 +45,24 @@ def list_files(spark: SparkSession, folder_uri: str) -> DataFrame:
         levels.append(materialize(dealt.mapInArrow(partial(_list_folders, folder_uri), _ENTRIES), "listing"))
         folders = levels[-1].where("is_folder").select(F.concat("file_path", F.lit("/")).alias("file_path"))
     files = union_all(levels).where(~F.col("is_folder"))
-    if _is_mounted(folder_uri):
-        names = files.repartitionByRange("file_path")
-        files = materialize(names.mapInArrow(partial(_look_at_files, folder_uri), _ENTRIES), "listing")
-    return files.drop("is_folder")
+    return _looked_at(files, folder_uri) if _is_mounted(folder_uri) else files.drop("is_folder")
+
+
+def inventoried_files(inventory: DataFrame, folder_uri: str) -> DataFrame:
+    """:func:`list_files` from the inventory report of the folder's bucket, so that no task lists any folder.
+
+    Only the names are taken from the report, which may be a day old and name an object once per version.
+    Sizes and times are those of now, and files that are gone are left out. A file that is newer than the
+    report waits for the next one. Names with an empty, ``.`` or ``..`` part are no paths below the folder.
+    """
+    column = next((name for name in _INVENTORY_NAMES if name in inventory.columns), None)
+    if column is None:
+        raise ValueError(f"an inventory report needs a column {' or '.join(_INVENTORY_NAMES)}")
+    prefix = f"{unquote(urlsplit(folder_uri).path).rstrip('/')}/".lstrip("/")
+    below = inventory.where(F.col(column).startswith(prefix))
+    names = below.select(F.substr(column, F.lit(len(prefix) + 1)).alias("file_path"))
+    ship_package(inventory.sparkSession)
+    return _looked_at(names.where(~F.col("file_path").rlike(r"(\A|/)\.{0,2}(/|\z)")), folder_uri)
 
 
 def read_parts(parts: DataFrame) -> DataFrame:
@@ -72,6 +89,12 @@ def _is_mounted(uri: str) -> bool:
     return uri.startswith("file:")
 
 
+def _looked_at(names: DataFrame, folder_uri: str) -> DataFrame:
+    """Each named file once, with its size and time. A task takes a range of names."""
+    ranges = names.select("file_path").repartitionByRange("file_path").distinct()
+    return materialize(ranges.mapInArrow(partial(_look_at_files, folder_uri), _ENTRIES), "listing").drop("is_folder")
+
+
 def _list_folders(folder_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = open_folder(folder_uri)
     for folder in _paths(batches):

@@ -18,7 +18,7 @@ from atrium.functions.times import moment
 from atrium.operators.frames import fits_broadcast, use_all_cores
 from atrium.operators.latest import last_per_key
 from atrium.scratch import materialize
-from atrium.sources.folders import list_files
+from atrium.sources.folders import inventoried_files, list_files
 from atrium.sources.tables import read_table
 
 UPLOAD_ORDER = ("modified_at", "upload_id")
@@ -35,10 +35,14 @@ def with_size(landed: DataFrame) -> DataFrame:
     return landed.withColumn("size_bytes", F.octet_length("file_bytes").cast("bigint"))
 
 
-def uploads_in_folder(spark: SparkSession, base_folder: str) -> DataFrame:
-    """All files below a folder, empty and hidden ones too, with paths relative to it. None is opened yet."""
+def uploads_in_folder(spark: SparkSession, base_folder: str, inventory: str | None = None) -> DataFrame:
+    """All files below a folder, empty and hidden ones too, with paths relative to it. None is opened yet.
+
+    With the path of the store's ``inventory`` report in Parquet, these are the files that it names.
+    """
     uri, modified = Folder(spark, base_folder).uri(), F.timestamp_micros("modified_micros")
-    return list_files(spark, uri).select(
+    files = inventoried_files(spark.read.parquet(inventory), uri) if inventory else list_files(spark, uri)
+    return files.select(
         F.xxhash64("file_path", modified, "size_bytes").alias("upload_id"),
         "file_path",
         F.convert_timezone(None, F.lit("UTC"), modified).alias("modified_at"),
