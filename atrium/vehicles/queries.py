@@ -10,20 +10,29 @@ from atrium.business_day import (
     EARLIER_PLATE_RUNS,
     EARLIER_VEHICLE_RUN,
     FACT_RUN,
+    LAST_WEEK,
     LOOKUP_CYCLES,
+    MONTH_START,
     PLATE_RUN,
     PRICE_RUN,
     VEHICLE_RUN,
 )
 from atrium.functions.times import moment
-from atrium.scratch import scratch_path
+from atrium.scratch import materialize, scratch_path
 from atrium.sinks.pipe_csv import hand_over
 from atrium.sinks.warehouse import Warehouse
 from atrium.sources.tables import in_portions, read_table
 from atrium.vehicles import catalog, fact, plate_cycle, plates, pricing
+from atrium.vehicles.fact_increment import update_fact
 from atrium.vehicles.lookups import latest_details, with_outcome
 from atrium.vehicles.tables import DETAILS, FACT, IMPORTED_QUEUE, PLATE_QUEUE, PLATES, PRICES, VEHICLE, VEHICLES
-from atrium.vehicles.today import details_and_prices, unstored_fact, warehouse_with_prices, warehouse_with_queue
+from atrium.vehicles.today import (
+    details_and_prices,
+    store_with_prices,
+    unstored_fact,
+    warehouse_with_prices,
+    warehouse_with_queue,
+)
 from atrium.vehicles.valuation import estimate_values
 from atrium.vehicles.work_queue import numbered_batch
 
@@ -179,6 +188,16 @@ def vehicle_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(FACT)
 
 
+def vehicle_fact_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each priced plate and the run that added it to the fact table, if three runs each join only what is new."""
+    warehouse, earlier = Warehouse.temporary(spark), [MONTH_START, LAST_WEEK]
+    details = materialize(latest_details(read_table(spark, data_dir, "plate_lookups")), "details")
+    for run_at, answered in zip([*earlier, FACT_RUN], in_portions(details, "dt_coleta_api", earlier), strict=True):
+        store_with_prices(warehouse, answered, read_table(spark, data_dir, "price_catalog"))
+        update_fact(warehouse, run_at)
+    return warehouse.read(FACT).select("ds_placa", "cd_modelo", "vl_numerico", "dt_insercao")
+
+
 def vehicle_fact_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct plates, brands and models of the fact table, per brand and in total."""
     return fact.statistics(unstored_fact(spark, data_dir))

@@ -115,6 +115,6 @@ FACT = Table(
     f"""ds_placa string, ds_marca string, ds_modelo string, nr_ano_modelo int, nr_ano_fabricacao int,
     ds_cor string, {_PRICE_COLUMNS}, dt_coleta_api timestamp_ntz, dt_insercao timestamp_ntz""",
     key=("ds_placa",),
-    description="Every plate whose vehicle has a price, with both; rebuilt whole by each refresh",
+    description="Every plate whose vehicle has a price, with both; a refresh rebuilds it, an increment adds to it",
     comments=COMMENTS,
 )

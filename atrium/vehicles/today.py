@@ -32,6 +32,13 @@ def warehouse_with_prices(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def store_with_prices(warehouse: Warehouse, details: DataFrame, catalog: DataFrame) -> None:
+    """Add some plates' details, and the prices of those of their vehicles that have none yet."""
+    with warehouse.transaction() as transaction:
+        transaction.append(DETAILS, details)
+        transaction.append_new(PRICES, _prices(details, catalog))
+
+
 def details_and_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The details of all plates that the registry knows, and the prices found for their vehicles."""
     lookups, catalog = read_tables(spark, data_dir, "plate_lookups", "price_catalog")

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
+from urllib.parse import unquote
 
 import duckdb
 import pyarrow as pa
@@ -106,7 +107,7 @@ def rows_on_disk(folder: str) -> int:
 def spoil(rows: DataFrame) -> None:
     """Overwrite a frame's files, so that whatever opens one fails. The damage is made up for the test."""
     for file in rows.inputFiles():
-        Path(file.removeprefix("file://")).write_text("not Parquet")
+        Path(unquote(file.removeprefix("file://"))).write_text("not Parquet")
 
 
 def unbounded_broadcasts(plan: str) -> int:
