@@ -62,6 +62,7 @@ def _run(arguments: argparse.Namespace) -> int:
         Warehouse(_session(), arguments.warehouse),
         arguments.data,
         files_folder=arguments.files,
+        files_inventory=arguments.inventory,
         databases={name: DatabaseSource(**settings) for name, settings in databases.items()},
         fetched=arguments.fetched,
         fetch_runs=arguments.fetch_runs,
@@ -144,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("jobs", nargs="+", choices=JOBS, metavar="JOB", help=", ".join(JOBS))
     run.add_argument("--at", type=datetime.fromisoformat, help="the run time; by default now")
     run.add_argument("--files", help="folder with lists/ and drop/, in place of the table landed_files")
+    run.add_argument("--inventory", help="Parquet inventory report of the store, read in place of listing --files")
     run.add_argument("--databases", type=Path, help="JSON file of parking databases, in place of gate_reads")
     run.add_argument("--fetched", action="store_true", help="load the answers that the fetch command has landed")
     run.add_argument("--fetch-runs", type=datetime.fromisoformat, nargs="+", help="load only these runs' answers")

@@ -26,7 +26,7 @@ from atrium.sources.tables import read_table
 from atrium.sources.uploads import seen_at, uploads_in_folder, uploads_in_table
 from atrium.stores import payloads, publishing
 from atrium.stores.estate import Estate
-from atrium.vehicles import fact, plate_cycle, plates, pricing
+from atrium.vehicles import fact, fact_increment, plate_cycle, plates, pricing
 from atrium.vehicles.tables import DETAILS, FACT, IMPORTED_QUEUE, PLATES, PRICES, VEHICLES
 from atrium.weather import load as weather
 
@@ -44,6 +44,7 @@ class Setup:
 
     Input comes from the raw tables in ``data_dir``. Files may come from ``files_folder`` instead, plates
     from ``databases``, and with ``fetched`` the services' answers from what has landed in the warehouse.
+    ``files_inventory`` is the store's inventory report, which then names the folder's files.
     """
 
     warehouse: Warehouse
@@ -61,6 +62,7 @@ class Setup:
     organization_id: int = 1
     payload_folder: str | None = None
     report_sql: str | None = None
+    files_inventory: str | None = None
 
     def raw(self, name: str) -> DataFrame:
         if self.fetched and name in FETCHED_TABLES:
@@ -75,7 +77,7 @@ class Setup:
 
     def uploads(self) -> DataFrame:
         if self.files_folder:
-            return uploads_in_folder(self.warehouse.spark, self.files_folder)
+            return uploads_in_folder(self.warehouse.spark, self.files_folder, self.files_inventory)
         return uploads_in_table(self.warehouse.spark, self.data_dir)
 
     def plate_sources(self) -> plates.Sources:
@@ -212,6 +214,11 @@ def vehicle_fact_refresh(setup: Setup, run_at: datetime) -> RunReport:
     return fact.refresh_fact(setup.warehouse, run_at)
 
 
+@_job("vehicles", FACT)
+def vehicle_fact_increment(setup: Setup, run_at: datetime) -> RunReport:
+    return fact_increment.update_fact(setup.warehouse, run_at)
+
+
 @_job("vehicles", FACT)
 def vehicle_chain(setup: Setup, run_at: datetime) -> RunReport:
     lookups, catalog = setup.raw("plate_lookups"), setup.raw("price_catalog")
