@@ -100,7 +100,8 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 def _watch(arguments: argparse.Namespace) -> None:
     warehouse, quiet_for = Warehouse(_session(), arguments.warehouse), timedelta(seconds=arguments.quiet_seconds)
-    drop_folder(warehouse, arguments.folder, arguments.files_per_batch, quiet_for).run(warehouse, arguments.every)
+    job = drop_folder(warehouse, arguments.folder, arguments.files_per_batch, quiet_for, arguments.inventory)
+    job.run(warehouse, arguments.every)
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -178,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help="keep looking at this interval, such as '1 minute'; by default catch up")
     watch.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     watch.add_argument("--quiet-seconds", type=int, default=0, help="how long a file must have been left alone")
+    watch.add_argument("--inventory", help="path or glob of the store's inventory reports, read in place of listing")
 
     query = commands.add_parser("query", parents=[data], help="run a ready-made query, or list them")
     query.set_defaults(command=_query)

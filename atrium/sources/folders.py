@@ -11,7 +11,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import cache, partial
 from itertools import batched
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,6 +22,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from atrium.operators.frames import literal_frame, shuffle_partitions, union_all
 from atrium.scratch import materialize
 from atrium.shipping import ship_package
+from atrium.sources.paged_listing import key_prefix, list_by_ranges, store_pages
 
 _ENTRIES = "file_path string, is_folder boolean, size_bytes long, modified_micros long"
 _ENTRIES_PER_BATCH = 10_000
@@ -33,11 +34,14 @@ _INVENTORY_NAMES = ("key", "name")
 def list_files(spark: SparkSession, folder_uri: str) -> DataFrame:
     """Every file below a folder: its relative ``file_path``, ``size_bytes`` and ``modified_micros`` since 1970.
 
-    The folders of each level are listed side by side. A mounted folder gives its names a page at a time, and
-    the files are then looked at by many tasks, each with a range of names. A store that answers with sizes
-    and times is asked for one folder's entries at once, as Arrow has no other way; for its very large
-    folders there is :func:`inventoried_files`.
+    With boto3 installed, S3 is listed by ranges of names; see :mod:`atrium.sources.paged_listing`. Elsewhere
+    the folders of each level are listed side by side. A mounted folder gives its names a page at a time, and
+    the files are then looked at by many tasks, each with a range of names. Any other store is asked for one
+    folder's entries at once, as Arrow has no other way; for its very large folders there is
+    :func:`inventoried_files`.
     """
+    if pages := store_pages(folder_uri):
+        return _proper_paths(list_by_ranges(spark, pages))
     ship_package(spark)
     folders, levels = literal_frame(spark, [("",)], "file_path string"), []
     while n_folders := folders.count():
@@ -58,11 +62,11 @@ def inventoried_files(inventory: DataFrame, folder_uri: str) -> DataFrame:
     column = next((name for name in _INVENTORY_NAMES if name in inventory.columns), None)
     if column is None:
         raise ValueError(f"an inventory report needs a column {' or '.join(_INVENTORY_NAMES)}")
-    prefix = f"{unquote(urlsplit(folder_uri).path).rstrip('/')}/".lstrip("/")
+    prefix = key_prefix(folder_uri)
     below = inventory.where(F.col(column).startswith(prefix))
     names = below.select(F.substr(column, F.lit(len(prefix) + 1)).alias("file_path"))
     ship_package(inventory.sparkSession)
-    return _looked_at(names.where(~F.col("file_path").rlike(r"(\A|/)\.{0,2}(/|\z)")), folder_uri)
+    return _looked_at(_proper_paths(names), folder_uri)
 
 
 def read_parts(parts: DataFrame) -> DataFrame:
@@ -89,6 +93,11 @@ def _is_mounted(uri: str) -> bool:
     return uri.startswith("file:")
 
 
+def _proper_paths(names: DataFrame) -> DataFrame:
+    """A store's objects without its folder markers, and without names that would lead out of the folder."""
+    return names.where(~F.col("file_path").rlike(r"(\A|/)\.{0,2}(/|\z)"))
+
+
 def _looked_at(names: DataFrame, folder_uri: str) -> DataFrame:
     """Each named file once, with its size and time. A task takes a range of names."""
     ranges = names.select("file_path").repartitionByRange("file_path").distinct()

@@ -51,3 +51,11 @@ def test_a_load_takes_the_files_that_the_inventory_names(spark, warehouse, tmp_p
     source = ["--files", str(folder), "--inventory", report_on(folder, ["/drop/x/cupons_de_1.csv"], "name")]
     assert main(["run", "file_drop_back_fill", *source, "--data", "unused", "--warehouse", warehouse.folder.path]) == 0
     assert tuples(read_category(warehouse, "drop_cupons_de"), "ID") == [("1",)]
+
+
+def test_a_watched_folder_takes_a_file_once_a_report_names_it(warehouse, tmp_path):
+    deliver(folder := tmp_path / "files", {"a.csv": "id\n1", "b.csv": "id\n2"})
+    for names, loaded in ((["/a.csv"], [("1",)]), (["/a.csv", "/b.csv"], [("1",), ("2",)])):
+        source = [str(folder), "--inventory", report_on(folder, names)]
+        assert main(["watch", *source, "--warehouse", warehouse.folder.path]) == 0
+        assert tuples(read_category(warehouse, "drop_outros"), "ID") == loaded
