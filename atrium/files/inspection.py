@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from atrium.functions.text import safe_name, snake_case
 from atrium.operators.frames import use_all_cores
+from atrium.shipping import ship_package
 from atrium.sources.csv_text import read_blocks
-from atrium.sources.encoding import with_text
+from atrium.sources.ranges import read_texts
 from atrium.sources.uploads import (
     MAX_FILE_BYTES,
     UPLOAD_ORDER,
@@ -19,6 +27,10 @@ from atrium.sources.uploads import (
     newest,
 )
 
+_TEXTS = pa.schema(
+    {"upload_id": pa.int64(), "encoding": pa.string(), "n_chars": pa.int64(), "text_sha256": pa.string()}
+)
+
 
 def latest_files(uploads: DataFrame, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
     """Each folder's newest visible CSV file, and a ``guard`` that says whether it may be loaded."""
@@ -43,15 +55,33 @@ def latest_files(uploads: DataFrame, max_bytes: int = MAX_FILE_BYTES) -> DataFra
 def encodings(uploads: DataFrame) -> DataFrame:
     """Each upload's encoding, and a digest of its text that is the same in every encoding.
 
-    A digest is sequential, so this works on the uploads of a table, each of which is one value anyway.
+    A large file, of a table or a folder, is decoded in ranges by many tasks. A digest is sequential, so the
+    decoded ranges then stream through one, which never holds them all. A file that cannot be read has no encoding.
     """
-    return with_text(use_all_cores(uploads, "upload_id")).select(
-        "upload_id",
-        "encoding",
-        F.col("text").isNotNull().alias("decodable"),
-        F.length("text").cast("bigint").alias("n_chars"),
-        F.sha2("text", 256).alias("text_sha256"),
-    )
+    whole, ranges = read_texts(use_all_cores(uploads, "upload_id"))
+    encoding = F.when(F.isnotnull("content_sha256"), F.col("encoding")).alias("encoding")
+    facts = "upload_id", encoding, F.length("text").cast("bigint").alias("n_chars")
+    texts = whole.select(*facts, F.sha2("text", 256).alias("text_sha256"))
+    if ranges is not None:
+        ship_package(uploads.sparkSession)
+        parts = ranges.select(*facts, "range_no", F.col("text").cast("binary")).repartition("upload_id")
+        in_order = parts.sortWithinPartitions("upload_id", "range_no")
+        texts = texts.union(in_order.mapInArrow(_digest_ranges, from_arrow_schema(_TEXTS)))
+    return texts.select("upload_id", "encoding", F.isnotnull("n_chars").alias("decodable"), "n_chars", "text_sha256")
+
+
+def _digest_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+    for (upload_id, encoding), ranges in groupby(parts, itemgetter("upload_id", "encoding")):
+        digest, n_chars, file = sha256(), 0, {"upload_id": upload_id, "encoding": encoding}
+        for part in ranges:
+            if part["text"] is None:
+                break
+            digest.update(part["text"])
+            n_chars += part["n_chars"]
+        else:
+            file |= {"n_chars": n_chars, "text_sha256": digest.hexdigest()}
+        yield pa.RecordBatch.from_pylist([file], _TEXTS)
 
 
 def header_names(uploads: DataFrame) -> DataFrame:

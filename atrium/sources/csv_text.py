@@ -48,9 +48,10 @@ def read_blocks(files: DataFrame, utf8_only: bool = False, max_bytes: int | None
     not decoded or leaves a quote open is one block.
     """
     whole, ranges = read_texts(files, utf8_only, max_bytes)
+    whole = whole.drop("encoding")
     if ranges is None:
         return _as_one_block(whole)
-    placed = ranges.join(materialize(_seams(ranges), "seams"), ["upload_id", "range_no"])
+    placed = ranges.drop("encoding").join(materialize(_seams(ranges), "seams"), ["upload_id", "range_no"])
     stand_in = F.when(F.col("decodable"), _STATES[_QUOTED])
     broken = placed.where(~F.col("is_sound") & (F.col("range_no") == 0)).withColumn("text", stand_in)
     sound = _blocks_of_ranges(placed.where("is_sound"), whole.drop("text").columns)

@@ -23,9 +23,9 @@ def read_texts(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The uploads that fit one range, and the ranges, with their ``range_no``, of the others if there are any.
 
-    In place of the content, both have the decoded ``text``, which is null if the bytes aren't valid, and
-    the file's ``content_sha256``, which for several ranges is a digest of their digests. A file above
-    ``max_bytes`` isn't opened; for it, and for one that cannot be read, both are null. Each file is read once.
+    In place of the content, both have the file's ``encoding``, the decoded ``text``, which is null if the bytes
+    aren't valid, and the file's ``content_sha256``, which for several ranges is a digest of their digests. A file above
+    ``max_bytes`` isn't opened; for it, and for one that cannot be read, the last two are null. Each file is read once.
     """
     seen = Observation()
     cut = _cut(files, max_bytes).observe(seen, F.count_if("is_split").alias("n_split"))
@@ -33,7 +33,7 @@ def read_texts(
     single = ranges.where(~F.col("is_split")).withColumn("content_sha256", F.sha2("content", 256))
     whole = encoding.with_text(single.withColumnRenamed("content", "file_bytes"), utf8_only)
     split = _decoded(ranges.where("is_split").drop("is_split"), utf8_only) if seen.get["n_split"] else None
-    return whole.drop("is_split", "range_no", "encoding"), split
+    return whole.drop("is_split", "range_no"), split
 
 
 def _cut(files: DataFrame, max_bytes: int | None) -> DataFrame:
@@ -72,4 +72,4 @@ def _decoded(ranges: DataFrame, utf8_only: bool) -> DataFrame:
     known = lookup(aligned, materialize(settled.drop("head")), ["upload_id"], ["range_no"])
     body = F.when(is_first, encoding.without_mark(content, F.col("encoding"))).otherwise(content)
     decoded = with_costly_columns(known, content=body, text=encoding.decode(content, F.col("encoding")))
-    return decoded.drop("content", "head", "encoding")
+    return decoded.drop("content", "head")

@@ -7,12 +7,14 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from atrium.files.inspection import encodings
 from atrium.operators.frames import literal_frame
 from atrium.sources import ranges
 from atrium.sources.csv_text import fields, n_fields, read_blocks, with_records
 from atrium.sources.encoding import with_text
-from tests.file_model import detect, split_csv
-from tests.support import dicts
+from atrium.sources.uploads import uploads_in_folder
+from tests.file_model import detect, file_encoding_detect, split_csv
+from tests.support import assert_same_rows, dicts
 
 
 def split_by_spark(spark, texts: list[str]) -> list:
@@ -53,6 +55,24 @@ def test_random_bytes_decode_as_the_model_does(spark):
     assert decoded == [detect(content) for content in contents]
 
 
+def test_a_folders_files_are_digested_range_by_range(spark, monkeypatch, tmp_path):
+    text = "ação € 🙂\r\n" * 40
+    contents = [text.encode(codec, "replace") for codec in ("utf-8", "utf-8-sig", "utf-16", "cp1252", "latin-1")]
+    contents += [b"", b"short", text.encode() + b"\xe9", text.encode("utf-16") + b"\xdc\xdc" + text.encode("utf-16le")]
+    files = {f"{number}.csv": content for number, content in enumerate(contents)}
+    for name, content in (files | {"growing.csv": b"x" * 99, "small growing.csv": b"x"}).items():
+        (tmp_path / name).write_bytes(content)
+    uploads = uploads_in_folder(spark, str(tmp_path))
+    ids = {upload["file_path"]: upload["upload_id"] for upload in dicts(uploads)}
+    for name in ids.keys() - files.keys():
+        (tmp_path / name).write_bytes(b"x" * 200)
+
+    monkeypatch.setattr(ranges, "RANGE_BYTES", 16)
+    readable = file_encoding_detect({"upload_id": ids[name], "file_bytes": files[name]} for name in files)
+    unreadable = ((ids[name], None, False, None, None) for name in ids.keys() - files.keys())
+    assert_same_rows(encodings(uploads), [*readable, *unreadable])
+
+
 @pytest.mark.parametrize("range_bytes", [4, 6, 32])
 def test_ranges_may_cut_through_quotes_line_ends_and_characters(spark, monkeypatch, range_bytes):
     draw = random.Random(range_bytes)
