@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -85,6 +86,34 @@ def one_task_if_small(rows: DataFrame) -> DataFrame:
     return rows.coalesce(1) if estimated_bytes(rows) <= _BYTES_FOR_ONE_TASK else rows
 
 
+def is_gathered(rows: DataFrame) -> bool:
+    """Whether every input of a frame has been brought into a single partition, as by :func:`one_task_if_small`."""
+    steps = [rows._jdf.queryExecution().analyzed()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName().startswith("Repartition"):
+            if step.numPartitions() > 1:
+                return False
+        elif inputs := _elements(step.children()):
+            steps += inputs
+        else:
+            return False
+    return True
+
+
+def is_known_distinct(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether Spark's planner can prove that no two rows share the key, as after grouping by it or by part of it."""
+    plan = rows._jdf.queryExecution().analyzed()
+    outputs = zip(rows.columns, _elements(plan.output()), strict=True)
+    in_key = {output.toString() for name, output in outputs if name in key}
+    return any({part.toString() for part in _elements(each)} <= in_key for each in _elements(plan.distinctKeys()))
+
+
+def _elements(collection: JavaObject) -> list[JavaObject]:
+    ordered = collection.toIndexedSeq()
+    return list(map(ordered.apply, range(ordered.size())))
+
+
 def use_all_cores(rows: DataFrame, spread_by: str, source: DataFrame | None = None) -> DataFrame:
     """Spread an input that is too small to be split over all cores, ahead of costly parsing.
 

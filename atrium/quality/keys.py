@@ -4,18 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from atrium.functions.reuse import built_once
-from atrium.operators.frames import one_task_if_small, union_all
+from atrium.operators.frames import is_gathered, is_known_distinct, one_task_if_small, union_all
 from atrium.operators.merge import near_keys
 
+DOUBTFUL = "_has_doubtful_key"
+
 
 class KeyViolation(ValueError):
     """A write would break its table's key, and is not published."""
 
 
+def screened(rows: DataFrame, key: Sequence[StructField], nullable: bool = False) -> DataFrame:
+    """Add the flag ``DOUBTFUL``, at the cost of no shuffle. If no row has it, the rows by themselves keep the key.
+
+    That can be told if they were grouped by the key or lie in one task, and the key has the types in which it
+    will be stored. Otherwise every row is doubtful, and only :func:`key_faults` can tell.
+    """
+    names, types = [column.name for column in key], {column.name: column.dataType for column in rows.schema}
+    is_as_stored = all(types.get(column.name) == column.dataType for column in key)
+    if is_as_stored and is_known_distinct(rows, names):
+        is_repeated = F.lit(False)
+    elif is_as_stored and is_gathered(rows):
+        is_repeated = F.count("*").over(Window.partitionBy(*names)) > 1
+    else:
+        is_repeated = F.lit(True)
+    return rows.withColumn(DOUBTFUL, is_repeated if nullable else is_repeated | ~_is_whole(names))
+
+
 def key_faults(offered: DataFrame, stored: DataFrame, key: Sequence[str], nullable: bool = False) -> dict[str, int]:
     """The offered rows with a null in their key, and of the other keys those offered twice or stored already.
 

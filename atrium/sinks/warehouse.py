@@ -15,21 +15,27 @@ import uuid
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
-from functools import cached_property, partial
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from atrium.filesystem import Folder
-from atrium.operators.frames import as_struct_type, conform, empty_frame, estimated_bytes
+from atrium.operators.frames import (
+    as_struct_type,
+    conform,
+    empty_frame,
+    estimated_bytes,
+    is_gathered,
+    one_task_if_small,
+)
 from atrium.operators.latest import last_per_key
 from atrium.operators.merge import ACTION, merge, near_keys, unseen, with_keys, without_keys
 from atrium.operators.seek import bloom_filter_options
-from atrium.quality.keys import KeyViolation, key_faults
+from atrium.quality.keys import DOUBTFUL, KeyViolation, key_faults, screened
 from atrium.quality.names import require_identifier
-from atrium.runs import run_together
 from atrium.scratch import materialize, scratch_path, scratch_scope
 from atrium.sinks import catalog
 from atrium.sources.sql import query_frames
@@ -298,8 +304,8 @@ class Transaction:
         if not self.partitions(table):
             return {"inserted": self.append(table, rows)["rows"]}
         with self._located(table, rows) as (incoming, touched):
-            new = unseen(self.read(table, touched), incoming, table.key)
-            return {"inserted": self._put(table, new, (), {}, incoming)["rows"]}
+            new = unseen(one_task_if_small(self.read(table, touched)), incoming, table.key)
+            return {"inserted": self._put(table, new, (), {}, is_matched=True)["rows"]}
 
     def upsert(
         self, table: Table, rows: DataFrame, newer_by: Sequence[str | Column] = (), add_up: Sequence[str] = ()
@@ -313,15 +319,15 @@ class Transaction:
         actions = {action: F.col(ACTION) == action for action in ("inserted", "updated")}
         counts = {action: F.count_if(applies) for action, applies in actions.items()}
         with self._located(table, rows) as (incoming, touched):
-            stored = conform(self.read(table, touched), table.schema, fill_missing=True)
+            stored = conform(one_task_if_small(self.read(table, touched)), table.schema, fill_missing=True)
             worth_logging = min(OPEN_CHANGE_BYTES, estimated_bytes(stored) // MAX_REWRITE_RATIO)
             if not table.change_log or estimated_bytes(incoming) >= worth_logging:
                 merged = merge(stored, incoming, table.key, newer_by, add_up)
-                measured = self._put(table, merged, touched, counts, incoming)
+                measured = self._put(table, merged, touched, counts, is_matched=True)
                 return {action: measured[action] for action in counts}
             merged = materialize(merge(with_keys(stored, incoming, table.key), incoming, table.key, newer_by, add_up))
             return {
-                "inserted": self._put(table, merged.where(actions["inserted"]), (), {}, incoming)["rows"],
+                "inserted": self._put(table, merged.where(actions["inserted"]), (), {}, is_matched=True)["rows"],
                 "updated": self.amend(table, merged.where(actions["updated"])).count(),
             }
 
@@ -377,21 +383,23 @@ class Transaction:
         rows: DataFrame,
         partitions: Collection[str] | None,
         figures: dict[str, Column],
-        matched: DataFrame | None = None,
+        is_matched: bool = False,
     ) -> Figures:
-        """:meth:`replace`. If the incoming rows were ``matched`` with the stored keys, only they need a check."""
+        """:meth:`replace`. What was :meth:`_located` and ``is_matched`` with the stored keys needs no more check."""
         if partitions is None or len(partitions):
             self.fold(table)
         kept = {value: each for value, each in self._folders(table.name).items() if not _is_among(value, partitions)}
         if kept:
             self._require_same_layout(table)
         n_buckets = self.buckets(table) if table.bucket_by or table.cluster_by else 1
-        write = partial(self._write, table, rows, n_buckets, figures)
-        if matched is None or table.key_index:
-            written, measured = write()
-            (self._update_index if table.key_index else self._check_key)(table, written, kept)
+        if table.key and not table.key_index and not is_matched:
+            doubts = {DOUBTFUL: F.count_if(DOUBTFUL)}
+            written, measured = self._write(table, _screened(table, rows), n_buckets, figures | doubts)
+            self._check_key(table, written, kept, measured.pop(DOUBTFUL))
         else:
-            (written, measured), _ = run_together(self.spark, write, partial(_refuse_key_faults, table, matched))
+            written, measured = self._write(table, rows, n_buckets, figures)
+            if table.key_index:
+                self._update_index(table, written, kept)
 
         # Replaced rows aren't subtracted, so this is an upper bound. The rows are counted once it calls for buckets.
         n_rows = measured["rows"] + (self._entry(table.name).get("rows", 0) if kept else 0)
@@ -466,17 +474,16 @@ class Transaction:
                 staying = without_keys(self.read(index, touched), struck, index.key)
                 self.replace(index, staying.union(came.exceptAll(went)), touched)
 
-    def _check_key(self, table: Table, written: Folders, kept: Folders) -> None:
-        """Compare the written keys with each other, and with the stored ones that could equal them."""
-        if not table.key or not written:
-            return
+    def _check_key(self, table: Table, written: Folders, kept: Folders, n_doubtful: int) -> None:
+        """Compare the written keys with each other if any are doubtful, and with stored ones that could equal them."""
 
         def place(partition: str) -> str:
             return partition.partition(".")[2] if table.rows_move else partition
 
         touched = set(map(place, written))
-        stored = self._open(table.schema, (folders for value, folders in kept.items() if place(value) in touched))
-        _refuse_key_faults(table, self._open(table.schema, written.values()), stored)
+        stored = [folders for value, folders in kept.items() if place(value) in touched]
+        if n_doubtful or stored:
+            _refuse_key_faults(table, self._open(table.schema, written.values()), self._open(table.schema, stored))
 
     def _note(self, table: Table, written: Folders, kept: Folders, n_buckets: int, n_rows: int) -> None:
         entry = self._entry(table.name) or {}
@@ -493,19 +500,24 @@ class Transaction:
 
     @contextmanager
     def _located(self, table: Table, rows: DataFrame) -> Iterator[tuple[DataFrame, list[str] | None]]:
-        """The rows, written down so that their size is known, and the partitions that may hold their keys."""
-        rows = conform(rows, table.schema)
+        """The rows, checked to be one per key and written down, and the partitions that may hold their keys."""
+        flagged = StructType([*table.schema, StructField(DOUBTFUL, BooleanType())])
+        rows, partition = conform(_screened(table, rows), flagged), table.partition(self.buckets(table))
+        seen, measures = Observation(), [F.count_if(DOUBTFUL).alias(DOUBTFUL)]
+        if is_placed_by_key := partition is not None and table.placing_columns <= set(table.key):
+            measures.append(F.collect_set(partition).alias("partitions"))
         with scratch_scope(self.spark):
-            if (partition := table.partition(self.buckets(table))) is None:
-                yield materialize(rows), None
-            elif table.placing_columns <= set(table.key):
-                seen = Observation()
-                staged = materialize(rows.observe(seen, F.collect_set(partition).alias("partitions")))
+            staged = one_task_if_small(materialize(rows.observe(seen, *measures).drop(DOUBTFUL)))
+            if table.key and not table.key_index and seen.get[DOUBTFUL]:
+                _refuse_key_faults(table, staged)
+            if partition is None:
+                yield staged, None
+            elif is_placed_by_key:
                 yield staged, list(seen.get["partitions"])
             elif self._is_indexed(table):
-                yield (staged := materialize(rows)), self._partitions_to_search(table, staged, set(table.key))
+                yield staged, self._partitions_to_search(table, staged, set(table.key))
             else:
-                yield (staged := materialize(rows)), self.partitions_of(table, self.matching(table, staged, table.key))
+                yield staged, self.partitions_of(table, self.matching(table, staged, table.key))
 
     def _write(
         self, table: Table, rows: DataFrame, n_buckets: int, figures: dict[str, Column]
@@ -522,8 +534,10 @@ class Transaction:
             return typed.sortWithinPartitions(*layout, *table.bucket_by) if table.bucket_by else typed
 
         if (partition := table.partition(n_buckets)) is not None:
-            # Without this, every task would write a file to every partition. A heavy partition is still split.
-            gathered = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+            gathered = rows.withColumn(_PARTITION, partition)
+            if not is_gathered(rows):
+                # Without this, every task would write a file to every partition. A heavy partition is still split.
+                gathered = gathered.hint("rebalance", _PARTITION)
             stored(gathered, _PARTITION).write.options(**options).parquet(root.child(folder), partitionBy=_PARTITION)
             written = root.names(f"{folder}/{_PARTITION}=*")
             return {name.partition("=")[2]: [f"{folder}/{name}"] for name in written}, seen.get
@@ -535,6 +549,10 @@ class Transaction:
         return ({_UNPARTITIONED: [folder]} if seen.get["rows"] else {}), seen.get
 
 
+def _screened(table: Table, rows: DataFrame) -> DataFrame:
+    return screened(rows, [table.schema[name] for name in table.key], table.nullable_key)
+
+
 def _refuse_key_faults(table: Table, offered: DataFrame, stored: DataFrame | None = None) -> None:
     faults = key_faults(offered, offered.limit(0) if stored is None else stored, table.key, table.nullable_key)
     if causes := ", ".join(f"{fault.replace('_', ' ')}: {n}" for fault, n in faults.items() if n):

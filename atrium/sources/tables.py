@@ -93,5 +93,6 @@ def in_portions(rows: DataFrame, arrived_at: str, stops: Sequence[datetime]) ->
 
 def earlier_and_last_run(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The responses or pages of all runs but the latest, and those of the latest."""
-    last = F.lit(rows.agg(F.max("run_at").cast("string")).first()[0]).cast("timestamp_ntz")
+    latest = rows.orderBy(F.desc("run_at")).select(F.col("run_at").cast("string")).first()
+    last = F.lit(latest and latest[0]).cast("timestamp_ntz")
     return rows.where(F.col("run_at") < last), rows.where(F.col("run_at") == last)

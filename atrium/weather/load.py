@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from atrium.operators.frames import one_task_if_small
@@ -76,8 +76,9 @@ def apply_responses(transaction: Transaction, responses: DataFrame) -> RunReport
     )
     figures = {**merged, "quarantined": quarantined}
     if weeks := transaction.changed_partitions(READINGS):
-        transaction.replace(HISTORY, documents.first_days(transaction.read(READINGS, weeks)), weeks)
-        figures["forecast_rows"] = _replace_forecast(transaction)
+        history = documents.first_days(one_task_if_small(transaction.read(READINGS, weeks)))
+        last_run = transaction.replace(HISTORY, history, weeks, last_run=_last_run())["last_run"]
+        figures["forecast_rows"] = _replace_forecast(transaction, weeks, last_run)
     which = f"run {runs.first}" if runs.n_failed == 1 else f"{runs.n_failed} runs from {runs.first} to {runs.last}"
     return RunReport(
         figures,
@@ -95,11 +96,20 @@ def _failed_runs(validated: DataFrame) -> Row:
     return totals.toDF("n_runs", "n_failed", "first", "last").first()
 
 
-def _replace_forecast(transaction: Transaction) -> int:
-    """The forecast is that of the latest run with any days, which is the latest run in the history."""
+def _last_run() -> Column:
+    return F.max("dt_coleta_api").cast("string")
+
+
+def _replace_forecast(transaction: Transaction, weeks: Collection[str], last_run: str | None) -> int:
+    """The forecast is that of the latest run with any days, which is the latest run in the history.
+
+    As a rule that is the ``last_run`` of the ``weeks`` just written. Only after a back-fill must it be looked up.
+    """
     last_week = transaction.partitions(HISTORY)[-1:]
-    last_run = one_task_if_small(transaction.read(HISTORY, last_week)).select(F.max("dt_coleta_api")).scalar()
-    latest = transaction.read(READINGS, last_week).where(F.col("dt_coleta_api") == last_run)
+    if not set(last_week) <= set(weeks):
+        last_run = transaction.read(HISTORY, last_week).select(_last_run()).first()[0]
+    readings = one_task_if_small(transaction.read(READINGS, last_week))
+    latest = readings.where(F.col("dt_coleta_api") == F.lit(last_run).cast("timestamp_ntz"))
     return transaction.replace(FORECAST, documents.all_days(latest))["rows"]
 
 

@@ -9,7 +9,7 @@ from unittest import mock
 import pytest
 
 from atrium.cli import ready_made_queries
-from atrium.operators import joins
+from atrium.operators import frames, joins
 from atrium.sinks import warehouse
 from atrium.sources import ranges
 from atrium.sql_checks import check_sql
@@ -38,6 +38,7 @@ def data_dir(request, spark, medium_dir, awkward_dir) -> Iterator[str]:
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "3"}
     with (
         session_settings(spark, settings),
+        mock.patch.object(frames, "_BYTES_FOR_ONE_TASK", -1),
         mock.patch.object(joins, "ROWS_PER_PART", 2),
         mock.patch.object(ranges, "RANGE_BYTES", 64),
         mock.patch.object(warehouse, "ROWS_PER_BUCKET", 12),
