@@ -101,6 +101,17 @@ def is_gathered(rows: DataFrame) -> bool:
     return True
 
 
+def is_large_scan(rows: DataFrame) -> bool:
+    """Whether a frame only picks from files too large to broadcast, and the same rows whenever it is read."""
+    plan = step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Filter", "Project") and step.outputSet().subsetOf(step.inputSet()):
+        step = step.child()
+    if step.nodeName() != "LogicalRelation" or not plan.deterministic() or fits_broadcast(rows):
+        return False
+    clock = rows.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern.CURRENT_LIKE()
+    return not plan.containsPattern(clock) and len(rows._jdf.inputFiles()) > 0
+
+
 def is_known_distinct(rows: DataFrame, key: Sequence[str]) -> bool:
     """Whether Spark's planner can prove that no two rows share the key, as after grouping by it or by part of it."""
     plan = rows._jdf.queryExecution().analyzed()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from atrium.operators.frames import fits_broadcast
 from atrium.operators.seek import narrowed
+from atrium.scratch import materialize
 
 ACTION = "merge_action"
 
@@ -48,6 +49,18 @@ def merge(
     return merged.union(unaffected.withColumn(ACTION, F.lit("kept")))
 
 
+def not_overwritten(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key a large load lacks; a null in a key is a value like any other.
+
+    The keys are compared alone. If few stay, as when a period is loaded again, their rows are picked by
+    broadcast and no other column is shuffled. Otherwise the stored rows are, but never the incoming ones.
+    """
+    staying = materialize(without_keys(stored.select(*key), incoming, key), "staying-keys")
+    if fits_broadcast(staying):
+        return _join_keys(stored, staying, key, "left_semi")
+    return without_keys(stored, incoming, key)
+
+
 def unseen(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is not stored; a null in a key is a value like any other."""
     return without_keys(incoming, near_keys(stored, incoming, key), key)

@@ -10,6 +10,7 @@ from atrium.functions.times import moment
 from atrium.operators.frames import use_all_cores
 from atrium.quality.json_profile import field_profile
 from atrium.quality.keys import key_audits
+from atrium.scratch import materialize
 from atrium.sinks.checked_writes import Write, try_writes
 from atrium.sinks.warehouse import Table, Transaction, Warehouse, by_week
 from atrium.sources.tables import read_table
@@ -42,11 +43,12 @@ def keyed_table_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     leases = read_table(spark, data_dir, "store_occupancy").select(NATURAL_KEYS["store_occupancy"])
     read_log = Table("gate_reads", reads.schema, key=("read_id",), partition_by=by_week("received_at"))
     lease_months = Table("lease_months", leases.schema, key=tuple(leases.columns))
+    distinct_reads = materialize(reads.distinct(), "distinct-reads")
     writes = [
-        Write(Transaction.append, read_log, reads.where(F.col("received_at") < moment(MONTH_START)).distinct()),
-        Write(Transaction.append, read_log, reads.distinct()),
+        Write(Transaction.append, read_log, distinct_reads.where(F.col("received_at") < moment(MONTH_START))),
+        Write(Transaction.append, read_log, distinct_reads),
         Write(Transaction.upsert, read_log, reads),
-        Write(Transaction.upsert, read_log, reads.distinct()),
+        Write(Transaction.upsert, read_log, distinct_reads),
         Write(Transaction.replace, lease_months, leases.dropna().distinct()),
         Write(Transaction.replace, lease_months, leases),
     ]

@@ -8,8 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from atrium.operators.frames import literal_frame
-from atrium.quality.keys import KeyViolation, key_faults
-from atrium.runs import log, run_together
+from atrium.quality.keys import KeyViolation
+from atrium.runs import log
+from atrium.scratch import rereadable, scratch_scope
 from atrium.sinks.warehouse import Table, Transaction, Warehouse
 
 _REPORT = """
@@ -43,12 +44,14 @@ def refusal(warehouse: Warehouse, write: Write) -> str | None:
 
 
 def _tried(warehouse: Warehouse, write: Write) -> tuple:
-    _, table, rows = write
-    before = warehouse.read(table)
-    n_rows, faults, cause = run_together(
-        warehouse.spark,
-        rows.count,
-        lambda: key_faults(rows, before, table.key, table.nullable_key),
-        lambda: refusal(warehouse, write),
-    )
-    return n_rows, *faults.values(), "refused" if cause else "published", warehouse.read(table).count(), cause
+    """The rows are computed once, and the report shares its comparison of the keys with the write."""
+    faults = {}
+
+    def compare_and_write(transaction: Transaction, table: Table, rows: DataFrame) -> None:
+        faults.update(transaction.key_faults(table, rows))
+        write.how(transaction, table, rows)
+
+    with scratch_scope(warehouse.spark):
+        offered = rereadable(write.rows, "offered")
+        n_rows, cause = offered.count(), refusal(warehouse, Write(compare_and_write, write.table, offered))
+    return n_rows, *faults.values(), "refused" if cause else "published", warehouse.read(write.table).count(), cause

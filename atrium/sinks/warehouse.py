@@ -29,10 +29,11 @@ from atrium.operators.frames import (
     empty_frame,
     estimated_bytes,
     is_gathered,
+    is_large_scan,
     one_task_if_small,
 )
 from atrium.operators.latest import last_per_key
-from atrium.operators.merge import ACTION, merge, near_keys, unseen, with_keys, without_keys
+from atrium.operators.merge import ACTION, merge, near_keys, not_overwritten, unseen, with_keys, without_keys
 from atrium.operators.seek import bloom_filter_options
 from atrium.quality.keys import DOUBTFUL, KeyViolation, key_faults, screened
 from atrium.quality.names import require_identifier
@@ -226,6 +227,7 @@ class Transaction:
         self._warehouse = warehouse
         self._base = warehouse.last_commit()
         self._changes: dict[str, dict[str, Any]] = {"tables": {}, "runs": {}}
+        self._compared: dict[tuple[str, DataFrame], tuple[Table, object, dict[str, int]]] = {}
         if completes:
             job, run = completes
             self._changes["runs"][job] = str(run)
@@ -273,6 +275,18 @@ class Transaction:
             return rows
         return materialize(without_keys(rows, self.near(table, rows, table.key), table.key))
 
+    def key_faults(self, table: Table, rows: DataFrame) -> dict[str, int]:
+        """:func:`atrium.quality.keys.key_faults` of rows against a table, found once while that doesn't change."""
+        state = table, self._entry(table.name)
+        if self._compared.get((table.name, rows), ())[:2] != state:
+            holder = table.key_index if self._is_indexed(table) else table
+            columns = StructType([table.schema[name] for name in table.key])
+            keys = conform(rows, columns)
+            searched = self._partitions_to_search(holder, keys, set(table.key)) if holder.partition_by else None
+            stored = conform(self.read(holder, searched), columns, fill_missing=True)
+            self._compared[table.name, rows] = *state, key_faults(keys, stored, table.key, table.nullable_key)
+        return dict(self._compared[table.name, rows][-1])
+
     def partitions_of(self, table: Table, rows: DataFrame) -> list[str] | None:
         """The partitions that rows fall into; ``None``, which stands for all, if the table has only one."""
         if (partition := table.partition(self.buckets(table))) is None:
@@ -299,6 +313,8 @@ class Transaction:
 
     def append(self, table: Table, rows: DataFrame, **figures: Column) -> Figures:
         """Add rows. Declared columns that the stored table lacks are added to it, null for its old rows."""
+        if table.key and is_large_scan(rows):
+            _refuse(table, self.key_faults(table, rows))
         return self.replace(table, rows, partitions=(), **figures)
 
     def append_new(self, table: Table, rows: DataFrame) -> Figures:
@@ -318,6 +334,8 @@ class Transaction:
         """
         if not self.partitions(table):
             return {"inserted": self.append(table, rows)["rows"], "updated": 0}
+        if not newer_by and not add_up and is_large_scan(rows):
+            return self._overwrite(table, rows)
         actions = {action: F.col(ACTION) == action for action in ("inserted", "updated")}
         counts = {action: F.count_if(applies) for action, applies in actions.items()}
         with self._located(table, rows) as (incoming, touched):
@@ -400,6 +418,22 @@ class Transaction:
                     continue
             self._base, self._changes = following, {"tables": {}, "runs": {}}
 
+    def _overwrite(self, table: Table, rows: DataFrame) -> Figures:
+        """:meth:`upsert` of many rows that win every match, so they needn't be copied first or meet the stored ones."""
+        faults = self.key_faults(table, rows)
+        n_updated = faults.pop("stored_keys")
+        _refuse(table, faults)
+        rows = conform(rows, table.schema)
+        touched = self.partitions_of(table, rows)
+        leaves_some_out = touched is not None and not set(self.partitions(table)) <= set(touched)
+        if leaves_some_out and not table.placing_columns <= set(table.key):
+            touched = self._partitions_holding(table, rows)
+        stored = conform(self.read(table, touched), table.schema, fill_missing=True)
+        n_stored = stored.count()
+        with scratch_scope(self.spark):
+            merged = rows if n_updated == n_stored else rows.union(not_overwritten(stored, rows, table.key))
+            return {"inserted": self.replace(table, merged, touched)["rows"] - n_stored, "updated": n_updated}
+
     def _put(
         self,
         table: Table,
@@ -407,14 +441,20 @@ class Transaction:
         partitions: Collection[str] | None,
         figures: dict[str, Column],
         is_matched: bool = False,
+        known_rows: int = 0,
     ) -> Figures:
-        """:meth:`replace`. What was :meth:`_located` and ``is_matched`` with the stored keys needs no more check."""
+        """:meth:`replace`. What was :meth:`_located` and ``is_matched`` with the stored keys needs no more check.
+
+        With at least ``known_rows``, a table that is written whole gets its buckets at once, not by a second write.
+        """
         if partitions is None or len(partitions):
             self.fold(table)
         kept = {value: each for value, each in self._folders(table.name).items() if not _is_among(value, partitions)}
         if kept:
             self._require_same_layout(table)
         n_buckets = self.buckets(table) if table.bucket_by or table.cluster_by else 1
+        if table.bucket_by and not kept and known_rows >= 2 * n_buckets * ROWS_PER_BUCKET:
+            n_buckets = known_rows // ROWS_PER_BUCKET
         if table.key and not table.key_index and not is_matched:
             doubts = {DOUBTFUL: F.count_if(DOUBTFUL)}
             written, measured = self._write(table, _screened(table, rows), n_buckets, figures | doubts)
@@ -422,7 +462,7 @@ class Transaction:
         else:
             written, measured = self._write(table, rows, n_buckets, figures)
             if table.key_index:
-                self._update_index(table, written, kept)
+                self._update_index(table, written, kept, measured["rows"])
 
         # Replaced rows aren't subtracted, so this is an upper bound. The rows are counted once it calls for buckets.
         n_rows = measured["rows"] + (self._entry(table.name).get("rows", 0) if kept else 0)
@@ -480,18 +520,24 @@ class Transaction:
         buckets = set(rows.agg(F.collect_set(table.bucket(self.buckets(table)))).first()[0])
         return [partition for partition in self.partitions(table) if partition.partition(".")[2] in buckets]
 
+    def _partitions_holding(self, table: Table, rows: DataFrame) -> list[str] | None:
+        """The partitions that hold the keys of ``rows``, in a table whose key doesn't decide them."""
+        if self._is_indexed(table):
+            return self._partitions_to_search(table, rows, set(table.key))
+        return self.partitions_of(table, self.matching(table, rows, table.key))
+
     def _is_indexed(self, table: Table) -> bool:
         return bool(table.key_index and self._entry(table.key_index.name))
 
-    def _update_index(self, table: Table, written: Folders, kept: Folders) -> None:
+    def _update_index(self, table: Table, written: Folders, kept: Folders, n_written: int) -> None:
         """Enter the keys that came and strike those that went. The index's own key check is then the table's."""
         index = table.key_index
         dropped = [folders for value, folders in self._folders(table.name).items() if value not in kept]
         came, went = self._open(index.schema, written.values()), self._open(index.schema, dropped)
         if not kept or not self._is_indexed(table):
-            self.replace(index, came.union(self._open(index.schema, kept.values())))
+            self._put(index, came.union(self._open(index.schema, kept.values())), None, {}, known_rows=n_written)
         elif not dropped:
-            self.append(index, came)
+            self.replace(index, came, partitions=())
         else:
             with self._located(index, went.exceptAll(came)) as (struck, touched):
                 staying = without_keys(self.read(index, touched), struck, index.key)
@@ -537,10 +583,8 @@ class Transaction:
                 yield staged, None
             elif is_placed_by_key:
                 yield staged, list(seen.get["partitions"])
-            elif self._is_indexed(table):
-                yield staged, self._partitions_to_search(table, staged, set(table.key))
             else:
-                yield staged, self.partitions_of(table, self.matching(table, staged, table.key))
+                yield staged, self._partitions_holding(table, staged)
 
     def _write(
         self, table: Table, rows: DataFrame, n_buckets: int, figures: dict[str, Column]
@@ -577,7 +621,10 @@ def _screened(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _refuse_key_faults(table: Table, offered: DataFrame, stored: DataFrame | None = None) -> None:
-    faults = key_faults(offered, offered.limit(0) if stored is None else stored, table.key, table.nullable_key)
+    _refuse(table, key_faults(offered, offered.limit(0) if stored is None else stored, table.key, table.nullable_key))
+
+
+def _refuse(table: Table, faults: Mapping[str, int]) -> None:
     if causes := ", ".join(f"{fault.replace('_', ' ')}: {n}" for fault, n in faults.items() if n):
         raise KeyViolation(f"the write to {table.name} breaks its key ({', '.join(table.key)}); {causes}")
 
